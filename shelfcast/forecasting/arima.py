@@ -6,164 +6,186 @@ candidates of a search step are estimated together in a few array operations.
 """
 
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 
 PERIOD = 7
 
-# An order is (p, q, seasonal p, seasonal q): its upper limits, and where the search starts.
-ORDER_NAMES = ("p", "q", "seasonal_p", "seasonal_q")
+# An order has four parts: their names, their upper limits, and where the search starts.
+ORDER_PARTS = ("p", "q", "seasonal_p", "seasonal_q")
 MAX_ORDER = (5, 5, 2, 2)
 STARTING_ORDERS = ((2, 2, 1, 1), (0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1))
 # A neighbour of an order is one of these moves away, in either direction.
 _MOVES = ((1, 0, 0, 0), (0, 1, 0, 0), (1, 1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1), (0, 0, 1, 1))
 
-# Each part of the order has a polynomial 1 + c1 B + c2 B^2 + ..., in days or in weeks. All their
-# coefficients lie side by side in one vector; these arrays describe its slots.
-_PART = np.repeat(np.arange(4), MAX_ORDER)
+# Each part has a polynomial 1 + c1 B + c2 B^2 + ..., where B steps back a day or a week. All their
+# terms lie side by side in one vector; these arrays give the part, power and lag of each.
+_PART = np.repeat(np.arange(len(MAX_ORDER)), MAX_ORDER)
 _POWER = np.concatenate([np.arange(1, limit + 1) for limit in MAX_ORDER])
 _LAG = np.where(_PART < 2, _POWER, PERIOD * _POWER)
 
+# A candidate is refined while its next step promises to lower its AICc by this much, plus this
+# share of its distance from the best one.
+_MIN_GAIN, _MIN_SHARE = 0.1, 0.2
 _MAX_ITERATIONS = 20
-_NEGLIGIBLE_GAIN = 0.05
-_MAX_INVERSE_ROOT = 0.99
+_RIDGE = 0.02
+_MAX_INVERSE_ROOT = 0.999
+
+
+class _Candidate(NamedTuple):
+    aicc: float | None
+    order: tuple[int, ...]
+    step: int
+    terms: np.ndarray
 
 
 def fit_arima(sales: np.ndarray, d: int, seasonal_d: int, horizon: int) -> dict:
     """Choose and fit a model, and forecast ``horizon`` steps. Unobserved (NaN) days are skipped.
 
     ``coefficients`` lists the AR, MA, seasonal AR and seasonal MA terms, and last the mean of the
-    differenced series.
+    differenced series. After one difference that mean is a drift, kept only if it lowers the AIC;
+    after two it is always 0.
     """
     scale = np.nanmax(np.abs(sales)) or 1.0
     series = sales[~np.isnan(sales)] / scale
     difference = np.array([1.0, -1.0])
-    differencing = _product([difference] * d + [_in_weeks(difference)] * seasonal_d)
+    differencing = _product(*[difference] * d, *[_weekly(difference)] * seasonal_d)
     stationary = np.convolve(series, differencing, "valid")
 
     if np.ptp(stationary) < 1e-12:
-        winner = {"step": 0, "order": (0, 0, 0, 0), "aicc": None, "slots": np.zeros(len(_LAG))}
-        candidates, keep_constant = [winner], True
+        candidates, keep_mean = [_Candidate(None, (0, 0, 0, 0), 0, np.zeros(len(_LAG)))], True
     else:
-        candidates = _search_orders(stationary)
-        winner = min(candidates, key=lambda candidate: candidate["aicc"])
-        keep_constant = {0: True, 1: None}.get(d + seasonal_d, False)
-
-    parts = [_stable(winner["slots"][_PART == i][:n]) for i, n in enumerate(winner["order"])]
-    ar, ma = (_product([parts[i], _in_weeks(parts[i + 2])]) for i in (0, 1))
-    constant, shocks, variance = _recover_shocks(
-        np.convolve(stationary, ar, "valid"), ma, keep_constant
+        candidates = _search_orders(stationary, _first_guess(d, seasonal_d))
+        keep_mean = None if d + seasonal_d == 1 else d + seasonal_d == 0
+    best = min(candidates)
+
+    ar, ma, weekly_ar, weekly_ma = (
+        _stable(best.terms[_PART == part][:size]) for part, size in enumerate(best.order)
     )
-    path = _continue(series, _product([ar, differencing]), ma, constant, shocks, horizon)
-    terms = [-parts[0][1:], parts[1][1:], -parts[2][1:], parts[3][1:]]
+    full_ar, full_ma = _product(ar, _weekly(weekly_ar)), _product(ma, _weekly(weekly_ma))
+    filtered = np.convolve(stationary, full_ar, "valid")
+    constant, shocks, variance = _recover_shocks(filtered, full_ma, keep_mean)
+    path = _continue(series, _product(full_ar, differencing), full_ma, constant, shocks, horizon)
+    mean = scale * constant / full_ar.sum()
     return {
-        **dict(zip(ORDER_NAMES, winner["order"]), d=d, seasonal_d=seasonal_d),
-        "coefficients": np.concatenate([*terms, [scale * constant / ar.sum()]]),
+        **dict(zip(ORDER_PARTS, best.order), d=d, seasonal_d=seasonal_d),
+        "coefficients": np.hstack([-ar[1:], ma[1:], -weekly_ar[1:], weekly_ma[1:], mean]),
         "sigma2": variance * scale * scale,
         "forecast": scale * path,
-        "candidates": [(c["step"], *c["order"], c["aicc"], c is winner) for c in candidates],
+        "candidates": [(c.step, *c.order, c.aicc, c is best) for c in candidates],
     }
 
 
-def _search_orders(stationary: np.ndarray) -> list[dict]:
+def _first_guess(d: int, seasonal_d: int) -> np.ndarray:
+    """Starting terms that suit sales: a level and a weekly pattern that both change slowly."""
+    daily = (0.0, -0.8) if d else (-0.5, -0.4)
+    weekly = (0.0, -0.8) if seasonal_d else (-0.97, -0.85)
+    terms = np.zeros(len(_LAG))
+    terms[_POWER == 1] = daily + weekly
+    return terms
+
+
+def _search_orders(stationary: np.ndarray, guess: np.ndarray) -> list[_Candidate]:
     """Move to the best neighbouring order until none improves AICc; return all that were tried."""
-    n = len(stationary)
-    # Tapering the ends keeps their jump from leaking into the frequencies that differencing empties.
-    from_end = np.minimum(np.arange(n), np.arange(n)[::-1]) + 0.5
-    taper = np.sin(np.pi / 2 * np.minimum(from_end / (0.05 * n), 1)) ** 2
-    standardized = (stationary - stationary.mean()) / stationary.std()
-    periodogram = (np.abs(np.fft.rfft(standardized * taper)[1:]) ** 2 / (taper @ taper)).astype("f4")
-    angles = (2 * np.pi / n * np.outer(_LAG, np.arange(1, len(periodogram) + 1))).astype("f4")
-    waves = np.cos(angles), np.sin(angles)
-
-    tried, orders, start, step = {}, list(STARTING_ORDERS), np.zeros(len(_LAG)), 0
+    spectrum = _Spectrum(stationary)
+    tried, orders, step = {}, list(STARTING_ORDERS), 0
+    best = _Candidate(np.inf, (), step, guess)
     while orders:
-        free = _POWER <= np.array(orders)[:, _PART]
-        for order, slots, deviance in zip(orders, *_estimate(periodogram, waves, n, free, start)):
-            k = sum(order) + 2
-            aicc = n * (deviance + np.log(2 * np.pi * np.e)) + 2 * k * n / (n - k - 1)
-            tried[order] = {"step": step, "order": order, "aicc": aicc, "slots": slots}
-        best = min(tried.values(), key=lambda candidate: candidate["aicc"])
-        neighbours = best["order"] + np.vstack([_MOVES, np.negative(_MOVES)])
+        for order, aicc, terms in zip(orders, *spectrum.estimate(orders, best)):
+            tried[order] = _Candidate(aicc, order, step, terms)
+        best, step = min(tried.values()), step + 1
+        neighbours = best.order + np.vstack([_MOVES, np.negative(_MOVES)])
         allowed = neighbours[((neighbours >= 0) & (neighbours <= MAX_ORDER)).all(axis=1)]
         orders = [order for order in map(tuple, allowed.tolist()) if order not in tried]
-        start, step = best["slots"], step + 1
     return list(tried.values())
 
 
-def _estimate(periodogram, waves, n, free, start) -> tuple[np.ndarray, np.ndarray]:
-    """Minimize the Whittle deviance over each row's ``free`` slots by damped Fisher scoring."""
-    used = free.any(axis=0)
-    part, free = _PART[used], free[:, used]
-    cos, sin = (wave[used] for wave in waves)
-    in_part = part == np.arange(4)[:, None]
-    weight = np.where(part % 2, -2.0, 2.0) * free
-    bins = len(periodogram)
+class _Spectrum:
+    """The periodogram of a stationary series, and the fitting of candidates to it.
+
+    Arrays have one row per candidate. Single precision is ample for ranking them, and faster.
+    """
 
-    def score(slots, rows):
-        by_part = (slots[:, None, :] * in_part).astype("f4")
-        real, imaginary = by_part @ cos + 1, by_part @ sin
+    def __init__(self, stationary: np.ndarray):
+        self.n = n = len(stationary)
+        standardized = (stationary - stationary.mean()) / stationary.std()
+        self.periodogram = np.float32(np.abs(np.fft.rfft(standardized)[1:]) ** 2 / n)
+        angles = np.float32(2 * np.pi / n * np.outer(_LAG, np.arange(1, n // 2 + 1)))
+        self.cos, self.sin = np.cos(angles), np.sin(angles)
+
+    def estimate(self, orders: list[tuple], leader: _Candidate) -> tuple[np.ndarray, np.ndarray]:
+        """The AICc and terms of each order, by Fisher scoring from the leader's terms."""
+        free = _POWER <= np.array(orders)[:, _PART]
+        terms, stride = leader.terms * free, np.ones(len(orders))
+        aicc, direction, gain = self._score(terms, free)
+        for _ in range(_MAX_ITERATIONS):
+            behind = aicc - min(leader.aicc, aicc.min())
+            rows = np.flatnonzero(stride * gain > _MIN_GAIN + _MIN_SHARE * behind)
+            if not len(rows):
+                break
+            trial = terms[rows] + stride[rows, None] * direction[rows]
+            scores = self._score(trial, free[rows])
+            better = scores[0] < aicc[rows]
+            for kept, new in zip((terms, aicc, direction, gain), (trial, *scores)):
+                kept[rows[better]] = new[better]
+            stride[rows] = np.minimum(stride[rows] * np.where(better, 2.0, 0.3), 1)
+        return aicc, terms
+
+    def _score(self, terms: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, ...]:
+        """AICc, the scoring step for the ``free`` terms, and the gain that the step promises."""
+        by_part = np.float32(terms[:, None, :] * (_PART == np.arange(len(MAX_ORDER))[:, None]))
+        real, imaginary = by_part @ self.cos + 1, by_part @ self.sin
         power = real * real + imaginary * imaginary + 1e-9
-        gain = power[:, 0] * power[:, 2] / (power[:, 1] * power[:, 3])
-        whitened = periodogram * gain
-        variance = whitened.sum(axis=1) / bins
+        whitening = power[:, 0] * power[:, 2] / (power[:, 1] * power[:, 3])
+        residual, bins = self.periodogram * whitening, len(self.periodogram)
+        variance = residual.sum(axis=1) / bins
+        deviance = np.log(2 * np.pi * np.e * variance) - np.log(whitening).sum(axis=1) / bins
+        parameters = free.sum(axis=1) + 2
+        aicc = self.n * (deviance + 2 * parameters / (self.n - parameters - 1))
+
+        # Times ``sign``, these are the derivatives of log(whitening) by each term in use.
+        used = np.flatnonzero(free.any(axis=0))
+        part, cos, sin = _PART[used], self.cos[used], self.sin[used]
         slopes = (real / power)[:, part] * cos + (imaginary / power)[:, part] * sin
-        misfit = whitened / variance[:, None] - 1
-        gradient = (slopes @ misfit[:, :, None])[:, :, 0] * weight[rows] / bins
-        curvature = slopes @ slopes.transpose(0, 2, 1) * weight[rows, None] * weight[rows, :, None]
-        return np.log(variance) - np.log(gain).sum(axis=1) / bins, gradient, curvature / bins
-
-    slots, damping, rows = start[used] * free, np.full(len(free), 0.05), np.arange(len(free))
-    deviance, gradient, curvature = score(slots, rows)
-    identity = np.eye(len(part))
-    for _ in range(_MAX_ITERATIONS):
-        damped = curvature[rows] + damping[rows, None, None] * identity
-        steps = np.linalg.solve(damped, gradient[rows, :, None])[:, :, 0]
-        promising = n / 2 * (steps * gradient[rows]).sum(axis=1) > _NEGLIGIBLE_GAIN
-        rows, trial = rows[promising], (slots[rows] - steps)[promising]
-        if not len(rows):
-            break
-        scores = score(trial, rows)
-        better = scores[0] < deviance[rows]
-        for kept, new in zip((slots, deviance, gradient, curvature), (trial, *scores)):
-            kept[rows[better]] = new[better]
-        damping[rows] *= np.where(better, 0.3, 10.0)
-    estimates = np.zeros((len(free), len(used)))
-    estimates[:, used] = slots
-    return estimates, deviance.astype(float)
-
-
-def _stable(slots: np.ndarray) -> np.ndarray:
+        sign = (np.where(part % 2, -2.0, 2.0) * free[:, used])[:, :, None]
+        descent = sign * (slopes @ (1 - residual / variance[:, None])[:, :, None])
+        information = sign * sign.mT * (slopes @ slopes.mT) + _RIDGE * bins * np.eye(len(used))
+        step = np.linalg.solve(information, descent)
+        direction = np.zeros_like(terms)
+        direction[:, used] = step[:, :, 0]
+        return aicc, direction, (step * descent).sum(axis=(1, 2))
+
+
+def _stable(terms: np.ndarray) -> np.ndarray:
     """The polynomial with its roots mirrored, and if need be pushed, outside the unit circle.
 
     Mirroring a root leaves the likelihood as it is, so the search itself needs no constraint.
     """
-    inverse_roots = np.roots([1.0, *slots])
+    polynomial = np.append(1.0, terms)
+    inverse_roots = np.roots(polynomial)
     size = np.abs(inverse_roots)
     if (size <= _MAX_INVERSE_ROOT).all():
-        return np.array([1.0, *slots])
+        return polynomial
     wanted = np.minimum(size / np.maximum(size, 1) ** 2, _MAX_INVERSE_ROOT)
     return np.poly(wanted * np.exp(1j * np.angle(inverse_roots))).real
 
 
-def _recover_shocks(filtered, ma, keep_constant: bool | None) -> tuple[float, np.ndarray, float]:
-    """Explain a moving average by its constant and its smallest possible shocks.
+def _recover_shocks(
+    filtered: np.ndarray, ma: np.ndarray, keep_constant: bool | None
+) -> tuple[float, np.ndarray, float]:
+    """The constant, the smallest shocks that explain a moving average, and their variance.
 
     The shocks before the first day are estimated too, since a series may be too short to forget
-    them. With ``keep_constant=None`` the constant stays only if it lowers the AIC.
+    them. With ``keep_constant=None`` the AIC decides.
     """
     n, lags = len(filtered), len(ma) - 1
-    # Invert the filter by FFT, on a circle small enough that its tail does not wrap around.
-    size = 1 << (4 * n).bit_length()
-    fade = 1e-12 ** (np.arange(n) / size)
-    response = 1 / np.fft.rfft(ma * fade[: lags + 1], size)
-    impulse = np.fft.irfft(response)[:n] / fade
-    target = np.append(np.zeros(lags), np.fft.irfft(response * np.fft.rfft(filtered * fade, size))[:n] / fade)
-
-    early = [np.convolve(impulse, ma[lags - i :])[:n] for i in range(lags)]
+    impulse, raw_shocks = _deconvolve(np.vstack([np.eye(1, n), filtered]), ma)
+    early = [np.convolve(impulse, ma[lags - shock :])[:n] for shock in range(lags)]
     design = np.vstack([np.eye(lags, lags + 1), np.column_stack([*early, impulse.cumsum()])])
+    target = np.append(np.zeros(lags), raw_shocks)
 
-    def regress(columns):
+    def regress(columns: np.ndarray) -> tuple[float, np.ndarray, float]:
         solution = np.linalg.solve(columns.T @ columns, columns.T @ target)
         residuals = target - columns @ solution
         return solution[lags:].sum(), residuals[lags:], residuals @ residuals / n
@@ -174,21 +196,34 @@ def _recover_shocks(filtered, ma, keep_constant: bool | None) -> tuple[float, np
     return with_constant if keep_constant else without
 
 
-def _continue(series, ar, ma, constant, shocks, horizon) -> np.ndarray:
-    """Run the model's difference equation forward, with all future shocks at 0."""
+def _deconvolve(signals: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """Undo the filter ``ma`` on each row. Fading the rows keeps the FFT from wrapping around."""
+    if len(ma) == 1:
+        return signals
+    n = signals.shape[1]
+    size = 1 << (4 * n).bit_length()
+    fade = 1e-12 ** (np.arange(n) / size)
+    spectra = np.fft.rfft(signals * fade, size) / np.fft.rfft(ma * fade[: len(ma)], size)
+    return np.fft.irfft(spectra)[:, :n] / fade
+
+
+def _continue(
+    series: np.ndarray, ar: np.ndarray, ma: np.ndarray, constant: float, shocks: np.ndarray, n: int
+) -> np.ndarray:
+    """Run the model's difference equation ``n`` steps forward, with all future shocks at 0."""
     lags, weights = len(ar) - 1, -ar[:0:-1]
-    echoes = np.convolve(np.append(shocks[-len(ma) :], np.zeros(horizon)), ma, "valid")[1:]
+    echoes = np.convolve(np.append(shocks[-len(ma) :], np.zeros(n)), ma, "valid")[1:]
     path = np.append(series[len(series) - lags :], constant + echoes)
-    for step in range(horizon):
+    for step in range(n):
         path[lags + step] += weights @ path[step : step + lags]
     return path[lags:]
 
 
-def _in_weeks(polynomial: np.ndarray) -> np.ndarray:
+def _weekly(polynomial: np.ndarray) -> np.ndarray:
     spread = np.zeros((len(polynomial) - 1) * PERIOD + 1)
     spread[::PERIOD] = polynomial
     return spread
 
 
-def _product(polynomials: list[np.ndarray]) -> np.ndarray:
+def _product(*polynomials: np.ndarray) -> np.ndarray:
     return reduce(np.convolve, polynomials, np.ones(1))

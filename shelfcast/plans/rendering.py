@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 
-def markdown_table(rows: DataFrame, n: int) -> str:
+def markdown_table(rows: DataFrame, n: int = 10) -> str:
     """The first ``n`` rows as a Markdown table, with two decimals and null as ``NA``."""
     lines = [rows.columns, ["---"] * len(rows.columns)]
     lines += [[_cell(value) for value in row] for row in rows.take(n)]

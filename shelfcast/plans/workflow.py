@@ -25,8 +25,6 @@ from shelfcast.session import run_together
 from shelfcast.sources.inputs import read_inputs
 from shelfcast.sources.results import ResultFolder, Version
 
-_ROWS_SHOWN = 10
-
 
 @dataclass(frozen=True)
 class WorkflowRun:
@@ -55,13 +53,13 @@ class WorkflowRun:
         read = self.tables.read
         parts = [
             read("management_summary").first()["summary_text"],
-            markdown_table(metrics_preview(read("sales_metrics"), _ROWS_SHOWN), _ROWS_SHOWN),
+            markdown_table(metrics_preview(read("sales_metrics"))),
         ]
         if read("segment").isEmpty():
             parts.append("Warning: the segment selects no sales.")
         if n_skipped := self.skipped.count():
             parts.append(f"Warning: {n_skipped} series could not be forecast. The first are:")
-            parts.append(markdown_table(self.skipped.orderBy(*ascending(*SERIES)), _ROWS_SHOWN))
+            parts.append(markdown_table(self.skipped.orderBy(*ascending(*SERIES))))
         return "\n\n".join(parts)
 
 

@@ -173,6 +173,12 @@ class ResultFolder:
         file = f"{self.folder}/_versions/{version['number']:010d}.json"
         self._files.create(file, json.dumps(version))
 
+    def publish(self, tables: Mapping[str, DataFrame]) -> Version:
+        """Replace the given tables in one step, and return the new version."""
+        with self.update() as draft:
+            draft.replace_each(tables)
+        return self.current()
+
     def unused(self) -> list[str]:
         """Subfolders that the current tables no longer use: replaced, or left by a stopped run.
 
