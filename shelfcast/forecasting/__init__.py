@@ -1,5 +1,5 @@
 """Forecast every series in parallel, with a seasonal ARIMA and an additive model.
 
-Spark builds the histories, tests them for seasonality and stationarity, and spreads them over the
-cluster. Only the estimation of one series' coefficients (``arima``, ``additive``) runs in NumPy.
+Spark builds the histories, spreads them over the cluster, and derives every table from the fits.
+Only the fit of a single series (``arima``, ``additive``) runs in NumPy, as MLlib has neither model.
 """

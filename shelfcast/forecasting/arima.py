@@ -1,8 +1,8 @@
-"""Seasonal ARIMA for one series whose differencing is already chosen.
+"""Automatic seasonal ARIMA for one series (Hyndman and Khandakar, 2008).
 
-Orders come from a stepwise search on AICc (Hyndman and Khandakar, 2008). Candidates are scored by
-the Whittle likelihood, which needs only the series' periodogram. With no recursion over time, all
-candidates of a search step are estimated together in a few array operations.
+Tests choose the differencing, and a stepwise search on AICc the other orders. Candidates are scored
+by the Whittle likelihood, which needs only the series' periodogram. With no recursion over time,
+all candidates of a search step are estimated together in a few array operations.
 """
 
 from functools import reduce
@@ -12,6 +12,10 @@ import numpy as np
 
 PERIOD = 7
 
+# The customary threshold of seasonal strength, and the 5% critical value of the KPSS level test.
+SEASONAL_THRESHOLD = 0.64
+KPSS_CRITICAL_VALUE = 0.463
+
 # An order has four parts: their names, their upper limits, and where the search starts.
 ORDER_PARTS = ("p", "q", "seasonal_p", "seasonal_q")
 MAX_ORDER = (5, 5, 2, 2)
@@ -40,7 +44,7 @@ class _Candidate(NamedTuple):
     terms: np.ndarray
 
 
-def fit_arima(sales: np.ndarray, d: int, seasonal_d: int, horizon: int) -> dict:
+def fit_arima(sales: np.ndarray, horizon: int) -> dict:
     """Choose and fit a model, and forecast ``horizon`` steps. Unobserved (NaN) days are skipped.
 
     ``coefficients`` lists the AR, MA, seasonal AR and seasonal MA terms, and last the mean of the
@@ -49,11 +53,12 @@ def fit_arima(sales: np.ndarray, d: int, seasonal_d: int, horizon: int) -> dict:
     """
     scale = np.nanmax(np.abs(sales)) or 1.0
     series = sales[~np.isnan(sales)] / scale
-    difference = np.array([1.0, -1.0])
-    differencing = _product(*[difference] * d, *[_weekly(difference)] * seasonal_d)
-    stationary = np.convolve(series, differencing, "valid")
+    seasonal_d = int(_is_seasonal(series))
+    stationary, d = series[PERIOD:] - series[:-PERIOD] if seasonal_d else series, 0
+    while d < 2 and _wanders(stationary):
+        stationary, d = np.diff(stationary), d + 1
 
-    if np.ptp(stationary) < 1e-12:
+    if _is_constant(stationary):
         candidates, keep_mean = [_Candidate(None, (0, 0, 0, 0), 0, np.zeros(len(_LAG)))], True
     else:
         candidates = _search_orders(stationary, _first_guess(d, seasonal_d))
@@ -66,7 +71,9 @@ def fit_arima(sales: np.ndarray, d: int, seasonal_d: int, horizon: int) -> dict:
     full_ar, full_ma = _product(ar, _weekly(weekly_ar)), _product(ma, _weekly(weekly_ma))
     filtered = np.convolve(stationary, full_ar, "valid")
     constant, shocks, variance = _recover_shocks(filtered, full_ma, keep_mean)
-    path = _continue(series, _product(full_ar, differencing), full_ma, constant, shocks, horizon)
+    difference = np.array([1.0, -1.0])
+    integrated_ar = _product(full_ar, *[difference] * d, *[_weekly(difference)] * seasonal_d)
+    path = _continue(series, integrated_ar, full_ma, constant, shocks, horizon)
     mean = scale * constant / full_ar.sum()
     return {
         **dict(zip(ORDER_PARTS, best.order), d=d, seasonal_d=seasonal_d),
@@ -77,6 +84,27 @@ def fit_arima(sales: np.ndarray, d: int, seasonal_d: int, horizon: int) -> dict:
     }
 
 
+def _is_constant(scaled: np.ndarray) -> bool:
+    return np.ptp(scaled) < 1e-12
+
+
+def _is_seasonal(series: np.ndarray) -> bool:
+    """Whether the weekday explains most of the variance around a centred weekly mean."""
+    trend = np.convolve(series, np.ones(PERIOD) / PERIOD, "valid")
+    detrended = series[PERIOD // 2 :][: len(trend)] - trend
+    weekday = np.arange(len(trend)) % PERIOD
+    pattern = (np.bincount(weekday, detrended) / np.bincount(weekday))[weekday]
+    return not _is_constant(detrended) and pattern.var() > SEASONAL_THRESHOLD * detrended.var()
+
+
+def _wanders(series: np.ndarray) -> bool:
+    """Whether the KPSS test rejects that the series stays around one level."""
+    errors, width = series - series.mean(), int(3 * np.sqrt(len(series)) / 13) + 1
+    running, moving = errors.cumsum(), np.convolve(errors, np.ones(width))
+    limit = KPSS_CRITICAL_VALUE * len(series) * (moving @ moving) / width
+    return not _is_constant(series) and running @ running > limit
+
+
 def _first_guess(d: int, seasonal_d: int) -> np.ndarray:
     """Starting terms that suit sales: a level and a weekly pattern that both change slowly."""
     daily = (0.0, -0.8) if d else (-0.5, -0.4)

@@ -13,11 +13,11 @@ from pyspark.sql.types import StructType
 
 from shelfcast.forecasting import additive, arima
 from shelfcast.forecasting.histories import MIN_HISTORY_DAYS
-from shelfcast.forecasting.stationarity import with_differencing_orders
 
 ARIMA = "ARIMA"
 ADDITIVE = "Prophet"
 METHODS = (ARIMA, ADDITIVE)
+_MODELS = {ARIMA: arima.fit_arima, ADDITIVE: additive.fit_additive}
 
 # The status of a fit. The first three come with a forecast, the last two without.
 OK = "ok"
@@ -58,23 +58,18 @@ def fit_models(
     tasks = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     )
-    spread = histories.repartition(tasks)
-    if isinstance(methods, Column) or ARIMA in methods:
-        spread = with_differencing_orders(spread)
     each_method = F.explode(methods if isinstance(methods, Column) else F.lit(list(methods)))
-    work = spread.withColumn("_horizon", F.lit(horizon)).withColumn("method", each_method)
-
-    kept = [name for name in histories.columns if name != "sales"] + ["method"]
-    settings = [name for name in ("method", "_horizon", "d", "seasonal_d") if name in work.columns]
+    work = histories.repartition(tasks).select(
+        "*", each_method.alias("method"), F.lit(horizon).alias("_horizon")
+    )
+    kept = [name for name in work.columns if name not in ("sales", "_horizon")]
     fit_schema = StructType.fromDDL(_FIT_SCHEMA)
     arrow_schema = to_arrow_schema(fit_schema)
 
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fits = [
-                fit_series(days.values, *row.values())
-                for days, row in zip(batch["sales"], batch.select(settings).to_pylist())
-            ]
+            inputs = zip(batch["sales"], batch["method"].to_pylist(), batch["_horizon"].to_pylist())
+            fits = [fit_series(days.values, method, steps) for days, method, steps in inputs]
             fitted = pa.RecordBatch.from_pylist(fits, arrow_schema)
             columns = batch.select(kept).columns + fitted.columns
             yield pa.RecordBatch.from_arrays(columns, kept + arrow_schema.names)
@@ -83,7 +78,7 @@ def fit_models(
     return work.mapInArrow(fit_batches, schema)
 
 
-def fit_series(days: pa.Array, method: str, horizon: int, d: int = 0, seasonal_d: int = 0) -> dict:
+def fit_series(days: pa.Array, method: str, horizon: int) -> dict:
     """Fit one history, turning trouble into a status instead of an error."""
     if len(days) - days.null_count < MIN_HISTORY_DAYS:
         return {"status": TOO_SHORT}
@@ -92,10 +87,7 @@ def fit_series(days: pa.Array, method: str, horizon: int, d: int = 0, seasonal_d
     sales[infinite] = 0.0
     try:
         with np.errstate(all="ignore"):
-            if method == ARIMA:
-                fit = arima.fit_arima(sales, d, seasonal_d, horizon)
-            else:
-                fit = additive.fit_additive(sales, horizon)
+            fit = _MODELS[method](sales, horizon)
     except (ArithmeticError, ValueError) as error:
         return {"status": f"{FAILED}: {error}"}
     if not np.isfinite(fit["forecast"]).all():

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.cleaning import daily_totals
 from shelfcast.operators.coverage import expected_days, series_coverage
 from shelfcast.operators.filters import dated, days_before_end, filter_trailing_days
+from shelfcast.operators.joins import join_null_safe
 from shelfcast.operators.weeks import clip_weeks, day_offsets, gapless_weeks
 from shelfcast.schema import SERIES, require_columns, require_positive
 
@@ -43,6 +44,15 @@ def series_histories(
     return histories.withColumn("n_obs", F.size(F.array_compact("sales")).cast("bigint"))
 
 
+def histories_of(series: DataFrame, sales: DataFrame) -> DataFrame:
+    """The histories of the listed series only.
+
+    The join is stated on whole histories, where no key is hot. Spark moves it down to the scan
+    when the list is small enough to broadcast.
+    """
+    return join_null_safe(series_histories(sales), series.select(*SERIES), SERIES, "left_semi")
+
+
 def last_days(n: int) -> Column:
     """On a history row: the sales of its last ``n`` days, or of all if it has fewer."""
     return F.slice("sales", F.greatest(F.size("sales") - n + 1, F.lit(1)), n)

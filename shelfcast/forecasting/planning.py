@@ -12,7 +12,12 @@ from shelfcast.forecasting.fitting import (
     fit_models,
     forecast_rows,
 )
-from shelfcast.forecasting.histories import DEFAULT_HORIZON, MIN_HISTORY_DAYS, series_histories
+from shelfcast.forecasting.histories import (
+    DEFAULT_HORIZON,
+    MIN_HISTORY_DAYS,
+    histories_of,
+    series_histories,
+)
 from shelfcast.operators.filters import days_before_end
 from shelfcast.schema import SERIES, require_columns, require_positive
 
@@ -34,13 +39,9 @@ def serve_requests(sales: DataFrame, requests: DataFrame) -> DataFrame:
     wanted = valid.groupBy(*SERIES).agg(
         F.max("horizon").alias("longest"), F.bool_or("both_methods").alias("any_both")
     )
-    histories = (
-        series_histories(sales.join(wanted, list(SERIES), "left_semi"))
-        .where(F.col("n_obs") >= MIN_HISTORY_DAYS)
-        .join(wanted, list(SERIES))
-    )
+    long_enough = histories_of(wanted, sales).where(F.col("n_obs") >= MIN_HISTORY_DAYS)
     methods = F.when(F.col("any_both"), F.lit(list(METHODS))).otherwise(F.lit([ARIMA]))
-    fits = fit_models(histories, methods, F.col("longest"))
+    fits = fit_models(long_enough.join(wanted, list(SERIES)), methods, F.col("longest"))
     answers = (
         valid.join(fits, list(SERIES), "left")
         .where(F.col("both_methods") | F.col("method").isNull() | (F.col("method") == ARIMA))

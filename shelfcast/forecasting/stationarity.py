@@ -1,166 +1,132 @@
-"""Decide how each history must be differenced before an ARIMA model can describe it.
+"""Report the two tests by which ARIMA selection decides how to difference a series.
 
-The tests are Spark array expressions on the rows of ``series_histories``: no shuffle, no Python.
+These are Spark expressions, to survey all series without fitting any. A fit repeats the tests on
+the array that its task already holds, where they cost next to nothing.
 """
 
-import operator
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting.arima import PERIOD
+from shelfcast.forecasting.arima import KPSS_CRITICAL_VALUE, PERIOD, SEASONAL_THRESHOLD
 from shelfcast.forecasting.histories import MIN_HISTORY_DAYS
+from shelfcast.functions.calendar import days_since_sunday
+from shelfcast.functions.measures import array_total
 from shelfcast.schema import SERIES
 
-# The 5% critical value of the KPSS level test, and the customary threshold of seasonal strength.
-KPSS_CRITICAL_VALUE = 0.463
-SEASONAL_THRESHOLD = 0.64
 
+def weekly_seasonal_strength(clean: DataFrame) -> DataFrame:
+    """How strongly each forecastable series follows the week, and whether it is ``seasonal``.
 
-def weekly_seasonal_strength(histories: DataFrame) -> DataFrame:
-    """How strongly each forecastable series follows the week, and whether it is ``seasonal``."""
-    measured = _long_enough(histories).select(
-        *SERIES, seasonal_strength(F.array_compact("sales")).alias("strength")
+    Each day is detrended by the mean of the week centred on it. ``strength`` is the share of the
+    remaining variance that the weekday explains, and null if none remains.
+    """
+    series = Window.partitionBy(*SERIES).orderBy("date")
+    reach = PERIOD // 2
+    others = [F.lag("sales", shift).over(series) for shift in range(-reach, reach + 1) if shift]
+    # Scaled by seven, which leaves the share as it is and spares a rounded division.
+    detrended = (PERIOD - 1) * F.col("sales") - sum(others[1:], others[0])
+    weekdays = (
+        clean.withColumn("value", detrended)
+        .groupBy(*SERIES, days_since_sunday("date"))
+        .agg(
+            F.count("*").alias("days"),
+            F.count("value").alias("n"),
+            F.avg("value").alias("mean"),
+            F.var_pop("value").alias("variance"),
+            F.min("value").alias("lowest"),
+            F.max("value").alias("highest"),
+        )
     )
-    return measured.withColumn("seasonal", _exceeds(F.col("strength"), SEASONAL_THRESHOLD))
-
-
-def level_differencing(histories: DataFrame) -> DataFrame:
-    """The differences ``d`` that make each forecastable series stationary, by KPSS tests."""
-    tested = _difference_until_stationary(_long_enough(histories), F.array_compact("sales"))
-    return tested.select(*SERIES, "d", "first_statistic", "last_statistic")
-
-
-def with_differencing_orders(histories: DataFrame) -> DataFrame:
-    """Add ``seasonal_d`` by seasonal strength, then ``d`` for what weekly differencing leaves."""
-    observed = F.when(F.col("n_obs") >= MIN_HISTORY_DAYS, F.array_compact("sales"))
-    seasonal = _exceeds(seasonal_strength(observed), SEASONAL_THRESHOLD)
-    adjusted = F.when(F.col("seasonal_d") == 1, differences(observed, PERIOD)).otherwise(observed)
-    tested = _difference_until_stationary(
-        histories.withColumn("seasonal_d", seasonal.cast("int")), adjusted
+    n, mean = F.col("n"), F.col("mean")
+    unexplained = F.sum(n * F.col("variance"))
+    explained = F.greatest(F.sum(n * mean**2) - F.sum(n * mean) ** 2 / F.sum(n), F.lit(0.0))
+    varies = F.min("lowest") < F.max("highest")
+    strength = F.when(varies, F.try_divide(explained, explained + unexplained))
+    return (
+        weekdays.groupBy(*SERIES)
+        .agg(F.sum("days").alias("days"), strength.alias("strength"))
+        .where(F.col("days") >= MIN_HISTORY_DAYS)
+        .select(*SERIES, "strength", _exceeds("strength", SEASONAL_THRESHOLD).alias("seasonal"))
     )
-    return tested.select(*histories.columns, "d", "seasonal_d")
 
 
-def seasonal_strength(values: Column) -> Column:
-    """The share of the detrended values' variance that the weekday explains; null if it is 0.
+def level_differencing(histories: DataFrame) -> DataFrame:
+    """The differences ``d``, at most 2, that make each forecastable series level-stationary.
 
-    The trend is the mean of the week centred on each day.
+    The KPSS statistics are those of the sales, and of what the differences leave.
     """
 
-    def detrended(days: Column) -> Column:
-        # Scaled by seven, which leaves the share as it is and spares a rounded division.
-        def around(start: Column) -> Column:
-            week = reduce(operator.add, (days[start + day] for day in range(PERIOD)))
-            return PERIOD * days[start + PERIOD // 2] - week
-
-        return F.transform(F.sequence(F.lit(0), F.size(days) - PERIOD), around)
-
-    def explained_share(errors: Column) -> Column:
-        def explained(weekday: Column) -> Column:
-            places = F.sequence(weekday, F.size(errors) - 1, F.lit(PERIOD))
-            return _sum(places, lambda place: errors[place]) ** 2 / F.size(places)
-
-        weekdays = F.sequence(F.lit(0), F.lit(PERIOD - 1))
-        share = F.try_divide(_sum(weekdays, explained), _sum(errors, lambda error: error * error))
-        return F.least(share, F.lit(1.0))
-
-    return _of_deviations(_let(values, detrended), explained_share)
+    def rejects(statistic: str) -> Column:
+        return _exceeds(statistic, KPSS_CRITICAL_VALUE)
+
+    sales = F.array_compact("sales")
+    once = _differences(sales)
+    twice = _differences(once)
+    d = rejects("first").cast("int") + rejects("second").cast("int")
+    return (
+        histories.where(F.col("n_obs") >= MIN_HISTORY_DAYS)
+        .withColumn("first", kpss_statistic(sales))
+        .withColumn("second", F.when(rejects("first"), kpss_statistic(once)))
+        .withColumn("third", F.when(rejects("second"), kpss_statistic(twice)))
+        .select(
+            *SERIES,
+            d.alias("d"),
+            F.col("first").alias("first_statistic"),
+            F.array("first", "second", "third")[d].alias("last_statistic"),
+        )
+    )
 
 
 def kpss_statistic(values: Column) -> Column:
-    """The KPSS statistic of level stationarity (Kwiatkowski et al., 1992); null if constant.
+    """The KPSS level statistic (Kwiatkowski et al., 1992) of an array; null if it is constant.
 
     The Bartlett-weighted sum of autocovariances up to lag L equals the sum of squared moving sums
-    of width L + 1, divided by that width. One pass therefore yields both halves of the statistic.
+    of width L + 1, divided by that width, so the cost does not grow with the number of lags.
     """
 
-    def statistic(errors: Column) -> Column:
+    def of_errors(errors: Column) -> Column:
         n = F.size(errors)
-
-        def state(width: Column, *sums: Column) -> Column:
-            names = ("running", "moving", "running_squares", "moving_squares")
-            return F.struct(width.alias("width"), *(s.alias(name) for s, name in zip(sums, names)))
-
-        def advance(sums: Column, day: Column) -> Column:
-            entering, leaving = (
-                F.coalesce(F.get(errors, place), F.lit(0.0)) for place in (day, day - sums["width"])
-            )
-            running, moving = sums["running"] + entering, sums["moving"] + entering - leaving
-            return state(
-                sums["width"],
-                running,
-                moving,
-                sums["running_squares"] + running * running,
-                sums["moving_squares"] + moving * moving,
-            )
-
         width = F.floor(3 * F.sqrt(n) / 13).cast("int") + 1
-        return F.aggregate(
-            F.sequence(F.lit(0), n + width - 2),
-            state(width, *[F.lit(0.0)] * 4),
-            advance,
-            lambda sums: F.try_divide(sums["running_squares"] * width, n * sums["moving_squares"]),
-        )
+        zeros = F.array_repeat(F.lit(0.0), width)
+        entering, leaving = F.concat(errors, zeros), F.concat(zeros, errors)
+        moving = _squared_running_sums(F.zip_with(entering, leaving, lambda new, old: new - old))
+        return F.try_divide(_squared_running_sums(errors) * width, n * moving)
 
-    return _of_deviations(values, statistic)
+    def of_values(array: Column) -> Column:
+        mean = array_total(array) / F.size(array)
+        errors = _let(mean, lambda centre: F.transform(array, lambda value: value - centre))
+        return F.when(F.array_min(array) != F.array_max(array), _let(errors, of_errors))
 
+    return _let(values, of_values)
 
-def differences(values: Column, lag: int = 1) -> Column:
-    """Each value minus the one ``lag`` places earlier."""
-    return _let(
-        values,
-        lambda all_values: F.transform(
-            F.slice(all_values, lag + 1, F.size(all_values)),
-            lambda value, place: value - all_values[place],
-        ),
-    )
 
+def _differences(values: Column) -> Column:
+    def of_values(array: Column) -> Column:
+        later = F.slice(array, 2, F.size(array))
+        return F.transform(later, lambda value, place: value - array[place])
 
-def _difference_until_stationary(histories: DataFrame, values: Column) -> DataFrame:
-    """Add ``d`` (at most 2), and the statistic before the first and after the last difference."""
+    return _let(values, of_values)
 
-    def rejects(statistic: str) -> Column:
-        return _exceeds(F.col(statistic), KPSS_CRITICAL_VALUE)
-
-    once = differences(F.col("_tested"))
-    twice = differences(once)
-    tested = (
-        histories.withColumn("_tested", values)
-        .withColumn("first_statistic", kpss_statistic(F.col("_tested")))
-        .withColumn("_second", F.when(rejects("first_statistic"), kpss_statistic(once)))
-        .withColumn("_third", F.when(rejects("_second"), kpss_statistic(twice)))
-        .withColumn("d", rejects("first_statistic").cast("int") + rejects("_second").cast("int"))
-        .withColumn("last_statistic", F.array("first_statistic", "_second", "_third")[F.col("d")])
-    )
-    return tested.drop("_tested", "_second", "_third")
 
+def _squared_running_sums(steps: Column) -> Column:
+    """The sum of the squared running sums of ``steps``, whose total must be 0."""
 
-def _of_deviations(values: Column, statistic: Callable[[Column], Column]) -> Column:
-    """A statistic of the values' deviations from their mean; null if the values are all equal."""
+    def state(running: Column, squares: Column) -> Column:
+        return F.struct(running.alias("running"), squares.alias("squares"))
 
-    def unless_constant(array: Column) -> Column:
-        mean = _sum(array, lambda value: value) / F.size(array)
-        deviations = _let(mean, lambda centre: F.transform(array, lambda value: value - centre))
-        return F.when(F.array_min(array) != F.array_max(array), _let(deviations, statistic))
+    def advance(sums: Column, step: Column) -> Column:
+        running = sums["running"]
+        return state(running + step, sums["squares"] + running * running)
 
-    return _let(values, unless_constant)
+    return F.aggregate(steps, state(F.lit(0.0), F.lit(0.0)), advance)["squares"]
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``. Used in a lambda, it would be redone per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def _sum(values: Column, term: Callable[[Column], Column]) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + term(value))
-
-
-def _exceeds(statistic: Column, threshold: float) -> Column:
-    return F.coalesce(statistic > threshold, F.lit(False))
+    return F.transform(F.array(value), body)[0]
 
 
-def _long_enough(histories: DataFrame) -> DataFrame:
-    return histories.where(F.col("n_obs") >= MIN_HISTORY_DAYS)
+def _exceeds(statistic: str, threshold: float) -> Column:
+    return F.coalesce(F.col(statistic) > threshold, F.lit(False))

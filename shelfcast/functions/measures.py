@@ -31,6 +31,11 @@ def tally(count: ColumnOrName) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))
 
 
+def array_total(amounts: ColumnOrName) -> Column:
+    """The sum of an array without nulls, added from first to last."""
+    return F.aggregate(amounts, F.lit(0.0), lambda so_far, amount: so_far + amount)
+
+
 def percent_change(new: ColumnOrName, old: ColumnOrName) -> Column:
     """``100 * (new - old) / old``, null where ``old`` is 0. A negative base flips the sign."""
     return F.try_divide(100 * (as_column(new) - as_column(old)), old)

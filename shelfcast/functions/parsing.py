@@ -24,7 +24,9 @@ _DATE = rf"^(?!0000)\d{{4}}(?:-\d\d-\d\d(?: {_CLOCK})?|/\d\d/\d\d|\d{{4}})\z"
 
 def field_text(field: ColumnOrName) -> Column:
     """The field without outer spaces and tabs; null if that leaves nothing or ``NA``."""
-    text = F.btrim(field, F.lit(PADDING))
+    field = as_column(field)
+    # Trimming only spaces is several times faster, and nearly always enough.
+    text = F.when(field.contains("\t"), F.btrim(field, F.lit(PADDING))).otherwise(F.trim(field))
     return F.when(~text.isin(*MISSING_TEXT), text)
 
 

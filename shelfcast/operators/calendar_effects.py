@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import days_since_sunday
-from shelfcast.operators.joins import join_stores, rename_holiday_columns
+from shelfcast.operators.joins import join_lookup, join_stores, rename_holiday_columns
 from shelfcast.schema import SERIES
 
 # Holiday locales in order of precedence, each with the store attribute that its place must equal.
@@ -43,9 +43,8 @@ def with_day_kind(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     for locale, attribute in HOLIDAY_SCOPES.items():
         place = [F.col("locale_name").alias(attribute)] if attribute else []
         applies = days_off.where(F.col("holiday_locale") == locale).select("date", *place)
-        labelled = labelled.join(
-            applies.distinct().withColumn(locale, F.lit(locale)), applies.columns, "left"
-        )
+        marks = applies.distinct().withColumn(locale, F.lit(locale))
+        labelled = join_lookup(labelled, marks, applies.columns)
     day_kind = F.coalesce(*HOLIDAY_SCOPES, F.lit(ORDINARY))
     return labelled.select(*rows.columns, day_kind.alias("day_kind"))
 

@@ -143,6 +143,19 @@ def resample(sales: DataFrame, grain: str, *, repair: bool = True) -> DataFrame:
     return complete_calendar(periods, grain).drop("filled") if repair else periods
 
 
+def totals_by_grain(sales: DataFrame, grains: Sequence[str]) -> DataFrame:
+    """``resample`` without repair for several grains in one pass, told apart by ``grain``."""
+    periods = [
+        F.struct(F.lit(grain).alias("grain"), period_start("date", grain).alias("date"))
+        for grain in grains
+    ]
+    return (
+        sales.select(F.inline(F.array(*periods)), *SERIES, *MEASURES)
+        .groupBy("grain", "date", *SERIES)
+        .agg(*(total(name).alias(name) for name in MEASURES))
+    )
+
+
 def sort_series(rows: DataFrame) -> DataFrame:
     """Order by store, category and date, nulls last."""
     return rows.orderBy(*ascending(*SERIES, "date"))

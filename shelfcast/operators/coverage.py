@@ -101,13 +101,14 @@ def duplicate_keys(sales: DataFrame) -> DataFrame:
 
 def missing_day_runs(sales: DataFrame) -> DataFrame:
     """Each unbroken stretch of days that cleaning would fill with zeros."""
-    booked = [F.when(F.col("sales")[day].isNotNull(), day) for day in range(len(WEEKDAYS))]
+    sums = F.col("sales")
+    booked = [F.when(sums[day].isNotNull(), day).otherwise(-1) for day in range(len(WEEKDAYS))]
     after_last = F.datediff("last_date", "week") + 1
     # A run lies between two consecutive stops of a week row: its booked days, and its end.
     stops = (
         gapless_weeks(sales)
-        .select(*SERIES, "week", F.array_compact(F.array(*booked, after_last)).alias("stops"))
-        .select("*", F.posexplode("stops").alias("index", "stop"))
+        .select(*SERIES, "week", F.array_remove(F.array(*booked, after_last), -1).alias("stops"))
+        .select("*", F.posexplode_outer("stops").alias("index", "stop"))
     )
     stop, next_stop = F.col("stop"), F.get("stops", F.col("index") + 1)
     return stops.where(next_stop > stop + 1).select(

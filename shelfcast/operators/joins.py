@@ -1,17 +1,13 @@
-"""Label sales with their store and their date's holidays.
-
-No join here forces a broadcast. The store list grows with the chain, so Spark broadcasts it only
-while it fits ``spark.sql.autoBroadcastJoinThreshold``; beyond that both sides are shuffled and
-adaptive execution splits the partitions of hot stores. Aggregate before joining where you can.
-"""
+"""Label sales with their store and their date's holidays, and the joins that serve for it."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.coercion import normalize_types
 from shelfcast.schema import HOLIDAY_ATTRIBUTES, SERIES, STORE_ATTRIBUTES, require_columns
+from shelfcast.session import fits_broadcast
 
 # Calendar columns, and their names beside the store's own ``type`` in the analytic table.
 HOLIDAY_RENAMES = {
@@ -20,6 +16,10 @@ HOLIDAY_RENAMES = {
     "description": "holiday_name",
 }
 
+# A shuffled lookup spreads the rows of each key over this many tasks, by a hash of these columns.
+SALTS = 64
+_SALT_COLUMNS = ("row_id", "message_id", "date", "week", "store_nbr")
+
 
 def analytic_table(
     sales: DataFrame, stores: DataFrame, holidays: DataFrame, *, holiday_match: str = "first"
@@ -31,10 +31,9 @@ def analytic_table(
 def join_stores(
     rows: DataFrame, stores: DataFrame, attributes: Sequence[str] = STORE_ATTRIBUTES
 ) -> DataFrame:
-    """Add each row's store attributes; they are null for an unknown or null store."""
+    """Give each row its store's attributes; they are null for an unknown or null store."""
     require_columns(stores.columns, ("store_nbr", *attributes), source="stores")
-    listed = stores.select(F.col("store_nbr").alias("_listed"), *attributes)
-    return rows.join(listed, F.col("store_nbr") == F.col("_listed"), "left").drop("_listed")
+    return join_lookup(rows.drop(*attributes), stores.select("store_nbr", *attributes), ["store_nbr"])
 
 
 def rename_holiday_columns(holidays: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def join_holidays(
     *,
     match: str = "first",
 ) -> DataFrame:
-    """Add holiday attributes by date alone, whatever the locale. Null dates match each other.
+    """Give each row holiday attributes by date alone, whatever the locale. Null dates match.
 
     Several holidays can share a date. ``match="first"`` takes the one listed first and keeps the
     number of rows. ``match="all"`` repeats a row for each, adds ``holiday_seq``, and so inflates
@@ -64,16 +63,52 @@ def join_holidays(
     else:
         listed_first = F.min_by(F.struct(*attributes), "holiday_seq").alias("holiday")
         calendar = calendar.groupBy("date").agg(listed_first).select("date", "holiday.*")
-    return join_null_safe(rows, calendar, ["date"], "left")
+    return join_lookup(rows.drop(*attributes), calendar, ["date"], nulls_match=True)
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    *conditions: Column,
+    how: str = "left",
+    nulls_match: bool = False,
+) -> DataFrame:
+    """Join many rows, of which any share may have one key, to a much smaller table.
+
+    The lookup is broadcast while it fits the session's broadcast threshold. A store list grows
+    with the chain, so beyond that size both sides are shuffled, on a salted key.
+    """
+    if fits_broadcast(lookup):
+        return _equi_join(rows, F.broadcast(lookup), keys, how, nulls_match, *conditions)
+    varying = [name for name in _SALT_COLUMNS if name in rows.columns and name not in keys]
+    if not varying:
+        return _equi_join(rows, lookup, keys, how, nulls_match, *conditions)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*varying), SALTS).cast("int"))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return _equi_join(salted, copies, [*keys, "_salt"], how, nulls_match, *conditions).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Equi-join in which null is a key value like any other. The left side's keys are kept."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    return _equi_join(left, right, keys, how, nulls_match=True)
 
 
 def replace_series(stored: DataFrame, series: DataFrame, fresh: DataFrame) -> DataFrame:
     """Drop all stored rows of the listed ``series``, and put ``fresh`` in their place."""
     return join_null_safe(stored, series, SERIES, "left_anti").unionByName(fresh)
+
+
+def _equi_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    nulls_match: bool,
+    *conditions: Column,
+) -> DataFrame:
+    aliases = {key: f"_right_{key}" for key in keys}
+    pairs = [(F.col(key), F.col(alias)) for key, alias in aliases.items()]
+    same_key = [ours.eqNullSafe(theirs) if nulls_match else ours == theirs for ours, theirs in pairs]
+    joined = left.join(right.withColumnsRenamed(aliases), [*same_key, *conditions], how)
+    return joined.drop(*aliases.values())

@@ -111,7 +111,9 @@ def sales_metrics(
             max_group_rows=max_series_rows,
         )
     else:
-        by_date = Window.partitionBy(*keys).orderBy(*ascending("date"))
+        # Spark sorts fastest when the first key is the one that tells most rows apart.
+        store_first = sorted(keys, key=lambda key: key != "store_nbr")
+        by_date = Window.partitionBy(*store_first).orderBy(*ascending("date"))
         rows = rows.withColumns(neighbourhood(by_date))
 
     sales = F.col("sales")

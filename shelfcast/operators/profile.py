@@ -59,14 +59,20 @@ def approx_monthly_profile(sales: DataFrame) -> DataFrame:
     keep the smallest hashes, so an estimate depends on neither the order nor the repeats of rows.
     """
 
-    def estimate(*names: str) -> Column:
+    def fingerprint(*names: str) -> Column:
         # Hashing skips nulls; the flags make null a value of its own.
-        key = F.xxhash64(*names, *(F.col(name).isNull() for name in names))
-        return F.theta_sketch_estimate(F.theta_sketch_agg(key, _SKETCH_BITS))
-
-    return sales.groupBy(month_start("date").alias("month")).agg(
+        return F.xxhash64(*names, *(F.isnull(name) for name in names))
+
+    counted = {
+        "n_stores": fingerprint("store_nbr"),
+        "n_series": fingerprint(*SERIES),
+        "n_keys": fingerprint("date", *SERIES),
+    }
+    fields = [month_start("date").alias("month"), *(key.alias(n) for n, key in counted.items())]
+    # A plain select would be merged into the sketch aggregate, which interprets its inputs.
+    # Behind ``inline`` the hashes stay compiled, and the query takes half the time.
+    hashes = sales.select(F.inline(F.array(F.struct(*fields))))
+    return hashes.groupBy("month").agg(
         F.count("*").alias("n_rows"),
-        estimate("store_nbr").alias("n_stores"),
-        estimate(*SERIES).alias("n_series"),
-        estimate("date", *SERIES).alias("n_keys"),
+        *(F.theta_sketch_estimate(F.theta_sketch_agg(n, _SKETCH_BITS)).alias(n) for n in counted),
     )

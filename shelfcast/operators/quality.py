@@ -17,7 +17,7 @@ from shelfcast.operators.coverage import (
     missing_days,
     series_coverage,
 )
-from shelfcast.operators.joins import join_null_safe
+from shelfcast.operators.joins import join_lookup
 from shelfcast.schema import SALES_COLUMNS, require_columns
 
 # The problems that a single row can have. Missing measures and unknown stores are not among them.
@@ -150,7 +150,7 @@ def cleaning_reconciliation(sales: DataFrame, holidays: DataFrame) -> DataFrame:
     per_date = holidays.groupBy("date").agg(F.count("*").alias("n_holidays"))
     copies = F.coalesce("n_holidays", F.lit(1))
     coverage = series_coverage(
-        join_null_safe(sales, per_date, ["date"], "left"),
+        join_lookup(sales, per_date, ["date"], nulls_match=True),
         raw_sales=total("sales"),
         clean_sales=total(F.when(F.col("date").isNotNull(), F.col("sales"))),
         repeated_sales=total(F.col("sales") * copies),

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.measures import known, tally, total
+from shelfcast.functions.measures import known, total
 from shelfcast.operators.filters import dated
 from shelfcast.schema import SERIES, require_columns
 
@@ -37,18 +37,27 @@ def daily_rollup(sales: DataFrame, keys: Sequence[str], *, repair: bool = True)
             total("sales").alias("sales"), F.count(known("sales")).alias("observations")
         )
 
-    def edge(date: Column, step: int) -> Column:
-        return F.struct(date.alias("date"), F.lit(step).alias("step"))
+    # One scan yields both the totals per date and the span of each series.
+    margins = (
+        dated(sales)
+        .groupingSets([[*keys, "date"], list(SERIES)], *SERIES, "date")
+        .agg(
+            total("sales").alias("sales"),
+            F.min("date").alias("first_date"),
+            F.date_add(F.max("date"), 1).alias("after_last"),
+        )
+    )
 
-    bookings = dated(sales)
-    edges = F.array(edge(F.col("first_date"), 1), edge(F.date_add("last_date", 1), -1))
+    def event(date: str, amount: Column | float, step: int) -> Column:
+        fields = {"date": F.col(date), "sales": F.lit(amount), "step": F.lit(step)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    of_date = F.array(event("date", F.col("sales"), 0))
+    of_series = F.array(event("first_date", 0.0, 1), event("after_last", 0.0, -1))
     events = (
-        bookings.select(*keys, "date", "sales")
-        .unionByName(
-            series_spans(bookings).select(*keys, F.inline(edges)), allowMissingColumns=True
-        )
+        margins.select(*keys, F.inline(F.when(F.isnull("date"), of_series).otherwise(of_date)))
         .groupBy(*keys, "date")
-        .agg(total("sales").alias("sales"), tally("step").alias("step"))
+        .agg(F.sum("sales").alias("sales"), F.sum("step").alias("step"))
     )
     # The running sum of starts and ends is the number of series open until the next event.
     timeline = Window.partitionBy(*keys).orderBy("date")

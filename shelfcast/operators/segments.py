@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.measures import tally, total
 from shelfcast.operators.filters import Choice, DateLike, filter_dates, is_one_of
-from shelfcast.operators.joins import join_stores
+from shelfcast.operators.joins import join_lookup, join_stores
 from shelfcast.operators.metrics import sales_metrics, top_series
 from shelfcast.operators.rollups import daily_rollup
 from shelfcast.operators.trends import trend_lines
@@ -132,7 +132,7 @@ def analyze_saved_segments(
     """
     required = ("segment_id", *SEGMENT_LISTS, "date_from", "date_to")
     require_columns(segments.columns, required, source="segments")
-    matched = _match_segments(join_stores(gapless_weeks(sales), stores), segments)
+    matched = _match_segments(join_stores(gapless_weeks(sales), stores), segments.select(*required))
     clipped = clip_weeks(matched, F.col("date_from"), F.col("date_to"))
     days = unpack_days(clipped.drop("date_from", "date_to")).drop("filled")
     return SavedSegments(days, ["segment_id"], segments)
@@ -166,8 +166,11 @@ def _match_segments(rows: DataFrame, segments: DataFrame) -> DataFrame:
     anything = F.xxhash64(F.lit("anything"))
     filed_under = F.coalesce(*(entries(*pair) for pair in SEGMENT_LISTS.items()), F.array(anything))
     own_entries = [entry(column, F.col(column)) for column in SEGMENT_LISTS.values()]
-    matches = rows.withColumn("_entry", F.explode(F.array(*own_entries, anything))).join(
-        segments.withColumn("_filed", F.explode(filed_under)),
-        [F.col("_entry") == F.col("_filed"), *(accepts(*pair) for pair in SEGMENT_LISTS.items())],
+    matches = join_lookup(
+        rows.withColumn("entry", F.explode(F.array(*own_entries, anything))),
+        segments.withColumn("entry", F.explode(filed_under)),
+        ["entry"],
+        *(accepts(*pair) for pair in SEGMENT_LISTS.items()),
+        how="inner",
     )
     return matches.select("segment_id", *rows.columns, "date_from", "date_to")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.measures import or_zero, percent_of, total
-from shelfcast.operators.joins import join_null_safe, join_stores
+from shelfcast.operators.joins import join_lookup, join_stores
 from shelfcast.operators.ordering import best_selling_first, with_position
 from shelfcast.operators.rankings import totals_by
 
@@ -39,7 +39,7 @@ def store_benchmark(sales: DataFrame, stores: DataFrame) -> DataFrame:
         F.col("store_nbr").alias("leader_store"),
         F.col("total_sales").alias("leader_sales"),
     )
-    return join_null_safe(ranked, leaders, ["cluster"], "left").select(
+    return join_lookup(ranked, leaders, ["cluster"], nulls_match=True).select(
         "store_nbr",
         "cluster",
         "total_sales",

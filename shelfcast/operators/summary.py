@@ -3,18 +3,20 @@
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.labels import amount_label, bullet_list
-from shelfcast.operators.cleaning import clean_days, resample
-from shelfcast.operators.filters import dated
+from shelfcast.operators.cleaning import clean_days
+from shelfcast.operators.filters import dated, filter_trailing_days
 from shelfcast.operators.growth import growth_extremes, monthly_changes
 from shelfcast.operators.ordering import key_of_highest, key_of_lowest
 from shelfcast.operators.promotions import promotion_effect
 from shelfcast.operators.rankings import category_ranking, store_ranking, totals_by
 from shelfcast.operators.rollups import daily_rollup
+from shelfcast.operators.weeks import clip_weeks, gapless_weeks, unpack_days
 from shelfcast.schema import SALES_COLUMNS, SERIES, require_columns
+from shelfcast.session import checkpoint
 
 # "Recent" rows are at most this many days before the last date, which makes 31 dates.
 RECENT_DAYS = 30
@@ -38,7 +40,9 @@ class ManagementSummary:
             F.max_by("store_nbr", store_rank).alias("weakest_store"),
         )
         headlines = _side_by_side(
-            stores, _category_headlines(self.month_over_month), recent_average(self.category_days)
+            stores,
+            _category_headlines(self.month_over_month).drop("total_sales"),
+            filter_trailing_days(self.category_days, RECENT_DAYS).agg(_recent_average()),
         )
         text = bullet_list(
             "Management summary:",
@@ -55,8 +59,8 @@ class ManagementSummary:
 
     @cached_property
     def category_days(self) -> DataFrame:
-        """Sales and observations per category and date."""
-        return daily_rollup(self.sales, ["family"], repair=self.repair)
+        """Sales and observations per category and date, checkpointed for the tables that use it."""
+        return checkpoint(daily_rollup(self.sales, ["family"], repair=self.repair))
 
     @cached_property
     def store_ranking(self) -> DataFrame:
@@ -99,37 +103,37 @@ def management_summary(
 
 def store_summaries(sales: DataFrame) -> DataFrame:
     """A digest for every store, from its own clean series and up to its own last date."""
-    changes = monthly_changes(resample(sales, "month"), SERIES)
-    store_days = daily_rollup(sales, ["store_nbr"])
-    return _side_by_side(
-        totals_by(dated(sales), "store_nbr"),
-        _category_headlines(changes, "store_nbr"),
-        recent_average(store_days, "store_nbr"),
-        keys=("store_nbr",),
+    weeks = gapless_weeks(sales)
+    changes = monthly_changes(unpack_days(weeks), SERIES)
+    # No series outlasts its store, so its own last 31 days hold all that are recent for the store.
+    series_end = F.max("last_date").over(Window.partitionBy(*SERIES))
+    last_weeks = clip_weeks(weeks, F.date_sub(series_end, RECENT_DAYS))
+    store_end = F.max("date").over(Window.partitionBy("store_nbr"))
+    recent = (
+        daily_rollup(unpack_days(last_weeks), ["store_nbr"], repair=False)
+        .withColumn("age", F.datediff(store_end, "date"))
+        .where(F.col("age") <= RECENT_DAYS)
+        .groupBy("store_nbr")
+        .agg(_recent_average())
     )
+    return _side_by_side(_category_headlines(changes, "store_nbr"), recent, keys=("store_nbr",))
 
 
-def recent_average(rollup: DataFrame, *keys: str) -> DataFrame:
-    """Mean sales per observation (not per date) over the last 31 dates of a ``daily_rollup``."""
-    days = rollup.groupBy(*keys, "date").agg(
-        F.sum("sales").alias("sales"), F.sum("observations").alias("observations")
-    )
-    # The window holds one row per date, however large the sales table is.
-    age = F.datediff(F.max("date").over(Window.partitionBy(*keys)), "date")
-    recent = days.withColumn("age", age).where(F.col("age") <= RECENT_DAYS)
-    average = F.try_divide(F.sum("sales"), F.sum("observations"))
-    return recent.groupBy(*keys).agg(average.alias("last_30_days_avg"))
+def _recent_average() -> Column:
+    """Aggregate of a ``daily_rollup``: mean sales per observation, not per date."""
+    return F.try_divide(F.sum("sales"), F.sum("observations")).alias("last_30_days_avg")
 
 
 def _category_headlines(changes: DataFrame, *keys: str) -> DataFrame:
-    """The categories with the highest total, and the highest and lowest monthly change."""
+    """Total sales, and the categories with the highest total and the extreme monthly changes."""
     categories = changes.groupBy(*keys, "family").agg(
-        F.sum("monthly_sales").alias("total_sales"),
+        F.sum("monthly_sales").alias("sales"),
         F.max("change_pct").alias("highest_change"),
         F.min("change_pct").alias("lowest_change"),
     )
     return categories.groupBy(*keys).agg(
-        key_of_highest("family", F.col("total_sales")).alias("top_category"),
+        F.sum("sales").alias("total_sales"),
+        key_of_highest("family", F.col("sales")).alias("top_category"),
         key_of_highest("family", F.col("highest_change")).alias("fastest_growing_category"),
         key_of_lowest("family", F.col("lowest_change")).alias("largest_drop_category"),
     )

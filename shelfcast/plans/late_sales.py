@@ -2,7 +2,7 @@
 
 Beside the clean days, the result folder holds each series' span and the ids of the messages
 applied so far. All three change in one step, so deliveries may be repeated, reordered or
-interrupted. A delivery rewrites only the months in which it changes or adds a day.
+interrupted. A delivery rewrites only the months in which its messages are dated.
 """
 
 from collections.abc import Iterator
@@ -17,7 +17,7 @@ from shelfcast.operators.filters import dated
 from shelfcast.operators.rollups import series_spans
 from shelfcast.schema import MEASURES, SALES_COLUMNS, SERIES, require_columns
 from shelfcast.session import checkpoint, run_together
-from shelfcast.sources.results import ResultFolder, Version
+from shelfcast.sources.results import Draft, ResultFolder, Version, month_label
 
 CLEAN_SALES = "clean_sales"
 _SPANS = "spans"
@@ -63,12 +63,9 @@ def merge_delivery(delivery: DataFrame, results: ResultFolder) -> None:
     with results.update() as draft:
         messages = checkpoint(_unseen(delivery, draft))
         spans = _stretched_spans(draft.read(_SPANS), messages)
-        changes = messages.select(*SALES_COLUMNS, F.lit(False).alias("filled")).unionByName(
-            _newly_enclosed_days(spans), allowMissingColumns=True
-        )
         run_together(
             results.spark,
-            lambda: draft.merge(CLEAN_SALES, changes, _sum_days, month_of="date"),
+            lambda: _add_days(messages, _newly_enclosed_days(spans), draft),
             lambda: draft.replace(_SPANS, spans.select(*SERIES, "first_date", "last_date")),
             lambda: draft.append(_APPLIED, messages.select("message_id")),
         )
@@ -112,6 +109,19 @@ def _newly_enclosed_days(spans: DataFrame) -> DataFrame:
     )
 
 
+def _add_days(messages: DataFrame, enclosed: DataFrame, draft: Draft) -> None:
+    """Append all new rows, then merge them with the stored ones where they can share a day.
+
+    A series that returns after a pause encloses days in many past months. Those days are new by
+    definition, so their months need no rewriting.
+    """
+    booked = messages.select(*SALES_COLUMNS, F.lit(False).alias("filled"))
+    days = _sum_days(booked.unionByName(enclosed, allowMissingColumns=True))
+    draft.append(CLEAN_SALES, days, month_of="date")
+    months = [month for (month,) in messages.select(month_label("date")).distinct().collect()]
+    draft.replace_months(CLEAN_SALES, _sum_days(draft.read(CLEAN_SALES, months)), month_of="date")
+
+
 def _sum_days(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*SERIES, "date").agg(
         *(total(name).alias(name) for name in MEASURES), F.bool_and("filled").alias("filled")

@@ -15,7 +15,7 @@ from shelfcast.operators.profile import dataset_profile
 from shelfcast.operators.quality import validate_sales
 from shelfcast.operators.rankings import series_sales, totals_by
 from shelfcast.operators.segments import Segment, SegmentAnalysis
-from shelfcast.operators.summary import management_summary
+from shelfcast.operators.summary import ManagementSummary, management_summary
 from shelfcast.operators.trends import sales_trends
 from shelfcast.plans import FEATURED_SEGMENT
 from shelfcast.plans.rendering import markdown_table
@@ -53,9 +53,7 @@ def publish_report(
     tables = {
         "profile": dataset_profile(sales),
         "validation": validate_sales(analytic_table(sales, stores, holidays)).summary,
-        "trends": sales_trends(sales),
         "segment_trends": SegmentAnalysis(selected, within=()).trends,
-        "summary": summary.digest,
         "promotions": summary.promotion_effect,
     }
     results = ResultFolder(spark, output_folder)
@@ -64,6 +62,7 @@ def publish_report(
             spark,
             lambda: _write_forecasts(sales, draft),
             lambda: draft.replace("top_lists", top_lists(sales, selected, stores)),
+            lambda: _write_summary(summary, draft),
             lambda: draft.replace_each(tables),
         )
     return results.current()
@@ -116,6 +115,11 @@ def render_report(report: Version) -> str:
     return "\n\n".join(["# Sales report", digest, *parts])
 
 
+def _write_summary(summary: ManagementSummary, draft: Draft) -> None:
+    trends = sales_trends(summary.category_days, repair=False)
+    draft.replace_each({"summary": summary.digest, "trends": trends})
+
+
 def _write_forecasts(sales: DataFrame, draft: Draft) -> None:
     forecast = forecast_sales(sales, **REPORT_FORECAST)
     draft.replace_each(

@@ -1,7 +1,6 @@
 """Merging, gap filling and resampling."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.operators import cleaning
 from shelfcast.operators.joins import join_holidays, join_stores
@@ -39,9 +38,4 @@ def merge_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uncleaned_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly sums of the sales as booked, told apart by ``grain``."""
-    sales = read_table(spark, data_dir, "daily_sales")
-    weeks, months = (
-        cleaning.resample(sales, grain, repair=False).select(F.lit(grain).alias("grain"), "*")
-        for grain in ("week", "month")
-    )
-    return weeks.unionByName(months)
+    return cleaning.totals_by_grain(read_table(spark, data_dir, "daily_sales"), ["week", "month"])

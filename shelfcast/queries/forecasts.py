@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.forecasting import backtest, forecast, histories, planning, stationarity
 from shelfcast.forecasting.fitting import ADDITIVE, ARIMA
+from shelfcast.operators.cleaning import clean_days
 from shelfcast.plans.forecasts import keep_forecasts_current, publish_forecast
 from shelfcast.plans.report import REPORT_FORECAST
 from shelfcast.schema import SERIES
@@ -28,8 +29,7 @@ def arima_differencing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_seasonal_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each series follows the week, and whether to difference it by week."""
-    series = histories.series_histories(_sales(spark, data_dir))
-    return stationarity.weekly_seasonal_strength(series)
+    return stationarity.weekly_seasonal_strength(clean_days(_sales(spark, data_dir)))
 
 
 def forecast_sales(spark: SparkSession, data_dir: str) -> DataFrame:

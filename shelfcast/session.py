@@ -65,6 +65,15 @@ def work_table(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The estimate comes from file sizes and runs no job. A table of unknown size does not fit.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Run independent steps at once, so that small jobs use the cores a large one leaves idle.
 

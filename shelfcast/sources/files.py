@@ -15,16 +15,18 @@ class Files:
         self._path = self._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(self._settings)
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder of exactly this name."""
+        return self._system.exists(self._path(path))
+
     def matches(self, pattern: str) -> bool:
         """Whether a path, or a glob pattern, names anything that exists."""
         return bool(self._system.globStatus(self._path(pattern)))
 
     def children(self, folder: str) -> list[str]:
         """The sorted names inside a folder; none if it does not exist."""
-        path = self._path(folder)
-        if not self._system.exists(path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(path))
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def first_line(self, file: str) -> str | None:
         """The first line of a UTF-8 file that is not blank. Compressed files are unpacked."""

@@ -146,6 +146,7 @@ class ResultFolder:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._files = Files(spark, self.folder)
+        self._newest_seen = 0
 
     def current(self) -> Version:
         """The latest published version. Later updates do not disturb its readers."""
@@ -170,8 +171,7 @@ class ResultFolder:
             "batch_id": latest["batch_id"] if batch_id is None else batch_id,
             "tables": draft.tables,
         }
-        file = f"{self.folder}/_versions/{version['number']:010d}.json"
-        self._files.create(file, json.dumps(version))
+        self._files.create(self._version_file(version["number"]), json.dumps(version))
 
     def publish(self, tables: Mapping[str, DataFrame]) -> Version:
         """Replace the given tables in one step, and return the new version."""
@@ -192,8 +192,16 @@ class ResultFolder:
         return unused
 
     def _latest(self) -> dict:
-        versions = f"{self.folder}/_versions"
-        published = [name for name in self._files.children(versions) if name.endswith(".json")]
-        if not published:
+        # A stream publishes a version per batch, so list them once and then only look ahead.
+        if not self._newest_seen:
+            names = self._files.children(f"{self.folder}/_versions")
+            numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+            self._newest_seen = max(numbers, default=0)
+        while self._files.exists(self._version_file(self._newest_seen + 1)):
+            self._newest_seen += 1
+        if not self._newest_seen:
             return {"number": 0, "batch_id": -1, "tables": {}}
-        return json.loads(self._files.first_line(f"{versions}/{published[-1]}"))
+        return json.loads(self._files.first_line(self._version_file(self._newest_seen)))
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.folder}/_versions/{number:010d}.json"

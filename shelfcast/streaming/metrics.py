@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.calendar import days_spanned, month_start
-from shelfcast.functions.measures import or_zero
+from shelfcast.functions.measures import array_total, or_zero
 from shelfcast.operators.filters import dated
 from shelfcast.operators.joins import join_null_safe, replace_series
 from shelfcast.operators.metrics import METRIC_WINDOW
@@ -90,7 +90,7 @@ def _summarize_months(rows: DataFrame) -> DataFrame:
         F.date_add("month", last).alias("last_date"),
         days[start].alias("first_sales"),
         days[end].alias("last_sales"),
-        F.aggregate(days, F.lit(0.0), lambda so_far, sales: so_far + sales).alias("total_sales"),
+        array_total(days).alias("total_sales"),
         F.array_max(days).alias("max_sales"),
         F.size(inner_peaks).alias("inner_peaks"),
         F.coalesce(beats(start, start + 1), F.lit(True)).alias("opens_high"),
@@ -126,7 +126,7 @@ def _join_months(months: DataFrame) -> DataFrame:
     gap_peak = (F.col("gap_before") == 1) & (F.greatest("sales_before", "first_sales") < 0)
 
     recent = F.slice("latest_first", 1, F.greatest(METRIC_WINDOW - F.col("days_after"), F.lit(0)))
-    recent_sales = F.aggregate(recent, F.lit(0.0), lambda so_far, sales: so_far + sales)
+    recent_sales = array_total(recent)
     n_days = days_spanned(F.min("first_date"), F.max("last_date"))
     return neighbours.groupBy(*SERIES).agg(
         n_days.alias("n_days"),

@@ -180,6 +180,17 @@ def test_both_methods_beat_repeating_the_last_week(spark, larger_sample_dir):
     assert typical[ARIMA] < 0.9 and typical[ADDITIVE] < 0.9
 
 
+def test_models_are_differenced_as_the_reported_tests_say(spark, larger_sample_dir):
+    def by_series(query):
+        return {(row.store_nbr, row.family): row for row in query(spark, larger_sample_dir).collect()}
+
+    strengths = by_series(forecasts.weekly_seasonal_strength)
+    levels = by_series(forecasts.arima_differencing)
+    for key, model in by_series(forecasts.arima_order_search).items():
+        assert model.seasonal_d == strengths[key].seasonal
+        assert model.seasonal_d or model.d == levels[key].d
+
+
 def test_every_eligible_awkward_series_is_forecast(spark, awkward_dir):
     eligible = forecasts.forecast_eligibility(spark, awkward_dir).where("eligible")
     covered = (

@@ -27,21 +27,21 @@ def simulate(ar: dict[int, float], ma: dict[int, float], n: int, seed: int):
 
 
 @pytest.mark.parametrize(
-    ("ar", "ma", "d", "seasonal_d"),
+    ("ar", "ma"),
     [
-        ({1: 0.7}, {}, 0, 0),
-        ({}, {1: 0.6, 2: 0.3}, 0, 0),
-        ({1: 0.5, 7: 0.6, 8: -0.3}, {}, 0, 0),
-        ({1: 1.0}, {1: -0.7}, 1, 0),
-        ({1: 1.0, 7: 1.0, 8: -1.0}, {1: -0.4, 7: -0.6, 8: 0.24}, 1, 1),
+        ({1: 0.7}, {}),
+        ({}, {1: 0.6, 2: 0.3}),
+        ({1: 0.5, 7: 0.6, 8: -0.3}, {}),
+        ({1: 1.0}, {1: -0.7}),
+        ({1: 1.0, 7: 1.0, 8: -1.0}, {1: -0.4, 7: -0.6, 8: 0.24}),
     ],
     ids=["ar", "ma", "seasonal ar", "integrated ma", "twice differenced"],
 )
-def test_arima_comes_close_to_the_true_model(ar, ma, d, seasonal_d):
+def test_arima_comes_close_to_the_true_model(ar, ma):
     misses, variances = [], []
     for seed in range(10):
         values, best = simulate(ar, ma, 1000, seed)
-        fit = fit_arima(values, d, seasonal_d, 1)
+        fit = fit_arima(values, 1)
         misses.append(abs(fit["forecast"][0] - best))
         variances.append(fit["sigma2"])
     assert np.mean(misses) < 0.15
@@ -49,7 +49,7 @@ def test_arima_comes_close_to_the_true_model(ar, ma, d, seasonal_d):
 
 
 def test_arima_reports_coefficients_in_the_usual_signs():
-    fits = [fit_arima(simulate({1: 0.7}, {7: 0.5}, 3000, seed)[0], 0, 0, 1) for seed in range(10)]
+    fits = [fit_arima(simulate({1: 0.7}, {7: 0.5}, 3000, seed)[0], 1) for seed in range(10)]
     right = [f for f in fits if (f["p"], f["q"], f["seasonal_p"], f["seasonal_q"]) == (1, 0, 0, 1)]
     assert len(right) >= 3
     for fit in right:
@@ -57,7 +57,7 @@ def test_arima_reports_coefficients_in_the_usual_signs():
 
 
 def test_the_search_keeps_its_lowest_aicc_and_tries_no_order_twice():
-    fit = fit_arima(simulate({1: 0.5}, {7: 0.4}, 400, 3)[0], 0, 0, 1)
+    fit = fit_arima(simulate({1: 0.5}, {7: 0.4}, 400, 3)[0], 1)
     candidates = fit["candidates"]
     (winner,) = [candidate for candidate in candidates if candidate[-1]]
     assert winner[1:5] == (fit["p"], fit["q"], fit["seasonal_p"], fit["seasonal_q"])
@@ -65,7 +65,7 @@ def test_the_search_keeps_its_lowest_aicc_and_tries_no_order_twice():
     assert len({candidate[1:5] for candidate in candidates}) == len(candidates) > 4
 
 
-@pytest.mark.parametrize("fit", [lambda x, h: fit_arima(x, 0, 1, h), fit_additive])
+@pytest.mark.parametrize("fit", [fit_arima, fit_additive])
 def test_a_line_with_a_weekly_pattern_is_continued(fit):
     truth = 100 + 0.2 * np.arange(830) + np.resize(WEEK, 830)
     history = truth[:800] + 0.5 * noise(800)
@@ -103,6 +103,7 @@ ODD_SERIES = {
     "step": np.repeat([0.0, 9.0], 45),
     "line": np.arange(61.0),
     "parabola": np.arange(90.0) ** 2,
+    "weekly cubic": np.arange(90.0) ** 3 + 1e5 * np.resize(WEEK, 90) + noise(90),
     "alternating": np.resize([5.0, -5.0], 100),
     "huge": 1e140 * noise(70),
     "tiny": 1e-200 * noise(70),
@@ -113,10 +114,9 @@ ODD_SERIES = {
 @pytest.mark.parametrize("method", fitting.METHODS)
 @pytest.mark.parametrize("name", ODD_SERIES)
 def test_odd_series_get_finite_models(name, method):
-    for d, seasonal_d in [(0, 0), (1, 0), (2, 0), (0, 1), (1, 1), (2, 1)]:
-        fit = fitting.fit_series(pa.array(ODD_SERIES[name]), method, 30, d, seasonal_d)
-        assert np.isfinite([*fit["forecast"], *fit["coefficients"], fit["sigma2"]]).all()
-        assert (fit["status"] == fitting.INFINITE_SALES_IGNORED) == (name == "infinite")
+    fit = fitting.fit_series(pa.array(ODD_SERIES[name]), method, 30)
+    assert np.isfinite([*fit["forecast"], *fit["coefficients"], fit["sigma2"]]).all()
+    assert (fit["status"] == fitting.INFINITE_SALES_IGNORED) == (name == "infinite")
 
 
 def test_a_numerical_failure_becomes_a_status(monkeypatch):

@@ -133,6 +133,15 @@ def test_deliveries_may_overlap_and_come_in_any_order(spark, awkward_dir, tmp_pa
         late_sales.start_clean_table(sales, results)
 
 
+def test_a_returning_series_rewrites_no_past_month(spark, tmp_path):
+    results = ResultFolder(spark, str(tmp_path))
+    late_sales.start_clean_table(bookings(spark, series([1] * 59, 1), series([1], 2)), results)
+    stored = results.current().paths(late_sales.CLEAN_SALES)
+    late_sales.merge_delivery(table(spark, "sales_feed", [(1, 0, *series({70: 5}, 2)[0])]), results)
+    assert set(stored) <= set(results.current().paths(late_sales.CLEAN_SALES))
+    assert results.read(late_sales.CLEAN_SALES).count() == 59 + 70
+
+
 def test_a_refresh_equals_forecasting_afresh(spark, tmp_path):
     history = [(n * n) % 11 for n in range(70)]
     booked = [series(history, 1), series(history, None), series(history[:59], 3)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import sales_metrics
 from shelfcast.operators import ordering
+from shelfcast.operators.joins import join_stores
 from shelfcast.queries import cleaning, effects, forecasts, management, metrics, quality, segments
 from shelfcast.sources.parquet import read_table
 from tests.builders import settings
@@ -54,19 +55,35 @@ def test_slicing_series_changes_no_result(spark, awkward_dir, monkeypatch, limit
     assert_same_table(sliced.metrics, whole.metrics)
 
 
-@pytest.mark.usefixtures("unmerged_partitions")
-def test_one_hot_day_is_shared_between_tasks(spark):
-    sales = spark.range(40_000).selectExpr(
+@pytest.fixture
+def one_hot_day(spark):
+    return spark.range(40_000, numPartitions=1).selectExpr(
         "id AS row_id",
-        "DATE '2017-01-01' AS date",
-        "1L AS store_nbr",
+        "date_add(DATE '2017-01-01', int(id div 40000)) AS date",
+        "1 + id div 40000 AS store_nbr",
         "'TEA' AS family",
         "double(id % 13) AS sales",
         "0D AS onpromotion",
     )
-    days = sales_metrics(sales, as_booked=True, max_series_rows=500).time_series
-    tasks = days.withColumn("task", F.spark_partition_id()).groupBy("task")
-    assert max(count for _, count in tasks.agg(F.count("moving_average")).collect()) <= 10_000
+
+
+def largest_share_of_a_task(rows, needed_column):
+    tasks = rows.withColumn("task", F.spark_partition_id()).groupBy("task")
+    counts = [count for _, count in tasks.agg(F.count(needed_column)).collect()]
+    return max(counts) / sum(counts)
+
+
+@pytest.mark.usefixtures("unmerged_partitions")
+def test_a_window_shares_a_hot_day_between_tasks(one_hot_day):
+    days = sales_metrics(one_hot_day, as_booked=True, max_series_rows=500).time_series
+    assert largest_share_of_a_task(days, "moving_average") <= 0.25
+
+
+@pytest.mark.usefixtures("unmerged_partitions")
+def test_a_shuffled_join_shares_a_hot_store_between_tasks(spark, sample_dir, one_hot_day):
+    with settings(spark, NO_BROADCAST):
+        located = join_stores(one_hot_day, read_table(spark, sample_dir, "stores"))
+        assert largest_share_of_a_task(located, "city") <= 0.25
 
 
 @pytest.mark.parametrize(
@@ -105,6 +122,7 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
 @pytest.mark.parametrize(
     "query",
     [
+        quality.validate_sales,
         cleaning.clean_sales_daily,
         segments.segment_metrics,
         effects.holiday_effect,
