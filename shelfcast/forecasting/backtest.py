@@ -54,7 +54,6 @@ def backtest(sales: DataFrame, holdout: int = DEFAULT_HORIZON) -> Backtest:
         )
         .withColumn("baseline", weekday_baseline(holdout, weeks=1))
     )
-    fits = fit_models(shortened, METHODS, holdout)
-    paths = checkpoint(fits.select(*SERIES, "method", "last_date", "actual", "baseline", "forecast"))
-    days = forecast_rows(paths, [*SERIES, "method"], "actual", "baseline")
+    fits = checkpoint(fit_models(shortened, METHODS, holdout))
+    days = forecast_rows(fits, [*SERIES, "method"], "actual", "baseline")
     return Backtest(days.select(*SERIES, "method", "date", "actual", "baseline", "forecast"))

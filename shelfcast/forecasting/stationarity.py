@@ -1,6 +1,6 @@
 """Report the two tests by which ARIMA selection decides how to difference a series.
 
-These are Spark expressions, to survey all series without fitting any. A fit repeats the tests on
+These are Spark expressions, to screen all series without fitting any. A fit repeats the tests on
 the array that its task already holds, where they cost next to nothing.
 """
 

@@ -33,7 +33,8 @@ def join_stores(
 ) -> DataFrame:
     """Give each row its store's attributes; they are null for an unknown or null store."""
     require_columns(stores.columns, ("store_nbr", *attributes), source="stores")
-    return join_lookup(rows.drop(*attributes), stores.select("store_nbr", *attributes), ["store_nbr"])
+    listed = stores.select("store_nbr", *attributes)
+    return join_lookup(rows.drop(*attributes), listed, ["store_nbr"])
 
 
 def rename_holiday_columns(holidays: DataFrame) -> DataFrame:
@@ -109,6 +110,6 @@ def _equi_join(
 ) -> DataFrame:
     aliases = {key: f"_right_{key}" for key in keys}
     pairs = [(F.col(key), F.col(alias)) for key, alias in aliases.items()]
-    same_key = [ours.eqNullSafe(theirs) if nulls_match else ours == theirs for ours, theirs in pairs]
+    same_key = [key.eqNullSafe(other) if nulls_match else key == other for key, other in pairs]
     joined = left.join(right.withColumnsRenamed(aliases), [*same_key, *conditions], how)
     return joined.drop(*aliases.values())

@@ -21,6 +21,9 @@ from shelfcast.schema import MEASURES, SALES_COLUMNS, SERIES, require_columns, r
 METRIC_WINDOW = 7
 KEY_METRICS = ("total_sales", "average_sales", "max_sales", "promotion_share")
 
+# The order of uncleaned rows, by those of these columns that they have.
+_BOOKED_ORDER = ("date", "row_id", *MEASURES, "holiday_seq")
+
 
 @dataclass(frozen=True)
 class SalesMetrics:
@@ -100,7 +103,7 @@ def sales_metrics(
         }
 
     if as_booked:
-        order = [name for name in ("date", "row_id", *MEASURES, "holiday_seq") if name in rows.columns]
+        order = [name for name in _BOOKED_ORDER if name in rows.columns]
         rows = over_unbounded_groups(
             rows,
             keys,

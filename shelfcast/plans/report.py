@@ -47,7 +47,9 @@ def publish_report(
     file_format: str = "parquet",
 ) -> Version:
     """Write every table of the report. They replace an earlier report together, in one step."""
-    sales, stores, holidays = read_inputs(spark, sales_path, stores_path, holidays_path, file_format)
+    sales, stores, holidays = read_inputs(
+        spark, sales_path, stores_path, holidays_path, file_format
+    )
     summary = management_summary(sales, stores)
     selected = segment.select(join_stores(clean_days(sales), stores))
     tables = {

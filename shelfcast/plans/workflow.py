@@ -39,7 +39,7 @@ class WorkflowRun:
 
         def totals(name: str) -> DataFrame:
             table = self.tables.read(name)
-            amounts = [total(column) for column in ("sales", "total_sales") if column in table.columns]
+            amounts = map(total, {"sales", "total_sales"}.intersection(table.columns))
             return table.agg(
                 F.lit(name).alias("table_name"),
                 F.count("*").alias("n_rows"),
@@ -79,7 +79,9 @@ def run_workflow(
     A missing input fails the run before it writes anything; findings in the data never do. A run
     that is stopped publishes nothing, and can simply be started again.
     """
-    sales, stores, holidays = read_inputs(spark, sales_path, stores_path, holidays_path, file_format)
+    sales, stores, holidays = read_inputs(
+        spark, sales_path, stores_path, holidays_path, file_format
+    )
     results = ResultFolder(spark, output_folder)
     with results.update() as draft:
         validation = validate_sales(analytic_table(sales, stores, holidays))

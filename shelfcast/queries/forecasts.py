@@ -37,6 +37,11 @@ def forecast_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_sales(_sales(spark, data_dir)).forecasts
 
 
+def uncleaned_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both forecasts from the booked days alone, for when a gap means "unknown" rather than 0."""
+    return forecast.forecast_sales(_sales(spark, data_dir), repair=False).forecasts
+
+
 def forecast_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series 30 days ahead, by an automatically chosen seasonal ARIMA."""
     quick = forecast.forecast_sales(_sales(spark, data_dir), methods=[ARIMA])

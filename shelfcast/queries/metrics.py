@@ -47,6 +47,11 @@ def sales_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.sales_trends(read_table(spark, data_dir, "daily_sales"))
 
 
+def uncleaned_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category trends over booked dates only, with undated sales as a last row."""
+    return trends.sales_trends(read_table(spark, data_dir, "daily_sales"), repair=False)
+
+
 def store_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend line for every choice of store and category."""
     return trends.store_trends(complete_calendar(spark, data_dir))

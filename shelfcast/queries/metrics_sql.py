@@ -54,7 +54,7 @@ def trends_of(source: str, within: str = "") -> str:
     SELECT *, avg(sales) OVER (PARTITION BY {group} family ORDER BY date ROWS 13 PRECEDING)
               AS moving_average
     FROM (SELECT {group} date, family, coalesce(sum(sales), 0) AS sales
-          FROM {source} WHERE date IS NOT NULL GROUP BY ALL)"""
+          FROM {source} GROUP BY ALL)"""
 
 
 SALES_METRICS = f"WITH {CLEAN} {metrics_of('clean')}"
@@ -77,6 +77,8 @@ UNCLEANED_TIME_SERIES = f"WITH {BOOKED} {time_series_of('booked', order=_AS_BOOK
 
 SALES_TRENDS = f"WITH {CLEAN} {trends_of('clean')}"
 
+UNCLEANED_TRENDS = f"WITH {BOOKED} {trends_of('booked')}"
+
 STORE_TRENDS = f"""
 WITH {CLEAN}
 SELECT store_nbr, family, date, sales, moving_average

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import coverage, profile, quality
 from shelfcast.operators.filters import dated
-from shelfcast.queries.loading import join_holidays_first
+from shelfcast.queries.loading import join_holidays_all, join_holidays_first
 from shelfcast.schema import SALES_COLUMNS
 from shelfcast.sources.parquet import read_table, read_tables
 
@@ -14,6 +14,11 @@ def validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validate_sales(join_holidays_first(spark, data_dir)).summary
 
 
+def uncleaned_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six counts on sales repeated per holiday, to reconcile figures made that way."""
+    return quality.validate_sales(join_holidays_all(spark, data_dir)).summary
+
+
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing cells in each column of the analytic table."""
     return quality.missing_values(join_holidays_first(spark, data_dir))

@@ -1,6 +1,7 @@
 """DuckDB statements of the quality queries."""
 
 from shelfcast.queries.common_sql import BOOKED, CLEAN, FIRST_HOLIDAY, labelled
+from shelfcast.queries.loading_sql import JOIN_HOLIDAYS_ALL
 from shelfcast.schema import HOLIDAY_ATTRIBUTES, SALES_COLUMNS, STORE_ATTRIBUTES
 
 _ANALYTIC = f"{BOOKED}, {FIRST_HOLIDAY}, analytic AS ({labelled('booked')})"
@@ -29,6 +30,10 @@ def problem_counts(table: str, columns: tuple[str, ...]) -> str:
 
 VALIDATE_SALES = f"WITH {_ANALYTIC} {problem_counts('analytic', _ANALYTIC_COLUMNS)}"
 
+UNCLEANED_VALIDATION = f"""
+WITH repeated AS ({JOIN_HOLIDAYS_ALL}), booked AS (SELECT * FROM repeated)
+{problem_counts("booked", _ANALYTIC_COLUMNS)}"""
+
 MISSING_VALUES = f"WITH {_ANALYTIC}\n" + "\nUNION ALL ".join(
     f"SELECT '{name}' AS column_name, count(*) - count({name}) AS n_missing FROM analytic"
     for name in _ANALYTIC_COLUMNS

@@ -54,7 +54,11 @@ def stream_series_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _drain(
-    spark: SparkSession, data_dir: str, result: str, job: Callable[..., StreamingQuery], *inputs: str
+    spark: SparkSession,
+    data_dir: str,
+    result: str,
+    job: Callable[..., StreamingQuery],
+    *inputs: str,
 ) -> DataFrame:
     """Start ``job`` on the feed and the tables ``inputs``, await its end, and read ``result``."""
     feed = read_feed(spark, table_path(data_dir, "sales_feed"))

@@ -27,7 +27,7 @@ STREAM_WEEKLY_TOTALS = f"""
 WITH {_MESSAGES}
 SELECT * FROM ({period_totals("booked", WEEK, _LATE_SALES)}) WHERE date IS NOT NULL"""
 
-STREAM_CATEGORY_TREND = f"WITH {_MESSAGES} {trends_of('booked')}"
+STREAM_CATEGORY_TREND = f"WITH {_MESSAGES} {trends_of('booked')} WHERE date IS NOT NULL"
 
 STREAM_STORE_RANKING = f"WITH {_MESSAGES} {STORE_RANKING_OF_BOOKED} QUALIFY position <= 15"
 

@@ -29,8 +29,10 @@ NUMBER_TEXT = ["12", "12.9", "-12.9", "0012", "+5.0", "1.2e+02", ".5", "7.", " 3
 NUMBER_TEXT += ["Infinity", "12,50", "7 pcs", "12d", "0x1F", "٣", "4\n", "", "NA", "na", None]
 NOTES = [None, "", "NA", ' say "hi", ', "back\\", '\\"', "two\nlines", "#1", " kept "]
 
-# Around 1970, so that day numbers change sign.
-START = datetime.date(1969, 10, 20)
+
+def on_day(offset: int) -> datetime.date:
+    """Dates lie around 1970, so that day numbers change sign."""
+    return datetime.date(1969, 10, 20) + datetime.timedelta(offset)
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
@@ -40,7 +42,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     keys = [(store, family) for store in numbers for family in FAMILIES]
 
     def date(offset: int) -> datetime.date | None:
-        return None if pick.random() < 0.03 else START + datetime.timedelta(offset)
+        return None if pick.random() < 0.03 else on_day(offset)
 
     def bookings(key: tuple, first: int, length: int, count: int) -> list[tuple]:
         days = [date(first + pick.randrange(length)) for _ in range(count)]
@@ -52,7 +54,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         sales += bookings(key, pick.choice([0, 40, 70, 380]), length, 1 + int(length * density))
     pick.shuffle(sales)
 
-    late = [row for key in pick.sample(keys, 30) for row in bookings(key, pick.randrange(-30, 450), 40, 12)]
+    late = []
+    for key in pick.sample(keys, 30):
+        late += bookings(key, pick.randrange(-30, 450), 40, 12)
     sent = datetime.datetime(1970, 7, 31, 23, 59, 59)
     feed = [(n, sent + datetime.timedelta(seconds=n % 2), *row) for n, row in enumerate(late)]
     feed += pick.choices(feed, k=100)
@@ -66,6 +70,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         NOTES,
         [True, False, False, None],
     )
+    request_choices = ([None, -1, 0, 1, 45], [None, True, False])
     return {
         "daily_sales": [(7 * n - 500, *row) for n, row in enumerate(sales)],
         "sales_text": [(n, *map(pick.choice, text_choices)) for n in range(400)],
@@ -78,17 +83,16 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         ],
         "segment_filters": [
             (1, None, None, None, None, None, None),
-            (2, ["Velmorra", "Velmorra", None], None, None, None, START + datetime.timedelta(75), None),
-            (3, None, ["North"], ["D", None], None, None, START + datetime.timedelta(80)),
+            (2, ["Velmorra", "Velmorra", None], None, None, None, on_day(75), None),
+            (3, None, ["North"], ["D", None], None, None, on_day(80)),
             (4, None, None, None, [None, "", None, "STAPLES"], None, None),
-            (5, None, None, ["A"], None, *[START + datetime.timedelta(72)] * 2),
+            (5, None, None, ["A"], None, *[on_day(72)] * 2),
             (6, [], None, None, None, None, None),
             (7, ["Quay"], None, [], None, None, None),
-            (8, None, None, None, None, START + datetime.timedelta(50), START),
+            (8, None, None, None, None, on_day(50), on_day(0)),
         ],
         "forecast_requests": [
-            (n, *pick.choice(keys), pick.choice([None, -1, 0, 1, 45]), pick.choice([None, True, False]))
-            for n in range(150)
+            (n, *pick.choice(keys), *map(pick.choice, request_choices)) for n in range(150)
         ],
     }
 

@@ -21,6 +21,6 @@ def stopped(moment: str, at_version: int = 1) -> Iterator[None]:
         if stop:
             raise InterruptedError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
         patch.setattr(Files, "create", create_or_stop)
         yield

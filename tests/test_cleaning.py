@@ -53,7 +53,8 @@ def test_validation_counts_and_lists_the_same_findings(spark, crowded_date):
     assert tuples(repeated.date_gaps, ["observed_days", "missing_days"]) == [(3, 1)]
     assert dict(repeated.missing_values.collect())["holiday_name"] == 2
 
-    faulty = validate_sales(bookings(spark, series({1: -1, 2: NAN, None: 0}, promoted=[0, -2, NAN])))
+    rows = series({1: -1, 2: NAN, None: 0}, promoted=[0, -2, NAN])
+    faulty = validate_sales(bookings(spark, rows))
     assert column(faulty.negative_sales, "row_id") == [1]
     assert column(faulty.invalid_promotions, "row_id") == [2]
     assert column(faulty.invalid_dates, "row_id") == [3]

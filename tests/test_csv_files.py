@@ -34,7 +34,8 @@ def write(tmp_path):
 
 
 def test_bad_values_and_short_rows_become_null(spark, write):
-    path = write("sales.csv", HEADER + "2017/01/03, 1.9 ,\tTEA,1e1,NA\nsoon,x,,NaN,yes\n20170104,2\n")
+    lines = "2017/01/03, 1.9 ,\tTEA,1e1,NA\nsoon,x,,NaN,yes\n20170104,2\n"
+    path = write("sales.csv", HEADER + lines)
     assert tuples(read_sales_csv(spark, path), SALES_COLUMNS) == [
         (date(2017, 1, 3), 1, "TEA", 10.0, None),
         (date(2017, 1, 4), 2, None, None, None),
@@ -44,8 +45,9 @@ def test_bad_values_and_short_rows_become_null(spark, write):
 
 def test_each_file_is_read_by_its_own_header(spark, write, tmp_path):
     write("in/a b%20.csv", HEADER + "2017-01-01,1,TEA,5,0\n")
-    write("in/b[1].csv", "onpromotion,sales,family,store_nbr,date,a.b\r\n2,6,JAM,7,2017-01-02,x\r\n")
-    write("in/c.csv.gz", "﻿" + HEADER.replace(",", " , ") + "2017-01-03,1,OIL,7,0\n")
+    reordered = "onpromotion,sales,family,store_nbr,date,a.b\r\n"
+    write("in/b[1].csv", reordered + "2,6,JAM,7,2017-01-02,x\r\n")
+    write("in/c.csv.gz", "\ufeff" + HEADER.replace(",", " , ") + "2017-01-03,1,OIL,7,0\n")
     write("in/empty.csv", "")
     sales = read_sales_csv(spark, str(tmp_path / "in"))
     assert sales.columns == [*SALES_COLUMNS, "a.b"]
@@ -96,7 +98,8 @@ def test_holidays_in_several_files_have_no_order(spark, write, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("match", "on_shared_date"), [("first", ["Night\nmarket"]), ("all", ["Night\nmarket", "Second"])]
+    ("match", "on_shared_date"),
+    [("first", ["Night\nmarket"]), ("all", ["Night\nmarket", "Second"])],
 )
 def test_loading_labels_every_row(spark, write, match, on_shared_date):
     sales = write("sales.csv", HEADER + "2017-01-02,1,TEA,5,0\n2017-01-03,9,TEA,6,0\n,1,TEA,7,0\n")

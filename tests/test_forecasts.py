@@ -48,7 +48,8 @@ def test_each_series_continues_from_its_own_last_date(forecast):
     assert forecast.forecasts.count() == 7 * 2 * 30
     ended_early = of(forecast.forecasts, "noisy", 2).where(F.col("method") == ARIMA)
     assert column(ended_early, "date") == [day(n) for n in range(131, 161)]
-    assert tuples(forecast.skipped, ["family", "n_obs", "status"]) == [("short", 59, "too_short")] * 2
+    skipped = tuples(forecast.skipped, ["family", "n_obs", "status"])
+    assert skipped == [("short", 59, "too_short")] * 2
 
 
 def test_constant_series_forecast_their_constant(forecast):
@@ -70,7 +71,8 @@ def test_a_repeating_week_is_continued(forecast, method):
 
 def test_components_add_up(forecast):
     names = ["forecast", "trend", "weekly", "yearly"]
-    total, trend, weekly, yearly = np.array(tuples(of(forecast.components, "noisy"), names, "date")).T
+    days = tuples(of(forecast.components, "noisy"), names, "date")
+    total, trend, weekly, yearly = np.array(days).T
     assert total == approx(trend + weekly + yearly)
     assert np.diff(trend, 2) == approx(0, abs=1e-9)
     assert weekly[7:] == approx(weekly[:-7])
@@ -87,7 +89,8 @@ def test_the_overlay_joins_recent_history_to_the_forecasts(forecast):
 
 def test_the_search_record_names_each_model(forecast):
     chosen = forecast.order_search.where("chosen").select(*SERIES, *ORDERS)
-    assert_same_table(chosen, forecast.models.where(F.col("method") == ARIMA).select(*chosen.columns))
+    models = forecast.models.where(F.col("method") == ARIMA)
+    assert_same_table(chosen, models.select(*chosen.columns))
 
 
 def test_a_turning_trend_has_its_changepoint(forecast):
@@ -155,9 +158,9 @@ def test_requests_are_served_or_refused_one_by_one(spark, sales, forecast):
 def test_category_demand_sums_the_stores_that_reach_each_date(sales, forecast):
     demand = category_forecast(sales).where("family = 'noisy'").orderBy("date").collect()
     stores = forecast.forecasts.where((F.col("method") == ARIMA) & (F.col("family") == "noisy"))
-    summed = stores.where(F.col("date") > day(140)).groupBy("date").agg(F.sum("forecast").alias("f"))
+    summed = stores.where(F.col("date") > day(140)).groupBy("date").sum("forecast")
     assert [row.n_series for row in demand] == [2] * 20 + [1] * 10
-    assert [row.forecast for row in demand] == approx(column(summed, "f"))
+    assert [row.forecast for row in demand] == approx(column(summed, "sum(forecast)"))
     assert demand[0].baseline == np.mean(NOISY[84::7]) + np.mean(NOISY[77:130:7])
 
 
@@ -182,7 +185,8 @@ def test_both_methods_beat_repeating_the_last_week(spark, larger_sample_dir):
 
 def test_models_are_differenced_as_the_reported_tests_say(spark, larger_sample_dir):
     def by_series(query):
-        return {(row.store_nbr, row.family): row for row in query(spark, larger_sample_dir).collect()}
+        rows = query(spark, larger_sample_dir).collect()
+        return {(row.store_nbr, row.family): row for row in rows}
 
     strengths = by_series(forecasts.weekly_seasonal_strength)
     levels = by_series(forecasts.arima_differencing)

@@ -83,7 +83,8 @@ def test_an_absent_month_is_a_drop_only_after_repair(spark):
         ("fastest_growth", "A", 200),
         ("largest_drop", "B", -90),
     ]
-    assert tuples(management_summary(sales).growth_extremes, names)[1] == ("largest_drop", "A", -100)
+    repaired = tuples(management_summary(sales).growth_extremes, names)
+    assert repaired[1] == ("largest_drop", "A", -100)
 
 
 def test_the_recent_average_covers_31_dates(spark):

@@ -107,7 +107,8 @@ def test_the_dashboard_answers_from_its_latest_tables(spark, awkward_dir, tmp_pa
 
     second = publish_dashboard(bookings(spark, series({1: 8, 1019: 28})), stores, str(tmp_path))
     figures, trend = dashboard_view(second, "1", "TEA")
-    assert tuples(figures, ["observations_label", "latest_trend", "best_store"]) == [("1,019", 2, 1)]
+    shown = tuples(figures, ["observations_label", "latest_trend", "best_store"])
+    assert shown == [("1,019", 2, 1)]
     assert column(trend, "moving_average")[:2] == [8, 4]
     assert second.read("series").count() == 1
 

@@ -19,7 +19,10 @@ def results(spark, tmp_path):
 
 @pytest.fixture
 def amounts(spark):
-    return lambda by_day: table(spark, "date date, n bigint", [(day(d), n) for d, n in by_day.items()])
+    def build(by_day):
+        return table(spark, "date date, n bigint", [(day(d), n) for d, n in by_day.items()])
+
+    return build
 
 
 def test_tables_change_together_or_not_at_all(results, amounts):

@@ -45,8 +45,9 @@ def test_windows_start_anew_inside_a_segment(spark):
 
 
 def test_a_saved_segment_equals_the_same_segment_alone(spark, awkward_dir):
-    sales, stores, saved = read_tables(spark, awkward_dir, "daily_sales", "stores", "segment_filters")
-    clean, together = clean_sales(sales, stores=stores), analyze_saved_segments(sales, stores, saved)
+    tables = read_tables(spark, awkward_dir, "daily_sales", "stores", "segment_filters")
+    sales, stores, saved = tables
+    clean, together = clean_sales(sales, stores=stores), analyze_saved_segments(*tables)
     for segment_id, *conditions in saved.where("segment_id BETWEEN 2 AND 5").collect():
         alone = analyze_segment(clean, Segment(*conditions))
         assert_same_table(together.only(segment_id).data.select(*clean.columns), alone.data)
