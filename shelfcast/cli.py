@@ -57,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(f"shelfcast {arguments.command}")
     try:
         arguments.run(spark, arguments)
-    except (FileNotFoundError, LookupError, ValueError) as error:
+    except (FileNotFoundError, ValueError) as error:
         print(f"shelfcast: {error}", file=sys.stderr)
         return 1
     return 0

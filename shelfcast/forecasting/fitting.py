@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast.forecasting import additive, arima
 from shelfcast.forecasting.histories import MIN_HISTORY_DAYS
+from shelfcast.schema import SERIES
 
 ARIMA = "ARIMA"
 ADDITIVE = "Prophet"
@@ -28,6 +29,8 @@ FAILED = "failed"
 
 ORDERS = ("p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q")
 
+_TASKS_PER_CORE = 3
+
 _FIT_SCHEMA = """
     status string,
     p int, d int, q int, seasonal_p int, seasonal_d int, seasonal_q int,
@@ -55,11 +58,10 @@ def fit_models(
     """
     spark = histories.sparkSession
     # Fits are slow per byte; left to adaptive execution, they would be packed into few tasks.
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(shuffle_partitions, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     each_method = F.explode(methods if isinstance(methods, Column) else F.lit(list(methods)))
-    work = histories.repartition(tasks).select(
+    work = histories.repartition(tasks, *SERIES).select(
         "*", each_method.alias("method"), F.lit(horizon).alias("_horizon")
     )
     kept = [name for name in work.columns if name not in ("sales", "_horizon")]

@@ -13,6 +13,7 @@ from shelfcast.operators.filters import dated, days_before_end, filter_trailing_
 from shelfcast.operators.joins import join_null_safe
 from shelfcast.operators.weeks import clip_weeks, day_offsets, gapless_weeks
 from shelfcast.schema import SERIES, require_columns, require_positive
+from shelfcast.session import fits_broadcast
 
 MIN_HISTORY_DAYS = 60
 DEFAULT_HORIZON = 30
@@ -47,10 +48,13 @@ def series_histories(
 def histories_of(series: DataFrame, sales: DataFrame) -> DataFrame:
     """The histories of the listed series only.
 
-    The join is stated on whole histories, where no key is hot. Spark moves it down to the scan
-    when the list is small enough to broadcast.
+    A list that can be broadcast drops the other bookings at the scan. A longer one is joined to
+    the finished histories, where no key is hot.
     """
-    return join_null_safe(series_histories(sales), series.select(*SERIES), SERIES, "left_semi")
+    listed = series.select(*SERIES)
+    if fits_broadcast(listed):
+        return series_histories(join_null_safe(sales, F.broadcast(listed), SERIES, "left_semi"))
+    return join_null_safe(series_histories(sales), listed, SERIES, "left_semi")
 
 
 def last_days(n: int) -> Column:

@@ -19,6 +19,7 @@ from shelfcast.forecasting.histories import (
     series_histories,
 )
 from shelfcast.operators.filters import days_before_end
+from shelfcast.operators.joins import stack
 from shelfcast.schema import SERIES, require_columns, require_positive
 
 BAD_HORIZON = "bad_horizon"
@@ -57,12 +58,11 @@ def serve_requests(sales: DataFrame, requests: DataFrame) -> DataFrame:
         )
     )
     date = F.date_add("last_date", F.col("step") + 1).alias("date")
+    served = answers.select("request_id", *SERIES, "status", "method", date, "forecast")
     refused = asked.where(F.col("horizon") < 1).select(
         "request_id", *SERIES, F.lit(BAD_HORIZON).alias("status")
     )
-    return answers.select("request_id", *SERIES, "status", "method", date, "forecast").unionByName(
-        refused, allowMissingColumns=True
-    )
+    return stack(served, refused)
 
 
 def category_forecast(sales: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:

@@ -66,14 +66,12 @@ def clean_sales(
     return sort_series(clean.drop("filled"))
 
 
-def clean_days(
-    sales: DataFrame, keys: Sequence[str] = SERIES, *, in_key_order: bool = False
-) -> DataFrame:
-    """The clean daily series without labels: keys, ``date``, the measures and ``filled``.
+def clean_days(sales: DataFrame, *, in_key_order: bool = False) -> DataFrame:
+    """The clean daily series without labels: the series key, ``date``, the measures and ``filled``.
 
     The result is partitioned by series, so windows and aggregates per series add no shuffle.
     """
-    return unpack_days(gapless_weeks(sales, keys, in_key_order=in_key_order))
+    return unpack_days(gapless_weeks(sales, in_key_order=in_key_order))
 
 
 def daily_totals(sales: DataFrame) -> DataFrame:

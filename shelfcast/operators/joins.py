@@ -1,6 +1,7 @@
-"""Label sales with their store and their date's holidays, and the joins that serve for it."""
+"""Label sales with their store and their date's holidays, and other ways to combine tables."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,6 +101,11 @@ def replace_series(stored: DataFrame, series: DataFrame, fresh: DataFrame) -> Da
     return join_null_safe(stored, series, SERIES, "left_anti").unionByName(fresh)
 
 
+def stack(*tables: DataFrame) -> DataFrame:
+    """All rows of all tables, matched by column name. A column that a table lacks is null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def _equi_join(
     left: DataFrame,
     right: DataFrame,

@@ -17,7 +17,7 @@ from shelfcast.operators.coverage import (
     missing_days,
     series_coverage,
 )
-from shelfcast.operators.joins import join_lookup
+from shelfcast.operators.joins import join_lookup, stack
 from shelfcast.schema import SALES_COLUMNS, require_columns
 
 # The problems that a single row can have. Missing measures and unknown stores are not among them.
@@ -127,7 +127,7 @@ def store_quality_scorecard(sales: DataFrame, stores: DataFrame) -> DataFrame:
     )
     listed = stores.select("store_nbr", F.lit(True).alias("listed"))
     return (
-        findings.unionByName(listed, allowMissingColumns=True)
+        stack(findings, listed)
         .groupBy("store_nbr")
         .agg(
             (F.count("listed") > 0).alias("listed"),

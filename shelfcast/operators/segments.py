@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.measures import tally, total
 from shelfcast.operators.filters import Choice, DateLike, filter_dates, is_one_of
-from shelfcast.operators.joins import join_lookup, join_stores
+from shelfcast.operators.joins import join_lookup, join_stores, stack
 from shelfcast.operators.metrics import sales_metrics, top_series
 from shelfcast.operators.rollups import daily_rollup
 from shelfcast.operators.trends import trend_lines
@@ -98,7 +98,7 @@ class SavedSegments(SegmentAnalysis):
             total("sales").alias("sales"),
         )
         return (
-            series.unionByName(self.segments.select("segment_id"), allowMissingColumns=True)
+            stack(series, self.segments.select("segment_id"))
             .groupBy("segment_id")
             .agg(
                 tally("n_rows").alias("n_rows"),

@@ -1,7 +1,7 @@
 """The manager's digest, for the whole chain and for each store."""
 
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,10 +10,12 @@ from shelfcast.functions.labels import amount_label, bullet_list
 from shelfcast.operators.cleaning import clean_days
 from shelfcast.operators.filters import dated, filter_trailing_days
 from shelfcast.operators.growth import growth_extremes, monthly_changes
+from shelfcast.operators.joins import stack
 from shelfcast.operators.ordering import key_of_highest, key_of_lowest
 from shelfcast.operators.promotions import promotion_effect
 from shelfcast.operators.rankings import category_ranking, store_ranking, totals_by
 from shelfcast.operators.rollups import daily_rollup
+from shelfcast.operators.trends import sales_trends
 from shelfcast.operators.weeks import clip_weeks, gapless_weeks, unpack_days
 from shelfcast.schema import SALES_COLUMNS, SERIES, require_columns
 from shelfcast.session import checkpoint
@@ -72,6 +74,11 @@ class ManagementSummary:
         """All categories by total sales."""
         return category_ranking(self.sales)
 
+    @property
+    def trends(self) -> DataFrame:
+        """The trend line of each category."""
+        return sales_trends(self.category_days, repair=False)
+
     @property
     def month_over_month(self) -> DataFrame:
         """Monthly sales of each category and their change."""
@@ -141,6 +148,6 @@ def _category_headlines(changes: DataFrame, *keys: str) -> DataFrame:
 
 def _side_by_side(*parts: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Merge tables that have one row per key, and otherwise different columns."""
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    stacked = stack(*parts)
     values = [name for name in stacked.columns if name not in keys]
     return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in values))

@@ -8,8 +8,6 @@ A week row holds the series key, ``week`` (its Sunday), ``first_date`` and ``las
 it stands for), and for each measure an array of seven sums that are null where nothing was booked.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -19,48 +17,47 @@ from shelfcast.operators.filters import dated
 from shelfcast.schema import MEASURES, SERIES, require_columns
 
 
-def group_by_week(rows: DataFrame, keys: Sequence[str] = SERIES) -> GroupedData:
+def group_by_week(rows: DataFrame) -> GroupedData:
     """Group by series and ``week``, for aggregates that tell the days apart by ``on_weekday``.
 
     A series' undated rows form a week of their own, with a null date, and count as its Sunday.
     """
     weekday = F.coalesce(days_since_sunday("date"), F.lit(0))
-    return rows.withColumn("_weekday", weekday).groupBy(*keys, week_start("date").alias("week"))
+    return rows.withColumn("_weekday", weekday).groupBy(*SERIES, week_start("date").alias("week"))
 
 
 def on_weekday(day: str) -> Column:
     """Within ``group_by_week``, whether a row falls on this weekday."""
-    return F.col("_weekday") == WEEKDAYS.index(day)
+    return F.expr(f"_weekday = {WEEKDAYS.index(day)}")
 
 
-def pack_weeks(sales: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+def pack_weeks(sales: DataFrame) -> DataFrame:
     """Sum bookings into week rows. Missing measures add 0; ``onpromotion`` is optional."""
-    require_columns(sales.columns, ("date", *keys, "sales"))
+    require_columns(sales.columns, ("date", *SERIES, "sales"))
     measures = _measures(sales)
     weekdays = [on_weekday(day) for day in WEEKDAYS]
+
+    def daily_sums(measure: Column) -> Column:
+        return F.array(*(F.sum(F.when(weekday, measure)) for weekday in weekdays))
+
     amounts = sales.withColumns({name: or_zero(name) for name in measures})
-    return group_by_week(amounts, keys).agg(
+    return group_by_week(amounts).agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-        *(
-            F.array(*(F.sum(F.when(day, F.col(name))) for day in weekdays)).alias(name)
-            for name in measures
-        ),
+        *(daily_sums(F.col(name)).alias(name) for name in measures),
     )
 
 
-def gapless_weeks(
-    sales: DataFrame, keys: Sequence[str] = SERIES, *, in_key_order: bool = False
-) -> DataFrame:
+def gapless_weeks(sales: DataFrame, *, in_key_order: bool = False) -> DataFrame:
     """Week rows that cover each series' span: a row before a gap stands for the gap too.
 
     ``in_key_order`` partitions by key range instead of by hash. A later sort by series then
     needs no shuffle, and files written from the result can be skipped by their key statistics.
     """
-    weeks = pack_weeks(dated(sales), keys)
+    weeks = pack_weeks(dated(sales))
     if in_key_order:
-        weeks = weeks.repartitionByRange(*(F.asc_nulls_last(key) for key in keys))
-    resumes = F.lead("first_date").over(Window.partitionBy(*keys).orderBy("week"))
+        weeks = weeks.repartitionByRange(*(F.asc_nulls_last(key) for key in SERIES))
+    resumes = F.lead("first_date").over(Window.partitionBy(*SERIES).orderBy("week"))
     return weeks.withColumn("last_date", F.coalesce(F.date_sub(resumes, 1), "last_date"))
 
 

@@ -14,6 +14,7 @@ from shelfcast.functions.calendar import month_start
 from shelfcast.functions.measures import total
 from shelfcast.operators.cleaning import clean_days
 from shelfcast.operators.filters import dated
+from shelfcast.operators.joins import stack
 from shelfcast.operators.rollups import series_spans
 from shelfcast.schema import MEASURES, SALES_COLUMNS, SERIES, require_columns
 from shelfcast.session import checkpoint, run_together
@@ -84,9 +85,8 @@ def _unseen(delivery: DataFrame, stored: Version) -> DataFrame:
 
 def _stretched_spans(spans: DataFrame, messages: DataFrame) -> DataFrame:
     """Each series' span with the messages, beside the one it had (null for a new series)."""
-    dates = messages.select(*SERIES, "date")
     return (
-        spans.unionByName(dates, allowMissingColumns=True)
+        stack(spans, messages.select(*SERIES, "date"))
         .groupBy(*SERIES)
         .agg(
             F.min("first_date").alias("old_first"),
@@ -116,8 +116,7 @@ def _add_days(messages: DataFrame, enclosed: DataFrame, draft: Draft) -> None:
     definition, so their months need no rewriting.
     """
     booked = messages.select(*SALES_COLUMNS, F.lit(False).alias("filled"))
-    days = _sum_days(booked.unionByName(enclosed, allowMissingColumns=True))
-    draft.append(CLEAN_SALES, days, month_of="date")
+    draft.append(CLEAN_SALES, _sum_days(stack(booked, enclosed)), month_of="date")
     months = [month for (month,) in messages.select(month_label("date")).distinct().collect()]
     draft.replace_months(CLEAN_SALES, _sum_days(draft.read(CLEAN_SALES, months)), month_of="date")
 

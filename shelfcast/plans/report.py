@@ -1,22 +1,18 @@
 """The periodic sales report: publish its tables, and render the short ones as Markdown."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting.forecast import forecast_sales
 from shelfcast.functions.labels import rounded
 from shelfcast.operators.cleaning import clean_days
-from shelfcast.operators.filters import dated
-from shelfcast.operators.joins import analytic_table, join_stores
-from shelfcast.operators.ordering import best_selling_first, top
+from shelfcast.operators.joins import analytic_table, join_stores, stack
+from shelfcast.operators.metrics import KEY_METRICS, sales_metrics, top_series
 from shelfcast.operators.profile import dataset_profile
 from shelfcast.operators.quality import validate_sales
-from shelfcast.operators.rankings import series_sales, totals_by
+from shelfcast.operators.rankings import category_ranking, store_ranking
 from shelfcast.operators.segments import Segment, SegmentAnalysis
-from shelfcast.operators.summary import ManagementSummary, management_summary
-from shelfcast.operators.trends import sales_trends
+from shelfcast.operators.summary import management_summary
 from shelfcast.plans import FEATURED_SEGMENT
 from shelfcast.plans.rendering import markdown_table
 from shelfcast.schema import SERIES
@@ -25,12 +21,6 @@ from shelfcast.sources.inputs import read_inputs
 from shelfcast.sources.results import Draft, ResultFolder, Version
 
 LIST_LENGTH = 10
-LIST_TITLES = {
-    "stores": "Top stores",
-    "categories": "Top categories",
-    "series": "Top series",
-    "segment": "Top series of the segment",
-}
 
 # The report's forecast: two weeks ahead, fitted on the last year, shown after two months of sales.
 REPORT_FORECAST = {"horizon": 14, "trailing_days": 365, "history_days": 60}
@@ -50,80 +40,75 @@ def publish_report(
     sales, stores, holidays = read_inputs(
         spark, sales_path, stores_path, holidays_path, file_format
     )
+    validation = validate_sales(analytic_table(sales, stores, holidays))
     summary = management_summary(sales, stores)
-    selected = segment.select(join_stores(clean_days(sales), stores))
-    tables = {
-        "profile": dataset_profile(sales),
-        "validation": validate_sales(analytic_table(sales, stores, holidays)).summary,
-        "segment_trends": SegmentAnalysis(selected, within=()).trends,
-        "promotions": summary.promotion_effect,
-    }
+    forecast = forecast_sales(sales, **REPORT_FORECAST)
+    clean = clean_days(sales)
+    featured = SegmentAnalysis(segment.select(join_stores(clean, stores)), within=())
+
     results = ResultFolder(spark, output_folder)
     with results.update() as draft:
         run_together(
             spark,
-            lambda: _write_forecasts(sales, draft),
-            lambda: draft.replace("top_lists", top_lists(sales, selected, stores)),
-            lambda: _write_summary(summary, draft),
-            lambda: draft.replace_each(tables),
+            lambda: draft.replace_each(
+                {"forecast_comparison": forecast.comparison, "forecast_overlay": forecast.overlay}
+            ),
+            lambda: _write_lists(clean, featured, stores, draft),
+            lambda: draft.replace_each({"summary": summary.digest, "trends": summary.trends}),
+            lambda: draft.replace("profile", dataset_profile(sales)),
+            lambda: draft.replace("validation", validation.summary),
+            lambda: draft.replace("segment_trends", featured.trends),
+            lambda: draft.replace("promotions", summary.promotion_effect),
         )
     return results.current()
 
 
-def top_lists(sales: DataFrame, segment_rows: DataFrame, stores: DataFrame) -> DataFrame:
-    """The report's four top-ten lists, told apart by ``section``. Rounding follows ranking."""
-    series = checkpoint(series_sales(dated(sales)))
-
-    def section(name: str, rows: DataFrame, *keys: str) -> DataFrame:
-        leaders = top(totals_by(rows, *keys), best_selling_first(*keys), LIST_LENGTH)
-        return leaders.withColumn("section", F.lit(name))
-
-    sections = [
-        section("stores", series, "store_nbr"),
-        section("categories", series, "family"),
-        section("series", series, *SERIES),
-        section("segment", segment_rows, *SERIES),
-    ]
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sections)
-    return join_stores(stacked, stores, ["city", "type"]).select(
-        "section",
-        "position",
-        "store_nbr",
-        "city",
-        "type",
-        "family",
-        rounded("total_sales").alias("total_sales"),
-    )
-
-
 def render_report(report: Version) -> str:
     """A published report as a Markdown document. The chart tables stay in the result folder."""
-    lists = report.read("top_lists")
+
+    def listed(table: str, section: str, *columns: str) -> DataFrame:
+        rows = report.read(table).where(F.col("section") == section)
+        return rows.select("position", *columns).orderBy("position")
+
+    forecast_totals = report.read("forecast_comparison").groupBy("method")
     tables = {
         "Data profile": report.read("profile"),
         "Data quality": report.read("validation"),
-        **{
-            title: lists.where(F.col("section") == name).drop("section").orderBy("position")
-            for name, title in LIST_TITLES.items()
-        },
+        "Top stores": listed("top_lists", "stores", "store_nbr", "city", "type", "total_sales"),
+        "Top categories": listed("top_lists", "categories", "family", "total_sales"),
+        "Top series": listed("top_series", "series", *SERIES, *KEY_METRICS),
+        "Top series of the segment": listed("top_series", "segment", *SERIES, *KEY_METRICS),
         "Promotions": report.read("promotions").drop("promotion_day").orderBy("label"),
-        "Forecast": report.read("forecast_comparison")
-        .groupBy("method")
-        .agg(F.count("*").alias("n_series"), F.sum("total_forecast").alias("total_forecast"))
-        .orderBy("method"),
+        "Forecast": forecast_totals.agg(
+            F.count("*").alias("n_series"), F.sum("total_forecast").alias("total_forecast")
+        ).orderBy("method"),
     }
     digest = report.read("summary").first()["summary_text"].replace("\n• ", "\n- ")
     parts = [f"## {title}\n\n{markdown_table(rows, LIST_LENGTH)}" for title, rows in tables.items()]
     return "\n\n".join(["# Sales report", digest, *parts])
 
 
-def _write_summary(summary: ManagementSummary, draft: Draft) -> None:
-    trends = sales_trends(summary.category_days, repair=False)
-    draft.replace_each({"summary": summary.digest, "trends": trends})
+def _write_lists(
+    clean: DataFrame, segment: SegmentAnalysis, stores: DataFrame, draft: Draft
+) -> None:
+    """Write the four ``top_lists``, and the key metrics of the listed series as ``top_series``."""
 
+    def section(name: str, leaders: DataFrame) -> DataFrame:
+        amounts = {metric: rounded(metric) for metric in KEY_METRICS if metric in leaders.columns}
+        return leaders.withColumns(amounts).select(F.lit(name).alias("section"), "*")
 
-def _write_forecasts(sales: DataFrame, draft: Draft) -> None:
-    forecast = forecast_sales(sales, **REPORT_FORECAST)
-    draft.replace_each(
-        {"forecast_comparison": forecast.comparison, "forecast_overlay": forecast.overlay}
+    metrics = checkpoint(sales_metrics(clean).metrics.select(*SERIES, *KEY_METRICS))
+    series_lists = stack(
+        section("series", top_series(metrics, LIST_LENGTH)),
+        section("segment", segment.top_series(LIST_LENGTH)),
+    )
+    draft.replace("top_series", join_stores(series_lists, stores, ["city", "type"]))
+
+    totals = metrics.withColumnRenamed("total_sales", "sales")
+    lists = stack(
+        section("stores", store_ranking(totals, stores, LIST_LENGTH)),
+        section("categories", category_ranking(totals, LIST_LENGTH)),
+        draft.read("top_series"),
     )
+    columns = ("section", "position", "store_nbr", "city", "type", "family", "total_sales")
+    draft.replace("top_lists", lists.select(*columns))

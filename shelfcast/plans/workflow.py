@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +10,12 @@ from shelfcast.forecasting.fitting import ARIMA
 from shelfcast.forecasting.forecast import forecast_sales
 from shelfcast.functions.measures import total
 from shelfcast.operators.cleaning import clean_sales
-from shelfcast.operators.joins import analytic_table
+from shelfcast.operators.joins import analytic_table, stack
 from shelfcast.operators.metrics import metrics_preview, sales_metrics
 from shelfcast.operators.ordering import ascending
 from shelfcast.operators.quality import validate_sales
 from shelfcast.operators.segments import Segment
 from shelfcast.operators.summary import management_summary
-from shelfcast.operators.trends import sales_trends
 from shelfcast.plans import FEATURED_SEGMENT
 from shelfcast.plans.rendering import markdown_table
 from shelfcast.schema import SERIES
@@ -46,7 +44,7 @@ class WorkflowRun:
                 F.coalesce(*amounts, F.lit(None).cast("double")).alias("sales_total"),
             )
 
-        return reduce(DataFrame.unionByName, map(totals, self.tables.names))
+        return stack(*map(totals, self.tables.names))
 
     def describe(self) -> str:
         """The summary text, the first metric rows, and whatever deserves a warning."""
@@ -94,13 +92,14 @@ def run_workflow(
         run_together(
             spark,
             lambda: draft.replace("forecast_arima", forecast.forecasts),
+            lambda: draft.replace_each(
+                {"management_summary": summary.digest, "sales_trends": summary.trends}
+            ),
             lambda: draft.replace("sales_metrics", sales_metrics(clean).metrics),
-            lambda: draft.replace("sales_trends", sales_trends(clean, repair=False)),
             lambda: draft.replace("segment", sales_metrics(segment.select(clean)).metrics),
             lambda: draft.replace("store_ranking", summary.store_ranking),
             lambda: draft.replace("category_ranking", summary.category_ranking),
             lambda: draft.replace("promotion_effect", summary.promotion_effect),
-            lambda: draft.replace("management_summary", summary.digest),
         )
     run = WorkflowRun(results.current(), forecast.skipped)
     show(run.describe())

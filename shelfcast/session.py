@@ -59,7 +59,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def work_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like ``checkpoint`` for large tables: as Parquet, so that readers can skip columns."""
+    """Like ``checkpoint``, but as Parquet: readers can skip columns, and its size is known."""
     path = new_work_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

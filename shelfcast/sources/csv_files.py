@@ -9,7 +9,6 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.functions.parsing import PADDING
 from shelfcast.operators.coercion import SALES_TYPES, coerce, trim_fields
-from shelfcast.operators.joins import analytic_table, rename_holiday_columns
+from shelfcast.operators.joins import analytic_table, rename_holiday_columns, stack
 from shelfcast.schema import SALES_COLUMNS, require_columns
 from shelfcast.sources.files import Files
 
@@ -129,7 +128,7 @@ def read_fields(
         .csv(path if len(layouts) == 1 else [_escape_glob(file) for file in files])
         for header, files in layouts.items()
     ]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+    return stack(*scans)
 
 
 def text_schema(header: Sequence[str]) -> StructType:

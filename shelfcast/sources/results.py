@@ -54,7 +54,7 @@ class Version:
     def paths(self, name: str, months: Collection[str] | None = None) -> list[str]:
         """The Parquet folders that hold a table, or the given months of it."""
         if name not in self:
-            raise LookupError(f"{self.folder} holds no table {name!r}")
+            raise FileNotFoundError(f"{self.folder} holds no table {name!r}")
         return [
             f"{self.folder}/{name}/{part}"
             for month, parts in self.tables[name]["months"].items()
@@ -160,6 +160,13 @@ class ResultFolder:
         """Whether the tables already include this micro-batch of their stream."""
         return batch_id <= self._latest()["batch_id"]
 
+    def stream_progress(self) -> str:
+        """The checkpoint location of the stream that updates these tables."""
+        location = f"{self.folder}/_progress"
+        if self.has_batch(0) and not self._files.exists(location):
+            raise FileNotFoundError(f"{location} is gone; rebuild the tables in a new folder")
+        return location
+
     @contextmanager
     def update(self, batch_id: int | None = None) -> Iterator[Draft]:
         """Yield a draft, and publish it in one step if the block ends without an error."""

@@ -43,7 +43,7 @@ def start_updates(
     writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(apply)
-        .option("checkpointLocation", f"{results.folder}/_progress")
+        .option("checkpointLocation", results.stream_progress())
         .trigger(**trigger)
     )
     # A query copies the session's settings as it starts, so they need not outlast this call.

@@ -65,10 +65,17 @@ def test_a_second_writer_does_not_undo_the_first(results, amounts):
 
 
 def test_an_unknown_table_is_named(results):
-    with pytest.raises(LookupError, match="'absent'"):
+    with pytest.raises(FileNotFoundError, match="'absent'"):
         results.read("absent")
 
 
+def test_a_stream_cannot_continue_tables_whose_progress_is_lost(results, amounts):
+    with results.update(batch_id=4) as draft:
+        draft.replace("a", amounts({1: 1}))
+    with pytest.raises(FileNotFoundError, match="_progress"):
+        results.stream_progress()
+
+
 def test_steps_run_to_their_end_before_a_failure_is_raised(spark):
     done = []
     with pytest.raises(ZeroDivisionError):

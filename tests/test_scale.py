@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast import sales_metrics
 from shelfcast.operators import ordering
 from shelfcast.operators.joins import join_stores
+from shelfcast.operators.metrics import top_series
 from shelfcast.queries import cleaning, effects, forecasts, management, metrics, quality, segments
 from shelfcast.sources.parquet import read_table
 from tests.builders import settings
@@ -101,6 +102,8 @@ def test_a_shuffled_join_shares_a_hot_store_between_tasks(spark, sample_dir, one
         (segments.segment_metrics, 2),
         (effects.weekday_profile, 2),
         (forecasts.arima_differencing, 2),
+        (forecasts.weekly_seasonal_strength, 2),
+        (metrics.sales_trends, 3),
     ],
 )
 def test_one_scan_few_shuffles_and_no_python(plan_of, query, shuffles):
@@ -117,6 +120,13 @@ def test_ordering_the_clean_table_costs_no_shuffle_of_its_own(plan_of):
 def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert "LessThan(sales,0.0)" in plan_of(quality.invalid_rows)
     assert "onpromotion" not in plan_of(metrics.store_trends)
+    chosen = plan_of(lambda *folder: top_series(metrics.sales_metrics(*folder), stores=[1, 2]))
+    assert "In(store_nbr, [1,2])" in chosen
+
+
+def test_only_requested_series_are_cleaned(plan_of):
+    below_cleaning = plan_of(forecasts.forecast_requested_series).rpartition("partial_min(date")[2]
+    assert "LeftSemi" in below_cleaning
 
 
 @pytest.mark.parametrize(
@@ -127,6 +137,7 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
         segments.segment_metrics,
         effects.holiday_effect,
         management.store_benchmark,
+        forecasts.forecast_requested_series,
     ],
 )
 def test_no_join_depends_on_a_broadcast(spark, sample_dir, plan_of, query):
