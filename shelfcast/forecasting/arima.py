@@ -28,6 +28,9 @@ _MOVES = ((1, 0, 0, 0), (0, 1, 0, 0), (1, 1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1),
 _PART = np.repeat(np.arange(len(MAX_ORDER)), MAX_ORDER)
 _POWER = np.concatenate([np.arange(1, limit + 1) for limit in MAX_ORDER])
 _LAG = np.where(_PART < 2, _POWER, PERIOD * _POWER)
+_IN_PART = np.float32(_PART == np.arange(len(MAX_ORDER))[:, None])
+# A term's effect on the whitened spectrum: AR polynomials multiply it, and MA polynomials divide.
+_EFFECT = np.where(_PART % 2, -2.0, 2.0)
 
 # A candidate is refined while its next step promises to lower its AICc by this much, plus this
 # share of its distance from the best one.
@@ -141,6 +144,7 @@ class _Spectrum:
         self.periodogram = np.float32(np.abs(np.fft.rfft(standardized)[1:]) ** 2 / n)
         angles = np.float32(2 * np.pi / n * np.outer(_LAG, np.arange(1, n // 2 + 1)))
         self.cos, self.sin = np.cos(angles), np.sin(angles)
+        self.ridge = _RIDGE * len(self.periodogram) * np.eye(len(_LAG))
 
     def estimate(self, orders: list[tuple], leader: _Candidate) -> tuple[np.ndarray, np.ndarray]:
         """The AICc and terms of each order, by Fisher scoring from the leader's terms."""
@@ -162,7 +166,7 @@ class _Spectrum:
 
     def _score(self, terms: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, ...]:
         """AICc, the scoring step for the ``free`` terms, and the gain that the step promises."""
-        by_part = np.float32(terms[:, None, :] * (_PART == np.arange(len(MAX_ORDER))[:, None]))
+        by_part = np.float32(terms)[:, None, :] * _IN_PART
         real, imaginary = by_part @ self.cos + 1, by_part @ self.sin
         power = real * real + imaginary * imaginary + 1e-9
         whitening = power[:, 0] * power[:, 2] / (power[:, 1] * power[:, 3])
@@ -170,19 +174,14 @@ class _Spectrum:
         variance = residual.sum(axis=1) / bins
         deviance = np.log(2 * np.pi * np.e * variance) - np.log(whitening).sum(axis=1) / bins
         parameters = free.sum(axis=1) + 2
-        aicc = self.n * (deviance + 2 * parameters / (self.n - parameters - 1))
-
-        # Times ``sign``, these are the derivatives of log(whitening) by each term in use.
-        used = np.flatnonzero(free.any(axis=0))
-        part, cos, sin = _PART[used], self.cos[used], self.sin[used]
-        slopes = (real / power)[:, part] * cos + (imaginary / power)[:, part] * sin
-        sign = (np.where(part % 2, -2.0, 2.0) * free[:, used])[:, :, None]
-        descent = sign * (slopes @ (1 - residual / variance[:, None])[:, :, None])
-        information = sign * sign.mT * (slopes @ slopes.mT) + _RIDGE * bins * np.eye(len(used))
-        step = np.linalg.solve(information, descent)
-        direction = np.zeros_like(terms)
-        direction[:, used] = step[:, :, 0]
-        return aicc, direction, (step * descent).sum(axis=(1, 2))
+        aicc = self.n * (deviance + 2 * parameters / (self.n - 1 - parameters))
+
+        # Times ``effect``, these are the derivatives of log(whitening) by each term.
+        slopes = (real / power)[:, _PART] * self.cos + (imaginary / power)[:, _PART] * self.sin
+        effect = (_EFFECT * free)[:, :, None]
+        descent = effect * (slopes @ (1 - residual / variance[:, None])[:, :, None])
+        step = np.linalg.solve(effect * effect.mT * (slopes @ slopes.mT) + self.ridge, descent)
+        return aicc, step[:, :, 0], (step * descent).sum(axis=(1, 2))
 
 
 def _stable(terms: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from shelfcast.forecasting.histories import (
     series_histories,
 )
 from shelfcast.operators.filters import days_before_end
-from shelfcast.operators.joins import stack
+from shelfcast.operators.joins import salt_of, stack
 from shelfcast.schema import SERIES, require_columns, require_positive
 
 BAD_HORIZON = "bad_horizon"
@@ -36,33 +36,40 @@ def serve_requests(sales: DataFrame, requests: DataFrame) -> DataFrame:
     columns = ("request_id", *SERIES, "horizon", "both_methods")
     require_columns(requests.columns, columns, source="requests")
     asked = requests.select(*columns).fillna({"horizon": DEFAULT_HORIZON, "both_methods": True})
-    valid = asked.where(F.col("horizon") >= 1)
-    wanted = valid.groupBy(*SERIES).agg(
-        F.max("horizon").alias("longest"), F.bool_or("both_methods").alias("any_both")
+    # The salt shares the requests for a popular series between tasks.
+    valid = asked.where(F.col("horizon") >= 1).withColumn("salt", salt_of("request_id"))
+    fits = _fit_requested(sales, valid).withColumn("salt", F.explode("salts"))
+    answers = valid.join(fits.hint("merge"), [*SERIES, "salt"], "left").where(
+        F.col("both_methods") | F.col("method").isNull() | (F.col("method") == ARIMA)
     )
-    long_enough = histories_of(wanted, sales).where(F.col("n_obs") >= MIN_HISTORY_DAYS)
-    methods = F.when(F.col("any_both"), F.lit(list(METHODS))).otherwise(F.lit([ARIMA]))
-    fits = fit_models(long_enough.join(wanted, list(SERIES)), methods, F.col("longest"))
-    answers = (
-        valid.join(fits, list(SERIES), "left")
-        .where(F.col("both_methods") | F.col("method").isNull() | (F.col("method") == ARIMA))
-        .select(
-            "request_id",
-            *SERIES,
-            F.when(F.col("forecast").isNotNull(), OK)
-            .otherwise(F.coalesce("status", F.lit(TOO_SHORT)))
-            .alias("status"),
-            "method",
-            "last_date",
-            F.posexplode_outer(F.slice("forecast", 1, F.col("horizon"))).alias("step", "forecast"),
-        )
+
+    refusal = F.coalesce("status", F.lit(TOO_SHORT))
+    days = answers.select(
+        "request_id",
+        *SERIES,
+        F.when(F.col("forecast").isNull(), refusal).otherwise(OK).alias("status"),
+        "method",
+        "last_date",
+        F.posexplode_outer(F.slice("forecast", 1, F.col("horizon"))).alias("step", "forecast"),
     )
     date = F.date_add("last_date", F.col("step") + 1).alias("date")
-    served = answers.select("request_id", *SERIES, "status", "method", date, "forecast")
-    refused = asked.where(F.col("horizon") < 1).select(
-        "request_id", *SERIES, F.lit(BAD_HORIZON).alias("status")
+    invalid = asked.where(F.col("horizon") < 1)
+    return stack(
+        days.select("request_id", *SERIES, "status", "method", date, "forecast"),
+        invalid.select("request_id", *SERIES, F.lit(BAD_HORIZON).alias("status")),
     )
-    return stack(served, refused)
+
+
+def _fit_requested(sales: DataFrame, requests: DataFrame) -> DataFrame:
+    """Fit each requested series for all that is asked of it; ``salts`` are its requests'."""
+    wanted = requests.groupBy(*SERIES).agg(
+        F.max("horizon").alias("longest"),
+        F.bool_or("both_methods").alias("any_both"),
+        F.collect_set("salt").alias("salts"),
+    )
+    long_enough = histories_of(wanted, sales).where(F.col("n_obs") >= MIN_HISTORY_DAYS)
+    methods = F.when(F.col("any_both"), F.lit(list(METHODS))).otherwise(F.lit([ARIMA]))
+    return fit_models(long_enough.join(wanted, list(SERIES)), methods, F.col("longest"))
 
 
 def category_forecast(sales: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:

@@ -25,8 +25,13 @@ _SALT_COLUMNS = ("row_id", "message_id", "date", "week", "store_nbr")
 def analytic_table(
     sales: DataFrame, stores: DataFrame, holidays: DataFrame, *, holiday_match: str = "first"
 ) -> DataFrame:
-    """Typed sales rows with all store and holiday attributes."""
-    return join_holidays(join_stores(normalize_types(sales), stores), holidays, match=holiday_match)
+    """Typed sales rows with all store and holiday attributes.
+
+    Extra sales columns are kept. One that bears an attribute's name gets the prefix ``booked_``.
+    """
+    make_way = {name: f"booked_{name}" for name in (*STORE_ATTRIBUTES, *HOLIDAY_ATTRIBUTES)}
+    typed = normalize_types(sales).withColumnsRenamed(make_way)
+    return join_holidays(join_stores(typed, stores), holidays, match=holiday_match)
 
 
 def join_stores(
@@ -86,11 +91,16 @@ def join_lookup(
     varying = [name for name in _SALT_COLUMNS if name in rows.columns and name not in keys]
     if not varying:
         return _equi_join(rows, lookup, keys, how, nulls_match, *conditions)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*varying), SALTS).cast("int"))
+    salted = rows.withColumn("_salt", salt_of(*varying))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return _equi_join(salted, copies, [*keys, "_salt"], how, nulls_match, *conditions).drop("_salt")
 
 
+def salt_of(*columns: str) -> Column:
+    """One of ``SALTS`` values, by hash. Unlike a random salt, it is the same in a retried task."""
+    return F.pmod(F.xxhash64(*columns), SALTS).cast("int")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Equi-join in which null is a key value like any other. The left side's keys are kept."""
     return _equi_join(left, right, keys, how, nulls_match=True)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import join_null_safe
+from shelfcast.operators.joins import join_lookup
 from shelfcast.schema import require_positive
 from shelfcast.session import checkpoint
 
@@ -64,13 +64,20 @@ def with_position(
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )
-    keys = [*within, "_range"]
-    ranges = placed.groupBy(*keys).agg(F.count("*").alias("_size"), F.max("_serial").alias("_end"))
-    rows_so_far = F.sum("_size").over(Window.partitionBy(*within).orderBy("_range"))
-    shifts = ranges.select(*keys, (rows_so_far - F.col("_end")).alias("_shift"))
-    position = (F.col("_serial") + F.col("_shift")).alias(name)
-    numbered = join_null_safe(placed, shifts, keys, "left").select(position, "*")
-    return numbered.drop("_range", "_serial", "_shift")
+    # One row per shuffle partition, however large the table is.
+    ranges = placed.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect()
+    shifts, next_position = {}, 1
+    for index, size, first_serial in sorted(ranges):
+        shifts[index] = next_position - first_serial
+        next_position += size
+    by_range = F.lit([shifts.get(index, 0) for index in range(max(shifts, default=0) + 1)])
+    position = F.col("_serial") + by_range[F.col("_range")]
+    numbered = placed.select(position.alias(name), "*").drop("_range", "_serial")
+    if not within:
+        return numbered
+    groups = numbered.groupBy(*within).agg((F.min(name) - 1).alias("_before"))
+    regrouped = join_lookup(numbered, groups, within, nulls_match=True)
+    return regrouped.withColumn(name, F.col(name) - F.col("_before")).drop("_before")
 
 
 def over_unbounded_groups(

@@ -110,15 +110,15 @@ def _newly_enclosed_days(spans: DataFrame) -> DataFrame:
 
 
 def _add_days(messages: DataFrame, enclosed: DataFrame, draft: Draft) -> None:
-    """Append all new rows, then merge them with the stored ones where they can share a day.
+    """Add the new rows, merging them with the stored months in which they can share a day.
 
     A series that returns after a pause encloses days in many past months. Those days are new by
     definition, so their months need no rewriting.
     """
-    booked = messages.select(*SALES_COLUMNS, F.lit(False).alias("filled"))
-    draft.append(CLEAN_SALES, _sum_days(stack(booked, enclosed)), month_of="date")
     months = [month for (month,) in messages.select(month_label("date")).distinct().collect()]
-    draft.replace_months(CLEAN_SALES, _sum_days(draft.read(CLEAN_SALES, months)), month_of="date")
+    booked = messages.select(*SALES_COLUMNS, F.lit(False).alias("filled"))
+    days = _sum_days(stack(draft.read(CLEAN_SALES, months), booked, enclosed))
+    draft.append(CLEAN_SALES, days, month_of="date", replacing=months)
 
 
 def _sum_days(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from shelfcast.operators.summary import management_summary
 from shelfcast.plans import FEATURED_SEGMENT
 from shelfcast.plans.rendering import markdown_table
 from shelfcast.schema import SERIES
-from shelfcast.session import checkpoint, run_together
+from shelfcast.session import checkpoint, run_together, work_table
 from shelfcast.sources.inputs import read_inputs
 from shelfcast.sources.results import Draft, ResultFolder, Version
 
@@ -41,24 +41,13 @@ def publish_report(
         spark, sales_path, stores_path, holidays_path, file_format
     )
     validation = validate_sales(analytic_table(sales, stores, holidays))
-    summary = management_summary(sales, stores)
-    forecast = forecast_sales(sales, **REPORT_FORECAST)
-    clean = clean_days(sales)
-    featured = SegmentAnalysis(segment.select(join_stores(clean, stores)), within=())
-
     results = ResultFolder(spark, output_folder)
     with results.update() as draft:
         run_together(
             spark,
-            lambda: draft.replace_each(
-                {"forecast_comparison": forecast.comparison, "forecast_overlay": forecast.overlay}
-            ),
-            lambda: _write_lists(clean, featured, stores, draft),
-            lambda: draft.replace_each({"summary": summary.digest, "trends": summary.trends}),
+            lambda: _write_analyses(sales, stores, segment, draft),
             lambda: draft.replace("profile", dataset_profile(sales)),
             lambda: draft.replace("validation", validation.summary),
-            lambda: draft.replace("segment_trends", featured.trends),
-            lambda: draft.replace("promotions", summary.promotion_effect),
         )
     return results.current()
 
@@ -88,6 +77,24 @@ def render_report(report: Version) -> str:
     return "\n\n".join(["# Sales report", digest, *parts])
 
 
+def _write_analyses(sales: DataFrame, stores: DataFrame, segment: Segment, draft: Draft) -> None:
+    """Clean the sales once, and write all tables that describe the clean days."""
+    clean = work_table(clean_days(sales), "clean-days")
+    summary = management_summary(clean, stores, repair=False)
+    forecast = forecast_sales(clean, **REPORT_FORECAST, repair=False)
+    featured = SegmentAnalysis(segment.select(join_stores(clean, stores)), within=())
+    run_together(
+        draft.spark,
+        lambda: draft.replace_each(
+            {"forecast_comparison": forecast.comparison, "forecast_overlay": forecast.overlay}
+        ),
+        lambda: _write_lists(clean, featured, stores, draft),
+        lambda: draft.replace_each({"summary": summary.digest, "trends": summary.trends}),
+        lambda: draft.replace("segment_trends", featured.trends),
+        lambda: draft.replace("promotions", summary.promotion_effect),
+    )
+
+
 def _write_lists(
     clean: DataFrame, segment: SegmentAnalysis, stores: DataFrame, draft: Draft
 ) -> None:

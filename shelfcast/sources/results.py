@@ -87,15 +87,19 @@ class Draft(Version):
         """Replace several tables side by side."""
         run_together(self.spark, *(partial(self.replace, *table) for table in tables.items()))
 
-    def replace_months(self, name: str, rows: DataFrame, month_of: str | None) -> None:
-        """Replace the months that occur in ``rows``, and keep the others."""
-        self._record(name, rows, self._months(name) | self._write(name, rows, month_of))
-
-    def append(self, name: str, rows: DataFrame, month_of: str | None = None) -> list[str]:
-        """Add ``rows`` to a table, and return the months that received some."""
-        stored, written = self._months(name), self._write(name, rows, month_of)
-        grown = {month: stored.get(month, []) + parts for month, parts in written.items()}
-        self._record(name, rows, stored | grown)
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        month_of: str | None = None,
+        *,
+        replacing: Collection[str] = (),
+    ) -> list[str]:
+        """Add ``rows`` in place of the months ``replacing``; return the months that got rows."""
+        written = self._write(name, rows, month_of)
+        kept = {m: parts for m, parts in self._months(name).items() if m not in replacing}
+        grown = {month: kept.get(month, []) + parts for month, parts in written.items()}
+        self._record(name, rows, kept | grown)
         return list(written)
 
     def merge(
@@ -114,7 +118,7 @@ class Draft(Version):
         changed = self.append(name, combine(rows), month_of)
         overlap = [month for month in changed if month in stored]
         if overlap:
-            self.replace_months(name, combine(self.read(name, overlap)), month_of)
+            self.append(name, combine(self.read(name, overlap)), month_of, replacing=overlap)
         return changed
 
     def _write(self, name: str, rows: DataFrame, month_of: str | None) -> dict[str, list[str]]:

@@ -112,6 +112,12 @@ def test_loading_labels_every_row(spark, write, match, on_shared_date):
     ]
 
 
+def test_an_extra_column_makes_way_for_an_attribute(spark, write):
+    sales = write("sales.csv", "type," + HEADER + "refund,2017-01-02,1,TEA,-5,0\n")
+    loaded = load_sales(spark, sales, write("stores.csv", STORES), write("holidays.csv", HOLIDAYS))
+    assert tuples(loaded, ["booked_type", "type"]) == [("refund", "D")]
+
+
 @pytest.mark.parametrize(("present", "named"), [(0, "sales"), (1, "stores"), (2, "holidays")])
 def test_the_first_missing_input_is_named(spark, write, tmp_path, present, named):
     paths = [write("any.csv", "not,even,valid\n")] * present + [str(tmp_path / "gone")] * 3

@@ -11,7 +11,14 @@ from shelfcast.plans.dashboard import dashboard_view, publish_dashboard
 from shelfcast.plans.forecasts import CURRENT_FORECASTS, keep_forecasts_current, refresh_forecasts
 from shelfcast.plans.report import publish_report, render_report
 from shelfcast.plans.workflow import run_workflow
-from shelfcast.queries import cleaning_sql, effects_sql, jobs_sql, management_sql, metrics_sql
+from shelfcast.queries import (
+    cleaning_sql,
+    effects_sql,
+    forecasts,
+    jobs_sql,
+    management_sql,
+    metrics_sql,
+)
 from shelfcast.queries.quality_sql import DATASET_PROFILE, DIMENSION_VALUES, VALIDATE_SALES
 from shelfcast.schema import SERIES
 from shelfcast.sources.parquet import read_tables, table_path
@@ -88,8 +95,8 @@ def test_the_report(spark, sample_dir, tmp_path):
     }
     assert_tables_match(report, sample_dir, statements)
     assert set(column(report.read("segment_trends"), "family")) == {"STAPLES"}
-    charted = report.read("forecast_overlay").where("kind != 'history'").count()
-    assert charted == 14 * report.read("forecast_comparison").count() > 0
+    for query in (forecasts.forecast_comparison, forecasts.forecast_overlay):
+        assert_same_table(report.read(query.__name__), query(spark, sample_dir))
     document = render_report(report)
     assert document.count("\n## ") == 8 and "- Best store: " in document
 

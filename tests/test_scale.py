@@ -129,6 +129,10 @@ def test_only_requested_series_are_cleaned(plan_of):
     assert "LeftSemi" in below_cleaning
 
 
+def test_fitted_forecasts_are_never_broadcast(plan_of):
+    assert "Broadcast" not in plan_of(forecasts.forecast_requested_series).split("MapInArrow")[0]
+
+
 @pytest.mark.parametrize(
     "query",
     [
