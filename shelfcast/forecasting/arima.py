@@ -36,7 +36,9 @@ _EFFECT = np.where(_PART % 2, -2.0, 2.0)
 # share of its distance from the best one.
 _MIN_GAIN, _MIN_SHARE = 0.1, 0.2
 _MAX_ITERATIONS = 20
+# Damps the steps where AR and MA terms nearly cancel, and so cannot be told apart.
 _RIDGE = 0.02
+# Keeps every fitted polynomial strictly stable.
 _MAX_INVERSE_ROOT = 0.999
 
 
@@ -52,15 +54,11 @@ def fit_arima(sales: np.ndarray, horizon: int) -> dict:
 
     ``coefficients`` lists the AR, MA, seasonal AR and seasonal MA terms, and last the mean of the
     differenced series. After one difference that mean is a drift, kept only if it lowers the AIC;
-    after two it is always 0.
+    after two it is 0, unless the differences are constant.
     """
     scale = np.nanmax(np.abs(sales)) or 1.0
     series = sales[~np.isnan(sales)] / scale
-    seasonal_d = int(_is_seasonal(series))
-    stationary, d = series[PERIOD:] - series[:-PERIOD] if seasonal_d else series, 0
-    while d < 2 and _wanders(stationary):
-        stationary, d = np.diff(stationary), d + 1
-
+    stationary, d, seasonal_d = _difference(series)
     if _is_constant(stationary):
         candidates, keep_mean = [_Candidate(None, (0, 0, 0, 0), 0, np.zeros(len(_LAG)))], True
     else:
@@ -87,6 +85,16 @@ def fit_arima(sales: np.ndarray, horizon: int) -> dict:
     }
 
 
+def _difference(series: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """The series made stationary, and the numbers of daily and of weekly differences it took."""
+    d, seasonal_d = 0, 0
+    if _is_seasonal(series):
+        series, seasonal_d = series[PERIOD:] - series[:-PERIOD], 1
+    while d < 2 and _wanders(series):
+        series, d = np.diff(series), d + 1
+    return series, d, seasonal_d
+
+
 def _is_constant(scaled: np.ndarray) -> bool:
     return np.ptp(scaled) < 1e-12
 

@@ -42,7 +42,8 @@ def series_histories(
     histories = weeks.groupBy(*SERIES).agg(
         F.max("last_date").alias("last_date"), F.flatten(in_order["days"]).alias("sales")
     )
-    return histories.withColumn("n_obs", F.size(F.array_compact("sales")).cast("bigint"))
+    observed = F.col("sales") if repair else F.array_compact("sales")
+    return histories.withColumn("n_obs", F.size(observed).cast("bigint"))
 
 
 def histories_of(series: DataFrame, sales: DataFrame) -> DataFrame:

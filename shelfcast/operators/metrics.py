@@ -1,5 +1,6 @@
 """Per-series analysis: moving averages, changes, peaks, and the metrics that sum them up."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -94,12 +95,11 @@ def sales_metrics(
     rows = rows.withColumns({name: known(name) for name in MEASURES})
 
     def neighbourhood(series: WindowSpec) -> dict[str, Column]:
+        # No sales are NaN any more, so NaN can tell an absent neighbour from a missing value.
         return {
             "moving_average": moving_average(series, window),
-            "previous_sales": F.lag("sales").over(series),
-            "next_sales": F.lead("sales").over(series),
-            "is_first": F.lag(F.lit(False), default=True).over(series),
-            "is_last": F.lead(F.lit(False), default=True).over(series),
+            "_before": F.lag("sales", default=math.nan).over(series),
+            "_after": F.lead("sales", default=math.nan).over(series),
         }
 
     if as_booked:
@@ -119,18 +119,23 @@ def sales_metrics(
         by_date = Window.partitionBy(*store_first).orderBy(*ascending("date"))
         rows = rows.withColumns(neighbourhood(by_date))
 
-    sales = F.col("sales")
-    above_previous = F.col("is_first") | (sales > F.col("previous_sales"))
-    above_next = F.col("is_last") | (sales > F.col("next_sales"))
+    sales, previous = F.col("sales"), known("_before")
+
+    def above(neighbour: str) -> Column:
+        return F.isnan(neighbour) | (sales > F.col(neighbour))
+
     enriched = rows.withColumns(
         {
-            "sales_change": sales - F.col("previous_sales"),
-            "sales_change_pct": percent_change(sales, "previous_sales"),
+            "previous_sales": previous,
+            "sales_change": sales - previous,
+            "sales_change_pct": percent_change(sales, previous),
             "promotion_day": on_promotion(),
-            "peak": F.when(sales.isNotNull(), above_previous & above_next),
+            "peak": F.when(sales.isNotNull(), above("_before") & above("_after")),
+            "is_first": F.isnan("_before"),
+            "is_last": F.isnan("_after"),
         }
     )
-    return SalesMetrics(enriched.drop("next_sales"), keys)
+    return SalesMetrics(enriched.drop("_before", "_after"), keys)
 
 
 def top_series(

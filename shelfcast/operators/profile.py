@@ -9,8 +9,8 @@ from shelfcast.operators.ordering import ascending, with_position
 from shelfcast.operators.rollups import series_spans
 from shelfcast.schema import SERIES
 
-# Sketches of 2^14 hashes are exact up to that many values, and err by about 0.8% beyond.
-_SKETCH_BITS = 14
+# Sketches of 2^15 hashes are exact up to that many values, and err by about 0.6% beyond.
+_SKETCH_BITS = 15
 
 
 def dataset_profile(sales: DataFrame) -> DataFrame:

@@ -158,17 +158,17 @@ def _match_segments(rows: DataFrame, segments: DataFrame) -> DataFrame:
         return F.array_distinct(F.transform(listed, lambda value: entry(column, value)))
 
     def accepts(listed: str, column: str) -> Column:
-        value = F.col(column)
-        lists_null = F.exists(listed, lambda accepted: accepted.isNull())
+        value, lists_null = F.col(column), F.col(f"null_in_{listed}")
         found = F.when(value.isNull(), lists_null).otherwise(F.array_contains(listed, value))
         return F.col(listed).isNull() | found
 
     anything = F.xxhash64(F.lit("anything"))
     filed_under = F.coalesce(*(entries(*pair) for pair in SEGMENT_LISTS.items()), F.array(anything))
     own_entries = [entry(column, F.col(column)) for column in SEGMENT_LISTS.values()]
+    null_entries = {f"null_in_{listed}": F.exists(listed, F.isnull) for listed in SEGMENT_LISTS}
     matches = join_lookup(
         rows.withColumn("entry", F.explode(F.array(*own_entries, anything))),
-        segments.withColumn("entry", F.explode(filed_under)),
+        segments.withColumns(null_entries).withColumn("entry", F.explode(filed_under)),
         ["entry"],
         *(accepts(*pair) for pair in SEGMENT_LISTS.items()),
         how="inner",

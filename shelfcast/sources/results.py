@@ -195,12 +195,14 @@ class ResultFolder:
 
         The unpublished writes of a running job are listed too, so expire only old entries.
         """
-        unused = []
-        for name, table in self._latest()["tables"].items():
-            used = {part.partition("/")[0] for parts in table["months"].values() for part in parts}
-            found = self._files.children(f"{self.folder}/{name}")
-            unused += [f"{self.folder}/{name}/{child}" for child in found if child not in used]
-        return unused
+        current, unused = self.current(), []
+        for name in current.names:
+            used = set(current.paths(name))
+            # The table's own folder, and those writes of which only some months may be in use.
+            parents = {f"{self.folder}/{name}"} | {path.rpartition("/")[0] for path in used}
+            found = {f"{path}/{child}" for path in parents for child in self._files.children(path)}
+            unused += [path for path in found - used - parents if not path.endswith("/_SUCCESS")]
+        return sorted(unused)
 
     def _latest(self) -> dict:
         # A stream publishes a version per batch, so list them once and then only look ahead.

@@ -3,10 +3,12 @@
 import importlib
 import inspect
 import pkgutil
+from functools import partial
 
 import pytest
 
 from shelfcast import queries
+from shelfcast.session import run_together
 from tests.comparison import assert_same_table, run_sql
 
 
@@ -26,8 +28,10 @@ def stated_queries() -> list:
     return pairs
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(("query", "statement"), stated_queries())
-def test_query_matches_its_sql(spark, request, query, statement, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_same_table(query(spark, data_dir), run_sql(data_dir, statement))
+def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, query, statement):
+    def check(data_dir):
+        assert_same_table(query(spark, data_dir), run_sql(data_dir, statement))
+
+    folders = (sample_dir, awkward_dir, empty_dir)
+    run_together(spark, *(partial(check, folder) for folder in folders))

@@ -43,10 +43,14 @@ def test_a_merge_rewrites_only_its_months(results, amounts):
 
     assert merge({1: 1, 40: 2, 41: 3, None: 4}) == ["2017-01", "2017-02", "undated"]
     january = results.current().paths("t", ["2017-01"])
+    february = results.current().paths("t", ["2017-02"])
     assert merge({40: 10, 70: 20}) == ["2017-02", "2017-03"]
     assert merge({}) == []
     assert column(results.read("t"), "n") == [1, 12, 3, 20, 4]
     assert results.current().paths("t", ["2017-01"]) == january
+    assert set(february) <= set(results.unused())
+    for path in results.current().paths("t"):
+        assert not path.startswith(tuple(results.unused()))
 
 
 def test_nothing_is_deleted_but_unused_folders_are_listed(results, amounts, tmp_path):
