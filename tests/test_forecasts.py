@@ -127,6 +127,13 @@ def test_a_trailing_period_may_open_inside_a_gap(sales):
     assert column(of(booked.history, "sparse"), "sales") == [6]
 
 
+def test_without_repair_a_gap_is_unknown_rather_than_zero(spark):
+    sales = bookings(spark, series(dict.fromkeys(range(1, 121, 2), 8)))
+    unrepaired = forecast_sales(sales, repair=False)
+    assert set(column(unrepaired.forecasts, "forecast")) == {8}
+    assert tuples(unrepaired.models, ["n_obs", "last_date"]) == [(60, day(119))] * 2
+
+
 def test_requests_are_served_or_refused_one_by_one(spark, sales, forecast):
     requests = [
         (1, 1, "noisy", None, None),
@@ -195,18 +202,41 @@ def test_models_are_differenced_as_the_reported_tests_say(spark, larger_sample_d
         assert model.seasonal_d or model.d == levels[key].d
 
 
-def test_every_eligible_awkward_series_is_forecast(spark, awkward_dir):
-    eligible = forecasts.forecast_eligibility(spark, awkward_dir).where("eligible")
+@pytest.mark.parametrize(
+    ("query", "eligible", "rows_each"),
+    [
+        (forecasts.forecast_sales, "eligible", 60),
+        (forecasts.forecast_arima, "eligible", 30),
+        (forecasts.forecast_additive, "eligible", 30),
+        (forecasts.uncleaned_forecast, "eligible_uncleaned", 60),
+    ],
+)
+def test_every_eligible_awkward_series_is_forecast(spark, awkward_dir, query, eligible, rows_each):
+    expected = (
+        forecasts.forecast_eligibility(spark, awkward_dir)
+        .where(eligible)
+        .select(*SERIES, "forecast_from", "forecast_to", F.lit(rows_each).cast("bigint"))
+    )
     covered = (
-        forecasts.forecast_sales(spark, awkward_dir)
+        query(spark, awkward_dir)
         .where("abs(forecast) < 1e6")
         .groupBy(*SERIES)
         .agg(F.min("date"), F.max("date"), F.count("*"))
     )
-    expected = eligible.select(*SERIES, "forecast_from", "forecast_to", F.lit(60).cast("bigint"))
+    assert not covered.isEmpty()
     assert_same_table(covered.toDF(*expected.columns), expected)
 
 
+def test_stored_models_are_complete(spark, awkward_dir):
+    models = forecasts.forecast_models(spark, awkward_dir).collect()
+    assert {model.method for model in models} == set(METHODS)
+    for model in models:
+        assert np.isfinite(model.coefficients).all() and 0 <= model.sigma2 < np.inf
+        if model.method == ARIMA:
+            terms = model.p + model.q + model.seasonal_p + model.seasonal_q
+            assert len(model.coefficients) == terms + 1
+
+
 def test_without_sales_every_request_is_refused(spark, empty_dir):
     assert forecasts.forecast_overlay(spark, empty_dir).isEmpty()
     assert forecasts.category_forecast(spark, empty_dir).isEmpty()
