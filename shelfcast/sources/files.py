@@ -19,6 +19,10 @@ class Files:
         """Whether there is a file or folder of exactly this name."""
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The full address of a path, with the scheme and host that Spark would assume."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def matches(self, pattern: str) -> bool:
         """Whether a path, or a glob pattern, names anything that exists."""
         return bool(self._system.globStatus(self._path(pattern)))
