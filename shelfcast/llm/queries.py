@@ -3,15 +3,20 @@
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.chat import rotate_perspectives
 from shelfcast.llm.exact_dedup import find_exact_duplicates
+from shelfcast.llm.jaccard_join import jaccard_join
 from shelfcast.llm.language_id import identify_languages, train_language_id
+from shelfcast.llm.language_model import score_documents, train_trigram_model
 from shelfcast.llm.mixing import Mix, mix_sources
+from shelfcast.llm.neighbours import index_vectors, nearest_neighbours
+from shelfcast.llm.secret_scan import LITERAL, SHAPES, find_secrets
 from shelfcast.llm.sentence_pieces import decode_ids, encode_texts, load_piece_model
 from shelfcast.llm.tables import in_fold, read_corpus_table
+from shelfcast.llm.toxicity import score_toxicity, train_toxicity
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,11 +25,57 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_token_digests(docs).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
+def trigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability by a model of six sevenths of the documents."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = in_fold(2, 7)
+    scores = score_documents(docs, train_trigram_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all other vectors, for each vector whose id is divisible by 50."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(index_vectors(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation rendered once per participant, with the mask of what they say."""
     return rotate_perspectives(read_corpus_table(spark, data_dir, "conversations"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group that 5-word shingles and a similarity of 0.75 put it in."""
+    return jaccard_join(read_corpus_table(spark, data_dir, "documents")).components()
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets as spans, with counts and a digest of those found by shape."""
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spans, ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+
+    by_shape = F.filter("secrets", lambda secret: secret["kind"] != LITERAL)
+    return find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in SHAPES),
+        F.sha2(listed(by_shape), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of four fifths of the documents."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold(0, 5)
+    scored = score_toxicity(docs, train_toxicity(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the standard mix takes, beside its source's target."""
     return standard_mix(read_corpus_table(spark, data_dir, "documents")).report()

@@ -1,18 +1,20 @@
 """Words are the runs between ASCII white space, and only A to Z have a lower case.
 
-These rules depend on no locale or Unicode version, so Spark and Arrow agree on them.
+These rules depend on no locale or Unicode version, so Spark and NumPy agree on them.
 """
 
 import string
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfcast.llm.arrays import scramble
+
 WORD = r"[^\x20\x09-\x0D]+"
+_LONG_WORD = 32
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -33,11 +35,27 @@ def word_count(text: Column) -> Column:
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of all lower-cased words in order, and how many each text has."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-    words = split.flatten()
-    filled = pc.binary_length(words).to_numpy() > 0
-    coded = words.cast(pa.large_binary()).dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    before = np.concatenate([[0], np.cumsum(filled)])[split.offsets.to_numpy()]
-    return hashes.view(np.int64)[coded.indices.to_numpy()[filled]], np.diff(before)
+    encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
+    joined = b" ".join([b"", *encoded, b" " * 8]).lower()
+    raw = np.frombuffer(joined, np.uint8)
+    is_space = (raw == 0x20) | (raw >= 0x09) & (raw <= 0x0D)
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    text_starts = np.cumsum([0, *(len(text) + 1 for text in encoded)])
+    return _hash_words(joined, starts, lengths), np.diff(np.searchsorted(starts, text_starts))
+
+
+def _hash_words(joined: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash all words together, eight bytes at a step; the few long ones go one by one."""
+    eight_from = np.ndarray(len(joined) - 7, "<i8", joined, strides=1)
+    hashes = scramble(lengths)
+    unfinished = slice(None)
+    for done in range(0, _LONG_WORD, 8):
+        beyond_word = 8 * np.maximum(done + 8 - lengths[unfinished], 0)
+        step = eight_from[starts[unfinished] + done] << beyond_word
+        hashes[unfinished] = scramble(hashes[unfinished] ^ step)
+        unfinished = np.flatnonzero(lengths > done + 8)
+    spans = zip(starts[unfinished].tolist(), lengths[unfinished].tolist())
+    long_ones = [xxhash.xxh3_64_intdigest(joined[start : start + size]) for start, size in spans]
+    hashes[unfinished] = np.array(long_ones, np.uint64).view(np.int64)
+    return hashes
