@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 _NAME = r"[A-Za-z_][\w.-]*+"
+_TEXT_TYPE = r"(?:&?str|[Ss]tring\??|bytes|Final|[A-Z]\w*+\[\w++\])"
 # What stands before a value. Each form captures the name.
 _HEAD_FORMS = (
     # name: DB_PASSWORD / value: ...   and   key="..." value="..."
@@ -23,7 +24,7 @@ _HEAD_FORMS = (
     r"(?:\w*+\.)*+(?:set|with)([A-Z_]\w*+)\(",
     # name = ..., name: Type = ..., name[] = ..., ["name"] = ..., "name": ..., and :=, =>, <-, +=
     rf"""-*+({_NAME})["']?(?:\[\d*+)?\]?[ \t]*+"""
-    r"(?::[ ]&?[A-Za-z]++\??[ ]=|:=|=>|<-|\+=|=(?!=)|:(?![:/]))",
+    rf"(?::[ ]?{_TEXT_TYPE}[ ]?=|:=|=>|<-|\+=|=(?!=)|:(?![:/]))",
 )
 _HEAD = re.compile(rf"(?<![\w.-])(?:{'|'.join(_HEAD_FORMS)})[ \t]*+", re.ASCII)
 # Forms that enclose their value: an XML element, and the password in a URL.

@@ -19,7 +19,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "12 345 !!!",
     "a",
-    "Ärger im  Büro und İstanbul ΣΟΦΟΣ",
+    "Ärger\N{NO-BREAK SPACE}im  Büro\N{EM SPACE}und İstanbul ΣΟΦΟΣ",
     "nul\x00byte \x1c \x85 \U0002070e 😀",
     "x" * 70_000,
     "la " * 20_000,
