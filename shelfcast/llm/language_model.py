@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import Columns, blocks, running_sum_by_key, scramble, sum_by_key
 from shelfcast.llm.batches import spread, text_slices
 from shelfcast.llm.ngram_trie import ANY, Trie, ids_of, path_of, write_trie
-from shelfcast.llm.packets import BLOCK_RECORDS, PACKETS, Buckets
+from shelfcast.llm.packets import BLOCK_RECORDS, PACKETS, Buckets, buckets_for
 from shelfcast.llm.vocabulary import (
     END,
     MAX_OWN_IDS,
@@ -31,7 +31,7 @@ from shelfcast.llm.vocabulary import (
     unigram_terms,
 )
 from shelfcast.operators.joins import stack
-from shelfcast.session import dropping_shuffle_files, new_work_folder, shuffle_partitions
+from shelfcast.session import dropping_shuffle_files, new_work_folder
 from shelfcast.sources.files import Files
 
 # Log probabilities are summed as multiples of this, so that the order of summing does not matter.
@@ -86,7 +86,7 @@ def train_trigram_model(
     folder, frequent = new_work_folder(spark, "trigrams"), vocabulary.frequent
     shards = _Shards(
         Files(spark, folder).uri(folder),
-        Buckets(max(shuffle_partitions(spark), -(-vocabulary.tokens // BLOCK_RECORDS))),
+        buckets_for(spark, vocabulary.tokens),
         spark.sparkContext.broadcast(np.append(0, np.cumsum(vocabulary.mass.value))),
     )
 
@@ -120,7 +120,10 @@ def score_documents(docs: DataFrame, model: TrigramModel) -> DataFrame:
     """
     named = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), "text")
     texts = spread(named)
-    terms = stack(unigram_terms(texts, model.vocabulary), _context_gains(texts, model))
+    of_texts, of_rare_words = unigram_terms(texts, model.vocabulary)
+    (tokens,) = of_texts.agg(F.sum("n_tokens")).first()
+    gains = _context_gains(texts, model, buckets_for(docs.sparkSession, tokens or 0))
+    terms = stack(of_texts, of_rare_words, gains)
     score = F.sum("base_score") + F.sum("gain") * _LOG_UNIT
     return terms.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"),
@@ -132,7 +135,7 @@ def score_documents(docs: DataFrame, model: TrigramModel) -> DataFrame:
     )
 
 
-def _context_gains(texts: DataFrame, model: TrigramModel) -> DataFrame:
+def _context_gains(texts: DataFrame, model: TrigramModel, by_document: Buckets) -> DataFrame:
     """Per document, how much its log probability gains by context over the unigram one."""
     shards, buckets, filled = model.shards, model.shards.buckets, model.filled
     frequent, mass = model.vocabulary.frequent, model.vocabulary.mass
@@ -164,13 +167,13 @@ def _context_gains(texts: DataFrame, model: TrigramModel) -> DataFrame:
             trigram = refine(shard, path_of(previous, earlier, word), bigram)
             gains = np.rint(np.log10(trigram / unigram) / _LOG_UNIT).astype(np.int64)
             doc_ids, gains = sum_by_key(doc_ids, gains)
-            yield buckets.send(scramble(doc_ids) % buckets.count, doc_ids, gains)
+            yield by_document.send(scramble(doc_ids) % by_document.count, doc_ids, gains)
 
     def add_up(_: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(running_sum_by_key(parts, BLOCK_RECORDS), ["doc_id", "gain"])
 
     answers = buckets.receive(texts.mapInArrow(ask, PACKETS), answer, PACKETS, divisible=True)
-    return buckets.receive(answers, add_up, "doc_id bigint, gain bigint", summable=True)
+    return by_document.receive(answers, add_up, "doc_id bigint, gain bigint", summable=True)
 
 
 def _windows(

@@ -12,13 +12,16 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.llm.arrays import Columns, blocks, run_starts, sum_by_key
+from shelfcast.session import shuffle_partitions
 
 PACKETS = "bucket int, records int, widths binary, planes binary"
 # The records that a task holds at a time, and that a bucket is sized to receive.
 BLOCK_RECORDS = 2_000_000
+# Fewer records than this are not worth a bucket, and the packets to it, of their own.
+MIN_BUCKET_RECORDS = 100_000
 _WORTH_OWN_FRAME = 512
 
 Receiver = Callable[[int, Iterator[Columns]], Iterable[pa.RecordBatch]]
@@ -68,6 +71,12 @@ class Buckets:
         return spans
 
 
+def buckets_for(spark: SparkSession, records: int) -> Buckets:
+    """Enough buckets to hold so many records, and more if that puts idle cores to good use."""
+    worthwhile = min(shuffle_partitions(spark), records // MIN_BUCKET_RECORDS)
+    return Buckets(max(-(-records // BLOCK_RECORDS), worthwhile, 1))
+
+
 def _per_bucket(packets: DataFrame, receiver: Receiver, schema: str) -> DataFrame:
     def receive_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ([value.as_py() for value in row] for b in batches for row in zip(*b.columns))

@@ -99,11 +99,11 @@ def count_tokens(docs: DataFrame, max_own_ids: int = MAX_OWN_IDS) -> Vocabulary:
     return Vocabulary(counts, tokens, distinct, broadcast(own["word"].to_numpy()), broadcast(mass))
 
 
-def unigram_terms(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def unigram_terms(docs: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, DataFrame]:
     """Rows whose ``n_tokens, n_known, base_score`` add up, per ``doc_id``, to its add-one score.
 
-    Frequent words are looked up where they stand. Only rare ones are joined to their counts, so
-    that no common word is ever a shuffle key.
+    The first table has a row per text, with its frequent words looked up where they stand. The
+    second joins the rare ones to their counts, so that no common word is ever a shuffle key.
     """
     frequent, mass = vocabulary.frequent, vocabulary.mass
 
@@ -132,4 +132,5 @@ def unigram_terms(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         (F.col("log_mass") - F.col("n_tokens") * log10(vocabulary.total_mass)).alias("base_score"),
     )
     rare = found.select("doc_id", F.explode("rare").alias("word")).join(vocabulary.counts, "word")
-    return in_place.union(rare.select("doc_id", F.lit(0), F.lit(1), F.log10(F.col("count") + 1)))
+    terms = {"n_known": F.lit(1), "base_score": F.log10(F.col("count") + 1)}
+    return in_place, rare.withColumns(terms).select("doc_id", *terms)
