@@ -5,6 +5,8 @@ its posterior mode. For a given noise variance that is a regression with a ridge
 seasonal terms and a lasso penalty on the slope changes, so most changes come out as exactly 0.
 """
 
+from collections.abc import Iterator, Mapping
+
 import numpy as np
 
 # The model's published defaults. Priors apply to sales scaled to at most 1, and time to [0, 1].
@@ -12,14 +14,14 @@ N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 CHANGEPOINT_PRIOR = 0.05
 LINE_PRIOR = 5.0
-SEASONALITY_PRIOR = 10.0
+WEEKLY_PRIOR = 10.0
 WEEK_DAYS, WEEKLY_ORDER = 7.0, 3
 YEAR_DAYS, YEARLY_ORDER = 365.25, 10
 
-# Until a history has seen every season twice, the yearly terms can trade off against the trend and
-# then run wild in the forecast. A tight prior holds them back.
-FULL_HISTORY_DAYS = 730
-SHORT_HISTORY_YEARLY_PRIOR = 0.01
+# With the published prior of 10, the yearly terms of a short history trade off against the trend
+# and run wild in the forecast. This one holds them back until the data outweigh it. It is that of
+# the first harmonic; the k-th gets a k-th of it, so that a smooth season is learned first.
+YEARLY_PRIOR = 0.04
 
 # Where each group of terms lies among the coefficients; offset and slope come first.
 _CHANGES = slice(2, 2 + N_CHANGEPOINTS)
@@ -30,15 +32,18 @@ _COMPONENTS = {
 }
 
 _MIN_VARIANCE = 1e-8
-_MAX_VARIANCE_UPDATES = 20
+# A fit that reaches either limit is reported as not converged.
+_MAX_VARIANCE_UPDATES = 200
 _MAX_LASSO_STEPS = 500
+_DAYS_AT_ONCE = 1 << 14
 
 
-def fit_additive(sales: np.ndarray, horizon: int) -> dict:
-    """Fit consecutive days, of which unobserved ones are NaN, and forecast ``horizon`` more.
+def fit_additive(sales: np.ndarray, yearly_prior: float = YEARLY_PRIOR) -> dict:
+    """Fit consecutive days, of which unobserved ones are NaN. Every length gets the same model.
 
     ``coefficients`` lists offset, slope and slope changes, then the weekly and the yearly sines
-    and cosines, in units sold, with the first day at time 0.
+    and cosines, in units sold, with the first day at time 0. ``state`` holds the numbers of the
+    last day and of the changepoints.
     """
     days = np.flatnonzero(~np.isnan(sales))
     scale = np.abs(sales[days]).max() or 1.0
@@ -46,28 +51,46 @@ def fit_additive(sales: np.ndarray, horizon: int) -> dict:
     spots = np.linspace(0, int(len(days) * CHANGEPOINT_RANGE) - 1, N_CHANGEPOINTS + 1)
     changepoints = days[spots[1:].round().astype(int)]
 
-    design = _design(days, span, changepoints)
+    # The fit needs only the sums of products of all terms and the sales.
+    products = 0
+    for start in range(0, len(days), _DAYS_AT_ONCE):
+        some = slice(start, start + _DAYS_AT_ONCE)
+        columns = np.column_stack([_design(days[some], span, changepoints), observed[some]])
+        products += columns.T @ columns
     if np.ptp(observed) == 0:
-        weights = np.eye(design.shape[1])[0] * observed[0]
+        weights, variance, converged = np.eye(len(products) - 1)[0] * observed[0], 0.0, True
     else:
-        weights = _posterior_mode(design, observed, short=len(sales) < FULL_HISTORY_DAYS)
-    variance = np.mean((observed - design @ weights) ** 2)
+        weights, variance, converged = _posterior_mode(products, observed, yearly_prior)
 
     weights = weights * scale
-    terms = _design(span + np.arange(1, horizon + 1), span, changepoints) * weights
-    components = {name: terms[:, part].sum(axis=1) for name, part in _COMPONENTS.items()}
     changes = weights[_CHANGES] / span
     slopes = weights[1] / span + changes.cumsum()
     turns = zip((span - changepoints).tolist(), slopes - changes, slopes, changes)
     return {
         "coefficients": weights,
         "sigma2": variance * scale * scale,
-        "forecast": sum(components.values()),
-        **components,
+        "state": np.append(float(span), changepoints),
+        "converged": converged,
         "changepoints": [turn for turn in turns if turn[-1] != 0],
     }
 
 
+def predict_additive(model: Mapping, horizon: int, chunk: int) -> Iterator[dict]:
+    """The ``forecast``, its parts and its error ``variance``, ``chunk`` days at a time.
+
+    The variance is that of the noise, plus that of a trend that goes on bending as often and as
+    sharply as it has.
+    """
+    weights, (span, *changepoints) = np.asarray(model["coefficients"]), model["state"]
+    bending = N_CHANGEPOINTS * 2 * np.abs(weights[_CHANGES]).mean() ** 2
+    for start in range(0, horizon, chunk):
+        ahead = np.arange(start, min(start + chunk, horizon)) + 1
+        terms = _design(span + ahead, span, changepoints) * weights
+        components = {name: terms[:, part].sum(axis=1) for name, part in _COMPONENTS.items()}
+        variance = model["sigma2"] + bending * (ahead / span) ** 3 / 3
+        yield {"forecast": sum(components.values()), "variance": variance, **components}
+
+
 def _design(days: np.ndarray, span: int, changepoints: np.ndarray) -> np.ndarray:
     def seasonality(period: float, order: int) -> list[np.ndarray]:
         turn = np.exp(2j * np.pi * (days % period) / period)
@@ -79,28 +102,30 @@ def _design(days: np.ndarray, span: int, changepoints: np.ndarray) -> np.ndarray
     return np.column_stack([np.ones(len(days)), ramps, *seasons])
 
 
-def _posterior_mode(design: np.ndarray, observed: np.ndarray, short: bool) -> np.ndarray:
+def _posterior_mode(
+    products: np.ndarray, observed: np.ndarray, yearly_prior: float
+) -> tuple[np.ndarray, float, bool]:
     """Alternate between the best weights for a noise variance and the variance they leave."""
-    ridge = np.full(design.shape[1], SEASONALITY_PRIOR**-2)
+    gram, target = products[:-1, :-1], products[:-1, -1]
+    ridge = np.full(len(gram), WEEKLY_PRIOR**-2)
     ridge[_COMPONENTS["trend"]] = LINE_PRIOR**-2
-    if short:
-        ridge[_COMPONENTS["yearly"]] = SHORT_HISTORY_YEARLY_PRIOR**-2
+    ridge[_COMPONENTS["yearly"]] = (np.tile(np.arange(YEARLY_ORDER) + 1, 2) / yearly_prior) ** 2
     lasso = np.zeros_like(ridge)
     ridge[_CHANGES], lasso[_CHANGES] = 0, 1 / CHANGEPOINT_PRIOR
 
-    gram, target = design.T @ design, design.T @ observed
-    weights, variance = np.zeros_like(ridge), max(observed.var(), _MIN_VARIANCE)
+    weights, variance = np.zeros_like(ridge), observed.var()
     for _ in range(_MAX_VARIANCE_UPDATES):
-        weights = _lasso(gram + np.diag(variance * ridge), target, variance * lasso, weights)
-        previous = variance
-        variance = max(np.mean((observed - design @ weights) ** 2), _MIN_VARIANCE)
-        if abs(variance - previous) < 0.005 * previous:
-            break
-    return weights
+        assumed = max(variance, _MIN_VARIANCE)
+        weights, solved = _lasso(gram + np.diag(assumed * ridge), target, assumed * lasso, weights)
+        residual = np.append(-weights, 1)
+        variance = max(residual @ products @ residual / len(observed), 0)
+        if abs(max(variance, _MIN_VARIANCE) - assumed) < 0.005 * assumed:
+            return weights, variance, solved
+    return weights, variance, False
 
 
-def _lasso(gram, target, penalty, weights) -> np.ndarray:
-    """Minimize ``w'Gw / 2 - target'w + sum(penalty * |w|)`` exactly, by an active-set method."""
+def _lasso(gram, target, penalty, weights) -> tuple[np.ndarray, bool]:
+    """Minimize ``w'Gw / 2 - target'w + sum(penalty * |w|)`` by active sets; tell if it ended."""
     signs = np.sign(weights) * (penalty > 0)
     for _ in range(_MAX_LASSO_STEPS):
         active = (penalty == 0) | (signs != 0)
@@ -116,6 +141,6 @@ def _lasso(gram, target, penalty, weights) -> np.ndarray:
         weights, pull = goal, target - gram @ goal
         excess = np.where(active, 0, np.abs(pull) - penalty * (1 + 1e-6))
         if excess.max() <= 0:
-            break
+            return weights, True
         signs[excess.argmax()] = np.sign(pull[excess.argmax()])
-    return weights
+    return weights, False

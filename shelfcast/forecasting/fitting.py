@@ -1,7 +1,8 @@
-"""Fit a model to every history, spread evenly over the cluster."""
+"""Fit a model to every history, and forecast from models, spread evenly over the cluster."""
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,33 +15,42 @@ from pyspark.sql.types import StructType
 from shelfcast.forecasting import additive, arima
 from shelfcast.forecasting.histories import MIN_HISTORY_DAYS
 from shelfcast.schema import SERIES
+from shelfcast.session import shuffle_partitions
 
 ARIMA = "ARIMA"
 ADDITIVE = "Prophet"
 METHODS = (ARIMA, ADDITIVE)
-_MODELS = {ARIMA: arima.fit_arima, ADDITIVE: additive.fit_additive}
+_PREDICTORS = {ARIMA: arima.predict_arima, ADDITIVE: additive.predict_additive}
 
-# The status of a fit. The first three come with a forecast, the last two without.
+# The status of a fit. The last two come without a forecast; the others only comment on it.
 OK = "ok"
 UNDER_TWO_YEARS = "under_two_years"
+NOT_CONVERGED = "not_converged"
 INFINITE_SALES_IGNORED = "infinite_sales_ignored"
 TOO_SHORT = "too_short"
 FAILED = "failed"
 
 ORDERS = ("p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q")
+# All that a forecast needs of a fitted model.
+MODEL_COLUMNS = ("method", *ORDERS, "coefficients", "sigma2", "state")
+DAYS_PER_CHUNK = 1024
 
+_TWO_YEARS = 730
+_CHUNKS_PER_BATCH = 256
 _TASKS_PER_CORE = 3
 
 _FIT_SCHEMA = """
     status string,
     p int, d int, q int, seasonal_p int, seasonal_d int, seasonal_q int,
-    coefficients array<double>, sigma2 double,
+    coefficients array<double>, sigma2 double, state array<double>,
     forecast array<double>, trend array<double>, weekly array<double>, yearly array<double>,
     candidates array<struct<
-        step int, p int, q int, seasonal_p int, seasonal_q int, aicc double, chosen boolean>>,
+        step int, p int, q int, seasonal_p int, seasonal_q int,
+        aicc double, converged boolean, chosen boolean>>,
     changepoints array<struct<
         days_before_end int, slope_before double, slope_after double, slope_change double>>
 """
+_CHUNK_SCHEMA = "days_before int, forecast array<double>, variance array<double>"
 
 # The model code travels with the tasks, so executors need NumPy and PyArrow but not this package.
 for _module in (arima, additive, sys.modules[__name__]):
@@ -48,40 +58,40 @@ for _module in (arima, additive, sys.modules[__name__]):
 
 
 def fit_models(
-    histories: DataFrame, methods: Sequence[str] | Column, horizon: int | Column
+    histories: DataFrame,
+    methods: Sequence[str] | Column,
+    horizon: int,
+    yearly_prior: float = additive.YEARLY_PRIOR,
 ) -> DataFrame:
     """One row per history and method: its ``status``, model and ``forecast`` array.
 
-    ``methods`` and ``horizon`` may be columns, to vary by series. All columns of ``histories`` but
-    ``sales`` are kept. A fit depends on its own series alone and uses no randomness, so a retried
-    task gives the same values, and a series that fails costs no other its forecast.
+    ``methods`` may be a column, to vary by series. All columns of ``histories`` but ``sales`` are
+    kept. A fit depends on its own series alone and uses no randomness, so a retried task gives the
+    same values, and a series that fails costs no other its forecast.
     """
     spark = histories.sparkSession
     # Fits are slow per byte; left to adaptive execution, they would be packed into few tasks.
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(shuffle_partitions, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    tasks = max(shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     each_method = F.explode(methods if isinstance(methods, Column) else F.lit(list(methods)))
-    work = histories.repartition(tasks, *SERIES).select(
-        "*", each_method.alias("method"), F.lit(horizon).alias("_horizon")
-    )
-    kept = [name for name in work.columns if name not in ("sales", "_horizon")]
+    work = histories.repartition(tasks, *SERIES).select("*", each_method.alias("method"))
+    kept = [name for name in work.columns if name != "sales"]
     fit_schema = StructType.fromDDL(_FIT_SCHEMA)
     arrow_schema = to_arrow_schema(fit_schema)
 
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            inputs = zip(batch["sales"], batch["method"].to_pylist(), batch["_horizon"].to_pylist())
-            fits = [fit_series(days.values, method, steps) for days, method, steps in inputs]
-            fitted = pa.RecordBatch.from_pylist(fits, arrow_schema)
-            columns = batch.select(kept).columns + fitted.columns
-            yield pa.RecordBatch.from_arrays(columns, kept + arrow_schema.names)
+            inputs = zip(batch["sales"], batch["method"].to_pylist())
+            fits = [fit_series(days.values, how, horizon, yearly_prior) for days, how in inputs]
+            yield _beside(batch.select(kept), fits, arrow_schema)
 
     schema = StructType([work.schema[name] for name in kept] + fit_schema.fields)
     return work.mapInArrow(fit_batches, schema)
 
 
-def fit_series(days: pa.Array, method: str, horizon: int) -> dict:
-    """Fit one history, turning trouble into a status instead of an error."""
+def fit_series(
+    days: pa.Array, method: str, horizon: int, yearly_prior: float = additive.YEARLY_PRIOR
+) -> dict:
+    """Fit one history and forecast from it, turning trouble into a status instead of an error."""
     if len(days) - days.null_count < MIN_HISTORY_DAYS:
         return {"status": TOO_SHORT}
     sales = days.to_numpy(zero_copy_only=False, writable=True)
@@ -89,16 +99,43 @@ def fit_series(days: pa.Array, method: str, horizon: int) -> dict:
     sales[infinite] = 0.0
     try:
         with np.errstate(all="ignore"):
-            fit = _MODELS[method](sales, horizon)
-    except (ArithmeticError, ValueError) as error:
+            is_arima = method == ARIMA
+            fit = arima.fit_arima(sales) if is_arima else additive.fit_additive(sales, yearly_prior)
+            fit |= next(_PREDICTORS[method](fit, horizon, horizon))
+    except (ArithmeticError, MemoryError, ValueError) as error:
         return {"status": f"{FAILED}: {error}"}
     if not np.isfinite(fit["forecast"]).all():
         return {"status": f"{FAILED}: the forecast is not finite"}
-    if infinite.any():
-        return {**fit, "status": INFINITE_SALES_IGNORED}
-    if method == ADDITIVE and len(sales) < additive.FULL_HISTORY_DAYS:
-        return {**fit, "status": UNDER_TWO_YEARS}
-    return {**fit, "status": OK}
+    remarks = {
+        INFINITE_SALES_IGNORED: infinite.any(),
+        NOT_CONVERGED: not fit["converged"],
+        UNDER_TWO_YEARS: method == ADDITIVE and len(sales) < _TWO_YEARS,
+    }
+    return {**fit, "status": next((status for status, holds in remarks.items() if holds), OK)}
+
+
+def forecast_chunks(models: DataFrame, kept: Sequence[str], horizon: int | Column) -> DataFrame:
+    """Forecast from fitted ``models`` for any ``horizon``, in rows of at most ``DAYS_PER_CHUNK``.
+
+    Beside the ``kept`` columns, a row has arrays of ``forecast`` and error ``variance``, and the
+    number of forecast ``days_before`` them. Memory does not grow with the horizon. A fit that
+    failed gives one row without arrays.
+    """
+    model = F.struct(*MODEL_COLUMNS, F.lit(horizon).alias("horizon"))
+    work = models.select(*kept, model.alias("_model"))
+    chunk_schema = StructType.fromDDL(_CHUNK_SCHEMA)
+    arrow_schema = to_arrow_schema(chunk_schema)
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            each = enumerate(batch["_model"].to_pylist())
+            chunks = ((row, days) for row, one in each for days in _chunks_of(one))
+            while some := list(islice(chunks, _CHUNKS_PER_BATCH)):
+                rows, days = zip(*some)
+                yield _beside(batch.select(kept).take(list(rows)), days, arrow_schema)
+
+    schema = StructType([work.schema[name] for name in kept] + chunk_schema.fields)
+    return work.mapInArrow(predict, schema)
 
 
 def forecast_rows(fits: DataFrame, keys: Sequence[str], *also: str) -> DataFrame:
@@ -113,3 +150,14 @@ def forecast_rows(fits: DataFrame, keys: Sequence[str], *also: str) -> DataFrame
         "forecast",
         *(F.get(name, step).alias(name) for name in also),
     )
+
+
+def _chunks_of(model: Mapping) -> Iterator[dict]:
+    predict = _PREDICTORS[model["method"]]
+    chunks = [{}] if model["state"] is None else predict(model, model["horizon"], DAYS_PER_CHUNK)
+    return ({"days_before": n * DAYS_PER_CHUNK, **days} for n, days in enumerate(chunks))
+
+
+def _beside(batch: pa.RecordBatch, rows: Sequence[Mapping], schema: pa.Schema) -> pa.RecordBatch:
+    added = pa.RecordBatch.from_pylist(list(rows), schema)
+    return pa.record_batch(batch.columns + added.columns, batch.schema.names + schema.names)

@@ -4,6 +4,8 @@ Bookings are summed before they are gathered, so an array grows with the calenda
 the number of rows. Ten years of a series take 29 KB.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,21 +22,21 @@ DEFAULT_HORIZON = 30
 
 
 def series_histories(
-    sales: DataFrame, *, repair: bool = True, trailing_days: int | None = None
+    sales: DataFrame, *, repair: bool = True, date_from: Column | None = None
 ) -> DataFrame:
     """Per series: ``last_date``, the array ``sales`` of the days up to it, and ``n_obs``.
 
-    A day without bookings is 0 with ``repair``; without, it is null and no observation.
-    ``trailing_days`` keeps the days at most that far before the whole table's last date.
+    A day without bookings is 0 with ``repair``; without, it is null and no observation. Days before
+    ``date_from`` are left out.
     """
     bookings = _bookings(sales)
-    if trailing_days is None:
+    if date_from is None:
         weeks = gapless_weeks(bookings)
     elif repair:
         # Earlier rows still matter: they tell whether the period opens inside a series' gap.
-        weeks = clip_weeks(gapless_weeks(bookings), days_before_end(bookings, trailing_days))
+        weeks = clip_weeks(gapless_weeks(bookings), date_from)
     else:
-        weeks = gapless_weeks(filter_trailing_days(bookings, trailing_days))
+        weeks = gapless_weeks(bookings.where(F.col("date") >= date_from))
 
     unbooked = F.lit(0.0 if repair else None)
     days = F.transform(day_offsets(), lambda day: F.coalesce(F.get("sales", day), unbooked))
@@ -46,16 +48,19 @@ def series_histories(
     return histories.withColumn("n_obs", F.size(observed).cast("bigint"))
 
 
-def histories_of(series: DataFrame, sales: DataFrame) -> DataFrame:
-    """The histories of the listed series only.
+def histories_of(
+    series: DataFrame, sales: DataFrame, *, repair: bool = True, date_from: Column | None = None
+) -> DataFrame:
+    """The ``series_histories`` of the listed series only.
 
     A list that can be broadcast drops the other bookings at the scan. A longer one is joined to
     the finished histories, where no key is hot.
     """
     listed = series.select(*SERIES)
+    histories = partial(series_histories, repair=repair, date_from=date_from)
     if fits_broadcast(listed):
-        return series_histories(join_null_safe(sales, F.broadcast(listed), SERIES, "left_semi"))
-    return join_null_safe(series_histories(sales), listed, SERIES, "left_semi")
+        return histories(join_null_safe(sales, F.broadcast(listed), SERIES, "left_semi"))
+    return join_null_safe(histories(sales), listed, SERIES, "left_semi")
 
 
 def last_days(n: int) -> Column:

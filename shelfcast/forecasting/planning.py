@@ -1,4 +1,6 @@
-"""Forecasts as planners ask for them: on request, and summed over the chain."""
+"""Forecasts as planners ask for them: on request, with intervals, and summed over the chain."""
+
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,9 +9,11 @@ from shelfcast.forecasting.arima import PERIOD
 from shelfcast.forecasting.fitting import (
     ARIMA,
     METHODS,
+    MODEL_COLUMNS,
     OK,
     TOO_SHORT,
     fit_models,
+    forecast_chunks,
     forecast_rows,
 )
 from shelfcast.forecasting.histories import (
@@ -19,7 +23,7 @@ from shelfcast.forecasting.histories import (
     series_histories,
 )
 from shelfcast.operators.filters import days_before_end
-from shelfcast.operators.joins import salt_of, stack
+from shelfcast.operators.joins import most_salts, salt_of, stack
 from shelfcast.schema import SERIES, require_columns, require_positive
 
 BAD_HORIZON = "bad_horizon"
@@ -30,29 +34,33 @@ def serve_requests(sales: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer a table of requests, each with its own series, ``horizon`` and ``both_methods``.
 
     A null horizon means 30 days, and only a false ``both_methods`` means ARIMA alone. A refused
-    request gets a single row whose ``status`` is the reason. Each series is fitted once, for its
-    longest horizon, however many requests name it.
+    request gets a single row whose ``status`` is the reason. Each series is fitted once, however
+    many requests name it. Forecasts travel in chunks of days, so no horizon is too long.
     """
     columns = ("request_id", *SERIES, "horizon", "both_methods")
     require_columns(requests.columns, columns, source="requests")
     asked = requests.select(*columns).fillna({"horizon": DEFAULT_HORIZON, "both_methods": True})
     # The salt shares the requests for a popular series between tasks.
-    valid = asked.where(F.col("horizon") >= 1).withColumn("salt", salt_of("request_id"))
-    fits = _fit_requested(sales, valid).withColumn("salt", F.explode("salts"))
-    answers = valid.join(fits.hint("merge"), [*SERIES, "salt"], "left").where(
-        F.col("both_methods") | F.col("method").isNull() | (F.col("method") == ARIMA)
+    salt = salt_of(["request_id"], most_salts(sales.sparkSession))
+    valid = asked.where(F.col("horizon") >= 1).withColumn("salt", salt)
+    chunks = _requested_chunks(sales, valid)
+    answers = valid.join(chunks.hint("merge"), [*SERIES, "salt"], "left").where(
+        F.col("method").isNull()
+        | (F.col("both_methods") | (F.col("method") == ARIMA))
+        & (F.col("days_before") < F.col("horizon"))
     )
 
     refusal = F.coalesce("status", F.lit(TOO_SHORT))
+    wanted_days = F.slice("forecast", 1, F.col("horizon") - F.col("days_before"))
     days = answers.select(
         "request_id",
         *SERIES,
         F.when(F.col("forecast").isNull(), refusal).otherwise(OK).alias("status"),
         "method",
-        "last_date",
-        F.posexplode_outer(F.slice("forecast", 1, F.col("horizon"))).alias("step", "forecast"),
+        F.date_add("last_date", F.col("days_before") + 1).alias("first_date"),
+        F.posexplode_outer(wanted_days).alias("step", "forecast"),
     )
-    date = F.date_add("last_date", F.col("step") + 1).alias("date")
+    date = F.date_add("first_date", F.col("step")).alias("date")
     invalid = asked.where(F.col("horizon") < 1)
     return stack(
         days.select("request_id", *SERIES, "status", "method", date, "forecast"),
@@ -60,16 +68,46 @@ def serve_requests(sales: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def _fit_requested(sales: DataFrame, requests: DataFrame) -> DataFrame:
-    """Fit each requested series for all that is asked of it; ``salts`` are its requests'."""
-    wanted = requests.groupBy(*SERIES).agg(
-        F.max("horizon").alias("longest"),
+def _requested_chunks(sales: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each requested series' forecast, a chunk going to those salts whose requests reach it."""
+    by_salt = requests.groupBy(*SERIES, "salt").agg(
+        F.max("horizon").alias("horizon"), F.bool_or("both_methods").alias("both_methods")
+    )
+    wanted = by_salt.groupBy(*SERIES).agg(
         F.bool_or("both_methods").alias("any_both"),
-        F.collect_set("salt").alias("salts"),
+        F.collect_list(F.struct("salt", "horizon")).alias("salts"),
     )
     long_enough = histories_of(wanted, sales).where(F.col("n_obs") >= MIN_HISTORY_DAYS)
     methods = F.when(F.col("any_both"), F.lit(list(METHODS))).otherwise(F.lit([ARIMA]))
-    return fit_models(long_enough.join(wanted, list(SERIES)), methods, F.col("longest"))
+    models = fit_models(long_enough.join(wanted, list(SERIES)), methods, horizon=1)
+    kept = [*SERIES, "method", "last_date", "status", "salts"]
+    chunks = forecast_chunks(models, kept, F.array_max("salts.horizon"))
+    reached = F.filter("salts", lambda one: one["horizon"] > F.col("days_before"))
+    return chunks.withColumn("salt", F.explode(reached["salt"]))
+
+
+def forecast_from_models(
+    models: DataFrame, horizon: int = DEFAULT_HORIZON, coverage: float = 0.8
+) -> DataFrame:
+    """Forecast from a stored table of ``SalesForecast.models``, without sales and without a fit.
+
+    ``lower`` and ``upper`` bound the central prediction interval of that ``coverage``, taking
+    errors as normal. Nothing is clipped at 0.
+    """
+    require_positive(horizon=horizon)
+    require_columns(models.columns, (*SERIES, "last_date", *MODEL_COLUMNS), source="models")
+    days = forecast_chunks(models, [*SERIES, "method", "last_date"], horizon).select(
+        "*", F.posexplode("forecast").alias("step", "point")
+    )
+    margin = NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(F.get("variance", "step"))
+    return days.select(
+        *SERIES,
+        "method",
+        F.date_add("last_date", F.col("days_before") + F.col("step") + 1).alias("date"),
+        F.col("point").alias("forecast"),
+        (F.col("point") - margin).alias("lower"),
+        (F.col("point") + margin).alias("upper"),
+    )
 
 
 def category_forecast(sales: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:

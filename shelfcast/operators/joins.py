@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.coercion import normalize_types
 from shelfcast.schema import HOLIDAY_ATTRIBUTES, SERIES, STORE_ATTRIBUTES, require_columns
-from shelfcast.session import fits_broadcast
+from shelfcast.session import estimated_bytes, fits_broadcast, shuffle_partitions
 
 # Calendar columns, and their names beside the store's own ``type`` in the analytic table.
 HOLIDAY_RENAMES = {
@@ -17,21 +17,23 @@ HOLIDAY_RENAMES = {
     "description": "holiday_name",
 }
 
-# A shuffled lookup spreads the rows of each key over this many tasks, by a hash of these columns.
-SALTS = 64
+# A shuffled lookup spreads the rows of each key over many tasks, by a hash of these columns.
 _SALT_COLUMNS = ("row_id", "message_id", "date", "week", "store_nbr")
+# Several salts fall to each task, which evens out the luck of the hash.
+_SALTS_PER_TASK = 8
 
 
 def analytic_table(
-    sales: DataFrame, stores: DataFrame, holidays: DataFrame, *, holiday_match: str = "first"
+    sales: DataFrame, stores: DataFrame | None, holidays: DataFrame, *, holiday_match: str = "first"
 ) -> DataFrame:
-    """Typed sales rows with all store and holiday attributes.
+    """Typed sales rows with all holiday attributes and, if ``stores`` is given, store attributes.
 
     Extra sales columns are kept. One that bears an attribute's name gets the prefix ``booked_``.
     """
     make_way = {name: f"booked_{name}" for name in (*STORE_ATTRIBUTES, *HOLIDAY_ATTRIBUTES)}
     typed = normalize_types(sales).withColumnsRenamed(make_way)
-    return join_holidays(join_stores(typed, stores), holidays, match=holiday_match)
+    located = typed if stores is None else join_stores(typed, stores)
+    return join_holidays(located, holidays, match=holiday_match)
 
 
 def join_stores(
@@ -63,16 +65,17 @@ def join_holidays(
     """
     if match not in ("first", "all"):
         raise ValueError(f"holiday match must be 'first' or 'all', not {match!r}")
-    calendar = rename_holiday_columns(holidays)
-    require_columns(calendar.columns, ("date", "holiday_seq", *attributes), source="holidays")
-    if match == "all":
-        calendar = calendar.select("date", *attributes, "holiday_seq")
-    else:
-        listed_first = F.min_by(F.struct(*attributes), "holiday_seq").alias("holiday")
-        calendar = calendar.groupBy("date").agg(listed_first).select("date", "holiday.*")
+    calendar = (_all_holidays if match == "all" else first_holidays)(holidays, attributes)
     return join_lookup(rows.drop(*attributes), calendar, ["date"], nulls_match=True)
 
 
+def first_holidays(holidays: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """One row per date of the calendar, with the ``attributes`` of the holiday listed first."""
+    listed_first = F.min_by(F.struct(*attributes), "holiday_seq").alias("holiday")
+    by_date = _all_holidays(holidays, attributes).groupBy("date")
+    return by_date.agg(listed_first).select("date", "holiday.*")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -91,14 +94,22 @@ def join_lookup(
     varying = [name for name in _SALT_COLUMNS if name in rows.columns and name not in keys]
     if not varying:
         return _equi_join(rows, lookup, keys, how, nulls_match, *conditions)
-    salted = rows.withColumn("_salt", salt_of(*varying))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    # The lookup is copied once per salt, and its copies should not outweigh the rows.
+    affordable = max(estimated_bytes(rows) // (estimated_bytes(lookup) + 1), _SALTS_PER_TASK)
+    salts = min(most_salts(rows.sparkSession), affordable)
+    salted = rows.withColumn("_salt", salt_of(varying, salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return _equi_join(salted, copies, [*keys, "_salt"], how, nulls_match, *conditions).drop("_salt")
 
 
-def salt_of(*columns: str) -> Column:
-    """One of ``SALTS`` values, by hash. Unlike a random salt, it is the same in a retried task."""
-    return F.pmod(F.xxhash64(*columns), SALTS).cast("int")
+def most_salts(spark: SparkSession) -> int:
+    """The number of salts that spreads one key evenly over all tasks of a shuffle."""
+    return _SALTS_PER_TASK * shuffle_partitions(spark)
+
+
+def salt_of(columns: Sequence[str], salts: int) -> Column:
+    """One of ``salts`` values, by hash. Unlike a random salt, it is the same in a retried task."""
+    return F.pmod(F.xxhash64(*columns), salts).cast("int")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -116,6 +127,12 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def _all_holidays(holidays: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    calendar = rename_holiday_columns(holidays)
+    require_columns(calendar.columns, ("date", "holiday_seq", *attributes), source="holidays")
+    return calendar.select("date", *attributes, "holiday_seq")
+
+
 def _equi_join(
     left: DataFrame,
     right: DataFrame,

@@ -65,9 +65,18 @@ def trend_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of fitted models: orders, coefficients and residual variance."""
-    fitted = forecast.forecast_sales(_sales(spark, data_dir))
-    stored = publish_forecast(fitted, new_work_folder(spark, "models"), ["models", "skipped"])
-    return stored.read("models").drop("status")
+    return _stored_models(spark, data_dir).drop("state", "status")
+
+
+def forecast_from_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series 30 days ahead from its stored models, with 80% prediction intervals."""
+    return planning.forecast_from_models(_stored_models(spark, data_dir))
+
+
+def named_series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's 14-day totals for each series that planners have named, or why it has none."""
+    sales, requests = read_tables(spark, data_dir, "daily_sales", "forecast_requests")
+    return forecast.forecast_sales(sales, series=requests, **REPORT_FORECAST).overview
 
 
 def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,5 +116,11 @@ def forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_forecasts_current(sales, feed, new_work_folder(spark, "forecasts"))
 
 
+def _stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    fitted = forecast.forecast_sales(_sales(spark, data_dir))
+    stored = publish_forecast(fitted, new_work_folder(spark, "models"), ["models", "skipped"])
+    return stored.read("models")
+
+
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_sales")

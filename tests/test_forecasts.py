@@ -8,9 +8,10 @@ from pytest import approx
 from shelfcast import ADDITIVE, ARIMA, SeriesTooShortError, forecast_sales
 from shelfcast.forecasting.backtest import backtest
 from shelfcast.forecasting.fitting import METHODS, ORDERS
-from shelfcast.forecasting.planning import category_forecast, serve_requests
+from shelfcast.forecasting.planning import category_forecast, forecast_from_models, serve_requests
 from shelfcast.queries import forecasts
 from shelfcast.schema import SERIES
+from shelfcast.sources.parquet import read_table, table_path
 from tests.builders import NAN, bookings, column, day, series, table, tuples
 from tests.comparison import assert_same_table
 
@@ -115,7 +116,9 @@ def test_a_named_series_must_be_long_enough(sales):
         forecast_sales(sales, 1, "sparse", repair=False)
 
 
-@pytest.mark.parametrize("argument", [{"horizon": 0}, {"methods": ["guess"]}, {"history_days": -1}])
+@pytest.mark.parametrize(
+    "argument", [{"horizon": 0}, {"methods": ["guess"]}, {"history_days": -1}, {"yearly_prior": 0}]
+)
 def test_bad_arguments_are_refused(sales, argument):
     with pytest.raises(ValueError, match=next(iter(argument))):
         forecast_sales(sales, **argument)
@@ -162,6 +165,54 @@ def test_requests_are_served_or_refused_one_by_one(spark, sales, forecast):
     assert served.forecast.tolist() == expected + expected[:3]
 
 
+def test_a_very_long_request_is_served_beside_ordinary_ones(spark, sales):
+    horizons = {1: 300_000, 2: 3, 3: 1024, 4: 1025}
+    requests = [(request, 1, "weekly", days, True) for request, days in horizons.items()]
+    answers = serve_requests(sales, table(spark, "forecast_requests", requests)).toArrow()
+    days = answers.to_pandas().sort_values("date").groupby(["request_id", "method"])
+
+    assert days.ngroups == 8
+    for (request, method), served in days:
+        assert served.date.tolist() == [day(141 + n) for n in range(horizons[request])]
+        longest = days.get_group((1, method)).forecast
+        assert served.forecast.tolist() == longest[: len(served)].tolist()
+        assert served.forecast.to_numpy()[-7:] == approx(np.resize(WEEK, len(served))[-7:], abs=0.1)
+
+
+def test_stored_models_forecast_alike_and_give_intervals(spark, forecast, tmp_path):
+    forecast.models.write.parquet(str(tmp_path / "models"))
+    days = forecast_from_models(spark.read.parquet(str(tmp_path / "models")))
+
+    assert_same_table(days.drop("lower", "upper"), forecast.forecasts)
+    assert set(tuples(of(days, "constant"), ["lower", "upper"])) == {(2.5, 2.5)}
+    assert of(days, "noisy").where("lower < forecast - 3 AND forecast + 3 < upper").count() == 60
+
+
+def test_the_report_fits_the_last_year_of_the_table_for_two_weeks(spark, tmp_path):
+    changed = series([1000] * 34 + [2] * 366, 1), series([1000] * 34 + [3] * 166, 2)
+    sales = bookings(spark, *changed, series([4] * 93, 3))
+    named = [(1, 2, "TEA"), (2, 2, "TEA"), (3, 3, "TEA"), (4, 9, "TEA"), (5, None, "TEA")]
+    requests = table(spark, "forecast_requests", [(*request, 0, False) for request in named])
+    for name, rows in {"daily_sales": sales, "forecast_requests": requests}.items():
+        rows.write.parquet(table_path(str(tmp_path), name))
+
+    totals = ["store_nbr", "total_forecast", "average_forecast"]
+    comparison = forecasts.forecast_comparison(spark, str(tmp_path))
+    assert tuples(comparison, totals) == [(1, 28, 2)] * 2 + [(2, 42, 3)] * 2
+    overlay = of(forecasts.forecast_overlay(spark, str(tmp_path)), "TEA")
+    assert column(overlay.where("kind = 'history'"), "date") == [day(n) for n in range(340, 401)]
+    assert column(overlay.where("kind = 'ARIMA'"), "date") == [day(n) for n in range(401, 415)]
+
+    overview = forecasts.named_series_forecast(spark, str(tmp_path))
+    assert tuples(overview, [*totals, "status", "n_obs", "first_date", "last_date"]) == [
+        *[(2, 42, 3, "ok", 166, day(35), day(200))] * 2,
+        *[(3, None, None, "too_short", 59, day(35), day(93))] * 2,
+        *[(9, None, None, "too_short", 0, None, None)] * 2,
+    ]
+    alone = forecast_sales(sales, 2, "TEA", horizon=14, trailing_days=365)
+    assert_same_table(alone.overview, of(overview, "TEA", 2))
+
+
 def test_category_demand_sums_the_stores_that_reach_each_date(sales, forecast):
     demand = category_forecast(sales).where("family = 'noisy'").orderBy("date").collect()
     stores = forecast.forecasts.where((F.col("method") == ARIMA) & (F.col("family") == "noisy"))
@@ -190,6 +241,36 @@ def test_both_methods_beat_repeating_the_last_week(spark, larger_sample_dir):
     assert typical[ARIMA] < 0.9 and typical[ADDITIVE] < 0.9
 
 
+def test_most_forecasts_stay_near_the_recent_weekday_means(spark, larger_sample_dir):
+    fitted = forecast_sales(read_table(spark, larger_sample_dir, "daily_sales"), history_days=55)
+    fits = fitted.fits.where("forecast IS NOT NULL").collect()
+
+    def share_within(bound, method, min_days):
+        own = [fit for fit in fits if fit.method == method and fit.n_obs >= min_days]
+        means = np.array([np.resize(np.reshape(fit.recent, (8, 7)).mean(0), 30) for fit in own])
+        misses = np.abs([fit.forecast for fit in own] - means).sum(axis=1)
+        return np.mean(misses <= bound * np.abs(means).sum(axis=1))
+
+    assert share_within(0.3, ARIMA, 60) > 0.8
+    assert share_within(0.4, ADDITIVE, 730) > 0.8
+    assert not any(fit.status == "not_converged" for fit in fits)
+
+    levels = {(fit.store_nbr, fit.family): np.mean(fit.recent) for fit in fits}
+    report = forecasts.forecast_comparison(spark, larger_sample_dir).where(F.col("method") == ARIMA)
+    near = [row.average_forecast == approx(levels[row[:2]], rel=0.25) for row in report.collect()]
+    assert np.mean(near) > 0.8
+
+
+def test_intervals_cover_about_four_fifths_of_held_out_days(spark, larger_sample_dir):
+    sales = read_table(spark, larger_sample_dir, "daily_sales")
+    models = forecast_sales(sales.where("date <= '2017-07-16'")).models
+    days = forecast_from_models(models).join(forecast_sales(sales).history, [*SERIES, "date"])
+    inside = F.col("sales").between(F.col("lower"), F.col("upper")).cast("int")
+
+    coverage = dict(days.groupBy("method").agg(F.avg(inside)).collect())
+    assert coverage == approx({ARIMA: 0.8, ADDITIVE: 0.8}, abs=0.1)
+
+
 def test_models_are_differenced_as_the_reported_tests_say(spark, larger_sample_dir):
     def by_series(query):
         rows = query(spark, larger_sample_dir).collect()

@@ -5,13 +5,21 @@ import pyarrow as pa
 import pytest
 from pytest import approx
 
-from shelfcast.forecasting import fitting
-from shelfcast.forecasting.additive import fit_additive
-from shelfcast.forecasting.arima import fit_arima
+from shelfcast.forecasting import additive, arima, fitting
 
 WEEK = np.array([9.0, -4, -3, -2, -1, 0, 1])
 
 
+def fit_arima(sales: np.ndarray, horizon: int) -> dict:
+    model = arima.fit_arima(sales)
+    return model | next(arima.predict_arima(model, horizon, horizon))
+
+
+def fit_additive(sales: np.ndarray, horizon: int, **options: float) -> dict:
+    model = additive.fit_additive(sales, **options)
+    return model | next(additive.predict_additive(model, horizon, horizon))
+
+
 def noise(n: int, seed: int = 0) -> np.ndarray:
     return np.random.default_rng(seed).normal(size=n)
 
@@ -65,6 +73,57 @@ def test_the_search_keeps_its_lowest_aicc_and_tries_no_order_twice():
     assert len({candidate[1:5] for candidate in candidates}) == len(candidates) > 4
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_further_iterations_change_no_aicc_and_no_winner(monkeypatch, seed):
+    values = simulate({1: 0.9}, {1: -0.6}, 420, seed)[0] + seed / 8 * np.resize(WEEK, 420)
+    recorded = fit_arima(values, 1)["candidates"]
+    monkeypatch.setattr(arima, "TOLERANCE", arima.TOLERANCE / 1000)
+    monkeypatch.setattr(arima, "MAX_ITERATIONS", 10 * arima.MAX_ITERATIONS)
+
+    assert all(converged for *_, converged, _ in recorded)
+    assert np.array(fit_arima(values, 1)["candidates"]) == approx(np.array(recorded), abs=0.01)
+
+
+@pytest.mark.parametrize("method", fitting.METHODS)
+def test_a_fit_that_does_not_converge_says_so(monkeypatch, method):
+    monkeypatch.setattr(arima, "MAX_ITERATIONS", 2)
+    monkeypatch.setattr(additive, "_MAX_VARIANCE_UPDATES", 1)
+    fit = fitting.fit_series(pa.array(np.resize(WEEK, 90) + noise(90)), method, 3)
+    assert (fit["status"], len(fit["forecast"])) == (fitting.NOT_CONVERGED, 3)
+
+
+@pytest.mark.parametrize(
+    ("fit", "predict"),
+    [(fit_arima, arima.predict_arima), (fit_additive, additive.predict_additive)],
+)
+def test_working_in_chunks_changes_no_forecast(monkeypatch, fit, predict):
+    values = simulate({1: 1.0, 7: 1.0, 8: -1.0}, {1: -0.4, 7: -0.6, 8: 0.24}, 300, 1)[0]
+    whole = fit(values, 40)
+    for name in ("forecast", "variance"):
+        chunks = [days[name] for days in predict(whole, 40, 3)]
+        assert np.concatenate(chunks) == approx(whole[name], rel=1e-12)
+
+    monkeypatch.setattr(arima, "_VALUES_AT_ONCE", 1)
+    monkeypatch.setattr(additive, "_DAYS_AT_ONCE", 17)
+    assert fit(values, 40)["forecast"] == approx(whole["forecast"], rel=1e-4)
+
+
+def test_the_error_variance_of_a_random_walk_grows_by_the_day():
+    walk = dict.fromkeys(fitting.ORDERS, 0) | {"d": 1, "coefficients": [0.5], "state": [10.0]}
+    (days,) = arima.predict_arima(walk | {"sigma2": 2.0}, 3, 3)
+    assert (days["forecast"].tolist(), days["variance"].tolist()) == ([10.5, 11, 11.5], [2, 4, 6])
+
+
+def test_one_more_day_of_history_barely_moves_a_strong_yearly_cycle():
+    truth = 100 + 40 * np.sin(2 * np.pi * np.arange(760) / 365.25 + 1)
+    history = truth[:730] + 5 * noise(730)
+    longer, shorter = (fit_additive(days, 30)["forecast"] for days in (history, history[1:]))
+
+    assert shorter == approx(longer, abs=0.2)
+    assert shorter == approx(truth[730:], abs=3)
+    assert np.abs(fit_additive(history, 30, yearly_prior=1e-6)["yearly"]).max() < 0.01
+
+
 @pytest.mark.parametrize("fit", [fit_arima, fit_additive])
 def test_a_line_with_a_weekly_pattern_is_continued(fit):
     truth = 100 + 0.2 * np.arange(830) + np.resize(WEEK, 830)
@@ -126,3 +185,12 @@ def test_a_numerical_failure_becomes_a_status(monkeypatch):
     monkeypatch.setattr(np.linalg, "solve", singular)
     fit = fitting.fit_series(pa.array(noise(60)), fitting.ARIMA, 30)
     assert fit == {"status": "failed: Singular matrix"}
+
+
+def test_running_out_of_memory_becomes_a_status(monkeypatch):
+    def exhausted(*_):
+        raise MemoryError("Unable to allocate")
+
+    monkeypatch.setattr(np.linalg, "solve", exhausted)
+    fit = fitting.fit_series(pa.array(noise(60)), fitting.ADDITIVE, 30)
+    assert fit == {"status": "failed: Unable to allocate"}
