@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import named
-from shelfcast.functions.calendar import period_start, periods_until, require_grain
+from shelfcast.functions.calendar import period_start, periods_until, require_grain, week_start
 from shelfcast.functions.measures import total
 from shelfcast.operators.coercion import normalize_types
 from shelfcast.operators.filters import dated
-from shelfcast.operators.joins import join_holidays, join_stores
+from shelfcast.operators.joins import first_holidays, join_holidays, join_lookup, join_stores
 from shelfcast.operators.ordering import ascending
-from shelfcast.operators.weeks import gapless_weeks, pack_weeks, unpack_days
+from shelfcast.operators.weeks import close_gaps, pack_weeks, unpack_days
 from shelfcast.schema import HOLIDAY_LABELS, MEASURES, ROW_ORDER, SERIES, STORE_ATTRIBUTES
 
 _LABELS = (*STORE_ATTRIBUTES, *HOLIDAY_LABELS)
@@ -36,7 +36,7 @@ def clean_sales(
     Days keep the store and holiday labels that ``sales`` carries: within a series a missing store
     attribute takes the nearest earlier value, else the nearest later one, and filled days have no
     holiday. Passing bare sales with ``stores`` and ``holidays`` gives the same table faster,
-    because labels that are joined last stay out of the shuffles.
+    because labels are then joined to week rows, and no single day is ever shuffled.
 
     Weeks and months carry no labels, unless ``stores`` is given. With ``repair=False`` nothing is
     dropped or filled: days stay as booked, and weeks and months are plain sums.
@@ -55,7 +55,7 @@ def clean_sales(
     elif _present(sales, _LABELS):
         clean = fill_store_attributes(complete_calendar(merge_duplicates(dated(sales))))
     else:
-        clean = clean_days(sales, in_key_order=True)
+        return sort_series(_labelled_days(sales, stores, holidays))
 
     if stores is not None:
         clean = join_stores(clean, stores)
@@ -71,7 +71,7 @@ def clean_days(sales: DataFrame, *, in_key_order: bool = False) -> DataFrame:
 
     The result is partitioned by series, so windows and aggregates per series add no shuffle.
     """
-    return unpack_days(gapless_weeks(sales, in_key_order=in_key_order))
+    return unpack_days(close_gaps(pack_weeks(dated(sales)), in_key_order=in_key_order))
 
 
 def daily_totals(sales: DataFrame) -> DataFrame:
@@ -159,5 +159,25 @@ def sort_series(rows: DataFrame) -> DataFrame:
     return rows.orderBy(*ascending(*SERIES, "date"))
 
 
+def _labelled_days(
+    sales: DataFrame, stores: DataFrame | None, holidays: DataFrame | None
+) -> DataFrame:
+    weeks, labels = pack_weeks(dated(sales)), []
+    if stores is not None:
+        weeks, labels = join_stores(weeks, stores), [*STORE_ATTRIBUTES]
+    if holidays is not None:
+        entries = F.collect_list(F.struct("date", F.struct(*HOLIDAY_LABELS)))
+        calendar = (
+            dated(first_holidays(holidays, HOLIDAY_LABELS))
+            .groupBy(week_start("date").alias("week"))
+            .agg(F.map_from_entries(entries).alias("holidays"))
+        )
+        weeks = join_lookup(weeks, calendar, ["week"])
+        holiday = F.when(~F.col("filled"), F.try_element_at("holidays", "date"))
+        labels += [holiday[name].alias(name) for name in HOLIDAY_LABELS]
+    days = unpack_days(close_gaps(weeks, in_key_order=True))
+    return days.select(*SERIES, "date", *MEASURES, *labels)
+
+
 def _present(rows: DataFrame, names: Sequence[str]) -> list[str]:
     return [name for name in names if name in rows.columns]

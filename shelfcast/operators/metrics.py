@@ -11,6 +11,7 @@ from shelfcast.functions.measures import known, on_promotion, percent_change, to
 from shelfcast.operators.filters import Choice, filter_series
 from shelfcast.operators.ordering import (
     MAX_GROUP_ROWS,
+    WindowColumns,
     ascending,
     best_selling_first,
     over_unbounded_groups,
@@ -32,6 +33,8 @@ class SalesMetrics:
 
     enriched: DataFrame
     keys: Sequence[str]
+    as_booked: bool
+    max_series_rows: int
 
     @property
     def time_series(self) -> DataFrame:
@@ -63,15 +66,14 @@ class SalesMetrics:
 
     @property
     def peaks(self) -> DataFrame:
-        """One row per date with a peak, and the days since the series' previous one.
-
-        A date that was booked in pieces and peaks more than once shows its highest peak.
-        """
-        peaks = self.enriched.where("peak").groupBy(*self.keys, "date")
-        previous = F.lag("date").over(Window.partitionBy(*self.keys).orderBy(*ascending("date")))
-        return peaks.agg(F.max("sales").alias("sales")).withColumn(
-            "days_between_peaks", F.datediff("date", previous)
-        )
+        """One row per peak, and the days since the series' previous one (0 on the same date)."""
+
+        def distance(series: WindowSpec) -> dict[str, Column]:
+            return {"days_between_peaks": F.datediff("date", F.lag("date").over(series))}
+
+        peaks = self.enriched.where("peak")
+        peaks = _along_series(peaks, self.keys, distance, 1, self.as_booked, self.max_series_rows)
+        return peaks.select(*self.keys, "date", "sales", "days_between_peaks")
 
 
 def sales_metrics(
@@ -102,23 +104,7 @@ def sales_metrics(
             "_after": F.lead("sales", default=math.nan).over(series),
         }
 
-    if as_booked:
-        order = [name for name in _BOOKED_ORDER if name in rows.columns]
-        rows = over_unbounded_groups(
-            rows,
-            keys,
-            ascending(*order),
-            neighbourhood,
-            preceding=max(window - 1, 1),
-            following=1,
-            max_group_rows=max_series_rows,
-        )
-    else:
-        # Spark sorts fastest when the first key is the one that tells most rows apart.
-        store_first = sorted(keys, key=lambda key: key != "store_nbr")
-        by_date = Window.partitionBy(*store_first).orderBy(*ascending("date"))
-        rows = rows.withColumns(neighbourhood(by_date))
-
+    rows = _along_series(rows, keys, neighbourhood, max(window - 1, 1), as_booked, max_series_rows)
     sales, previous = F.col("sales"), known("_before")
 
     def above(neighbour: str) -> Column:
@@ -135,7 +121,7 @@ def sales_metrics(
             "is_last": F.isnan("_after"),
         }
     )
-    return SalesMetrics(enriched.drop("_before", "_after"), keys)
+    return SalesMetrics(enriched.drop("_before", "_after"), keys, as_booked, max_series_rows)
 
 
 def top_series(
@@ -155,3 +141,21 @@ def top_series(
 def metrics_preview(metrics: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` metric rows in key order, for a look at a run's result."""
     return metrics.orderBy(*ascending(*SERIES)).limit(n)
+
+
+def _along_series(
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: WindowColumns,
+    preceding: int,
+    as_booked: bool,
+    max_series_rows: int,
+) -> DataFrame:
+    """Add window ``columns`` that look up to ``preceding`` rows back and one row ahead."""
+    if as_booked:
+        order = ascending(*(name for name in _BOOKED_ORDER if name in rows.columns))
+        reach = {"preceding": preceding, "following": 1, "max_group_rows": max_series_rows}
+        return over_unbounded_groups(rows, keys, order, columns, **reach)
+    # Spark sorts fastest when the first key is the one that tells most rows apart.
+    store_first = sorted(keys, key=lambda key: key != "store_nbr")
+    return rows.withColumns(columns(Window.partitionBy(*store_first).orderBy(*ascending("date"))))

@@ -17,8 +17,8 @@ from shelfcast.operators.coverage import (
     missing_days,
     series_coverage,
 )
-from shelfcast.operators.joins import join_lookup, stack
-from shelfcast.schema import SALES_COLUMNS, require_columns
+from shelfcast.operators.joins import join_lookup, join_stores, stack
+from shelfcast.schema import SALES_COLUMNS, STORE_ATTRIBUTES, require_columns
 
 # The problems that a single row can have. Missing measures and unknown stores are not among them.
 ROW_PROBLEMS = {
@@ -32,12 +32,23 @@ ROW_PROBLEMS = {
 class Validation:
     """The findings about one table. Each is a lazy DataFrame."""
 
-    sales: DataFrame
+    bookings: DataFrame
+    stores: DataFrame | None
+
+    @property
+    def sales(self) -> DataFrame:
+        """The checked rows, with their store attributes if a store list is given."""
+        return self.bookings if self.stores is None else join_stores(self.bookings, self.stores)
 
     @property
     def summary(self) -> DataFrame:
         """Six rows of ``problem`` and ``n``, from one pass over the table."""
-        return count_problems(series_coverage(self.sales, **problem_tallies(self.sales)))
+        coverage = series_coverage(self.bookings, **problem_tallies(self.bookings))
+        if self.stores is not None:
+            unknown = sum(F.isnull(name).cast("int") for name in STORE_ATTRIBUTES)
+            missing = F.col("missing_cells") + F.col("n_rows") * unknown
+            coverage = join_stores(coverage, self.stores).withColumn("missing_cells", missing)
+        return count_problems(coverage)
 
     @property
     def missing_values(self) -> DataFrame:
@@ -47,7 +58,7 @@ class Validation:
     @property
     def duplicates(self) -> DataFrame:
         """The keys booked more than once, with their number of rows."""
-        return duplicate_keys(self.sales)
+        return duplicate_keys(self.bookings)
 
     @property
     def negative_sales(self) -> DataFrame:
@@ -67,13 +78,17 @@ class Validation:
     @property
     def date_gaps(self) -> DataFrame:
         """The series that lack days."""
-        return date_gaps(self.sales)
+        return date_gaps(self.bookings)
 
 
-def validate_sales(sales: DataFrame) -> Validation:
-    """Check sales for missing cells, duplicate keys, negative values, missing dates and gaps."""
+def validate_sales(sales: DataFrame, stores: DataFrame | None = None) -> Validation:
+    """Check sales for missing cells, duplicate keys, negative values, missing dates and gaps.
+
+    With ``stores`` the findings are those of the sales joined to it, but the summary joins it only
+    to one row per series.
+    """
     require_columns(sales.columns, SALES_COLUMNS)
-    return Validation(sales)
+    return Validation(sales if stores is None else sales.drop(*STORE_ATTRIBUTES), stores)
 
 
 def problem_tallies(sales: DataFrame) -> dict[str, Column]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from shelfcast.functions.measures import total
 from shelfcast.operators.joins import join_stores
 from shelfcast.operators.ordering import best_selling_first, top, with_position
-from shelfcast.schema import SERIES, require_columns
+from shelfcast.schema import require_columns
 
 STORE_LABELS = ("city", "state", "type")
 
@@ -20,11 +20,6 @@ def totals_by(sales: DataFrame, *keys: str) -> DataFrame:
     return sales.groupBy(*keys).agg(total("sales").alias("total_sales"))
 
 
-def series_sales(sales: DataFrame) -> DataFrame:
-    """One row of summed ``sales`` per series: a small stand-in from which to rank several ways."""
-    return totals_by(sales, *SERIES).withColumnRenamed("total_sales", "sales")
-
-
 def store_totals(sales: DataFrame, stores: DataFrame | None = None) -> DataFrame:
     """Total sales per store with its city, state and type: from ``stores``, or else the rows'."""
     if stores is None:

@@ -36,9 +36,12 @@ def daily_rollup(sales: DataFrame, keys: Sequence[str], *, repair: bool = True)
         return sales.groupBy(*keys, "date").agg(
             total("sales").alias("sales"), F.count(known("sales")).alias("observations")
         )
+    return rollup_of_margins(sales_margins(sales, keys), keys)
 
-    # One scan yields both the totals per date and the span of each series.
-    margins = (
+
+def sales_margins(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From one scan: the sums per ``keys`` and date, and with a null date those per series."""
+    return (
         dated(sales)
         .groupingSets([[*keys, "date"], list(SERIES)], *SERIES, "date")
         .agg(
@@ -48,6 +51,10 @@ def daily_rollup(sales: DataFrame, keys: Sequence[str], *, repair: bool = True)
         )
     )
 
+
+def rollup_of_margins(margins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The repaired ``daily_rollup`` that follows from ``sales_margins``."""
+
     def event(date: str, amount: Column | float, step: int) -> Column:
         fields = {"date": F.col(date), "sales": F.lit(amount), "step": F.lit(step)}
         return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -18,6 +18,7 @@ from shelfcast.operators.rollups import daily_rollup
 from shelfcast.operators.trends import trend_lines
 from shelfcast.operators.weeks import clip_weeks, gapless_weeks, unpack_days
 from shelfcast.schema import SALES_COLUMNS, SERIES, require_columns
+from shelfcast.session import fits_broadcast
 
 # The lists of a saved segment and the column that each restricts, most selective first.
 SEGMENT_LISTS = {"cities": "city", "states": "state", "families": "family", "store_types": "type"}
@@ -132,8 +133,12 @@ def analyze_saved_segments(
     """
     required = ("segment_id", *SEGMENT_LISTS, "date_from", "date_to")
     require_columns(segments.columns, required, source="segments")
-    matched = _match_segments(join_stores(gapless_weeks(sales), stores), segments.select(*required))
-    clipped = clip_weeks(matched, F.col("date_from"), F.col("date_to"))
+    weeks = gapless_weeks(sales)
+    # A series has one week row per week of its span, however many bookings it has.
+    gathered = F.collect_list(F.struct(*weeks.drop(*SERIES).columns)).alias("weeks")
+    series = join_stores(weeks.groupBy(*SERIES).agg(gathered), stores)
+    matched = _match_segments(series, segments.select(*required)).select("*", F.inline("weeks"))
+    clipped = clip_weeks(matched.drop("weeks"), F.col("date_from"), F.col("date_to"))
     days = unpack_days(clipped.drop("date_from", "date_to")).drop("filled")
     return SavedSegments(days, ["segment_id"], segments)
 
@@ -145,10 +150,10 @@ def _analyze_alone(selected: DataFrame, description: str) -> SegmentAnalysis:
 
 
 def _match_segments(rows: DataFrame, segments: DataFrame) -> DataFrame:
-    """Repeat each row for every segment whose lists accept it, without trying every pair.
+    """Repeat each series for every segment whose lists accept it, without trying every pair.
 
     A segment is filed under each entry of its most selective list, or under "anything" if it has
-    none. A row looks up its own values, and only the segments found there are tested in full.
+    none. A series looks up its own values, and only the segments found there are tested in full.
     """
 
     def entry(column: str, value: Column) -> Column:
@@ -166,11 +171,13 @@ def _match_segments(rows: DataFrame, segments: DataFrame) -> DataFrame:
     filed_under = F.coalesce(*(entries(*pair) for pair in SEGMENT_LISTS.items()), F.array(anything))
     own_entries = [entry(column, F.col(column)) for column in SEGMENT_LISTS.values()]
     null_entries = {f"null_in_{listed}": F.exists(listed, F.isnull) for listed in SEGMENT_LISTS}
+    filed = segments.withColumns(null_entries).withColumn("entry", F.explode(filed_under))
     matches = join_lookup(
         rows.withColumn("entry", F.explode(F.array(*own_entries, anything))),
-        segments.withColumns(null_entries).withColumn("entry", F.explode(filed_under)),
+        filed,
         ["entry"],
         *(accepts(*pair) for pair in SEGMENT_LISTS.items()),
         how="inner",
-    )
-    return matches.select("segment_id", *rows.columns, "date_from", "date_to")
+    ).select("segment_id", *rows.columns, "date_from", "date_to")
+    # After a shuffled join, series are dealt out again before they grow into days.
+    return matches if fits_broadcast(filed) else matches.repartition(*SERIES)

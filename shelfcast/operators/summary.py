@@ -14,7 +14,7 @@ from shelfcast.operators.joins import stack
 from shelfcast.operators.ordering import key_of_highest, key_of_lowest
 from shelfcast.operators.promotions import promotion_effect
 from shelfcast.operators.rankings import category_ranking, store_ranking, totals_by
-from shelfcast.operators.rollups import daily_rollup
+from shelfcast.operators.rollups import daily_rollup, rollup_of_margins, sales_margins
 from shelfcast.operators.trends import sales_trends
 from shelfcast.operators.weeks import clip_weeks, gapless_weeks, unpack_days
 from shelfcast.schema import SALES_COLUMNS, SERIES, require_columns
@@ -37,7 +37,7 @@ class ManagementSummary:
         """One row with the six headline values, and the same as ``summary_text``."""
         total_sales = F.col("total_sales")
         store_rank = F.struct(-total_sales, F.isnull("store_nbr"), "store_nbr")
-        stores = totals_by(self.sales, "store_nbr").agg(
+        stores = totals_by(self.series_sales, "store_nbr").agg(
             F.min_by("store_nbr", store_rank).alias("best_store"),
             F.max_by("store_nbr", store_rank).alias("weakest_store"),
         )
@@ -62,22 +62,33 @@ class ManagementSummary:
     @cached_property
     def category_days(self) -> DataFrame:
         """Sales and observations per category and date, checkpointed for the tables that use it."""
-        return checkpoint(daily_rollup(self.sales, ["family"], repair=self.repair))
+        if self.repair:
+            return checkpoint(rollup_of_margins(self._margins, ["family"]))
+        return checkpoint(daily_rollup(self.sales, ["family"], repair=False))
+
+    @property
+    def series_sales(self) -> DataFrame:
+        """Rows that add up to each series' sales. Repair sums them anyway, which spares a scan."""
+        return self._margins.where(F.isnull("date")) if self.repair else self.sales
+
+    @cached_property
+    def _margins(self) -> DataFrame:
+        return checkpoint(sales_margins(self.sales, ["family"]))
 
     @cached_property
     def store_ranking(self) -> DataFrame:
         """All stores by total sales, with city, state and type."""
-        return store_ranking(self.sales, self.stores)
+        return store_ranking(self.sales if self.stores is None else self.series_sales, self.stores)
 
     @cached_property
     def category_ranking(self) -> DataFrame:
         """All categories by total sales."""
-        return category_ranking(self.sales)
+        return category_ranking(self.series_sales)
 
     @property
     def trends(self) -> DataFrame:
         """The trend line of each category."""
-        return sales_trends(self.category_days, repair=False)
+        return sales_trends(self.category_days)
 
     @property
     def month_over_month(self) -> DataFrame:
@@ -96,13 +107,12 @@ class ManagementSummary:
 
 
 def management_summary(
-    sales: DataFrame, stores: DataFrame | None = None, *, repair: bool = True
+    sales: DataFrame, stores: DataFrame | None = None, *, repair: bool = False
 ) -> ManagementSummary:
-    """Summarize daily sales, clean or as booked, as if they had been cleaned.
+    """Summarize a clean table of any grain, or any other rows, as they are.
 
-    With ``repair=False`` every row counts as it is: the choice for weekly and monthly tables, for
-    figures on unrepaired data, and to save work on a table that is clean already. The store
-    ranking takes its labels from ``stores``, or else from the rows.
+    Set ``repair`` to summarize daily bookings as if they had been cleaned, without building the
+    clean table. The store ranking takes its labels from ``stores``, or else from the rows.
     """
     require_columns(sales.columns, SALES_COLUMNS)
     return ManagementSummary(dated(sales) if repair else sales, stores, repair)

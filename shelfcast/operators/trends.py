@@ -31,12 +31,12 @@ def sales_trends(
     categories: Choice = None,
     *,
     window: int = TREND_WINDOW,
-    repair: bool = True,
+    repair: bool = False,
 ) -> DataFrame:
     """The trend of each category, over all stores or the chosen one.
 
-    Takes daily sales, clean or as booked. Pass ``repair=False`` to add no day and drop no row,
-    as weekly and monthly tables need.
+    A clean table of any grain is taken as it is, and ``window`` counts its periods. Set ``repair``
+    to get the trend of the clean days straight from daily bookings.
     """
     days = daily_rollup(filter_series(sales, store, categories), ["family"], repair=repair)
     return trend_lines(days, ["family"], window).select("date", "family", "sales", "moving_average")

@@ -48,13 +48,17 @@ def pack_weeks(sales: DataFrame) -> DataFrame:
     )
 
 
-def gapless_weeks(sales: DataFrame, *, in_key_order: bool = False) -> DataFrame:
-    """Week rows that cover each series' span: a row before a gap stands for the gap too.
+def gapless_weeks(sales: DataFrame) -> DataFrame:
+    """The dated bookings as week rows that cover each series' span."""
+    return close_gaps(pack_weeks(dated(sales)))
+
+
+def close_gaps(weeks: DataFrame, *, in_key_order: bool = False) -> DataFrame:
+    """Let each week row before a gap stand for the gap too.
 
     ``in_key_order`` partitions by key range instead of by hash. A later sort by series then
     needs no shuffle, and files written from the result can be skipped by their key statistics.
     """
-    weeks = pack_weeks(dated(sales))
     if in_key_order:
         weeks = weeks.repartitionByRange(*(F.asc_nulls_last(key) for key in SERIES))
     resumes = F.lead("first_date").over(Window.partitionBy(*SERIES).orderBy("week"))

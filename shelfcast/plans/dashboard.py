@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.labels import count_label
 from shelfcast.operators.cleaning import clean_days
-from shelfcast.operators.filters import dated, filter_series
+from shelfcast.operators.filters import filter_series
 from shelfcast.operators.ordering import ascending
 from shelfcast.operators.profile import dimension_values
-from shelfcast.operators.rankings import category_ranking, series_sales, store_ranking
+from shelfcast.operators.rankings import category_ranking, store_ranking
 from shelfcast.operators.summary import management_summary
 from shelfcast.operators.trends import store_trends
 from shelfcast.schema import SERIES
-from shelfcast.session import checkpoint, run_together
+from shelfcast.session import run_together
 from shelfcast.sources.results import Draft, ResultFolder, Version
 
 RANKING_LENGTH = 15
@@ -41,7 +41,6 @@ def publish_dashboard(sales: DataFrame, stores: DataFrame, output_folder: str) -
         run_together(
             spark,
             lambda: draft.replace("trends", store_trends(pickable)),
-            lambda: draft.replace("summary", management_summary(sales).digest),
             lambda: _write_lists(sales, stores, draft),
         )
         draft.replace("series", _headline_figures(draft.read("trends"), draft.read("summary")))
@@ -57,9 +56,11 @@ def dashboard_view(dashboard: Version, store: int | str, category: str) -> Dashb
 
 
 def _write_lists(sales: DataFrame, stores: DataFrame, draft: Draft) -> None:
-    series = checkpoint(series_sales(dated(sales)))
+    summary = management_summary(sales, repair=True)
+    series = summary.series_sales
     draft.replace_each(
         {
+            "summary": summary.digest,
             "choices": dimension_values(series),
             "top_stores": store_ranking(series, stores, RANKING_LENGTH),
             "top_categories": category_ranking(series, RANKING_LENGTH),

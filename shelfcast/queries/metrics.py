@@ -1,9 +1,11 @@
 """Metrics, enriched days and trend lines of the series."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators import metrics, trends
-from shelfcast.queries.cleaning import clean_sales_weekly, complete_calendar
+from shelfcast.operators.joins import stack
+from shelfcast.queries.cleaning import clean_sales_monthly, clean_sales_weekly, complete_calendar
 from shelfcast.sources.parquet import read_table
 
 
@@ -44,12 +46,22 @@ def uncleaned_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's daily sales across all stores, with their 14-day moving average."""
-    return trends.sales_trends(read_table(spark, data_dir, "daily_sales"))
+    return trends.sales_trends(read_table(spark, data_dir, "daily_sales"), repair=True)
+
+
+def resampled_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category trends of the weekly and the monthly clean table, averaged over 14 periods."""
+    tables = {"week": clean_sales_weekly, "month": clean_sales_monthly}
+    lines = (
+        trends.sales_trends(clean(spark, data_dir)).select(F.lit(grain).alias("grain"), "*")
+        for grain, clean in tables.items()
+    )
+    return stack(*lines)
 
 
 def uncleaned_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category trends over booked dates only, with undated sales as a last row."""
-    return trends.sales_trends(read_table(spark, data_dir, "daily_sales"), repair=False)
+    return trends.sales_trends(read_table(spark, data_dir, "daily_sales"))
 
 
 def store_trends(spark: SparkSession, data_dir: str) -> DataFrame:

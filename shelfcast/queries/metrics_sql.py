@@ -1,7 +1,7 @@
 """DuckDB statements of the metric and trend queries."""
 
 from shelfcast.queries.cleaning_sql import period_totals
-from shelfcast.queries.common_sql import BOOKED, CLEAN, WEEK
+from shelfcast.queries.common_sql import BOOKED, CLEAN, MONTH, WEEK
 
 _SERIES = "store_nbr, family"
 _AS_BOOKED = "date NULLS LAST, row_id"
@@ -77,6 +77,11 @@ UNCLEANED_TIME_SERIES = f"WITH {BOOKED} {time_series_of('booked', order=_AS_BOOK
 
 SALES_TRENDS = f"WITH {CLEAN} {trends_of('clean')}"
 
+RESAMPLED_TRENDS = f"""
+WITH {CLEAN}, weeks AS ({period_totals("clean", WEEK)}), months AS ({period_totals("clean", MONTH)})
+SELECT 'week' AS grain, * FROM ({trends_of("weeks")})
+UNION ALL SELECT 'month', * FROM ({trends_of("months")})"""
+
 UNCLEANED_TRENDS = f"WITH {BOOKED} {trends_of('booked')}"
 
 STORE_TRENDS = f"""

@@ -4,24 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import coverage, profile, quality
 from shelfcast.operators.filters import dated
-from shelfcast.queries.loading import join_holidays_all, join_holidays_first
+from shelfcast.operators.joins import analytic_table
 from shelfcast.schema import SALES_COLUMNS
 from shelfcast.sources.parquet import read_table, read_tables
 
 
 def validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each of six problems occurs in the analytic table."""
-    return quality.validate_sales(join_holidays_first(spark, data_dir)).summary
+    return _validation(spark, data_dir, "first").summary
 
 
 def uncleaned_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six counts on sales repeated per holiday, to reconcile figures made that way."""
-    return quality.validate_sales(join_holidays_all(spark, data_dir)).summary
+    return _validation(spark, data_dir, "all").summary
 
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing cells in each column of the analytic table."""
-    return quality.missing_values(join_holidays_first(spark, data_dir))
+    return _validation(spark, data_dir, "first").missing_values
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +68,9 @@ def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap monthly check: rows beside estimated numbers of stores, series and keys."""
     return profile.approx_monthly_profile(read_table(spark, data_dir, "daily_sales"))
+
+
+def _validation(spark: SparkSession, data_dir: str, holiday_match: str) -> quality.Validation:
+    sales, stores, holidays = read_tables(spark, data_dir, "daily_sales", "stores", "holidays")
+    with_holidays = analytic_table(sales, None, holidays, holiday_match=holiday_match)
+    return quality.validate_sales(with_holidays, stores)

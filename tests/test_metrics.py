@@ -41,6 +41,28 @@ def test_a_missing_neighbour_leaves_a_peak_open(spark):
     assert column(result.time_series, "peak") == [None, None, False, False, False, False, True]
 
 
+@pytest.mark.parametrize("max_series_rows", [2, 100])
+def test_every_booked_peak_is_listed_even_on_one_date(spark, max_series_rows):
+    pieces = [series({1: amount}) for amount in (1, 5, 1, 6, 1)]
+    sales = bookings(spark, *pieces, series({4: 9}))
+    result = sales_metrics(sales, as_booked=True, max_series_rows=max_series_rows)
+
+    assert tuples(result.peaks, ["sales", "days_between_peaks"]) == [(5, None), (6, 0), (9, 3)]
+    assert tuples(result.metrics, ["number_of_peaks", "average_days_between_peaks"]) == [(3, 1.5)]
+
+
+@pytest.mark.parametrize(
+    ("grain", "periods", "recent"), [("week", [7] * 13, 7), ("month", [31, 28, 31, 1], 1)]
+)
+def test_weeks_and_months_are_analyzed_as_they_are(spark, grain, periods, recent):
+    clean = clean_sales(bookings(spark, series([1] * 91)), grain)
+    trend = sales_trends(clean)
+
+    assert column(trend, "sales") == periods
+    assert column(trend, "moving_average")[-1] == 91 / len(periods)
+    assert management_summary(clean).digest.first().last_30_days_avg == recent
+
+
 def test_undefined_metrics_are_null(spark):
     sales = bookings(spark, series([None, 5], 1), series([0], 2), series([None, NAN], 3))
     names = ["total_sales", "max_sales", "sales_sd", "number_of_peaks", "total_change_pct"]
@@ -66,10 +88,10 @@ def test_top_series_must_match_both_lists(spark):
 
 def test_a_trend_passes_over_dates_outside_every_series(spark):
     sales = bookings(spark, series({1: 6, 3: 3}, 1), series({9: 11}, 2), series([9], 1, "JAM"))
-    trend = sales_trends(sales, categories="TEA")
+    trend = sales_trends(sales, categories="TEA", repair=True)
     assert column(trend, "date") == [day(1), day(2), day(3), day(9)]
     assert column(trend, "moving_average") == [6, 3, 3, 5]
-    assert column(sales_trends(sales, "1", ["TEA"], repair=False), "moving_average") == [6, 4.5]
+    assert column(sales_trends(sales, "1", ["TEA"]), "moving_average") == [6, 4.5]
 
 
 def test_an_absent_month_is_a_drop_only_after_repair(spark):
@@ -79,11 +101,11 @@ def test_an_absent_month_is_a_drop_only_after_repair(spark):
         series({1: 0, 32: 50, 60: 5}, family="B"),
     )
     names = ["kind", "family", "change_pct"]
-    assert tuples(management_summary(sales, repair=False).growth_extremes, names) == [
+    assert tuples(management_summary(sales).growth_extremes, names) == [
         ("fastest_growth", "A", 200),
         ("largest_drop", "B", -90),
     ]
-    repaired = tuples(management_summary(sales).growth_extremes, names)
+    repaired = tuples(management_summary(sales, repair=True).growth_extremes, names)
     assert repaired[1] == ("largest_drop", "A", -100)
 
 
@@ -119,6 +141,6 @@ def test_short_rankings_are_the_head_of_the_full_ones(spark):
 def test_summarizing_bookings_equals_summarizing_the_clean_table(spark, awkward_dir, part):
     sales = analytic_table(*read_tables(spark, awkward_dir, "daily_sales", "stores", "holidays"))
     assert_same_table(
-        getattr(management_summary(sales), part),
-        getattr(management_summary(clean_sales(sales), repair=False), part),
+        getattr(management_summary(sales, repair=True), part),
+        getattr(management_summary(clean_sales(sales)), part),
     )

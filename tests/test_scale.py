@@ -10,8 +10,9 @@ from shelfcast import sales_metrics
 from shelfcast.operators import ordering
 from shelfcast.operators.joins import join_stores
 from shelfcast.operators.metrics import top_series
+from shelfcast.plans.dashboard import publish_dashboard
 from shelfcast.queries import cleaning, effects, forecasts, management, metrics, quality, segments
-from shelfcast.sources.parquet import read_table
+from shelfcast.sources.parquet import read_table, read_tables
 from tests.builders import settings
 from tests.comparison import assert_same_table
 
@@ -117,6 +118,37 @@ def test_ordering_the_clean_table_costs_no_shuffle_of_its_own(plan_of):
     assert len(re.findall(r"Exchange \w+\(store_nbr", plan_of(cleaning.clean_sales_daily))) == 2
 
 
+@pytest.mark.parametrize("query", [cleaning.clean_sales_daily, segments.segment_metrics])
+def test_without_broadcasts_no_single_day_is_shuffled(spark, plan_of, query):
+    with settings(spark, NO_BROADCAST):
+        above_unpacking, found, _ = plan_of(query).partition("Generate explode(sequence(")
+    assert found and "Exchange" not in above_unpacking
+
+
+def test_validation_joins_stores_to_series_and_not_to_bookings(plan_of):
+    assert "Join [store_nbr" not in plan_of(quality.validate_sales).rpartition("partial_count")[2]
+
+
+@pytest.mark.parametrize(("partitions", "salts"), [(2, 16), (50, 400)])
+def test_salts_follow_the_shuffle_partitions(spark, plan_of, one_hot_day, partitions, salts):
+    with settings(spark, NO_BROADCAST | {"spark.sql.shuffle.partitions": str(partitions)}):
+        plan = plan_of(lambda *folder: join_stores(one_hot_day, read_table(*folder, "stores")))
+    assert f", 42), {salts})" in plan
+
+
+def test_the_dashboard_reads_the_sales_twice(spark, sample_dir, tmp_path):
+    sales, stores = read_tables(spark, sample_dir, "daily_sales", "stores")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    publish_dashboard(sales.mapInArrow(counted, sales.schema), stores, str(tmp_path))
+    assert rows_read.value == 2 * sales.count()
+
+
 def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert "LessThan(sales,0.0)" in plan_of(quality.invalid_rows)
     assert "onpromotion" not in plan_of(metrics.store_trends)
