@@ -4,6 +4,7 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +27,7 @@ from shelfcast.session import build_session
 from shelfcast.sources import inputs
 from shelfcast.sources.csv_files import require_paths
 from shelfcast.sources.results import ResultFolder
-from shelfcast.streaming import arrivals, ingest, metrics, quality, totals
+from shelfcast.streaming import arrivals, ingest, metrics, quality, totals, tracking
 
 Arguments = argparse.Namespace
 
@@ -40,15 +41,10 @@ FEED_JOBS = {
     "validation": (quality.keep_validation, ()),
     "date-gaps": (quality.keep_date_gaps, ("sales",)),
     "series-metrics": (metrics.keep_series_metrics, ("sales",)),
+    "forecast-errors": (tracking.keep_forecast_errors, ("sales",)),
 }
 
 _ALL_INPUTS = ("sales", "stores", "holidays")
-_READERS = {
-    "sales": inputs.read_sales,
-    "stores": inputs.read_stores,
-    "holidays": inputs.read_holidays,
-    "feed": lambda spark, path, file_format: spark.read.parquet(path),
-}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -66,14 +62,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 def workflow(spark: SparkSession, arguments: Arguments) -> None:
     """Validate, clean, analyze and forecast in one run."""
     paths = [getattr(arguments, name) for name in (*_ALL_INPUTS, "output")]
-    run_workflow(spark, *paths, segment=_segment(arguments), file_format=arguments.format)
+    run_workflow(spark, *paths, **_job_options(arguments))
 
 
 def report(spark: SparkSession, arguments: Arguments) -> None:
     """Publish the tables of the periodic report, and print it as Markdown."""
     paths = [getattr(arguments, name) for name in (*_ALL_INPUTS, "output")]
-    options = {"segment": _segment(arguments), "file_format": arguments.format}
-    print(render_report(publish_report(spark, *paths, **options)))
+    print(render_report(publish_report(spark, *paths, **_job_options(arguments))))
 
 
 def validate(spark: SparkSession, arguments: Arguments) -> None:
@@ -127,9 +122,12 @@ def stream(spark: SparkSession, arguments: Arguments) -> None:
 def watch(spark: SparkSession, arguments: Arguments) -> None:
     """Keep monthly totals current from a folder of arriving sales CSV files."""
     require_paths(spark, folder=arguments.folder)
-    rows = arrivals.read_csv_arrivals(spark, arguments.folder, arguments.header.split(","))
-    results = ResultFolder(spark, arguments.output)
-    totals.keep_monthly_totals(rows, results, arguments.every).awaitTermination()
+    totals.keep_monthly_totals(
+        arrivals.watch_folder(spark, arguments.folder),
+        ResultFolder(spark, arguments.output),
+        arguments.every,
+        multiline=arguments.multiline,
+    ).awaitTermination()
 
 
 def show(spark: SparkSession, arguments: Arguments) -> None:
@@ -157,6 +155,13 @@ def _parser() -> argparse.ArgumentParser:
                 default="csv",
                 help="of sales, stores and holidays (default: csv); the feed is always Parquet",
             )
+        if {"sales", "folder"}.intersection((*paths, *optional)):
+            command.add_argument(
+                "--multiline",
+                action=argparse.BooleanOptionalAction,
+                help="whether fields of the sales CSV hold line breaks; saying so saves a pass,"
+                " but all files must then have the same header",
+            )
         return command
 
     for command in (add(workflow, *_ALL_INPUTS), add(report, *_ALL_INPUTS)):
@@ -181,7 +186,6 @@ def _parser() -> argparse.ArgumentParser:
 
     on_feed, on_files = add(stream, "feed", optional=_ALL_INPUTS), add(watch, "folder")
     on_feed.add_argument("job", choices=FEED_JOBS)
-    on_files.add_argument("--header", default=",".join(arrivals.CSV_HEADER), help="of every file")
     for command in (on_feed, on_files):
         command.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'")
 
@@ -197,7 +201,18 @@ def _read(spark: SparkSession, arguments: Arguments, *names: str) -> list[DataFr
         if path is None:
             raise ValueError(f"this job needs --{name}")
     require_paths(spark, **paths)
-    return [_READERS[name](spark, path, arguments.format) for name, path in paths.items()]
+    readers = {
+        "sales": partial(inputs.read_sales, multiline=arguments.multiline),
+        "stores": inputs.read_stores,
+        "holidays": inputs.read_holidays,
+        "feed": lambda spark, path, file_format: spark.read.parquet(path),
+    }
+    return [readers[name](spark, path, arguments.format) for name, path in paths.items()]
+
+
+def _job_options(arguments: Arguments) -> dict:
+    reading = {"file_format": arguments.format, "multiline": arguments.multiline}
+    return {"segment": _segment(arguments), **reading}
 
 
 def _segment(arguments: Arguments) -> Segment:

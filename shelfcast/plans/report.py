@@ -35,12 +35,13 @@ def publish_report(
     *,
     segment: Segment = FEATURED_SEGMENT,
     file_format: str = "parquet",
+    multiline: bool | None = None,
 ) -> Version:
     """Write every table of the report. They replace an earlier report together, in one step."""
     sales, stores, holidays = read_inputs(
-        spark, sales_path, stores_path, holidays_path, file_format
+        spark, sales_path, stores_path, holidays_path, file_format, multiline
     )
-    validation = validate_sales(analytic_table(sales, stores, holidays))
+    validation = validate_sales(analytic_table(sales, None, holidays), stores)
     results = ResultFolder(spark, output_folder)
     with results.update() as draft:
         run_together(
@@ -80,7 +81,7 @@ def render_report(report: Version) -> str:
 def _write_analyses(sales: DataFrame, stores: DataFrame, segment: Segment, draft: Draft) -> None:
     """Clean the sales once, and write all tables that describe the clean days."""
     clean = work_table(clean_days(sales), "clean-days")
-    summary = management_summary(clean, stores, repair=False)
+    summary = management_summary(clean, stores)
     forecast = forecast_sales(clean, **REPORT_FORECAST, repair=False)
     featured = SegmentAnalysis(segment.select(join_stores(clean, stores)), within=())
     run_together(

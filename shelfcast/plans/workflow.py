@@ -70,6 +70,7 @@ def run_workflow(
     *,
     segment: Segment = FEATURED_SEGMENT,
     file_format: str = "csv",
+    multiline: bool | None = None,
     show: Callable[[str], None] = print,
 ) -> WorkflowRun:
     """Load, validate, clean, analyze and forecast, and publish all ten tables in one step.
@@ -78,16 +79,16 @@ def run_workflow(
     that is stopped publishes nothing, and can simply be started again.
     """
     sales, stores, holidays = read_inputs(
-        spark, sales_path, stores_path, holidays_path, file_format
+        spark, sales_path, stores_path, holidays_path, file_format, multiline
     )
     results = ResultFolder(spark, output_folder)
     with results.update() as draft:
-        validation = validate_sales(analytic_table(sales, stores, holidays))
-        draft.replace("validate_sales", validation.summary)
-        draft.replace("clean_sales_daily", clean_sales(sales, stores=stores, holidays=holidays))
+        loaded = analytic_table(sales, stores, holidays)
+        draft.replace("validate_sales", validate_sales(loaded).summary)
+        draft.replace("clean_sales_daily", clean_sales(loaded))
 
         clean = draft.read("clean_sales_daily")
-        summary = management_summary(clean, stores, repair=False)
+        summary = management_summary(clean, stores)
         forecast = forecast_sales(clean, methods=[ARIMA])
         run_together(
             spark,

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.session import new_work_folder
 from shelfcast.sources.parquet import read_tables, table_path
 from shelfcast.sources.results import ResultFolder
-from shelfcast.streaming import ingest, metrics, quality, totals
+from shelfcast.streaming import ingest, metrics, quality, totals, tracking
 from shelfcast.streaming.arrivals import read_feed
 
 
@@ -53,6 +53,12 @@ def stream_series_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain(spark, data_dir, metrics.SERIES_METRICS, job, "daily_sales")
 
 
+def stream_forecast_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' forecast errors per method, on the days that the feed has reported."""
+    job = tracking.keep_forecast_errors
+    return _drain(spark, data_dir, tracking.FORECAST_ERRORS, job, "daily_sales")
+
+
 def _drain(
     spark: SparkSession,
     data_dir: str,

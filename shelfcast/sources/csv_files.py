@@ -2,13 +2,11 @@
 
 Every field is read as text and typed afterwards, so a bad value becomes null and never costs its
 row. Columns are found by header name, and the files of one input may order them differently.
+Quoted line breaks survive, and an unclosed quote spoils no record but its own.
 """
 
 import csv
-import re
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +17,9 @@ from shelfcast.functions.parsing import PADDING
 from shelfcast.operators.coercion import SALES_TYPES, coerce, trim_fields
 from shelfcast.operators.joins import analytic_table, rename_holiday_columns, stack
 from shelfcast.schema import SALES_COLUMNS, require_columns
-from shelfcast.sources.files import Files
+from shelfcast.session import work_table
+from shelfcast.sources.csv_lines import file_layouts, whole_records
+from shelfcast.sources.files import Files, literal_path
 
 STORE_TYPES = {
     "store_nbr": "bigint",
@@ -40,8 +40,6 @@ HOLIDAY_TYPES = {
 # RFC 4180: a quote inside a field is doubled, and a backslash is ordinary text.
 DIALECT = {"header": True, "quote": '"', "escape": '"'}
 
-_HEADER_READERS = 32
-
 
 def load_sales(
     spark: SparkSession,
@@ -75,11 +73,12 @@ def require_paths(spark: SparkSession, **paths: str) -> None:
 def read_sales_csv(spark: SparkSession, path: str, *, multiline: bool | None = None) -> DataFrame:
     """Read sales from a file, folder or glob. Extra columns are kept as text.
 
-    Spark can share a file between tasks only if no field holds a line break. By default a quick
-    pass over the text finds out; set ``multiline`` to skip that pass when the answer is known.
+    By default a first pass finds each file's header and whether any of its fields holds a line
+    break. Setting ``multiline`` skips that pass: all files must then have the same header, and are
+    read by Spark's own parser in that mode.
     """
     require_paths(spark, sales=path)
-    return type_sales_fields(read_fields(spark, path, SALES_COLUMNS, multiline=multiline))
+    return type_sales_fields(_read_input(spark, path, SALES_COLUMNS, multiline))
 
 
 def type_sales_fields(fields: DataFrame) -> DataFrame:
@@ -90,7 +89,7 @@ def type_sales_fields(fields: DataFrame) -> DataFrame:
 def read_stores_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the store list."""
     require_paths(spark, stores=path)
-    fields = read_fields(spark, path, STORE_TYPES).select(*STORE_TYPES)
+    fields = _read_input(spark, path, STORE_TYPES).select(*STORE_TYPES)
     return coerce(trim_fields(fields), STORE_TYPES)
 
 
@@ -100,35 +99,46 @@ def read_holidays_csv(spark: SparkSession, path: str) -> DataFrame:
     File order decides which holiday labels a date, so the calendar must be a single file.
     """
     require_paths(spark, holidays=path)
-    fields = read_fields(spark, path, HOLIDAY_TYPES, multiline=True).select(*HOLIDAY_TYPES)
+    fields = _read_input(spark, path, HOLIDAY_TYPES).select(*HOLIDAY_TYPES)
     if len(fields.inputFiles()) > 1:
         raise ValueError(f"the holiday calendar must be a single file: {path}")
     holidays = rename_holiday_columns(coerce(trim_fields(fields), HOLIDAY_TYPES))
-    return holidays.select((F.monotonically_increasing_id() + 1).alias("holiday_seq"), "*")
+    position = (F.monotonically_increasing_id() + 1).alias("holiday_seq")
+    return work_table(holidays.coalesce(1).select(position, "*"), "holidays")
 
 
 def read_fields(
-    spark: SparkSession, path: str, required: Iterable[str], *, multiline: bool | None = None
-) -> DataFrame:
+    spark: SparkSession,
+    paths: Sequence[str],
+    required: Sequence[str],
+    *,
+    multiline: bool | None = None,
+) -> list[DataFrame]:
     """Read headed CSV files as untrimmed text, failing if a file lacks a required column.
 
     Spark binds CSV columns by position, so each distinct header gets a scan of its own.
     """
-    lines = spark.read.text(path)
-    layouts = _files_by_header(Files(spark, path), lines.inputFiles())
-    if not layouts:
-        raise ValueError(f"no CSV file with a header in {path}")
-    for header, files in layouts.items():
-        require_columns(header, required, source=files[0])
-    if multiline is None:
-        multiline = _has_open_quotes(lines)
-    scans = [
-        spark.read.options(**DIALECT, multiLine=multiline)
-        .schema(text_schema(header))
-        .csv(path if len(layouts) == 1 else [_escape_glob(file) for file in files])
-        for header, files in layouts.items()
-    ]
-    return stack(*scans)
+    if multiline is not None:
+        alike = spark.read.csv([*paths], **DIALECT, multiLine=multiline, enforceSchema=False)
+        header = [name.strip(PADDING) for name in alike.columns]
+        require_columns(header or required, required, source=paths[0])
+        return [alike.toDF(*header)] if header else []
+
+    scans = []
+    layouts = file_layouts(spark.read.text([*paths]), required).collect()
+    for layout in sorted(layouts, key=lambda layout: layout.files[0]):
+        first, files = unquote(layout.files[0]), [literal_path(unquote(f)) for f in layout.files]
+        header = _column_names(layout.header or Files(spark, first).first_line(first) or "")
+        require_columns(header, required, source=first)
+        schema = text_schema(header)
+        if layout.multiline:
+            records = whole_records(spark.read.text(files), len(header))
+            fields = F.from_csv("value", schema.toDDL(), DIALECT)
+            scans.append(records.select(fields.alias("fields")).select("fields.*"))
+        else:
+            reader = spark.read.options(**DIALECT).schema(schema)
+            scans.append(reader.csv([*paths] if len(layouts) == 1 else files))
+    return scans
 
 
 def text_schema(header: Sequence[str]) -> StructType:
@@ -136,28 +146,15 @@ def text_schema(header: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in header])
 
 
-def _files_by_header(storage: Files, uris: Iterable[str]) -> dict[tuple[str, ...], list[str]]:
-    """Group files by their column names, reading only the first line of each."""
-    files = sorted(unquote(uri) for uri in uris)
-    layouts = defaultdict(list)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for file, line in zip(files, pool.map(storage.first_line, files)):
-            if line is not None:
-                layouts[_column_names(line)].append(file)
-    return layouts
+def _read_input(
+    spark: SparkSession, path: str, required: Iterable[str], multiline: bool | None = None
+) -> DataFrame:
+    scans = read_fields(spark, [path], [*required], multiline=multiline)
+    if not scans:
+        raise ValueError(f"no CSV file with a header in {path}")
+    return stack(*scans)
 
 
 def _column_names(header_line: str) -> tuple[str, ...]:
     names = next(csv.reader([header_line.removeprefix("\N{BYTE ORDER MARK}")]))
     return tuple(name.strip(PADDING) or f"_c{place}" for place, name in enumerate(names))
-
-
-def _has_open_quotes(lines: DataFrame) -> bool:
-    """Whether some line ends inside a quoted field."""
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return lines.where(line.contains('"') & (quotes % 2 == 1)).count() > 0
-
-
-def _escape_glob(file: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", file)

@@ -1,11 +1,17 @@
 """Small file operations through Hadoop, so that they work on any storage that Spark can read."""
 
+import re
 import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path in which Spark's readers see no glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Files:
     """The file system that holds ``location``, with the session's credentials."""
 

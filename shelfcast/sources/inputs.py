@@ -25,19 +25,26 @@ class Inputs(NamedTuple):
 
 
 def read_inputs(
-    spark: SparkSession, sales_path: str, stores_path: str, holidays_path: str, file_format: str
+    spark: SparkSession,
+    sales_path: str,
+    stores_path: str,
+    holidays_path: str,
+    file_format: str,
+    multiline: bool | None = None,
 ) -> Inputs:
     """Read all three inputs, after checking that all of them exist."""
     require_paths(spark, sales=sales_path, stores=stores_path, holidays=holidays_path)
     stores = read_stores(spark, stores_path, file_format)
     holidays = read_holidays(spark, holidays_path, file_format)
-    return Inputs(read_sales(spark, sales_path, file_format), stores, holidays)
+    return Inputs(read_sales(spark, sales_path, file_format, multiline), stores, holidays)
 
 
-def read_sales(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+def read_sales(
+    spark: SparkSession, path: str, file_format: str, multiline: bool | None = None
+) -> DataFrame:
     """Read sales for a job that scans them several times: CSV is parsed once, into Parquet."""
     if _is_csv(file_format):
-        return work_table(read_sales_csv(spark, path), "typed-sales")
+        return work_table(read_sales_csv(spark, path, multiline=multiline), "typed-sales")
     return normalize_types(spark.read.parquet(path))
 
 

@@ -4,17 +4,17 @@ Overwriting Parquet in place shows readers half a table, and loses the old one i
 So every write goes to a new subfolder, and a small numbered JSON file then says which subfolders
 are current::
 
-    <folder>/<table>/<write id>/[_month=2017-08/]part-*.parquet
+    <folder>/<table>/<tier>-<write id>/[_month=2017-08/]part-*.parquet
     <folder>/_versions/0000000007.json
 
-Large tables are split by month, so that an update rewrites only the months it touches. Nothing is
-ever deleted; ``ResultFolder.unused`` lists what a retention job may expire. One job at a time may
-write to a folder.
+An update writes only the rows that it brings. Large tables are split by month, and a month's parts
+are compacted once there are many of them. Nothing is ever deleted; ``ResultFolder.unused`` lists
+what a retention job may expire. One job at a time may write to a folder.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -27,6 +27,9 @@ from shelfcast.sources.files import Files
 
 _MONTH_COLUMN = "_month"
 _WHOLE_TABLE = "all"
+# So many parts of one tier become one of the next. A row is thus rewritten once per eightfold
+# growth of its month, and a month has fewer than eight parts per tier.
+PARTS_PER_TIER = 8
 
 
 def month_label(date_column: str) -> Column:
@@ -51,6 +54,10 @@ class Version:
         """The names of the tables."""
         return sorted(self.tables)
 
+    def months(self, name: str) -> list[str]:
+        """The months in which a table has rows."""
+        return sorted(self.tables[name]["months"])
+
     def paths(self, name: str, months: Collection[str] | None = None) -> list[str]:
         """The Parquet folders that hold a table, or the given months of it."""
         if name not in self:
@@ -63,8 +70,12 @@ class Version:
         ]
 
     def read(self, name: str, months: Collection[str] | None = None) -> DataFrame:
-        """Read a table, or the given months of it."""
-        paths = self.paths(name, months)
+        """Read a table, or the given months of it. A merged table gives one row per key."""
+        parts = self._scan(name, self.paths(name, months))
+        scattered = any(len(own) > 1 for own in self.tables[name]["months"].values())
+        return _combined(parts, self.tables[name].get("merge")) if scattered else parts
+
+    def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self.tables[name]["schema"])
         return self.spark.read.schema(schema).parquet(*paths)
 
@@ -94,38 +105,65 @@ class Draft(Version):
         month_of: str | None = None,
         *,
         replacing: Collection[str] = (),
-    ) -> list[str]:
-        """Add ``rows`` in place of the months ``replacing``; return the months that got rows."""
-        written = self._write(name, rows, month_of)
-        kept = {m: parts for m, parts in self._months(name).items() if m not in replacing}
-        grown = {month: kept.get(month, []) + parts for month, parts in written.items()}
-        self._record(name, rows, kept | grown)
-        return list(written)
+    ) -> None:
+        """Add ``rows``, in place of the months ``replacing``."""
+        self._extend(name, rows, month_of, replacing, merge=None)
 
     def merge(
         self,
         name: str,
         rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str],
         month_of: str | None = None,
-    ) -> list[str]:
-        """Update known keys and insert new ones; return the months that changed.
+        **extremes: str,
+    ) -> Version:
+        """Add ``rows`` to those of equal ``keys``; return a version that holds just this addition.
 
-        ``combine`` reduces rows to one per key. It is applied to ``rows``, and again wherever
-        they meet stored rows, so it must accept its own output.
+        Columns are summed, except that those in ``extremes`` keep their ``"min"`` or ``"max"``.
+        Stored rows are not rewritten: they meet the new ones when they are read or compacted.
         """
-        stored = self._months(name)
-        changed = self.append(name, combine(rows), month_of)
-        overlap = [month for month in changed if month in stored]
-        if overlap:
-            self.append(name, combine(self.read(name, overlap)), month_of, replacing=overlap)
-        return changed
-
-    def _write(self, name: str, rows: DataFrame, month_of: str | None) -> dict[str, list[str]]:
-        write_id = uuid.uuid4().hex
+        merge = {"keys": list(keys), "extremes": extremes}
+        months = self._extend(name, _combined(rows, merge), month_of, (), merge)
+        return Version(self.spark, self.folder, {name: self.tables[name] | {"months": months}})
+
+    def _extend(
+        self,
+        name: str,
+        rows: DataFrame,
+        month_of: str | None,
+        replacing: Collection[str],
+        merge: dict | None,
+    ) -> dict[str, list[str]]:
+        written = self._write(name, rows, month_of)
+        stored = self.tables[name]["months"] if name in self else {}
+        kept = {month: parts for month, parts in stored.items() if month not in replacing}
+        grown = {month: kept.get(month, []) + parts for month, parts in written.items()}
+        self._record(name, rows, kept | grown, merge)
+        self._compact(name, month_of, tier=0)
+        return written
+
+    def _compact(self, name: str, month_of: str | None, tier: int) -> None:
+        months, merge, due = dict(self.tables[name]["months"]), self.tables[name]["merge"], []
+        for month, parts in months.items():
+            peers = [part for part in parts if part.startswith(f"{tier}-")]
+            if len(peers) >= PARTS_PER_TIER:
+                months[month] = [part for part in parts if part not in peers]
+                due += [f"{self.folder}/{name}/{part}" for part in peers]
+        if not due:
+            return
+        rows = _combined(self._scan(name, due), merge)
+        for month, parts in self._write(name, rows, month_of, tier + 1).items():
+            months[month] += parts
+        self._record(name, rows, months, merge)
+        self._compact(name, month_of, tier + 1)
+
+    def _write(
+        self, name: str, rows: DataFrame, month_of: str | None, tier: int = 0
+    ) -> dict[str, list[str]]:
+        write_id = f"{tier}-{uuid.uuid4().hex}"
         target = f"{self.folder}/{name}/{write_id}"
         if month_of is None:
-            rows.write.parquet(target)
+            (rows.hint("rebalance") if tier else rows).write.parquet(target)
             return {_WHOLE_TABLE: [write_id]}
         # Rebalancing gathers small months into few files and spreads large ones over many tasks.
         labelled = rows.withColumn(_MONTH_COLUMN, month_label(month_of))
@@ -136,11 +174,10 @@ class Draft(Version):
             if child.startswith(f"{_MONTH_COLUMN}=")
         }
 
-    def _months(self, name: str) -> dict[str, list[str]]:
-        return self.tables[name]["months"] if name in self else {}
-
-    def _record(self, name: str, rows: DataFrame, months: dict[str, list[str]]) -> None:
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "months": months}
+    def _record(
+        self, name: str, rows: DataFrame, months: dict[str, list[str]], merge: dict | None = None
+    ) -> None:
+        self.tables[name] = {"schema": rows.schema.jsonValue(), "months": months, "merge": merge}
 
 
 class ResultFolder:
@@ -218,3 +255,14 @@ class ResultFolder:
 
     def _version_file(self, number: int) -> str:
         return f"{self.folder}/_versions/{number:010d}.json"
+
+
+def _combined(rows: DataFrame, merge: dict | None) -> DataFrame:
+    if merge is None:
+        return rows
+    values = [
+        F.call_function(merge["extremes"].get(name, "sum"), F.col(name)).alias(name)
+        for name in rows.columns
+        if name not in merge["keys"]
+    ]
+    return rows.groupBy(*merge["keys"]).agg(*values)

@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from shelfcast.functions import named
+from shelfcast.operators.joins import stack
 from shelfcast.schema import SALES_COLUMNS, require_columns
-from shelfcast.sources.csv_files import DIALECT, text_schema, type_sales_fields
+from shelfcast.sources.csv_files import read_fields, text_schema, type_sales_fields
+from shelfcast.sources.files import literal_path
 from shelfcast.sources.parquet import TABLE_SCHEMAS
 
 FILES_PER_BATCH = 1_000
-CSV_HEADER = ("row_id", *SALES_COLUMNS, "note")
+KEPT_EXTRAS = ("row_id", "note")
 
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -24,38 +26,39 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_B
     )
 
 
-def read_csv_arrivals(
-    spark: SparkSession,
-    folder: str,
-    header: Sequence[str] = CSV_HEADER,
-    files_per_batch: int = FILES_PER_BATCH,
-    *,
-    multiline: bool = True,
+def watch_folder(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream the typed rows of the sales CSV files that appear in a folder, each file once.
-
-    A file whose header is not ``header`` stops the stream, rather than have its columns mixed up.
-    Turn ``multiline`` off to share large files between tasks, if no field holds a line break.
-    """
-    require_columns(header, SALES_COLUMNS, source="header")
-    fields = (
-        spark.readStream.schema(text_schema(header))
-        .options(**DIALECT, multiLine=multiline, enforceSchema=False)
+    """Stream the ``path`` of each file that appears in a folder, once. No content is read."""
+    return (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("maxFilesPerTrigger", files_per_batch)
-        .csv(folder)
+        .load(folder)
+        .select("path")
     )
-    return type_sales_fields(fields)
+
+
+def read_arrived_files(
+    arrived: DataFrame, extras: Sequence[str] = KEPT_EXTRAS, *, multiline: bool | None = None
+) -> DataFrame:
+    """The typed sales of one micro-batch of ``watch_folder``, read as by ``read_sales_csv``.
+
+    Every batch has the sales columns and the ``extras``, which are null where a file lacks them.
+    """
+    spark, columns = arrived.sparkSession, (*SALES_COLUMNS, *extras)
+    # A micro-batch names at most ``files_per_batch`` files.
+    files = [literal_path(row.path) for row in arrived.collect()]
+    scans = read_fields(spark, files, SALES_COLUMNS, multiline=multiline)
+    fields = stack(spark.createDataFrame([], text_schema(columns)).limit(0), *scans)
+    return type_sales_fields(fields.select(*map(named, columns)))
 
 
 def first_arrivals(feed: DataFrame) -> DataFrame:
-    """Pass each message on once, in the micro-batch that first brings it. Needs update mode.
+    """Pass each message on once, in the micro-batch that first brings it.
 
-    A streaming ``dropDuplicates`` would shuffle every copy of a message to one task. As an
-    aggregation, copies are merged where they are read. There is no watermark, since a message may
-    arrive or be resent however late; the state grows by a row per message, on disk in RocksDB.
+    There is no watermark, since a message may arrive or be resent however late. The state holds
+    nothing but the ids, on disk in RocksDB.
     """
     require_columns(feed.columns, ("message_id", "sent_at", *SALES_COLUMNS), source="feed")
-    # In a stream the current timestamp is that of the micro-batch, and the same on a replay.
-    sightings = feed.withColumn("seen", F.current_timestamp()).groupBy(*feed.columns)
-    is_new = F.min("seen") == F.max("seen")
-    return sightings.agg(is_new.alias("is_new")).where("is_new").drop("is_new")
+    return feed.dropDuplicates(["message_id"])

@@ -2,7 +2,8 @@
 
 A late row can lower a maximum or remove a peak, so the metrics cannot be kept by addition. Instead
 each month of a series is stored as a summary that can be joined to its neighbours. A micro-batch
-reads the days of the months it changes, and only the summaries of all others.
+reads the days of the months it changes, and only the summaries of all others. It writes the days
+that it brings, the summaries that they change, and the table of one row per series.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,11 +18,13 @@ from shelfcast.operators.metrics import METRIC_WINDOW
 from shelfcast.schema import SERIES
 from shelfcast.sources.results import Draft, ResultFolder
 from shelfcast.streaming.arrivals import first_arrivals
-from shelfcast.streaming.sink import read_twice, start_updates
+from shelfcast.streaming.sink import start_updates
 
 SERIES_METRICS = "series_metrics"
 
+_DAILY_SALES = "series_days"
 _MONTHS = "series_months"
+_MONTH_KEY = (*SERIES, "month")
 _DAYS = tuple(f"day_{day}" for day in range(1, 32))
 
 
@@ -38,17 +41,16 @@ def keep_series_metrics(
             first_draft.replace(SERIES_METRICS, _join_months(first_draft.read(_MONTHS)))
 
     def update(messages: DataFrame, draft: Draft) -> None:
-        with read_twice(messages):
-            _merge_bookings(messages, draft)
-            affected = messages.select(*SERIES).distinct()
-            months = join_null_safe(draft.read(_MONTHS), affected, SERIES, "left_semi")
-            metrics = replace_series(draft.read(SERIES_METRICS), affected, _join_months(months))
-            draft.replace(SERIES_METRICS, metrics)
+        affected = _merge_bookings(messages, draft)
+        months = join_null_safe(draft.read(_MONTHS), affected, SERIES, "left_semi")
+        metrics = replace_series(draft.read(SERIES_METRICS), affected, _join_months(months))
+        draft.replace(SERIES_METRICS, metrics)
 
     return start_updates(first_arrivals(dated(feed)), results, update, every)
 
 
-def _merge_bookings(bookings: DataFrame, draft: Draft) -> None:
+def _merge_bookings(bookings: DataFrame, draft: Draft) -> DataFrame:
+    """Add bookings to the stored days, summarize their months anew, and return those months."""
     amounts = bookings.select(
         *SERIES,
         month_start("date").alias("month"),
@@ -57,11 +59,19 @@ def _merge_bookings(bookings: DataFrame, draft: Draft) -> None:
     )
     day, sales = F.col("day"), F.col("sales")
     by_day = [F.when(day == number, sales).alias(name) for number, name in enumerate(_DAYS, 1)]
-    draft.merge(_MONTHS, amounts.select(*SERIES, "month", *by_day), _summarize_months, "month")
+    days = amounts.select(*_MONTH_KEY, F.lit(1).alias("n_rows"), *by_day)
+    added = draft.merge(_DAILY_SALES, days, _MONTH_KEY, "month")
+    changed = added.read(_DAILY_SALES).select(*_MONTH_KEY)
+    stored = draft.read(_DAILY_SALES, added.months(_DAILY_SALES))
+    summaries = _summarize_months(join_null_safe(stored, changed, _MONTH_KEY, "left_semi"))
+    # A summary starts with its number of rows, so the largest is the latest.
+    summary = F.struct(*summaries.drop(*_MONTH_KEY).columns).alias("summary")
+    draft.merge(_MONTHS, summaries.select(*_MONTH_KEY, summary), _MONTH_KEY, summary="max")
+    return changed
 
 
 def _summarize_months(rows: DataFrame) -> DataFrame:
-    """Sum each day's column per series and month, and describe the days from first to last booked.
+    """Describe the days of each series and month, from the first to the last that is booked.
 
     Whether those two end days are peaks depends on the neighbouring months. ``opens_high`` and
     ``closes_high`` record what is known here: that they beat their neighbour within the month.
@@ -69,11 +79,7 @@ def _summarize_months(rows: DataFrame) -> DataFrame:
     booked = F.array_compact(
         F.transform(F.array(*_DAYS), lambda sales, offset: F.when(sales.isNotNull(), offset))
     )
-    months = (
-        rows.groupBy(*SERIES, "month")
-        .agg(*(F.sum(name).alias(name) for name in _DAYS))
-        .withColumns({"first": F.array_min(booked), "last": F.array_max(booked)})
-    )
+    months = rows.withColumns({"first": F.array_min(booked), "last": F.array_max(booked)})
     first, last, days = F.col("first"), F.col("last"), F.col("days")
     span = F.transform(F.slice(F.array(*_DAYS), first + 1, last - first + 1), or_zero)
 
@@ -83,9 +89,8 @@ def _summarize_months(rows: DataFrame) -> DataFrame:
     start, end = F.lit(0), last - first
     inner_peaks = F.filter(days, lambda _, place: beats(place, place - 1) & beats(place, place + 1))
     return months.withColumn("days", span).select(
-        *SERIES,
-        "month",
-        *_DAYS,
+        *_MONTH_KEY,
+        "n_rows",
         F.date_add("month", first).alias("first_date"),
         F.date_add("month", last).alias("last_date"),
         days[start].alias("first_sales"),
@@ -103,7 +108,7 @@ def _join_months(months: DataFrame) -> DataFrame:
     """Combine the month summaries of each series. The days between two of them sold 0."""
     series = Window.partitionBy(*SERIES).orderBy("month")
     whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    neighbours = months.withColumns(
+    neighbours = months.select(*_MONTH_KEY, "summary.*").withColumns(
         {
             "gap_before": F.datediff("first_date", F.lag("last_date").over(series)) - 1,
             "gap_after": F.datediff(F.lead("first_date").over(series), "last_date") - 1,

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.operators.coverage import bookings_per_week, series_with_gaps, summarize_bookings
 from shelfcast.operators.filters import dated
+from shelfcast.operators.joins import join_null_safe, stack
 from shelfcast.operators.quality import count_problems, invalid_rows, problem_tallies
 from shelfcast.schema import SALES_COLUMNS, SERIES
 from shelfcast.sources.results import Draft, ResultFolder
 from shelfcast.streaming.arrivals import first_arrivals
-from shelfcast.streaming.sink import read_twice, start_updates, summed_by
+from shelfcast.streaming.sink import read_twice, start_updates
 
 VALIDATION = "validation"
 FINDINGS = "findings"
@@ -56,24 +57,20 @@ def keep_date_gaps(
 def _update_coverage(weeks: DataFrame, draft: Draft) -> DataFrame:
     """Merge new booking counts into the stored ones, and return the coverage of every series.
 
-    Only the changed months are read: a series' counts gain what those months hold now, and lose
-    what they held before.
+    Only the changed weeks are summarized again: a series' counts gain what those weeks hold now,
+    and lose what they held before.
     """
-    months = draft.merge(_BOOKINGS, weeks, summed_by(*SERIES, "week"), month_of="week")
-    coverage = summarize_bookings(draft.read(_BOOKINGS, months))
-    if _COVERAGE in draft:
-        counts = [name for name, data_type in coverage.drop(*SERIES).dtypes if data_type != "date"]
-        before = summarize_bookings(draft.published.read(_BOOKINGS, months))
-        coverage = (
-            draft.read(_COVERAGE)
-            .unionByName(coverage)
-            .unionByName(before.withColumns({name: -F.col(name) for name in counts}))
-            .groupBy(*SERIES)
-            .agg(
-                F.min("first_date").alias("first_date"),
-                F.max("last_date").alias("last_date"),
-                *(F.sum(name).alias(name) for name in counts),
-            )
-        )
-    draft.replace(_COVERAGE, coverage)
+    keys = [*SERIES, "week"]
+    added = draft.merge(_BOOKINGS, weeks, keys, month_of="week")
+    new_weeks = added.read(_BOOKINGS)
+    change = summarize_bookings(new_weeks)
+    if _BOOKINGS in draft.published:
+        stored = draft.published.read(_BOOKINGS, added.months(_BOOKINGS))
+        old_weeks = join_null_safe(stored, new_weeks, keys, "left_semi")
+        sums = (F.sum(name).alias(name) for name in weeks.columns if name not in keys)
+        after = summarize_bookings(stack(old_weeks, new_weeks).groupBy(*keys).agg(*sums))
+        counts = [name for name, data_type in after.drop(*SERIES).dtypes if data_type != "date"]
+        undone = summarize_bookings(old_weeks).withColumns({name: -F.col(name) for name in counts})
+        change = stack(after, undone)
+    draft.merge(_COVERAGE, change, SERIES, first_date="min", last_date="max")
     return draft.read(_COVERAGE)

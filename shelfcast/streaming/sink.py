@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.session import set_defaults
@@ -41,8 +40,7 @@ def start_updates(
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(apply)
+        stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", results.stream_progress())
         .trigger(**trigger)
     )
@@ -64,13 +62,3 @@ def read_twice(batch: DataFrame) -> Iterator[None]:
         yield
     finally:
         batch.unpersist()
-
-
-def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
-    """A ``combine`` step for ``Draft.merge`` that adds up every column but the keys."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        amounts = [name for name in rows.columns if name not in keys]
-        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
-
-    return combine

@@ -3,6 +3,8 @@
 Totals go by the date of sale, so a late row revises a past period. No missing day is added.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,8 +16,8 @@ from shelfcast.operators.rankings import store_ranking
 from shelfcast.operators.trends import sales_trends
 from shelfcast.schema import MEASURES, SERIES
 from shelfcast.sources.results import Draft, ResultFolder
-from shelfcast.streaming.arrivals import first_arrivals
-from shelfcast.streaming.sink import read_twice, start_updates, summed_by
+from shelfcast.streaming.arrivals import KEPT_EXTRAS, first_arrivals, read_arrived_files
+from shelfcast.streaming.sink import read_twice, start_updates
 
 DAILY_TOTALS = "daily_totals"
 WEEKLY_TOTALS = "weekly_totals"
@@ -35,7 +37,7 @@ def keep_daily_totals(
 
     def update(messages: DataFrame, draft: Draft) -> None:
         pieces = messages.select(*SERIES, "date", *_measures(), F.lit(1).alias("n_messages"))
-        draft.merge(DAILY_TOTALS, pieces, summed_by(*SERIES, "date"), month_of="date")
+        draft.merge(DAILY_TOTALS, pieces, [*SERIES, "date"], month_of="date")
 
     return start_updates(first_arrivals(dated(feed)), results, update, every)
 
@@ -50,28 +52,35 @@ def keep_weekly_totals(
         late = week_start(F.col("sent_at").cast("date")) > week
         late_sales = or_zero(F.when(late, F.col("sales"))).alias("late_sales")
         pieces = messages.select(week.alias("date"), *SERIES, *_measures(), late_sales)
-        draft.merge(WEEKLY_TOTALS, pieces, summed_by("date", *SERIES), month_of="date")
+        draft.merge(WEEKLY_TOTALS, pieces, ["date", *SERIES], month_of="date")
 
     return start_updates(first_arrivals(dated(feed)), results, update, every)
 
 
 def keep_monthly_totals(
-    rows: DataFrame, results: ResultFolder, every: str | None = None
+    files: DataFrame,
+    results: ResultFolder,
+    every: str | None = None,
+    *,
+    extras: Sequence[str] = KEPT_EXTRAS,
+    multiline: bool | None = None,
 ) -> StreamingQuery:
-    """Keep ``monthly_totals`` of a stream of sales rows, and set ``undated_rows`` aside.
+    """Keep ``monthly_totals`` of a stream of sales CSV files, and set ``undated_rows`` aside.
 
-    These rows have no message id, so every one of them counts, repeated or not.
+    These rows have no message id, so every one of them counts, repeated or not. See
+    ``read_arrived_files`` for ``extras`` and ``multiline``.
     """
 
-    def update(batch: DataFrame, draft: Draft) -> None:
+    def update(arrived: DataFrame, draft: Draft) -> None:
+        batch = read_arrived_files(arrived, extras, multiline=multiline)
         with read_twice(batch):
             pieces = dated(batch).select(
                 month_start("date").alias("date"), *SERIES, *_measures(), F.lit(1).alias("n_rows")
             )
-            draft.merge(MONTHLY_TOTALS, pieces, summed_by("date", *SERIES), month_of="date")
+            draft.merge(MONTHLY_TOTALS, pieces, ["date", *SERIES], month_of="date")
             draft.append(UNDATED_ROWS, batch.where(F.col("date").isNull()))
 
-    return start_updates(rows, results, update, every)
+    return start_updates(files, results, update, every)
 
 
 def keep_category_trend(
@@ -84,8 +93,8 @@ def keep_category_trend(
 
     def update(messages: DataFrame, draft: Draft) -> None:
         pieces = messages.select("family", "date", or_zero("sales").alias("sales"))
-        draft.merge(_CATEGORY_DAYS, pieces, summed_by("family", "date"))
-        draft.replace(CATEGORY_TREND, sales_trends(draft.read(_CATEGORY_DAYS), repair=False))
+        draft.merge(_CATEGORY_DAYS, pieces, ["family", "date"])
+        draft.replace(CATEGORY_TREND, sales_trends(draft.read(_CATEGORY_DAYS)))
 
     return start_updates(first_arrivals(dated(feed)), results, update, every)
 
@@ -101,7 +110,7 @@ def keep_store_ranking(
 
     def update(messages: DataFrame, draft: Draft) -> None:
         pieces = messages.select("store_nbr", or_zero("sales").alias("sales"))
-        draft.merge(_STORE_SALES, pieces, summed_by("store_nbr"))
+        draft.merge(_STORE_SALES, pieces, ["store_nbr"])
         draft.replace(TOP_STORES, store_ranking(draft.read(_STORE_SALES), stores, n))
 
     return start_updates(first_arrivals(dated(feed)), results, update, every)

@@ -9,7 +9,9 @@ import pytest
 from shelfcast import load_sales
 from shelfcast.operators.coercion import normalize_types
 from shelfcast.schema import SALES_COLUMNS
+from shelfcast.sources import csv_files
 from shelfcast.sources.csv_files import read_holidays_csv, read_sales_csv, read_stores_csv
+from shelfcast.sources.files import Files
 from tests.builders import NAN, column, settings, table, tuples
 
 HEADER = "date,store_nbr,family,sales,onpromotion\n"
@@ -71,6 +73,52 @@ def test_text_survives_even_when_files_are_split(spark, tmp_path, extra):
         assert (sales.rdd.getNumPartitions() > 1) == (not extra)
 
 
+def thousand_rows(changed: dict[int, str]) -> str:
+    rows = (f"{n},2017-01-01,1,TEA,{changed.get(n, '1,0,')}" for n in range(1000))
+    return "\n".join([f"row_id,{HEADER.strip()},note", *rows])
+
+
+@pytest.mark.parametrize(
+    ("fields", "read"), [('"12,0,', (None, None)), ('1,0,12" pizza', (1, '12" pizza'))]
+)
+def test_a_stray_quote_costs_no_row_and_keeps_its_file_split(spark, write, fields, read):
+    path = write("sales.csv", thousand_rows({10: fields, 20: '1,0,"a, b"', 30: '1,0,""'}))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        sales = read_sales_csv(spark, path)
+        assert column(sales, "row_id", "row_id") == list(range(1000))
+        assert tuples(sales.where("row_id = 10"), ["sales", "note"]) == [read]
+        assert sales.rdd.getNumPartitions() > 5
+
+
+def test_line_breaks_survive_beside_unclosed_quotes(spark, write):
+    changed = {10: '"12,0,', 20: '1,0,"a\n,,,,,,\n""b"""', 30: '"3,0,'}
+    changed |= {40: '1,0,12"', 999: '1,0,"x'}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        sales = read_sales_csv(spark, write("sales.csv", thousand_rows(changed)))
+        assert column(sales, "row_id", "row_id") == list(range(1000))
+        notes = column(sales.dropna(subset="note"), "note", "row_id")
+        assert notes == ['a\n,,,,,,\n"b"', '12"', "x"]
+        assert column(sales.where("sales IS NULL"), "row_id", "row_id") == [10, 30]
+
+
+def test_headers_are_found_without_opening_files_one_by_one(spark, write, tmp_path, monkeypatch):
+    monkeypatch.delattr(Files, "first_line")
+    for n in range(5):
+        write(f"in/{n}.csv", f"\n{HEADER}2017-01-01,{n},TEA,5,0\n")
+    assert read_sales_csv(spark, str(tmp_path / "in")).count() == 5
+
+
+@pytest.mark.parametrize(("multiline", "family"), [(False, "TEA"), (True, "two\nlines")])
+def test_a_known_layout_needs_no_first_pass(spark, write, tmp_path, monkeypatch, multiline, family):
+    monkeypatch.delattr(csv_files, "file_layouts")
+    write("in/a.csv", f'{HEADER}2017-01-01,1,"{family}",5,0\n')
+    assert read_sales_csv(spark, str(tmp_path / "in"), multiline=multiline).first().family == family
+
+    write("in/b.csv", "date,store_nbr,family,onpromotion,sales\n2017-01-01,1,TEA,0,5\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_sales_csv(spark, str(tmp_path / "in"), multiline=multiline).collect()
+
+
 def test_stores(spark, write):
     stores = read_stores_csv(spark, write("stores.csv", STORES))
     assert stores.dtypes[0] == ("store_nbr", "bigint") and stores.dtypes[-1] == ("cluster", "int")

@@ -7,7 +7,7 @@ import pytest
 
 from shelfcast import ResultFolder
 from shelfcast.session import new_work_folder, run_together, shared_folder
-from shelfcast.streaming.sink import summed_by
+from shelfcast.sources import results as storage
 from tests.builders import column, day, table
 from tests.faults import stopped
 
@@ -36,10 +36,12 @@ def test_tables_change_together_or_not_at_all(results, amounts):
     assert column(first.read("a"), "n") == [1]
 
 
-def test_a_merge_rewrites_only_its_months(results, amounts):
+def test_a_merge_rewrites_a_month_only_once_it_has_many_parts(results, amounts, monkeypatch):
+    monkeypatch.setattr(storage, "PARTS_PER_TIER", 3)
+
     def merge(by_day):
         with results.update() as draft:
-            return sorted(draft.merge("t", amounts(by_day), summed_by("date"), month_of="date"))
+            return draft.merge("t", amounts(by_day), ["date"], month_of="date").months("t")
 
     assert merge({1: 1, 40: 2, 41: 3, None: 4}) == ["2017-01", "2017-02", "undated"]
     january = results.current().paths("t", ["2017-01"])
@@ -47,12 +49,28 @@ def test_a_merge_rewrites_only_its_months(results, amounts):
     assert merge({40: 10, 70: 20}) == ["2017-02", "2017-03"]
     assert merge({}) == []
     assert column(results.read("t"), "n") == [1, 12, 3, 20, 4]
+    assert set(february) < set(results.current().paths("t"))
+
+    merge({41: 100})
+    assert column(results.read("t"), "n") == [1, 12, 103, 20, 4]
+    assert len(results.current().paths("t", ["2017-02"])) == 1
     assert results.current().paths("t", ["2017-01"]) == january
     assert set(february) <= set(results.unused())
     for path in results.current().paths("t"):
         assert not path.startswith(tuple(results.unused()))
 
 
+def test_an_appended_table_is_compacted_tier_by_tier(results, amounts, monkeypatch):
+    monkeypatch.setattr(storage, "PARTS_PER_TIER", 2)
+    parts = []
+    for n in range(5):
+        with results.update() as draft:
+            draft.append("t", amounts({1: n}))
+        parts.append(len(results.current().paths("t")))
+    assert parts == [1, 1, 2, 1, 2]
+    assert column(results.read("t"), "n", "n") == [0, 1, 2, 3, 4]
+
+
 def test_nothing_is_deleted_but_unused_folders_are_listed(results, amounts, tmp_path):
     (tmp_path / "notes.txt").write_text("someone else's file")
     (replaced,) = results.publish({"a": amounts({1: 1})}).paths("a")
