@@ -98,11 +98,19 @@ class JaccardJoin:
         return connected_components(_search(tiles, self.percent, PrefixTree.connect, "a", "b"))
 
     def _first_tiles(self, sets: DataFrame) -> DataFrame:
-        """Put each set into two of its groups, and there into one tile, dealt anew each time."""
-        prefix = F.slice("elements", 1, F.size("rests"))
-        group = F.array_min(F.transform(prefix, lambda element: F.xxhash64(element, "attempt")))
+        """Put each set into two of its groups, and there into one tile, dealt anew each time.
+
+        Groups are drawn by weight, and by lots that are the same for all sets.
+        """
+
+        def lot(element: Column, weight: Column) -> Column:
+            drawn = F.xxhash64(element, "attempt")
+            wait = -F.log(F.abs(drawn / 2.0**63)) / weight
+            return F.struct(wait.alias("wait"), drawn.alias("group"))
+
+        prefix = (F.slice(name, 1, F.size("rests")) for name in ("elements", "weights"))
         attempts = sets.withColumn("attempt", F.explode(F.lit([*range(_FIRST_TRIES)])))
-        entries = attempts.withColumn("group", group)
+        entries = attempts.withColumn("group", F.array_min(F.zip_with(*prefix, lot))["group"])
         large = entries.groupBy("group").count().where(F.col("count") > self.tile_sets)
         tile = F.xxhash64("group", _share(self._parts(F.coalesce("count", F.lit(1)))))
         return entries.join(work_table(large, "large-groups"), "group", "left").withColumns(
@@ -126,45 +134,61 @@ class JaccardJoin:
         ).drop("at")
 
     def _open_groups(self, sets: DataFrame) -> DataFrame:
-        """The groups that can link different labels, with the sizes of their ``main`` label."""
-        by_label = self._entries(sets).groupBy("group", "label")
-        labels = by_label.agg(
+        """The entries of groups that can link different labels, the most common being ``main``."""
+        entries = self._entries(sets)
+        labels = entries.groupBy("group", "label").agg(
             F.count("*").alias("n"),
-            F.count_if("storable").alias("n_storable"),
+            F.bool_or("storable").alias("storable"),
             F.min("size").alias("smallest"),
         )
         groups = labels.groupBy("group").agg(
-            F.max(F.struct("n", "n_storable", "label")).alias("main"),
-            F.sum("n").alias("n"),
-            F.sum("n_storable").alias("n_storable"),
+            F.max(F.struct("n", "label"))["label"].alias("main"),
             F.min("smallest").alias("smallest"),
+            ((F.count("*") > 1) & F.bool_or("storable")).alias("can_link"),
         )
-        can_link = (F.col("n") > F.col("main.n")) & (F.col("n_storable") > 0)
-        return work_table(groups.where(can_link), "open-groups")
+        members = entries.join(work_table(groups.where("can_link"), "groups"), "group")
+        hopeful = members.where(self._suffices(F.col("rest"), F.col("smallest")))
+        in_main = (F.col("label") == F.col("main")).alias("in_main")
+        columns = "group", "main", "doc_id", in_main, "start", "storable"
+        return work_table(hopeful.select(*columns), "open-groups")
+
+    def _pooled(self, entries: DataFrame) -> DataFrame:
+        """Make one group of all with the same main label, wherever that moves fewer sets.
 
-    def _tiles(self, sets: DataFrame, groups: DataFrame) -> DataFrame:
+        Many near copies meet in the same hundred groups, and would be sent to each of them.
+        """
+
+        def cost(members: DataFrame) -> DataFrame:
+            moved = F.count("*") * self._parts(F.count_if(~F.col("in_main")))
+            return members.groupBy("main", "group").agg(moved.alias("moved"))
+
+        pool = F.xxhash64("main").alias("group")
+        pooled = entries.groupBy(pool, "main", "doc_id", "in_main").agg(
+            F.min("start").alias("start"), F.bool_or("storable").alias("storable")
+        )
+        savings = cost(entries).union(cost(pooled).withColumn("moved", -F.col("moved")))
+        cheaper = savings.groupBy("main").agg(F.sum("moved").alias("saved")).where("saved > 0")
+        mains = work_table(cheaper.select("main"), "pooled-labels")
+        chosen = pooled.join(mains, "main", "left_semi")
+        return work_table(chosen.unionByName(entries.join(mains, "main", "left_anti")), "pooled")
+
+    def _tiles(self, sets: DataFrame, open_groups: DataFrame) -> DataFrame:
         """Tiles for all pairs of each group, except those within its main label.
 
         In sweep 0 the other labels probe every storable set. In sweep 1 the main label probes
         the storable sets of the others.
         """
-        in_main, storable = F.col("label") == F.col("main.label"), F.col("storable")
-        n, n_storable = F.col("n"), F.col("n_storable")
-        sweeps = [
-            (storable, n_storable, ~in_main, n - F.col("main.n")),
-            (storable & ~in_main, n_storable - F.col("main.n_storable"), in_main, F.col("main.n")),
-        ]
-        seats = []
-        for sweep, (is_stored, n_stored, is_probe, n_probes) in enumerate(sweeps):
-            rows, columns = self._parts(n_stored), self._parts(n_probes)
-            seats.append(_seats(is_stored, sweep, True, _share(rows), columns))
-            seats.append(_seats(is_probe, sweep, False, _share(columns), rows))
-        seated = (
-            self._entries(sets)
-            .join(groups, "group")
-            .where(self._suffices(F.col("rest"), F.col("smallest")))
-            .select("doc_id", "start", F.inline(F.concat(*seats)))
-        )
+        in_main, storable = F.col("in_main"), F.col("storable")
+        sweeps, grids, seats = [(storable, ~in_main), (storable & ~in_main, in_main)], [], []
+        for sweep, (stored, probe) in enumerate(sweeps):
+            rows, columns = F.col(f"rows{sweep}"), F.col(f"columns{sweep}")
+            grids.append(self._parts(F.count_if(stored)).alias(f"rows{sweep}"))
+            grids.append(self._parts(F.count_if(probe)).alias(f"columns{sweep}"))
+            seats.append(_seats(stored, sweep, True, _share(rows), columns))
+            seats.append(_seats(probe, sweep, False, _share(columns), rows))
+        entries = self._pooled(open_groups)
+        sized = entries.join(work_table(entries.groupBy("group").agg(*grids), "grids"), "group")
+        seated = sized.select("doc_id", "start", F.inline(F.concat(*seats)))
         return seated.join(sets, "doc_id").withColumn("probes", ~F.col("stored"))
 
     def _suffices(self, overlap: Column, partner_size: Column) -> Column:

@@ -5,7 +5,7 @@ counted. Shingles that occur in just the same documents are always met together,
 element, whose weight is their number. Shingles and elements are known by 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,9 +23,9 @@ from shelfcast.llm.arrays import (
     sum_by_key,
 )
 from shelfcast.llm.batches import spread, text_slices
-from shelfcast.llm.packets import BLOCK_RECORDS, PACKETS, Buckets
+from shelfcast.llm.packets import BLOCK_RECORDS, PACKETS, Buckets, buckets_for
 from shelfcast.llm.words import word_hashes
-from shelfcast.session import dropping_shuffle_files, shuffle_partitions, work_table
+from shelfcast.session import dropping_shuffle_files, work_table
 
 ELEMENT_COLUMNS = ("frequencies", "elements", "weights")
 _SETS = "doc_id bigint, size bigint, shared bigint, " + ", ".join(
@@ -65,7 +65,7 @@ def shingle_sets(docs: DataFrame, words: int, min_shared_percent: int) -> DataFr
             yield buckets.send(*block)
 
     def merge_shingles(_: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
-        doc_ids, *rest = _elements(*concatenate(parts), hot.value)
+        doc_ids, *rest = _elements(parts, hot.value)
         yield buckets.send(scramble(doc_ids) % buckets.count, doc_ids, *rest)
 
     def assemble(_: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +103,7 @@ def _plan_buckets(texts: DataFrame, words: int) -> tuple[Buckets, np.ndarray]:
     tallies = texts.mapInArrow(tally, "shingle bigint, n bigint")
     sums = work_table(tallies.groupBy("shingle").agg(F.sum("n").alias("n")), "repeats")
     total = sum(row.n for row in sums.where(F.isnull("shingle")).collect())
-    buckets = Buckets(max(shuffle_partitions(texts.sparkSession), -(-total // BLOCK_RECORDS)))
+    buckets = buckets_for(texts.sparkSession, total)
     hot = sums.dropna().where(F.col("n") > _HOT_SHARE * total / buckets.count)
     hottest = hot.orderBy(F.desc("n"), "shingle").limit(_MAX_HOT)
     return buckets, hottest.toArrow()["shingle"].to_numpy()
@@ -122,7 +122,7 @@ def _describe_hot(texts: DataFrame, words: int, shingles: np.ndarray) -> Columns
             for is_hot in [index.get_indexer(postings[1]) >= 0]
         )
         for block in blocks(found, BLOCK_RECORDS):
-            _, *described = _holders(*block)
+            _, *described = _holders([block])
             yield pa.record_batch(described, ["shingle", "frequency", "element"])
 
     tallies = texts.mapInArrow(tally, "shingle bigint, frequency bigint, element bigint")
@@ -131,27 +131,32 @@ def _describe_hot(texts: DataFrame, words: int, shingles: np.ndarray) -> Columns
     return [column.to_numpy() for column in described.columns]
 
 
-def _holders(doc_ids: np.ndarray, shingles: np.ndarray) -> Columns:
+def _holders(postings: Iterable[Columns]) -> Columns:
     """Each shingle's distinct ids in turn; and per shingle itself, their number and their hash."""
-    order = np.lexsort((doc_ids, shingles))
-    doc_ids, shingles = doc_ids[order], shingles[order]
-    once = run_starts(shingles, doc_ids)
-    doc_ids, shingles = doc_ids[once], shingles[once]
+    doc_ids, shingles = concatenate(postings)
+    rows = np.lexsort((doc_ids, shingles))
+    doc_ids, shingles = doc_ids[rows], shingles[rows]
+    rows = run_starts(shingles, doc_ids)
+    doc_ids, shingles = doc_ids[rows], shingles[rows]
     starts = run_starts(shingles)
     frequencies = np.diff(starts, append=len(shingles))
     return doc_ids, shingles[starts], frequencies, np.add.reduceat(scramble(doc_ids), starts)
 
 
-def _elements(doc_ids: np.ndarray, shingles: np.ndarray, hot: Columns) -> Columns:
+def _elements(postings: Iterable[Columns], hot: Columns) -> Columns:
     """One bucket's part of all sets, as id, frequency, element and weight."""
-    doc_ids, shingles, holders, elements = _holders(doc_ids, shingles)
-    frequencies = holders.copy()
+    doc_ids, shingles, holders, elements = _holders(postings)
     place = pd.Index(hot[0]).get_indexer(shingles)
-    is_hot = place >= 0
+    is_shared = (holders > 1) | (place >= 0)
+    in_shared = np.repeat(is_shared, holders)
+    owners, owned = np.unique(doc_ids[~in_shared], return_counts=True)
+    private = owners, np.ones_like(owners), np.zeros_like(owners), owned
+
+    holders, elements, place = holders[is_shared], elements[is_shared], place[is_shared]
+    doc_ids, frequencies, is_hot = doc_ids[in_shared], holders.copy(), place >= 0
     frequencies[is_hot], elements[is_hot] = hot[1][place[is_hot]], hot[2][place[is_hot]]
-    elements[frequencies == 1] = 0
     per_holder = (np.repeat(column, holders) for column in (frequencies, elements))
-    return sum_by_key(doc_ids, *per_holder, np.ones(len(doc_ids), np.int32))
+    return sum_by_key(*concatenate([private, (doc_ids, *per_holder, np.ones_like(doc_ids))]))
 
 
 def _set_rows(
