@@ -2,6 +2,7 @@
 
 from shelfcast.forecasting.fitting import ADDITIVE, ARIMA
 from shelfcast.forecasting.forecast import SeriesTooShortError, forecast_sales
+from shelfcast.forecasting.planning import forecast_from_models
 from shelfcast.operators.cleaning import clean_sales
 from shelfcast.operators.joins import analytic_table
 from shelfcast.operators.metrics import sales_metrics
@@ -28,6 +29,7 @@ __all__ = [
     "analyze_saved_segments",
     "analyze_segment",
     "clean_sales",
+    "forecast_from_models",
     "forecast_sales",
     "load_sales",
     "management_summary",
