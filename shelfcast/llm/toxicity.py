@@ -20,14 +20,15 @@ from pyspark.sql.types import StructType
 from shelfcast.llm.arrays import Columns, run_starts, running_sum_by_key
 from shelfcast.llm.batches import spread, text_function, text_slices
 from shelfcast.llm.char_grams import CharGrams
-from shelfcast.llm.packets import BLOCK_RECORDS, PACKETS, Buckets
+from shelfcast.llm.packets import BLOCK_RECORDS, PACKETS, buckets_for
 from shelfcast.schema import require_positive
-from shelfcast.session import shuffle_partitions, work_table
+from shelfcast.session import work_table
 
 DEFAULT_GRAMS = CharGrams(orders=(4, 5, 6, 7, 8), bits=22)
 MAX_EXAMPLES = 1_000_000
-# The G statistic that chance exceeds once in a thousand times.
-SIGNIFICANT = 10.83
+# An n-gram is telling if one class has it four times as often as the other, and if the G statistic
+# of its counts is one that chance exceeds once in a thousand times.
+_MIN_RATIO, _MIN_EVIDENCE = log(4), 10.83
 
 
 @dataclass(frozen=True)
@@ -45,17 +46,17 @@ def train_toxicity(
     labels: DataFrame,
     grams: CharGrams = DEFAULT_GRAMS,
     max_examples: int = MAX_EXAMPLES,
-    min_evidence: float = SIGNIFICANT,
+    max_features: int = 20_000,
     penalty: float = 30.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of up to ``max_examples`` labelled documents, chosen by hash.
 
-    ``labels`` has ``doc_id`` and ``toxic``. Null labels are ignored, and a document that is labelled
-    both ways is toxic. Both classes weigh the same. An n-gram gets a ratio, and so a feature, only
-    if a G-test of its counts reaches ``min_evidence``; without any, every text gets the share of
+    ``labels`` has ``doc_id`` and ``toxic``. Null labels are ignored, a document that is labelled
+    both ways is toxic, and copies of a text count once. Both classes weigh the same. The features
+    are the ``max_features`` most telling n-grams; without any, every text gets about the share of
     toxic examples. ``penalty`` is the strength of the ridge on the weights.
     """
-    require_positive(max_examples=max_examples)
+    require_positive(max_examples=max_examples, max_features=max_features)
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     chosen = (
         verdicts.agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("label"))
@@ -63,16 +64,17 @@ def train_toxicity(
         .limit(max_examples)
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = work_table(labelled.select("label", "text"), "examples")
-    clean, toxic = examples.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
+    examples = work_table(labelled.select("label", "text").distinct(), "examples")
+    is_toxic = F.col("label") == 1
+    clean, toxic = examples.agg(F.count_if(~is_toxic), F.count_if(is_toxic)).first()
     buckets, ratios = np.empty(0, np.int64), np.empty(0)
     if clean and toxic:
-        buckets, ratios = _log_count_ratios(spread(examples), grams, clean, toxic, min_evidence)
+        buckets, ratios = _log_count_ratios(spread(examples), grams, clean, toxic, max_features)
     if not len(buckets):
         return ToxicityModel(grams, buckets, ratios, log((toxic + 0.5) / (clean + 1)))
 
     features = work_table(_scaled_features(spread(examples), grams, buckets, ratios), "features")
-    balanced = features.withColumn("weight", F.when(F.col("label") == 1, clean / toxic).otherwise(1))
+    balanced = features.withColumn("weight", F.when(is_toxic, clean / toxic).otherwise(1))
     # Standardizing the features would undo their scaling.
     regression = LogisticRegression(
         weightCol="weight", regParam=penalty / (2 * clean), standardization=False, tol=1e-4
@@ -102,10 +104,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _log_count_ratios(
-    examples: DataFrame, grams: CharGrams, clean: int, toxic: int, min_evidence: float
+    examples: DataFrame, grams: CharGrams, clean: int, toxic: int, max_features: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The telling buckets, and the log of how much more often toxic texts than clean have each."""
-    exchange = Buckets(shuffle_partitions(examples.sparkSession))
+    exchange = buckets_for(examples.sparkSession, 2 * grams.buckets)
     sizes = np.array([[clean], [toxic]])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,14 +125,18 @@ def _log_count_ratios(
         buckets, column = np.unique(cells // 2, return_inverse=True)
         having = np.zeros((2, len(buckets)))
         having[cells % 2, column] = counts
-        evidence = sum(_deviance(observed, sizes / sizes.sum()) for observed in (having, sizes - having))
+        priors = sizes / sizes.sum()
+        evidence = _deviance(having, priors) + _deviance(sizes - having, priors)
         # Half a text is added to each bucket, shared between the classes by their sizes.
         shares = having / sizes + 0.5 / sizes.sum()
-        ratios, telling = np.log(shares[1] / shares[0]), evidence >= min_evidence
-        yield pa.record_batch({"bucket": buckets[telling], "ratio": ratios[telling]})
-
-    tested = exchange.receive(examples.mapInArrow(count, PACKETS), test, "bucket bigint, ratio double")
-    table = tested.toArrow().sort_by("bucket")
+        ratios = np.log(shares[1] / shares[0])
+        rated = pa.record_batch({"bucket": buckets, "ratio": ratios, "evidence": evidence})
+        yield rated.filter((evidence >= _MIN_EVIDENCE) & (np.abs(ratios) >= _MIN_RATIO))
+
+    counted = examples.mapInArrow(count, PACKETS)
+    telling = exchange.receive(counted, test, "bucket bigint, ratio double, evidence double")
+    best = telling.orderBy(F.desc("evidence"), "bucket").limit(max_features)
+    table = best.toArrow().sort_by("bucket")
     return table["bucket"].to_numpy(), table["ratio"].to_numpy()
 
 
