@@ -52,10 +52,10 @@ class BitCodes:
         step = np.ptp(rotated, axis=1, keepdims=True) / (2**_QUERY_BITS - 1)
         levels = np.rint((rotated - lowest) / np.where(step > 0, step, 1)).astype(np.uint8)
 
-        matched = np.zeros((len(queries), len(signs)), np.int32)
+        matched, by_word = np.zeros((len(queries), len(signs)), np.int32), signs.T.copy()
         for plane in reversed(range(_QUERY_BITS)):
             matched <<= 1
-            for query_word, word in zip(_pack(levels >> plane & 1).view(np.uint64).T, signs.T.copy()):
+            for query_word, word in zip(_pack(levels >> plane & 1).view(np.uint64).T, by_word):
                 matched += np.bitwise_count(query_word[:, None] & word)
         on_ones = step * matched + lowest * np.bitwise_count(signs).sum(axis=1)
         on_all = step * levels.sum(axis=1, keepdims=True) + lowest * bits

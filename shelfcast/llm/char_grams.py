@@ -6,6 +6,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from shelfcast.llm.words import as_strings
+
 _SPACE = np.uint32(ord(" "))
 # An odd multiplier near 2**32 divided by the golden ratio.
 _MIX = np.uint32(0x9E3779B1)
@@ -46,7 +48,7 @@ class CharGrams:
 
 
 def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    framed = [f" {text.lower()} " for text in texts.fill_null("").to_pylist()]
+    framed = [f" {text.lower()} " for text in as_strings(texts)]
     lengths = np.fromiter(map(len, framed), np.intp, len(framed))
     starts = np.cumsum(lengths) - lengths
     points = np.frombuffer("".join(framed).encode("utf-32-le"), "<u4")

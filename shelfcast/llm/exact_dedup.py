@@ -41,7 +41,8 @@ def find_exact_duplicates(docs: DataFrame, max_filter_words: int = MAX_WORDS) ->
 def drop_exact_duplicates(docs: DataFrame, max_filter_words: int = MAX_WORDS) -> DataFrame:
     """Exactly one row of each text, with all of its columns, even where whole rows are repeated.
 
-    Each task picks its own best copy first, so a text crosses the shuffle once per task at most.
+    Of rows that are equal in both id and text, any one stays. Each task picks its own best copy
+    first, so a text crosses the shuffle once per task at most.
     """
     hashed = F.xxhash64(ascii_lower(text_or_empty()))
     suspects, unique = filter_of_repeats(docs, hashed, max_filter_words).split(docs, hashed)

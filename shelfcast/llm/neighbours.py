@@ -128,34 +128,31 @@ def _search_tile(
 ) -> Iterator[tuple[int, int, float]]:
     codes = BitCodes(*(_values(tile, one.name) for one in fields(BitCodes)))
     ids, units = _values(tile, "ids"), _units(_matrix(tile, "vectors"))
-    query_ids, queries = _values(tile, "query_ids"), _units(_matrix(tile, "queries"))
+    query_ids, queries = _values(tile, "query_ids").tolist(), _units(_matrix(tile, "queries"))
     # Rows are sorted by id. So many of them are sure to hold k ids other than a query's own.
     promising = min(len(ids), k + 1 + np.count_nonzero(ids[1:] == ids[:-1]))
     best: dict[int, dict[int, float]] = {}
 
-    def rerank(query_id: int, query: np.ndarray, rows: np.ndarray) -> dict[int, float]:
+    def rerank(query_id: int, query: np.ndarray, rows: np.ndarray) -> float:
+        """Score ``rows`` exactly, keep the query's k best, and return the score to beat."""
         rows = rows[ids[rows] != query_id] if exclude_own_id else rows
         before = best.get(query_id, {})
         found = np.append(ids[rows], np.array([*before], np.int64))
         scores = np.append((units[rows] * query).sum(axis=1), [*before.values()])
-        nearest: dict[int, float] = {}
+        nearest = best[query_id] = {}
         for row in np.lexsort((found, -scores)):
             nearest.setdefault(int(found[row]), float(scores[row]))
             if len(nearest) == k:
-                break
-        return nearest
+                return scores[row] - _ROUNDING
+        return -np.inf
 
     step = max(_ESTIMATES_AT_ONCE // len(ids), 1)
     for start in range(0, len(queries), step):
         some = slice(start, start + step)
-        estimates = zip(*codes.estimate(queries[some], rotation))
-        for query_id, query, (estimate, error) in zip(
-            query_ids[some].tolist(), queries[some], estimates
-        ):
-            first = rerank(query_id, query, np.argpartition(-estimate, promising - 1)[:promising])
-            bar = min(first.values()) - _ROUNDING if len(first) == k else -np.inf
-            best[query_id] = first
-            best[query_id] = rerank(query_id, query, np.flatnonzero(estimate + errors * error >= bar))
+        estimated = codes.estimate(queries[some], rotation)
+        for query_id, query, estimate, error in zip(query_ids[some], queries[some], *estimated):
+            bar = rerank(query_id, query, np.argpartition(-estimate, promising - 1)[:promising])
+            rerank(query_id, query, np.flatnonzero(estimate + errors * error >= bar))
     for query_id, nearest in best.items():
         yield from ((query_id, vec_id, score) for vec_id, score in nearest.items())
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType
 
 from shelfcast.llm.assignments import Assignment, find_assignments
 from shelfcast.llm.batches import spread, text_function
+from shelfcast.llm.words import as_strings
 
 SHAPES = {
     "assign": re.compile(
@@ -56,17 +57,17 @@ def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Add ``secrets``: ``kind, start, end, target, score`` of every finding in the whole ``text``.
 
     Offsets count code points from 0, end exclusive, and findings are ordered by start, then as in
-    ``KINDS``. Matches of the ``SHAPES`` always count, with score 1. A ``literal`` is a constant that
-    reaches a sensitive ``target`` name, directly or through other names and concatenation. Its score
-    is the name's weight times the plausibility of the whole value. Null and empty texts give an
-    empty list. Rows are scanned one by one, repeated ones too, with no shuffle.
+    ``KINDS``. Matches of the ``SHAPES`` always count, with score 1. A ``literal`` is a constant
+    that reaches a sensitive ``target`` name, directly or through other names and concatenation.
+    Its score is the name's weight times the plausibility of the whole value. Null and empty texts
+    give an empty list. Rows are scanned one by one, repeated ones too.
     """
     spans = to_arrow_type(DataType.fromDDL(_SPANS))
 
     def scan_all(texts: pa.Array) -> pa.Array:
         worth_reading = pc.match_substring_regex(texts, _WORTH_READING).to_pylist()
-        pairs = zip(texts, worth_reading)
-        return pa.array([scan(t.as_py(), min_score) if read else [] for t, read in pairs], spans)
+        pairs = zip(as_strings(texts), worth_reading)
+        return pa.array([scan(text, min_score) if read else [] for text, read in pairs], spans)
 
     return spread(docs).withColumn("secrets", text_function(lambda: scan_all, _SPANS)("text"))
 

@@ -16,6 +16,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from shelfcast.llm.backtracking import BacktrackingSplitter
 from shelfcast.llm.batches import spread, text_function
+from shelfcast.llm.words import as_strings
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 # How a model spells a space.
@@ -24,7 +25,7 @@ _SLICE_BYTES = 1 << 21
 _REMEMBERED_SEGMENTS = 1 << 18
 _LONGEST_REMEMBERED = 48
 # Python's stand-ins for the bytes of broken UTF-8, each of which decodes as U+FFFD.
-_BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
 
 @dataclass(frozen=True)
@@ -153,7 +154,7 @@ class _Encoder:
 
     def _segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         lead = " " if self._model.leading_space else ""
-        spelled = [(t and lead + t.replace(_SPACE_MARK, " ")).encode() for t in texts.to_pylist()]
+        spelled = [(t and lead + t.replace(_SPACE_MARK, " ")).encode() for t in as_strings(texts)]
         text_starts = np.cumsum([0, *map(len, spelled)])
         raw = np.frombuffer(b"".join(spelled), np.uint8)
         is_cut = np.zeros(len(raw) + 1, bool)

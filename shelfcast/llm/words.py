@@ -33,9 +33,14 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("bigint")
 
 
+def as_strings(texts: pa.Array) -> list[str]:
+    """Texts as Python strings: null is empty, and broken UTF-8 becomes U+FFFD."""
+    return [text.decode(errors="replace") for text in _as_bytes(texts)]
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of all lower-cased words in order, and how many each text has."""
-    encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
+    encoded = _as_bytes(texts)
     joined = b" ".join([b"", *encoded, b" " * 8]).lower()
     raw = np.frombuffer(joined, np.uint8)
     is_space = (raw == 0x20) | (raw >= 0x09) & (raw <= 0x0D)
@@ -45,6 +50,10 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return _hash_words(joined, starts, lengths), np.diff(np.searchsorted(starts, text_starts))
 
 
+def _as_bytes(texts: pa.Array) -> list[bytes]:
+    return texts.fill_null("").cast(pa.large_binary()).to_pylist()
+
+
 def _hash_words(joined: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash all words together, eight bytes at a step; the few long ones go one by one."""
     eight_from = np.ndarray(len(joined) - 7, "<i8", joined, strides=1)

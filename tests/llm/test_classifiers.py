@@ -98,7 +98,7 @@ def test_one_insult_at_the_end_of_a_long_text_counts(spark):
     long_text = filler(30_000)
     docs = with_clashing_columns(documents(spark, [f"{long_text} zorblat", long_text, *ODD_TEXTS]))
 
-    rows = score_toxicity(docs.withColumnRenamed("word", "score"), model).orderBy("doc_id").collect()
+    rows = score_toxicity(docs.withColumnRenamed("word", "score"), model).sort("doc_id").collect()
     assert [row.predicted for row in rows] == [1] + [0] * (1 + len(ODD_TEXTS))
     assert rows[2].score == rows[3].score == approx(1 / (1 + exp(-model.intercept)))
 

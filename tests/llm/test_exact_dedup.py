@@ -20,7 +20,8 @@ def test_duplicates_match_plain_grouping_whatever_the_filter_size(spark, max_fil
     for doc_id, text in enumerate(TEXTS):
         groups[hashlib.sha256(lowered(text).encode()).hexdigest()].append(doc_id)
     docs = with_clashing_columns(documents(spark, TEXTS))
-    found, kept = (f(docs, max_filter_words) for f in (find_exact_duplicates, drop_exact_duplicates))
+    found = find_exact_duplicates(docs, max_filter_words)
+    kept = drop_exact_duplicates(docs, max_filter_words)
 
     assert sorted(map(tuple, found.collect())) == sorted(
         (i, ids[-1], len(ids), i == ids[-1], digest) for digest, ids in groups.items() for i in ids
@@ -51,5 +52,5 @@ def test_null_ids_repeated_rows_and_empty_tables(spark):
         (None, -5, 2, False),
         *[(None, None, 2, True)] * 2,
     ]
-    assert drop_exact_duplicates(docs).orderBy("text").collect() == [(-5, "A"), (None, "b"), (1, "c")]
+    assert drop_exact_duplicates(docs).sort("text").collect() == [(-5, "A"), (None, "b"), (1, "c")]
     assert find_exact_duplicates(documents(spark, [])).collect() == []

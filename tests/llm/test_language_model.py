@@ -1,6 +1,7 @@
 """Elias-Fano coding, the trie, and trigram scores against a model made of dictionaries."""
 
 import random
+import zlib
 from collections import Counter
 from math import log10
 
@@ -13,7 +14,16 @@ from pytest import approx
 from shelfcast.llm.elias_fano import EliasFano, encode_ascending
 from shelfcast.llm.language_model import score_documents, train_trigram_model
 from shelfcast.llm.ngram_trie import Trie, path_of, write_trie
-from tests.llm.corpora import ODD_TEXTS, documents, prose, table, with_clashing_columns, words_of
+from shelfcast.llm.queries import trigram_scores
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    sample_rows,
+    table,
+    with_clashing_columns,
+    words_of,
+)
 
 END = " "
 
@@ -97,6 +107,16 @@ def test_scores_match_brute_force(spark):
     assert all(row.perplexity == approx(10 ** (-row.score / row.n_tokens)) for row in scores)
 
 
+def test_the_query_learns_from_all_but_the_held_out_documents(spark, sample_dir):
+    texts = {doc["doc_id"]: doc["text"] for doc in sample_rows(sample_dir, "documents")}
+    held_out = {doc_id: zlib.crc32(b"%d" % doc_id) % 7 == 2 for doc_id in sorted(texts)}
+    training = [text for doc_id, text in texts.items() if not held_out[doc_id]]
+
+    scores = sorted(trigram_scores(spark, sample_dir).collect())
+    assert [row[:2] for row in scores] == list(held_out.items())
+    assert [row[2:7] for row in scores] == brute_force(training, [texts[i] for i in held_out])
+
+
 def test_rare_words_keep_their_exact_counts(spark):
     rng = random.Random(3)
     texts = [" ".join(prose(rng, 40, 200)) for _ in range(60)]
@@ -111,7 +131,7 @@ def test_a_model_of_nothing_and_odd_ids(spark):
     model = train_trigram_model(documents(spark, []))
     rows = table(spark, [(-1, "a b"), (-1, "a b"), (None, "c")], "doc_id int, text string")
 
-    assert [tuple(row) for row in score_documents(rows, model).collect()] == [(-1, 6, 0, 0, 0, 0, 1)]
+    assert score_documents(rows, model).collect() == [(-1, 6, 0, 0, 0, 0, 1)]
     assert score_documents(documents(spark, []), model).collect() == []
     with pytest.raises(ValueError, match="discount"):
         train_trigram_model(rows, discount=1.0)

@@ -101,7 +101,8 @@ def test_shapes_are_matched_exactly():
 
 
 @pytest.mark.parametrize(
-    "unit", ["a=", "a:", "a.", "-", "a='", 'a="b="+', "a=a+a\n", "a = b + ", "<a>", "://a:", "a= ", "${"]
+    "unit",
+    ["a=", "a:", "a.", "-", "a='", 'a="b="+', "a=a+a\n", "a = b + ", "<a>", "://a:", "a= ", "${"],
 )
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
@@ -121,7 +122,11 @@ def test_odd_rows_and_the_far_end_of_a_long_text(spark):
 
 def test_the_query_matches_plain_patterns_on_the_sample(spark, larger_sample_dir):
     assign = r"""(?ia)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    patterns = {"assign": (assign, 12), "access": ("(AKIA[A-Z0-9]+)", 18), "hex": ("([0-9a-f]+)", 16)}
+    patterns = {
+        "assign": (assign, 12),
+        "access": ("(AKIA[A-Z0-9]+)", 18),
+        "hex": ("([0-9a-f]+)", 16),
+    }
     found = {row.doc_id: row for row in secret_findings(spark, larger_sample_dir).collect()}
 
     for doc in sample_rows(larger_sample_dir, "documents"):

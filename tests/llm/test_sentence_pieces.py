@@ -70,6 +70,12 @@ def test_odd_and_random_texts_encode_as_in_the_library(spark, library, model):
     assert [row.decoded for row in rows] == [library.decode(ids) for ids in expected]
 
 
+def test_broken_utf8_is_encoded_as_the_replacement_character(spark, library, model):
+    # The broken text is made up for the test.
+    docs = spark.sql("SELECT string(X'61FF62') AS text")
+    assert encode_texts(docs, model).select("ids").first().ids == library.encode(b"a\xffb")
+
+
 def test_any_ids_decode_as_in_the_library(spark, library, model):
     rng = random.Random(7)
     ids = [*range(400), *[0, 1, 2, model.ids[" "]] * 20]
