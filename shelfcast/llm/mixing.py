@@ -6,8 +6,9 @@ by that time interleaves the sources so that every stretch of the mix has the ta
 The mix ends with the document that fills the budget.
 
 Sizes are numbers of words. Null and wordless texts have size 0 and are never taken. A null source
-is a source like any other. Rows equal in ``doc_id``, ``source`` and ``text`` are one document.
-Shuffles and ties follow hashes of these three, so reruns agree. An empty table gives an empty mix.
+is a source like any other. Shuffles and ties follow hashes of ``doc_id``, ``source`` and ``text``,
+so reruns agree; rows equal in all three each count, and are taken together. An empty table gives an
+empty mix.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import spread
 from shelfcast.llm.grouping import with_running_totals
-from shelfcast.llm.words import text_or_empty, word_count
+from shelfcast.llm.words import WORD, text_or_empty, word_count
 from shelfcast.operators.joins import join_lookup
 from shelfcast.schema import require_positive
 from shelfcast.session import work_table
@@ -38,28 +39,42 @@ class Mix:
     sizes: DataFrame
     sources: DataFrame
     schedule: DataFrame
+    seed: int
 
     def report(self) -> DataFrame:
-        """Per document: ``doc_id, size, source_size, target, taken, source, first_position``."""
+        """Per input row: ``doc_id, size, source_size, target, taken, source, first_position``."""
         uses = self.schedule.groupBy("key").agg(
-            F.sum("size").alias("taken"), F.min("position").alias("first_position")
+            F.count("*").alias("uses"), F.min("position").alias("first_position")
         )
         targeted = join_lookup(self.sizes, self.sources, ["source"], nulls_match=True)
-        return targeted.join(uses, "key", "left").select(
+        return targeted.join(work_table(uses, "uses"), "key", "left").select(
             "key.doc_id",
             "size",
             "source_size",
             "target",
-            F.coalesce("taken", F.lit(0)).alias("taken"),
+            (F.coalesce("uses", F.lit(0)) * F.col("size")).alias("taken"),
             "source",
             "first_position",
         )
 
-    def documents(self) -> DataFrame:
-        """The mix itself: input rows, columns untouched, in order and as often as they are used."""
-        rows = self.docs.select(_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
-        placed = rows.join(self.schedule.select("key", "position"), "key")
-        return placed.orderBy("position").select("row.*")
+    def documents(self, in_order: bool = False) -> DataFrame:
+        """The mix itself: the input rows, columns untouched, as often as each is used.
+
+        No text is shuffled unless it is wanted ``in_order``: the mix takes a stretch from the start
+        of each queue, so a row needs to know only where that of its source ends.
+        """
+        rows = self.docs.where(F.col("text").rlike(WORD))
+        rows = rows.select(_key(), "source", F.struct("*").alias("row"))
+        if in_order:
+            placed = rows.join(work_table(self.schedule.select("key", "position"), "order"), "key")
+            return placed.orderBy("position").select("row.*")
+        ends = self.schedule.groupBy("source").agg(F.max(_place(self.seed)).alias("end"))
+        return (
+            join_lookup(rows, work_table(ends, "ends"), ["source"], how="inner", nulls_match=True)
+            .withColumn("epoch", F.explode(F.sequence(F.lit(1), "end.epoch")))
+            .where(_place(self.seed) <= F.col("end"))
+            .select("row.*")
+        )
 
 
 def mix_sources(
@@ -76,7 +91,7 @@ def mix_sources(
     if not values or min(values) < 0 or budget_share < 0:
         raise ValueError("weights must be given, and neither they nor the budget may be negative")
     measured = spread(docs).select(_key(), "source", word_count(text_or_empty()).alias("size"))
-    sizes = work_table(measured.distinct(), "sizes")
+    sizes = work_table(measured, "sizes")
     ranked = with_running_totals(
         sizes.groupBy("source").agg(F.sum("size").alias("source_size")),
         [F.asc_nulls_last("source")],
@@ -95,7 +110,7 @@ def mix_sources(
         mixed_words=F.col("size"),
     )
     schedule = merged.where(F.col("mixed_words") - F.col("size") < budget)
-    return Mix(docs, sizes, sources.drop("rank", "words_through"), schedule)
+    return Mix(docs, sizes, sources.drop("rank", "words_through"), schedule, seed)
 
 
 def _key() -> Column:
@@ -103,6 +118,11 @@ def _key() -> Column:
     return F.struct("doc_id", content.alias("content")).alias("key")
 
 
+def _place(seed: int) -> Column:
+    """Where a use of a document stands in its source's queue."""
+    return F.struct("epoch", F.xxhash64(F.lit(seed), "epoch", "key").alias("lot"), "key")
+
+
 def _weight(weights: Weights) -> Column:
     if not isinstance(weights, Mapping):
         return F.lit([float(w) for w in weights])[((F.col("rank") - 1) % len(weights)).cast("int")]
@@ -133,11 +153,11 @@ def _fill_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> t
 def _queue(sizes: DataFrame, sources: DataFrame, max_epochs: int, seed: int) -> DataFrame:
     """The uses of documents that start before their source's target, with their finish times."""
     epochs = F.explode(F.sequence(F.lit(1), F.lit(max_epochs)))
-    uses = sizes.where(F.col("size") > 0).withColumn("epoch", epochs)
+    documents = sizes.groupBy("key", "source").agg(F.sum("size").alias("size"))
     # All queues are laid end to end and summed in one range sort, which splits a large source.
     lined_up = with_running_totals(
-        uses.withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "key")),
-        [F.asc_nulls_last("source"), F.col("epoch"), F.col("lot"), F.col("key")],
+        documents.where(F.col("size") > 0).withColumn("epoch", epochs),
+        [F.asc_nulls_last("source"), _place(seed)],
         line_words=F.col("size"),
     )
     earlier_queues = (F.col("words_through") - F.col("source_size")) * max_epochs

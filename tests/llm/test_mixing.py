@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, cycle
 
 import pytest
 from pytest import approx
 
 from shelfcast.llm.mixing import mix_sources
-from tests.llm.corpora import table, with_clashing_columns
+from shelfcast.llm.queries import source_mix
+from tests.llm.corpora import sample_rows, table, with_clashing_columns, words_of
 
 DOCS = "doc_id bigint, source string, text string"
 # Weights 3, 1, 2, 3 share 16,500 words. "B" can give only 2,000; 14,500 are left for 6 shares.
@@ -21,10 +22,12 @@ def docs(spark):
     rng, rows = random.Random(11), []
     for source, left in SOURCE_SIZES.items():
         rows += [(len(rows), source, None), (len(rows) + 1, source, " \n")]
+        rows += [(len(rows), source, "a repeated row")] * 2
+        left -= 6
         while size := min(left, rng.randrange(1, 21)):
             rows.append((len(rows), source, "w\N{NO-BREAK SPACE}x\t" * size))
             left -= size
-    return with_clashing_columns(table(spark, rows + rows[:30], DOCS))
+    return with_clashing_columns(table(spark, rows, DOCS))
 
 
 @pytest.fixture(scope="module")
@@ -32,14 +35,15 @@ def mix(docs):
     return mix_sources(docs, (3, 1, 2), budget_share=1.5, max_epochs=2)
 
 
-def test_each_source_ends_within_a_document_of_its_target(mix):
+def test_each_source_ends_within_a_document_of_its_target(docs, mix):
     rows, taken = mix.report().collect(), Counter()
     for row in rows:
-        assert (row.source_size, row.target) == approx((SOURCE_SIZES[row.source], TARGETS[row.source]))
+        assert row.source_size == SOURCE_SIZES[row.source]
+        assert row.target == approx(TARGETS[row.source])
         assert row.taken in (0, row.size, 2 * row.size)
         taken[row.source] += row.taken
 
-    assert sorted(row.doc_id for row in rows) == list(range(len(rows)))
+    assert sorted(row.doc_id for row in rows) == sorted(row.doc_id for row in docs.collect())
     assert taken == approx(TARGETS, abs=20)
     assert 16_500 <= taken.total() < 16_520
 
@@ -59,11 +63,15 @@ def test_the_mix_follows_virtual_finish_times(mix):
 
 
 def test_a_rerun_on_other_partitions_gives_the_same_documents_in_order(docs, mix):
-    again = mix_sources(docs.repartition(5), (3, 1, 2), budget_share=1.5, max_epochs=2).documents()
-    planned = mix.schedule.orderBy("position").collect()
+    again = mix_sources(docs.repartition(5), (3, 1, 2), budget_share=1.5, max_epochs=2)
+    copies = Counter(row.doc_id for row in docs.collect())
+    uses = [use.key.doc_id for use in mix.schedule.orderBy("position").collect()]
+    planned = [doc_id for doc_id in uses for _ in range(copies[doc_id])]
+    ordered, unordered = again.documents(in_order=True), again.documents()
 
-    assert again.dtypes == docs.dtypes
-    assert [row.doc_id for row in again.collect()] == [use.key.doc_id for use in planned]
+    assert ordered.dtypes == unordered.dtypes == docs.dtypes
+    assert [row.doc_id for row in ordered.collect()] == planned
+    assert sorted(row.doc_id for row in unordered.collect()) == sorted(planned)
 
 
 def test_named_weights_and_a_budget_beyond_the_supply(spark):
@@ -77,6 +85,22 @@ def test_named_weights_and_a_budget_beyond_the_supply(spark):
     }
 
 
+def test_the_query_reshares_what_small_sources_cannot_supply(spark, larger_sample_dir):
+    sizes = Counter()
+    for doc in sample_rows(larger_sample_dir, "documents"):
+        sizes[doc["source"]] += len(words_of(doc["text"]))
+    weights, targets = dict(zip(sorted(sizes), cycle((3, 1, 2)))), {}
+    for source in sorted(sizes, key=lambda source: sizes[source] / weights[source]):
+        left = 1.5 * sizes.total() - sum(targets.values())
+        targets[source] = min(2 * sizes[source], left / sum(weights.values()) * weights.pop(source))
+
+    rows = source_mix(spark, larger_sample_dir).collect()
+    assert {row.source: row.target for row in rows} == approx(targets)
+    for source, target in targets.items():
+        own = [row for row in rows if row.source == source]
+        assert sum(row.taken for row in own) == approx(target, abs=max(row.size for row in own))
+
+
 def test_negative_weights_are_refused(spark):
     with pytest.raises(ValueError, match="negative"):
         mix_sources(table(spark, [], DOCS), (1, -1))
