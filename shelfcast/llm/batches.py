@@ -9,15 +9,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.session import estimated_bytes
+from shelfcast.session import estimated_bytes, set_defaults
 
 # The work arrays for this much text stay within the processor's caches.
 SLICE_BYTES = 1 << 18
 _SMALL_INPUT_BYTES_PER_CORE = 4 << 20
+# Spark's default of 64 MB is held several times over by every Python worker, idle ones too.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores. A large one has enough splits and is not shuffled."""
+    """Get rows ready for Python: deal a small input out to all cores; a large one is not shuffled.
+
+    Also gives the session small Arrow batches, unless it has chosen their size itself.
+    """
+    set_defaults(rows.sparkSession, _SMALL_BATCHES)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_small = estimated_bytes(rows) < cores * _SMALL_INPUT_BYTES_PER_CORE
     return rows.repartition(cores) if is_small else rows
