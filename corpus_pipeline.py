@@ -18,7 +18,7 @@ from shelfcast.session import dropping_shuffle_files, work_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn languages from the labelled rows; drop letterless texts and those that fit none.
 
-    Null texts have no letter. A row with a null ``lang`` is judged by its text like any other.
+    Null texts have no letter. A row with a null ``lang`` goes by its text like any other.
     """
     return keep_identified(docs, train_language_id(docs))
 
@@ -37,7 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The standard mix in its order: a document appears twice, once or (if wordless) never."""
+    """The standard mix, in which a row appears twice, once or not at all; a wordless one never."""
     return standard_mix(docs).documents()
 
 
