@@ -97,12 +97,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that small jobs use the cores a large one leaves idle.
 
-    Waits for all of them, then raises the first failure.
+    Waits for all of them, then raises the first failure or returns their results.
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for step in running:
-        step.result()
+    return [step.result() for step in running]

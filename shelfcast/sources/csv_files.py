@@ -17,7 +17,7 @@ from shelfcast.functions.parsing import PADDING
 from shelfcast.operators.coercion import SALES_TYPES, coerce, trim_fields
 from shelfcast.operators.joins import analytic_table, rename_holiday_columns, stack
 from shelfcast.schema import SALES_COLUMNS, require_columns
-from shelfcast.session import work_table
+from shelfcast.session import run_together, work_table
 from shelfcast.sources.csv_lines import file_layouts, whole_records
 from shelfcast.sources.files import Files, literal_path
 
@@ -55,12 +55,13 @@ def load_sales(
     See ``join_holidays`` for ``holiday_match`` and ``read_sales_csv`` for ``multiline``.
     """
     require_paths(spark, sales=sales_path, stores=stores_path, holidays=holidays_path)
-    return analytic_table(
-        read_sales_csv(spark, sales_path, multiline=multiline),
-        read_stores_csv(spark, stores_path),
-        read_holidays_csv(spark, holidays_path),
-        holiday_match=holiday_match,
+    tables = run_together(
+        spark,
+        lambda: read_sales_csv(spark, sales_path, multiline=multiline),
+        lambda: read_stores_csv(spark, stores_path),
+        lambda: read_holidays_csv(spark, holidays_path),
     )
+    return analytic_table(*tables, holiday_match=holiday_match)
 
 
 def require_paths(spark: SparkSession, **paths: str) -> None:
