@@ -26,6 +26,7 @@ from shelfcast.session import run_together
 from shelfcast.sources.files import Files
 
 _MONTH_COLUMN = "_month"
+_REVISION = "_revision"
 _WHOLE_TABLE = "all"
 # So many parts of one tier become one of the next. A row is thus rewritten once per eightfold
 # growth of its month, and a month has fewer than eight parts per tier.
@@ -70,10 +71,14 @@ class Version:
         ]
 
     def read(self, name: str, months: Collection[str] | None = None) -> DataFrame:
-        """Read a table, or the given months of it. A merged table gives one row per key."""
-        parts = self._scan(name, self.paths(name, months))
-        scattered = any(len(own) > 1 for own in self.tables[name]["months"].values())
-        return _combined(parts, self.tables[name].get("merge")) if scattered else parts
+        """Read a table, or the given months of it. A table with keys gives one row per key."""
+        rows, merge = self._scan(name, self.paths(name, months)), self.tables[name].get("merge")
+        if any(len(parts) > 1 for parts in self.tables[name]["months"].values()):
+            rows = _combined(rows, merge)
+        if merge and "revision" in merge:
+            values = rows.drop(_REVISION, *merge["keys"]).columns
+            return rows.drop(_REVISION).dropna(how="all", subset=values)
+        return rows
 
     def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self.tables[name]["schema"])
@@ -126,6 +131,12 @@ class Draft(Version):
         months = self._extend(name, _combined(rows, merge), month_of, (), merge)
         return Version(self.spark, self.folder, {name: self.tables[name] | {"months": months}})
 
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Put ``rows`` in place of those of equal ``keys``. A row of nulls removes its key."""
+        revision = self.tables[name]["merge"]["revision"] + 1 if name in self else 0
+        merge = {"keys": list(keys), "revision": revision}
+        self._extend(name, rows.withColumn(_REVISION, F.lit(revision)), None, (), merge)
+
     def _extend(
         self,
         name: str,
@@ -260,9 +271,11 @@ class ResultFolder:
 def _combined(rows: DataFrame, merge: dict | None) -> DataFrame:
     if merge is None:
         return rows
-    values = [
-        F.call_function(merge["extremes"].get(name, "sum"), F.col(name)).alias(name)
-        for name in rows.columns
-        if name not in merge["keys"]
-    ]
-    return rows.groupBy(*merge["keys"]).agg(*values)
+
+    def combine(name: str) -> Column:
+        if "revision" in merge:
+            return F.max_by(name, _REVISION)
+        return F.call_function(merge["extremes"].get(name, "sum"), F.col(name))
+
+    values = rows.drop(*merge["keys"]).columns
+    return rows.groupBy(*merge["keys"]).agg(*(combine(name).alias(name) for name in values))

@@ -3,7 +3,7 @@
 A late row can lower a maximum or remove a peak, so the metrics cannot be kept by addition. Instead
 each month of a series is stored as a summary that can be joined to its neighbours. A micro-batch
 reads the days of the months it changes, and only the summaries of all others. It writes the days
-that it brings, the summaries that they change, and the table of one row per series.
+that it brings, and the summaries and metrics that they change.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.functions.calendar import days_spanned, month_start
 from shelfcast.functions.measures import array_total, or_zero
 from shelfcast.operators.filters import dated
-from shelfcast.operators.joins import join_null_safe, replace_series
+from shelfcast.operators.joins import join_null_safe
 from shelfcast.operators.metrics import METRIC_WINDOW
 from shelfcast.schema import SERIES
 from shelfcast.sources.results import Draft, ResultFolder
@@ -38,13 +38,12 @@ def keep_series_metrics(
     if SERIES_METRICS not in results.current():
         with results.update() as first_draft:
             _merge_bookings(dated(history), first_draft)
-            first_draft.replace(SERIES_METRICS, _join_months(first_draft.read(_MONTHS)))
+            first_draft.upsert(SERIES_METRICS, _join_months(first_draft.read(_MONTHS)), SERIES)
 
     def update(messages: DataFrame, draft: Draft) -> None:
         affected = _merge_bookings(messages, draft)
         months = join_null_safe(draft.read(_MONTHS), affected, SERIES, "left_semi")
-        metrics = replace_series(draft.read(SERIES_METRICS), affected, _join_months(months))
-        draft.replace(SERIES_METRICS, metrics)
+        draft.upsert(SERIES_METRICS, _join_months(months), SERIES)
 
     return start_updates(first_arrivals(dated(feed)), results, update, every)
 

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.operators.coverage import bookings_per_week, series_with_gaps, summarize_bookings
+from shelfcast.operators.coverage import (
+    bookings_per_week,
+    missing_days,
+    series_with_gaps,
+    summarize_bookings,
+)
 from shelfcast.operators.filters import dated
 from shelfcast.operators.joins import join_null_safe, stack
 from shelfcast.operators.quality import count_problems, invalid_rows, problem_tallies
@@ -30,7 +35,8 @@ def keep_validation(
         with read_twice(messages):
             bookings = messages.select(*SALES_COLUMNS)
             weeks = bookings_per_week(bookings, **problem_tallies(bookings))
-            draft.replace(VALIDATION, count_problems(_update_coverage(weeks, draft)))
+            _update_coverage(weeks, draft)
+            draft.replace(VALIDATION, count_problems(draft.read(_COVERAGE)))
             draft.append(FINDINGS, invalid_rows(messages))
 
     return start_updates(first_arrivals(feed), results, update, every)
@@ -45,8 +51,10 @@ def keep_date_gaps(
     """
 
     def update(bookings: DataFrame, draft: Draft) -> None:
-        coverage = _update_coverage(bookings_per_week(dated(bookings)), draft)
-        draft.replace(DATE_GAPS, series_with_gaps(coverage))
+        affected = _update_coverage(bookings_per_week(dated(bookings)), draft)
+        coverage = join_null_safe(draft.read(_COVERAGE), affected, SERIES, "left_semi")
+        closed = coverage.where(missing_days() == 0).select(*SERIES)
+        draft.upsert(DATE_GAPS, stack(series_with_gaps(coverage), closed), SERIES)
 
     if DATE_GAPS not in results.current():
         with results.update() as first_draft:
@@ -55,7 +63,7 @@ def keep_date_gaps(
 
 
 def _update_coverage(weeks: DataFrame, draft: Draft) -> DataFrame:
-    """Merge new booking counts into the stored ones, and return the coverage of every series.
+    """Merge new booking counts into the stored ones, update the coverage, and return the series.
 
     Only the changed weeks are summarized again: a series' counts gain what those weeks hold now,
     and lose what they held before.
@@ -72,5 +80,5 @@ def _update_coverage(weeks: DataFrame, draft: Draft) -> DataFrame:
         counts = [name for name, data_type in after.drop(*SERIES).dtypes if data_type != "date"]
         undone = summarize_bookings(old_weeks).withColumns({name: -F.col(name) for name in counts})
         change = stack(after, undone)
-    draft.merge(_COVERAGE, change, SERIES, first_date="min", last_date="max")
-    return draft.read(_COVERAGE)
+    merged = draft.merge(_COVERAGE, change, SERIES, first_date="min", last_date="max")
+    return merged.read(_COVERAGE).select(*SERIES)

@@ -9,7 +9,7 @@ from shelfcast.forecasting.histories import DEFAULT_HORIZON, series_histories
 from shelfcast.forecasting.planning import weekday_baseline
 from shelfcast.functions.measures import or_zero
 from shelfcast.operators.filters import dated
-from shelfcast.operators.joins import join_null_safe, replace_series
+from shelfcast.operators.joins import join_null_safe
 from shelfcast.schema import SERIES
 from shelfcast.sources.results import Draft, ResultFolder
 from shelfcast.streaming.arrivals import first_arrivals
@@ -20,6 +20,7 @@ FORECAST_ERRORS = "forecast_errors"
 
 _ACTUALS = "actuals"
 _DAY = (*SERIES, "date")
+_MODEL = (*SERIES, "method")
 
 
 def keep_forecast_errors(
@@ -36,17 +37,16 @@ def keep_forecast_errors(
         histories = series_histories(history).withColumn("baseline", baseline)
         fits = fit_models(histories, METHODS, DEFAULT_HORIZON)
         with results.update() as first:
-            first.replace(TRACKED_FORECASTS, forecast_rows(fits, [*SERIES, "method"], "baseline"))
+            first.replace(TRACKED_FORECASTS, forecast_rows(fits, _MODEL, "baseline"))
             none_reported = first.read(TRACKED_FORECASTS).withColumn("actual", F.lit(0.0)).limit(0)
-            first.replace(FORECAST_ERRORS, _errors(none_reported))
+            first.upsert(FORECAST_ERRORS, _errors(none_reported), _MODEL)
 
     def update(messages: DataFrame, draft: Draft) -> None:
         pieces = messages.select(*_DAY, or_zero("sales").alias("actual"))
         affected = draft.merge(_ACTUALS, pieces, _DAY).read(_ACTUALS).select(*SERIES)
         actuals = join_null_safe(draft.read(_ACTUALS), affected, SERIES, "left_semi")
         reported = join_null_safe(draft.read(TRACKED_FORECASTS), actuals, _DAY, "inner")
-        errors = replace_series(draft.read(FORECAST_ERRORS), affected, _errors(reported))
-        draft.replace(FORECAST_ERRORS, errors)
+        draft.upsert(FORECAST_ERRORS, _errors(reported), _MODEL)
 
     return start_updates(first_arrivals(dated(feed)), results, update, every)
 
@@ -55,7 +55,7 @@ def _errors(reported: DataFrame) -> DataFrame:
     def mean_error(guess: str) -> Column:
         return F.avg(F.abs(F.col(guess) - F.col("actual"))).alias(f"{guess}_error")
 
-    return reported.groupBy(*SERIES, "method").agg(
+    return reported.groupBy(*_MODEL).agg(
         F.count("*").alias("n_days"),
         F.sum("actual").alias("actual_total"),
         F.sum("forecast").alias("forecast_total"),
