@@ -1,7 +1,7 @@
 """Prepare text corpora for training language models: filter, deduplicate, score, mix, tokenize.
 
 Operators take DataFrames with the columns ``doc_id`` and ``text`` unless they say otherwise. Those
-that judge each row on its own add columns, and replace any of the same name. Those that compare
+that treat each row on its own add columns, and replace any of the same name. Those that compare
 documents return a table of their own, or the surviving rows with all of their columns untouched.
 """
 

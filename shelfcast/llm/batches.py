@@ -58,6 +58,8 @@ def text_function(
         for texts in batches:
             for part in slices_by_size(_text_sizes(texts), limit):
                 yield process(texts[part].fill_null(""))
+        # The worker lives on, and would keep these pages from whatever it runs next.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_texts, returns)
 

@@ -36,6 +36,7 @@ from shelfcast.sources.files import Files
 
 # Log probabilities are summed as multiples of this, so that the order of summing does not matter.
 _LOG_UNIT = 2.0**-20
+_SHARD_TOKENS = 2 * BLOCK_RECORDS
 
 
 @dataclass(frozen=True)
@@ -86,21 +87,21 @@ def train_trigram_model(
     folder, frequent = new_work_folder(spark, "trigrams"), vocabulary.frequent
     shards = _Shards(
         Files(spark, folder).uri(folder),
-        buckets_for(spark, vocabulary.tokens),
+        buckets_for(spark, vocabulary.tokens, _SHARD_TOKENS),
         spark.sparkContext.broadcast(np.append(0, np.cumsum(vocabulary.mass.value))),
     )
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = (ids for _, _, ids in _windows(batches, frequent.value))
         parts = ((path_of(*ids), path_of(ids[0], ANY, ids[2])) for ids in windows)
-        for trigrams, bigrams in blocks(parts, BLOCK_RECORDS):
+        for trigrams, bigrams in blocks(parts, _SHARD_TOKENS):
             paths, counts = np.unique(trigrams, return_counts=True)
             yield shards.buckets.send(shards.of(*ids_of(paths)[:2]), paths, counts)
             paths, counts = np.unique(bigrams, return_counts=True)
             yield shards.buckets.send(shards.of(ids_of(paths)[0]), paths, counts)
 
     def build_trie(shard: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
-        write_trie(shards.file(shard), *running_sum_by_key(parts, BLOCK_RECORDS), discount)
+        write_trie(shards.file(shard), *running_sum_by_key(parts, _SHARD_TOKENS), discount)
         yield pa.record_batch({"shard": [shard]})
 
     counted = texts.mapInArrow(count_ngrams, PACKETS)
@@ -146,7 +147,7 @@ def _context_gains(texts: DataFrame, model: TrigramModel, by_document: Buckets)
             (shards.of(*ids[:2]), np.repeat(part["doc_id"].to_numpy(), lengths), *ids)
             for part, lengths, ids in _windows(batches, frequent.value)
         )
-        for block in blocks(parts, BLOCK_RECORDS // 2):
+        for block in blocks(parts, BLOCK_RECORDS):
             yield buckets.send(*block)
 
     def answer(shard: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +158,7 @@ def _context_gains(texts: DataFrame, model: TrigramModel, by_document: Buckets)
                 tries[number] = Trie(shards.file(number))
             return tries[number].interpolate(paths, shorter) if filled[number] else shorter
 
-        for doc_ids, previous, earlier, word in blocks(parts, BLOCK_RECORDS // 2):
+        for doc_ids, previous, earlier, word in blocks(parts, BLOCK_RECORDS):
             unigram = np.maximum(mass.value[word], 1) / total_mass
             bigram, homes = np.empty_like(unigram), shards.of(previous)
             # Only the first word of a shard can have its bigrams in an earlier one.

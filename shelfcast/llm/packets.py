@@ -19,7 +19,7 @@ from shelfcast.session import shuffle_partitions
 
 PACKETS = "bucket int, records int, widths binary, planes binary"
 # The records that a task holds at a time, and that a bucket is sized to receive.
-BLOCK_RECORDS = 2_000_000
+BLOCK_RECORDS = 1_000_000
 # Fewer records than this are not worth a bucket, and the packets to it, of their own.
 MIN_BUCKET_RECORDS = 100_000
 _WORTH_OWN_FRAME = 512
@@ -71,10 +71,10 @@ class Buckets:
         return spans
 
 
-def buckets_for(spark: SparkSession, records: int) -> Buckets:
+def buckets_for(spark: SparkSession, records: int, per_bucket: int = BLOCK_RECORDS) -> Buckets:
     """Enough buckets to hold so many records, and more if that puts idle cores to good use."""
     worthwhile = min(shuffle_partitions(spark), records // MIN_BUCKET_RECORDS)
-    return Buckets(max(-(-records // BLOCK_RECORDS), worthwhile, 1))
+    return Buckets(max(-(-records // per_bucket), worthwhile, 1))
 
 
 def _per_bucket(packets: DataFrame, receiver: Receiver, schema: str) -> DataFrame:

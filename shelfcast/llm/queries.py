@@ -1,8 +1,5 @@
 """Ready-made corpus queries: each applies one operator to a whole table of a data folder."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +11,7 @@ from shelfcast.llm.language_model import score_documents, train_trigram_model
 from shelfcast.llm.mixing import Mix, mix_sources
 from shelfcast.llm.neighbours import index_vectors, nearest_neighbours
 from shelfcast.llm.secret_scan import LITERAL, SHAPES, find_secrets
-from shelfcast.llm.sentence_pieces import decode_ids, encode_texts, load_piece_model
+from shelfcast.llm.sentence_pieces import load_piece_model, round_trip
 from shelfcast.llm.tables import in_fold, read_corpus_table
 from shelfcast.llm.toxicity import score_toxicity, train_toxicity
 
@@ -102,17 +99,6 @@ def standard_mix(docs: DataFrame) -> Mix:
 
 def with_token_digests(docs: DataFrame) -> DataFrame:
     """Encode and decode with the default model, and add what lets others verify both."""
-    model = load_piece_model()
-
-    @F.arrow_udf("string")
-    def little_endian_sha256(lists: pa.Array) -> pa.Array:
-        digests = (hashlib.sha256(ids.values.to_numpy().astype("<u4")) for ids in lists)
-        return pa.array([digest.hexdigest() for digest in digests], pa.string())
-
-    return decode_ids(encode_texts(docs, model), model).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("bigint"),
-            "ids_sha256": little_endian_sha256("ids"),
-            "decoded_sha256": F.sha2("decoded", 256),
-        }
+    return round_trip(docs, load_piece_model()).withColumns(
+        {"n_tokens": F.size("ids").cast("bigint"), "decoded_sha256": F.sha2("decoded", 256)}
     )

@@ -1,6 +1,8 @@
 """Encode and decode texts with a merge-type SentencePiece model, id for id as its library does."""
 
+import hashlib
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import groupby, pairwise
@@ -21,7 +23,7 @@ from shelfcast.llm.words import as_strings
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 # How a model spells a space.
 _SPACE_MARK = "▁"
-_SLICE_BYTES = 1 << 21
+_SLICE_BYTES = 1 << 20
 _REMEMBERED_SEGMENTS = 1 << 18
 _LONGEST_REMEMBERED = 48
 # Python's stand-ins for the bytes of broken UTF-8, each of which decodes as U+FFFD.
@@ -94,27 +96,61 @@ def decode_ids(rows: DataFrame, model: PieceModel) -> DataFrame:
     Control ids give nothing, and each byte of broken UTF-8 gives U+FFFD. The result is null for a
     null list, and for one that holds null or a number that is no id.
     """
-    surfaces = np.array(model.surfaces, object)
-    is_control = np.array([not surface for surface in model.surfaces])
-    opens_with_space = np.zeros(len(surfaces), bool)
-    opens_with_space[[i for piece, i in model.ids.items() if piece[0] == " "]] = model.leading_space
+    decoder = _Decoder(model)
 
-    def decode_one(listed: pa.Array | None) -> str | None:
+    @F.arrow_udf("string")
+    def decode(lists: pa.Array) -> pa.Array:
+        return decoder.decode(lists)
+
+    return rows.withColumn("decoded", decode("ids"))
+
+
+def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, in one Python worker per task instead of two.
+
+    Also adds ``ids_sha256``, a checksum of the ids as little-endian unsigned 32-bit integers.
+    """
+    names = ["ids", "decoded", "ids_sha256"]
+
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        encoder, decoder = _Encoder(model, begin_and_end=True), _Decoder(model)
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            lists = encoder.encode(texts)
+            stored = (ids.values.to_numpy().astype("<u4") for ids in lists)
+            sums = [hashlib.sha256(ids).hexdigest() for ids in stored]
+            return pa.StructArray.from_arrays([lists, decoder.decode(lists), sums], names)
+
+        return both_ways
+
+    returns = "ids array<int>, decoded string, ids_sha256 string"
+    trip = text_function(prepare, returns, _SLICE_BYTES)("text")
+    return spread(docs).withColumns({name: trip[name] for name in names})
+
+
+class _Decoder:
+    """Joins the bytes of pieces, and drops the space that encoding put in front."""
+
+    def __init__(self, model: PieceModel):
+        self._surfaces = np.array(model.surfaces, object)
+        self._is_control = np.array([not surface for surface in model.surfaces])
+        self._loses_space = np.zeros(len(model.surfaces), bool)
+        spaced = [index for piece, index in model.ids.items() if piece[0] == " "]
+        self._loses_space[spaced] = model.leading_space
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        return pa.array([self._text(ids.values) for ids in lists], pa.string())
+
+    def _text(self, listed: pa.Array | None) -> str | None:
         if listed is None or listed.null_count:
             return None
         ids = listed.to_numpy()
-        if ids.min(initial=0) < 0 or ids.max(initial=0) >= len(surfaces):
+        if ids.min(initial=0) < 0 or ids.max(initial=0) >= len(self._surfaces):
             return None
-        controls = is_control[ids]
-        runs = np.split(surfaces[ids], np.flatnonzero(controls))
+        controls = self._is_control[ids]
+        runs = np.split(self._surfaces[ids], np.flatnonzero(controls))
         text = "".join(_from_utf8(b"".join(run.tolist())) for run in runs)
-        return text[1:] if text and opens_with_space[ids[controls.argmin()]] else text
-
-    @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        return pa.array((decode_one(ids.values) for ids in lists), pa.string(), size=len(lists))
-
-    return rows.withColumn("decoded", decode("ids"))
+        return text[1:] if text and self._loses_space[ids[controls.argmin()]] else text
 
 
 def _from_utf8(raw: bytes) -> str:

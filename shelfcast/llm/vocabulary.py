@@ -72,7 +72,7 @@ def count_tokens(docs: DataFrame, max_own_ids: int = MAX_OWN_IDS) -> Vocabulary:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (token_hashes(part["text"])[:1] for part in text_slices(batches))
-        for (tokens,) in blocks(parts, 2 * BLOCK_RECORDS):
+        for (tokens,) in blocks(parts, 4 * BLOCK_RECORDS):
             yield pa.record_batch([*np.unique(tokens, return_counts=True)], ["word", "count"])
 
     partial = docs.select("text").mapInArrow(count, "word bigint, count bigint")

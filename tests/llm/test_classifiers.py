@@ -78,11 +78,11 @@ def test_a_language_model_of_nothing(spark):
 def test_held_out_toxicity_is_recognized(spark, larger_sample_dir):
     truth = {row["doc_id"]: row["toxic"] for row in sample_rows(larger_sample_dir, "labels")}
     rows = toxicity_scores(spark, larger_sample_dir).collect()
-    judged = Counter((truth.get(row.doc_id), row.predicted) for row in rows if row.held_out)
+    outcomes = Counter((truth.get(row.doc_id), row.predicted) for row in rows if row.held_out)
 
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
-    assert judged[1, 1] >= 0.6 * (judged[1, 0] + judged[1, 1]) > 0
-    assert judged[0, 1] <= 0.03 * judged[0, 0]
+    assert outcomes[1, 1] >= 0.6 * (outcomes[1, 0] + outcomes[1, 1]) > 0
+    assert outcomes[0, 1] <= 0.03 * outcomes[0, 0]
 
 
 def test_one_insult_at_the_end_of_a_long_text_counts(spark):
