@@ -23,6 +23,8 @@ from shelfcast.schema import require_positive
 from shelfcast.session import shuffle_partitions, work_table
 
 _FIRST_TRIES = 2
+# Where finer tiles cost hardly any more copies, they are up to this many times smaller.
+_FINER = 8
 _ROWS_PER_BATCH = 10_000
 
 Search = Callable[[PrefixTree, list[OrderedSet]], Iterable[tuple[int, ...]]]
@@ -111,7 +113,7 @@ class JaccardJoin:
         prefix = (F.slice(name, 1, F.size("rests")) for name in ("elements", "weights"))
         attempts = sets.withColumn("attempt", F.explode(F.lit([*range(_FIRST_TRIES)])))
         entries = attempts.withColumn("group", F.array_min(F.zip_with(*prefix, lot))["group"])
-        large = entries.groupBy("group").count().where(F.col("count") > self.tile_sets)
+        large = entries.groupBy("group").count().where(self._parts(F.col("count")) > 1)
         tile = F.xxhash64("group", _share(self._parts(F.coalesce("count", F.lit(1)))))
         return entries.join(work_table(large, "large-groups"), "group", "left").withColumns(
             {"tile": tile, "stored": F.lit(True), "probes": F.lit(True), "start": F.lit(0)}
@@ -159,7 +161,7 @@ class JaccardJoin:
         """
 
         def cost(members: DataFrame) -> DataFrame:
-            moved = F.count("*") * self._parts(F.count_if(~F.col("in_main")))
+            moved = F.count("*") * self._parts(F.count_if(~F.col("in_main")), F.count("*"))
             return members.groupBy("main", "group").agg(moved.alias("moved"))
 
         pool = F.xxhash64("main").alias("group")
@@ -182,8 +184,9 @@ class JaccardJoin:
         sweeps, grids, seats = [(storable, ~in_main), (storable & ~in_main, in_main)], [], []
         for sweep, (stored, probe) in enumerate(sweeps):
             rows, columns = F.col(f"rows{sweep}"), F.col(f"columns{sweep}")
-            grids.append(self._parts(F.count_if(stored)).alias(f"rows{sweep}"))
-            grids.append(self._parts(F.count_if(probe)).alias(f"columns{sweep}"))
+            n_stored, n_probes = F.count_if(stored), F.count_if(probe)
+            grids.append(self._parts(n_stored, n_probes).alias(f"rows{sweep}"))
+            grids.append(self._parts(n_probes, n_stored).alias(f"columns{sweep}"))
             seats.append(_seats(stored, sweep, True, _share(rows), columns))
             seats.append(_seats(probe, sweep, False, _share(columns), rows))
         entries = self._pooled(open_groups)
@@ -194,8 +197,10 @@ class JaccardJoin:
     def _suffices(self, overlap: Column, partner_size: Column) -> Column:
         return (100 + self.percent) * overlap >= self.percent * (F.col("size") + partner_size)
 
-    def _parts(self, count: Column) -> Column:
-        return F.ceil(count / self.tile_sets)
+    def _parts(self, count: Column, copied: Column | int = 0) -> Column:
+        """Into how many parts to cut ``count`` sets, if each needs its own ``copied`` other sets."""
+        wanted = F.greatest(F.lit(copied), F.lit(-(-self.tile_sets // _FINER)))
+        return F.ceil(count / F.least(wanted, F.lit(self.tile_sets)))
 
 
 def jaccard_join(
@@ -205,8 +210,8 @@ def jaccard_join(
 
     A text of fewer words is one shingle. Null and wordless texts, and rows without an id, have an
     empty set and link with nothing. Rows that share a ``doc_id`` are one document, with the
-    shingles of them all. An empty table gives empty results. ``tile_sets`` is about how many sets
-    one tree holds; it changes no result.
+    shingles of them all. An empty table gives empty results. ``tile_sets`` is about the most sets
+    that one tree holds; it changes no result.
     """
     require_positive(words=words, percent=percent, tile_sets=tile_sets)
     sets = shingle_sets(docs, words, percent)
