@@ -46,7 +46,7 @@ def concatenate(parts: Iterable[Columns]) -> list[np.ndarray]:
 def blocks(parts: Iterable[Columns], rows: int) -> Iterator[list[np.ndarray]]:
     """Join consecutive parts until each block but the last has at least ``rows`` rows."""
     waiting, size = [], 0
-    for part in parts:
+    for part in filter(lambda part: len(part[0]), parts):
         waiting.append(part)
         size += len(part[0])
         if size >= rows:

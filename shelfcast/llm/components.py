@@ -1,5 +1,6 @@
 """Connected components of a table of links, without any node or component gathered in one place."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,18 @@ def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("root", column)).drop("node", "root")
 
 
+def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Within one task: thin links out to one from each node to the smallest that it reaches."""
+    nodes, ends = np.unique([a, b], return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    joined = nodes[roots] != nodes
+    return nodes[joined], nodes[roots[joined]]
+
+
 def _downward(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("target")
     return work_table(rows.where(one != other).select(*ends).distinct(), "links")

@@ -5,17 +5,19 @@ element names a group, and each group is searched with prefix trees. A large gro
 tiles of bounded size, which together hold all of its pairs.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.arrays import Columns, blocks
 from shelfcast.llm.bloom import without_documents
-from shelfcast.llm.components import connected_components, relabel
+from shelfcast.llm.components import connected_components, relabel, spanning_links
 from shelfcast.llm.grouping import with_group_totals
 from shelfcast.llm.prefix_tree import OrderedSet, PrefixTree
 from shelfcast.llm.shingle_sets import ELEMENT_COLUMNS, shingle_sets
@@ -27,8 +29,6 @@ _FIRST_TRIES = 2
 _FINER = 8
 _ROWS_PER_BATCH = 10_000
 
-Search = Callable[[PrefixTree, list[OrderedSet]], Iterable[tuple[int, ...]]]
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -53,15 +53,12 @@ class JaccardJoin:
     def pairs(self) -> DataFrame:
         """Every link between representatives: ``a < b, intersection, union, similarity``."""
 
-        def all_links(tree: PrefixTree, probes: list[OrderedSet]) -> Iterator[tuple[int, ...]]:
-            for probe in probes:
-                for other, overlap in tree.similar(probe):
-                    if other.label != probe.label:
-                        yield *sorted((probe.label, other.label)), overlap, probe.size + other.size
+        def ordered(one: np.ndarray, other: np.ndarray, *measures: np.ndarray) -> Columns:
+            return [column[one != other] for column in (*np.sort([one, other], axis=0), *measures)]
 
         sets = self._representatives()
         tiles = self._tiles(sets, self._open_groups(sets))
-        found = _search(tiles, self.percent, all_links, "a", "b", "overlap", "sizes")
+        found = _search(tiles, self.percent, ordered, "a", "b", "overlap", "sizes")
         # A group sees sets from its own element on, so the earliest one has the whole overlap.
         intersection, union = F.max("overlap"), F.max("sizes") - F.max("overlap")
         return found.groupBy("a", "b").agg(
@@ -97,7 +94,8 @@ class JaccardJoin:
         return distinct.withColumn("label", F.col("doc_id"))
 
     def _connect(self, tiles: DataFrame) -> DataFrame:
-        return connected_components(_search(tiles, self.percent, PrefixTree.connect, "a", "b"))
+        thinned = _search(tiles, self.percent, lambda a, b, *_: spanning_links(a, b), "a", "b")
+        return connected_components(thinned)
 
     def _first_tiles(self, sets: DataFrame) -> DataFrame:
         """Put each set into two of its groups, and there into one tile, dealt anew each time.
@@ -177,11 +175,12 @@ class JaccardJoin:
     def _tiles(self, sets: DataFrame, open_groups: DataFrame) -> DataFrame:
         """Tiles for all pairs of each group, except those within its main label.
 
-        In sweep 0 the other labels probe every storable set. In sweep 1 the main label probes
-        the storable sets of the others.
+        In sweep 0 the other labels probe every storable set. In sweep 1 the rest of the main label
+        probes the storable sets of the others.
         """
         in_main, storable = F.col("in_main"), F.col("storable")
-        sweeps, grids, seats = [(storable, ~in_main), (storable & ~in_main, in_main)], [], []
+        sweeps = [(storable, ~in_main), (storable & ~in_main, in_main & ~storable)]
+        grids, seats = [], []
         for sweep, (stored, probe) in enumerate(sweeps):
             rows, columns = F.col(f"rows{sweep}"), F.col(f"columns{sweep}")
             n_stored, n_probes = F.count_if(stored), F.count_if(probe)
@@ -238,26 +237,27 @@ def _seats(takes_part: Column, sweep: int, stored: bool, own: Column, others: Co
     return F.transform(crossed.otherwise(F.array()), seat)
 
 
-def _search(tiles: DataFrame, percent: int, search: Search, *names: str) -> DataFrame:
-    """Build a tree of each tile's stored sets, and run ``search`` on it with the tile's probes."""
+def _search(tiles: DataFrame, percent: int, emit: Callable[..., Columns], *names: str) -> DataFrame:
+    """Probe a tree of each tile's stored sets, and give what ``emit`` makes of the links found."""
 
     def seats(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for *plain, frequencies, elements, weights in zip(*batch.columns):
                 tile, stored, probes, label, size = (value.as_py() for value in plain)
-                lists = (one.values.to_numpy().tolist() for one in (frequencies, elements, weights))
-                yield tile, stored, probes, OrderedSet(label, size, list(zip(*lists)))
+                lists = (one.values.to_numpy() for one in (frequencies, elements, weights))
+                yield tile, stored, probes, OrderedSet(label, size, *lists)
 
-    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, ...]]:
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for _, own in groupby(seats(batches), itemgetter(0)):
             tile = list(own)
-            tree = PrefixTree((one for _, stored, _, one in tile if stored), percent)
-            yield from search(tree, [one for _, _, probes, one in tile if probes])
+            stored = [one for _, is_stored, _, one in tile if is_stored]
+            probes = [one for _, _, is_probe, one in tile if is_probe]
+            if stored and len(tile) > 1:
+                yield emit(*PrefixTree(stored, percent).links(probes))
 
     def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = results(batches)
-        while rows := list(islice(found, _ROWS_PER_BATCH)):
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)], list(names))
+        for block in blocks(results(batches), _ROWS_PER_BATCH):
+            yield pa.record_batch(block, list(names))
 
     suffixes = (F.slice(c, F.col("start") + 1, F.size(c)).alias(c) for c in ELEMENT_COLUMNS)
     return (

@@ -1,119 +1,116 @@
-"""A prefix tree of ordered, weighted sets that finds all those similar to a given one."""
+"""A prefix tree of ordered, weighted sets that finds all those similar to given ones."""
 
-from bisect import bisect_right
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate, groupby
-from operator import attrgetter, itemgetter
+from itertools import groupby
 
-# Document frequency, identity and weight. Their natural order is the global one.
-Element = tuple[int, int, int]
-_weight = itemgetter(2)
+import numpy as np
+
+from shelfcast.llm.arrays import Columns, concatenate
+
+# So many probes go down the tree together that their number times its elements stays below this.
+_CELLS_AT_ONCE = 1 << 21
 
 
 @dataclass
 class OrderedSet:
-    """A set of ``size`` shingles, of which those in the ascending ``path`` can be matched."""
+    """A set of ``size`` shingles. Those that can be matched are listed by frequency and element."""
 
     label: int
     size: int
-    path: list[Element]
+    frequencies: np.ndarray
+    elements: np.ndarray
+    weights: np.ndarray
 
 
 @dataclass
 class _Node:
     """The sets that share a path up to the end of ``edge``, which weighs ``depth`` in all."""
 
-    edge: list[Element]
+    edge: list[int]
     depth: int
     longest_rest: int
     smallest_size: int
-    labels: list[int]
-    ending: list[OrderedSet]
+    ending: np.ndarray
     children: list["_Node"] = field(default_factory=list)
 
 
 class PrefixTree:
     """Sets with a common beginning share its nodes, so their overlap there is counted once."""
 
-    def __init__(self, sets: Iterable[OrderedSet], percent: int):
+    def __init__(self, sets: Sequence[OrderedSet], percent: int):
+        """Store one or more sets, each as the ranks of its elements in the global order."""
         self._percent = percent
-        self._top: list[_Node] = []
-        ordered = sorted(sets, key=attrgetter("path", "size"))
-        weighed = [(one, sum(map(_weight, one.path))) for one in ordered]
-        pending = [(self._top, weighed, 0, 0)] if weighed else []
+        self._labels, self._sizes = _labels_and_sizes(sets)
+        frequencies, elements, weights = concatenate(
+            (one.frequencies, one.elements, one.weights) for one in sets
+        )
+        self._elements, firsts = np.unique(elements, return_index=True)
+        order = np.argsort(frequencies[firsts], kind="stable")
+        self._ranks, self._weights = np.argsort(order), weights[firsts[order]]
+        paths = [self._ranks_of(one).tolist() for one in sets]
+        self._root = self._grow(paths, np.array([one.weights.sum() for one in sets]))
+
+    def links(self, probes: Sequence[OrderedSet]) -> Columns:
+        """Every similar pair of a probe and a stored set: both labels, overlap and summed size."""
+        step = max(_CELLS_AT_ONCE // len(self._weights), 1)
+        parties = (probes[start : start + step] for start in range(0, len(probes), step))
+        found = (links for party in parties for links in self._descend(party))
+        return concatenate([np.empty((4, 0), np.int64), *found])
+
+    def _ranks_of(self, one: OrderedSet) -> np.ndarray:
+        """The ranks of those of a set's elements that any stored set has."""
+        places = np.searchsorted(self._elements, one.elements) % len(self._elements)
+        return self._ranks[places[self._elements[places] == one.elements]]
+
+    def _grow(self, paths: list[list[int]], totals: np.ndarray) -> _Node:
+        top: list[_Node] = []
+        pending = [(top, sorted(range(len(paths)), key=paths.__getitem__), 0, 0)]
         while pending:
             siblings, below, start, depth = pending.pop()
-            first, last, stop = below[0][0].path, below[-1][0].path, start
+            first, last = paths[below[0]], paths[below[-1]]
+            stop = len(first) if first is last else start
             while stop < len(first) and first[stop] == last[stop]:
                 stop += 1
-            depth += sum(map(_weight, first[start:stop]))
-            node = _Node(
-                first[start:stop],
-                depth,
-                longest_rest=max(weight for _, weight in below) - depth,
-                smallest_size=min(one.size for one, _ in below),
-                labels=[one.label for one, _ in below],
-                ending=[one for one, _ in below if len(one.path) == stop],
-            )
+            edge, ending = first[start:stop], [one for one in below if len(paths[one]) == stop]
+            depth = depth + self._weights[edge].sum()
+            longest_rest, smallest_size = totals[below].max() - depth, self._sizes[below].min()
+            node = _Node(edge, depth, longest_rest, smallest_size, np.array(ending, int))
             siblings.append(node)
-            branches = groupby(below[len(node.ending) :], lambda entry: entry[0].path[stop])
+            branches = groupby(below[len(ending) :], lambda one: paths[one][stop])
             pending += [(node.children, list(branch), stop, depth) for _, branch in branches]
+        return top[0]
 
-    def similar(
-        self, probe: OrderedSet, skip: Callable[[list[int]], bool] = lambda labels: False
-    ) -> Iterator[tuple[OrderedSet, int]]:
-        """Each stored set whose Jaccard similarity to ``probe`` is enough, with their overlap.
+    def _descend(self, probes: Sequence[OrderedSet]) -> Iterator[Columns]:
+        """Take probes down the tree together, each with its overlap so far.
 
-        A subtree is left as soon as matching all that remains on both sides would not suffice, or
-        if ``skip`` has no use for any of its labels.
+        A probe drops out of a subtree as soon as matching all that remains on both sides would not
+        suffice, and a subtree that no probe enters is not visited.
         """
-        elements = set(probe.path)
-        rest_from = [*accumulate(map(_weight, reversed(probe.path)), initial=0)][::-1]
-        pending = [(node, 0) for node in self._top]
+        labels, sizes = _labels_and_sizes(probes)
+        held = np.zeros((len(self._weights) + 1, len(probes)), np.int32)
+        for column, ranks in enumerate(map(self._ranks_of, probes)):
+            held[ranks, column] = self._weights[ranks]
+        rest_from = np.cumsum(held[::-1], axis=0)[::-1]
+
+        pending = [(self._root, np.arange(len(probes)), np.zeros(len(probes), np.int64))]
         while pending:
-            node, overlap = pending.pop()
-            if skip(node.labels):
+            node, alive, overlap = pending.pop()
+            overlap = overlap + held[node.edge].sum(axis=0, dtype=np.int32)[alive]
+            passed = node.edge[-1] + 1 if node.edge else 0
+            most = overlap + np.minimum(rest_from[passed, alive], node.longest_rest)
+            least_union = sizes[alive] + np.maximum(node.smallest_size - most, node.depth - overlap)
+            hopeful = 100 * most >= self._percent * least_union
+            alive, overlap = alive[hopeful], overlap[hopeful]
+            if not len(alive):
                 continue
-            overlap += sum(map(_weight, elements.intersection(node.edge)))
-            passed = bisect_right(probe.path, node.edge[-1]) if node.edge else 0
-            most = overlap + min(rest_from[passed], node.longest_rest)
-            least_union = probe.size + max(node.smallest_size - most, node.depth - overlap)
-            if 100 * most < self._percent * least_union:
-                continue
-            for stored in node.ending:
-                if 100 * overlap < self._percent * (probe.size + stored.size - overlap):
-                    break
-                yield stored, overlap
-            pending += [(child, overlap) for child in node.children]
+            pending += [(child, alive, overlap) for child in node.children]
+            if len(node.ending):
+                summed = self._sizes[node.ending, None] + sizes[alive]
+                stored, probe = np.nonzero(100 * overlap >= self._percent * (summed - overlap))
+                partners = self._labels[node.ending[stored]]
+                yield labels[alive[probe]], partners, overlap[probe], summed[stored, probe]
 
-    def connect(self, probes: Iterable[OrderedSet]) -> list[tuple[int, int]]:
-        """Pair every label with the smallest one that it reaches through similar sets.
 
-        Subtrees that a probe already reaches are skipped, so a group of near copies costs about as
-        much as its size, not as its pairs.
-        """
-        smaller: dict[int, int] = {}
-
-        def root(label: int) -> int:
-            while label in smaller:
-                parent = smaller[label]
-                smaller[label] = smaller.get(parent, parent)
-                label = parent
-            return label
-
-        def all_reached(labels: list[int]) -> bool:
-            own = root(probe.label)
-            if root(labels[0]) != own:
-                return False
-            # Labels once joined stay joined, so the first can stand for them from now on.
-            while len(labels) > 1 and root(labels[-1]) == own:
-                labels.pop()
-            return len(labels) == 1
-
-        for probe in probes:
-            for stored, _ in self.similar(probe, all_reached):
-                low, high = sorted((root(probe.label), root(stored.label)))
-                if low != high:
-                    smaller[high] = low
-        return [(label, root(label)) for label in list(smaller)]
+def _labels_and_sizes(sets: Sequence[OrderedSet]) -> np.ndarray:
+    return np.array([(one.label, one.size) for one in sets], np.int64).T

@@ -3,11 +3,12 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm.components import connected_components
+from shelfcast.llm.components import connected_components, spanning_links
 from shelfcast.llm.jaccard_join import jaccard_join
 from shelfcast.llm.prefix_tree import OrderedSet, PrefixTree
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table, with_clashing_columns, words_of
@@ -96,25 +97,26 @@ def test_an_empty_table(spark):
 
 @settings(deadline=None)
 @given(
-    st.lists(st.tuples(st.sets(st.integers(0, 7), min_size=1), st.integers(0, 2)), max_size=25),
+    st.lists(st.tuples(st.sets(st.integers(0, 7), min_size=1), st.integers(0, 2)), min_size=1),
     st.sampled_from([40, 75, 100]),
 )
 def test_a_tree_finds_exactly_the_similar_sets(drawn, percent):
-    paths = [[(2, element, 1 + element % 3) for element in sorted(one)] for one, _ in drawn]
+    paths = [sorted((2 + element % 2, element, 1 + element % 3) for element in s) for s, _ in drawn]
     sizes = [sum(e[2] for e in path) + private for path, (_, private) in zip(paths, drawn)]
-    sets = [OrderedSet(*fields) for fields in zip(range(len(paths)), sizes, paths)]
+    sets = [OrderedSet(i, sizes[i], *np.array(path).T) for i, path in enumerate(paths)]
     expected = {
         (a.label, b.label, common)
         for a in sets
         for b in sets
-        if 100 * (common := sum(e[2] for e in a.path if e in b.path))
+        if 100 * (common := sum(e[2] for e in paths[a.label] if e in paths[b.label]))
         >= percent * (a.size + b.size - common)
     }
-    tree = PrefixTree(sets, percent)
+    *found, _ = PrefixTree(sets, percent).links(sets)
 
-    assert {(a.label, b.label, common) for a in sets for b, common in tree.similar(a)} == expected
+    assert sorted(zip(*found)) == sorted(expected)
     roots = smallest_reachable(len(sets), [link[:2] for link in expected])
-    assert dict(tree.connect(sets)) == {i: root for i, root in enumerate(roots) if i != root}
+    spanning = dict(zip(*spanning_links(*found[:2])))
+    assert spanning == {i: root for i, root in enumerate(roots) if i != root}
 
 
 def test_components_of_long_chains_and_hubs(spark):
