@@ -197,7 +197,7 @@ class JaccardJoin:
         return (100 + self.percent) * overlap >= self.percent * (F.col("size") + partner_size)
 
     def _parts(self, count: Column, copied: Column | int = 0) -> Column:
-        """Into how many parts to cut ``count`` sets, if each needs its own ``copied`` other sets."""
+        """Into how many parts to cut ``count`` sets, if each part needs ``copied`` others."""
         wanted = F.greatest(F.lit(copied), F.lit(-(-self.tile_sets // _FINER)))
         return F.ceil(count / F.least(wanted, F.lit(self.tile_sets)))
 
