@@ -71,6 +71,7 @@ def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of the actions inside as soon as each of them ends.
 
     Meant for actions whose results are stored. Otherwise the files wait for garbage collection.
+    A DataFrame that is collected rather than written must also be made inside.
     """
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     changed = set_defaults(spark, cleanup)
