@@ -31,7 +31,7 @@ from shelfcast.llm.vocabulary import (
     unigram_terms,
 )
 from shelfcast.operators.joins import stack
-from shelfcast.session import dropping_shuffle_files, new_work_folder
+from shelfcast.session import dropping_shuffle_files, new_work_folder, work_table
 from shelfcast.sources.files import Files
 
 # Log probabilities are summed as multiples of this, so that the order of summing does not matter.
@@ -105,10 +105,11 @@ def train_trigram_model(
         yield pa.record_batch({"shard": [shard]})
 
     counted = texts.mapInArrow(count_ngrams, PACKETS)
-    filled = np.zeros(shards.buckets.count, bool)
+    built = shards.buckets.receive(counted, build_trie, "shard bigint", summable=True)
     with dropping_shuffle_files(spark):
-        built = shards.buckets.receive(counted, build_trie, "shard bigint", summable=True)
-        filled[[row.shard for row in built.collect()]] = True
+        written = work_table(built, "trigram-shards")
+    filled = np.zeros(shards.buckets.count, bool)
+    filled[written.toArrow()["shard"].to_numpy()] = True
     return TrigramModel(vocabulary, shards, filled)
 
 
