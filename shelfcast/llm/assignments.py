@@ -39,7 +39,7 @@ _QUOTED = re.compile(
     r"|'((?:[^'\\\n]|\\.)*+)'"
     r"|`([^`]*+)`)(?![ ]*+:[ ])"
 )
-_BARE = re.compile(r"""(?:\$\{[\w.-]++\}|[^\s,;()\[\]{}<>"'`?&]|[?&](?![\w.-]++=))++(?![(\[])""")
+_BARE = re.compile(r"""(?:\$\{[\w.-]++\}|[^\s,;()\[\]{}<>"'`?&]|[?&](?![\w.-]++=))++""")
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\.\.?[ ]|\|\||\?\?|or[ ]|\\\n)\s*+|[ \t]++(?=["'])""")
 _VARIABLE = re.compile(rf"[$#]?\{{({_NAME})\}}|\$([A-Za-z_]\w*+)|%\(({_NAME})\)s")
 _SUM_OF_NAMES = re.compile(rf"{_NAME}(?:\+{_NAME})*+")
@@ -75,6 +75,9 @@ def find_assignments(text: str) -> list[Assignment]:
 
 
 def _headed(text: str, position: int, stop: int) -> Iterator[Assignment]:
+    # A bare run that ends in a call, an index or a colon is no value, wherever it is entered.
+    # Remembering its end keeps every head inside it from reading it again.
+    rejected_until = position
     while head := _HEAD.search(text, position, stop):
         name, position = _OWNER.sub("", head[head.lastindex]), head.end()
         appends = head[0].rstrip().endswith("+=")
@@ -84,7 +87,10 @@ def _headed(text: str, position: int, stop: int) -> Iterator[Assignment]:
             if value := _QUOTED.match(text, next_term, stop):
                 terms += _interpolated(text, *value.span(value.lastindex), quoted=True)
                 yield from _headed(text, *value.span(value.lastindex))
-            elif not (value := _BARE.match(text, next_term, stop)) or value[0].endswith(":"):
+            elif next_term < rejected_until or not (value := _BARE.match(text, next_term, stop)):
+                break
+            elif value[0].endswith(":") or text.startswith(("(", "["), value.end(), stop):
+                rejected_until = value.end()
                 break
             elif _SUM_OF_NAMES.fullmatch(value[0]):
                 names = tuple(_OWNER.sub("", one) for one in value[0].split("+"))

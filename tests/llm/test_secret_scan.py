@@ -110,6 +110,14 @@ def test_hostile_texts_take_linear_time(unit):
     assert time.process_time() - started < 5
 
 
+@pytest.mark.parametrize("unit", ["a=", "a:", "a:=", "a+="])
+@pytest.mark.parametrize("ending", ["f()", "f[0]", "f:"])
+def test_a_long_chain_that_gives_no_value_is_read_once(unit, ending):
+    started = time.process_time()
+    assert literals(f"{unit * 30_000}{ending}\npwd={VALUE}") == [("pwd", VALUE)]
+    assert time.process_time() - started < 5
+
+
 def test_odd_rows_and_the_far_end_of_a_long_text(spark):
     long_text = "😀 " * 100_000 + f"pwd='{VALUE}'"
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, long_text, long_text]))
