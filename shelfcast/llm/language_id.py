@@ -80,15 +80,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, min_fit: float = 0.5
+) -> DataFrame:
     """The rows whose language is identified with at least ``min_score``, columns untouched.
 
+    The score only compares the learned languages, so a text in an unknown script can reach 1.
+    Its n-grams must therefore also be ``min_fit`` times as likely in the best language as random
+    ones, by their geometric mean. Prose in a learned language is far above 1.
+
     Texts without a letter always go. A model that has learned no language rejects nothing else.
     """
     lettered = docs.where(_has_letter())
     if not model.languages:
         return lettered
-    return lettered.where(_best_language(docs, model)["score"] >= min_score)
+    guess = _best_language(docs, model)
+    return lettered.where((guess["score"] >= min_score) & (guess["fit"] >= min_fit))
 
 
 def _has_letter() -> Column:
@@ -114,6 +121,8 @@ def _best_language(docs: DataFrame, model: LanguageModel) -> Column:
         posterior = evidence / len(grams.orders) + log_priors[:, None]
         score = 1 / np.exp(posterior - posterior.max(axis=0)).sum(axis=0)
         best = pa.array(languages).take(posterior.argmax(axis=0))
-        return pa.StructArray.from_arrays([best, pa.array(score)], ["language", "score"])
+        n_grams = np.maximum(lengths[:, None] - grams.orders + 1, 0).sum(axis=1)
+        fit = np.exp(evidence.max(axis=0) / np.maximum(n_grams, 1)) * grams.buckets
+        return pa.StructArray.from_arrays([best, score, fit], ["language", "score", "fit"])
 
-    return text_function(lambda: classify, "language string, score double")("text")
+    return text_function(lambda: classify, "language string, score double, fit double")("text")

@@ -11,6 +11,7 @@ from pytest import approx
 from shelfcast.llm.char_grams import CharGrams
 from shelfcast.llm.language_id import identify_languages, keep_identified, train_language_id
 from shelfcast.llm.queries import document_languages, toxicity_scores
+from shelfcast.llm.tables import in_fold, read_corpus_table
 from shelfcast.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm.corpora import ODD_TEXTS, documents, sample_rows, table, with_clashing_columns
 
@@ -69,6 +70,16 @@ def test_odd_texts_ties_and_rejection(spark):
     assert (kept.count(), kept.schema) == (5, docs.schema)
 
 
+def test_texts_that_fit_no_learned_language_are_rejected(spark, larger_sample_dir):
+    sample = read_corpus_table(spark, larger_sample_dir, "documents")
+    model = train_language_id(sample.where(~in_fold(0, 5)))
+    foreign = documents(spark, ["Этого языка модель не видела. " * 9, "模型没有见过这种语言。" * 30])
+
+    assert keep_identified(foreign, model, min_fit=0).count() == 2
+    assert keep_identified(foreign, model).count() == 0
+    assert keep_identified(sample, model, min_score=0).count() == sample.count()
+
+
 def test_a_language_model_of_nothing(spark):
     model, docs = train_language_id(table(spark, [], LABELLED)), documents(spark, ["text", "1"])
     assert {row[2:] for row in identify_languages(docs, model).collect()} == {("und", 0.0)}
