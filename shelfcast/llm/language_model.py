@@ -3,9 +3,10 @@
 Every bigram and trigram of the training texts is counted; nothing is pruned. The model grows with
 the corpus, so it is neither collected nor broadcast: each token goes to the shard of its context.
 
-Up to a million of the most frequent words have an id of their own. Rarer ones share another
-million ids by hash, as the classes of a class-based model (Brown et al., 1992): the n-grams predict
-the class, and the exact counts of its words divide that probability among them.
+Every word keeps its identity, however many there are. Up to a million frequent ones have an id,
+and a context with any other is known by a hash of its words. The n-grams that end in a rare word
+are counted in Spark tables, and the tries hold only their sums per context, so that no context
+outgrows a task.
 """
 
 from collections.abc import Iterator
@@ -24,11 +25,14 @@ from shelfcast.llm.packets import BLOCK_RECORDS, PACKETS, Buckets, buckets_for
 from shelfcast.llm.vocabulary import (
     END,
     MAX_OWN_IDS,
+    WINDOW,
+    WINDOWS,
     Vocabulary,
     count_tokens,
     id_lookup,
     token_hashes,
     unigram_terms,
+    windows_of,
 )
 from shelfcast.operators.joins import stack
 from shelfcast.session import dropping_shuffle_files, new_work_folder, work_table
@@ -37,6 +41,8 @@ from shelfcast.sources.files import Files
 # Log probabilities are summed as multiples of this, so that the order of summing does not matter.
 _LOG_UNIT = 2.0**-20
 _SHARD_TOKENS = 2 * BLOCK_RECORDS
+# In place of a predicted word: one that has no leaf, all rare ones, and how many of those differ.
+_NO_LEAF, _ALL_RARE, _DISTINCT_RARE = 0, MAX_OWN_IDS + 1, MAX_OWN_IDS + 2
 
 
 @dataclass(frozen=True)
@@ -62,13 +68,26 @@ class _Shards:
         return place // (starts[-1] // self.buckets.count + 1)
 
 
+@dataclass(frozen=True)
+class _RareNgrams:
+    """The counts of the n-grams that end in a rare word, by the hashes of their words."""
+
+    bigrams: DataFrame
+    trigrams: DataFrame
+
+
 @dataclass(frozen=True)
 class TrigramModel:
-    """A trained model. ``filled`` tells which shards have n-grams, and so a file."""
+    """A trained model. ``filled`` tells which shards have n-grams, and so a file.
+
+    ``rare`` is None if every training word has an id of its own.
+    """
 
     vocabulary: Vocabulary
     shards: _Shards
     filled: np.ndarray
+    rare: _RareNgrams | None
+    discount: float
 
 
 def train_trigram_model(
@@ -92,25 +111,40 @@ def train_trigram_model(
     )
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = (ids for _, _, ids in _windows(batches, frequent.value))
-        parts = ((path_of(*ids), path_of(ids[0], ANY, ids[2])) for ids in windows)
-        for trigrams, bigrams in blocks(parts, _SHARD_TOKENS):
-            paths, counts = np.unique(trigrams, return_counts=True)
-            yield shards.buckets.send(shards.of(*ids_of(paths)[:2]), paths, counts)
-            paths, counts = np.unique(bigrams, return_counts=True)
-            yield shards.buckets.send(shards.of(ids_of(paths)[0]), paths, counts)
+        def parts() -> Iterator[Columns]:
+            for _, _, (previous, earlier, word, *keys) in _windows(batches, frequent.value):
+                paths = path_of(previous, ANY, word), path_of(previous, earlier, word)
+                yield word != _NO_LEAF, *paths, *keys
+
+        for has_leaf, *columns in blocks(parts(), _SHARD_TOKENS):
+            for context_words, paths, keys in zip((1, 2), columns[:2], columns[2:]):
+                plain, counts = np.unique(paths[has_leaf & (keys == 0)], return_counts=True)
+                rows = np.flatnonzero(has_leaf & (keys != 0))
+                keyed = sum_by_key(paths[rows], keys[rows], np.ones_like(rows))
+                for records in ((plain, np.zeros_like(plain), counts), keyed):
+                    homes = shards.of(*ids_of(records[0])[:context_words])
+                    yield shards.buckets.send(homes, *records)
 
     def build_trie(shard: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
-        write_trie(shards.file(shard), *running_sum_by_key(parts, _SHARD_TOKENS), discount)
+        paths, keys, counts = running_sum_by_key(parts, _SHARD_TOKENS)
+        word, n_words = ids_of(paths)[2], np.ones_like(counts)
+        # The two sums of each context sort into the same order.
+        n_words[word == _ALL_RARE] = counts[word == _DISTINCT_RARE]
+        leaves = word != _DISTINCT_RARE
+        paths, keys, counts, n_words = paths[leaves], keys[leaves], counts[leaves], n_words[leaves]
+        write_trie(shards.file(shard), paths, counts, discount, keys, n_words)
         yield pa.record_batch({"shard": [shard]})
 
-    counted = texts.mapInArrow(count_ngrams, PACKETS)
+    counted, rare = texts.mapInArrow(count_ngrams, PACKETS), None
+    if vocabulary.distinct > len(frequent.value):
+        rare = _count_rare_ngrams(texts, frequent)
+        counted = counted.union(_rare_sums(rare, shards, frequent))
     built = shards.buckets.receive(counted, build_trie, "shard bigint", summable=True)
     with dropping_shuffle_files(spark):
         written = work_table(built, "trigram-shards")
     filled = np.zeros(shards.buckets.count, bool)
     filled[written.toArrow()["shard"].to_numpy()] = True
-    return TrigramModel(vocabulary, shards, filled)
+    return TrigramModel(vocabulary, shards, filled, rare, discount)
 
 
 def score_documents(docs: DataFrame, model: TrigramModel) -> DataFrame:
@@ -124,8 +158,14 @@ def score_documents(docs: DataFrame, model: TrigramModel) -> DataFrame:
     texts = spread(named)
     of_texts, of_rare_words = unigram_terms(texts, model.vocabulary)
     (tokens,) = of_texts.agg(F.sum("n_tokens")).first()
-    gains = _context_gains(texts, model, buckets_for(docs.sparkSession, tokens or 0))
-    terms = stack(of_texts, of_rare_words, gains)
+    by_document = buckets_for(docs.sparkSession, tokens or 0)
+    rare_terms = of_rare_words.select("doc_id", "n_known", "base_score")
+    if model.rare:
+        gains = _context_gains(_rare_questions(of_rare_words, model), model, by_document)
+        with dropping_shuffle_files(docs.sparkSession):
+            rare_terms = work_table(stack(rare_terms, gains), "rare-terms")
+    gains = _context_gains(_questions(texts, model), model, by_document)
+    terms = stack(of_texts, rare_terms, gains)
     score = F.sum("base_score") + F.sum("gain") * _LOG_UNIT
     return terms.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"),
@@ -137,59 +177,142 @@ def score_documents(docs: DataFrame, model: TrigramModel) -> DataFrame:
     )
 
 
-def _context_gains(texts: DataFrame, model: TrigramModel, by_document: Buckets) -> DataFrame:
-    """Per document, how much its log probability gains by context over the unigram one."""
-    shards, buckets, filled = model.shards, model.shards.buckets, model.filled
-    frequent, mass = model.vocabulary.frequent, model.vocabulary.mass
-    total_mass = model.vocabulary.total_mass
+def _count_rare_ngrams(texts: DataFrame, frequent: Broadcast) -> _RareNgrams:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids_of_tokens = id_lookup(frequent.value)
+        for part in text_slices(batches):
+            tokens, lengths = token_hashes(part["text"])
+            rows = np.flatnonzero(ids_of_tokens(tokens) > len(frequent.value))
+            yield pa.record_batch([column[rows] for column in windows_of(tokens, lengths)], WINDOW)
+
+    windows = texts.mapInArrow(find, WINDOWS).groupBy(*WINDOW)
+    with dropping_shuffle_files(texts.sparkSession):
+        trigrams = work_table(windows.agg(F.count("*").alias("trigrams")), "rare-trigrams")
+        pairs = trigrams.groupBy("previous", "word").agg(F.sum("trigrams").alias("bigrams"))
+        return _RareNgrams(work_table(pairs, "rare-bigrams"), trigrams)
+
+
+def _rare_sums(rare: _RareNgrams, shards: _Shards, frequent: Broadcast) -> DataFrame:
+    """Packets that tell each context how often rare words follow it, and how many distinct ones."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids_of_tokens = id_lookup(frequent.value)
+        for *hashes, total, distinct in blocks(map(_columns, batches), BLOCK_RECORDS):
+            ids = [ids_of_tokens(column) for column in hashes]
+            homes, keys = shards.of(*ids), _context_keys(hashes, ids, len(frequent.value))
+            previous, earlier, *_ = *ids, ANY
+            for word, sums in ((_ALL_RARE, total), (_DISTINCT_RARE, distinct)):
+                yield shards.buckets.send(homes, path_of(previous, earlier, word), keys, sums)
+
+    after_one = rare.bigrams.groupBy("previous").agg(F.sum("bigrams"), F.count("*"))
+    after_two = rare.trigrams.groupBy("previous", "earlier").agg(F.sum("trigrams"), F.count("*"))
+    return after_one.mapInArrow(send, PACKETS).union(after_two.mapInArrow(send, PACKETS))
+
+
+def _questions(texts: DataFrame, model: TrigramModel) -> DataFrame:
+    """Packets that take every token to the shard of its context."""
+    shards, frequent = model.shards, model.vocabulary.frequent
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (
-            (shards.of(*ids[:2]), np.repeat(part["doc_id"].to_numpy(), lengths), *ids)
-            for part, lengths, ids in _windows(batches, frequent.value)
+            (shards.of(*window[:2]), np.repeat(part["doc_id"].to_numpy(), lengths), *window)
+            for part, lengths, window in _windows(batches, frequent.value)
         )
         for block in blocks(parts, BLOCK_RECORDS):
-            yield buckets.send(*block)
+            yield shards.buckets.send(*block)
+
+    return texts.mapInArrow(ask, PACKETS)
+
+
+def _rare_questions(rare_words: DataFrame, model: TrigramModel) -> DataFrame:
+    """Like ``_questions`` for the rare words that end a trained n-gram, with their three counts."""
+    shards, frequent = model.shards, model.vocabulary.frequent
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids_of_tokens = id_lookup(frequent.value)
+        for doc_ids, *columns in blocks(map(_columns, batches), BLOCK_RECORDS):
+            hashes, counts = columns[:3], columns[3:]
+            window = _in_trie_terms(hashes, [*map(ids_of_tokens, hashes)], len(frequent.value))
+            yield shards.buckets.send(shards.of(*window[:2]), doc_ids, *window, *counts)
+
+    return (
+        rare_words.join(model.rare.bigrams, ["previous", "word"])
+        .join(model.rare.trigrams, [*WINDOW], "left")
+        .select("doc_id", *WINDOW, "count", "bigrams", F.zeroifnull("trigrams").alias("trigrams"))
+        .mapInArrow(ask, PACKETS)
+    )
+
+
+def _context_gains(questions: DataFrame, model: TrigramModel, by_document: Buckets) -> DataFrame:
+    """Per document, how much its log probability gains by context over the unigram one.
+
+    A rare word without counts gains what any word new to its context does. Asked for again with
+    its counts, it gains the rest.
+    """
+    shards, buckets, filled = model.shards, model.shards.buckets, model.filled
+    mass, total_mass, discount = model.vocabulary.mass, model.vocabulary.total_mass, model.discount
 
     def answer(shard: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
         tries = {}
 
-        def refine(number: int, paths: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        def refine(number: int, paths: np.ndarray, shorter: np.ndarray, *more) -> np.ndarray:
             if filled[number] and number not in tries:
                 tries[number] = Trie(shards.file(number))
-            return tries[number].interpolate(paths, shorter) if filled[number] else shorter
+            return tries[number].interpolate(paths, shorter, *more) if filled[number] else shorter
 
-        for doc_ids, previous, earlier, word in blocks(parts, BLOCK_RECORDS):
-            unigram = np.maximum(mass.value[word], 1) / total_mass
+        def gain(ids: Columns, unigram: np.ndarray, of_two: Columns, of_three: Columns):
+            previous, earlier, word = ids
             bigram, homes = np.empty_like(unigram), shards.of(previous)
             # Only the first word of a shard can have its bigrams in an earlier one.
             for home in {homes.min(), homes.max()}:
                 rows = np.flatnonzero(homes == home)
-                bigram[rows] = refine(home, path_of(previous[rows], ANY, word[rows]), unigram[rows])
-            trigram = refine(shard, path_of(previous, earlier, word), bigram)
-            gains = np.rint(np.log10(trigram / unigram) / _LOG_UNIT).astype(np.int64)
+                paths = path_of(previous[rows], ANY, word[rows])
+                bigram[rows] = refine(home, paths, unigram[rows], *(c[rows] for c in of_two))
+            trigram = refine(shard, path_of(previous, earlier, word), bigram, *of_three)
+            return np.rint(np.log10(trigram / unigram) / _LOG_UNIT).astype(np.int64)
+
+        for doc_ids, *columns in blocks(parts, BLOCK_RECORDS):
+            ids, (bigram_keys, trigram_keys, *counts) = columns[:3], columns[3:]
+            unigram = (counts[0] + 1 if counts else np.maximum(mass.value[ids[2]], 1)) / total_mass
+            gains = gain(ids, unigram, [bigram_keys], [trigram_keys])
+            if counts:
+                bigrams, trigrams = counts[1] - discount, counts[2] - discount
+                gains = gain(ids, unigram, [bigram_keys, bigrams], [trigram_keys, trigrams]) - gains
             doc_ids, gains = sum_by_key(doc_ids, gains)
             yield by_document.send(scramble(doc_ids) % by_document.count, doc_ids, gains)
 
     def add_up(_: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(running_sum_by_key(parts, BLOCK_RECORDS), ["doc_id", "gain"])
 
-    answers = buckets.receive(texts.mapInArrow(ask, PACKETS), answer, PACKETS, divisible=True)
+    answers = buckets.receive(questions, answer, PACKETS, divisible=True)
     return by_document.receive(answers, add_up, "doc_id bigint, gain bigint", summable=True)
 
 
 def _windows(
     batches: Iterator[pa.RecordBatch], frequent: np.ndarray
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Columns]]:
-    """Slices of rows, their numbers of tokens, and each token's previous, earlier and own id.
-
-    A text starts as if two ends had gone before it.
-    """
+    """Slices of rows, their numbers of tokens, and each token's window ``_in_trie_terms``."""
     ids_of_tokens = id_lookup(frequent)
-    (end,) = ids_of_tokens(np.array([END]))
     for part in text_slices(batches):
         tokens, lengths = token_hashes(part["text"])
-        word = ids_of_tokens(tokens)
-        previous, earlier = np.roll(word, 1), np.roll(word, 2)
-        earlier[np.cumsum(lengths) - lengths] = end
-        yield part, lengths, (previous, earlier, word)
+        hashes, ids = windows_of(tokens, lengths), windows_of(ids_of_tokens(tokens), lengths)
+        yield part, lengths, _in_trie_terms(hashes, ids, len(frequent))
+
+
+def _in_trie_terms(hashes: Columns, ids: Columns, own_ids: int) -> Columns:
+    """The previous, earlier and own id of windows, and the keys of their two contexts."""
+    keys = (_context_keys(hashes[:words], ids[:words], own_ids) for words in (1, 2))
+    return *ids[:2], np.where(ids[2] > own_ids, _NO_LEAF, ids[2]), *keys
+
+
+def _context_keys(hashes: Columns, ids: Columns, own_ids: int) -> np.ndarray:
+    """An odd hash of each context that has a rare word, and 0 for the others."""
+    rows = np.flatnonzero(np.any([column > own_ids for column in ids], axis=0))
+    keys = np.zeros(len(ids[0]), np.int64)
+    for column in hashes:
+        keys[rows] = scramble(keys[rows] ^ column[rows]) | 1
+    return keys
+
+
+def _columns(batch: pa.RecordBatch) -> Columns:
+    return [column.to_numpy() for column in batch.columns]

@@ -7,11 +7,15 @@ parent's run starts. Finding a child is a successor search relative to its conte
 
 Probabilities are smoothed by interpolated absolute discounting (Ney, Essen and Kneser, 1994) and
 quantised to one byte: a leaf holds its discounted share, a context what it leaves to shorter ones.
+
+A context with a word that has no id of its own comes with a ``key``, a hash of its words; that of
+any other is 0. The shard lists its keys, and a key's place in the list stands for the two ids.
 """
 
 import uuid
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 
@@ -22,6 +26,8 @@ ID_BITS = 21
 ANY = 0
 _ID_MASK = (1 << ID_BITS) - 1
 _SHIFTS = (2 * ID_BITS, ID_BITS, 0)
+# Contexts with a key are numbered from here, above those of words with their own ids.
+_FIRST_KEYED = 1 << 2 * ID_BITS - 1
 # Codes stand for 1 down to 1e-14 and lie closest near 1. All shards share them.
 _DECADES = 14
 _PROBABILITY_OF_CODE = 10.0 ** (-_DECADES * (np.arange(256) / 255) ** 2)
@@ -39,17 +45,32 @@ def ids_of(paths: np.ndarray) -> list[np.ndarray]:
     return [paths >> shift & _ID_MASK for shift in _SHIFTS]
 
 
-def write_trie(uri: str, paths: np.ndarray, counts: np.ndarray, discount: float) -> None:
-    """Store sorted distinct ``paths``, which must include all n-grams of each of their contexts.
+def write_trie(
+    uri: str,
+    paths: np.ndarray,
+    counts: np.ndarray,
+    discount: float,
+    keys: np.ndarray | int = 0,
+    n_words: np.ndarray | int = 1,
+) -> None:
+    """Store distinct n-grams, which must include all those of each of their contexts.
 
+    A path may stand for ``n_words`` followers at once, whose single counts are kept elsewhere.
     The file appears whole or not at all, and a retried task writes the same bytes.
     """
+    keys, n_words = np.broadcast_to(keys, len(paths)), np.broadcast_to(n_words, len(paths))
+    listed = np.unique(keys[keys != 0]).astype(np.int64)
+    paths = _local_paths(paths, keys, pd.Index(listed))
+    order = np.argsort(paths, kind="stable")
+    paths, counts = paths[order], counts[order]
     contexts = run_starts(paths >> ID_BITS)
-    followers = np.diff(contexts, append=len(paths))
+    leaves = np.diff(contexts, append=len(paths))
     totals = np.add.reduceat(counts, contexts)
     sections = {
-        "shares": _quantise((counts - discount) / np.repeat(totals, followers)),
-        "leftovers": _quantise(discount * followers / totals),
+        "shares": _quantise((counts - discount) / np.repeat(totals, leaves)),
+        "leftovers": _quantise(discount * np.add.reduceat(n_words[order], contexts) / totals),
+        "totals": encode_ascending(np.append(0, np.cumsum(totals))),
+        "keys": listed.tobytes(),
     }
     nodes = paths
     for level in reversed(range(len(_SHIFTS))):
@@ -81,13 +102,25 @@ class Trie:
         sections = {name: memoryview(row[name].buffers()[2]) for name in row.schema.names}
         self._shares = np.frombuffer(sections["shares"], np.uint8)
         self._leftovers = np.frombuffer(sections["leftovers"], np.uint8)
+        self._totals = EliasFano(sections["totals"])
+        self._keys = pd.Index(np.frombuffer(sections["keys"], np.int64))
         self._levels = [
             (EliasFano(sections[f"pointers{level}"]), EliasFano(sections[f"words{level}"]))
             for level in range(len(_SHIFTS))
         ]
 
-    def interpolate(self, paths: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """The probability of each path's word, given its probability in the ``shorter`` context."""
+    def interpolate(
+        self,
+        paths: np.ndarray,
+        shorter: np.ndarray,
+        keys: np.ndarray | int = 0,
+        discounted: np.ndarray | None = None,
+    ) -> np.ndarray:
+        """The probability of each path's word, given its probability in the ``shorter`` context.
+
+        N-grams that have no leaf of their own bring their ``discounted`` counts.
+        """
+        paths = _local_paths(paths, np.broadcast_to(keys, len(paths)), self._keys)
         probabilities = shorter.copy()
         order = np.argsort(paths)
         for start in range(0, len(order), _PATHS_AT_ONCE):
@@ -95,6 +128,11 @@ class Trie:
             *_, context, leaf = self._walk(paths[rows])
             leftover = np.where(context < 0, 1.0, _PROBABILITY_OF_CODE[self._leftovers[context]])
             share = np.where(leaf < 0, 0.0, _PROBABILITY_OF_CODE[self._shares[leaf]])
+            if discounted is not None:
+                seen = np.flatnonzero(discounted[rows] > 0)
+                totals = self._totals[context[seen] + 1] - self._totals[context[seen]]
+                codes = np.frombuffer(_quantise(discounted[rows[seen]] / totals), np.uint8)
+                share[seen] = _PROBABILITY_OF_CODE[codes]
             probabilities[rows] = share + leftover * shorter[rows]
         return probabilities
 
@@ -109,6 +147,14 @@ class Trie:
         return nodes
 
 
+def _local_paths(paths: np.ndarray, keys: np.ndarray, listed: pd.Index) -> np.ndarray:
+    """Number the contexts that have a key from 1. One that is not listed gets the unused 0."""
+    rows, local = np.flatnonzero(keys), paths.copy()
+    contexts = _FIRST_KEYED + 1 + listed.get_indexer(keys[rows])
+    local[rows] = contexts << ID_BITS | paths[rows] & _ID_MASK
+    return local
+
+
 def _children(
     pointers: EliasFano, words: EliasFano, parents: np.ndarray, wanted: np.ndarray
 ) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import blocks
+from shelfcast.llm.arrays import Columns, blocks
 from shelfcast.llm.batches import text_function, text_slices
 from shelfcast.llm.ngram_trie import ID_BITS
 from shelfcast.llm.packets import BLOCK_RECORDS
@@ -23,9 +23,12 @@ from shelfcast.session import work_table
 
 END = 0
 # Id 0 is no word. Half of the others go to the most frequent words; the rest share theirs by hash.
+# A shared id only picks a shard. Rare words are told apart by their whole hashes.
 SHARED_IDS = 1 << ID_BITS - 1
 MAX_OWN_IDS = SHARED_IDS - 1
 _BANDS_PER_DOUBLING = 16
+WINDOW = ("previous", "earlier", "word")
+WINDOWS = "previous bigint, earlier bigint, word bigint"
 
 
 @dataclass(frozen=True)
@@ -54,6 +57,13 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, np.cumsum(lengths), END), lengths + 1
 
 
+def windows_of(tokens: np.ndarray, lengths: np.ndarray) -> Columns:
+    """The ``WINDOW`` of each token, as hashes or ids. A text starts as if after two ends."""
+    previous, earlier = np.roll(tokens, 1), np.roll(tokens, 2)
+    earlier[np.cumsum(lengths) - lengths] = tokens[-1]
+    return previous, earlier, tokens
+
+
 def id_lookup(frequent: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     """A function from token hashes to ids. The smaller the id, the more frequent the word."""
     index = pd.Index(frequent)
@@ -103,7 +113,8 @@ def unigram_terms(docs: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, D
     """Rows whose ``n_tokens, n_known, base_score`` add up, per ``doc_id``, to its add-one score.
 
     The first table has a row per text, with its frequent words looked up where they stand. The
-    second joins the rare ones to their counts, so that no common word is ever a shuffle key.
+    second joins the rare ones to their counts, so that no common word is ever a shuffle key. It
+    also has their ``WINDOW`` and ``count``.
     """
     frequent, mass = vocabulary.frequent, vocabulary.mass
 
@@ -116,13 +127,16 @@ def unigram_terms(docs: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, D
             bounds = np.append(0, np.cumsum(lengths))
             rank = index.get_indexer(tokens)
             is_rare = np.flatnonzero(rank < 0)
-            rare = pa.ListArray.from_arrays(np.searchsorted(is_rare, bounds), tokens[is_rare])
+            columns = [column[is_rare] for column in windows_of(tokens, lengths)]
+            windows = pa.StructArray.from_arrays(columns, WINDOW)
+            rare = pa.ListArray.from_arrays(np.searchsorted(is_rare, bounds), windows)
             fields = [lengths, np.add.reduceat(log_mass[rank], bounds[:-1]), rare]
             return pa.StructArray.from_arrays(fields, ["n_tokens", "log_mass", "rare"])
 
         return look_up
 
-    look_up = text_function(prepare, "n_tokens bigint, log_mass double, rare array<bigint>")
+    returns = f"n_tokens bigint, log_mass double, rare array<struct<{WINDOWS}>>"
+    look_up = text_function(prepare, returns)
     found = docs.select("doc_id", look_up("text").alias("found")).select("doc_id", "found.*")
     found = work_table(found, "unigrams")
     in_place = found.select(
@@ -131,6 +145,6 @@ def unigram_terms(docs: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, D
         (F.col("n_tokens") - F.size("rare")).alias("n_known"),
         (F.col("log_mass") - F.col("n_tokens") * log10(vocabulary.total_mass)).alias("base_score"),
     )
-    rare = found.select("doc_id", F.explode("rare").alias("word")).join(vocabulary.counts, "word")
+    rare = found.select("doc_id", F.inline("rare")).join(vocabulary.counts, "word")
     terms = {"n_known": F.lit(1), "base_score": F.log10(F.col("count") + 1)}
-    return in_place, rare.withColumns(terms).select("doc_id", *terms)
+    return in_place, rare.withColumns(terms)

@@ -15,6 +15,7 @@ from shelfcast.llm.elias_fano import EliasFano, encode_ascending
 from shelfcast.llm.language_model import score_documents, train_trigram_model
 from shelfcast.llm.ngram_trie import Trie, path_of, write_trie
 from shelfcast.llm.queries import trigram_scores
+from shelfcast.llm.vocabulary import SHARED_IDS
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -127,6 +128,30 @@ def test_rare_words_keep_their_exact_counts(spark):
     assert [row[1:6] for row in scores] == brute_force(texts[20:], texts)
 
 
+@pytest.mark.parametrize("max_own_ids", [0, 30])
+def test_words_that_share_an_id_keep_their_own_ngrams(spark, max_own_ids):
+    rng = random.Random(4)
+    texts = [" ".join(prose(rng, 200, 10**7)) for _ in range(150)] + ODD_TEXTS
+    training = texts[30:] + texts[30:40]
+    model = train_trigram_model(documents(spark, training), max_own_ids=max_own_ids)
+
+    scores = sorted(score_documents(documents(spark, texts), model).collect())
+    assert [row[1:6] for row in scores] == brute_force(training, texts)
+
+
+def test_more_rare_words_than_shared_ids(spark):
+    training = [
+        " ".join(f"r{n}" if n % 10 else f"of the r{n}" for n in range(start, start + 1000))
+        for start in range(0, SHARED_IDS + 1000, 1000)
+    ]
+    texts = [*training[::200], "r8 r9 of the r500 r501 r7 the r20", "never seen of the words r5 r6"]
+    model = train_trigram_model(documents(spark, training))
+
+    assert model.vocabulary.distinct - len(model.vocabulary.frequent.value) > SHARED_IDS
+    scores = sorted(score_documents(documents(spark, texts), model).collect())
+    assert [row[1:6] for row in scores] == brute_force(training, texts)
+
+
 def test_a_model_of_nothing_and_odd_ids(spark):
     model = train_trigram_model(documents(spark, []))
     rows = table(spark, [(-1, "a b"), (-1, "a b"), (None, "c")], "doc_id int, text string")
