@@ -26,9 +26,9 @@ from shelfcast.session import work_table
 
 DEFAULT_GRAMS = CharGrams(orders=(4, 5, 6, 7, 8), bits=22)
 MAX_EXAMPLES = 1_000_000
-# An n-gram is telling if one class has it four times as often as the other, and if the G statistic
-# of its counts is one that chance exceeds once in a thousand times.
-_MIN_RATIO, _MIN_EVIDENCE = log(4), 10.83
+# An n-gram is telling if the G statistic of its counts is one that chance exceeds once in a
+# thousand times.
+_MIN_EVIDENCE = 10.83
 
 
 @dataclass(frozen=True)
@@ -46,17 +46,16 @@ def train_toxicity(
     labels: DataFrame,
     grams: CharGrams = DEFAULT_GRAMS,
     max_examples: int = MAX_EXAMPLES,
-    max_features: int = 20_000,
     penalty: float = 30.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of up to ``max_examples`` labelled documents, chosen by hash.
 
     ``labels`` has ``doc_id`` and ``toxic``. Null labels are ignored, a document that is labelled
     both ways is toxic, and copies of a text count once. Both classes weigh the same. The features
-    are the ``max_features`` most telling n-grams; without any, every text gets about the share of
-    toxic examples. ``penalty`` is the strength of the ridge on the weights.
+    are all telling n-grams, however many; without any, every text gets about the share of toxic
+    examples. ``penalty`` is the strength of the ridge on the weights.
     """
-    require_positive(max_examples=max_examples, max_features=max_features)
+    require_positive(max_examples=max_examples)
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     chosen = (
         verdicts.agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("label"))
@@ -69,11 +68,12 @@ def train_toxicity(
     clean, toxic = examples.agg(F.count_if(~is_toxic), F.count_if(is_toxic)).first()
     buckets, ratios = np.empty(0, np.int64), np.empty(0)
     if clean and toxic:
-        buckets, ratios = _log_count_ratios(spread(examples), grams, clean, toxic, max_features)
+        buckets, ratios = _log_count_ratios(spread(examples), grams, clean, toxic)
     if not len(buckets):
         return ToxicityModel(grams, buckets, ratios, log((toxic + 0.5) / (clean + 1)))
 
-    features = work_table(_scaled_features(spread(examples), grams, buckets, ratios), "features")
+    # The features are many times the size of their texts, and the fit caches its own copy of them.
+    features = _scaled_features(spread(examples), grams, buckets, ratios)
     balanced = features.withColumn("weight", F.when(is_toxic, clean / toxic).otherwise(1))
     # Standardizing the features would undo their scaling.
     regression = LogisticRegression(
@@ -104,7 +104,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _log_count_ratios(
-    examples: DataFrame, grams: CharGrams, clean: int, toxic: int, max_features: int
+    examples: DataFrame, grams: CharGrams, clean: int, toxic: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The telling buckets, and the log of how much more often toxic texts than clean have each."""
     exchange = buckets_for(examples.sparkSession, 2 * grams.buckets)
@@ -130,13 +130,12 @@ def _log_count_ratios(
         # Half a text is added to each bucket, shared between the classes by their sizes.
         shares = having / sizes + 0.5 / sizes.sum()
         ratios = np.log(shares[1] / shares[0])
-        rated = pa.record_batch({"bucket": buckets, "ratio": ratios, "evidence": evidence})
-        yield rated.filter((evidence >= _MIN_EVIDENCE) & (np.abs(ratios) >= _MIN_RATIO))
+        rated = pa.record_batch({"bucket": buckets, "ratio": ratios})
+        yield rated.filter(evidence >= _MIN_EVIDENCE)
 
     counted = examples.mapInArrow(count, PACKETS)
-    telling = exchange.receive(counted, test, "bucket bigint, ratio double, evidence double")
-    best = telling.orderBy(F.desc("evidence"), "bucket").limit(max_features)
-    table = best.toArrow().sort_by("bucket")
+    telling = exchange.receive(counted, test, "bucket bigint, ratio double")
+    table = telling.toArrow().sort_by("bucket")
     return table["bucket"].to_numpy(), table["ratio"].to_numpy()
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 from collections import Counter
 from math import exp, log
 
@@ -114,6 +115,30 @@ def test_one_insult_at_the_end_of_a_long_text_counts(spark):
     assert rows[2].score == rows[3].score == approx(1 / (1 + exp(-model.intercept)))
 
 
+def test_the_rarest_of_many_insults_are_learned_too(spark):
+    rng = random.Random(11)
+    # Random letters stand for insults and for kind words, all made up for the test.
+    words = ["".join(rng.choices(string.ascii_lowercase, k=10)) for _ in range(1220)]
+    common, rare, kind = (" ".join(some) for some in (words[20:], words[10:20], words[:10]))
+    texts = [f"{text} {i}" for i, text in enumerate([common] * 30 + [rare] * 15 + [kind] * 45)]
+    labels = table(spark, [(i, int(i < 45)) for i in range(90)], LABELS)
+    model = train_toxicity(documents(spark, texts), labels)
+
+    insulting, empty = score_toxicity(documents(spark, [rare, ""]), model).sort("doc_id").collect()
+    assert len(model.buckets) > 20_000
+    assert insulting.predicted == 1 and insulting.score > empty.score
+
+
+def test_a_word_that_is_only_three_times_as_common_in_toxic_texts_counts(spark):
+    # "zorblat" is an insult made up for the test.
+    texts = [f"{i} {'zorblat' * (i % 4 < (3 if i < 200 else 1))}" for i in range(400)]
+    labels = table(spark, [(i, int(i < 200)) for i in range(400)], LABELS)
+    model = train_toxicity(documents(spark, texts), labels)
+
+    rows = score_toxicity(documents(spark, ["zorblat", "other"]), model).sort("doc_id").collect()
+    assert rows[0].score > 0.6 and rows[1].score < 0.4
+
+
 def test_toxicity_without_both_classes(spark):
     docs = documents(spark, ["a", None])
     for labels, predicted in (([], 0), ([(0, 0)], 0), ([(0, 1), (1, 1)], 1)):
