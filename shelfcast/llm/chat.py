@@ -1,6 +1,6 @@
 """Render multi-party conversations from each participant's side, in DataFrame functions only."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.words import text_or_empty
@@ -12,12 +12,16 @@ SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
 # The ChatML markers around a message.
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
+_ASSISTANT = "assistant"
 _MARKER = r"<\|(im_start|im_end)\|>"
 _TURN_ORDER = ("unnumbered", "turn", "speaker", "content")
 
 
 def rotate_perspectives(
-    turns: DataFrame, speaker: str = "role", turns_per_part: int = 512
+    turns: DataFrame,
+    speaker: str = "role",
+    turns_per_part: int | None = None,
+    context_turns: int = 8,
 ) -> DataFrame:
     """One training example per conversation and participant, from ``conv_id, turn, text``.
 
@@ -26,15 +30,16 @@ def rotate_perspectives(
     loss_mask, n_loss_chars``. The mask lists the ``start`` and ``end`` (code points from 0, end
     exclusive) of what the participant says, each closing marker included.
 
-    A conversation of more than ``turns_per_part`` turns continues in further parts, each rendered
-    for those who speak in it, so no turn is lost and no task gathers more than one part.
+    Every conversation is rendered whole, as part 0, by one task. Where that is too long for one
+    example, ``turns_per_part`` continues it in further parts, each rendered for all participants
+    of the conversation. A later part starts with all earlier system turns and the ``context_turns``
+    turns before it, which count neither for the mask nor for ``n_turns``.
 
     Null turn numbers come last, ties go by speaker and text, and a repeated row is rendered each
     time. Null text is empty, a null speaker is ``unknown``, and null ids form one conversation.
     With only system turns there is one example, with a null participant and an empty mask. Markers
     inside a text or name lose their bars, so nobody can forge a turn. Other columns are ignored.
     """
-    require_positive(turns_per_part=turns_per_part)
     tidy = turns.select(
         "conv_id",
         F.isnull("turn").alias("unnumbered"),
@@ -42,71 +47,91 @@ def rotate_perspectives(
         F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         _disarm(text_or_empty()).alias("content"),
     )
-    dialogues = (
-        _with_parts(tidy, turns_per_part)
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"))
-    )
-    # Texts cross the shuffle once; they are multiplied by participant only afterwards.
-    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
-    views = (
-        dialogues.withColumn("participant", F.explode_outer(participants))
-        .withColumn("messages", F.transform("turns", _message))
-        .withColumn("loss_mask", _loss_mask(F.col("messages")))
-    )
+    if turns_per_part is None:
+        whole = tidy.withColumns({"part": F.lit(0).cast("bigint"), "is_context": F.lit(False)})
+        # Texts cross the shuffle once; they are multiplied by participant only afterwards.
+        participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
+        views = _dialogues(whole).withColumn("participant", F.explode_outer(participants))
+    else:
+        require_positive(turns_per_part=turns_per_part, context_turns=context_turns)
+        spoken = tidy.where(F.col("speaker") != SYSTEM).select("conv_id", "speaker")
+        speakers = spoken.distinct().toDF("speaks_in", "participant")
+        dialogues = _dialogues(_with_parts(tidy, turns_per_part, context_turns))
+        views = dialogues.join(speakers, F.col("conv_id").eqNullSafe(F.col("speaks_in")), "left")
+    new_turns = F.filter("turns", lambda turn: ~turn["is_context"])
+    own_turns = F.filter(new_turns, lambda turn: turn["speaker"] == F.col("participant"))
     n_loss_chars = F.aggregate("loss_mask", F.lit(0), lambda n, s: n + s["end"] - s["start"])
-    return views.select(
+    return views.withColumn("loss_mask", own_turns["span"]).select(
         "conv_id",
         "part",
         "participant",
-        F.size("messages").alias("n_turns"),
-        F.array_join("messages.rendered", "").alias("text"),
+        F.size(new_turns).alias("n_turns"),
+        F.array_join(F.transform("turns", _message), "").alias("text"),
         "loss_mask",
         n_loss_chars.alias("n_loss_chars"),
     )
 
 
-def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Number the parts from 0. Only long conversations need the range sort that counts turns."""
+def _dialogues(turns: DataFrame) -> DataFrame:
+    """The ordered ``turns`` of each part, each with its ``span`` in its own speaker's rendering."""
+    in_part = Window.partitionBy("conv_id", "part").orderBy(*_TURN_ORDER)
+    of_speaker = Window.partitionBy("conv_id", "part", "speaker").orderBy("after")
+    role = _role(F.col("speaker"))
+    length = F.length(_rendered(role, F.col("content")))
+    after = F.sum(length).over(in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Offsets are summed with nobody as the assistant; each own turn so far then shifts them.
+    shift = F.row_number().over(of_speaker) * (len(_ASSISTANT) - F.length(role))
+    end = (F.col("after") + shift - len("\n")).cast("int")
+    start = F.col("end") - F.length("content") - len(CLOSE)
+    span = F.struct(start.alias("start"), "end").alias("span")
+    placed = turns.withColumn("after", after).withColumn("end", end)
+    turn = F.struct("after", "speaker", "content", "is_context", span)
+    return placed.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+
+
+def _with_parts(turns: DataFrame, turns_per_part: int, context_turns: int) -> DataFrame:
+    """Each turn in its ``part``, from 0, and again in every later one where it ``is_context``.
+
+    Only long conversations need the range sort that counts turns.
+    """
     sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
     long_ones = work_table(sizes.where(F.col("count") > turns_per_part), "long-conversations")
-    first_part = F.lit(0).cast("bigint")
+    first_part = {"part": F.lit(0).cast("bigint"), "is_context": F.lit(False)}
     if long_ones.isEmpty():
-        return turns.withColumn("part", first_part)
+        return turns.withColumns(first_part)
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
     order = [F.col(name) for name in _TURN_ORDER]
     numbered = with_position(turns.join(long_ones, is_long, "left_semi"), order, ["conv_id"])
-    parted = numbered.withColumn("part", F.floor((F.col("position") - 1) / turns_per_part))
-    whole = turns.join(long_ones, is_long, "left_anti").withColumn("part", first_part)
-    return whole.unionByName(parted.drop("position"))
+
+    def part_of(position: Column) -> Column:
+        return F.floor((position - 1) / turns_per_part)
+
+    position, last = F.col("position"), F.col("count")
+    reach = F.when(F.col("speaker") == SYSTEM, last).otherwise(position + context_turns)
+    parts = F.sequence(part_of(position), part_of(F.least(reach, last)))
+    parted = (
+        numbered.join(long_ones, is_long)
+        .withColumn("part", F.explode(parts))
+        .withColumn("is_context", F.col("part") > part_of(position))
+    )
+    whole = turns.join(long_ones, is_long, "left_anti").withColumns(first_part)
+    return whole.unionByName(parted.select(whole.columns))
 
 
 def _disarm(text: Column) -> Column:
     return F.regexp_replace(text, _MARKER, "<$1>")
 
 
-def _message(turn: Column) -> Column:
-    own = turn["speaker"].eqNullSafe(F.col("participant"))
-    name = _disarm(F.regexp_replace(turn["speaker"], r"\s", "_"))
-    role = (
-        F.when(own, "assistant")
-        .when(turn["speaker"] == SYSTEM, SYSTEM)
-        .otherwise(F.concat(F.lit("user name="), name))
-    )
-    rendered = F.concat(F.lit(OPEN), role, F.lit("\n"), turn["content"], F.lit(f"{CLOSE}\n"))
-    return F.struct(own.alias("own"), rendered.alias("rendered"))
+def _role(speaker: Column) -> Column:
+    """How a speaker appears to the others."""
+    name = _disarm(F.regexp_replace(speaker, r"\s", "_"))
+    return F.when(speaker == SYSTEM, SYSTEM).otherwise(F.concat(F.lit("user name="), name))
 
 
-def _loss_mask(messages: Column) -> Column:
-    def state(offset: Column, spans: Column) -> Column:
-        return F.struct(offset.alias("offset"), spans.alias("spans"))
+def _rendered(role: Column, content: Column) -> Column:
+    return F.concat(F.lit(OPEN), role, F.lit("\n"), content, F.lit(f"{CLOSE}\n"))
 
-    def advance(before: Column, message: Column) -> Column:
-        start = before["offset"] + len(f"{OPEN}assistant\n")
-        after = before["offset"] + F.length(message["rendered"])
-        span = F.struct(start.alias("start"), (after - len("\n")).alias("end"))
-        spans = F.when(message["own"], F.array_append(before["spans"], span))
-        return state(after, spans.otherwise(before["spans"]))
 
-    nothing = state(F.lit(0), F.array().cast("array<struct<start: int, end: int>>"))
-    return F.aggregate(messages, nothing, advance, lambda last: last["spans"])
+def _message(turn: Column) -> Column:
+    own = turn["speaker"].eqNullSafe(F.col("participant"))
+    return _rendered(F.when(own, _ASSISTANT).otherwise(_role(turn["speaker"])), turn["content"])
