@@ -3,7 +3,9 @@
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 from math import log2
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -51,6 +53,48 @@ _PLACEHOLDER = re.compile(
 # A value with this much variety is as plausible as any.
 _ENOUGH_BITS = 32
 _QUOTED_WORDS = 0.6
+# From this length on, letters that are 2 ** _SURE_BITS times as likely random as words count fully.
+_SHORTEST_RANDOM, _SURE_BITS = 12, 10
+# After each letter, how surprising each of a to z is in bits, up to 9. Counted over the words in
+# the names and prose of Python's standard library.
+_SURPRISE = {
+    "a": "95449769596343959343668769",
+    "b": "37573999449279479447399959",
+    "c": "39693993594479299573599989",
+    "d": "48851899299597499647489969",
+    "e": "48436569799453857334967479",
+    "f": "39884389299498399465499969",
+    "g": "59892964399474579436479998",
+    "h": "29982999399777399575699979",
+    "i": "56455559998442469543959796",
+    "j": "49681998696898279877298989",
+    "k": "59771878399494779637594989",
+    "l": "38852799399398379845588949",
+    "m": "25972999499758339958599989",
+    "n": "49433639497686479933669979",
+    "o": "76547779696542549354455999",
+    "p": "39873898599399349364599959",
+    "q": "79978898889787999578099999",
+    "r": "38652759397755479544587959",
+    "s": "59582885397677549832497969",
+    "t": "39672793399689479345597959",
+    "u": "55564669599343749333999999",
+    "v": "29991989399979589999999999",
+    "w": "29863893299694399359997899",
+    "x": "47373697399779739862998769",
+    "y": "76574789399554439523865997",
+    "z": "48791889399768499778899978",
+}
+# Bits of evidence that letters are random: for each pair of letters, and for each pair of cases.
+_PAIR_BITS = {
+    (first, second): int(bits) - log2(len(row))
+    for first, row in _SURPRISE.items()
+    for second, bits in zip(ascii_lowercase, row)
+}
+_CASE_BITS = {(False, False): -0.8, (False, True): 1.7, (True, False): -0.6, (True, True): 0.8}
+# Any three letters may be an abbreviation. Each further one allows so many bits of evidence.
+_ABBREVIATION, _BITS_PER_LETTER = 3, 4
+_LETTERS = re.compile(rf"[A-Za-z]{{{_ABBREVIATION},}}")
 
 
 def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -94,12 +138,14 @@ class _Value:
     length: int = 0
     characters: set[str] = field(default_factory=set)
     quoted: bool = False
+    randomness: float = 0.0
     verdict: tuple[float, str] = (0.0, "")
 
-    def absorb(self, length: int, characters: str | set[str], quoted: bool) -> None:
+    def absorb(self, length: int, characters: str | set[str], quoted: bool, bits: float) -> None:
         self.length = min(self.length + length, _ENOUGH_BITS)
         self.characters.update(characters)
         self.quoted |= quoted
+        self.randomness = max(min(self.randomness + bits, _ENOUGH_BITS), -_SURE_BITS)
 
 
 def _scored_literals(text: str) -> Iterator[tuple[str, int, int, str, float]]:
@@ -148,9 +194,10 @@ def _fold(text: str, assignment: Assignment, known: dict[str, _Value]) -> _Value
     for start, end, quoted in stretches:
         if not _PLACEHOLDER.fullmatch(text, start, end):
             value.spans.append((start, end))
-            value.absorb(end - start, text[start:end], quoted)
+            literal = text[start:end]
+            value.absorb(end - start, literal, quoted, _randomness(literal))
     for source in value.sources:
-        value.absorb(source.length, source.characters, source.quoted)
+        value.absorb(source.length, source.characters, source.quoted, source.randomness)
     return value
 
 
@@ -160,8 +207,31 @@ def _name_weight(name: str) -> float:
 
 
 def _plausibility(value: _Value) -> float:
-    """From 0 to 1. Unquoted words are prose or variables; quoted ones may be a weak password."""
+    """From 0 to 1. Unquoted words are prose or variables; quoted ones may be a weak password.
+
+    Letters that are too random for words count like any other value, quoted or not.
+    """
     variety = min(value.length * log2(len(value.characters) or 1) / _ENOUGH_BITS, 1.0)
-    if all(character.isalpha() or character in " _.-" for character in value.characters):
-        return variety * _QUOTED_WORDS * value.quoted
-    return variety
+    if not _could_be_words(value.characters):
+        return variety
+    as_random = min(value.randomness / _SURE_BITS, 1.0) * (value.length >= _SHORTEST_RANDOM)
+    return variety * max(_QUOTED_WORDS * value.quoted, as_random)
+
+
+def _could_be_words(characters: str | set[str]) -> bool:
+    return all(character.isalpha() or character in " _.-" for character in characters)
+
+
+def _randomness(literal: str) -> float:
+    """The log2 odds that its letters, or one long run of them, are random and not words."""
+    if not _could_be_words(literal):
+        return 0.0
+    total, long_runs = 0.0, []
+    for run in _LETTERS.findall(literal):
+        bits = sum(map(_PAIR_BITS.get, pairwise(run.lower())))
+        if not (run.islower() or run.isupper()):
+            bits += sum(map(_CASE_BITS.get, pairwise(map(str.isupper, run))))
+        total += min(bits, _BITS_PER_LETTER * (len(run) - _ABBREVIATION))
+        if len(run) >= _SHORTEST_RANDOM:
+            long_runs.append(bits)
+    return max([total, *long_runs])

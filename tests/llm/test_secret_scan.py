@@ -1,7 +1,9 @@
 """Secret scans. Every credential here is made up for the tests."""
 
 import hashlib
+import random
 import re
+import string
 import time
 
 import pytest
@@ -75,6 +77,10 @@ def test_constants_propagate_to_sensitive_names(text, parts):
         f"public_key = '{VALUE}'",
         "password_file = '/etc/app/pw1.txt'",
         "password = input_password",
+        "password = inputPasswordFromTheUser",
+        "SECRET_KEY=settings.DJANGO_SECRET_KEY",
+        "token = XMLHttpRequestAuthToken",
+        "token = 'internationalization'",
         "password = read_password2(prompt)",
         "password = os.environ['PW']",
         "password: ${DB_PASSWORD_2}",
@@ -90,6 +96,23 @@ def test_harmless_assignments_are_left_alone(text):
     assert literals(text) == []
 
 
+@pytest.mark.parametrize("key", ["kQzXvBnMwErTyUiOpAsD", "kqzxvbnmwjrtyuhgpfsd", "XKQZ-WVJB-PFGH"])
+def test_a_key_of_random_letters_is_found(key):
+    assert literals(f"SECRET_KEY={key}") == [("SECRET_KEY", key)]
+    assert literals(f"a = '{key}'; token = a") == [("token", key)]
+    assert literals(f"a = '{key[:7]}'; auth = a + '{key[7:]}'") == [
+        ("auth", key[:7]),
+        ("auth", key[7:]),
+    ]
+
+
+@pytest.mark.parametrize("alphabet", [string.ascii_letters, string.ascii_lowercase])
+def test_nearly_all_keys_of_twenty_letters_are_found(alphabet):
+    rng = random.Random(0)
+    keys = ["".join(rng.choices(alphabet, k=20)) for _ in range(1000)]
+    assert sum(bool(literals(f"AUTH={key}")) for key in keys) >= 950
+
+
 def test_shapes_are_matched_exactly():
     text = "é API_KEY='abcdef0123456789' token=short AKIA0123456789ABCD AKIA0123456789ABC"
     text += " ſecret=ABCDEFGHIJKLM 0123456789abcde"
