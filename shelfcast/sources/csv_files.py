@@ -100,7 +100,7 @@ def read_holidays_csv(spark: SparkSession, path: str) -> DataFrame:
     File order decides which holiday labels a date, so the calendar must be a single file.
     """
     require_paths(spark, holidays=path)
-    fields = _read_input(spark, path, HOLIDAY_TYPES).select(*HOLIDAY_TYPES)
+    fields = _read_input(spark, path, HOLIDAY_TYPES, in_order=True).select(*HOLIDAY_TYPES)
     if len(fields.inputFiles()) > 1:
         raise ValueError(f"the holiday calendar must be a single file: {path}")
     holidays = rename_holiday_columns(coerce(trim_fields(fields), HOLIDAY_TYPES))
@@ -114,10 +114,12 @@ def read_fields(
     required: Sequence[str],
     *,
     multiline: bool | None = None,
+    in_order: bool = False,
 ) -> list[DataFrame]:
     """Read headed CSV files as untrimmed text, failing if a file lacks a required column.
 
     Spark binds CSV columns by position, so each distinct header gets a scan of its own.
+    See ``whole_records`` for ``in_order``.
     """
     if multiline is not None:
         alike = spark.read.csv([*paths], **DIALECT, multiLine=multiline, enforceSchema=False)
@@ -133,7 +135,7 @@ def read_fields(
         require_columns(header, required, source=first)
         schema = text_schema(header)
         if layout.multiline:
-            records = whole_records(spark.read.text(files), len(header))
+            records = whole_records(spark.read.text(files), len(header), in_order=in_order)
             fields = F.from_csv("value", schema.toDDL(), DIALECT)
             scans.append(records.select(fields.alias("fields")).select("fields.*"))
         else:
@@ -148,9 +150,13 @@ def text_schema(header: Sequence[str]) -> StructType:
 
 
 def _read_input(
-    spark: SparkSession, path: str, required: Iterable[str], multiline: bool | None = None
+    spark: SparkSession,
+    path: str,
+    required: Iterable[str],
+    multiline: bool | None = None,
+    in_order: bool = False,
 ) -> DataFrame:
-    scans = read_fields(spark, [path], [*required], multiline=multiline)
+    scans = read_fields(spark, [path], [*required], multiline=multiline, in_order=in_order)
     if not scans:
         raise ValueError(f"no CSV file with a header in {path}")
     return stack(*scans)

@@ -8,22 +8,29 @@ import re
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, islice
-from operator import itemgetter
+from operator import attrgetter, itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-# A quote that is still open after so many lines is taken to be unclosed.
-MAX_RECORD_LINES = 10_000
+from shelfcast.session import checkpoint
 
 # The fields of RFC 4180, except that a quote after a field's start is ordinary text.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"[ \t]*+|(?!")[^,\n]*+)'
 _OPENS = rf'^(?:{_FIELD},)*+"{_INSIDE_QUOTES}$'
 _CLOSES = rf'^{_INSIDE_QUOTES}"[ \t]*+(?:,{_FIELD})*+$'
+_CONTINUES = re.compile(rf'{_INSIDE_QUOTES}(?:"[ \t]*+,(?:{_FIELD},)*+"{_INSIDE_QUOTES})?')
+_ENDED_FIELD = re.compile(f"{_FIELD},")
 _RECORDS_PER_BATCH = 10_000
+_SUMMARIES = (
+    "file string, block bigint, first bigint, stop bigint, closes boolean, added bigint,"
+    " exits array<array<bigint>>"
+)
+_STRETCHES = "in_file string, in_block bigint, low bigint, high bigint, record bigint"
+_NONE, _LAST_SERIAL = -1, 2**63 - 1
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -57,18 +64,38 @@ def file_layouts(text: DataFrame, required: Sequence[str]) -> DataFrame:
     return files.groupBy("header", "multiline").agg(names)
 
 
-def whole_records(text: DataFrame, width: int) -> DataFrame:
-    """Each record after its file's header as one ``value``. A file's records stay in order."""
+def whole_records(text: DataFrame, width: int, *, in_order: bool = False) -> DataFrame:
+    """Each record after its file's header as one ``value``. Reads the files at once.
 
-    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for _, lines in groupby(rows, itemgetter(0)):
-            records = islice(filter(str.strip, _records(map(itemgetter(1), lines), width)), 1, None)
-            while some := list(islice(records, _RECORDS_PER_BATCH)):
-                yield pa.record_batch({"value": some})
-
-    in_order = _numbered(text).repartition("file").sortWithinPartitions("file", "block", "serial")
-    return in_order.select("file", "value").mapInArrow(join_lines, "value string")
+    Every split joins its own lines; only those of records that span splits are shuffled.
+    ``in_order`` instead reads lazily and gives each file to one task, which keeps its order.
+    """
+    if in_order:
+        lines = _numbered(text).repartition("file").sortWithinPartitions("file", "block", "serial")
+        whole_files = lines.select("file", F.lit(0), F.lit(False), "serial", "value")
+        return _joined(whole_files, width, skip=1).select("value")
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (file, block), rows in groupby(_rows(batches), itemgetter(0, 1)):
+            summary = _summary(map(itemgetter(2, 3), rows), width)
+            yield pa.RecordBatch.from_pylist([{"file": file, "block": block} | summary])
+
+    # A second scan might cut the files elsewhere.
+    lines, spark = checkpoint(_numbered(text)), text.sparkSession
+    splits = sorted(lines.mapInArrow(summarize, _SUMMARIES).collect(), key=itemgetter(0, 1))
+    firsts = {split.file: (split.first,) for split in reversed(splits) if split.first != _NONE}
+    headers = spark.createDataFrame([*firsts.values()], "serial bigint")
+    stretches = spark.createDataFrame([*_open_stretches(splits, width)], _STRETCHES)
+    within = F.expr("file = in_file AND block = in_block AND serial BETWEEN low AND high")
+    placed, record = lines.join(F.broadcast(stretches), within, "left"), F.col("record")
+
+    alone = record.eqNullSafe(_NONE)
+    local = placed.where(record.isNull() | alone).select("file", "block", alone, "serial", "value")
+    pieces = F.sort_array(F.collect_list(F.struct("block", "serial", "value")))
+    whole = pieces[0]["serial"], F.array_join(pieces["value"], "\n")
+    spanning = placed.where(record != _NONE).groupBy(record).agg(*whole).drop("record")
+    records = _joined(local, width).union(spanning)
+    return records.join(F.broadcast(headers), "serial", "left_anti").select("value")
 
 
 def _numbered(text: DataFrame) -> DataFrame:
@@ -80,25 +107,107 @@ def _numbered(text: DataFrame) -> DataFrame:
     )
 
 
-def _records(lines: Iterable[str], width: int) -> Iterator[str]:
-    """Join the lines from an opening to a closing quote, if that gives ``width`` fields.
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
+
+
+def _joined(lines: DataFrame, width: int, skip: int = 0) -> DataFrame:
+    """The records in each run of ``file, block, alone, serial, value`` that are not blank."""
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (*_, alone), rows in groupby(_rows(batches), itemgetter(0, 1, 2)):
+            run = map(itemgetter(3, 4), rows)
+            filled = (one for one in (run if alone else _records(run, width)) if one[1].strip())
+            records = islice(filled, skip, None)
+            while some := list(islice(records, _RECORDS_PER_BATCH)):
+                yield pa.record_batch([*map(list, zip(*some))], ["serial", "value"])
+
+    named = lines.toDF("file", "block", "alone", "serial", "value")
+    return named.mapInArrow(join_lines, "serial bigint, value string")
+
+
+def _records(lines: Iterable[tuple[int, str]], width: int) -> Iterator[tuple[int, str]]:
+    """Join the numbered lines from an opening to a closing quote, if that gives ``width`` fields.
 
     Otherwise each of them is a record of its own.
     """
-    opens = re.compile(_OPENS)
-    well_formed = re.compile(rf"{_FIELD}(?:,{_FIELD}){{{width - 1}}}")
-    continues = re.compile(rf'{_INSIDE_QUOTES}(?:"[ \t]*+,(?:{_FIELD},)*+"{_INSIDE_QUOTES})?')
-    held: list[str] = []
-    for line in lines:
-        if held and continues.fullmatch(line) and len(held) < MAX_RECORD_LINES:
-            held.append(line)
-            continue
-        if held and well_formed.fullmatch(record := "\n".join([*held, line])):
-            held = []
-            yield record
-            continue
+    held, fields = [], 0
+    for serial, line in lines:
+        if held:
+            stays_open, closes, added = _inside_quotes(line)
+            fields += added
+            if stays_open:
+                held.append((serial, line))
+                continue
+            if closes and fields == width:
+                yield held[0][0], "\n".join([*map(itemgetter(1), held), line])
+                held = []
+                continue
         yield from held
-        held = [line] if '"' in line and opens.match(line) else []
+        fields = _opened_fields(line)
+        held = [(serial, line)] if fields else []
         if not held:
-            yield line
+            yield serial, line
     yield from held
+
+
+def _opened_fields(line: str) -> int:
+    """How many fields a record's first line starts if it leaves a quote open; otherwise 0."""
+    return len(_ENDED_FIELD.findall(f'{line}",')) if '"' in line and re.match(_OPENS, line) else 0
+
+
+def _inside_quotes(line: str) -> tuple[bool, bool, int]:
+    """Whether a line keeps an open record open, whether it closes it, and the fields it adds."""
+    if _CONTINUES.fullmatch(line):
+        return True, False, len(_ENDED_FIELD.findall(f'"{line}",')) - 1
+    if re.match(_CLOSES, line):
+        return False, True, len(_ENDED_FIELD.findall(f'"{line},')) - 1
+    return False, False, 0
+
+
+def _summary(lines: Iterable[tuple[int, str]], width: int) -> dict:
+    """What a split does to the quote state, and its ``first`` line that is not blank.
+
+    A record that enters open gains ``added`` fields up to line ``stop``, which ``closes`` or spoils
+    it. ``exits`` has the first line and the fields of the record left open at the end: if none
+    entered, if one was completed at ``stop``, and if one was given up there.
+    """
+    first, stop, closes, added, exits = _NONE, _NONE, False, 0, [(_NONE, 0)]
+    for serial, line in lines:
+        if first == _NONE and line.strip():
+            first = serial
+        if '"' not in line:
+            continue
+        stays_open, closing, more = _inside_quotes(line)
+        anew = serial, _opened_fields(line)
+        for way, (start, fields) in enumerate(exits):
+            if fields and stays_open:
+                exits[way] = start, fields + more
+            else:
+                exits[way] = (_NONE, 0) if fields and closing and fields + more == width else anew
+        if stop == _NONE:
+            added += more
+            if not stays_open:
+                stop, closes = serial, closing
+                exits += [(_NONE, 0), anew]
+    return {"first": first, "stop": stop, "closes": closes, "added": added, "exits": exits}
+
+
+def _open_stretches(splits: Sequence[Row], width: int) -> Iterator[tuple]:
+    """The lines under each quote that is open where a split ends, and their record if it is one."""
+    for file, own in groupby(splits, attrgetter("file")):
+        held, fields = [], 0
+        for split in own:
+            way = 0
+            if held:
+                fields += split.added
+                if split.stop == _NONE:
+                    held.append((file, split.block, 0, _LAST_SERIAL))
+                    continue
+                complete = split.closes and fields == width
+                held.append((file, split.block, 0, split.stop if complete else split.stop - 1))
+                yield from ((*stretch, split.stop if complete else _NONE) for stretch in held)
+                way = 1 if complete else 2
+            start, fields = split.exits[way]
+            held = [(file, split.block, start, _LAST_SERIAL)] if fields else []
+        yield from ((*stretch, _NONE) for stretch in held)

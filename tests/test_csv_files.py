@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import random
 from datetime import date, datetime
 
 import pytest
@@ -11,6 +12,7 @@ from shelfcast.operators.coercion import normalize_types
 from shelfcast.schema import SALES_COLUMNS
 from shelfcast.sources import csv_files
 from shelfcast.sources.csv_files import read_holidays_csv, read_sales_csv, read_stores_csv
+from shelfcast.sources.csv_lines import whole_records
 from shelfcast.sources.files import Files
 from tests.builders import NAN, column, settings, table, tuples
 
@@ -70,7 +72,24 @@ def test_text_survives_even_when_files_are_split(spark, tmp_path, extra):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "30000"}):
         sales = read_sales_csv(spark, str(tmp_path / "*.csv"))
         assert column(sales, "note", "row_id") == notes
-        assert (sales.rdd.getNumPartitions() > 1) == (not extra)
+        assert sales.rdd.getNumPartitions() > 1
+
+
+def test_a_field_may_span_any_number_of_lines_and_splits(spark, write):
+    family = "\n".join(map(str, range(12_000)))
+    path = write("sales.csv", f'{HEADER}2017-01-01,1,"{family}",5,0\n2017-01-02,1,TEA,6,0\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "15000"}):
+        assert column(read_sales_csv(spark, path), "family", "date") == [family, "TEA"]
+
+
+def test_records_do_not_depend_on_where_files_are_split(spark, write):
+    rng = random.Random(0)
+    lines = ["a,b", 'a,"b', 'b"', '"', '",c', 'a","b', "", '"a","b"', 'x""y', 'a"b']
+    paths = [write(f"{n}.csv", "\n".join(rng.choices(lines, k=150))) for n in range(2)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "30"}):
+        text = spark.read.text(paths)
+        expected = whole_records(text, 2, in_order=True).collect()
+        assert sorted(whole_records(text, 2).collect()) == sorted(expected)
 
 
 def thousand_rows(changed: dict[int, str]) -> str:
