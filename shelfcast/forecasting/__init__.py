@@ -1,5 +1,12 @@
 """Forecast every series in parallel, with a seasonal ARIMA and an additive model.
 
-Spark builds the histories, spreads them over the cluster, and derives every table from the fits.
-Only the fit of a single series (``arima``, ``additive``) runs in NumPy, as MLlib has neither model.
+Spark builds the histories, tests and differences them, searches the ARIMA orders, and derives every
+table from the fits. MLlib has neither model, so NumPy fits one given model to one row at a time.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# The model code travels with the tasks, so executors need NumPy and PyArrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -75,6 +75,13 @@ def fit_additive(sales: np.ndarray, yearly_prior: float = YEARLY_PRIOR) -> dict:
     }
 
 
+def fitted_additive(model: Mapping, sales: np.ndarray) -> np.ndarray:
+    """Trend plus seasonality on each day of the history that the model was fitted to."""
+    span, *changepoints = model["state"]
+    blocks = np.array_split(np.arange(len(sales)), len(sales) // _DAYS_AT_ONCE + 1)
+    return np.hstack([_design(days, span, changepoints) @ model["coefficients"] for days in blocks])
+
+
 def predict_additive(model: Mapping, horizon: int, chunk: int) -> Iterator[dict]:
     """The ``forecast``, its parts and its error ``variance``, ``chunk`` days at a time.
 

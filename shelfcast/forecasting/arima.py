@@ -1,69 +1,22 @@
-"""Automatic seasonal ARIMA for one series (Hyndman and Khandakar, 2008).
+"""The equations of one seasonal ARIMA of given orders and terms: its state, fit and forecast."""
 
-Tests choose the differencing, and a stepwise search on AICc the other orders. Candidates are scored
-by the Whittle likelihood, which needs only the series' periodogram. With no recursion over time,
-all candidates of a search step are estimated together in a few array operations.
-"""
-
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 
 PERIOD = 7
-
-# The customary threshold of seasonal strength, and the 5% critical value of the KPSS level test.
-SEASONAL_THRESHOLD = 0.64
-KPSS_CRITICAL_VALUE = 0.463
-
-# An order has four parts: their names, their upper limits, and where the search starts.
+# An order has four parts: their names and their upper limits.
 ORDER_PARTS = ("p", "q", "seasonal_p", "seasonal_q")
 MAX_ORDER = (5, 5, 2, 2)
-STARTING_ORDERS = ((2, 2, 1, 1), (0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1))
-# A neighbour of an order is one of these moves away, in either direction.
-_MOVES = ((1, 0, 0, 0), (0, 1, 0, 0), (1, 1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1), (0, 0, 1, 1))
-
-# Each part has a polynomial 1 + c1 B + c2 B^2 + ..., where B steps back a day or a week. All their
-# terms lie side by side in one vector; these arrays give the part, power and lag of each.
-_PART = np.repeat(np.arange(len(MAX_ORDER)), MAX_ORDER)
-_POWER = np.concatenate([np.arange(1, limit + 1) for limit in MAX_ORDER])
-_LAG = np.where(_PART < 2, _POWER, PERIOD * _POWER)
-# A term's effect on the whitened spectrum: AR polynomials multiply it, and MA polynomials divide.
-_EFFECT = np.where(_PART % 2, -2.0, 2.0)
-# Every distance between two lags of one polynomial is below this.
-_DISTANCES = PERIOD + 1
-# This share of a polynomial's mean power is added at every frequency. Without it a root right on
-# one of them is a singularity, into which a fit sinks without ever converging.
-_POWER_FLOOR = 1e-4
-
-# A candidate has converged when a full Newton step promises to lower its AICc by less than this.
-TOLERANCE = 1e-7
-# One that has not after so many steps is reported as such.
-MAX_ITERATIONS = 500
-# Steps are damped: at first by this much, and then more or less as they fail or succeed.
-_FIRST_DAMPING, _DAMPING_AFTER_FAILURE, _STANDSTILL = 0.02, 1e-3, 1e9
-_LEAST_CURVATURE = 1e-6
-# The least step along an axis of negative curvature, so that no fit rests on a saddle point.
-_OFF_SADDLE = 0.005
-# A polynomial with a larger term is mirrored, lest it chase the image of its optimum to infinity.
-_FAR_OUT = 2.0
-# Candidates are estimated together while their number times the series' length stays below this.
-_VALUES_AT_ONCE = 1 << 18
+# Differences that vary by less than this share of the largest sales count as constant.
+ROUNDING = 1e-12
 # Keeps every fitted polynomial strictly stable.
 _MAX_INVERSE_ROOT = 0.999
 
 
-class _Candidate(NamedTuple):
-    aicc: float | None
-    order: tuple[int, ...]
-    step: int
-    converged: bool
-    terms: np.ndarray
-
-
-def fit_arima(sales: np.ndarray) -> dict:
-    """Choose and fit a model. Unobserved (NaN) days are skipped.
+def arima_model(sales: np.ndarray, d: int, seasonal_d: int, terms: Sequence[Sequence]) -> dict:
+    """Complete estimated ``terms`` to a model of ``sales``. Unobserved (NaN) days are skipped.
 
     ``coefficients`` lists the AR, MA, seasonal AR and seasonal MA terms, and last the mean of the
     differenced series. After one difference that mean is a drift, kept only if it lowers the AIC;
@@ -72,54 +25,48 @@ def fit_arima(sales: np.ndarray) -> dict:
     """
     scale = np.nanmax(np.abs(sales)) or 1.0
     series = sales[~np.isnan(sales)] / scale
-    stationary, d, seasonal_d = _difference(series)
-    if _is_constant(stationary):
-        candidates = [_Candidate(None, (0, 0, 0, 0), 0, True, np.zeros(len(_LAG)))]
-        keep_mean = True
-    else:
-        candidates = _search_orders(stationary, _first_guess(d, seasonal_d))
-        keep_mean = None if d + seasonal_d == 1 else d + seasonal_d == 0
-    best = min(candidates)
+    stationary = np.convolve(series, _differencing(d, seasonal_d), "valid")
+    differences = d + seasonal_d if np.ptp(stationary) > ROUNDING else 0
+    keep_mean = None if differences == 1 else differences == 0
 
-    ar, ma, weekly_ar, weekly_ma = (
-        _stable(best.terms[_PART == part][:size]) for part, size in enumerate(best.order)
-    )
+    ar, ma, weekly_ar, weekly_ma = map(stable, terms)
     full_ar, full_ma = _product(ar, _weekly(weekly_ar)), _product(ma, _weekly(weekly_ma))
     filtered = np.convolve(stationary, full_ar, "valid")
     constant, shocks, variance = _recover_shocks(filtered, full_ma, keep_mean)
     mean = scale * constant / full_ar.sum()
-    days_back = len(full_ar) - 1 + d + PERIOD * seasonal_d
-    recent = series[len(series) - days_back :], shocks[len(shocks) - len(full_ma) + 1 :]
+    recent = series[len(filtered) :], shocks[len(shocks) - len(full_ma) + 1 :]
     return {
-        **dict(zip(ORDER_PARTS, best.order), d=d, seasonal_d=seasonal_d),
+        **dict(zip(ORDER_PARTS, map(len, terms)), d=d, seasonal_d=seasonal_d),
         "coefficients": np.hstack([-ar[1:], ma[1:], -weekly_ar[1:], weekly_ma[1:], mean]),
         "sigma2": variance * scale * scale,
         "state": scale * np.hstack(recent),
-        "converged": all(c.converged for c in candidates),
-        "candidates": [(c.step, *c.order, c.aicc, c.converged, c is best) for c in candidates],
     }
 
 
+def fitted_arima(model: Mapping, sales: np.ndarray) -> np.ndarray:
+    """Each observed day as predicted from those before it; NaN where there are too few of them."""
+    ar, ma, constant = _equation(model)
+    days = np.flatnonzero(~np.isnan(sales))
+    _, shocks, _ = _recover_shocks(np.convolve(sales[days], ar, "valid") - constant, ma, False)
+    fitted, predicted = np.full(len(sales), np.nan), days[len(ar) - 1 :]
+    fitted[predicted] = sales[predicted] - shocks
+    return fitted
+
+
 def predict_arima(model: Mapping, horizon: int, chunk: int) -> Iterator[dict]:
     """The ``forecast`` and its error ``variance`` for ``horizon`` days, ``chunk`` at a time."""
-    ends = np.cumsum([model[part] for part in ORDER_PARTS])
-    ar, ma, weekly_ar, weekly_ma, (mean,) = np.split(np.asarray(model["coefficients"]), ends)
-    full_ar = _product(np.append(1, -ar), _weekly(np.append(1, -weekly_ar)))
-    full_ma = _product(np.append(1, ma), _weekly(np.append(1, weekly_ma)))
-    difference = np.array([1.0, -1.0])
-    differences = [difference] * model["d"] + [_weekly(difference)] * model["seasonal_d"]
-    integrated_ar = _product(full_ar, *differences)
-    lags, weights = len(integrated_ar) - 1, -integrated_ar[:0:-1]
+    ar, ma, constant = _equation(model)
+    lags, weights = len(ar) - 1, -ar[:0:-1]
     sales, shocks = np.split(np.asarray(model["state"]), [lags])
 
     # One difference equation drives two columns: the forecast, with all future shocks at 0, and
     # the response to a single shock, whose squares add up to the variance.
-    echoes = np.convolve(np.append(shocks, np.zeros(len(full_ma))), full_ma, "valid")
-    pushes = np.column_stack([echoes, full_ma])
+    echoes = np.convolve(np.append(shocks, np.zeros(len(ma))), ma, "valid")
+    pushes = np.column_stack([echoes, ma])
     paths, squares = np.column_stack([sales, np.zeros(lags)]), np.zeros(1)
     for start in range(0, horizon, chunk):
         n = min(chunk, horizon - start)
-        paths = np.vstack([paths[len(paths) - lags :], np.tile([mean * full_ar.sum(), 0], (n, 1))])
+        paths = np.vstack([paths[len(paths) - lags :], np.tile([constant, 0], (n, 1))])
         paths[lags:][: len(pushes[start:])] += pushes[start : start + n]
         for step in range(n):
             paths[lags + step] += weights @ paths[step : step + lags]
@@ -127,166 +74,10 @@ def predict_arima(model: Mapping, horizon: int, chunk: int) -> Iterator[dict]:
         yield {"forecast": paths[lags:, 0].copy(), "variance": model["sigma2"] * squares}
 
 
-def _difference(series: np.ndarray) -> tuple[np.ndarray, int, int]:
-    """The series made stationary, and the numbers of daily and of weekly differences it took."""
-    d, seasonal_d = 0, 0
-    if _is_seasonal(series):
-        series, seasonal_d = series[PERIOD:] - series[:-PERIOD], 1
-    while d < 2 and _wanders(series):
-        series, d = np.diff(series), d + 1
-    return series, d, seasonal_d
-
-
-def _is_constant(scaled: np.ndarray) -> bool:
-    return np.ptp(scaled) < 1e-12
-
-
-def _is_seasonal(series: np.ndarray) -> bool:
-    """Whether the weekday explains most of the variance around a centred weekly mean."""
-    trend = np.convolve(series, np.ones(PERIOD) / PERIOD, "valid")
-    detrended = series[PERIOD // 2 :][: len(trend)] - trend
-    weekday = np.arange(len(trend)) % PERIOD
-    pattern = (np.bincount(weekday, detrended) / np.bincount(weekday))[weekday]
-    return not _is_constant(detrended) and pattern.var() > SEASONAL_THRESHOLD * detrended.var()
-
-
-def _wanders(series: np.ndarray) -> bool:
-    """Whether the KPSS test rejects that the series stays around one level."""
-    errors, width = series - series.mean(), int(3 * np.sqrt(len(series)) / 13) + 1
-    running, moving = errors.cumsum(), np.convolve(errors, np.ones(width))
-    limit = KPSS_CRITICAL_VALUE * len(series) * (moving @ moving) / width
-    return not _is_constant(series) and running @ running > limit
-
-
-def _first_guess(d: int, seasonal_d: int) -> np.ndarray:
-    """Starting terms that suit sales: a level and a weekly pattern that both change slowly."""
-    daily = (0.0, -0.8) if d else (-0.5, -0.4)
-    weekly = (0.0, -0.8) if seasonal_d else (-0.97, -0.85)
-    terms = np.zeros(len(_LAG))
-    terms[_POWER == 1] = daily + weekly
-    return terms
-
-
-def _search_orders(stationary: np.ndarray, guess: np.ndarray) -> list[_Candidate]:
-    """Move to the best neighbouring order until none improves AICc; return all that were tried."""
-    spectrum = _Spectrum.of(stationary)
-    tried, orders, step = {}, list(STARTING_ORDERS), 0
-    at_once = max(_VALUES_AT_ONCE // len(stationary), 1)
-    while orders:
-        for first in range(0, len(orders), at_once):
-            some = orders[first : first + at_once]
-            for order, aicc, converged, terms in zip(some, *_estimate(spectrum, some, guess)):
-                tried[order] = _Candidate(aicc, order, step, bool(converged), terms)
-        best = min(tried.values())
-        # Rounded, so that where the next fits end does not hang on the leader's last digits.
-        guess, step = best.terms.round(2), step + 1
-        neighbours = best.order + np.vstack([_MOVES, np.negative(_MOVES)])
-        allowed = neighbours[((neighbours >= 0) & (neighbours <= MAX_ORDER)).all(axis=1)]
-        orders = [order for order in map(tuple, allowed.tolist()) if order not in tried]
-    return list(tried.values())
-
-
-class _Spectrum(NamedTuple):
-    """The periodogram of ``n`` stationary values, and per lag the waves at its frequencies."""
-
-    n: int
-    periodogram: np.ndarray
-    cos: np.ndarray
-    sin: np.ndarray
-
-    @classmethod
-    def of(cls, stationary: np.ndarray) -> "_Spectrum":
-        n = len(stationary)
-        standardized = (stationary - stationary.mean()) / stationary.std()
-        periodogram = np.abs(np.fft.rfft(standardized)[1:]) ** 2 / n
-        angles = 2 * np.pi / n * np.outer(np.arange(_LAG.max() + 1), np.arange(1, n // 2 + 1))
-        return cls(n, periodogram, np.cos(angles), np.sin(angles))
-
-
-def _estimate(spectrum: _Spectrum, orders: list[tuple], start: np.ndarray) -> list[np.ndarray]:
-    """Each order's AICc, whether it converged, and its terms, by damped Newton steps.
-
-    Every candidate runs to its own optimum, however far it trails the others. Negative curvatures
-    count by their size, which leads away from saddle points.
-    """
-    all_free = _POWER <= np.array(orders)[:, _PART]
-    used = all_free.any(axis=0)
-    score, free, parts = _scorer(spectrum, used), all_free[:, used], _PART[used]
-    terms, damping = start[used] * free, np.full(len(orders), _FIRST_DAMPING)
-    aicc, axes, curvature, descent = score(terms, free)
-    for _ in range(MAX_ITERATIONS):
-        gain = (descent * descent / curvature).sum(axis=1) * (spectrum.n / 2)
-        converged = (gain < TOLERANCE) | (damping > _STANDSTILL)
-        (rows,) = (~converged).nonzero()
-        if not len(rows):
-            break
-        step = axes @ (descent / (curvature + damping[:, None]))[:, :, None]
-        trial = (terms + step[:, :, 0] * free)[rows]
-        for row, part in {(r, parts[t]) for r, t in np.argwhere(np.abs(trial) > _FAR_OUT)}:
-            own = free[rows[row]] & (parts == part)
-            trial[row, own] = _stable(trial[row, own], limit=1.0)[1:]
-        scores = score(trial, free[rows])
-        better = scores[0] < aicc[rows]
-        improved, failed = rows[better], rows[~better]
-        for kept, new in zip((terms, aicc, axes, curvature, descent), (trial, *scores)):
-            kept[improved] = new[better]
-        damping[improved] /= 5
-        damping[failed] = np.maximum(8 * damping[failed], _DAMPING_AFTER_FAILURE)
-    all_terms = np.zeros(all_free.shape)
-    all_terms[:, used] = terms
-    return [aicc, converged, all_terms]
-
-
-def _scorer(spectrum: _Spectrum, used: np.ndarray) -> Callable[..., tuple[np.ndarray, ...]]:
-    """A function of candidates' ``used`` terms, and of which are free, with a row per candidate.
-
-    It gives the AICc, its principal axes, and along each its curvature and descent per value of the
-    series. Derivatives only steer, so they are taken in single precision.
-    """
-    n, periodogram, bins = spectrum.n, spectrum.periodogram, len(spectrum.periodogram)
-    part, lag, effects = _PART[used], _LAG[used], _EFFECT[used]
-    cos, sin = spectrum.cos[lag], spectrum.sin[lag]
-    rough_cos, rough_sin, by_distance = map(np.float32, (cos, sin, spectrum.cos[:_DISTANCES].T))
-    by_distance[:, 0] += _POWER_FLOOR
-    in_part = np.float64(part == np.arange(len(MAX_ORDER))[:, None])
-    same_part, distance = part == part[:, None], np.abs(lag - lag[:, None]) % _DISTANCES
-
-    def score(terms: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, ...]:
-        by_part = terms[:, None, :] * in_part
-        real, imaginary = by_part @ cos + 1, by_part @ sin
-        floor = _POWER_FLOOR * (1 + by_part @ terms[:, :, None])
-        power = real * real + imaginary * imaginary + floor
-        whitening = power[:, 0] * power[:, 2] / (power[:, 1] * power[:, 3])
-        residual = periodogram * whitening
-        total = residual.sum(axis=1)
-        deviance = np.log(2 * np.pi * np.e / bins * total) - np.log(whitening).sum(axis=1) / bins
-        parameters = free.sum(axis=1) + 2
-        aicc = n * (deviance + 2 * parameters / (n - 1 - parameters))
-
-        # Times ``effect``, the slopes are the derivatives of log(whitening) by each term.
-        inverse, effect = 1 / np.float32(power), (effects * free)[:, :, None]
-        slopes = np.float32(real).take(part, axis=1) * rough_cos
-        slopes += np.float32(imaginary).take(part, axis=1) * rough_sin
-        slopes += np.float32(_POWER_FLOOR * terms)[:, :, None]
-        slopes *= inverse.take(part, axis=1)
-        share = np.float32(residual / total[:, None])[:, None, :]
-        excess, pull = share - 1 / bins, slopes @ share.mT
-        across = (slopes * share) @ slopes.mT - pull * pull.mT
-        within = ((excess * inverse) @ by_distance)[:, part, distance]
-        within -= 2 * ((slopes * excess) @ slopes.mT)
-        hessian = effect * (effect.mT * across + (free[:, None, :] & same_part) * within)
-        curvature, axes = np.linalg.eigh(hessian)
-        descent = -(axes.mT @ (effect * (slopes @ excess.mT)))[:, :, 0]
-        descent = np.copysign(np.maximum(np.abs(descent), -_OFF_SADDLE * curvature), descent)
-        return aicc, axes, np.abs(curvature) + _LEAST_CURVATURE, descent
-
-    return score
-
-
-def _stable(terms: np.ndarray, limit: float = _MAX_INVERSE_ROOT) -> np.ndarray:
+def stable(terms: Sequence[float], limit: float = _MAX_INVERSE_ROOT) -> np.ndarray:
     """The polynomial with its roots mirrored, and if need be pushed, outside the unit circle.
 
-    Mirroring a root leaves the likelihood as it is, so the search itself needs no constraint.
+    Mirroring a root leaves the likelihood as it is, so an estimate itself needs no constraint.
     """
     polynomial = np.append(1.0, terms)
     inverse_roots = np.roots(polynomial)
@@ -297,6 +88,16 @@ def _stable(terms: np.ndarray, limit: float = _MAX_INVERSE_ROOT) -> np.ndarray:
     return np.poly(wanted * np.exp(1j * np.angle(inverse_roots))).real
 
 
+def _equation(model: Mapping) -> tuple[np.ndarray, np.ndarray, float]:
+    """The parts of ``ar(B) sales = ma(B) shocks + constant``, with the differences in ``ar``."""
+    ends = np.cumsum([model[part] for part in ORDER_PARTS])
+    ar, ma, weekly_ar, weekly_ma, (mean,) = np.split(np.asarray(model["coefficients"]), ends)
+    full_ar = _product(np.append(1, -ar), _weekly(np.append(1, -weekly_ar)))
+    full_ma = _product(np.append(1, ma), _weekly(np.append(1, weekly_ma)))
+    integrated_ar = _product(full_ar, _differencing(model["d"], model["seasonal_d"]))
+    return integrated_ar, full_ma, mean * full_ar.sum()
+
+
 def _recover_shocks(
     filtered: np.ndarray, ma: np.ndarray, keep_constant: bool | None
 ) -> tuple[float, np.ndarray, float]:
@@ -333,6 +134,11 @@ def _deconvolve(signals: np.ndarray, ma: np.ndarray) -> np.ndarray:
     return np.fft.irfft(spectra)[:, :n] / fade
 
 
+def _differencing(d: int, seasonal_d: int) -> np.ndarray:
+    difference = np.array([1.0, -1.0])
+    return _product(*[difference] * d, *[_weekly(difference)] * seasonal_d)
+
+
 def _weekly(polynomial: np.ndarray) -> np.ndarray:
     spread = np.zeros((len(polynomial) - 1) * PERIOD + 1)
     spread[::PERIOD] = polynomial

@@ -1,21 +1,22 @@
 """Fit a model to every history, and forecast from models, spread evenly over the cluster."""
 
-import sys
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.forecasting import additive, arima
-from shelfcast.forecasting.histories import MIN_HISTORY_DAYS
-from shelfcast.schema import SERIES
-from shelfcast.session import shuffle_partitions
+from shelfcast.forecasting.histories import MIN_HISTORY_DAYS, spread_series
+from shelfcast.forecasting.order_search import (
+    NUMERICAL_TROUBLE,
+    with_chosen_orders,
+    without_orders,
+)
 
 ARIMA = "ARIMA"
 ADDITIVE = "Prophet"
@@ -37,25 +38,17 @@ DAYS_PER_CHUNK = 1024
 
 _TWO_YEARS = 730
 _CHUNKS_PER_BATCH = 256
-_TASKS_PER_CORE = 3
 
 _FIT_SCHEMA = """
     status string,
     p int, d int, q int, seasonal_p int, seasonal_d int, seasonal_q int,
     coefficients array<double>, sigma2 double, state array<double>,
     forecast array<double>, trend array<double>, weekly array<double>, yearly array<double>,
-    candidates array<struct<
-        step int, p int, q int, seasonal_p int, seasonal_q int,
-        aicc double, converged boolean, chosen boolean>>,
     changepoints array<struct<
         days_before_end int, slope_before double, slope_after double, slope_change double>>
 """
 _CHUNK_SCHEMA = "days_before int, forecast array<double>, variance array<double>"
 
-# The model code travels with the tasks, so executors need NumPy and PyArrow but not this package.
-for _module in (arima, additive, sys.modules[__name__]):
-    cloudpickle.register_pickle_by_value(_module)
-
 
 def fit_models(
     histories: DataFrame,
@@ -66,22 +59,31 @@ def fit_models(
     """One row per history and method: its ``status``, model and ``forecast`` array.
 
     ``methods`` may be a column, to vary by series. All columns of ``histories`` but ``sales`` are
-    kept. A fit depends on its own series alone and uses no randomness, so a retried task gives the
-    same values, and a series that fails costs no other its forecast.
+    kept. The ARIMA order search runs at once, and leaves its record in ``candidates``. A fit
+    depends on its own series alone and uses no randomness, so a retried task gives the same values,
+    and a series that fails costs no other its forecast.
     """
-    spark = histories.sparkSession
-    # Fits are slow per byte; left to adaptive execution, they would be packed into few tasks.
-    tasks = max(shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    each_method = F.explode(methods if isinstance(methods, Column) else F.lit(list(methods)))
-    work = histories.repartition(tasks, *SERIES).select("*", each_method.alias("method"))
-    kept = [name for name in work.columns if name != "sales"]
+    by_series = isinstance(methods, Column)
+    wanted = methods if by_series else F.lit(list(methods))
+    if by_series or ARIMA in methods:
+        searched = with_chosen_orders(histories, F.array_contains(wanted, ARIMA))
+    else:
+        searched = without_orders(spread_series(histories))
+    is_arima = F.col("method") == ARIMA
+    work = searched.withColumn("method", F.explode(wanted)).withColumns(
+        {name: F.when(is_arima, F.col(name)) for name in ("choice", "candidates")}
+    )
+    kept = [name for name in work.columns if name not in ("sales", "choice")]
     fit_schema = StructType.fromDDL(_FIT_SCHEMA)
     arrow_schema = to_arrow_schema(fit_schema)
 
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            inputs = zip(batch["sales"], batch["method"].to_pylist())
-            fits = [fit_series(days.values, how, horizon, yearly_prior) for days, how in inputs]
+            inputs = zip(batch["sales"], batch["method"].to_pylist(), batch["choice"].to_pylist())
+            fits = [
+                fit_series(days.values, method, horizon, choice, yearly_prior)
+                for days, method, choice in inputs
+            ]
             yield _beside(batch.select(kept), fits, arrow_schema)
 
     schema = StructType([work.schema[name] for name in kept] + fit_schema.fields)
@@ -89,31 +91,47 @@ def fit_models(
 
 
 def fit_series(
-    days: pa.Array, method: str, horizon: int, yearly_prior: float = additive.YEARLY_PRIOR
+    days: pa.Array,
+    method: str,
+    horizon: int,
+    choice: Mapping | None = None,
+    yearly_prior: float = additive.YEARLY_PRIOR,
 ) -> dict:
-    """Fit one history and forecast from it, turning trouble into a status instead of an error."""
+    """Fit one history and forecast from it, turning trouble into a status instead of an error.
+
+    ARIMA needs the ``choice`` that the order search made for the history.
+    """
     if len(days) - days.null_count < MIN_HISTORY_DAYS:
         return {"status": TOO_SHORT}
-    sales = days.to_numpy(zero_copy_only=False, writable=True)
-    infinite = ~np.isfinite(sales) & days.is_valid().to_numpy(zero_copy_only=False)
-    sales[infinite] = 0.0
+    sales, any_infinite = finite_sales(days)
     try:
         with np.errstate(all="ignore"):
-            is_arima = method == ARIMA
-            fit = arima.fit_arima(sales) if is_arima else additive.fit_additive(sales, yearly_prior)
+            if method == ARIMA:
+                fit = arima.arima_model(sales, choice["d"], choice["seasonal_d"], choice["terms"])
+                fit["converged"] = choice["converged"]
+            else:
+                fit = additive.fit_additive(sales, yearly_prior)
             fit |= next(_PREDICTORS[method](fit, horizon, horizon))
-    except (ArithmeticError, MemoryError, ValueError) as error:
+    except NUMERICAL_TROUBLE as error:
         return {"status": f"{FAILED}: {error}"}
     if not np.isfinite(fit["forecast"]).all():
         return {"status": f"{FAILED}: the forecast is not finite"}
     remarks = {
-        INFINITE_SALES_IGNORED: infinite.any(),
+        INFINITE_SALES_IGNORED: any_infinite,
         NOT_CONVERGED: not fit["converged"],
         UNDER_TWO_YEARS: method == ADDITIVE and len(sales) < _TWO_YEARS,
     }
     return {**fit, "status": next((status for status, holds in remarks.items() if holds), OK)}
 
 
+def finite_sales(days: pa.Array) -> tuple[np.ndarray, bool]:
+    """A history with NaN on unobserved days and 0 on infinite ones, and whether it had such."""
+    sales = days.to_numpy(zero_copy_only=False, writable=True)
+    infinite = ~np.isfinite(sales) & days.is_valid().to_numpy(zero_copy_only=False)
+    sales[infinite] = 0.0
+    return sales, bool(infinite.any())
+
+
 def forecast_chunks(models: DataFrame, kept: Sequence[str], horizon: int | Column) -> DataFrame:
     """Forecast from fitted ``models`` for any ``horizon``, in rows of at most ``DAYS_PER_CHUNK``.
 

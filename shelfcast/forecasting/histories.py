@@ -15,11 +15,14 @@ from shelfcast.operators.filters import dated, filter_trailing_days
 from shelfcast.operators.joins import join_null_safe
 from shelfcast.operators.weeks import clip_weeks, day_offsets, gapless_weeks
 from shelfcast.schema import SERIES, require_columns, require_positive
-from shelfcast.session import fits_broadcast
+from shelfcast.session import fits_broadcast, shuffle_partitions
 
 MIN_HISTORY_DAYS = 60
 DEFAULT_HORIZON = 30
 
+_TASKS_PER_CORE = 2
+_LEAST_SERIES_PER_TASK = 8
+
 
 def series_histories(
     sales: DataFrame, *, repair: bool = True, date_from: Column | None = None
@@ -63,6 +66,18 @@ def histories_of(
     return join_null_safe(histories(sales), listed, SERIES, "left_semi")
 
 
+def spread_series(rows: DataFrame, n_series: int | None = None) -> DataFrame:
+    """Deal series evenly to all cores, or to fewer if there are known to be only ``n_series``.
+
+    Fits are slow per byte; left to adaptive execution, they would be packed into few tasks.
+    """
+    spark = rows.sparkSession
+    tasks = max(shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    if n_series is not None:
+        tasks = min(tasks, n_series // _LEAST_SERIES_PER_TASK + 1)
+    return rows.repartition(tasks, *SERIES)
+
+
 def last_days(n: int) -> Column:
     """On a history row: the sales of its last ``n`` days, or of all if it has fewer."""
     return F.slice("sales", F.greatest(F.size("sales") - n + 1, F.lit(1)), n)

@@ -1,55 +1,42 @@
-"""Report the two tests by which ARIMA selection decides how to difference a series.
+"""The two tests that decide how a series is differenced, as expressions on its array of sales.
 
-These are Spark expressions, to screen all series without fitting any. A fit repeats the tests on
-the array that its task already holds, where they cost next to nothing.
+The order search takes its series from ``with_differencing``, and two reports show each test alone.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting.arima import KPSS_CRITICAL_VALUE, PERIOD, SEASONAL_THRESHOLD
+from shelfcast.forecasting.arima import PERIOD
 from shelfcast.forecasting.histories import MIN_HISTORY_DAYS
-from shelfcast.functions.calendar import days_since_sunday
 from shelfcast.functions.measures import array_total
 from shelfcast.schema import SERIES
 
+# The customary threshold of seasonal strength, and the 5% critical value of the KPSS level test.
+SEASONAL_THRESHOLD = 0.64
+KPSS_CRITICAL_VALUE = 0.463
+MAX_DIFFERENCES = 2
 
-def weekly_seasonal_strength(clean: DataFrame) -> DataFrame:
-    """How strongly each forecastable series follows the week, and whether it is ``seasonal``.
 
-    Each day is detrended by the mean of the week centred on it. ``strength`` is the share of the
-    remaining variance that the weekday explains, and null if none remains.
+def with_differencing(rows: DataFrame, values: Column) -> DataFrame:
+    """Add ``seasonal_d`` and ``d``, and as ``stationary`` what so many differences leave.
+
+    A strongly weekly array is first differenced by week. Null ``values`` need no differences.
     """
-    series = Window.partitionBy(*SERIES).orderBy("date")
-    reach = PERIOD // 2
-    others = [F.lag("sales", shift).over(series) for shift in range(-reach, reach + 1) if shift]
-    # Scaled by seven, which leaves the share as it is and spares a rounded division.
-    detrended = (PERIOD - 1) * F.col("sales") - sum(others[1:], others[0])
-    weekdays = (
-        clean.withColumn("value", detrended)
-        .groupBy(*SERIES, days_since_sunday("date"))
-        .agg(
-            F.count("*").alias("days"),
-            F.count("value").alias("n"),
-            F.avg("value").alias("mean"),
-            F.var_pop("value").alias("variance"),
-            F.min("value").alias("lowest"),
-            F.max("value").alias("highest"),
-        )
-    )
-    n, mean = F.col("n"), F.col("mean")
-    unexplained = F.sum(n * F.col("variance"))
-    explained = F.greatest(F.sum(n * mean**2) - F.sum(n * mean) ** 2 / F.sum(n), F.lit(0.0))
-    varies = F.min("lowest") < F.max("highest")
-    strength = F.when(varies, F.try_divide(explained, explained + unexplained))
-    return (
-        weekdays.groupBy(*SERIES)
-        .agg(F.sum("days").alias("days"), strength.alias("strength"))
-        .where(F.col("days") >= MIN_HISTORY_DAYS)
-        .select(*SERIES, "strength", _exceeds("strength", SEASONAL_THRESHOLD).alias("seasonal"))
-    )
+    stationary, seasonal = F.col("stationary"), F.col("seasonal_d") == 1
+    is_weekly = _exceeds(seasonal_strength(stationary), SEASONAL_THRESHOLD)
+    by_week = F.when(seasonal, _differences(stationary, PERIOD)).otherwise(stationary)
+    tested = rows.withColumn("stationary", values).withColumn("seasonal_d", is_weekly.cast("int"))
+    levelled = _levelled(tested.withColumn("stationary", by_week))
+    return levelled.drop("first_statistic", "last_statistic")
+
+
+def weekly_seasonal_strength(histories: DataFrame) -> DataFrame:
+    """How strongly each forecastable series follows the week, and whether it is ``seasonal``."""
+    strength = seasonal_strength(F.array_compact("sales")).alias("strength")
+    measured = _forecastable(histories).select(*SERIES, strength)
+    return measured.withColumn("seasonal", _exceeds(F.col("strength"), SEASONAL_THRESHOLD))
 
 
 def level_differencing(histories: DataFrame) -> DataFrame:
@@ -57,26 +44,34 @@ def level_differencing(histories: DataFrame) -> DataFrame:
 
     The KPSS statistics are those of the sales, and of what the differences leave.
     """
+    observed = _forecastable(histories).withColumn("stationary", F.array_compact("sales"))
+    return _levelled(observed).select(*SERIES, "d", "first_statistic", "last_statistic")
+
+
+def seasonal_strength(values: Column) -> Column:
+    """The share of an array's variance that the weekday explains; null if there is none to explain.
+
+    Each day is first detrended by the mean of the week centred on it. Needs two weeks or more.
+    """
+
+    def detrended(days: Column) -> Column:
+        def of_week(first: Column) -> Column:
+            week = [days[first + offset] for offset in range(PERIOD)]
+            # Scaled by seven, which leaves the share as it is and spares a rounded division.
+            return (PERIOD - 1) * week.pop(PERIOD // 2) - sum(week[1:], week[0])
+
+        return F.transform(F.sequence(F.lit(0), F.size(days) - PERIOD), of_week)
+
+    def explained_share(days: Column) -> Column:
+        def within_weekday(first: Column) -> Column:
+            places = F.sequence(first, F.size(days) - 1, F.lit(PERIOD))
+            return _let(F.transform(places, lambda place: days[place]), _squared_deviations)
+
+        unexplained = array_total(F.transform(F.lit([*range(PERIOD)]), within_weekday))
+        return F.when(_varies(days), 1 - F.try_divide(unexplained, _squared_deviations(days)))
 
-    def rejects(statistic: str) -> Column:
-        return _exceeds(statistic, KPSS_CRITICAL_VALUE)
-
-    sales = F.array_compact("sales")
-    once = _differences(sales)
-    twice = _differences(once)
-    d = rejects("first").cast("int") + rejects("second").cast("int")
-    return (
-        histories.where(F.col("n_obs") >= MIN_HISTORY_DAYS)
-        .withColumn("first", kpss_statistic(sales))
-        .withColumn("second", F.when(rejects("first"), kpss_statistic(once)))
-        .withColumn("third", F.when(rejects("second"), kpss_statistic(twice)))
-        .select(
-            *SERIES,
-            d.alias("d"),
-            F.col("first").alias("first_statistic"),
-            F.array("first", "second", "third")[d].alias("last_statistic"),
-        )
-    )
+    # Rounding can leave a share of 0 a hair below it.
+    return F.abs(_let(_let(values, detrended), explained_share))
 
 
 def kpss_statistic(values: Column) -> Column:
@@ -94,22 +89,46 @@ def kpss_statistic(values: Column) -> Column:
         moving = _squared_running_sums(F.zip_with(entering, leaving, lambda new, old: new - old))
         return F.try_divide(_squared_running_sums(errors) * width, n * moving)
 
-    def of_values(array: Column) -> Column:
-        mean = array_total(array) / F.size(array)
-        errors = _let(mean, lambda centre: F.transform(array, lambda value: value - centre))
-        return F.when(F.array_min(array) != F.array_max(array), _let(errors, of_errors))
+    return _let(values, lambda array: F.when(_varies(array), _let(_centred(array), of_errors)))
 
-    return _let(values, of_values)
+
+def _forecastable(histories: DataFrame) -> DataFrame:
+    return histories.where(F.col("n_obs") >= MIN_HISTORY_DAYS)
 
 
-def _differences(values: Column) -> Column:
+def _levelled(rows: DataFrame) -> DataFrame:
+    """Difference ``stationary`` for as long as the KPSS test rejects it, counting in ``d``."""
+    stationary, statistic = F.col("stationary"), F.col("last_statistic")
+    wanders, test = _exceeds(statistic, KPSS_CRITICAL_VALUE), kpss_statistic(stationary)
+    step = {
+        "stationary": F.when(wanders, _differences(stationary, 1)).otherwise(stationary),
+        "d": F.col("d") + wanders.cast("int"),
+    }
+    retest = F.when(wanders, test).otherwise(statistic)
+    rows = rows.withColumns({"d": F.lit(0), "last_statistic": test})
+    rows = rows.withColumn("first_statistic", statistic)
+    for _ in range(MAX_DIFFERENCES):
+        rows = rows.withColumns(step).withColumn("last_statistic", retest)
+    return rows
+
+
+def _differences(values: Column, lag: int) -> Column:
     def of_values(array: Column) -> Column:
-        later = F.slice(array, 2, F.size(array))
+        later = F.slice(array, lag + 1, F.size(array))
         return F.transform(later, lambda value, place: value - array[place])
 
     return _let(values, of_values)
 
 
+def _centred(array: Column) -> Column:
+    mean = array_total(array) / F.size(array)
+    return _let(mean, lambda centre: F.transform(array, lambda value: value - centre))
+
+
+def _squared_deviations(array: Column) -> Column:
+    return F.aggregate(_centred(array), F.lit(0.0), lambda so_far, error: so_far + error * error)
+
+
 def _squared_running_sums(steps: Column) -> Column:
     """The sum of the squared running sums of ``steps``, whose total must be 0."""
 
@@ -128,5 +147,9 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _exceeds(statistic: str, threshold: float) -> Column:
-    return F.coalesce(F.col(statistic) > threshold, F.lit(False))
+def _varies(array: Column) -> Column:
+    return F.array_min(array) != F.array_max(array)
+
+
+def _exceeds(statistic: Column, threshold: float) -> Column:
+    return F.coalesce(statistic > threshold, F.lit(False))

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.forecasting import backtest, forecast, histories, planning, stationarity
 from shelfcast.forecasting.fitting import ADDITIVE, ARIMA
-from shelfcast.operators.cleaning import clean_days
-from shelfcast.plans.forecasts import keep_forecasts_current, publish_forecast
+from shelfcast.plans.forecasts import keep_forecasts_current, publish_diagnostics, publish_forecast
 from shelfcast.plans.report import REPORT_FORECAST
 from shelfcast.schema import SERIES
 from shelfcast.session import new_work_folder
@@ -24,12 +23,12 @@ def forecast_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arima_differencing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each series must be differenced to become level-stationary."""
-    return stationarity.level_differencing(histories.series_histories(_sales(spark, data_dir)))
+    return stationarity.level_differencing(_histories(spark, data_dir))
 
 
 def weekly_seasonal_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each series follows the week, and whether to difference it by week."""
-    return stationarity.weekly_seasonal_strength(clean_days(_sales(spark, data_dir)))
+    return stationarity.weekly_seasonal_strength(_histories(spark, data_dir))
 
 
 def forecast_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +72,12 @@ def forecast_from_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.forecast_from_models(_stored_models(spark, data_dir))
 
 
+def model_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models' fitted value and residual on every day of a series, with unusual days marked."""
+    fitted = forecast.forecast_sales(_sales(spark, data_dir))
+    return publish_diagnostics(fitted, new_work_folder(spark, "diagnostics")).read("fitted_days")
+
+
 def named_series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's 14-day totals for each series that planners have named, or why it has none."""
     sales, requests = read_tables(spark, data_dir, "daily_sales", "forecast_requests")
@@ -122,5 +127,9 @@ def _stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read("models")
 
 
+def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.series_histories(_sales(spark, data_dir))
+
+
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_sales")

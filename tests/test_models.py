@@ -5,14 +5,9 @@ import pyarrow as pa
 import pytest
 from pytest import approx
 
-from shelfcast.forecasting import additive, arima, fitting
-
-WEEK = np.array([9.0, -4, -3, -2, -1, 0, 1])
-
-
-def fit_arima(sales: np.ndarray, horizon: int) -> dict:
-    model = arima.fit_arima(sales)
-    return model | next(arima.predict_arima(model, horizon, horizon))
+from shelfcast.forecasting import additive, arima, fitting, whittle
+from tests.builders import settings
+from tests.simulation import WEEK, fit_all, noise, simulate
 
 
 def fit_additive(sales: np.ndarray, horizon: int, **options: float) -> dict:
@@ -20,20 +15,6 @@ def fit_additive(sales: np.ndarray, horizon: int, **options: float) -> dict:
     return model | next(additive.predict_additive(model, horizon, horizon))
 
 
-def noise(n: int, seed: int = 0) -> np.ndarray:
-    return np.random.default_rng(seed).normal(size=n)
-
-
-def simulate(ar: dict[int, float], ma: dict[int, float], n: int, seed: int):
-    """An ARMA series with the given terms by lag, and the best forecast of its next value."""
-    shocks = np.append(noise(n + 200, seed), 0)
-    values = np.zeros(len(shocks))
-    for t in range(20, len(values)):
-        values[t] = shocks[t] + sum(weight * values[t - lag] for lag, weight in ar.items())
-        values[t] += sum(weight * shocks[t - lag] for lag, weight in ma.items())
-    return 50 + values[200:-1], 50 + values[-1]
-
-
 @pytest.mark.parametrize(
     ("ar", "ma"),
     [
@@ -45,67 +26,44 @@ def simulate(ar: dict[int, float], ma: dict[int, float], n: int, seed: int):
     ],
     ids=["ar", "ma", "seasonal ar", "integrated ma", "twice differenced"],
 )
-def test_arima_comes_close_to_the_true_model(ar, ma):
-    misses, variances = [], []
-    for seed in range(10):
-        values, best = simulate(ar, ma, 1000, seed)
-        fit = fit_arima(values, 1)
-        misses.append(abs(fit["forecast"][0] - best))
-        variances.append(fit["sigma2"])
-    assert np.mean(misses) < 0.15
-    assert np.mean(variances) == approx(1, abs=0.05)
-
-
-def test_arima_reports_coefficients_in_the_usual_signs():
-    fits = [fit_arima(simulate({1: 0.7}, {7: 0.5}, 3000, seed)[0], 1) for seed in range(10)]
+def test_arima_comes_close_to_the_true_model(spark, ar, ma):
+    series, best = zip(*(simulate(ar, ma, 1000, seed) for seed in range(10)))
+    fits = fit_all(spark, series)
+    assert np.mean([abs(fit["forecast"][0] - truth) for fit, truth in zip(fits, best)]) < 0.15
+    assert np.mean([fit["sigma2"] for fit in fits]) == approx(1, abs=0.05)
+
+
+def test_arima_reports_coefficients_in_the_usual_signs(spark):
+    fits = fit_all(spark, [simulate({1: 0.7}, {7: 0.5}, 3000, seed)[0] for seed in range(10)])
     right = [f for f in fits if (f["p"], f["q"], f["seasonal_p"], f["seasonal_q"]) == (1, 0, 0, 1)]
     assert len(right) >= 3
     for fit in right:
         assert fit["coefficients"] == approx([0.7, 0.5, 50], rel=0.1)
 
 
-def test_the_search_keeps_its_lowest_aicc_and_tries_no_order_twice():
-    fit = fit_arima(simulate({1: 0.5}, {7: 0.4}, 400, 3)[0], 1)
-    candidates = fit["candidates"]
-    (winner,) = [candidate for candidate in candidates if candidate[-1]]
-    assert winner[1:5] == (fit["p"], fit["q"], fit["seasonal_p"], fit["seasonal_q"])
-    assert winner[5] == min(candidate[5] for candidate in candidates)
-    assert len({candidate[1:5] for candidate in candidates}) == len(candidates) > 4
-
-
-@pytest.mark.parametrize("seed", range(8))
-def test_further_iterations_change_no_aicc_and_no_winner(monkeypatch, seed):
-    values = simulate({1: 0.9}, {1: -0.6}, 420, seed)[0] + seed / 8 * np.resize(WEEK, 420)
-    recorded = fit_arima(values, 1)["candidates"]
-    monkeypatch.setattr(arima, "TOLERANCE", arima.TOLERANCE / 1000)
-    monkeypatch.setattr(arima, "MAX_ITERATIONS", 10 * arima.MAX_ITERATIONS)
-
-    assert all(converged for *_, converged, _ in recorded)
-    assert np.array(fit_arima(values, 1)["candidates"]) == approx(np.array(recorded), abs=0.01)
-
-
 @pytest.mark.parametrize("method", fitting.METHODS)
-def test_a_fit_that_does_not_converge_says_so(monkeypatch, method):
-    monkeypatch.setattr(arima, "MAX_ITERATIONS", 2)
+def test_a_fit_that_does_not_converge_says_so(spark, monkeypatch, method):
+    monkeypatch.setattr(whittle, "MAX_ITERATIONS", 2)
     monkeypatch.setattr(additive, "_MAX_VARIANCE_UPDATES", 1)
-    fit = fitting.fit_series(pa.array(np.resize(WEEK, 90) + noise(90)), method, 3)
+    (fit,) = fit_all(spark, [np.resize(WEEK, 90) + noise(90)], 3, method)
     assert (fit["status"], len(fit["forecast"])) == (fitting.NOT_CONVERGED, 3)
 
 
 @pytest.mark.parametrize(
-    ("fit", "predict"),
-    [(fit_arima, arima.predict_arima), (fit_additive, additive.predict_additive)],
+    ("method", "predict"),
+    [(fitting.ARIMA, arima.predict_arima), (fitting.ADDITIVE, additive.predict_additive)],
 )
-def test_working_in_chunks_changes_no_forecast(monkeypatch, fit, predict):
+def test_working_in_chunks_changes_no_forecast(spark, monkeypatch, method, predict):
     values = simulate({1: 1.0, 7: 1.0, 8: -1.0}, {1: -0.4, 7: -0.6, 8: 0.24}, 300, 1)[0]
-    whole = fit(values, 40)
+    (fit,) = fit_all(spark, [values], 40, method)
+    whole = next(predict(fit, 40, 40))
     for name in ("forecast", "variance"):
-        chunks = [days[name] for days in predict(whole, 40, 3)]
+        chunks = [days[name] for days in predict(fit, 40, 3)]
         assert np.concatenate(chunks) == approx(whole[name], rel=1e-12)
 
-    monkeypatch.setattr(arima, "_VALUES_AT_ONCE", 1)
     monkeypatch.setattr(additive, "_DAYS_AT_ONCE", 17)
-    assert fit(values, 40)["forecast"] == approx(whole["forecast"], rel=1e-4)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert fit_all(spark, [values], 40, method)[0]["forecast"] == approx(fit["forecast"], 1e-4)
 
 
 def test_the_error_variance_of_a_random_walk_grows_by_the_day():
@@ -124,12 +82,13 @@ def test_one_more_day_of_history_barely_moves_a_strong_yearly_cycle():
     assert np.abs(fit_additive(history, 30, yearly_prior=1e-6)["yearly"]).max() < 0.01
 
 
-@pytest.mark.parametrize("fit", [fit_arima, fit_additive])
-def test_a_line_with_a_weekly_pattern_is_continued(fit):
+@pytest.mark.parametrize("method", fitting.METHODS)
+def test_a_line_with_a_weekly_pattern_is_continued(spark, method):
     truth = 100 + 0.2 * np.arange(830) + np.resize(WEEK, 830)
     history = truth[:800] + 0.5 * noise(800)
-    assert fit(history, 30)["forecast"] == approx(truth[800:], abs=1)
-    assert fit(history, 5)["forecast"] == approx(fit(history, 30)["forecast"][:5], rel=1e-12)
+    month, days = (fit_all(spark, [history], horizon, method)[0]["forecast"] for horizon in (30, 5))
+    assert month == approx(truth[800:], abs=1)
+    assert days == approx(month[:5], rel=1e-12)
 
 
 def test_the_additive_model_finds_a_bend_and_the_year():
@@ -171,11 +130,10 @@ ODD_SERIES = {
 
 
 @pytest.mark.parametrize("method", fitting.METHODS)
-@pytest.mark.parametrize("name", ODD_SERIES)
-def test_odd_series_get_finite_models(name, method):
-    fit = fitting.fit_series(pa.array(ODD_SERIES[name]), method, 30)
-    assert np.isfinite([*fit["forecast"], *fit["coefficients"], fit["sigma2"]]).all()
-    assert (fit["status"] == fitting.INFINITE_SALES_IGNORED) == (name == "infinite")
+def test_odd_series_get_finite_models(spark, method):
+    for name, fit in zip(ODD_SERIES, fit_all(spark, [*ODD_SERIES.values()], 30, method)):
+        assert np.isfinite([*fit["forecast"], *fit["coefficients"], fit["sigma2"]]).all(), name
+        assert (fit["status"] == fitting.INFINITE_SALES_IGNORED) == (name == "infinite")
 
 
 def test_a_numerical_failure_becomes_a_status(monkeypatch):
@@ -183,7 +141,8 @@ def test_a_numerical_failure_becomes_a_status(monkeypatch):
         raise np.linalg.LinAlgError("Singular matrix")
 
     monkeypatch.setattr(np.linalg, "solve", singular)
-    fit = fitting.fit_series(pa.array(noise(60)), fitting.ARIMA, 30)
+    choice = {"d": 0, "seasonal_d": 0, "terms": [[], [0.5], [], []], "converged": True}
+    fit = fitting.fit_series(pa.array(noise(60)), fitting.ARIMA, 30, choice)
     assert fit == {"status": "failed: Singular matrix"}
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfcast import sales_metrics
+from shelfcast.forecasting import planning
 from shelfcast.operators import ordering
 from shelfcast.operators.joins import join_stores
 from shelfcast.operators.metrics import top_series
@@ -156,9 +157,16 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert "In(store_nbr, [1,2])" in chosen
 
 
-def test_only_requested_series_are_cleaned(plan_of):
-    below_cleaning = plan_of(forecasts.forecast_requested_series).rpartition("partial_min(date")[2]
-    assert "LeftSemi" in below_cleaning
+def test_only_requested_series_are_cleaned(plan_of, monkeypatch):
+    fit_models, given = planning.fit_models, []
+
+    def recorded(histories, *arguments, **options):
+        given.append(histories)
+        return fit_models(histories.limit(0), *arguments, **options)
+
+    monkeypatch.setattr(planning, "fit_models", recorded)
+    plan_of(forecasts.forecast_requested_series)
+    assert "LeftSemi" in plan_of(lambda *_: given[0]).rpartition("partial_min(date")[2]
 
 
 def test_fitted_forecasts_are_never_broadcast(plan_of):
