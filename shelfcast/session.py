@@ -59,13 +59,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def work_table(rows: DataFrame, purpose: str) -> DataFrame:
+def work_table(rows: DataFrame, purpose: str, options: Mapping | None = None) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers can skip columns, and its size is known."""
     path = new_work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.options(**options or {}).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def pin_partitions(rows: DataFrame) -> DataFrame:
+    """The same rows, cut into the same partitions by every action. Nothing is stored or run.
+
+    Otherwise each action cuts files anew, by the settings and the number of cores of its moment.
+    """
+    spark, planned = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(planned.rdd(), planned.schema()), spark)
+
+
 @contextmanager
 def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of the actions inside as soon as each of them ends.

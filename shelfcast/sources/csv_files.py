@@ -2,7 +2,8 @@
 
 Every field is read as text and typed afterwards, so a bad value becomes null and never costs its
 row. Columns are found by header name, and the files of one input may order them differently.
-Quoted line breaks survive, and an unclosed quote spoils no record but its own.
+Lines may end in LF, CRLF or CR. Quoted line breaks come back exactly as they were written, and an
+unclosed quote spoils no record but its own.
 """
 
 import csv
@@ -18,7 +19,13 @@ from shelfcast.operators.coercion import SALES_TYPES, coerce, trim_fields
 from shelfcast.operators.joins import analytic_table, rename_holiday_columns, stack
 from shelfcast.schema import SALES_COLUMNS, require_columns
 from shelfcast.session import run_together, work_table
-from shelfcast.sources.csv_lines import file_layouts, whole_records
+from shelfcast.sources.csv_lines import (
+    BYTE_ORDER_MARK,
+    file_layouts,
+    line_separators,
+    records_in_order,
+    whole_records,
+)
 from shelfcast.sources.files import Files, literal_path
 
 STORE_TYPES = {
@@ -76,7 +83,7 @@ def read_sales_csv(spark: SparkSession, path: str, *, multiline: bool | None = N
 
     By default a first pass finds each file's header and whether any of its fields holds a line
     break. Setting ``multiline`` skips that pass: all files must then have the same header, and are
-    read by Spark's own parser in that mode.
+    read by Spark's own parser in that mode, which gives a quoted line ending as LF.
     """
     require_paths(spark, sales=path)
     return type_sales_fields(_read_input(spark, path, SALES_COLUMNS, multiline))
@@ -119,7 +126,7 @@ def read_fields(
     """Read headed CSV files as untrimmed text, failing if a file lacks a required column.
 
     Spark binds CSV columns by position, so each distinct header gets a scan of its own.
-    See ``whole_records`` for ``in_order``.
+    ``in_order`` keeps the order of multi-line files too, and is meant for small ones.
     """
     if multiline is not None:
         alike = spark.read.csv([*paths], **DIALECT, multiLine=multiline, enforceSchema=False)
@@ -130,12 +137,12 @@ def read_fields(
     scans = []
     layouts = file_layouts(spark.read.text([*paths]), required).collect()
     for layout in sorted(layouts, key=lambda layout: layout.files[0]):
-        first, files = unquote(layout.files[0]), [literal_path(unquote(f)) for f in layout.files]
+        first, files = unquote(layout.files[0]), _paths(layout.files)
         header = _column_names(layout.header or Files(spark, first).first_line(first) or "")
         require_columns(header, required, source=first)
         schema = text_schema(header)
         if layout.multiline:
-            records = whole_records(spark.read.text(files), len(header), in_order=in_order)
+            records = (records_in_order if in_order else _records)(spark, files, len(header))
             fields = F.from_csv("value", schema.toDDL(), DIALECT)
             scans.append(records.select(fields.alias("fields")).select("fields.*"))
         else:
@@ -162,6 +169,15 @@ def _read_input(
     return stack(*scans)
 
 
+def _records(spark: SparkSession, files: list[str], width: int) -> DataFrame:
+    alike = line_separators(spark, files).collect()
+    return stack(*(whole_records(spark, _paths(one.files), width, one.separator) for one in alike))
+
+
+def _paths(uris: Iterable[str]) -> list[str]:
+    return [literal_path(unquote(uri)) for uri in uris]
+
+
 def _column_names(header_line: str) -> tuple[str, ...]:
-    names = next(csv.reader([header_line.removeprefix("\N{BYTE ORDER MARK}")]))
+    names = next(csv.reader([header_line.removeprefix(BYTE_ORDER_MARK)]))
     return tuple(name.strip(PADDING) or f"_c{place}" for place, name in enumerate(names))

@@ -1,38 +1,26 @@
 """CSV files as lines of text: what header each file has, and which of its records span lines.
 
-Spark's own multi-line mode gives a whole file to one task, and lets a single unclosed quote
-swallow all rows after it. Here only well-formed records are joined, in the few files that need it.
+Spark's own multi-line mode gives a whole file to one task, and lets a single unclosed quote swallow
+all rows after it. Here lines are joined, terminators and all, only if that makes a well-formed
+record with as many fields as the header. Every other line is a record of its own.
 """
 
-import re
-import sys
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, islice
-from operator import attrgetter, itemgetter
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.session import checkpoint
+from shelfcast.operators.joins import join_lookup
+from shelfcast.session import pin_partitions, work_table
+
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # The fields of RFC 4180, except that a quote after a field's start is ordinary text.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"[ \t]*+|(?!")[^,\n]*+)'
-_OPENS = rf'^(?:{_FIELD},)*+"{_INSIDE_QUOTES}$'
-_CLOSES = rf'^{_INSIDE_QUOTES}"[ \t]*+(?:,{_FIELD})*+$'
-_CONTINUES = re.compile(rf'{_INSIDE_QUOTES}(?:"[ \t]*+,(?:{_FIELD},)*+"{_INSIDE_QUOTES})?')
-_ENDED_FIELD = re.compile(f"{_FIELD},")
-_RECORDS_PER_BATCH = 10_000
-_SUMMARIES = (
-    "file string, block bigint, first bigint, stop bigint, closes boolean, added bigint,"
-    " exits array<array<bigint>>"
-)
-_STRETCHES = "in_file string, in_block bigint, low bigint, high bigint, record bigint"
-_NONE, _LAST_SERIAL = -1, 2**63 - 1
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"[ \t]*+|(?!")[^,\r\n]*+)'
+_OPENS = rf'^(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
+_CLOSES = rf'^{_INSIDE_QUOTES}"[ \t]*+(?:,{_FIELD})*+[\r\n]*+\z'
+_FILE, _BLOCK = "_metadata.file_path", "_metadata.file_block_start"
 
 
 def file_layouts(text: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -41,13 +29,12 @@ def file_layouts(text: DataFrame, required: Sequence[str]) -> DataFrame:
     One pass on the executors finds both. The header is the first line that is not blank, or null
     if that lacks a required name. Blank files are left out.
     """
-    line = F.col("value")
-    is_header = F.lit(True)
+    line, is_header = F.col("value"), F.lit(True)
     for name in required:
         is_header &= line.contains(name)
     # With the candidate as a key, the aggregates over all lines are numbers and need no sort.
     candidates = (
-        _numbered(text)
+        _numbered(text.select(_FILE, _BLOCK, line))
         .where(F.trim(line) != "")
         .groupBy("file", "block", F.when(is_header, line).alias("header"))
         .agg(
@@ -64,150 +51,118 @@ def file_layouts(text: DataFrame, required: Sequence[str]) -> DataFrame:
     return files.groupBy("header", "multiline").agg(names)
 
 
-def whole_records(text: DataFrame, width: int, *, in_order: bool = False) -> DataFrame:
-    """Each record after its file's header as one ``value``. Reads the files at once.
+def line_separators(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Group ``files`` by the ``separator``, CR or LF, at which they are best cut into splits."""
+    # Cut at commas, a file comes in short pieces whichever way its lines end.
+    pieces = spark.read.text(files, lineSep=",").select(F.col(_FILE).alias("file"), "value")
+    cr, lf = (F.col("value").contains(separator) for separator in "\r\n")
+    separator = F.when(F.count_if(cr) > F.count_if(lf), "\r").otherwise("\n")
+    by_file = pieces.where(cr | lf).groupBy("file").agg(separator.alias("separator"))
+    return by_file.groupBy("separator").agg(F.collect_list("file").alias("files"))
 
-    Every split joins its own lines; only those of records that span splits are shuffled.
-    ``in_order`` instead reads lazily and gives each file to one task, which keeps its order.
-    """
-    if in_order:
-        lines = _numbered(text).repartition("file").sortWithinPartitions("file", "block", "serial")
-        whole_files = lines.select("file", F.lit(0), F.lit(False), "serial", "value")
-        return _joined(whole_files, width, skip=1).select("value")
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (file, block), rows in groupby(_rows(batches), itemgetter(0, 1)):
-            summary = _summary(map(itemgetter(2, 3), rows), width)
-            yield pa.RecordBatch.from_pylist([{"file": file, "block": block} | summary])
-
-    # A second scan might cut the files elsewhere.
-    lines, spark = checkpoint(_numbered(text)), text.sparkSession
-    splits = sorted(lines.mapInArrow(summarize, _SUMMARIES).collect(), key=itemgetter(0, 1))
-    firsts = {split.file: (split.first,) for split in reversed(splits) if split.first != _NONE}
-    headers = spark.createDataFrame([*firsts.values()], "serial bigint")
-    stretches = spark.createDataFrame([*_open_stretches(splits, width)], _STRETCHES)
-    within = F.expr("file = in_file AND block = in_block AND serial BETWEEN low AND high")
-    placed, record = lines.join(F.broadcast(stretches), within, "left"), F.col("record")
-
-    alone = record.eqNullSafe(_NONE)
-    local = placed.where(record.isNull() | alone).select("file", "block", alone, "serial", "value")
-    pieces = F.sort_array(F.collect_list(F.struct("block", "serial", "value")))
-    whole = pieces[0]["serial"], F.array_join(pieces["value"], "\n")
-    spanning = placed.where(record != _NONE).groupBy(record).agg(*whole).drop("record")
-    records = _joined(local, width).union(spanning)
-    return records.join(F.broadcast(headers), "serial", "left_anti").select("value")
-
-
-def _numbered(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        "value",
-    )
 
+def whole_records(spark: SparkSession, files: list[str], width: int, separator: str) -> DataFrame:
+    """Each record after its file's header as one ``value``. Looks for multi-line ones at once.
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    Only the lines of those records are shuffled; all others stay in their splits.
+    """
+    lines = _lines(spark, files, separator)
+    members = _multiline_spans(_quoted_lines(lines), width).select(
+        "file", F.col("first").alias("record"), F.explode(F.sequence("first", "last")).alias("line")
+    )
+    placed = join_lookup(lines, work_table(members, "multiline-records"), ["file", "line"])
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("line", "value")))["value"], "")
+    joined = placed.dropna(subset="record").groupBy("file", "record").agg(whole.alias("value"))
+    alone = placed.where(F.isnull("record") & _is_filled(F.col("value")))
+    records = alone.select("value").union(joined.select("value"))
+    return records.select(F.rtrim("value", F.lit("\r\n")).alias("value"))
+
+
+def records_in_order(spark: SparkSession, files: list[str], width: int) -> DataFrame:
+    """The ``whole_records`` of small files. Each is read as one text, which keeps its order."""
+    record = rf"(?:{_FIELD},){{{width - 1}}}+{_FIELD}(?![^\r\n])|[^\r\n]++"
+    found = F.regexp_extract_all("value", F.lit(rf"\G(?:^{BYTE_ORDER_MARK})?+[\r\n]*+({record})"))
+    after_header = F.filter(F.filter(found, _is_filled), lambda _, place: place > 0)
+    return spark.read.text(files, wholetext=True).select(F.explode(after_header).alias("value"))
+
+
+def _lines(spark: SparkSession, files: list[str], separator: str) -> DataFrame:
+    """The lines below each ``file``'s header, with their terminators and their number ``line``."""
+    piece = F.concat("value", F.lit(separator))
+    mixed = F.col("value").contains("\r\n".replace(separator, ""))
+    cut = F.when(mixed, F.regexp_extract_all(piece, F.lit(r"([^\r\n]*+[\r\n]++)")))
+    text = spark.read.text(files, lineSep=separator)
+    scanned = text.select(F.xxhash64(_FILE), _BLOCK, F.explode(cut.otherwise(F.array(piece))))
+    lines, serial, size = pin_partitions(_numbered(scanned)), F.col("serial"), F.count("*")
+
+    file = Window.partitionBy("file")
+    splits = lines.groupBy("file", "block").agg(
+        (F.sum(size).over(file.orderBy("block")) - size - F.min(serial)).alias("shift"),
+        F.min(F.when(_is_filled(F.col("value")), serial)).alias("first_filled"),
+    )
+    header = F.min(F.col("first_filled") + F.col("shift")).over(file)
+    shifts = splits.select("file", "block", (F.col("shift") - header).alias("shift"))
+    shifted = join_lookup(lines, work_table(shifts, "splits"), ["file", "block"])
+    return shifted.withColumn("line", serial + F.col("shift")).where(F.col("line") > 0)
 
 
-def _joined(lines: DataFrame, width: int, skip: int = 0) -> DataFrame:
-    """The records in each run of ``file, block, alone, serial, value`` that are not blank."""
+def _quoted_lines(lines: DataFrame) -> DataFrame:
+    """What each line with a quote would do to a record, and the ``lane`` in which to decide it.
 
-    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (*_, alone), rows in groupby(_rows(batches), itemgetter(0, 1, 2)):
-            run = map(itemgetter(3, 4), rows)
-            filled = (one for one in (run if alone else _records(run, width)) if one[1].strip())
-            records = islice(filled, skip, None)
-            while some := list(islice(records, _RECORDS_PER_BATCH)):
-                yield pa.record_batch([*map(list, zip(*some))], ["serial", "value"])
+    As a first line, it may leave a quote open after so many commas (``opened``). Under an open
+    quote it ``adds`` commas, and the record ``stays`` open, ``closes``, or neither: then it starts
+    afresh. No record reaches across a fresh start, so each split settles all between its first and
+    its last one. Only the few lines outside them meet in a lane of the whole file.
+    """
+    line, inside = F.col("value"), F.concat(F.lit('"'), "value")
+    opened, stays, closes = F.col("opened"), F.col("stays"), F.col("closes")
+    comma, split = F.lit(rf"\G{_FIELD},"), Window.partitionBy("file", "block")
+    facts = lines.where(line.contains('"')).select(
+        "file",
+        "block",
+        "line",
+        F.when(line.rlike(_OPENS), F.regexp_count(line, comma)).alias("opened"),
+        F.regexp_count(inside, comma).alias("adds"),
+        inside.rlike(_OPENS).alias("stays"),
+        line.rlike(_CLOSES).alias("closes"),
+    )
+    may_be_open = F.lag(stays | opened.isNotNull(), default=True).over(split.orderBy("line"))
+    fresh, number = F.when(~stays & ~closes, F.col("line")), F.col("line")
+    settled = (number >= F.min(fresh).over(split)) & (number < F.max(fresh).over(split))
+    facts = facts.withColumns({"stays": stays & may_be_open, "closes": closes & may_be_open})
+    return facts.withColumn("lane", F.when(settled, F.col("block")))
+
+
+def _multiline_spans(quoted: DataFrame, width: int) -> DataFrame:
+    """The ``first`` and ``last`` line of each record. Of rival readings the earliest holds."""
+    lane = Window.partitionBy("file", "lane")
+    down, up = lane.orderBy("line"), lane.orderBy(F.desc("line"))
+    as_stop = F.when(~F.col("stays"), F.struct("line", "commas", "closes"))
+    next_stop = F.last(as_stop, True).over(up.rowsBetween(Window.unboundedPreceding, -1))
+    commas = F.col("opened") + F.col("stop.commas") - F.col("commas")
+    readings = (
+        quoted.withColumn("commas", F.sum("adds").over(down))
+        .withColumn("stop", next_stop)
+        .where(F.col("stop.closes") & (commas == width - 1))
+        .groupBy("file", "lane", F.col("stop.line").alias("last"))
+        .agg(F.sort_array(F.collect_list("line")).alias("firsts"))
+    )
+    # Where each reading can only start on the last line of the one before, every second one holds.
+    order, firsts, place = lane.orderBy("last"), F.col("firsts"), F.col("place")
+    previous = F.lag("last", default=0).over(order)
+    free = F.array_max(firsts) > previous
+    return (
+        readings.withColumns({"place": F.row_number().over(order), "free": free})
+        .withColumn("depth", place - F.max(F.when(F.col("free"), place)).over(order))
+        .where(F.col("depth") % 2 == 0)
+        .select("file", F.array_remove(firsts, previous)[0].alias("first"), "last")
+    )
 
-    named = lines.toDF("file", "block", "alone", "serial", "value")
-    return named.mapInArrow(join_lines, "serial bigint, value string")
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    numbered = lines.select("*", F.monotonically_increasing_id())
+    return numbered.toDF("file", "block", "value", "serial")
 
-def _records(lines: Iterable[tuple[int, str]], width: int) -> Iterator[tuple[int, str]]:
-    """Join the numbered lines from an opening to a closing quote, if that gives ``width`` fields.
 
-    Otherwise each of them is a record of its own.
-    """
-    held, fields = [], 0
-    for serial, line in lines:
-        if held:
-            stays_open, closes, added = _inside_quotes(line)
-            fields += added
-            if stays_open:
-                held.append((serial, line))
-                continue
-            if closes and fields == width:
-                yield held[0][0], "\n".join([*map(itemgetter(1), held), line])
-                held = []
-                continue
-        yield from held
-        fields = _opened_fields(line)
-        held = [(serial, line)] if fields else []
-        if not held:
-            yield serial, line
-    yield from held
-
-
-def _opened_fields(line: str) -> int:
-    """How many fields a record's first line starts if it leaves a quote open; otherwise 0."""
-    return len(_ENDED_FIELD.findall(f'{line}",')) if '"' in line and re.match(_OPENS, line) else 0
-
-
-def _inside_quotes(line: str) -> tuple[bool, bool, int]:
-    """Whether a line keeps an open record open, whether it closes it, and the fields it adds."""
-    if _CONTINUES.fullmatch(line):
-        return True, False, len(_ENDED_FIELD.findall(f'"{line}",')) - 1
-    if re.match(_CLOSES, line):
-        return False, True, len(_ENDED_FIELD.findall(f'"{line},')) - 1
-    return False, False, 0
-
-
-def _summary(lines: Iterable[tuple[int, str]], width: int) -> dict:
-    """What a split does to the quote state, and its ``first`` line that is not blank.
-
-    A record that enters open gains ``added`` fields up to line ``stop``, which ``closes`` or spoils
-    it. ``exits`` has the first line and the fields of the record left open at the end: if none
-    entered, if one was completed at ``stop``, and if one was given up there.
-    """
-    first, stop, closes, added, exits = _NONE, _NONE, False, 0, [(_NONE, 0)]
-    for serial, line in lines:
-        if first == _NONE and line.strip():
-            first = serial
-        if '"' not in line:
-            continue
-        stays_open, closing, more = _inside_quotes(line)
-        anew = serial, _opened_fields(line)
-        for way, (start, fields) in enumerate(exits):
-            if fields and stays_open:
-                exits[way] = start, fields + more
-            else:
-                exits[way] = (_NONE, 0) if fields and closing and fields + more == width else anew
-        if stop == _NONE:
-            added += more
-            if not stays_open:
-                stop, closes = serial, closing
-                exits += [(_NONE, 0), anew]
-    return {"first": first, "stop": stop, "closes": closes, "added": added, "exits": exits}
-
-
-def _open_stretches(splits: Sequence[Row], width: int) -> Iterator[tuple]:
-    """The lines under each quote that is open where a split ends, and their record if it is one."""
-    for file, own in groupby(splits, attrgetter("file")):
-        held, fields = [], 0
-        for split in own:
-            way = 0
-            if held:
-                fields += split.added
-                if split.stop == _NONE:
-                    held.append((file, split.block, 0, _LAST_SERIAL))
-                    continue
-                complete = split.closes and fields == width
-                held.append((file, split.block, 0, split.stop if complete else split.stop - 1))
-                yield from ((*stretch, split.stop if complete else _NONE) for stretch in held)
-                way = 1 if complete else 2
-            start, fields = split.exits[way]
-            held = [(file, split.block, start, _LAST_SERIAL)] if fields else []
-        yield from ((*stretch, _NONE) for stretch in held)
+def _is_filled(line: Column) -> Column:
+    return line.rlike(r"\S")

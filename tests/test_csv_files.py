@@ -2,8 +2,11 @@
 
 import csv
 import gzip
+import io
 import random
+import re
 from datetime import date, datetime
+from itertools import cycle
 
 import pytest
 
@@ -11,11 +14,19 @@ from shelfcast import load_sales
 from shelfcast.operators.coercion import normalize_types
 from shelfcast.schema import SALES_COLUMNS
 from shelfcast.sources import csv_files
-from shelfcast.sources.csv_files import read_holidays_csv, read_sales_csv, read_stores_csv
-from shelfcast.sources.csv_lines import whole_records
+from shelfcast.sources.csv_files import (
+    HOLIDAY_TYPES,
+    STORE_TYPES,
+    read_holidays_csv,
+    read_sales_csv,
+    read_stores_csv,
+)
+from shelfcast.sources.csv_lines import line_separators, records_in_order, whole_records
 from shelfcast.sources.files import Files
 from tests.builders import NAN, column, settings, table, tuples
+from tests.comparison import assert_same_table
 
+ENDINGS = {"lf": ["\n"], "crlf": ["\r\n"], "cr": ["\r"], "mixed": ["\n", "\r", "\r\n", "\n\n"]}
 HEADER = "date,store_nbr,family,sales,onpromotion\n"
 STORES = 'cluster,type,state,city,store_nbr\n3,D,North,"Quay, Old",1\nNA,,,,2\n'
 HOLIDAYS = """date,type,locale,locale_name,description,transferred
@@ -82,14 +93,75 @@ def test_a_field_may_span_any_number_of_lines_and_splits(spark, write):
         assert column(read_sales_csv(spark, path), "family", "date") == [family, "TEA"]
 
 
-def test_records_do_not_depend_on_where_files_are_split(spark, write):
-    rng = random.Random(0)
-    lines = ["a,b", 'a,"b', 'b"', '"', '",c', 'a","b', "", '"a","b"', 'x""y', 'a"b']
-    paths = [write(f"{n}.csv", "\n".join(rng.choices(lines, k=150))) for n in range(2)]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "30"}):
-        text = spark.read.text(paths)
-        expected = whole_records(text, 2, in_order=True).collect()
-        assert sorted(whole_records(text, 2).collect()) == sorted(expected)
+@pytest.mark.parametrize("split_bytes", [30, 150])
+def test_records_do_not_depend_on_where_files_are_split(spark, write, split_bytes):
+    rng = random.Random(split_bytes)
+    lines = ["a,b", 'a,"b', 'b"', '"', '",c', 'a","b', "", '"a","b"', 'x""y', 'a"b', 'a,"', '",","']
+    files = [rng.choices(lines, k=6 * split_bytes) for _ in range(2)] + [['a,"'] * 41]
+    paths = [write(f"{n}.csv", "\n".join(["", "a,b", *body])) for n, body in enumerate(files)]
+    for width in (2, 3):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+            records = whole_records(spark, paths, width, "\n")
+        assert sorted(records.collect()) == sorted(records_in_order(spark, paths, width).collect())
+
+
+def as_csv(rows: list[list], endings: list[str]) -> str:
+    """Rows as Python writes them, their lines ending in each of ``endings`` in turn."""
+
+    def line(row: list) -> str:
+        written = io.StringIO()
+        csv.writer(written).writerow(row)
+        return written.getvalue().removesuffix("\r\n")
+
+    return "".join(line(row) + ending for row, ending in zip(rows, cycle(endings)))
+
+
+def test_any_text_comes_back_from_files_with_any_line_ending(spark, write, tmp_path):
+    rng, letters, expected = random.Random(1), 'ab,,""\r\n\n\N{LINE SEPARATOR}', []
+    for name, endings in ENDINGS.items():
+        texts = ["".join(rng.choices(letters, k=rng.randint(1, 9))) for _ in range(800)]
+        rows = [(note, f"{name} {n}", texts[-n]) for n, note in enumerate(texts[:400])]
+        fields = [[note, label, "2017-01-01", 1, 5, 0, family] for note, label, family in rows]
+        header = ["note", "label", "date", "store_nbr", "sales", "onpromotion", "family"]
+        write(f"in/{name}.csv", as_csv([header, *fields], endings))
+        expected += rows
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        sales = read_sales_csv(spark, str(tmp_path / "in"))
+
+    assert tuples(sales.where("sales = 5"), ["note", "label", "family"]) == sorted(expected)
+    assert sales.count() == len(expected) and sales.rdd.getNumPartitions() > 20
+    by_separator = dict(line_separators(spark, [str(tmp_path / "in")]).collect())
+    assert [uri.rpartition("/")[2] for uri in by_separator["\r"]] == ["cr.csv"]
+
+
+@pytest.mark.parametrize("name", ENDINGS)
+def test_quoted_line_breaks_are_exact_in_all_three_inputs(spark, write, name):
+    breaks = ["a\r\nb", "a\rb", "a\nb", "\r\n\r\n", "plain"]
+    numbered = [(n, f"2017-01-0{n}", text) for n, text in enumerate(breaks, 1)]
+    tables = {
+        "sales.csv.gz": [SALES_COLUMNS, *([day, n, text, 1, 0] for n, day, text in numbered)],
+        "stores.csv": [STORE_TYPES, *([n, text, "", "", 1] for n, _, text in numbered)],
+        "holidays.csv": [HOLIDAY_TYPES, *([day, *[""] * 3, text, ""] for _, day, text in numbered)],
+    }
+    paths = [write(file, "\ufeff" + as_csv(rows, ENDINGS[name])) for file, rows in tables.items()]
+
+    loaded = tuples(load_sales(spark, *paths), ["family", "city", "holiday_name"], "date")
+    assert loaded == [(text,) * 3 for text in breaks]
+    holidays = read_holidays_csv(spark, paths[-1])
+    assert tuples(holidays, ["holiday_seq", "holiday_name"]) == list(enumerate(breaks, 1))
+
+
+def test_only_the_lines_of_multiline_records_leave_their_split(spark, write):
+    sales = read_sales_csv(spark, write("sales.csv", thousand_rows({20: '1,0,"two\nlines"'})))
+    plan = sales._jdf.queryExecution().executedPlan().toString()
+    alone, _, joined = plan.partition("ObjectHashAggregate")
+
+    assert not re.search("Python|InArrow|InPandas", plan)
+    assert "Scan" in alone and "hashpartitioning" not in alone
+    assert re.search("hashpartitioning.*BroadcastHashJoin[^\n]*Inner", joined, re.DOTALL)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = read_sales_csv(spark, write("copy.csv", thousand_rows({20: '1,0,"two\nlines"'})))
+        assert_same_table(shuffled, sales)
 
 
 def thousand_rows(changed: dict[int, str]) -> str:
