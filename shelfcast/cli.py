@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.forecasting.fitting import METHODS
-from shelfcast.forecasting.forecast import forecast_sales
+from shelfcast.forecasting.forecast import SalesForecast, forecast_sales
 from shelfcast.forecasting.histories import DEFAULT_HORIZON
 from shelfcast.functions.calendar import GRAINS
 from shelfcast.operators.cleaning import clean_sales
@@ -17,7 +17,7 @@ from shelfcast.operators.joins import analytic_table
 from shelfcast.operators.segments import Segment
 from shelfcast.plans import FEATURED_SEGMENT
 from shelfcast.plans.dashboard import publish_dashboard
-from shelfcast.plans.forecasts import keep_forecasts_current, publish_forecast
+from shelfcast.plans.forecasts import keep_forecasts_current, publish_diagnostics, publish_forecast
 from shelfcast.plans.late_sales import merge_late_sales
 from shelfcast.plans.rendering import markdown_table
 from shelfcast.plans.report import publish_report, render_report
@@ -27,7 +27,7 @@ from shelfcast.session import build_session
 from shelfcast.sources import inputs
 from shelfcast.sources.csv_files import require_paths
 from shelfcast.sources.results import ResultFolder
-from shelfcast.streaming import arrivals, ingest, metrics, quality, totals, tracking
+from shelfcast.streaming import arrivals, ingest, metrics, outputs, quality, totals, tracking
 
 Arguments = argparse.Namespace
 
@@ -91,14 +91,12 @@ def dashboard(spark: SparkSession, arguments: Arguments) -> None:
 
 def forecast(spark: SparkSession, arguments: Arguments) -> None:
     """Store forecasts with their histories and models."""
-    fitted = forecast_sales(
-        *_read(spark, arguments, "sales"),
-        arguments.store,
-        arguments.category,
-        horizon=arguments.horizon,
-        methods=arguments.method or METHODS,
-    )
-    publish_forecast(fitted, arguments.output)
+    publish_forecast(_fit(spark, arguments, arguments.horizon), arguments.output)
+
+
+def diagnose(spark: SparkSession, arguments: Arguments) -> None:
+    """Store the models' residuals, and the days that they fail to explain."""
+    publish_diagnostics(_fit(spark, arguments, DEFAULT_HORIZON), arguments.output)
 
 
 def refresh(spark: SparkSession, arguments: Arguments) -> None:
@@ -130,13 +128,19 @@ def watch(spark: SparkSession, arguments: Arguments) -> None:
     ).awaitTermination()
 
 
+def compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Rewrite the tables of a stopped stream with one row per key, in few files."""
+    require_paths(spark, output=arguments.output)
+    outputs.compact_outputs(ResultFolder(spark, arguments.output))
+
+
 def show(spark: SparkSession, arguments: Arguments) -> None:
     """List the tables of an output folder, or print the first rows of one."""
-    stored = ResultFolder(spark, arguments.output).current()
+    results = ResultFolder(spark, arguments.output)
     if arguments.table is None:
-        print("\n".join(stored.names))
+        print("\n".join(results.current().names))
     else:
-        print(markdown_table(stored.read(arguments.table), arguments.rows))
+        print(markdown_table(outputs.read_output(results, arguments.table), arguments.rows))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -175,11 +179,12 @@ def _parser() -> argparse.ArgumentParser:
     add(clean, *_ALL_INPUTS).add_argument("--grain", choices=GRAINS, default="day")
     add(dashboard, "sales", "stores")
 
-    command = add(forecast, "sales")
-    command.add_argument("--store", type=int)
-    command.add_argument("--category")
-    command.add_argument("--horizon", type=int, default=DEFAULT_HORIZON, metavar="DAYS")
-    command.add_argument("--method", action="append", choices=METHODS, help="default: both")
+    ahead = add(forecast, "sales")
+    ahead.add_argument("--horizon", type=int, default=DEFAULT_HORIZON, metavar="DAYS")
+    for command in (ahead, add(diagnose, "sales")):
+        command.add_argument("--store", type=int)
+        command.add_argument("--category")
+        command.add_argument("--method", action="append", choices=METHODS, help="default: both")
 
     add(refresh, "sales", "feed")
     add(merge, "sales", "feed")
@@ -189,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (on_feed, on_files):
         command.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'")
 
+    add(compact)
     command = add(show)
     command.add_argument("table", nargs="?")
     command.add_argument("--rows", type=int, default=20)
@@ -210,6 +216,13 @@ def _read(spark: SparkSession, arguments: Arguments, *names: str) -> list[DataFr
     return [readers[name](spark, path, arguments.format) for name, path in paths.items()]
 
 
+def _fit(spark: SparkSession, arguments: Arguments, horizon: int) -> SalesForecast:
+    (sales,), methods = _read(spark, arguments, "sales"), arguments.method or METHODS
+    return forecast_sales(
+        sales, arguments.store, arguments.category, horizon=horizon, methods=methods
+    )
+
+
 def _job_options(arguments: Arguments) -> dict:
     reading = {"file_format": arguments.format, "multiline": arguments.multiline}
     return {"segment": _segment(arguments), **reading}

@@ -33,6 +33,12 @@ def month_start(date: ColumnOrName) -> Column:
     return F.trunc(date, "month")
 
 
+def month_label(date: ColumnOrName = "date") -> Column:
+    """The month of ``date`` as text, such as ``2017-08``, or ``undated``."""
+    text = as_column(date).cast("date").cast("string")
+    return F.coalesce(F.substring(text, 1, 7), F.lit("undated"))
+
+
 def period_start(date: ColumnOrName, grain: str) -> Column:
     """The first day of the day, week or month that holds ``date``."""
     require_grain(grain)

@@ -69,7 +69,12 @@ def missing_days() -> Column:
 
 def series_with_gaps(coverage: DataFrame) -> DataFrame:
     """The coverage rows that lack days, with how many were expected and how many are missing."""
-    return coverage.where(missing_days() > 0).select(
+    return gap_counts(coverage.where(missing_days() > 0))
+
+
+def gap_counts(coverage: DataFrame) -> DataFrame:
+    """Each coverage row's span, and its observed, expected and missing days."""
+    return coverage.select(
         *SERIES,
         "first_date",
         "last_date",

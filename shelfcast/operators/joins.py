@@ -107,7 +107,7 @@ def most_salts(spark: SparkSession) -> int:
     return _SALTS_PER_TASK * shuffle_partitions(spark)
 
 
-def salt_of(columns: Sequence[str], salts: int) -> Column:
+def salt_of(columns: Sequence[Column | str], salts: int) -> Column:
     """One of ``salts`` values, by hash. Unlike a random salt, it is the same in a retried task."""
     return F.pmod(F.xxhash64(*columns), salts).cast("int")
 

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.calendar import month_start
+from shelfcast.functions.calendar import month_label, month_start
 from shelfcast.functions.measures import total
 from shelfcast.operators.cleaning import clean_days
 from shelfcast.operators.filters import dated
@@ -18,7 +18,7 @@ from shelfcast.operators.joins import stack
 from shelfcast.operators.rollups import series_spans
 from shelfcast.schema import MEASURES, SALES_COLUMNS, SERIES, require_columns
 from shelfcast.session import checkpoint, run_together
-from shelfcast.sources.results import Draft, ResultFolder, Version, month_label
+from shelfcast.sources.results import Draft, ResultFolder, Version
 
 CLEAN_SALES = "clean_sales"
 _SPANS = "spans"
@@ -45,7 +45,7 @@ def start_clean_table(sales: DataFrame, results: ResultFolder) -> None:
             raise FileExistsError(f"{results.folder} already holds a clean table")
         run_together(
             results.spark,
-            lambda: draft.replace(CLEAN_SALES, clean_days(sales), month_of="date"),
+            lambda: draft.replace(CLEAN_SALES, clean_days(sales), month_label()),
             lambda: draft.replace(_SPANS, series_spans(dated(sales)).drop("n_rows")),
         )
 
@@ -115,10 +115,10 @@ def _add_days(messages: DataFrame, enclosed: DataFrame, draft: Draft) -> None:
     A series that returns after a pause encloses days in many past months. Those days are new by
     definition, so their months need no rewriting.
     """
-    months = [month for (month,) in messages.select(month_label("date")).distinct().collect()]
+    months = [month for (month,) in messages.select(month_label()).distinct().collect()]
     booked = messages.select(*SALES_COLUMNS, F.lit(False).alias("filled"))
     days = _sum_days(stack(draft.read(CLEAN_SALES, months), booked, enclosed))
-    draft.append(CLEAN_SALES, days, month_of="date", replacing=months)
+    draft.append(CLEAN_SALES, days, month_label(), replacing=months)
 
 
 def _sum_days(rows: DataFrame) -> DataFrame:

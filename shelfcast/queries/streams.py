@@ -10,6 +10,7 @@ from shelfcast.sources.parquet import read_tables, table_path
 from shelfcast.sources.results import ResultFolder
 from shelfcast.streaming import ingest, metrics, quality, totals, tracking
 from shelfcast.streaming.arrivals import read_feed
+from shelfcast.streaming.outputs import read_output
 
 
 def stream_load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,4 +71,4 @@ def _drain(
     feed = read_feed(spark, table_path(data_dir, "sales_feed"))
     results = ResultFolder(spark, new_work_folder(spark, result))
     job(feed, *read_tables(spark, data_dir, *inputs), results).awaitTermination()
-    return results.read(result)
+    return read_output(results, result)

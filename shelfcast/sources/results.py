@@ -1,42 +1,38 @@
-"""The output folder of a job: Parquet tables that change together or not at all.
+"""The output folder of a job: plain Parquet folders, and a pointer to the current ones.
 
 Overwriting Parquet in place shows readers half a table, and loses the old one if the job stops.
 So every write goes to a new subfolder, and a small numbered JSON file then says which subfolders
-are current::
+are current. Tables thus change together or not at all::
 
-    <folder>/<table>/<tier>-<write id>/[_month=2017-08/]part-*.parquet
+    <folder>/<table>/[batch-<id>-]<write id>/[_partition=<label>/]part-*.parquet
     <folder>/_versions/0000000007.json
 
-An update writes only the rows that it brings. Large tables are split by month, and a month's parts
-are compacted once there are many of them. Nothing is ever deleted; ``ResultFolder.unused`` lists
-what a retention job may expire. One job at a time may write to a folder.
+Nothing is ever deleted; ``ResultFolder.unused`` lists what a retention job may expire. One job at a
+time may write to a folder.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.session import run_together
 from shelfcast.sources.files import Files
 
-_MONTH_COLUMN = "_month"
-_REVISION = "_revision"
+_PARTITION = "_partition"
 _WHOLE_TABLE = "all"
-# So many parts of one tier become one of the next. A row is thus rewritten once per eightfold
-# growth of its month, and a month has fewer than eight parts per tier.
-PARTS_PER_TIER = 8
 
 
-def month_label(date_column: str) -> Column:
-    """The month under which a row is stored, such as ``2017-08``."""
-    text = F.col(date_column).cast("date").cast("string")
-    return F.coalesce(F.substring(text, 1, 7), F.lit("undated"))
+class Addition(NamedTuple):
+    """The stored rows of one write, and the partitions that they went to."""
+
+    rows: DataFrame
+    partitions: list[str]
 
 
 class Version:
@@ -55,32 +51,24 @@ class Version:
         """The names of the tables."""
         return sorted(self.tables)
 
-    def months(self, name: str) -> list[str]:
-        """The months in which a table has rows."""
-        return sorted(self.tables[name]["months"])
+    def partitions(self, name: str) -> list[str]:
+        """The labels of the partitions in which a table has rows."""
+        return sorted(self.tables[name]["partitions"])
 
-    def paths(self, name: str, months: Collection[str] | None = None) -> list[str]:
-        """The Parquet folders that hold a table, or the given months of it."""
+    def paths(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
+        """The Parquet folders that hold a table, or the given partitions of it."""
         if name not in self:
             raise FileNotFoundError(f"{self.folder} holds no table {name!r}")
         return [
-            f"{self.folder}/{name}/{part}"
-            for month, parts in self.tables[name]["months"].items()
-            if months is None or month in months
-            for part in parts
+            f"{self.folder}/{name}/{subfolder}"
+            for label, subfolders in self.tables[name]["partitions"].items()
+            if partitions is None or label in partitions
+            for subfolder in subfolders
         ]
 
-    def read(self, name: str, months: Collection[str] | None = None) -> DataFrame:
-        """Read a table, or the given months of it. A table with keys gives one row per key."""
-        rows, merge = self._scan(name, self.paths(name, months)), self.tables[name].get("merge")
-        if any(len(parts) > 1 for parts in self.tables[name]["months"].values()):
-            rows = _combined(rows, merge)
-        if merge and "revision" in merge:
-            values = rows.drop(_REVISION, *merge["keys"]).columns
-            return rows.drop(_REVISION).dropna(how="all", subset=values)
-        return rows
-
-    def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
+    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The stored rows of a table, or of the given partitions of it."""
+        paths = self.paths(name, partitions)
         schema = StructType.fromJson(self.tables[name]["schema"])
         return self.spark.read.schema(schema).parquet(*paths)
 
@@ -88,16 +76,18 @@ class Version:
 class Draft(Version):
     """The next version of a result folder. It sees its own writes; nobody else does yet.
 
-    ``month_of`` names the date column by which a table is split, and must not vary for a table.
+    ``batch_id`` is the last micro-batch that it includes, or -1. A ``partition`` is an expression
+    that gives each row a label of letters, digits and dashes, and must not vary for a table.
     """
 
-    def __init__(self, published: Version):
+    def __init__(self, published: Version, batch_id: int):
         super().__init__(published.spark, published.folder, dict(published.tables))
         self.published = published
+        self.batch_id = batch_id
 
-    def replace(self, name: str, rows: DataFrame, month_of: str | None = None) -> None:
+    def replace(self, name: str, rows: DataFrame, partition: Column | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._record(name, rows, self._write(name, rows, month_of))
+        self.tables[name] = self._write(name, rows, partition)
 
     def replace_each(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables side by side."""
@@ -107,88 +97,33 @@ class Draft(Version):
         self,
         name: str,
         rows: DataFrame,
-        month_of: str | None = None,
+        partition: Column | None = None,
         *,
         replacing: Collection[str] = (),
-    ) -> None:
-        """Add ``rows``, in place of the months ``replacing``."""
-        self._extend(name, rows, month_of, replacing, merge=None)
-
-    def merge(
-        self,
-        name: str,
-        rows: DataFrame,
-        keys: Sequence[str],
-        month_of: str | None = None,
-        **extremes: str,
-    ) -> Version:
-        """Add ``rows`` to those of equal ``keys``; return a version that holds just this addition.
-
-        Columns are summed, except that those in ``extremes`` keep their ``"min"`` or ``"max"``.
-        Stored rows are not rewritten: they meet the new ones when they are read or compacted.
-        """
-        merge = {"keys": list(keys), "extremes": extremes}
-        months = self._extend(name, _combined(rows, merge), month_of, (), merge)
-        return Version(self.spark, self.folder, {name: self.tables[name] | {"months": months}})
-
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put ``rows`` in place of those of equal ``keys``. A row of nulls removes its key."""
-        revision = self.tables[name]["merge"]["revision"] + 1 if name in self else 0
-        merge = {"keys": list(keys), "revision": revision}
-        self._extend(name, rows.withColumn(_REVISION, F.lit(revision)), None, (), merge)
-
-    def _extend(
-        self,
-        name: str,
-        rows: DataFrame,
-        month_of: str | None,
-        replacing: Collection[str],
-        merge: dict | None,
-    ) -> dict[str, list[str]]:
-        written = self._write(name, rows, month_of)
-        stored = self.tables[name]["months"] if name in self else {}
-        kept = {month: parts for month, parts in stored.items() if month not in replacing}
-        grown = {month: kept.get(month, []) + parts for month, parts in written.items()}
-        self._record(name, rows, kept | grown, merge)
-        self._compact(name, month_of, tier=0)
-        return written
-
-    def _compact(self, name: str, month_of: str | None, tier: int) -> None:
-        months, merge, due = dict(self.tables[name]["months"]), self.tables[name]["merge"], []
-        for month, parts in months.items():
-            peers = [part for part in parts if part.startswith(f"{tier}-")]
-            if len(peers) >= PARTS_PER_TIER:
-                months[month] = [part for part in parts if part not in peers]
-                due += [f"{self.folder}/{name}/{part}" for part in peers]
-        if not due:
-            return
-        rows = _combined(self._scan(name, due), merge)
-        for month, parts in self._write(name, rows, month_of, tier + 1).items():
-            months[month] += parts
-        self._record(name, rows, months, merge)
-        self._compact(name, month_of, tier + 1)
-
-    def _write(
-        self, name: str, rows: DataFrame, month_of: str | None, tier: int = 0
-    ) -> dict[str, list[str]]:
-        write_id = f"{tier}-{uuid.uuid4().hex}"
+    ) -> Addition:
+        """Add ``rows``, in place of the partitions ``replacing``."""
+        written = self._write(name, rows, partition)
+        stored = self.tables[name]["partitions"] if name in self else {}
+        kept = {label: folders for label, folders in stored.items() if label not in replacing}
+        grown = {label: kept.get(label, []) + new for label, new in written["partitions"].items()}
+        self.tables[name] = written | {"partitions": kept | grown}
+        return Addition(Version(self.spark, self.folder, {name: written}).read(name), sorted(grown))
+
+    def _write(self, name: str, rows: DataFrame, partition: Column | None) -> dict:
+        write_id = ("" if self.batch_id < 0 else f"batch-{self.batch_id}-") + uuid.uuid4().hex
         target = f"{self.folder}/{name}/{write_id}"
-        if month_of is None:
-            (rows.hint("rebalance") if tier else rows).write.parquet(target)
-            return {_WHOLE_TABLE: [write_id]}
-        # Rebalancing gathers small months into few files and spreads large ones over many tasks.
-        labelled = rows.withColumn(_MONTH_COLUMN, month_label(month_of))
-        labelled.hint("rebalance", _MONTH_COLUMN).write.partitionBy(_MONTH_COLUMN).parquet(target)
-        return {
+        if partition is None:
+            rows.write.parquet(target)
+            return {"schema": rows.schema.jsonValue(), "partitions": {_WHOLE_TABLE: [write_id]}}
+        # Rebalancing gathers small partitions into few files and shares large ones out.
+        labelled = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        labelled.write.partitionBy(_PARTITION).parquet(target)
+        partitions = {
             child.partition("=")[2]: [f"{write_id}/{child}"]
             for child in Files(self.spark, target).children(target)
-            if child.startswith(f"{_MONTH_COLUMN}=")
+            if child.startswith(f"{_PARTITION}=")
         }
-
-    def _record(
-        self, name: str, rows: DataFrame, months: dict[str, list[str]], merge: dict | None = None
-    ) -> None:
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "months": months, "merge": merge}
+        return {"schema": rows.schema.jsonValue(), "partitions": partitions}
 
 
 class ResultFolder:
@@ -205,7 +140,7 @@ class ResultFolder:
         return Version(self.spark, self.folder, self._latest()["tables"])
 
     def read(self, name: str) -> DataFrame:
-        """Read a table of the latest published version."""
+        """The stored rows of a table in the latest published version."""
         return self.current().read(name)
 
     def has_batch(self, batch_id: int) -> bool:
@@ -223,14 +158,12 @@ class ResultFolder:
     def update(self, batch_id: int | None = None) -> Iterator[Draft]:
         """Yield a draft, and publish it in one step if the block ends without an error."""
         latest = self._latest()
-        draft = Draft(Version(self.spark, self.folder, latest["tables"]))
+        published = Version(self.spark, self.folder, latest["tables"])
+        draft = Draft(published, latest["batch_id"] if batch_id is None else batch_id)
         yield draft
-        version = {
-            "number": latest["number"] + 1,
-            "batch_id": latest["batch_id"] if batch_id is None else batch_id,
-            "tables": draft.tables,
-        }
-        self._files.create(self._version_file(version["number"]), json.dumps(version))
+        number = latest["number"] + 1
+        version = {"number": number, "batch_id": draft.batch_id, "tables": draft.tables}
+        self._files.create(self._version_file(number), json.dumps(version))
 
     def publish(self, tables: Mapping[str, DataFrame]) -> Version:
         """Replace the given tables in one step, and return the new version."""
@@ -246,7 +179,7 @@ class ResultFolder:
         current, unused = self.current(), []
         for name in current.names:
             used = set(current.paths(name))
-            # The table's own folder, and those writes of which only some months may be in use.
+            # The table's own folder, and those writes of which only some partitions may be in use.
             parents = {f"{self.folder}/{name}"} | {path.rpartition("/")[0] for path in used}
             found = {f"{path}/{child}" for path in parents for child in self._files.children(path)}
             unused += [path for path in found - used - parents if not path.endswith("/_SUCCESS")]

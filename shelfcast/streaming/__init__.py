@@ -2,5 +2,6 @@
 
 Each job takes a streaming DataFrame and a ``ResultFolder`` and returns the started query. By
 default it works through what has arrived and stops; with ``every="1 minute"`` it keeps running.
-Started again on the same folder, it resumes without losing or repeating a row.
+Started again on the same folder, it resumes without losing or repeating a row. Its tables are read
+with ``outputs.read_output``.
 """

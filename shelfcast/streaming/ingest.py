@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfcast.functions.calendar import month_label
 from shelfcast.operators.coercion import normalize_types
 from shelfcast.operators.joins import join_holidays, join_stores
 from shelfcast.operators.quality import has_problem
@@ -11,9 +12,13 @@ from shelfcast.schema import HOLIDAY_LABELS
 from shelfcast.sources.results import Draft, ResultFolder
 from shelfcast.streaming.arrivals import first_arrivals
 from shelfcast.streaming.sink import start_updates
+from shelfcast.streaming.tables import Log
 
 ANALYTIC = "analytic"
 
+_MESSAGES = Log(ANALYTIC, partition=month_label)
+APPENDED_TABLES = (_MESSAGES,)
+
 
 def append_messages(
     feed: DataFrame,
@@ -25,7 +30,7 @@ def append_messages(
     """Append every message once, faulty ones too, to the table ``analytic``."""
 
     def update(messages: DataFrame, draft: Draft) -> None:
-        draft.append(ANALYTIC, label_messages(messages, stores, holidays))
+        _MESSAGES.add(draft, label_messages(messages, stores, holidays))
 
     return start_updates(first_arrivals(feed), results, update, every)
 

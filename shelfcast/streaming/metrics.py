@@ -2,31 +2,35 @@
 
 A late row can lower a maximum or remove a peak, so the metrics cannot be kept by addition. Instead
 each month of a series is stored as a summary that can be joined to its neighbours. A micro-batch
-reads the days of the months it changes, and only the summaries of all others. It writes the days
-that it brings, and the summaries and metrics that they change.
+reads the days of the months it changes, and the summaries in the buckets of its series. It writes
+the days that it brings, and the summaries and metrics that they change.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.functions.calendar import days_spanned, month_start
+from shelfcast.functions.calendar import days_spanned, month_label, month_start
 from shelfcast.functions.measures import array_total, or_zero
 from shelfcast.operators.filters import dated
 from shelfcast.operators.joins import join_null_safe
 from shelfcast.operators.metrics import METRIC_WINDOW
 from shelfcast.schema import SERIES
-from shelfcast.sources.results import Draft, ResultFolder
+from shelfcast.sources.results import Addition, Draft, ResultFolder
 from shelfcast.streaming.arrivals import first_arrivals
 from shelfcast.streaming.sink import start_updates
+from shelfcast.streaming.tables import Latest, Totals, series_bucket
 
 SERIES_METRICS = "series_metrics"
 
-_DAILY_SALES = "series_days"
-_MONTHS = "series_months"
 _MONTH_KEY = (*SERIES, "month")
 _DAYS = tuple(f"day_{day}" for day in range(1, 32))
 
+_DAILY_SALES = Totals("series_days", _MONTH_KEY, partition=lambda: month_label("month"))
+_MONTHS = Latest("series_months", _MONTH_KEY, partition=series_bucket)
+_METRICS = Latest(SERIES_METRICS, SERIES, partition=series_bucket)
+APPENDED_TABLES = (_DAILY_SALES, _MONTHS, _METRICS)
+
 
 def keep_series_metrics(
     feed: DataFrame, history: DataFrame, results: ResultFolder, every: str | None = None
@@ -35,21 +39,20 @@ def keep_series_metrics(
 
     ``history`` holds the sales to which the messages add, and is read on the first start.
     """
-    if SERIES_METRICS not in results.current():
-        with results.update() as first_draft:
-            _merge_bookings(dated(history), first_draft)
-            first_draft.upsert(SERIES_METRICS, _join_months(first_draft.read(_MONTHS)), SERIES)
 
-    def update(messages: DataFrame, draft: Draft) -> None:
-        affected = _merge_bookings(messages, draft)
-        months = join_null_safe(draft.read(_MONTHS), affected, SERIES, "left_semi")
-        draft.upsert(SERIES_METRICS, _join_months(months), SERIES)
+    def update(bookings: DataFrame, draft: Draft) -> None:
+        affected, buckets = _merge_bookings(bookings, draft)
+        months = join_null_safe(_MONTHS.read(draft, buckets), affected, SERIES, "left_semi")
+        _METRICS.add(draft, _join_months(months))
 
+    if SERIES_METRICS not in results.current():
+        with results.update() as first_draft:
+            update(dated(history), first_draft)
     return start_updates(first_arrivals(dated(feed)), results, update, every)
 
 
-def _merge_bookings(bookings: DataFrame, draft: Draft) -> DataFrame:
-    """Add bookings to the stored days, summarize their months anew, and return those months."""
+def _merge_bookings(bookings: DataFrame, draft: Draft) -> Addition:
+    """Add bookings to the stored days, and store and return new summaries of their months."""
     amounts = bookings.select(
         *SERIES,
         month_start("date").alias("month"),
@@ -58,15 +61,9 @@ def _merge_bookings(bookings: DataFrame, draft: Draft) -> DataFrame:
     )
     day, sales = F.col("day"), F.col("sales")
     by_day = [F.when(day == number, sales).alias(name) for number, name in enumerate(_DAYS, 1)]
-    days = amounts.select(*_MONTH_KEY, F.lit(1).alias("n_rows"), *by_day)
-    added = draft.merge(_DAILY_SALES, days, _MONTH_KEY, "month")
-    changed = added.read(_DAILY_SALES).select(*_MONTH_KEY)
-    stored = draft.read(_DAILY_SALES, added.months(_DAILY_SALES))
-    summaries = _summarize_months(join_null_safe(stored, changed, _MONTH_KEY, "left_semi"))
-    # A summary starts with its number of rows, so the largest is the latest.
-    summary = F.struct(*summaries.drop(*_MONTH_KEY).columns).alias("summary")
-    draft.merge(_MONTHS, summaries.select(*_MONTH_KEY, summary), _MONTH_KEY, summary="max")
-    return changed
+    changed, months = _DAILY_SALES.add(draft, amounts.select(*_MONTH_KEY, *by_day))
+    days = join_null_safe(_DAILY_SALES.read(draft, months), changed, _MONTH_KEY, "left_semi")
+    return _MONTHS.add(draft, _summarize_months(days))
 
 
 def _summarize_months(rows: DataFrame) -> DataFrame:
@@ -89,7 +86,6 @@ def _summarize_months(rows: DataFrame) -> DataFrame:
     inner_peaks = F.filter(days, lambda _, place: beats(place, place - 1) & beats(place, place + 1))
     return months.withColumn("days", span).select(
         *_MONTH_KEY,
-        "n_rows",
         F.date_add("month", first).alias("first_date"),
         F.date_add("month", last).alias("last_date"),
         days[start].alias("first_sales"),
@@ -107,7 +103,7 @@ def _join_months(months: DataFrame) -> DataFrame:
     """Combine the month summaries of each series. The days between two of them sold 0."""
     series = Window.partitionBy(*SERIES).orderBy("month")
     whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    neighbours = months.select(*_MONTH_KEY, "summary.*").withColumns(
+    neighbours = months.withColumns(
         {
             "gap_before": F.datediff("first_date", F.lag("last_date").over(series)) - 1,
             "gap_after": F.datediff(F.lead("first_date").over(series), "last_date") - 1,

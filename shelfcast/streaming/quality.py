@@ -4,26 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.operators.coverage import (
-    bookings_per_week,
-    missing_days,
-    series_with_gaps,
-    summarize_bookings,
-)
+from shelfcast.functions.calendar import month_label
+from shelfcast.operators.coverage import bookings_per_week, gap_counts, summarize_bookings
 from shelfcast.operators.filters import dated
 from shelfcast.operators.joins import join_null_safe, stack
 from shelfcast.operators.quality import count_problems, invalid_rows, problem_tallies
 from shelfcast.schema import SALES_COLUMNS, SERIES
-from shelfcast.sources.results import Draft, ResultFolder
+from shelfcast.sources.results import Addition, Draft, ResultFolder
 from shelfcast.streaming.arrivals import first_arrivals
 from shelfcast.streaming.sink import read_twice, start_updates
+from shelfcast.streaming.tables import Latest, Log, Totals, series_bucket
 
 VALIDATION = "validation"
 FINDINGS = "findings"
 DATE_GAPS = "date_gaps"
 
-_BOOKINGS = "bookings_per_week"
-_COVERAGE = "coverage"
+_SPAN = {"first_date": F.min, "last_date": F.max}
+_BOOKINGS = Totals("bookings_per_week", (*SERIES, "week"), partition=lambda: month_label("week"))
+_COVERAGE = Totals("coverage", SERIES, _SPAN, partition=series_bucket)
+_FINDINGS = Log(FINDINGS, partition=month_label)
+_GAPS = Latest(DATE_GAPS, SERIES, "missing_days > 0", partition=series_bucket)
+APPENDED_TABLES = (_BOOKINGS, _COVERAGE, _FINDINGS, _GAPS)
 
 
 def keep_validation(
@@ -36,8 +37,8 @@ def keep_validation(
             bookings = messages.select(*SALES_COLUMNS)
             weeks = bookings_per_week(bookings, **problem_tallies(bookings))
             _update_coverage(weeks, draft)
-            draft.replace(VALIDATION, count_problems(draft.read(_COVERAGE)))
-            draft.append(FINDINGS, invalid_rows(messages))
+            draft.replace(VALIDATION, count_problems(_COVERAGE.read(draft)))
+            _FINDINGS.add(draft, invalid_rows(messages))
 
     return start_updates(first_arrivals(feed), results, update, every)
 
@@ -51,10 +52,9 @@ def keep_date_gaps(
     """
 
     def update(bookings: DataFrame, draft: Draft) -> None:
-        affected = _update_coverage(bookings_per_week(dated(bookings)), draft)
-        coverage = join_null_safe(draft.read(_COVERAGE), affected, SERIES, "left_semi")
-        closed = coverage.where(missing_days() == 0).select(*SERIES)
-        draft.upsert(DATE_GAPS, stack(series_with_gaps(coverage), closed), SERIES)
+        affected, buckets = _update_coverage(bookings_per_week(dated(bookings)), draft)
+        coverage = join_null_safe(_COVERAGE.read(draft, buckets), affected, SERIES, "left_semi")
+        _GAPS.add(draft, gap_counts(coverage))
 
     if DATE_GAPS not in results.current():
         with results.update() as first_draft:
@@ -62,23 +62,20 @@ def keep_date_gaps(
     return start_updates(feed, results, update, every)
 
 
-def _update_coverage(weeks: DataFrame, draft: Draft) -> DataFrame:
-    """Merge new booking counts into the stored ones, update the coverage, and return the series.
+def _update_coverage(weeks: DataFrame, draft: Draft) -> Addition:
+    """Add new booking counts to the stored ones, and return what that adds to the coverage.
 
     Only the changed weeks are summarized again: a series' counts gain what those weeks hold now,
     and lose what they held before.
     """
-    keys = [*SERIES, "week"]
-    added = draft.merge(_BOOKINGS, weeks, keys, month_of="week")
-    new_weeks = added.read(_BOOKINGS)
+    keys = _BOOKINGS.keys
+    new_weeks, months = _BOOKINGS.add(draft, weeks)
     change = summarize_bookings(new_weeks)
-    if _BOOKINGS in draft.published:
-        stored = draft.published.read(_BOOKINGS, added.months(_BOOKINGS))
+    if _BOOKINGS.name in draft.published:
+        stored = _BOOKINGS.read(draft.published, months)
         old_weeks = join_null_safe(stored, new_weeks, keys, "left_semi")
-        sums = (F.sum(name).alias(name) for name in weeks.columns if name not in keys)
-        after = summarize_bookings(stack(old_weeks, new_weeks).groupBy(*keys).agg(*sums))
+        after = summarize_bookings(_BOOKINGS.combine(stack(old_weeks, new_weeks)))
         counts = [name for name, data_type in after.drop(*SERIES).dtypes if data_type != "date"]
         undone = summarize_bookings(old_weeks).withColumns({name: -F.col(name) for name in counts})
         change = stack(after, undone)
-    merged = draft.merge(_COVERAGE, change, SERIES, first_date="min", last_date="max")
-    return merged.read(_COVERAGE).select(*SERIES)
+    return _COVERAGE.add(draft, change)

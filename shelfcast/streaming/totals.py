@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.functions.calendar import month_start, week_start
+from shelfcast.functions.calendar import month_label, month_start, week_start
 from shelfcast.functions.measures import or_zero
 from shelfcast.operators.filters import dated
 from shelfcast.operators.rankings import store_ranking
@@ -18,6 +18,7 @@ from shelfcast.schema import MEASURES, SERIES
 from shelfcast.sources.results import Draft, ResultFolder
 from shelfcast.streaming.arrivals import KEPT_EXTRAS, first_arrivals, read_arrived_files
 from shelfcast.streaming.sink import read_twice, start_updates
+from shelfcast.streaming.tables import Log, Totals
 
 DAILY_TOTALS = "daily_totals"
 WEEKLY_TOTALS = "weekly_totals"
@@ -26,8 +27,13 @@ UNDATED_ROWS = "undated_rows"
 CATEGORY_TREND = "category_trend"
 TOP_STORES = "top_stores"
 
-_CATEGORY_DAYS = "category_days"
-_STORE_SALES = "store_sales"
+_DAYS = Totals(DAILY_TOTALS, (*SERIES, "date"), partition=month_label)
+_WEEKS = Totals(WEEKLY_TOTALS, ("date", *SERIES), partition=month_label)
+_MONTHS = Totals(MONTHLY_TOTALS, ("date", *SERIES), partition=month_label)
+_UNDATED = Log(UNDATED_ROWS)
+_CATEGORY_DAYS = Totals("category_days", ("family", "date"))
+_STORE_SALES = Totals("store_sales", ("store_nbr",))
+APPENDED_TABLES = (_DAYS, _WEEKS, _MONTHS, _UNDATED, _CATEGORY_DAYS, _STORE_SALES)
 
 
 def keep_daily_totals(
@@ -37,7 +43,7 @@ def keep_daily_totals(
 
     def update(messages: DataFrame, draft: Draft) -> None:
         pieces = messages.select(*SERIES, "date", *_measures(), F.lit(1).alias("n_messages"))
-        draft.merge(DAILY_TOTALS, pieces, [*SERIES, "date"], month_of="date")
+        _DAYS.add(draft, pieces)
 
     return start_updates(first_arrivals(dated(feed)), results, update, every)
 
@@ -52,7 +58,7 @@ def keep_weekly_totals(
         late = week_start(F.col("sent_at").cast("date")) > week
         late_sales = or_zero(F.when(late, F.col("sales"))).alias("late_sales")
         pieces = messages.select(week.alias("date"), *SERIES, *_measures(), late_sales)
-        draft.merge(WEEKLY_TOTALS, pieces, ["date", *SERIES], month_of="date")
+        _WEEKS.add(draft, pieces)
 
     return start_updates(first_arrivals(dated(feed)), results, update, every)
 
@@ -77,8 +83,8 @@ def keep_monthly_totals(
             pieces = dated(batch).select(
                 month_start("date").alias("date"), *SERIES, *_measures(), F.lit(1).alias("n_rows")
             )
-            draft.merge(MONTHLY_TOTALS, pieces, ["date", *SERIES], month_of="date")
-            draft.append(UNDATED_ROWS, batch.where(F.col("date").isNull()))
+            _MONTHS.add(draft, pieces)
+            _UNDATED.add(draft, batch.where(F.col("date").isNull()))
 
     return start_updates(files, results, update, every)
 
@@ -93,8 +99,8 @@ def keep_category_trend(
 
     def update(messages: DataFrame, draft: Draft) -> None:
         pieces = messages.select("family", "date", or_zero("sales").alias("sales"))
-        draft.merge(_CATEGORY_DAYS, pieces, ["family", "date"])
-        draft.replace(CATEGORY_TREND, sales_trends(draft.read(_CATEGORY_DAYS)))
+        _CATEGORY_DAYS.add(draft, pieces)
+        draft.replace(CATEGORY_TREND, sales_trends(_CATEGORY_DAYS.read(draft)))
 
     return start_updates(first_arrivals(dated(feed)), results, update, every)
 
@@ -110,8 +116,8 @@ def keep_store_ranking(
 
     def update(messages: DataFrame, draft: Draft) -> None:
         pieces = messages.select("store_nbr", or_zero("sales").alias("sales"))
-        draft.merge(_STORE_SALES, pieces, ["store_nbr"])
-        draft.replace(TOP_STORES, store_ranking(draft.read(_STORE_SALES), stores, n))
+        _STORE_SALES.add(draft, pieces)
+        draft.replace(TOP_STORES, store_ranking(_STORE_SALES.read(draft), stores, n))
 
     return start_updates(first_arrivals(dated(feed)), results, update, every)
 

@@ -13,15 +13,19 @@ from shelfcast.operators.joins import join_null_safe
 from shelfcast.schema import SERIES
 from shelfcast.sources.results import Draft, ResultFolder
 from shelfcast.streaming.arrivals import first_arrivals
-from shelfcast.streaming.sink import start_updates
+from shelfcast.streaming.sink import read_twice, start_updates
+from shelfcast.streaming.tables import Latest, Totals, series_bucket
 
 TRACKED_FORECASTS = "tracked_forecasts"
 FORECAST_ERRORS = "forecast_errors"
 
-_ACTUALS = "actuals"
 _DAY = (*SERIES, "date")
 _MODEL = (*SERIES, "method")
 
+_ACTUALS = Totals("actuals", _DAY, partition=series_bucket)
+_ERRORS = Latest(FORECAST_ERRORS, _MODEL, partition=series_bucket)
+APPENDED_TABLES = (_ACTUALS, _ERRORS)
+
 
 def keep_forecast_errors(
     feed: DataFrame, history: DataFrame, results: ResultFolder, every: str | None = None
@@ -30,23 +34,27 @@ def keep_forecast_errors(
 
     On the first start both methods are fitted on ``history`` and stored as ``tracked_forecasts``,
     which no message ever changes. The baseline repeats the last fitted week. A day's actual sales
-    are revised whenever more of them arrive.
+    are revised whenever more of them arrive. They are stored only for forecast days, and a
+    micro-batch reads only the buckets of its own series.
     """
     if TRACKED_FORECASTS not in results.current():
         baseline = weekday_baseline(DEFAULT_HORIZON, weeks=1)
         histories = series_histories(history).withColumn("baseline", baseline)
-        fits = fit_models(histories, METHODS, DEFAULT_HORIZON)
+        days = forecast_rows(fit_models(histories, METHODS, DEFAULT_HORIZON), _MODEL, "baseline")
         with results.update() as first:
-            first.replace(TRACKED_FORECASTS, forecast_rows(fits, _MODEL, "baseline"))
+            first.replace(TRACKED_FORECASTS, days, series_bucket())
             none_reported = first.read(TRACKED_FORECASTS).withColumn("actual", F.lit(0.0)).limit(0)
-            first.upsert(FORECAST_ERRORS, _errors(none_reported), _MODEL)
+            _ERRORS.add(first, _errors(none_reported))
 
     def update(messages: DataFrame, draft: Draft) -> None:
-        pieces = messages.select(*_DAY, or_zero("sales").alias("actual"))
-        affected = draft.merge(_ACTUALS, pieces, _DAY).read(_ACTUALS).select(*SERIES)
-        actuals = join_null_safe(draft.read(_ACTUALS), affected, SERIES, "left_semi")
-        reported = join_null_safe(draft.read(TRACKED_FORECASTS), actuals, _DAY, "inner")
-        draft.upsert(FORECAST_ERRORS, _errors(reported), _MODEL)
+        sold = _ACTUALS.combine(messages.select(*_DAY, or_zero("sales").alias("actual")))
+        with read_twice(sold):
+            touched = [bucket for (bucket,) in sold.select(series_bucket()).distinct().collect()]
+            forecasts = draft.read(TRACKED_FORECASTS, touched)
+            added = _ACTUALS.add(draft, join_null_safe(sold, forecasts, _DAY, "left_semi"))
+        stored = _ACTUALS.read(draft, added.partitions)
+        actuals = join_null_safe(stored, added.rows, SERIES, "left_semi")
+        _ERRORS.add(draft, _errors(join_null_safe(forecasts, actuals, _DAY, "inner")))
 
     return start_updates(first_arrivals(dated(feed)), results, update, every)
 

@@ -26,6 +26,7 @@ def run(spark, sample_dir, tmp_path):
         ("clean --grain week", "sales stores holidays", "clean_by_week"),
         ("dashboard", "sales stores", "choices"),
         ("forecast --store 1 --horizon 3 --method ARIMA", "sales", "comparison"),
+        ("diagnose --store 1 --method Prophet", "sales", "residual_summary"),
         ("refresh", "sales feed", "current_forecasts"),
         ("stream store-ranking", "feed stores", "top_stores"),
     ],

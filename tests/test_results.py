@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from shelfcast import ResultFolder
+from shelfcast.functions.calendar import month_label
 from shelfcast.session import new_work_folder, run_together, shared_folder
-from shelfcast.sources import results as storage
+from shelfcast.streaming import tables
 from tests.builders import column, day, table
 from tests.faults import stopped
 
@@ -36,23 +37,24 @@ def test_tables_change_together_or_not_at_all(results, amounts):
     assert column(first.read("a"), "n") == [1]
 
 
-def test_a_merge_rewrites_a_month_only_once_it_has_many_parts(results, amounts, monkeypatch):
-    monkeypatch.setattr(storage, "PARTS_PER_TIER", 3)
+def test_a_month_is_rewritten_only_once_it_has_many_folders(results, amounts, monkeypatch):
+    monkeypatch.setattr(tables, "CROWDED", 3)
+    totals = tables.Totals("t", ["date"], partition=month_label)
 
     def merge(by_day):
         with results.update() as draft:
-            return draft.merge("t", amounts(by_day), ["date"], month_of="date").months("t")
+            return totals.add(draft, amounts(by_day)).partitions
 
     assert merge({1: 1, 40: 2, 41: 3, None: 4}) == ["2017-01", "2017-02", "undated"]
     january = results.current().paths("t", ["2017-01"])
     february = results.current().paths("t", ["2017-02"])
     assert merge({40: 10, 70: 20}) == ["2017-02", "2017-03"]
     assert merge({}) == []
-    assert column(results.read("t"), "n") == [1, 12, 3, 20, 4]
+    assert column(totals.read(results.current()), "n") == [1, 12, 3, 20, 4]
     assert set(february) < set(results.current().paths("t"))
 
     merge({41: 100})
-    assert column(results.read("t"), "n") == [1, 12, 103, 20, 4]
+    assert column(totals.read(results.current()), "n") == [1, 12, 103, 20, 4]
     assert len(results.current().paths("t", ["2017-02"])) == 1
     assert results.current().paths("t", ["2017-01"]) == january
     assert set(february) <= set(results.unused())
@@ -60,15 +62,25 @@ def test_a_merge_rewrites_a_month_only_once_it_has_many_parts(results, amounts,
         assert not path.startswith(tuple(results.unused()))
 
 
-def test_an_appended_table_is_compacted_tier_by_tier(results, amounts, monkeypatch):
-    monkeypatch.setattr(storage, "PARTS_PER_TIER", 2)
-    parts = []
-    for n in range(5):
-        with results.update() as draft:
-            draft.append("t", amounts({1: n}))
-        parts.append(len(results.current().paths("t")))
-    assert parts == [1, 1, 2, 1, 2]
-    assert column(results.read("t"), "n", "n") == [0, 1, 2, 3, 4]
+@pytest.mark.parametrize(
+    ("appended", "expected"),
+    [
+        (tables.Log("t"), [0, 0, 1, 1, 2, 2, 3, 3]),
+        (tables.Totals("t", ["date"]), [0, 1, 2, 3, 6]),
+        (tables.Latest("t", ["date"], "n > 0"), [1, 2, 3]),
+    ],
+    ids=["log", "totals", "latest"],
+)
+def test_compacting_changes_no_result(results, amounts, monkeypatch, appended, expected):
+    monkeypatch.setattr(tables, "CROWDED", 3)
+    folders = []
+    for batch in range(4):
+        with results.update(batch) as draft:
+            appended.add(draft, amounts({1: 3 - batch, 10 + batch: batch}))
+        folders.append(len(results.current().paths("t")))
+    assert folders == [1, 2, 1, 2]
+    assert "/t/batch-3-" in results.current().paths("t")[-1]
+    assert column(appended.read(results.current()), "n", "n") == expected
 
 
 def test_nothing_is_deleted_but_unused_folders_are_listed(results, amounts, tmp_path):
