@@ -1,5 +1,6 @@
 """Retail sales time-series analytics on Spark: load, validate, clean, analyze and forecast."""
 
+from shelfcast.forecasting.diagnostics import diagnose_models
 from shelfcast.forecasting.fitting import ADDITIVE, ARIMA
 from shelfcast.forecasting.forecast import SeriesTooShortError, forecast_sales
 from shelfcast.forecasting.planning import forecast_from_models
@@ -7,6 +8,7 @@ from shelfcast.operators.cleaning import clean_sales
 from shelfcast.operators.joins import analytic_table
 from shelfcast.operators.metrics import sales_metrics
 from shelfcast.operators.quality import validate_sales
+from shelfcast.operators.same_store import same_store_growth
 from shelfcast.operators.segments import (
     EmptySegmentError,
     Segment,
@@ -17,6 +19,7 @@ from shelfcast.operators.summary import management_summary
 from shelfcast.operators.trends import sales_trends
 from shelfcast.sources.csv_files import load_sales
 from shelfcast.sources.results import ResultFolder
+from shelfcast.streaming.outputs import read_output
 
 __all__ = [
     "ADDITIVE",
@@ -29,11 +32,14 @@ __all__ = [
     "analyze_saved_segments",
     "analyze_segment",
     "clean_sales",
+    "diagnose_models",
     "forecast_from_models",
     "forecast_sales",
     "load_sales",
     "management_summary",
+    "read_output",
     "sales_metrics",
     "sales_trends",
+    "same_store_growth",
     "validate_sales",
 ]

@@ -104,3 +104,26 @@ SELECT *, row_number() OVER peers AS position, first_value(store_nbr) OVER peers
 FROM (SELECT store_nbr, cluster, coalesce(sum(sales), 0) AS total_sales
       FROM stores LEFT JOIN clean USING (store_nbr) GROUP BY ALL)
 WINDOW peers AS (PARTITION BY cluster ORDER BY total_sales DESC, store_nbr)"""
+
+SAME_STORE_GROWTH = f"""
+WITH {CLEAN},
+spanned AS (
+    SELECT *, min(date) OVER series AS first_date, max(date) OVER series AS last_date
+    FROM clean WINDOW series AS (PARTITION BY store_nbr, family)),
+paired AS (
+    SELECT *, {MONTH} AS month, sales AS later, 0 AS earlier FROM spanned
+    UNION ALL SELECT *, ({MONTH} + INTERVAL 1 YEAR)::DATE, 0, sales FROM spanned),
+kinds AS (
+    SELECT *, CASE WHEN first_date > month - INTERVAL 1 YEAR THEN 'opened'
+                   WHEN last_date < last_day(month) THEN 'closed' ELSE 'comparable' END AS kind
+    FROM paired
+    WHERE month - INTERVAL 1 YEAR >= (SELECT min(date) FROM clean)
+      AND last_day(month) <= (SELECT max(date) FROM clean))
+SELECT family, month, sum(later) AS sales, sum(earlier) AS prior_sales,
+       count(*) FILTER (kind = 'comparable' AND date = month) AS n_comparable,
+       sum(if(kind = 'comparable', later - earlier, 0)) AS comparable_change,
+       sum(if(kind = 'opened', later - earlier, 0)) AS opened_change,
+       sum(if(kind = 'closed', later - earlier, 0)) AS closed_change,
+       100 * comparable_change / nullif(sum(earlier) FILTER (kind = 'comparable'), 0)
+           AS same_store_pct
+FROM kinds GROUP BY family, month"""
