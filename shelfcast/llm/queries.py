@@ -1,10 +1,12 @@
 """Ready-made corpus queries: each applies one operator to a whole table of a data folder."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.chat import rotate_perspectives
 from shelfcast.llm.exact_dedup import find_exact_duplicates
+from shelfcast.llm.fill_in_middle import fill_in_middle, restore_texts
 from shelfcast.llm.jaccard_join import jaccard_join
 from shelfcast.llm.language_id import identify_languages, train_language_id
 from shelfcast.llm.language_model import score_documents, train_trigram_model
@@ -13,7 +15,18 @@ from shelfcast.llm.neighbours import index_vectors, nearest_neighbours
 from shelfcast.llm.secret_scan import LITERAL, SHAPES, find_secrets
 from shelfcast.llm.sentence_pieces import load_piece_model, round_trip
 from shelfcast.llm.tables import in_fold, read_corpus_table
+from shelfcast.llm.token_alignment import align_tokens, with_link_support
+from shelfcast.llm.tokenizer_pair import load_tokenizer_pair
 from shelfcast.llm.toxicity import score_toxicity, train_toxicity
+from shelfcast.llm.url_filter import ALLOW, BLOCK, compile_rules, judge_urls
+
+# The standard crawl policy: host, path and verdict.
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +105,38 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host and path, the standard rule that fits them best, and its verdict."""
+    listed = spark.createDataFrame(pa.table([*zip(*URL_RULES)], ["host", "path", "verdict"]))
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, compile_rules(listed)).drop("url")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut between lines for infilling, with digests of it cut and restored."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return restore_texts(fill_in_middle(docs, "line", percent=100, spm_percent=50, seed=7)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        *(F.sha2(name, 256).alias(f"{name}_sha256") for name in ("output", "restored")),
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's two default tokenizations align, and how usual its links are."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    sizes = ("n_a", "n_b", "n_groups")
+    aligned = align_tokens(docs, load_tokenizer_pair(), [*sizes, "links", "groups"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    digested = aligned.select("doc_id", *sizes, "links", digest.alias("groups_sha256"))
+    return with_link_support(digested).select(
+        "doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
 def standard_mix(docs: DataFrame) -> Mix:
     """Sources weigh 3, 1, 2 in turn and share 150% of all words, in two epochs at most."""
     return mix_sources(docs, weights=(3, 1, 2), budget_share=1.5, max_epochs=2)

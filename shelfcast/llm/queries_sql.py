@@ -1,7 +1,7 @@
 """DuckDB statements of the corpus queries' results, or of the columns that SQL can state."""
 
-_LOWERED = """translate(coalesce(text, ''),
-    'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""
+_CASES = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
+_LOWERED = f"translate(coalesce(text, ''), {_CASES})"
 _WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
 
 EXACT_DUPLICATES = f"""
@@ -32,3 +32,50 @@ reach AS (
     UNION SELECT doc_id, b FROM reach JOIN links ON a = reached)
 SELECT doc_id, n_shingles, min(reached) AS component_id
 FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles"""
+
+URL_VERDICTS = f"""
+WITH rules(site, start, verdict) AS (
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+           ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')),
+located AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_CASES}) AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages),
+spellings AS (
+    SELECT *, true AS as_written FROM located
+    UNION ALL
+    SELECT page_id, regexp_replace(host, '(?s)^.*@|[.]*(:[0-9]*)?$', '', 'g'),
+           if(path = '', '/', path), false
+    FROM located),
+winners AS (
+    SELECT page_id, as_written, site || start AS decided_by, verdict
+    FROM spellings JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, start)
+    QUALIFY row_number() OVER (
+        PARTITION BY page_id ORDER BY as_written DESC, length(site || start) DESC) = 1)
+SELECT page_id, host, path, if(as_written, decided_by, NULL) AS rule,
+       coalesce(verdict, 'allow') AS verdict, decided_by
+FROM located LEFT JOIN winners USING (page_id)"""
+
+INFILLING_EXAMPLES = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+           [('0x' || sha256('7:' || doc_id)[8 * i + 1 : 8 * i + 8])::BIGINT FOR i IN range(4)] AS h,
+           least(h[1] % (n + 1), h[2] % (n + 1)) AS first_cut,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS second_cut
+    FROM documents),
+parted AS (
+    SELECT *, CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+                   WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form,
+           coalesce(array_to_string(lines[:first_cut], ''), '') AS head,
+           coalesce(array_to_string(lines[first_cut + 1 : second_cut], ''), '') AS middle,
+           coalesce(array_to_string(lines[second_cut + 1 :], ''), '') AS tail
+    FROM drawn)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(head)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM parted"""
