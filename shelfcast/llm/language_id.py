@@ -1,7 +1,7 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,21 +12,41 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import spread, text_function, text_slices
 from shelfcast.llm.char_grams import CharGrams
+from shelfcast.llm.rows import packed_row, unpack_rows
+from shelfcast.session import work_table
 
 UNDETERMINED = "und"
-# Bounds the matrix that is collected and broadcast: 128 MiB with the default n-grams.
-MAX_LANGUAGES = 256
+# The most that is collected and broadcast at a time: 256 languages with the default n-grams.
+MAX_MATRIX_BYTES = 128 << 20
 DEFAULT_GRAMS = CharGrams(orders=(1, 2, 3, 4), bits=17)
+_LANGUAGES_PER_TASK = 64
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, in sorted order: its log prior and its row of log probabilities by bucket."""
+    """The sorted ``languages``, their log priors, and their stored ``counts`` by bucket."""
 
     grams: CharGrams
+    smoothing: float
     languages: list[str]
     log_priors: np.ndarray
-    log_probabilities: np.ndarray
+    counts: DataFrame
+
+    def blocks(self) -> list[slice]:
+        """The languages in as few runs as keep each matrix within ``MAX_MATRIX_BYTES``."""
+        step = max(MAX_MATRIX_BYTES // (4 * self.grams.buckets), 1)
+        return [slice(start, start + step) for start in range(0, len(self.languages), step)]
+
+    def log_probabilities(self, block: slice) -> np.ndarray:
+        """A row per language of the block. Its last column, of zeros, stands for "no n-gram"."""
+        cells = self.counts.where(F.col("row").between(block.start, block.stop - 1)).toArrow()
+        rows, buckets, n = (column.to_numpy() for column in cells.columns)
+        matrix = np.zeros((len(self.languages[block]), self.grams.buckets + 1), np.float32)
+        matrix[rows - block.start, buckets] = n
+        for row in matrix[:, :-1]:
+            smoothed = row.astype(float) + self.smoothing
+            row[:] = np.log(smoothed / smoothed.sum())
+        return matrix
 
 
 def train_language_id(
@@ -35,48 +55,48 @@ def train_language_id(
     """Learn from the whole ``text`` of every row that has a ``lang``.
 
     Repeated rows count each time, and null texts count as empty. Tasks count on their own, and
-    only sums per language and bucket leave them.
+    only sums per language and bucket leave them. There may be any number of languages.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
-    sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    languages = sorted(sizes)
+    sizes = dict(labelled.groupBy("lang").count().collect())
+    rows = {language: row for row, language in enumerate(sorted(sizes))}
+
+    def handed_on(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        while totals:
+            row, total = totals.popitem()
+            seen = np.flatnonzero(total[:-1]).astype(np.int32)
+            yield pa.record_batch(dict(row=np.full_like(seen, row), bucket=seen, n=total[seen]))
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: np.zeros(grams.buckets + 1, np.int64))
         for batch in batches:
             for language in batch["lang"].unique():
-                total = totals[languages.index(language.as_py())]
+                total = totals[rows[language.as_py()]]
                 for part in text_slices([batch.filter(pc.equal(batch["lang"], language))]):
                     for buckets in grams.of(part["text"])[1]:
                         total += np.bincount(buckets, minlength=len(total))
-        for row, total in totals.items():
-            seen = np.flatnonzero(total[:-1])
-            yield pa.record_batch({"cell": row * grams.buckets + seen, "n": total[seen]})
+                if len(totals) > _LANGUAGES_PER_TASK:
+                    yield from handed_on(totals)
+        yield from handed_on(totals)
 
-    partial = spread(labelled).mapInArrow(count_grams, "cell bigint, n bigint")
-    cells = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.full((len(languages), grams.buckets), smoothing)
-    counts.flat[cells["cell"].to_numpy()] += cells["n"].to_numpy()
-    documents = np.array([sizes[language] for language in languages], float)
-    log_probabilities = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-    return LanguageModel(grams, languages, np.log(documents / documents.sum()), log_probabilities)
+    partial = spread(labelled).mapInArrow(count_grams, "row int, bucket int, n bigint")
+    counts = work_table(partial.groupBy("row", "bucket").agg(F.sum("n").alias("n")), "gram-counts")
+    documents = np.array([sizes[language] for language in rows], float)
+    return LanguageModel(grams, smoothing, list(rows), np.log(documents / documents.sum()), counts)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score`` to every row, from ``text`` alone.
 
     Ties go to the first language by code point. A text that is null or has no letter gets ``und``
-    and 0, as does every text if the model has learned no language.
+    and 0, as does every text if the model has learned no language. Languages that exceed one matrix
+    are scored block by block, with the rows stored in between; the result is the same.
     """
-    guess = _best_language(docs, model)
-    has_letter = _has_letter()
-    return spread(docs).withColumns(
-        {
-            "lang_pred": F.when(has_letter, guess["language"]).otherwise(UNDETERMINED),
-            "score": F.when(has_letter, guess["score"]).otherwise(0.0),
-        }
+    has_letter = _has_letter("row.text")
+    return unpack_rows(
+        _guessed(spread(docs), model),
+        lang_pred=F.when(has_letter, F.col("guess.language")).otherwise(UNDETERMINED),
+        score=F.when(has_letter, F.col("guess.score")).otherwise(0.0),
     )
 
 
@@ -91,24 +111,44 @@ def keep_identified(
 
     Texts without a letter always go. A model that has learned no language rejects nothing else.
     """
-    lettered = docs.where(_has_letter())
+    lettered = docs.where(_has_letter("text"))
     if not model.languages:
         return lettered
-    guess = _best_language(docs, model)
-    return lettered.where((guess["score"] >= min_score) & (guess["fit"] >= min_fit))
+    sure = (F.col("guess.score") >= min_score) & (F.col("guess.fit") >= min_fit)
+    return unpack_rows(_guessed(lettered, model).where(sure))
 
 
-def _has_letter() -> Column:
-    return F.col("text").rlike(r"\p{L}")
+def _has_letter(text: str) -> Column:
+    return F.col(text).rlike(r"\p{L}")
 
 
-def _best_language(docs: DataFrame, model: LanguageModel) -> Column:
+def _guessed(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each packed ``row`` with the best ``guess`` of all blocks."""
+    rows = docs.select(packed_row(), "text")
     if not model.languages:
-        return F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
-    grams, languages, log_priors = model.grams, model.languages, model.log_priors
-    # The extra column of zeros serves the places where no n-gram starts.
-    padded = np.pad(model.log_probabilities, ((0, 0), (0, 1)))
-    matrix = docs.sparkSession.sparkContext.broadcast(padded)
+        nothing = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
+        return rows.withColumn("guess", nothing)
+    first, *others = model.blocks()
+    rows = rows.select("row", _best_of_block(model, first)("text").alias("guess"))
+    for block in others:
+        # Once the rows are stored, the last block's matrix is needed no more.
+        stored, rival = work_table(rows, "guesses"), _best_of_block(model, block)("row.text")
+        rows = stored.withColumn("rival", rival).select("row", _best_of_both().alias("guess"))
+    return rows
+
+
+def _best_of_both() -> Column:
+    guess, rival = F.col("guess"), F.col("rival")
+    log_joint = F.greatest(guess["log_joint"], rival["log_joint"])
+    total = sum(F.exp(one["log_joint"] - log_joint) / one["score"] for one in (guess, rival))
+    winner = F.when(guess["log_joint"] == log_joint, guess).otherwise(rival)
+    fit = F.greatest(guess["fit"], rival["fit"])
+    return winner.withField("score", 1 / total).withField("fit", fit)
+
+
+def _best_of_block(model: LanguageModel, block: slice) -> Callable[[str], Column]:
+    grams, languages, log_priors = model.grams, model.languages[block], model.log_priors[block]
+    matrix = model.counts.sparkSession.sparkContext.broadcast(model.log_probabilities(block))
 
     def classify(texts: pa.Array) -> pa.Array:
         lengths, orders = grams.of(texts)
@@ -123,6 +163,8 @@ def _best_language(docs: DataFrame, model: LanguageModel) -> Column:
         best = pa.array(languages).take(posterior.argmax(axis=0))
         n_grams = np.maximum(lengths[:, None] - grams.orders + 1, 0).sum(axis=1)
         fit = np.exp(evidence.max(axis=0) / np.maximum(n_grams, 1)) * grams.buckets
-        return pa.StructArray.from_arrays([best, score, fit], ["language", "score", "fit"])
+        fields = {"language": best, "log_joint": posterior.max(axis=0), "score": score, "fit": fit}
+        return pa.record_batch(fields).to_struct_array()
 
-    return text_function(lambda: classify, "language string, score double, fit double")("text")
+    returns = "language string, log_joint double, score double, fit double"
+    return text_function(lambda: classify, returns)

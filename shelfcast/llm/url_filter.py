@@ -11,12 +11,12 @@ the path from there to ``?``, ``#`` or the end. A null URL, or one without ``://
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.bloom import filter_of
+from shelfcast.llm.rows import packed_row, unpack_rows
 from shelfcast.llm.words import ascii_lower, text_or_empty
 from shelfcast.operators.joins import most_salts, salt_of, stack
 from shelfcast.schema import require_columns
@@ -90,15 +90,13 @@ def judge_urls(pages: DataFrame, rules: UrlRules, default: str = ALLOW) -> DataF
     the rule of either try, and without one the verdict is ``default``. Columns of these names are
     replaced. Sections are judged at once; pages are shuffled only if too many have a rule.
     """
-    judged = _judged(pages, rules, default)
-    added = ("host", "path", "rule", "verdict", "decided_by")
-    row = reduce(lambda row, name: row.withField(name, F.col(name)), added, F.col("row"))
-    return judged.select(row.alias("row")).select("row.*")
+    added = {name: F.col(name) for name in ("host", "path", "rule", "verdict", "decided_by")}
+    return unpack_rows(_judged(pages, rules, default), **added)
 
 
 def drop_blocked(pages: DataFrame, rules: UrlRules, default: str = ALLOW) -> DataFrame:
     """The rows that ``judge_urls`` allows, columns untouched."""
-    return _judged(pages, rules, default).where(F.col("verdict") == ALLOW).select("row.*")
+    return unpack_rows(_judged(pages, rules, default).where(F.col("verdict") == ALLOW))
 
 
 def _judged(pages: DataFrame, rules: UrlRules, default: str) -> DataFrame:
@@ -106,7 +104,7 @@ def _judged(pages: DataFrame, rules: UrlRules, default: str) -> DataFrame:
     _require_verdict(default)
     host, path = (F.regexp_extract(text_or_empty("url"), _HOST_AND_PATH, group) for group in (1, 2))
     located = pages.select(
-        F.struct("*").alias("row"),
+        packed_row(),
         F.xxhash64(*sorted({"page_id", "url"}.intersection(pages.columns))).alias("lot"),
         ascii_lower(host).alias("host"),
         path.alias("path"),
