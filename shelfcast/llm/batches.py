@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.session import estimated_bytes, set_defaults
@@ -18,12 +18,14 @@ _SMALL_INPUT_BYTES_PER_CORE = 4 << 20
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Get rows ready for Python: deal a small input out to all cores; a large one is not shuffled.
+def use_small_batches(spark: SparkSession) -> None:
+    """Give the session small Arrow batches, unless it has chosen their size itself."""
+    set_defaults(spark, _SMALL_BATCHES)
 
-    Also gives the session small Arrow batches, unless it has chosen their size itself.
-    """
-    set_defaults(rows.sparkSession, _SMALL_BATCHES)
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Get rows ready for Python: deal a small input out to all cores; leave a large one be."""
+    use_small_batches(rows.sparkSession)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_small = estimated_bytes(rows) < cores * _SMALL_INPUT_BYTES_PER_CORE
     return rows.repartition(cores) if is_small else rows

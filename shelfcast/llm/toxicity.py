@@ -1,86 +1,96 @@
 """Toxicity by logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
 The method is that of Wang and Manning (2012). An n-gram counts once per text, however often it
-occurs, so a few insults weigh as much in a long text as in a short one.
+occurs, so a few insults weigh as much in a long text as in a short one. Every bucket of n-grams is
+a feature with a weight of its own. The weights are learned by iterative parameter mixing (McDonald
+et al., 2010): in each epoch, every lane of examples descends on its own, and Spark averages the
+lanes.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from math import log
+from functools import partial
+from itertools import pairwise
+from math import log, sqrt, tanh
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from shelfcast.llm.arrays import Columns, run_starts, running_sum_by_key
-from shelfcast.llm.batches import spread, text_function, text_slices
+from shelfcast.llm.arrays import run_starts
+from shelfcast.llm.batches import spread, text_function, text_slices, use_small_batches
 from shelfcast.llm.char_grams import CharGrams
-from shelfcast.llm.packets import BLOCK_RECORDS, PACKETS, buckets_for
 from shelfcast.schema import require_positive
-from shelfcast.session import work_table
+from shelfcast.session import checkpoint, dropping_shuffle_files
 
 DEFAULT_GRAMS = CharGrams(orders=(4, 5, 6, 7, 8), bits=22)
 MAX_EXAMPLES = 1_000_000
-# An n-gram is telling if the G statistic of its counts is one that chance exceeds once in a
-# thousand times.
-_MIN_EVIDENCE = 10.83
+# The true log ratios between which the smoothing lets a bucket choose. The first means "neutral".
+LEANINGS = (0.0, -6.0, -2.0, 2.0, 6.0)
+PRIOR_UPDATES = 300
+# The square of the constant feature whose weight is the intercept.
+INTERCEPT_SCALE = 8.0
+
+_HALVINGS = 24
+_VALUES_PER_ROW = 1 << 17
+
+Examples = Iterator[tuple[int, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log odds of a text are ``intercept`` plus the ``weights`` of the ``buckets`` in it."""
+    """The log odds of a text are ``intercept`` plus the ``weights`` of the buckets in it.
+
+    A weight is the bucket's entry in ``ratios`` times the factor that was learned for it.
+    """
 
     grams: CharGrams
-    buckets: np.ndarray
+    ratios: np.ndarray
     weights: np.ndarray
     intercept: float
 
+    @property
+    def buckets(self) -> np.ndarray:
+        """The buckets that carry weight."""
+        return np.flatnonzero(self.weights)
+
 
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     grams: CharGrams = DEFAULT_GRAMS,
     max_examples: int = MAX_EXAMPLES,
-    penalty: float = 30.0,
+    epochs: int = 4,
+    lanes: int = 8,
+    rate: float = 0.1,
 ) -> ToxicityModel:
     """Learn from the whole texts of up to ``max_examples`` labelled documents, chosen by hash.
 
     ``labels`` has ``doc_id`` and ``toxic``. Null labels are ignored, a document that is labelled
-    both ways is toxic, and copies of a text count once. Both classes weigh the same. The features
-    are all telling n-grams, however many; without any, every text gets about the share of toxic
-    examples. ``penalty`` is the strength of the ridge on the weights.
+    both ways is toxic, and copies of a text count once. Both classes weigh the same; without both,
+    every text gets about the share of toxic examples. Epoch n learns at ``rate / n``. Texts take
+    their lane and their order from hashes, so the model does not depend on the cluster.
     """
-    require_positive(max_examples=max_examples)
-    verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
-    chosen = (
-        verdicts.agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = work_table(labelled.select("label", "text").distinct(), "examples")
-    is_toxic = F.col("label") == 1
-    clean, toxic = examples.agg(F.count_if(~is_toxic), F.count_if(is_toxic)).first()
-    buckets, ratios = np.empty(0, np.int64), np.empty(0)
-    if clean and toxic:
-        buckets, ratios = _log_count_ratios(spread(examples), grams, clean, toxic)
-    if not len(buckets):
-        return ToxicityModel(grams, buckets, ratios, log((toxic + 0.5) / (clean + 1)))
-
-    # The features are many times the size of their texts, and the fit caches its own copy of them.
-    features = _scaled_features(spread(examples), grams, buckets, ratios)
-    balanced = features.withColumn("weight", F.when(is_toxic, clean / toxic).otherwise(1))
-    # Standardizing the features would undo their scaling.
-    regression = LogisticRegression(
-        weightCol="weight", regParam=penalty / (2 * clean), standardization=False, tol=1e-4
-    )
-    fit = regression.fit(balanced)
-    return ToxicityModel(grams, buckets, fit.coefficients.toArray() * ratios, fit.intercept)
+    require_positive(max_examples=max_examples, epochs=epochs, lanes=lanes)
+    examples, context = _examples(docs, labels, max_examples, lanes), docs.sparkSession.sparkContext
+    sizes = np.array(examples.agg(*(F.count_if(F.col("label") == one) for one in (0, 1))).first())
+    if not sizes.all():
+        nothing = np.zeros(grams.buckets, np.float32)
+        return ToxicityModel(grams, nothing, nothing, log((sizes[1] + 0.5) / (sizes[0] + 1)))
+
+    counts = _sum_of_lanes(examples, grams, partial(_count_texts, grams.buckets))
+    ratios = log_count_ratios(counts.reshape(2, -1), sizes)
+    squares = context.broadcast(ratios * ratios)
+    parameters = np.zeros(grams.buckets + 1, np.float32)
+    for epoch in range(1, epochs + 1):
+        start, rates = context.broadcast(parameters), rate / epoch * sizes.mean() / sizes
+        descend = partial(_descend, start, squares, rates.tolist())
+        parameters = parameters + _sum_of_lanes(examples, grams, descend) / lanes
+        start.destroy()
+    squares.destroy()
+    return ToxicityModel(grams, ratios, parameters[:-1], float(parameters[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -88,98 +98,123 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Null and empty texts get the intercept's score. Rows are scored one by one, with no shuffle.
     """
+    grams, intercept = model.grams, model.intercept
+    weights = docs.sparkSession.sparkContext.broadcast(model.weights)
 
-    def prepare() -> Callable[[pa.Array], pa.Array]:
-        present = _feature_finder(model.grams, model.buckets)
+    def score(texts: pa.Array) -> pa.Array:
+        sums = [weights.value.take(buckets).sum(dtype=float) for buckets in _present(grams, texts)]
+        return pa.array(np.exp(-np.logaddexp(0, -intercept - np.array(sums))))
 
-        def score(texts: pa.Array) -> pa.Array:
-            rows, features = present(texts)
-            log_odds = np.bincount(rows, model.weights[features], len(texts)) + model.intercept
-            return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
-
-        return score
-
-    scored = spread(docs).withColumn("score", text_function(prepare, "double")("text"))
+    scored = spread(docs).withColumn("score", text_function(lambda: score, "double")("text"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def _log_count_ratios(
-    examples: DataFrame, grams: CharGrams, clean: int, toxic: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The telling buckets, and the log of how much more often toxic texts than clean have each."""
-    exchange = buckets_for(examples.sparkSession, 2 * grams.buckets)
-    sizes = np.array([[clean], [toxic]])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts_with = np.zeros(2 * (grams.buckets + 1), np.int32)
-        for part in text_slices(batches):
-            lengths, orders = grams.of(part["text"])
-            places = np.repeat(np.arange(len(lengths)), lengths)
-            rows, buckets = _distinct_pairs([(places, buckets) for buckets in orders])
-            np.add.at(texts_with, 2 * buckets + part["label"].to_numpy()[rows], np.int32(1))
-        cells = np.flatnonzero(texts_with[:-2])
-        yield exchange.send(cells // 2 * exchange.count // grams.buckets, cells, texts_with[cells])
-
-    def test(_: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
-        cells, counts = running_sum_by_key(parts, BLOCK_RECORDS)
-        buckets, column = np.unique(cells // 2, return_inverse=True)
-        having = np.zeros((2, len(buckets)))
-        having[cells % 2, column] = counts
-        priors = sizes / sizes.sum()
-        evidence = _deviance(having, priors) + _deviance(sizes - having, priors)
-        # Half a text is added to each bucket, shared between the classes by their sizes.
-        shares = having / sizes + 0.5 / sizes.sum()
-        ratios = np.log(shares[1] / shares[0])
-        rated = pa.record_batch({"bucket": buckets, "ratio": ratios})
-        yield rated.filter(evidence >= _MIN_EVIDENCE)
-
-    counted = examples.mapInArrow(count, PACKETS)
-    telling = exchange.receive(counted, test, "bucket bigint, ratio double")
-    table = telling.toArrow().sort_by("bucket")
-    return table["bucket"].to_numpy(), table["ratio"].to_numpy()
-
-
-def _deviance(observed: np.ndarray, class_shares: np.ndarray) -> np.ndarray:
-    expected = observed.sum(axis=0) * class_shares
-    ratio = np.divide(observed, expected, out=np.ones_like(expected), where=observed > 0)
-    return 2 * (observed * np.log(ratio)).sum(axis=0)
-
-
-def _scaled_features(
-    examples: DataFrame, grams: CharGrams, buckets: np.ndarray, ratios: np.ndarray
-) -> DataFrame:
-    vector = to_arrow_type(VectorUDT.sqlType())
-
-    def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        present = _feature_finder(grams, buckets)
-        for part in text_slices(batches):
-            rows, features = present(part["text"])
-            by_text = np.split(features, np.searchsorted(rows, np.arange(1, len(part))))
-            sparse = [(0, len(buckets), own.astype(np.int32), ratios[own]) for own in by_text]
-            yield pa.record_batch({"label": part["label"], "features": pa.array(sparse, vector)})
-
-    schema = StructType().add("label", "integer").add("features", VectorUDT())
-    return examples.mapInArrow(featurize, schema)
-
-
-def _feature_finder(grams: CharGrams, buckets: np.ndarray) -> Callable[[pa.Array], Columns]:
-    """A function that tells which texts have which of the sorted ``buckets``, by their indices."""
-    is_feature = np.zeros(grams.buckets + 1, bool)
-    is_feature[buckets] = True
-
-    def present(texts: pa.Array) -> Columns:
-        lengths, orders = grams.of(texts)
-        ends, hits = np.cumsum(lengths), []
-        for hashed in orders:
-            places = np.flatnonzero(is_feature.take(hashed))
-            hits.append((np.searchsorted(ends, places, "right"), hashed[places]))
-        rows, found = _distinct_pairs(hits)
-        return rows, np.searchsorted(buckets, found)
-
-    return present
-
-
-def _distinct_pairs(parts: list[Columns]) -> Columns:
-    pairs = np.sort(np.concatenate([rows << 32 | buckets for rows, buckets in parts]))
-    pairs = pairs[run_starts(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def log_count_ratios(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Per bucket, the smoothed log of how much more often toxic texts than clean ones have it.
+
+    ``counts`` says how many of the ``sizes`` clean and toxic texts have each bucket. Most buckets
+    lean to a class by mere chance, and in a long text so many of them would drown an insult. So
+    each ratio is multiplied by the chance that its bucket is not neutral. The prior for that is
+    learned from all buckets (empirical Bayes): where rare n-grams tend to be telling, they count
+    fully.
+    """
+    packed = counts[0].astype(np.int64) << 32 | counts[1].astype(np.int64)
+    kinds, n_buckets = np.unique(packed, return_counts=True)
+    having = np.column_stack([kinds >> 32, kinds & 0xFFFFFFFF])
+    log_odds = np.add(LEANINGS, log(sizes[1] / sizes[0]))
+    fits = having @ -np.logaddexp(0, [log_odds, -log_odds])
+    likelihood, prior = np.exp(fits - fits.max(axis=1, keepdims=True)), np.ones(len(LEANINGS))
+    for _ in range(PRIOR_UPDATES):
+        posterior = likelihood * prior / (likelihood @ prior)[:, None]
+        prior = (n_buckets * (kinds > 0)) @ posterior + 1
+    # Half a text is added to each bucket, shared between the classes by their sizes.
+    clean, toxic = (having / sizes + 0.5 / sizes.sum()).T
+    ratios = np.log(toxic / clean) * posterior[:, 1:].sum(axis=1)
+    return ratios.astype(np.float32)[np.searchsorted(kinds, packed)]
+
+
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, lanes: int) -> DataFrame:
+    """The distinct ``label, text`` of the chosen documents, stored with a partition per lane."""
+    by_document = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
+    chosen = by_document.agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("label"))
+    if (n_labelled := chosen.count()) > max_examples:
+        # Only hashes this low have any real chance to be among the lowest, so only they are sorted.
+        share = (max_examples + 8 * sqrt(max_examples) + 32) / n_labelled
+        low = chosen.where(F.xxhash64("doc_id") < (2 * share - 1) * 2.0**63)
+        chosen = low.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    texts, digest = docs.select("doc_id", "text"), F.sha2("text", 256)
+    # Copies are found by digest, so that no lane receives a text's every copy.
+    firsts = texts.join(F.broadcast(chosen), "doc_id").groupBy("label", digest)
+    needed = firsts.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "label").distinct()
+    lane = F.pmod(F.crc32("text"), lanes).cast("int").alias("lane")
+    dealt = texts.join(F.broadcast(needed), "doc_id").select(lane, "label", "text")
+    distinct = dealt.repartitionById(lanes, "lane").distinct()
+    return checkpoint(distinct.sortWithinPartitions(digest, "label").drop("lane"))
+
+
+def _sum_of_lanes(
+    examples: DataFrame, grams: CharGrams, work: Callable[[Examples], np.ndarray]
+) -> np.ndarray:
+    """Stream each lane's labels and buckets through ``work``, and add up the vectors it returns."""
+
+    def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vector = work(
+            example
+            for part in text_slices(batches)
+            for example in zip(part["label"].to_pylist(), _present(grams, part["text"]))
+        )
+        for start in range(0, len(vector), _VALUES_PER_ROW):
+            stretch = vector[start : start + _VALUES_PER_ROW].tobytes()
+            yield pa.record_batch({"start": [start], "stretch": [stretch]})
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        # In a fixed order, so that every run rounds alike.
+        total = sum(np.frombuffer(one, np.float32) for one in sorted(rows["stretch"].to_pylist()))
+        return pa.table({"start": rows["start"][:1], "stretch": [total.tobytes()]})
+
+    use_small_batches(examples.sparkSession)
+    with dropping_shuffle_files(examples.sparkSession):
+        parts = examples.mapInArrow(run_lane, "start bigint, stretch binary")
+        summed = parts.groupBy("start").applyInArrow(add_up, parts.schema).toArrow()
+    return np.frombuffer(b"".join(summed.sort_by("start")["stretch"].to_pylist()), np.float32)
+
+
+def _count_texts(n_buckets: int, examples: Examples) -> np.ndarray:
+    counts = np.zeros((2, n_buckets), np.int32)
+    for label, buckets in examples:
+        counts[label][buckets] += 1
+    return counts.astype(np.float32).ravel()
+
+
+def _descend(
+    start: Broadcast, squares: Broadcast, rates: list[float], examples: Examples
+) -> np.ndarray:
+    """How one pass of stochastic gradient descent changes the weights and, last, the intercept."""
+    parameters = start.value.copy()
+    for label, buckets in examples:
+        sign, weights, scales = 2 * label - 1, parameters.take(buckets), squares.value.take(buckets)
+        margin = sign * float(weights.sum() + parameters[-1])
+        step = sign * _implicit_step(margin, float(scales.sum()) + INTERCEPT_SCALE, rates[label])
+        parameters[buckets] = weights + step * scales
+        parameters[-1] += step * INTERCEPT_SCALE
+    return parameters - start.value
+
+
+def _implicit_step(margin: float, squared_norm: float, rate: float) -> float:
+    """The step that equals ``rate`` times the error left after it, and so cannot overshoot."""
+    low, high = 0.0, rate
+    for _ in range(_HALVINGS):
+        step = (low + high) / 2
+        error = (1 - tanh((margin + step * squared_norm) / 2)) / 2
+        low, high = (step, high) if step < rate * error else (low, step)
+    return low
+
+
+def _present(grams: CharGrams, texts: pa.Array) -> Iterator[np.ndarray]:
+    """The distinct buckets of each text."""
+    lengths, orders = grams.of(texts)
+    hashed = np.array(list(orders), np.int32)
+    for start, stop in pairwise([0, *np.cumsum(lengths).tolist()]):
+        own = np.sort(hashed[:, start:stop], axis=None)
+        own = own[: np.searchsorted(own, np.int32(grams.buckets))]
+        yield own.take(run_starts(own)).astype(np.intp)

@@ -1,14 +1,19 @@
 """Language identification and toxicity: held-out accuracy, brute force and odd rows."""
 
+import hashlib
 import random
 import re
 import string
+import zlib
 from collections import Counter
 from math import exp, log
 
+import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 from pytest import approx
 
+from shelfcast.llm import language_id, toxicity
 from shelfcast.llm.char_grams import CharGrams
 from shelfcast.llm.language_id import identify_languages, keep_identified, train_language_id
 from shelfcast.llm.queries import document_languages, toxicity_scores
@@ -87,6 +92,102 @@ def test_a_language_model_of_nothing(spark):
     assert keep_identified(docs, model).collect() == [(0, "text")]
 
 
+def test_300_languages_score_alike_in_one_matrix_and_in_blocks(spark, monkeypatch):
+    rng = random.Random(300)
+    rows = [(f"l{n:03}", "".join(rng.choices(string.ascii_lowercase, k=12))) for n in range(299)]
+    rows.append(("tied", rows[0][1]))
+    model = train_language_id(table(spark, rows, LABELLED), CharGrams((2, 3), 14))
+    docs = with_clashing_columns(documents(spark, [text for _, text in rows] + [None]))
+    at_once = identify_languages(docs, model).orderBy("doc_id").collect()
+    monkeypatch.setattr(language_id, "MAX_MATRIX_BYTES", 8 << 20)
+    in_blocks = identify_languages(docs, model).orderBy("doc_id").collect()
+
+    assert len(model.blocks()) == 3
+    expected = [language for language, _ in rows[:299]] + ["l000", "und"]
+    assert [row.lang_pred for row in at_once] == [row.lang_pred for row in in_blocks] == expected
+    assert [row.score for row in in_blocks] == approx([row.score for row in at_once], rel=1e-12)
+    assert keep_identified(docs, model, min_score=0.9).count() == 298
+    assert identify_languages(documents(spark, []), model).collect() == []
+
+
+def toxicity_by_loops(examples: list[tuple[str, int]], grams: CharGrams):
+    """The ratios, and a function that scores a text, from dense vectors and one text at a time."""
+
+    def vector(text: str) -> np.ndarray:
+        buckets = {b for hashed in grams.of(pa.array([text]))[1] for b in hashed}
+        return np.array([b in buckets for b in range(grams.buckets)], float)
+
+    def chance(log_odds):
+        return 1 / (1 + np.exp(-log_odds))
+
+    sizes = Counter(label for _, label in examples)
+    clean, toxic = (sum(vector(text) for text, own in examples if own == one) for one in (0, 1))
+    shares = chance(np.array(toxicity.LEANINGS)[:, None] + log(sizes[1] / sizes[0]))
+    likelihood, prior = shares**toxic * (1 - shares) ** clean, 1
+    for _ in range(toxicity.PRIOR_UPDATES):
+        posterior = prior * likelihood / (prior * likelihood).sum(axis=0)
+        prior = posterior[:, clean + toxic > 0].sum(axis=1, keepdims=True) + 1
+    half = 0.5 / len(examples)
+    ratios = (1 - posterior[0]) * np.log((toxic / sizes[1] + half) / (clean / sizes[0] + half))
+
+    def features(text: str) -> np.ndarray:
+        return np.append(vector(text) * ratios, toxicity.INTERCEPT_SCALE**0.5)
+
+    weights = np.zeros(grams.buckets + 1)
+    for epoch in range(1, 5):
+        lanes = [weights.copy() for _ in range(8)]
+        for text, label in sorted(examples, key=lambda e: hashlib.sha256(e[0].encode()).digest()):
+            own, x = lanes[zlib.crc32(text.encode()) % 8], features(text) * (2 * label - 1)
+            rate = 0.1 / epoch * len(examples) / 2 / sizes[label]
+            steps = np.linspace(0, rate, 20_001)
+            own += np.interp(0, steps - rate * chance(-own @ x - steps * (x @ x)), steps) * x
+        weights = np.mean(lanes, axis=0)
+    return ratios, lambda text: chance(weights @ features(text))
+
+
+def rarely_insulting(rng: random.Random, n_insults: int):
+    """A maker of texts that are clean, or hold an insult. All words are made up for the tests."""
+    words = ["".join(rng.choices(string.ascii_lowercase, k=7)) for _ in range(200 + n_insults)]
+
+    def text(insult: int | None) -> str:
+        own = [] if insult is None else [words[200 + insult % n_insults]]
+        return " ".join(rng.sample(own + rng.choices(words[:200], k=12 - len(own)), 12))
+
+    return text
+
+
+def test_toxicity_ratios_and_scores_match_plain_loops(spark):
+    text, grams = rarely_insulting(random.Random(7), 3), CharGrams((3, 4), 11)
+    examples = [(text(n if n < 25 else None), int(n < 25)) for n in range(70)]
+    docs = documents(spark, [text for text, _ in examples] * 2 + [text(0), text(None), ""])
+    labels = table(spark, [(n, label) for n, (_, label) in enumerate(examples * 2)], LABELS)
+    model = train_toxicity(docs.union(docs).repartition(5), labels, grams)
+
+    ratios, score = toxicity_by_loops(examples, grams)
+    assert model.ratios == approx(ratios, abs=1e-6) and np.abs(ratios).max() > 3
+    rows = score_toxicity(docs, model).collect()
+    assert [row.score for row in rows] == approx([score(row.text) for row in rows], abs=1e-4)
+
+
+def test_insults_that_were_seen_only_four_times_are_caught(spark):
+    text = rarely_insulting(random.Random(4), 50)
+    texts = [text(n // 2 if n % 2 else None) for n in range(600)]
+    docs, labels = documents(spark, texts), table(spark, [(n, n % 2) for n in range(400)], LABELS)
+    new = score_toxicity(docs.where("doc_id >= 400"), train_toxicity(docs, labels)).collect()
+
+    flagged = Counter(row.doc_id % 2 for row in new if row.predicted)
+    assert flagged[1] >= 90 and flagged[0] <= 3
+
+
+def test_only_the_documents_of_lowest_hash_are_learned_from(spark):
+    text, grams = rarely_insulting(random.Random(5), 1), CharGrams((4,), 12)
+    docs = documents(spark, [text(0 if n % 2 else None) for n in range(600)])
+    labels = table(spark, [(n, n % 2) for n in range(600)], LABELS)
+    bounded = train_toxicity(docs, labels, grams, max_examples=20, epochs=1)
+    lowest = train_toxicity(docs, labels.orderBy(F.xxhash64("doc_id")).limit(20), grams, epochs=1)
+    assert len(bounded.buckets) and np.array_equal(bounded.weights, lowest.weights)
+
+
 def test_held_out_toxicity_is_recognized(spark, larger_sample_dir):
     truth = {row["doc_id"]: row["toxic"] for row in sample_rows(larger_sample_dir, "labels")}
     rows = toxicity_scores(spark, larger_sample_dir).collect()
