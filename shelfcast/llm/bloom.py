@@ -1,12 +1,15 @@
 """Blocked Bloom filters made of Spark aggregates, to keep most rows out of a shuffle.
 
 A hash picks one word of the filter and sets a few bits in it. The filter is the table of its
-non-zero words. Before it is broadcast it is folded to at most ``max_words`` rows of 16 bytes; a
-fuller filter lets more rows through to the exact step behind it, but never misses one.
+non-zero words, so it is filled with room to spare and then folded to the size that its contents
+need. It is broadcast in up to ``MAX_SHARDS`` ranges of ``max_words`` rows of 16 bytes. Together
+they hold half a billion hashes at one false hit in a hundred. A fuller filter lets more rows
+through to the exact step behind it, but never misses one.
 """
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,30 +18,39 @@ from shelfcast.schema import require_positive
 from shelfcast.session import work_table
 
 MAX_WORDS = 1 << 22
+MAX_SHARDS = 32
 _BITS_PER_HASH = 4
+_HASHES_PER_WORD = 4
+# While a filter is filled, so that hardly any bit is set twice by different hashes.
+_WORDS_PER_ROW = 256
 # The top bits of a word stay clear, so that masks can be summed.
 _WORD_BITS = 56
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """The non-zero ``(word, bits)`` rows of a filter of ``size`` words."""
+    """The non-zero ``(word, bits)`` rows of a filter of ``shards`` times ``shard_words`` words."""
 
     words: DataFrame
-    size: int
+    shard_words: int
+    shards: int
 
     def split(self, rows: DataFrame, hashed: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose hash may be in the filter, and those whose hash surely is not."""
         keyed = rows.select(F.struct("*").alias("row"), hashed.alias("hash"))
-        probed = keyed.join(F.broadcast(self.words), _word(self.size) == F.col("word"), "left")
-        present = F.col("bits").bitwiseAND(_mask()).eqNullSafe(_mask())
+        probed = keyed.withColumn("word", _word(self.shards * self.shard_words))
+        names = [f"bits_{shard}" for shard in range(self.shards)]
+        for first, name in zip(count(0, self.shard_words), names):
+            shard = self.words.where(F.col("word").between(first, first + self.shard_words - 1))
+            probed = probed.join(F.broadcast(shard.toDF("word", name)), "word", "left")
+        present = F.coalesce(*names).bitwiseAND(_mask()).eqNullSafe(_mask())
         return probed.where(present).select("row.*"), probed.where(~present).select("row.*")
 
 
 def filter_of(rows: DataFrame, hashed: Column, max_words: int = MAX_WORDS) -> BloomFilter:
     """A filter of every hash in ``rows``."""
-    words = rows.select(hashed.alias("hash")).groupBy(_word(max_words).alias("word"))
-    return BloomFilter(work_table(words.agg(F.bit_or(_mask()).alias("bits")), "bloom"), max_words)
+    masks = rows.select(hashed.alias("hash")).select("hash", _mask())
+    return _folded(masks.toDF("word", "bits"), max_words)
 
 
 def filter_of_repeats(rows: DataFrame, hashed: Column, max_words: int = MAX_WORDS) -> BloomFilter:
@@ -49,9 +61,8 @@ def filter_of_repeats(rows: DataFrame, hashed: Column, max_words: int = MAX_WORD
     shows in the number of bits; all bits seen in such a word count as repeated.
     """
     require_positive(max_words=max_words)
-    needed = max(rows.count(), 1)
-    size = min(needed, max_words)
-    unfolded_size = size * -(-needed // size)
+    largest = MAX_SHARDS * max_words
+    unfolded_size = (rows.count() * _WORDS_PER_ROW // largest + 1) * largest
     words = (
         rows.select(hashed.alias("hash"))
         .select(_word(unfolded_size).alias("word"), _mask().alias("mask"))
@@ -64,12 +75,8 @@ def filter_of_repeats(rows: DataFrame, hashed: Column, max_words: int = MAX_WORD
     )
     twice = F.col("total") - F.col("seen")
     no_carry = F.bit_count(twice) == F.col("hits") - F.bit_count("seen")
-    repeated = words.select(
-        (F.col("word") % size).alias("word"),
-        F.when(no_carry, twice).otherwise(F.col("seen")).alias("bits"),
-    ).where(F.col("bits") != 0)
-    folded = repeated.groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    return BloomFilter(work_table(folded, "bloom"), size)
+    repeated = words.select("word", F.when(no_carry, twice).otherwise(F.col("seen")).alias("bits"))
+    return _folded(work_table(repeated.where(F.col("bits") != 0), "repeats"), max_words)
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -80,6 +87,15 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return clear.union(suspects.join(ids, suspects["doc_id"] == ids["doc_id"], "left_anti"))
 
 
+def _folded(words: DataFrame, max_words: int) -> BloomFilter:
+    """Fold words into as many shards as they need: a power of two, which divides the full size."""
+    needed = words.count() // (_HASHES_PER_WORD * max_words)
+    shards = min(1 << needed.bit_length(), MAX_SHARDS)
+    by_word = words.groupBy(F.pmod("word", F.lit(shards * max_words)).alias("word"))
+    folded = work_table(by_word.agg(F.bit_or("bits").alias("bits")), "bloom")
+    return BloomFilter(folded, max_words, shards)
+
+
 def _word(size: int) -> Column:
     return F.pmod("hash", F.lit(size))
 

@@ -42,6 +42,18 @@ def test_the_filter_flags_every_repeat_and_few_others(spark):
     assert 2000 <= suspects.count() < 2000 + 0.05 * 19_000
 
 
+@pytest.mark.parametrize(("repeats", "shards"), [(0, 1), (2500, 8)])
+def test_small_broadcasts_keep_a_large_filter_selective(spark, repeats, shards):
+    values = spark.range(240_000 + repeats).select((F.col("id") % 240_000).alias("value"))
+    hashed = F.xxhash64("value")
+    bloom = filter_of_repeats(values, hashed, max_words=100)
+    suspects, unique = bloom.split(values, hashed)
+
+    assert bloom.shards == plan_of(unique).count("BroadcastExchange") == shards
+    assert unique.where(F.col("value") < repeats).isEmpty()
+    assert 2 * repeats <= suspects.count() < 2 * repeats + 0.01 * 240_000
+
+
 def test_null_ids_repeated_rows_and_empty_tables(spark):
     rows = [(None, "a"), (-5, "A"), (None, "b"), (None, "b"), (1, "c"), (1, "c")]
     docs = table(spark, rows, "doc_id bigint, text string")
