@@ -2,48 +2,69 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
 that its predecessor kept. All but the last return the columns of ``docs``, whatever they are. An
-empty table passes through every stage.
+empty table passes through every stage, and every text is read whole, however long.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.llm.exact_dedup import drop_exact_duplicates
+from shelfcast.llm.grouping import with_stored_position
 from shelfcast.llm.jaccard_join import jaccard_join
 from shelfcast.llm.language_id import keep_identified, train_language_id
 from shelfcast.llm.queries import standard_mix, with_token_digests
+from shelfcast.llm.rows import packed_row, unpack_rows
 from shelfcast.llm.tables import read_corpus_table
 from shelfcast.session import dropping_shuffle_files, work_table
 
+POSITION = "mix_position"
+TOKEN_COLUMNS = ("ids", "ids_sha256", "n_tokens", "decoded_sha256")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn languages from the labelled rows; drop letterless texts and those that fit none.
 
-    Null texts have no letter. A row with a null ``lang`` goes by its text like any other.
+    Null texts have no letter. A row with a null ``lang`` goes by its text like any other. Repeated
+    rows teach the model each time, and stay or go together. A text tied between two languages
+    stays; one tied between more goes.
     """
     return keep_identified(docs, train_language_id(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts equal but for the case of A to Z, keep one row: that with the largest id."""
+    """Of texts equal but for the case of A to Z, keep one row: that with the largest id.
+
+    Null texts equal empty ones, a null id is the smallest, and of repeated rows one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by 5-word shingles at a similarity of 0.75.
 
-    Wordless texts and rows without an id link with nothing, and stay.
+    Wordless texts and rows without an id link with nothing, and stay. Rows that share an id,
+    repeated ones too, stay or go together.
     """
     return jaccard_join(docs).deduplicated()
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The standard mix, in which a row appears twice, once or not at all; a wordless one never."""
-    return standard_mix(docs).documents()
+    """The standard mix in its order, which interleaves the sources in their target proportions.
+
+    A row appears twice, once or not at all; a null or wordless text never. Ties in finish time go
+    by id and content, and repeated rows are taken together.
+    """
+    return standard_mix(docs).documents(in_order=True)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ``ids``, with their number and the round trip's digests."""
-    return with_token_digests(docs).drop("text", "decoded")
+    """Replace each row's text by its ``ids``, with their number and the round trip's digests.
+
+    Null text is empty. ``mix_position`` numbers the rows, repeated ones too, in their stored order.
+    It and the ``TOKEN_COLUMNS`` replace columns of their names; all others but ``text`` are kept.
+    """
+    encoded = with_token_digests(with_stored_position(docs, POSITION).select(packed_row(), "text"))
+    return unpack_rows(encoded, **{name: F.col(name) for name in TOKEN_COLUMNS}).drop("text")
 
 
 STAGES = [
@@ -56,10 +77,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
+    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder.
+
+    The rows come in the order of the mix.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         with dropping_shuffle_files(spark):
             docs = work_table(result, name)
-    return docs
+    return docs.orderBy(POSITION)

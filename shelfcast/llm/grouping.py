@@ -3,9 +3,12 @@
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.llm.rows import packed_row, unpack_rows
+from shelfcast.operators.joins import join_lookup
 from shelfcast.session import shuffle_partitions, work_table
 
 Aggregate = Callable[[Column | str], Column]
@@ -51,3 +54,20 @@ def with_running_totals(rows: DataFrame, order: Sequence[Column], **values: Colu
 
     running = {name: before_range(name) + F.sum(v).over(so_far) for name, v in values.items()}
     return placed.withColumns(running).drop("_range")
+
+
+def with_stored_position(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows from 1 as they lie in their Parquet files, taken by name, without a shuffle.
+
+    A scan returns the largest files first, so this is how a written order is regained. Rows that do
+    not come straight from such files are stored first.
+    """
+    try:
+        located = rows.select(packed_row(), "_metadata.file_path", "_metadata.row_index")
+    except AnalysisException:
+        stored = work_table(rows.select(packed_row()), "ordered")
+        located = stored.select("row", "_metadata.file_path", "_metadata.row_index")
+    file, size = F.col("file_path"), F.col("count")
+    files = with_running_totals(located.groupBy(file).count(), [file], through=size)
+    position = F.col("through") - size + F.col("row_index") + 1
+    return unpack_rows(join_lookup(located, files, ["file_path"]), **{name: position})

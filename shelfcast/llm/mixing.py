@@ -14,18 +14,21 @@ empty mix.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import spread
 from shelfcast.llm.grouping import with_running_totals
 from shelfcast.llm.words import WORD, text_or_empty, word_count
-from shelfcast.operators.joins import join_lookup
+from shelfcast.operators.joins import join_lookup, stack
 from shelfcast.schema import require_positive
-from shelfcast.session import work_table
+from shelfcast.session import shuffle_partitions, work_table
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+# Each task of an ordered mix sorts about so many words.
+_WORDS_PER_PART = 1 << 23
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -39,6 +42,8 @@ class Mix:
     sizes: DataFrame
     sources: DataFrame
     schedule: DataFrame
+    budget: float
+    max_epochs: int
     seed: int
 
     def report(self) -> DataFrame:
@@ -66,8 +71,7 @@ class Mix:
         rows = self.docs.where(F.col("text").rlike(WORD))
         rows = rows.select(_key(), "source", F.struct("*").alias("row"))
         if in_order:
-            placed = rows.join(work_table(self.schedule.select("key", "position"), "order"), "key")
-            return placed.orderBy("position").select("row.*")
+            return self._in_order(rows)
         ends = self.schedule.groupBy("source").agg(F.max(_place(self.seed)).alias("end"))
         return (
             join_lookup(rows, work_table(ends, "ends"), ["source"], how="inner", nulls_match=True)
@@ -76,6 +80,39 @@ class Mix:
             .select("row.*")
         )
 
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        """Range-sort the uses by position, without first shuffling the texts to learn theirs.
+
+        The mix is cut into parts, each of which takes one stretch of every queue. A small table of
+        these stretches routes a text to its part, where it meets its row of the schedule.
+        """
+        parts = max(shuffle_partitions(rows.sparkSession), int(self.budget / _WORDS_PER_PART))
+        words_before, place = F.col("mixed_words") - F.col("size"), _place(self.seed)
+        part = (words_before / (self.budget + 1) * parts).cast("int").alias("part")
+        # The leading bits of a lot narrow the stretches that a use may lie in down to a few.
+        cell = F.shiftright(place["lot"], 64 - parts.bit_length()).alias("cell")
+        stretches = self.schedule.groupBy("source", "epoch", cell, part).agg(
+            F.min(place).alias("first"), F.max(place).alias("last")
+        )
+        routed = join_lookup(
+            rows.withColumn("epoch", _epochs(self.max_epochs)).select("*", cell),
+            work_table(stretches, "stretches"),
+            ["source", "epoch", "cell"],
+            place.between(F.col("first"), F.col("last")),
+            how="inner",
+            nulls_match=True,
+        )
+        use = ("part", "key", "epoch")
+        planned = self.schedule.select(part, "key", "epoch", "position")
+        return (
+            stack(routed.select(*use, "row"), planned)
+            .repartitionById(parts, "part")
+            .withColumn("position", F.max("position").over(Window.partitionBy(*use)))
+            .where(F.col("row").isNotNull())
+            .sortWithinPartitions("position")
+            .select("row.*")
+        )
+
 
 def mix_sources(
     docs: DataFrame, weights: Weights, budget_share: float = 1.0, max_epochs: int = 1, seed: int = 0
@@ -110,7 +147,8 @@ def mix_sources(
         mixed_words=F.col("size"),
     )
     schedule = merged.where(F.col("mixed_words") - F.col("size") < budget)
-    return Mix(docs, sizes, sources.drop("rank", "words_through"), schedule, seed)
+    described = sources.drop("rank", "words_through")
+    return Mix(docs, sizes, described, schedule, budget, max_epochs, seed)
 
 
 def _key() -> Column:
@@ -118,6 +156,10 @@ def _key() -> Column:
     return F.struct("doc_id", content.alias("content")).alias("key")
 
 
+def _epochs(max_epochs: int) -> Column:
+    return F.explode(F.sequence(F.lit(1), F.lit(max_epochs)))
+
+
 def _place(seed: int) -> Column:
     """Where a use of a document stands in its source's queue."""
     return F.struct("epoch", F.xxhash64(F.lit(seed), "epoch", "key").alias("lot"), "key")
@@ -152,11 +194,10 @@ def _fill_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> t
 
 def _queue(sizes: DataFrame, sources: DataFrame, max_epochs: int, seed: int) -> DataFrame:
     """The uses of documents that start before their source's target, with their finish times."""
-    epochs = F.explode(F.sequence(F.lit(1), F.lit(max_epochs)))
     documents = sizes.groupBy("key", "source").agg(F.sum("size").alias("size"))
     # All queues are laid end to end and summed in one range sort, which splits a large source.
     lined_up = with_running_totals(
-        documents.where(F.col("size") > 0).withColumn("epoch", epochs),
+        documents.where(F.col("size") > 0).withColumn("epoch", _epochs(max_epochs)),
         [F.asc_nulls_last("source"), _place(seed)],
         line_words=F.col("size"),
     )

@@ -5,11 +5,12 @@ from collections import Counter
 from itertools import accumulate, cycle
 
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from shelfcast.llm.mixing import mix_sources
 from shelfcast.llm.queries import source_mix
-from tests.llm.corpora import sample_rows, table, with_clashing_columns, words_of
+from tests.llm.corpora import plan_of, sample_rows, table, with_clashing_columns, words_of
 
 DOCS = "doc_id bigint, source string, text string"
 # Weights 3, 1, 2, 3 share 16,500 words. "B" can give only 2,000; 14,500 are left for 6 shares.
@@ -62,6 +63,35 @@ def test_the_mix_follows_virtual_finish_times(mix):
         assert [use.key for use in own[:50]] != sorted(use.key for use in own[:50])
 
 
+def test_the_mix_is_what_a_plain_fair_queue_takes(mix):
+    uses = mix.sizes.withColumn("epoch", F.explode(F.lit([1, 2]))).where("size > 0")
+    sizes = Counter()
+    for use in uses.withColumn("lot", F.xxhash64(F.lit(0), "epoch", "key")).collect():
+        sizes[use.epoch, use.lot, use.key, use.source] += use.size
+    queued, served = [], Counter()
+    for (epoch, _, key, source), size in sorted(sizes.items()):
+        if served[source] < TARGETS[source]:
+            served[source] += size
+            queued.append((served[source] / TARGETS[source], key, epoch, size))
+    taken, words = [], 0
+    for _, key, epoch, size in sorted(queued):
+        if words < 16_500:
+            taken.append((key, epoch))
+            words += size
+    assert [(use.key, use.epoch) for use in mix.schedule.orderBy("position").collect()] == taken
+
+
+def test_ordering_shuffles_the_texts_once(mix):
+    plan = plan_of(mix.documents(in_order=True))
+    above_the_texts = plan.partition("BroadcastHashJoin")[0]
+    assert above_the_texts.count("Exchange") == 1
+
+
+def test_an_empty_table_gives_an_empty_mix(spark):
+    mix = mix_sources(table(spark, [], DOCS), (1,))
+    assert mix.report().collect() == mix.documents(in_order=True).collect() == []
+
+
 def test_a_rerun_on_other_partitions_gives_the_same_documents_in_order(docs, mix):
     again = mix_sources(docs.repartition(5), (3, 1, 2), budget_share=1.5, max_epochs=2)
     copies = Counter(row.doc_id for row in docs.collect())
