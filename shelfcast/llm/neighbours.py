@@ -5,22 +5,27 @@ null, empty or zero or hold a null or non-finite component. Only vectors of the
 compared. An id that is repeated counts once, by its best match.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.llm.arrays import concatenate
+from shelfcast.llm.batches import use_small_batches
 from shelfcast.llm.bit_codes import BitCodes, random_rotation
 from shelfcast.schema import require_positive
-from shelfcast.session import shuffle_partitions, work_table
+from shelfcast.session import new_work_folder, work_table
 
 _CODES = (
     "centre array<double>, signs array<bigint>, length array<double>, alignment array<double>,"
     " along_centre array<double>"
 )
+_NEAREST = "query_id bigint, rank int, vec_id bigint, score double"
 _ESTIMATES_AT_ONCE = 1 << 17
 _ROUNDING = 1e-9
 
@@ -30,11 +35,15 @@ class VectorIndex:
     """A stored table with a row per block of vectors of one length: ids, vectors and codes."""
 
     blocks: DataFrame
-    n_blocks: int
     block_values: int
     min_bits: int
     seed: int
 
+    @property
+    def codes(self) -> DataFrame:
+        """The blocks without their vectors. The table is columnar, so those are not even read."""
+        return self.blocks.drop("vectors")
+
 
 def index_vectors(
     vectors: DataFrame, min_bits: int = 256, seed: int = 0, block_values: int = 1 << 18
@@ -45,7 +54,8 @@ def index_vectors(
     Blocks are dealt by id, so copies of one vector spread as evenly as any others.
     """
     require_positive(min_bits=min_bits, block_values=block_values)
-    gathered, n_blocks = _in_blocks(vectors, block_values)
+    use_small_batches(vectors.sparkSession)
+    gathered, _ = _in_blocks(vectors, block_values)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rotation in _with_rotations(batches, min_bits, seed):
@@ -55,7 +65,7 @@ def index_vectors(
             yield block
 
     coded = gathered.mapInArrow(encode, f"{gathered.schema.toDDL()}, {_CODES}")
-    return VectorIndex(work_table(coded, "vector-index"), n_blocks, block_values, min_bits, seed)
+    return VectorIndex(work_table(coded, "vector-index"), block_values, min_bits, seed)
 
 
 def nearest_neighbours(
@@ -64,36 +74,114 @@ def nearest_neighbours(
     k: int = 5,
     errors: float = 3.0,
     exclude_own_id: bool = True,
+    batch_values: int = 1 << 21,
 ) -> DataFrame:
     """Each query's ``k`` nearest, or all if fewer: ``query_id, rank, vec_id, score``.
 
-    Every block of queries meets every block of the index. A vector is reranked if its estimate plus
-    ``errors`` standard errors reaches the k-th best exact score of the most promising ones; at 3, a
-    true neighbour is missed about once in a thousand times at worst. ``score`` is the exact cosine
-    in double precision, and ties go to the smaller ``vec_id``.
+    The index never moves. Queries are broadcast in batches of about ``batch_values`` components,
+    and each batch is answered at once in two scans. The first reads only codes, and finds per query
+    a floor that k vectors reach even if their estimates are ``errors`` standard errors too high.
+    The second reranks the vectors that could reach it if theirs are as much too low. At 3, a true
+    neighbour is missed about once in a thousand times at worst. ``score`` is the exact cosine in
+    double precision, and ties go to the smaller ``vec_id``.
+    """
+    require_positive(k=k, batch_values=batch_values)
+    spark, search = queries.sparkSession, _Search(k, errors, exclude_own_id)
+    gathered, n_blocks = _in_blocks(queries, index.block_values)
+    asked, folder = work_table(gathered, "queries"), new_work_folder(spark, "neighbours")
+    step = max(batch_values // index.block_values, 1)
+    for first in range(0, n_blocks, step):
+        blocks = asked.where(F.col("block").between(first, first + step - 1)).toArrow()
+        batch = spark.sparkContext.broadcast(blocks)
+        kth = _scan(index, search, batch).where(F.col("rank") == k).select("query_id", "score")
+        floors = spark.sparkContext.broadcast(dict(kth.collect()))
+        _scan(index, search, batch, floors).write.parquet(f"{folder}/{first}")
+        batch.destroy()
+        floors.destroy()
+    return spark.read.schema(_NEAREST).parquet(folder, recursiveFileLookup=True)
+
+
+def _scan(
+    index: VectorIndex, search: "_Search", batch: Broadcast, floors: Broadcast | None = None
+) -> DataFrame:
+    """The k best by their lowest plausible score or, given ``floors``, by their exact one.
+
+    Each task hands on k rows per query at most.
     """
-    require_positive(k=k)
     min_bits, seed = index.min_bits, index.seed
-    asked, n_asked = _in_blocks(queries, index.block_values)
-    asked = asked.toDF("dimension", "query_block", "query_ids", "queries")
-    tile = ["dimension", "block", "query_block"]
-    tasks = min(index.n_blocks * n_asked, 16 * shuffle_partitions(queries.sparkSession))
-
-    def to_tiles(blocks: DataFrame, other: str, count: int) -> DataFrame:
-        numbers = F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("bigint")))
-        return blocks.withColumn(other, numbers).repartition(tasks, *tile)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for one, rotation in _with_rotations(batches, min_bits, seed):
-            if found := list(_search_tile(one, rotation, k, errors, exclude_own_id)):
-                yield pa.record_batch([*map(list, zip(*found))], ["query_id", "vec_id", "score"])
-
-    tiles = to_tiles(index.blocks, "query_block", n_asked).join(
-        to_tiles(asked, "block", index.n_blocks).hint("merge"), tile
-    )
-    found = tiles.mapInArrow(search, "query_id bigint, vec_id bigint, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def scan_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries, leaders = _by_dimension(batch.value), _Leaders(search.k, floors)
+        for block, rotation in _with_rotations(batches, min_bits, seed):
+            if len(rotation) in queries:
+                search.offer_block(block, rotation, *queries[len(rotation)], leaders)
+        if found := leaders.rows():
+            yield pa.record_batch([*map(list, zip(*found))], ["query_id", "vec_id", "score"])
+
+    scanned = index.codes if floors is None else index.blocks
+    found = scanned.mapInArrow(scan_blocks, "query_id bigint, vec_id bigint, score double")
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    rank = F.row_number().over(nearest_first).alias("rank")
+    return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= search.k)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The settings of a search, and its work on one block of the index."""
+
+    k: int
+    errors: float
+    exclude_own_id: bool
+
+    def offer_block(
+        self,
+        block: pa.RecordBatch,
+        rotation: np.ndarray,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        leaders: "_Leaders",
+    ) -> None:
+        codes = BitCodes(*(_values(block, one.name) for one in fields(BitCodes)))
+        ids, has_vectors = _values(block, "ids"), "vectors" in block.schema.names
+        units = _units(_matrix(block, "vectors")) if has_vectors else None
+        step = max(_ESTIMATES_AT_ONCE // len(ids), 1)
+        for start in range(0, len(queries), step):
+            some = slice(start, start + step)
+            estimate, error = codes.estimate(queries[some], rotation)
+            bounds = estimate + (self.errors if has_vectors else -self.errors) * error
+            for query_id, query, bound in zip(query_ids[some].tolist(), queries[some], bounds):
+                rows = np.flatnonzero(bound >= leaders.bar(query_id))
+                rows = rows[ids[rows] != query_id] if self.exclude_own_id else rows
+                if len(rows):
+                    scores = _cosines(units[rows], query) if has_vectors else bound[rows]
+                    leaders.offer(query_id, ids[rows], scores)
+
+
+class _Leaders:
+    """Within a task: each query's k best ids so far, and the score that any other must reach."""
+
+    def __init__(self, k: int, floors: Broadcast | None):
+        self._k, self._bars = k, {} if floors is None else dict(floors.value)
+        self._best: dict[int, dict[int, float]] = {}
+
+    def bar(self, query_id: int) -> float:
+        return self._bars.get(query_id, -np.inf) - _ROUNDING
+
+    def offer(self, query_id: int, ids: np.ndarray, scores: np.ndarray) -> None:
+        if not (good := scores >= self.bar(query_id)).any():
+            return
+        before = self._best.get(query_id, {})
+        ids = np.append(ids[good], np.array([*before], np.int64))
+        scores = np.append(scores[good], [*before.values()])
+        best = self._best[query_id] = {}
+        for row in np.lexsort((ids, -scores)):
+            best.setdefault(int(ids[row]), float(scores[row]))
+            if len(best) == self._k:
+                self._bars[query_id] = scores[row]
+                return
+
+    def rows(self) -> list[tuple[int, int, float]]:
+        return [(query, *found) for query, best in self._best.items() for found in best.items()]
 
 
 def _in_blocks(rows: DataFrame, block_values: int) -> tuple[DataFrame, int]:
@@ -123,38 +211,18 @@ def _with_rotations(
             yield batch.slice(row, 1), rotation
 
 
-def _search_tile(
-    tile: pa.RecordBatch, rotation: np.ndarray, k: int, errors: float, exclude_own_id: bool
-) -> Iterator[tuple[int, int, float]]:
-    codes = BitCodes(*(_values(tile, one.name) for one in fields(BitCodes)))
-    ids, units = _values(tile, "ids"), _units(_matrix(tile, "vectors"))
-    query_ids, queries = _values(tile, "query_ids").tolist(), _units(_matrix(tile, "queries"))
-    # Rows are sorted by id. So many of them are sure to hold k ids other than a query's own.
-    promising = min(len(ids), k + 1 + np.count_nonzero(ids[1:] == ids[:-1]))
-    best: dict[int, dict[int, float]] = {}
-
-    def rerank(query_id: int, query: np.ndarray, rows: np.ndarray) -> float:
-        """Score ``rows`` exactly, keep the query's k best, and return the score to beat."""
-        rows = rows[ids[rows] != query_id] if exclude_own_id else rows
-        before = best.get(query_id, {})
-        found = np.append(ids[rows], np.array([*before], np.int64))
-        scores = np.append((units[rows] * query).sum(axis=1), [*before.values()])
-        nearest = best[query_id] = {}
-        for row in np.lexsort((found, -scores)):
-            nearest.setdefault(int(found[row]), float(scores[row]))
-            if len(nearest) == k:
-                return scores[row] - _ROUNDING
-        return -np.inf
-
-    step = max(_ESTIMATES_AT_ONCE // len(ids), 1)
-    for start in range(0, len(queries), step):
-        some = slice(start, start + step)
-        estimated = codes.estimate(queries[some], rotation)
-        for query_id, query, estimate, error in zip(query_ids[some], queries[some], *estimated):
-            bar = rerank(query_id, query, np.argpartition(-estimate, promising - 1)[:promising])
-            rerank(query_id, query, np.flatnonzero(estimate + errors * error >= bar))
-    for query_id, nearest in best.items():
-        yield from ((query_id, vec_id, score) for vec_id, score in nearest.items())
+def _by_dimension(blocks: pa.Table) -> dict[int, list[np.ndarray]]:
+    """The ids and the unit vectors of each length."""
+    parts = defaultdict(list)
+    for block in filter(len, blocks.to_batches(max_chunksize=1)):
+        units = _units(_matrix(block, "vectors"))
+        parts[units.shape[1]].append((_values(block, "ids"), units))
+    return {dimension: concatenate(own) for dimension, own in parts.items()}
+
+
+def _cosines(units: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Row by row, since a matrix product may round equal rows differently."""
+    return (units * query).sum(axis=1)
 
 
 def _values(block: pa.RecordBatch, name: str) -> np.ndarray:

@@ -3,10 +3,11 @@
 import numpy as np
 from pytest import approx
 
+from shelfcast.llm import neighbours
 from shelfcast.llm.bit_codes import BitCodes, random_rotation
 from shelfcast.llm.neighbours import index_vectors, nearest_neighbours
 from shelfcast.llm.queries import nearest_embeddings
-from tests.llm.corpora import sample_rows, table, with_clashing_columns
+from tests.llm.corpora import plan_of, sample_rows, table, with_clashing_columns
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -52,6 +53,38 @@ def test_recall_across_many_blocks_of_clustered_vectors(spark):
     assert_finds_the_nearest(found.collect(), vectors, range(250))
 
 
+def test_query_batches_move_no_vector_and_rerank_only_survivors(spark, monkeypatch):
+    vectors = np.random.default_rng(3).normal(size=(4000, 16))
+    rows = table(spark, list(enumerate(vectors.tolist())), VECTORS)
+    reranked, plans = spark.sparkContext.accumulator(0), []
+    cosines, scan = neighbours._cosines, neighbours._scan
+
+    def counted(survivors, query):
+        reranked.add(len(survivors))
+        return cosines(survivors, query)
+
+    def recorded(*arguments):
+        plans.append(plan_of(found := scan(*arguments)))
+        return found
+
+    monkeypatch.setattr(neighbours, "_cosines", counted)
+    monkeypatch.setattr(neighbours, "_scan", recorded)
+    index = index_vectors(rows, block_values=1600)
+    found = nearest_neighbours(index, rows.where("vec_id < 300"), batch_values=1600)
+
+    assert_finds_the_nearest(found.collect(), vectors, range(300))
+    # A bound per block would rerank at least five vectors in each of the 40 blocks.
+    assert 5 <= reranked.value / 300 < 3 * 40
+    assert ["vectors" in plan for plan in plans] == [False, True] * 3
+    assert not any("Exchange" in plan.partition("MapInArrow")[2] for plan in plans)
+
+
+def test_of_many_copies_the_smallest_ids_are_nearest(spark):
+    rows = table(spark, [(n, [1.0, 0.3 if n % 3 == 0 else -n]) for n in range(900)], VECTORS)
+    found = nearest_neighbours(index_vectors(rows, block_values=200), rows.where("vec_id = 6"))
+    assert [row.vec_id for row in found.orderBy("rank").collect()] == [0, 3, 9, 12, 15]
+
+
 def test_ties_repeats_and_unusable_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 0.0]), (5, [1e300, 0.0]), (3, [2.0, 0.0]), (4, [0.0, -1.0])] * 2
