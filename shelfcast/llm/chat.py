@@ -4,14 +4,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.words import text_or_empty
+from shelfcast.operators.joins import join_null_safe, most_salts
 from shelfcast.operators.ordering import with_position
 from shelfcast.schema import require_positive
-from shelfcast.session import work_table
+from shelfcast.session import shuffle_partitions, work_table
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
 # The ChatML markers around a message.
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
+# A conversation with more participants is rendered by several tasks.
+PARTICIPANTS_PER_TASK = 8
 _ASSISTANT = "assistant"
 _MARKER = r"<\|(im_start|im_end)\|>"
 _TURN_ORDER = ("unnumbered", "turn", "speaker", "content")
@@ -30,10 +33,11 @@ def rotate_perspectives(
     loss_mask, n_loss_chars``. The mask lists the ``start`` and ``end`` (code points from 0, end
     exclusive) of what the participant says, each closing marker included.
 
-    Every conversation is rendered whole, as part 0, by one task. Where that is too long for one
-    example, ``turns_per_part`` continues it in further parts, each rendered for all participants
-    of the conversation. A later part starts with all earlier system turns and the ``context_turns``
-    turns before it, which count neither for the mask nor for ``n_turns``.
+    Every conversation is rendered whole, as part 0, and its participants are shared between tasks
+    if they are many. Where a whole conversation is too long for one example, ``turns_per_part``
+    continues it in further parts, each rendered for all participants of the conversation. A later
+    part starts with all earlier system turns and the ``context_turns`` turns before it, which count
+    neither for the mask nor for ``n_turns``.
 
     Null turn numbers come last, ties go by speaker and text, and a repeated row is rendered each
     time. Null text is empty, a null speaker is ``unknown``, and null ids form one conversation.
@@ -51,17 +55,17 @@ def rotate_perspectives(
         whole = tidy.withColumns({"part": F.lit(0).cast("bigint"), "is_context": F.lit(False)})
         # Texts cross the shuffle once; they are multiplied by participant only afterwards.
         participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
-        views = _dialogues(whole).withColumn("participant", F.explode_outer(participants))
+        dialogues = _dialogues(whole).withColumn("participants", participants)
     else:
         require_positive(turns_per_part=turns_per_part, context_turns=context_turns)
-        spoken = tidy.where(F.col("speaker") != SYSTEM).select("conv_id", "speaker")
-        speakers = spoken.distinct().toDF("speaks_in", "participant")
-        dialogues = _dialogues(_with_parts(tidy, turns_per_part, context_turns))
-        views = dialogues.join(speakers, F.col("conv_id").eqNullSafe(F.col("speaks_in")), "left")
+        spoken = F.collect_set(F.nullif("speaker", F.lit(SYSTEM)))
+        speakers = tidy.groupBy("conv_id").agg(F.sort_array(spoken).alias("participants"))
+        parts = _dialogues(_with_parts(tidy, turns_per_part, context_turns))
+        dialogues = join_null_safe(parts, speakers, ["conv_id"], "inner")
     new_turns = F.filter("turns", lambda turn: ~turn["is_context"])
     own_turns = F.filter(new_turns, lambda turn: turn["speaker"] == F.col("participant"))
     n_loss_chars = F.aggregate("loss_mask", F.lit(0), lambda n, s: n + s["end"] - s["start"])
-    return views.withColumn("loss_mask", own_turns["span"]).select(
+    return _views(dialogues).withColumn("loss_mask", own_turns["span"]).select(
         "conv_id",
         "part",
         "participant",
@@ -72,6 +76,21 @@ def rotate_perspectives(
     )
 
 
+def _views(dialogues: DataFrame) -> DataFrame:
+    """Each dialogue once per ``participant``. Only crowded ones are shuffled again, by lane."""
+    spark, size = dialogues.sparkSession, F.size("participants")
+    lanes = F.least(F.ceil(size / PARTICIPANTS_PER_TASK), F.lit(most_salts(spark)))
+    of_lane = F.filter("participants", lambda _, place: place % lanes == F.col("lane"))
+    shared = (
+        dialogues.where(size > PARTICIPANTS_PER_TASK)
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        .withColumn("participants", of_lane)
+        .repartition(shuffle_partitions(spark), "conv_id", "part", "lane")
+    )
+    dealt = dialogues.where(size <= PARTICIPANTS_PER_TASK).union(shared.drop("lane"))
+    return dealt.withColumn("participant", F.explode_outer("participants"))
+
+
 def _dialogues(turns: DataFrame) -> DataFrame:
     """The ordered ``turns`` of each part, each with its ``span`` in its own speaker's rendering."""
     in_part = Window.partitionBy("conv_id", "part").orderBy(*_TURN_ORDER)
