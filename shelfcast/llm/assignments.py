@@ -7,6 +7,7 @@ around it cannot open a string.
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 _NAME = r"[A-Za-z_][\w.-]*+"
 _TEXT_TYPE = r"(?:&?str|[Ss]tring\??|bytes|Final|[A-Z]\w*+\[\w++\])"
@@ -31,8 +32,9 @@ _HEAD = re.compile(rf"(?<![\w.-])(?:{'|'.join(_HEAD_FORMS)})[ \t]*+", re.ASCII)
 _ENCLOSED = re.compile(
     rf"<(?P<name>{_NAME})>(?P<element>[^<>\n]++)</(?P=name)>|://[^\s:/@]*+:(?P<url>[^\s/@]++)@"
 )
+# A string ends at its first closing quote. If a colon follows, it is a key rather than a value.
 _QUOTED = re.compile(
-    r"\(?\s*+(?:[bfruBFRU]{1,2}|[@$])?(?:"
+    r"\(?\s*+(?:[bfruBFRU]{1,2}|[@$])?(?>"
     r'"""((?s:.*?))"""'
     r"|'''((?s:.*?))'''"
     r'|"((?:[^"\\\n]|\\.)*+)"'
@@ -41,6 +43,19 @@ _QUOTED = re.compile(
 )
 _BARE = re.compile(r"""(?:\$\{[\w.-]++\}|[^\s,;()\[\]{}<>"'`?&]|[?&](?![\w.-]++=))++""")
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\.\.?[ ]|\|\||\?\?|or[ ]|\\\n)\s*+|[ \t]++(?=["'])""")
+# Inside parentheses, a value goes on over line ends.
+_LOOSE_JOINER = re.compile(rf"""{_JOINER.pattern}|\s*+\+\s*+|\s++(?=[bfru]?["'])""")
+# A YAML block: "|" or ">", and then the lines that are indented at least as far as the first.
+_BLOCK = re.compile(r"[|>][+-]?[ \t]*+\r?\n([ \t]++)(\S[^\r\n]*+(?:\r?\n\1[^\r\n]++)*+)")
+# A block inside so many others is read as plain text, which keeps the work linear.
+_DEEPEST_BLOCK = 4
+# A statement that assigns to several names at once.
+_UNPACKING = re.compile(
+    r"(?m)(?:^|;)[ \t]*+(?:(?:var|let|const|local)[ ]++)?[(\[]?"
+    rf"((?:{_NAME}[ ]*+,[ ]*+)++)({_NAME})[)\]]?[ ]*+:?=[ ]*+[(\[]?"
+)
+_PLAIN_WORD = re.compile(r"\s*+([\w.-]++)(?=[ \t]*+(?:[,;)\]\r\n]|\Z))")
+_COMMA = re.compile(r"\s*+,")
 _VARIABLE = re.compile(rf"[$#]?\{{({_NAME})\}}|\$([A-Za-z_]\w*+)|%\(({_NAME})\)s")
 _SUM_OF_NAMES = re.compile(rf"{_NAME}(?:\+{_NAME})*+")
 _OWNER = re.compile(r"^(?:self|this|cls)\.")
@@ -67,7 +82,9 @@ class Assignment:
 
 def find_assignments(text: str) -> list[Assignment]:
     """All assignments in the order of the text, those inside strings and comments included."""
-    found = list(_headed(text, 0, len(text)))
+    unpacked = list(_unpacked(text))
+    taken = {one.position for one in unpacked}
+    found = [one for one in _headed(text, 0, len(text)) if one.position not in taken] + unpacked
     for match in _ENCLOSED.finditer(text):
         terms = _interpolated(text, *match.span(match.lastgroup), quoted=True)
         found.append(Assignment(match.start(), match["name"] or "password", list(terms)))
@@ -77,9 +94,21 @@ def find_assignments(text: str) -> list[Assignment]:
 def _headed(text: str, position: int, stop: int) -> Iterator[Assignment]:
     # A bare run that ends in a call, an index or a colon is no value, wherever it is entered.
     # Remembering its end keeps every head inside it from reading it again.
-    rejected_until = position
+    rejected_until, block_ends = position, []
     while head := _HEAD.search(text, position, stop):
         name, position = _OWNER.sub("", head[head.lastindex]), head.end()
+        if text.startswith("[", position, stop):
+            for value in _elements(text, position + 1, stop):
+                yield Assignment(head.start(), name, _element_terms(value))
+                yield from _headed(text, *value.span(value.lastindex))
+                position = value.end()
+            continue
+        block_ends = [end for end in block_ends if end > position]
+        if len(block_ends) < _DEEPEST_BLOCK and (block := _BLOCK.match(text, position, stop)):
+            block_ends.append(block.end())
+            yield Assignment(head.start(), name, _element_terms(block))
+            continue
+        joiners = _LOOSE_JOINER if text.startswith("(", position, stop) else _JOINER
         appends = head[0].rstrip().endswith("+=")
         terms = [Term(position, position, False, (name,))] if appends else []
         next_term = position
@@ -100,12 +129,37 @@ def _headed(text: str, position: int, stop: int) -> Iterator[Assignment]:
             # A bare word may be the head of the next assignment, as in "Note: token = ...".
             heads_next = value.re is _BARE and _SUM_OF_NAMES.fullmatch(value[0].rstrip("="))
             position = value.start() if heads_next else value.end()
-            if not (joiner := _JOINER.match(text, value.end(), stop)):
+            if not (joiner := joiners.match(text, value.end(), stop)):
                 break
             next_term = joiner.end()
         yield Assignment(head.start(), name, terms)
 
 
+def _unpacked(text: str) -> Iterator[Assignment]:
+    """Each name with its own value, all at the last name's position, if their numbers agree."""
+    for head in _UNPACKING.finditer(text):
+        names = [_OWNER.sub("", name.strip()) for name in (head[1] + head[2]).split(",")]
+        values = list(islice(_elements(text, head.end(), len(text)), len(names) + 1))
+        if len(values) == len(names):
+            for name, value in zip(names, values):
+                yield Assignment(head.start(2), name, _element_terms(value))
+
+
+def _elements(text: str, position: int, stop: int) -> Iterator[re.Match]:
+    """The strings and plain words of a list with commas between them."""
+    while value := _QUOTED.match(text, position, stop) or _PLAIN_WORD.match(text, position, stop):
+        yield value
+        if not (comma := _COMMA.match(text, value.end(), stop)):
+            return
+        position = comma.end()
+
+
+def _element_terms(value: re.Match) -> list[Term]:
+    if value.re is _PLAIN_WORD:
+        return [Term(*value.span(1), False, (_OWNER.sub("", value[1]),))]
+    return list(_interpolated(value.string, *value.span(value.lastindex), quoted=True))
+
+
 def _interpolated(text: str, start: int, end: int, quoted: bool) -> Iterator[Term]:
     for variable in _VARIABLE.finditer(text, start, end):
         if variable.start() > start:

@@ -40,7 +40,7 @@ _NAME_WEIGHTS = (
         0.0,
     ),
     (r"password|passwd|passphrase|secret\b|\b(pwd|pass)\b", 1.0),
-    (r"(api|access|private|secret|signing|encryption|license|master|account) ?key\b", 1.0),
+    (r"(api|access|private|secret|signing|encryption|license|master|account) ?keys?\b", 1.0),
     (r"token\b|\b(credentials?|bearer|auth|authorization)\b", 0.8),
     (r"\b(key|salt|signature|cookie)\b", 0.55),
 )
@@ -57,7 +57,7 @@ _QUOTED_WORDS = 0.6
 _SHORTEST_RANDOM, _SURE_BITS = 12, 10
 # After each letter, how surprising each of a to z is in bits, up to 9. Counted over the words in
 # the names and prose of Python's standard library.
-_SURPRISE = {
+SURPRISE = {
     "a": "95449769596343959343668769",
     "b": "37573999449279479447399959",
     "c": "39693993594479299573599989",
@@ -88,7 +88,7 @@ _SURPRISE = {
 # Bits of evidence that letters are random: for each pair of letters, and for each pair of cases.
 _PAIR_BITS = {
     (first, second): int(bits) - log2(len(row))
-    for first, row in _SURPRISE.items()
+    for first, row in SURPRISE.items()
     for second, bits in zip(ascii_lowercase, row)
 }
 _CASE_BITS = {(False, False): -0.8, (False, True): 1.7, (True, False): -0.6, (True, True): 0.8}

@@ -4,12 +4,17 @@ import hashlib
 import random
 import re
 import string
+import sysconfig
 import time
+from collections import Counter
+from itertools import pairwise
+from math import log2
+from pathlib import Path
 
 import pytest
 
 from shelfcast.llm.queries import secret_findings
-from shelfcast.llm.secret_scan import LITERAL, find_secrets, scan
+from shelfcast.llm.secret_scan import LITERAL, SURPRISE, find_secrets, scan
 from tests.llm.corpora import ODD_TEXTS, documents, sample_rows, with_clashing_columns
 
 VALUE = "Zq8!rT2x9Lm"
@@ -48,6 +53,14 @@ def literals(text: str) -> list[tuple[str, str]]:
         ("postgres://al:%s@db.test/shop", "password"),
         ("Don't tell. Note: password = '%s' isn't safe", "password"),
         ('private_key = """%s"""', "private_key"),
+        ("db:\n  password: |\n    %s\n  port: 5432", "password"),
+        ("config: |\r\n  token: >-\r\n    %s\r\n  user: al", "token"),
+        ('user, password = "administrator-1", "%s"', "password"),
+        ("const [pwd, retries] = ['%s', 3];", "pwd"),
+        ('connect(host, password="%s", user="administrator-1")', "password"),
+        ('passwords = ["%s"]', "passwords"),
+        ('{"api_keys": [\n  "none",\n  "%s"\n]}', "api_keys"),
+        ('args = ["--fast", "--password=%s"]', "password"),
     ],
 )
 def test_a_literal_is_found_in_any_syntax(template, name):
@@ -62,6 +75,8 @@ def test_a_literal_is_found_in_any_syntax(template, name):
         ("a='Zq8!'; b='rT2x9'; password=a+b", ["Zq8!", "rT2x9"]),
         ("password = 'Zq8!'\npassword += 'rT2x9'", ["Zq8!", "rT2x9"]),
         ('A=Zq8rT\npassword="${A}2x9$A"', ["Zq8rT", "2x9"]),
+        ('password = (\n    "Zq8!"\n    "rT2"\n    + "x9"\n)\n"doc 123"', ["Zq8!", "rT2", "x9"]),
+        (f"a, b = 'harmless 1234', '{VALUE}'\npassword = [b]", [VALUE]),
         (f"password=${{later}}\nlater={VALUE}", [VALUE]),
         (f"a = 'harmless 1234'\na = '{VALUE}'\npassword = a\na = 'other 5678'", [VALUE]),
     ],
@@ -113,6 +128,19 @@ def test_nearly_all_keys_of_twenty_letters_are_found(alphabet):
     assert sum(bool(literals(f"AUTH={key}")) for key in keys) >= 950
 
 
+def test_the_surprise_of_letter_pairs_is_that_of_the_standard_library():
+    modules = sorted(Path(sysconfig.get_path("stdlib")).glob("*.py"))
+    source = " ".join(module.read_text("utf-8") for module in modules)
+    words = re.findall("[a-z]{3,}", source.lower())
+    pairs, misses = Counter(pair for word in words for pair in pairwise(word)), []
+    for first, row in SURPRISE.items():
+        counts = [pairs[first, second] + 0.5 for second in string.ascii_lowercase]
+        counted = [min(round(log2(sum(counts) / n)), 9) for n in counts]
+        misses += [abs(bits - int(digit)) for bits, digit in zip(counted, row)]
+    # The counts vary with the version and with the modules that are read.
+    assert sum(misses) / len(misses) < 0.5
+
+
 def test_shapes_are_matched_exactly():
     text = "é API_KEY='abcdef0123456789' token=short AKIA0123456789ABCD AKIA0123456789ABC"
     text += " ſecret=ABCDEFGHIJKLM 0123456789abcde"
@@ -125,7 +153,8 @@ def test_shapes_are_matched_exactly():
 
 @pytest.mark.parametrize(
     "unit",
-    ["a=", "a:", "a.", "-", "a='", 'a="b="+', "a=a+a\n", "a = b + ", "<a>", "://a:", "a= ", "${"],
+    ["a=", "a:", "a.", "-", "a='", 'a="b="+', "a=a+a\n", "a = b + ", "<a>", "://a:", "a= ", "${"]
+    + ['a=""": ', "a=''': ", "a=[", 'a=[",",', "a, ", "a,b=c,\n", ";a,", "a=(\n", " a: |\n"],
 )
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
