@@ -32,9 +32,11 @@ LEANINGS = (0.0, -6.0, -2.0, 2.0, 6.0)
 PRIOR_UPDATES = 300
 # The square of the constant feature whose weight is the intercept.
 INTERCEPT_SCALE = 8.0
+# There are as many lanes as give each so many examples, but no fewer than this.
+LANE_EXAMPLES, MIN_LANES = 4096, 8
 
 _HALVINGS = 24
-_VALUES_PER_ROW = 1 << 17
+_VALUES_PER_ROW = 1 << 16
 
 Examples = Iterator[tuple[int, np.ndarray]]
 
@@ -63,7 +65,6 @@ def train_toxicity(
     grams: CharGrams = DEFAULT_GRAMS,
     max_examples: int = MAX_EXAMPLES,
     epochs: int = 4,
-    lanes: int = 8,
     rate: float = 0.1,
 ) -> ToxicityModel:
     """Learn from the whole texts of up to ``max_examples`` labelled documents, chosen by hash.
@@ -73,21 +74,22 @@ def train_toxicity(
     every text gets about the share of toxic examples. Epoch n learns at ``rate / n``. Texts take
     their lane and their order from hashes, so the model does not depend on the cluster.
     """
-    require_positive(max_examples=max_examples, epochs=epochs, lanes=lanes)
-    examples, context = _examples(docs, labels, max_examples, lanes), docs.sparkSession.sparkContext
+    require_positive(max_examples=max_examples, epochs=epochs)
+    with dropping_shuffle_files(docs.sparkSession):
+        examples, context = _examples(docs, labels, max_examples), docs.sparkSession.sparkContext
     sizes = np.array(examples.agg(*(F.count_if(F.col("label") == one) for one in (0, 1))).first())
     if not sizes.all():
         nothing = np.zeros(grams.buckets, np.float32)
         return ToxicityModel(grams, nothing, nothing, log((sizes[1] + 0.5) / (sizes[0] + 1)))
 
-    counts = _sum_of_lanes(examples, grams, partial(_count_texts, grams.buckets))
+    counts = _over_lanes(examples, grams, partial(_count_texts, grams.buckets), sum)
     ratios = log_count_ratios(counts.reshape(2, -1), sizes)
     squares = context.broadcast(ratios * ratios)
     parameters = np.zeros(grams.buckets + 1, np.float32)
     for epoch in range(1, epochs + 1):
         start, rates = context.broadcast(parameters), rate / epoch * sizes.mean() / sizes
         descend = partial(_descend, start, squares, rates.tolist())
-        parameters = parameters + _sum_of_lanes(examples, grams, descend) / lanes
+        parameters = parameters + _over_lanes(examples, grams, descend, _mean_change)
         start.destroy()
     squares.destroy()
     return ToxicityModel(grams, ratios, parameters[:-1], float(parameters[-1]))
@@ -133,7 +135,7 @@ def log_count_ratios(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return ratios.astype(np.float32)[np.searchsorted(kinds, packed)]
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, lanes: int) -> DataFrame:
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The distinct ``label, text`` of the chosen documents, stored with a partition per lane."""
     by_document = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     chosen = by_document.agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("label"))
@@ -146,16 +148,20 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, lanes: int)
     # Copies are found by digest, so that no lane receives a text's every copy.
     firsts = texts.join(F.broadcast(chosen), "doc_id").groupBy("label", digest)
     needed = firsts.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "label").distinct()
+    lanes = max(min(n_labelled, max_examples) // LANE_EXAMPLES, MIN_LANES)
     lane = F.pmod(F.crc32("text"), lanes).cast("int").alias("lane")
     dealt = texts.join(F.broadcast(needed), "doc_id").select(lane, "label", "text")
     distinct = dealt.repartitionById(lanes, "lane").distinct()
     return checkpoint(distinct.sortWithinPartitions(digest, "label").drop("lane"))
 
 
-def _sum_of_lanes(
-    examples: DataFrame, grams: CharGrams, work: Callable[[Examples], np.ndarray]
+def _over_lanes(
+    examples: DataFrame,
+    grams: CharGrams,
+    work: Callable[[Examples], np.ndarray],
+    combine: Callable[[list[np.ndarray]], np.ndarray],
 ) -> np.ndarray:
-    """Stream each lane's labels and buckets through ``work``, and add up the vectors it returns."""
+    """Stream each lane's labels and buckets through ``work``, and combine the vectors."""
 
     def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vector = work(
@@ -167,16 +173,16 @@ def _sum_of_lanes(
             stretch = vector[start : start + _VALUES_PER_ROW].tobytes()
             yield pa.record_batch({"start": [start], "stretch": [stretch]})
 
-    def add_up(rows: pa.Table) -> pa.Table:
+    def combine_stretch(rows: pa.Table) -> pa.Table:
         # In a fixed order, so that every run rounds alike.
-        total = sum(np.frombuffer(one, np.float32) for one in sorted(rows["stretch"].to_pylist()))
-        return pa.table({"start": rows["start"][:1], "stretch": [total.tobytes()]})
+        stretches = [np.frombuffer(one, np.float32) for one in sorted(rows["stretch"].to_pylist())]
+        return pa.table({"start": rows["start"][:1], "stretch": [combine(stretches).tobytes()]})
 
     use_small_batches(examples.sparkSession)
     with dropping_shuffle_files(examples.sparkSession):
         parts = examples.mapInArrow(run_lane, "start bigint, stretch binary")
-        summed = parts.groupBy("start").applyInArrow(add_up, parts.schema).toArrow()
-    return np.frombuffer(b"".join(summed.sort_by("start")["stretch"].to_pylist()), np.float32)
+        combined = parts.groupBy("start").applyInArrow(combine_stretch, parts.schema).toArrow()
+    return np.frombuffer(b"".join(combined.sort_by("start")["stretch"].to_pylist()), np.float32)
 
 
 def _count_texts(n_buckets: int, examples: Examples) -> np.ndarray:
@@ -190,14 +196,22 @@ def _descend(
     start: Broadcast, squares: Broadcast, rates: list[float], examples: Examples
 ) -> np.ndarray:
     """How one pass of stochastic gradient descent changes the weights and, last, the intercept."""
-    parameters = start.value.copy()
+    # Side by side, a bucket's weight and squared ratio take one fetch from memory.
+    table, intercept = np.column_stack([start.value[:-1], squares.value]), float(start.value[-1])
+    learned = table[:, 0]
     for label, buckets in examples:
-        sign, weights, scales = 2 * label - 1, parameters.take(buckets), squares.value.take(buckets)
-        margin = sign * float(weights.sum() + parameters[-1])
+        sign, (weights, scales) = 2 * label - 1, table.take(buckets, axis=0).T
+        margin = sign * (float(weights.sum()) + intercept)
         step = sign * _implicit_step(margin, float(scales.sum()) + INTERCEPT_SCALE, rates[label])
-        parameters[buckets] = weights + step * scales
-        parameters[-1] += step * INTERCEPT_SCALE
-    return parameters - start.value
+        learned[buckets] = weights + step * scales
+        intercept += step * INTERCEPT_SCALE
+    return np.append(learned, np.float32(intercept)) - start.value
+
+
+def _mean_change(changes: list[np.ndarray]) -> np.ndarray:
+    """The mean over the lanes that met a bucket, so that more lanes do not dilute a rare one."""
+    n_lanes = np.maximum(np.count_nonzero(changes, axis=0), MIN_LANES)
+    return sum(changes) / n_lanes.astype(np.float32)
 
 
 def _implicit_step(margin: float, squared_norm: float, rate: float) -> float:

@@ -169,7 +169,9 @@ def test_toxicity_ratios_and_scores_match_plain_loops(spark):
     assert [row.score for row in rows] == approx([score(row.text) for row in rows], abs=1e-4)
 
 
-def test_insults_that_were_seen_only_four_times_are_caught(spark):
+@pytest.mark.parametrize("lane_examples", [toxicity.LANE_EXAMPLES, 25])
+def test_insults_that_were_seen_only_four_times_are_caught(spark, monkeypatch, lane_examples):
+    monkeypatch.setattr(toxicity, "LANE_EXAMPLES", lane_examples)
     text = rarely_insulting(random.Random(4), 50)
     texts = [text(n // 2 if n % 2 else None) for n in range(600)]
     docs, labels = documents(spark, texts), table(spark, [(n, n % 2) for n in range(400)], LABELS)
