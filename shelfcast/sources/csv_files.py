@@ -7,10 +7,12 @@ unclosed quote spoils no record but its own.
 """
 
 import csv
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -22,7 +24,6 @@ from shelfcast.session import run_together, work_table
 from shelfcast.sources.csv_lines import (
     BYTE_ORDER_MARK,
     file_layouts,
-    line_separators,
     records_in_order,
     whole_records,
 )
@@ -142,7 +143,7 @@ def read_fields(
         require_columns(header, required, source=first)
         schema = text_schema(header)
         if layout.multiline:
-            records = (records_in_order if in_order else _records)(spark, files, len(header))
+            records = _records(spark, layout, len(header), in_order)
             fields = F.from_csv("value", schema.toDDL(), DIALECT)
             scans.append(records.select(fields.alias("fields")).select("fields.*"))
         else:
@@ -169,9 +170,17 @@ def _read_input(
     return stack(*scans)
 
 
-def _records(spark: SparkSession, files: list[str], width: int) -> DataFrame:
-    alike = line_separators(spark, files).collect()
-    return stack(*(whole_records(spark, _paths(one.files), width, one.separator) for one in alike))
+def _records(spark: SparkSession, layout: Row, width: int, in_order: bool) -> DataFrame:
+    """The records of multi-line files. A long one is first opened, to see how to split it."""
+    if in_order:
+        return records_in_order(spark, _paths(layout.files), width)
+    storage, alike = Files(spark, unquote(layout.files[0])), defaultdict(list)
+    with ThreadPoolExecutor() as pool:
+        found = pool.map(storage.line_separator, map(unquote, layout.long_files))
+    separators = dict(zip(layout.long_files, found))
+    for uri, path in zip(layout.files, _paths(layout.files)):
+        alike[separators.get(uri, "\n")].append(path)
+    return stack(*(whole_records(spark, paths, width, end) for end, paths in alike.items()))
 
 
 def _paths(uris: Iterable[str]) -> list[str]:

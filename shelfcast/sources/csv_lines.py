@@ -21,13 +21,15 @@ _FIELD = rf'(?:"{_INSIDE_QUOTES}"[ \t]*+|(?!")[^,\r\n]*+)'
 _OPENS = rf'^(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
 _CLOSES = rf'^{_INSIDE_QUOTES}"[ \t]*+(?:,{_FIELD})*+[\r\n]*+\z'
 _FILE, _BLOCK = "_metadata.file_path", "_metadata.file_block_start"
+_ONE_PIECE_BYTES = 16 << 20
 
 
 def file_layouts(text: DataFrame, required: Sequence[str]) -> DataFrame:
     """Group the ``files`` of a text scan by ``header`` line and whether they may be ``multiline``.
 
-    One pass on the executors finds both. The header is the first line that is not blank, or null
-    if that lacks a required name. Blank files are left out.
+    One pass on the executors finds both. The header is the first line that is not blank, or null if
+    that lacks a required name. Blank files are left out, and ``long_files`` are those that should
+    not be read in one piece.
     """
     line, is_header = F.col("value"), F.lit(True)
     for name in required:
@@ -39,6 +41,7 @@ def file_layouts(text: DataFrame, required: Sequence[str]) -> DataFrame:
         .groupBy("file", "block", F.when(is_header, line).alias("header"))
         .agg(
             F.min("serial").alias("serial"),
+            F.sum(F.octet_length(line)).alias("bytes"),
             F.bool_or(line.contains('"') & line.rlike(_OPENS)).alias("opens"),
             F.bool_or(line.contains('"') & line.rlike(_CLOSES)).alias("closes"),
         )
@@ -46,25 +49,18 @@ def file_layouts(text: DataFrame, required: Sequence[str]) -> DataFrame:
     files = candidates.groupBy("file").agg(
         F.min_by("header", F.struct("block", "serial")).alias("header"),
         (F.bool_or("opens") & F.bool_or("closes")).alias("multiline"),
+        ((F.max("block") > 0) | (F.sum("bytes") > _ONE_PIECE_BYTES)).alias("is_long"),
     )
     names = F.sort_array(F.collect_list("file")).alias("files")
-    return files.groupBy("header", "multiline").agg(names)
-
-
-def line_separators(spark: SparkSession, files: list[str]) -> DataFrame:
-    """Group ``files`` by the ``separator``, CR or LF, at which they are best cut into splits."""
-    # Cut at commas, a file comes in short pieces whichever way its lines end.
-    pieces = spark.read.text(files, lineSep=",").select(F.col(_FILE).alias("file"), "value")
-    cr, lf = (F.col("value").contains(separator) for separator in "\r\n")
-    separator = F.when(F.count_if(cr) > F.count_if(lf), "\r").otherwise("\n")
-    by_file = pieces.where(cr | lf).groupBy("file").agg(separator.alias("separator"))
-    return by_file.groupBy("separator").agg(F.collect_list("file").alias("files"))
+    long_ones = F.collect_list(F.when(F.col("is_long"), F.col("file"))).alias("long_files")
+    return files.groupBy("header", "multiline").agg(names, long_ones)
 
 
 def whole_records(spark: SparkSession, files: list[str], width: int, separator: str) -> DataFrame:
     """Each record after its file's header as one ``value``. Looks for multi-line ones at once.
 
-    Only the lines of those records are shuffled; all others stay in their splits.
+    Only the lines of those records are shuffled; all others stay in their splits. Files are split
+    at ``separator``, CR or LF, but their lines may end in any way.
     """
     lines = _lines(spark, files, separator)
     members = _multiline_spans(_quoted_lines(lines), width).select(
@@ -114,23 +110,25 @@ def _quoted_lines(lines: DataFrame) -> DataFrame:
     afresh. No record reaches across a fresh start, so each split settles all between its first and
     its last one. Only the few lines outside them meet in a lane of the whole file.
     """
-    line, inside = F.col("value"), F.concat(F.lit('"'), "value")
-    opened, stays, closes = F.col("opened"), F.col("stays"), F.col("closes")
-    comma, split = F.lit(rf"\G{_FIELD},"), Window.partitionBy("file", "block")
-    facts = lines.where(line.contains('"')).select(
-        "file",
-        "block",
-        "line",
-        F.when(line.rlike(_OPENS), F.regexp_count(line, comma)).alias("opened"),
-        F.regexp_count(inside, comma).alias("adds"),
-        inside.rlike(_OPENS).alias("stays"),
-        line.rlike(_CLOSES).alias("closes"),
+    text, inside, comma = F.col("value"), F.concat(F.lit('"'), "value"), F.lit(rf"\G{_FIELD},")
+    line, opened, stays, closes = map(F.col, ("line", "opened", "stays", "closes"))
+    facts = {
+        "opened": F.when(text.rlike(_OPENS), F.regexp_count(text, comma)),
+        "stays": inside.rlike(_OPENS),
+        "closes": text.rlike(_CLOSES),
+    }
+    split, fresh = Window.partitionBy("file", "block"), F.when(~stays & ~closes, line)
+    may_be_open = F.lag(stays | opened.isNotNull(), default=True).over(split.orderBy(line))
+    settled = (line >= F.min(fresh).over(split)) & (line < F.max(fresh).over(split))
+    return (
+        lines.where(text.contains('"'))
+        .withColumns(facts)
+        .withColumn("adds", F.when(stays | closes, F.regexp_count(inside, comma)).otherwise(0))
+        .withColumn("reached", may_be_open)
+        .withColumns({name: F.col(name) & F.col("reached") for name in ("stays", "closes")})
+        .withColumn("lane", F.when(settled, F.col("block")))
+        .where(F.col("reached") | opened.isNotNull() | F.isnull("lane"))
     )
-    may_be_open = F.lag(stays | opened.isNotNull(), default=True).over(split.orderBy("line"))
-    fresh, number = F.when(~stays & ~closes, F.col("line")), F.col("line")
-    settled = (number >= F.min(fresh).over(split)) & (number < F.max(fresh).over(split))
-    facts = facts.withColumns({"stays": stays & may_be_open, "closes": closes & may_be_open})
-    return facts.withColumn("lane", F.when(settled, F.col("block")))
 
 
 def _multiline_spans(quoted: DataFrame, width: int) -> DataFrame:

@@ -6,6 +6,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_SAMPLE_BYTES = 1 << 15
+
 
 def literal_path(path: str) -> str:
     """A path in which Spark's readers see no glob pattern."""
@@ -40,16 +42,16 @@ class Files:
 
     def first_line(self, file: str) -> str | None:
         """The first line of a UTF-8 file that is not blank. Compressed files are unpacked."""
-        path = self._path(file)
-        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings)
-        codec = codecs.getCodec(path)
-        stream = self._system.open(path)
-        if codec is not None:
-            stream = codec.createInputStream(stream)
         io = self._jvm.java.io
-        with closing(io.BufferedReader(io.InputStreamReader(stream, "UTF-8"))) as reader:
+        with closing(io.BufferedReader(io.InputStreamReader(self._open(file), "UTF-8"))) as reader:
             return next((line for line in iter(reader.readLine, None) if line.strip()), None)
 
+    def line_separator(self, file: str) -> str:
+        """CR if most lines at the start of a file end in that alone, and otherwise LF."""
+        with closing(self._open(file)) as stream:
+            start = stream.readNBytes(_SAMPLE_BYTES)
+        return "\r" if start.count(b"\r") > start.count(b"\n") + start.count(b"\r\n") else "\n"
+
     def create(self, file: str, line: str) -> None:
         """Create a one-line file that appears whole or not at all, and replaces nothing."""
         folder, _, name = file.rpartition("/")
@@ -58,3 +60,9 @@ class Files:
             stream.write(bytearray(line + "\n", "utf-8"))
         if self._system.exists(target) or not self._system.rename(pending, target):
             raise FileExistsError(f"another writer has already created {file}")
+
+    def _open(self, file: str):
+        path = self._path(file)
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings)
+        codec, stream = codecs.getCodec(path), self._system.open(path)
+        return stream if codec is None else codec.createInputStream(stream)

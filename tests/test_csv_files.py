@@ -9,11 +9,12 @@ from datetime import date, datetime
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast import load_sales
 from shelfcast.operators.coercion import normalize_types
 from shelfcast.schema import SALES_COLUMNS
-from shelfcast.sources import csv_files
+from shelfcast.sources import csv_files, csv_lines
 from shelfcast.sources.csv_files import (
     HOLIDAY_TYPES,
     STORE_TYPES,
@@ -21,7 +22,7 @@ from shelfcast.sources.csv_files import (
     read_sales_csv,
     read_stores_csv,
 )
-from shelfcast.sources.csv_lines import line_separators, records_in_order, whole_records
+from shelfcast.sources.csv_lines import records_in_order, whole_records
 from shelfcast.sources.files import Files
 from tests.builders import NAN, column, settings, table, tuples
 from tests.comparison import assert_same_table
@@ -130,8 +131,15 @@ def test_any_text_comes_back_from_files_with_any_line_ending(spark, write, tmp_p
 
     assert tuples(sales.where("sales = 5"), ["note", "label", "family"]) == sorted(expected)
     assert sales.count() == len(expected) and sales.rdd.getNumPartitions() > 20
-    by_separator = dict(line_separators(spark, [str(tmp_path / "in")]).collect())
-    assert [uri.rpartition("/")[2] for uri in by_separator["\r"]] == ["cr.csv"]
+
+
+@pytest.mark.parametrize("name", ["lf", "crlf", "cr"])
+def test_a_long_multiline_file_is_shared_between_tasks_whatever_its_line_ending(spark, write, name):
+    text = thousand_rows({20: '1,0,"two\nlines"'}).replace("\n", *ENDINGS[name])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        sales = read_sales_csv(spark, write("sales.csv", text))
+    shares = column(sales.groupBy(F.spark_partition_id()).count(), "count", "count")
+    assert sum(shares) == 1000 and shares[-1] < 150
 
 
 @pytest.mark.parametrize("name", ENDINGS)
@@ -151,6 +159,15 @@ def test_quoted_line_breaks_are_exact_in_all_three_inputs(spark, write, name):
     assert tuples(holidays, ["holiday_seq", "holiday_name"]) == list(enumerate(breaks, 1))
 
 
+@pytest.mark.parametrize("note", ["two\nlines", "\nbelow"])
+def test_each_split_settles_its_own_records_even_if_all_span_lines(spark, write, note):
+    path = write("sales.csv", thousand_rows(dict.fromkeys(range(1000), f'1,0,"{note}"')))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8000"}):
+        lines = csv_lines._lines(spark, [path], "\n")
+    by_lane = dict(csv_lines._quoted_lines(lines).groupBy("lane").count().collect())
+    assert sum(by_lane.values()) == 2000 and by_lane.pop(None) <= 4 * len(by_lane) < 30
+
+
 def test_only_the_lines_of_multiline_records_leave_their_split(spark, write):
     sales = read_sales_csv(spark, write("sales.csv", thousand_rows({20: '1,0,"two\nlines"'})))
     plan = sales._jdf.queryExecution().executedPlan().toString()
