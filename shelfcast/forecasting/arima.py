@@ -13,6 +13,7 @@ MAX_ORDER = (5, 5, 2, 2)
 ROUNDING = 1e-12
 # Keeps every fitted polynomial strictly stable.
 _MAX_INVERSE_ROOT = 0.999
+_DAYS_AT_ONCE = 1 << 12
 
 
 def arima_model(sales: np.ndarray, d: int, seasonal_d: int, terms: Sequence[Sequence]) -> dict:
@@ -47,9 +48,9 @@ def fitted_arima(model: Mapping, sales: np.ndarray) -> np.ndarray:
     """Each observed day as predicted from those before it; NaN where there are too few of them."""
     ar, ma, constant = _equation(model)
     days = np.flatnonzero(~np.isnan(sales))
-    _, shocks, _ = _recover_shocks(np.convolve(sales[days], ar, "valid") - constant, ma, False)
+    surprises = _innovations(np.convolve(sales[days], ar, "valid") - constant, ma)
     fitted, predicted = np.full(len(sales), np.nan), days[len(ar) - 1 :]
-    fitted[predicted] = sales[predicted] - shocks
+    fitted[predicted] = sales[predicted] - np.hstack(list(surprises))
     return fitted
 
 
@@ -107,10 +108,8 @@ def _recover_shocks(
     them. With ``keep_constant=None`` the AIC decides.
     """
     n, lags = len(filtered), len(ma) - 1
-    impulse, raw_shocks = _deconvolve(np.vstack([np.eye(1, n), filtered]), ma)
-    early = [np.convolve(impulse, ma[lags - shock :])[:n] for shock in range(lags)]
-    design = np.vstack([np.eye(lags, lags + 1), np.column_stack([*early, impulse.cumsum()])])
-    target = np.append(np.zeros(lags), raw_shocks)
+    effects = np.vstack([np.eye(lags, lags + 2), _unwound(filtered, ma)])
+    design, target = effects[:, :-1], effects[:, -1]
 
     def regress(columns: np.ndarray) -> tuple[float, np.ndarray, float]:
         solution = np.linalg.solve(columns.T @ columns, columns.T @ target)
@@ -123,6 +122,23 @@ def _recover_shocks(
     return with_constant if keep_constant else without
 
 
+def _innovations(filtered: np.ndarray, ma: np.ndarray) -> Iterator[np.ndarray]:
+    """Each value less its prediction, for which only earlier days estimate the early shocks."""
+    effects, so_far = np.delete(_unwound(filtered, ma), -2, axis=1), np.eye(len(ma))
+    for days in np.array_split(effects, len(effects) // _DAYS_AT_ONCE + 1):
+        sums = np.vstack([so_far[None], days[:, :, None] * days[:, None, :]]).cumsum(axis=0)
+        early, so_far = np.linalg.solve(sums[:-1, :-1, :-1], sums[:-1, :-1, -1:]), sums[-1]
+        yield days[:, -1] - (days[:, :-1] * early[:, :, 0]).sum(axis=1)
+
+
+def _unwound(filtered: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """Columns: what each early shock and a constant take from the shocks, and those without any."""
+    n, lags = len(filtered), len(ma) - 1
+    impulse, raw_shocks = _deconvolve(np.vstack([np.eye(1, n), filtered]), ma)
+    early = [np.convolve(impulse, ma[lags - shock :])[:n] for shock in range(lags)]
+    return np.column_stack([*early, impulse.cumsum(), raw_shocks])
+
+
 def _deconvolve(signals: np.ndarray, ma: np.ndarray) -> np.ndarray:
     """Undo the filter ``ma`` on each row. Fading the rows keeps the FFT from wrapping around."""
     if len(ma) == 1:

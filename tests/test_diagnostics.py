@@ -80,13 +80,14 @@ def test_a_model_that_cannot_be_evaluated_stops_no_other(forecast, monkeypatch):
     assert tuples(counts, counts.columns) == [(ARIMA, 330, 0), (ADDITIVE, 330, 330)]
 
 
-def test_an_arima_value_is_the_forecast_from_the_days_before():
+def test_an_arima_value_is_the_forecast_from_the_days_before(monkeypatch):
+    monkeypatch.setattr(arima, "_DAYS_AT_ONCE", 25)
     sales = simulate({1: 1.0, 7: 1.0, 8: -1.0}, {1: -0.4, 7: -0.6, 8: 0.24}, 400, 2)[0]
-    terms = [[-0.2], [-0.4], [], [-0.6]]
+    terms = [[-0.2], [-0.4], [], [-0.99]]
     fitted = arima.fitted_arima(arima.arima_model(sales, 1, 1, terms), sales)
 
     assert np.isnan(fitted[:9]).all() and np.isfinite(fitted[9:]).all()
-    for known in (300, 399):
+    for known in (30, 61, 399):
         (ahead,) = arima.predict_arima(arima.arima_model(sales[:known], 1, 1, terms), 1, 1)
         assert fitted[known] == approx(ahead["forecast"][0])
 
