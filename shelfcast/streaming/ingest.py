@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.functions.calendar import month_label
 from shelfcast.operators.coercion import normalize_types
 from shelfcast.operators.joins import join_holidays, join_stores
 from shelfcast.operators.quality import has_problem
@@ -16,7 +15,7 @@ from shelfcast.streaming.tables import Log
 
 ANALYTIC = "analytic"
 
-_MESSAGES = Log(ANALYTIC, partition=month_label)
+_MESSAGES = Log(ANALYTIC)
 APPENDED_TABLES = (_MESSAGES,)
 
 

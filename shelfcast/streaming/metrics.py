@@ -26,8 +26,10 @@ SERIES_METRICS = "series_metrics"
 _MONTH_KEY = (*SERIES, "month")
 _DAYS = tuple(f"day_{day}" for day in range(1, 32))
 
-_DAILY_SALES = Totals("series_days", _MONTH_KEY, partition=lambda: month_label("month"))
-_MONTHS = Latest("series_months", _MONTH_KEY, partition=series_bucket)
+_DAILY_SALES = Totals(
+    "series_days", _MONTH_KEY, partition=lambda: month_label("month"), read_back=True
+)
+_MONTHS = Latest("series_months", _MONTH_KEY, partition=series_bucket, read_back=True)
 _METRICS = Latest(SERIES_METRICS, SERIES, partition=series_bucket)
 APPENDED_TABLES = (_DAILY_SALES, _MONTHS, _METRICS)
 

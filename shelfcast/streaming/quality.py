@@ -20,9 +20,11 @@ FINDINGS = "findings"
 DATE_GAPS = "date_gaps"
 
 _SPAN = {"first_date": F.min, "last_date": F.max}
-_BOOKINGS = Totals("bookings_per_week", (*SERIES, "week"), partition=lambda: month_label("week"))
-_COVERAGE = Totals("coverage", SERIES, _SPAN, partition=series_bucket)
-_FINDINGS = Log(FINDINGS, partition=month_label)
+_BOOKINGS = Totals(
+    "bookings_per_week", (*SERIES, "week"), partition=lambda: month_label("week"), read_back=True
+)
+_COVERAGE = Totals("coverage", SERIES, _SPAN, partition=series_bucket, read_back=True)
+_FINDINGS = Log(FINDINGS)
 _GAPS = Latest(DATE_GAPS, SERIES, "missing_days > 0", partition=series_bucket)
 APPENDED_TABLES = (_BOOKINGS, _COVERAGE, _FINDINGS, _GAPS)
 

@@ -10,7 +10,7 @@ from shelfcast.operators.joins import salt_of
 from shelfcast.schema import SERIES
 from shelfcast.sources.results import Addition, Draft, Version
 
-# A stream compacts a partition once it lies in so many folders.
+# A stream compacts a partition that it reads back once that lies in so many folders.
 CROWDED = 16
 # Tables that are looked up by series have so many partitions. It must not change for a folder.
 SERIES_BUCKETS = 16
@@ -23,10 +23,15 @@ def series_bucket() -> Column:
 
 @dataclass(frozen=True)
 class Log:
-    """A table of all appended rows. ``partition`` gives the label under which a row is stored."""
+    """A table of all appended rows. ``partition`` gives the label under which a row is stored.
+
+    A table that micro-batches ``read_back`` is compacted as they go, which costs less than their
+    reading. Any other waits for ``outputs.compact_outputs``, so a batch writes only what it brings.
+    """
 
     name: str
     partition: Callable[[], Column | None] = field(default=lambda: None, kw_only=True)
+    read_back: bool = field(default=False, kw_only=True)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         """What the appended ``rows`` amount to."""
@@ -35,7 +40,8 @@ class Log:
     def add(self, draft: Draft, rows: DataFrame) -> Addition:
         """Append the rows of one micro-batch."""
         added = draft.append(self.name, rows, self.partition())
-        self.compact(draft, CROWDED)
+        if self.read_back:
+            self.compact(draft, CROWDED)
         return added
 
     def read(self, stored: Version, partitions: Collection[str] | None = None) -> DataFrame:

@@ -31,8 +31,8 @@ _DAYS = Totals(DAILY_TOTALS, (*SERIES, "date"), partition=month_label)
 _WEEKS = Totals(WEEKLY_TOTALS, ("date", *SERIES), partition=month_label)
 _MONTHS = Totals(MONTHLY_TOTALS, ("date", *SERIES), partition=month_label)
 _UNDATED = Log(UNDATED_ROWS)
-_CATEGORY_DAYS = Totals("category_days", ("family", "date"))
-_STORE_SALES = Totals("store_sales", ("store_nbr",))
+_CATEGORY_DAYS = Totals("category_days", ("family", "date"), read_back=True)
+_STORE_SALES = Totals("store_sales", ("store_nbr",), read_back=True)
 APPENDED_TABLES = (_DAYS, _WEEKS, _MONTHS, _UNDATED, _CATEGORY_DAYS, _STORE_SALES)
 
 

@@ -22,7 +22,7 @@ FORECAST_ERRORS = "forecast_errors"
 _DAY = (*SERIES, "date")
 _MODEL = (*SERIES, "method")
 
-_ACTUALS = Totals("actuals", _DAY, partition=series_bucket)
+_ACTUALS = Totals("actuals", _DAY, partition=series_bucket, read_back=True)
 _ERRORS = Latest(FORECAST_ERRORS, _MODEL, partition=series_bucket)
 APPENDED_TABLES = (_ACTUALS, _ERRORS)
 

@@ -39,7 +39,7 @@ def test_tables_change_together_or_not_at_all(results, amounts):
 
 def test_a_month_is_rewritten_only_once_it_has_many_folders(results, amounts, monkeypatch):
     monkeypatch.setattr(tables, "CROWDED", 3)
-    totals = tables.Totals("t", ["date"], partition=month_label)
+    totals = tables.Totals("t", ["date"], partition=month_label, read_back=True)
 
     def merge(by_day):
         with results.update() as draft:
@@ -65,9 +65,9 @@ def test_a_month_is_rewritten_only_once_it_has_many_folders(results, amounts, mo
 @pytest.mark.parametrize(
     ("appended", "expected"),
     [
-        (tables.Log("t"), [0, 0, 1, 1, 2, 2, 3, 3]),
-        (tables.Totals("t", ["date"]), [0, 1, 2, 3, 6]),
-        (tables.Latest("t", ["date"], "n > 0"), [1, 2, 3]),
+        (tables.Log("t", read_back=True), [0, 0, 1, 1, 2, 2, 3, 3]),
+        (tables.Totals("t", ["date"], read_back=True), [0, 1, 2, 3, 6]),
+        (tables.Latest("t", ["date"], "n > 0", read_back=True), [1, 2, 3]),
     ],
     ids=["log", "totals", "latest"],
 )
