@@ -5,7 +5,6 @@ that spell the same bytes. All texts of a batch are merged in lockstep, by one v
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +27,8 @@ OUTPUTS = {
     "links": "array<bigint>",
     "groups": "string",
 }
-# A longer text enters the merge as several stretches, lest it keep the whole vector waiting.
-STRETCH_WORDS = 128
+# A text of more A tokens enters the merge as several stretches, lest it keep all others waiting.
+STRETCH_TOKENS = 256
 
 _SLICE_BYTES = 2 << 20
 _ID_BITS = 32
@@ -110,15 +109,18 @@ def with_link_support(aligned: DataFrame) -> DataFrame:
 
 
 def merge_in_lockstep(
-    a_ends: np.ndarray, b_ends: np.ndarray, a_bounds: np.ndarray, b_bounds: np.ndarray
+    a_ends: np.ndarray, b_ends: np.ndarray, text_bounds: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The indices of all A and B tokens that end together, in order.
 
-    ``a_ends`` and ``b_ends`` are the byte offsets at which the tokens end. The bounds part both
-    into the same consecutive stretches. In each step, every unfinished stretch compares its two
-    current tokens, emits a link if they end together, and moves past whichever ends first.
+    ``a_ends`` and ``b_ends`` are the byte offsets at which the tokens of consecutive texts end, and
+    ``text_bounds`` the A tokens at which those texts meet. In each step, every unfinished stretch
+    compares its two current tokens, emits a link and a cut if they end together, and moves past
+    whichever ends first. Finished stretches leave the state.
     """
-    state = np.stack([a_bounds[:-1], b_bounds[:-1], a_bounds[1:]]).astype(np.intp)
+    bounds = np.union1d(text_bounds, np.arange(0, len(a_ends), STRETCH_TOKENS))
+    first_bytes = np.where(bounds[:-1] > 0, a_ends[bounds[:-1] - 1], 0)
+    state = np.stack([bounds[:-1], np.searchsorted(b_ends, first_bytes, "right"), bounds[1:]])
     partner = np.full(len(a_ends), -1, np.int32)
     while (state := state.compress(state[0] < state[2], axis=1)).size:
         a, b, _ = state
@@ -134,8 +136,7 @@ class _Side:
     """One tokenizer's tokens of a batch."""
 
     def __init__(self, words: pa.ListArray, text_bounds: np.ndarray, spellings: pa.BinaryArray):
-        self.ids, self.word_bounds = words.values.to_numpy(), words.offsets.to_numpy()
-        self.text_bounds = self.word_bounds[text_bounds]
+        self.ids, self.text_bounds = words.values.to_numpy(), words.offsets.to_numpy()[text_bounds]
         self.ends = np.cumsum(pc.binary_length(spellings).take(words.values), dtype=np.int32)
 
 
@@ -146,14 +147,9 @@ class _AlignedBatch:
         words = pair.encoder.encode(texts)
         a = _Side(words.a, words.text_bounds, pair.a_bytes)
         b = _Side(words.b, words.text_bounds, pair.b_bytes)
-        starts = np.union1d(words.text_bounds, np.arange(0, len(words.a), STRETCH_WORDS))
-        linked = merge_in_lockstep(a.ends, b.ends, a.word_bounds[starts], b.word_bounds[starts])
-        self._a, self._b, (self._a_last, self._b_last) = a, b, linked
-        self._written_ids = written_ids
-
-    @cached_property
-    def _group_bounds(self) -> np.ndarray:
-        return np.searchsorted(self._a_last, self._a.text_bounds)
+        self._a_last, self._b_last = merge_in_lockstep(a.ends, b.ends, a.text_bounds)
+        self._group_bounds = np.searchsorted(self._a_last, a.text_bounds)
+        self._a, self._b, self._written_ids = a, b, written_ids
 
     def output(self, name: str) -> pa.Array | np.ndarray:
         a, b = self._a, self._b

@@ -86,7 +86,7 @@ def test_odd_and_random_texts_align_as_by_loops(spark, pair, monkeypatch, crampe
     if cramped:
         monkeypatch.setattr(tokenizer_pair, "REMEMBERED_WORD_BYTES", 300)
         monkeypatch.setattr(token_alignment, "_SLICE_BYTES", 500)
-        monkeypatch.setattr(token_alignment, "STRETCH_WORDS", 3)
+        monkeypatch.setattr(token_alignment, "STRETCH_TOKENS", 3)
     rng = random.Random(13)
     pieces = [" ", " ", "  ", "\n", "\r\n", "\t", "\xa0", "\x85", "\u2003", "\u3000", "\u180e"]
     pieces += ["\x1c", "the", "ing", "'s", "'", "12", ";", "à", "ß", "漢字", "😀", "\0"]
@@ -115,7 +115,7 @@ def test_the_query_digests_every_sample_document(spark, sample_dir):
 
 def test_stretches_of_any_length_finish_on_their_own():
     a_ends, b_ends = np.array([1, 3, 4, 6, 9]), np.array([2, 3, 4, 5, 7, 8, 9])
-    linked = merge_in_lockstep(a_ends, b_ends, np.array([0, 2, 2, 5]), np.array([0, 2, 2, 7]))
+    linked = merge_in_lockstep(a_ends, b_ends, np.array([0, 2, 2, 5]))
     assert [side.tolist() for side in linked] == [[1, 2, 4], [1, 2, 6]]
 
 
