@@ -67,7 +67,8 @@ def with_stored_position(rows: DataFrame, name: str) -> DataFrame:
     except AnalysisException:
         stored = work_table(rows.select(packed_row()), "ordered")
         located = stored.select("row", "_metadata.file_path", "_metadata.row_index")
-    file, size = F.col("file_path"), F.col("count")
-    files = with_running_totals(located.groupBy(file).count(), [file], through=size)
+    file, size = F.col("file_path"), F.col("size")
+    sizes = located.groupBy(file).agg((F.max("row_index") + 1).alias("size"))
+    files = with_running_totals(sizes, [file], through=size)
     position = F.col("through") - size + F.col("row_index") + 1
     return unpack_rows(join_lookup(located, files, ["file_path"]), **{name: position})
