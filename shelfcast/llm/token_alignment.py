@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import spread, text_function, utf8_bytes
-from shelfcast.llm.tokenizer_pair import TokenizerPair
+from shelfcast.llm.tokenizer_pair import PairEncoder, TokenizerPair
 from shelfcast.session import work_table
 
 OUTPUTS = {
@@ -54,13 +54,18 @@ def align_tokens(
     if not outputs or not set(outputs) <= OUTPUTS.keys():
         raise ValueError(f"outputs must be among {', '.join(OUTPUTS)}, not {outputs!r}")
     names = [name for name in OUTPUTS if name in outputs]
-    shared = docs.sparkSession.sparkContext.broadcast(pair)
+    # A broadcast names classes instead of carrying them, so it may hold only plain values.
+    shared = docs.sparkSession.sparkContext.broadcast({"pair": vars(pair)})
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
-        written_ids = _written_ids(max(len(shared.value.a_bytes), len(shared.value.b_bytes)))
+        # A worker keeps the broadcast from task to task, and with it the words that it has met.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = PairEncoder(TokenizerPair(**shared.value["pair"]))
+        encoder = shared.value["encoder"]
+        written_ids = _written_ids(max(map(len, encoder.spellings)))
 
         def align(texts: pa.Array) -> pa.Array:
-            batch = _AlignedBatch(texts, shared.value, written_ids)
+            batch = _AlignedBatch(texts, encoder, written_ids)
             return pa.StructArray.from_arrays([batch.output(name) for name in names], names)
 
         return align
@@ -143,10 +148,10 @@ class _Side:
 class _AlignedBatch:
     """Both sides of a batch of texts, merged, and the outputs that follow from them."""
 
-    def __init__(self, texts: pa.Array, pair: TokenizerPair, written_ids: pa.Array):
-        words = pair.encoder.encode(texts)
-        a = _Side(words.a, words.text_bounds, pair.a_bytes)
-        b = _Side(words.b, words.text_bounds, pair.b_bytes)
+    def __init__(self, texts: pa.Array, encoder: PairEncoder, written_ids: pa.Array):
+        words, (a_bytes, b_bytes) = encoder.encode(texts), encoder.spellings
+        a = _Side(words.a, words.text_bounds, a_bytes)
+        b = _Side(words.b, words.text_bounds, b_bytes)
         self._a_last, self._b_last = merge_in_lockstep(a.ends, b.ends, a.text_bounds)
         self._group_bounds = np.searchsorted(self._a_last, a.text_bounds)
         self._a, self._b, self._written_ids = a, b, written_ids

@@ -8,7 +8,6 @@ import json
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -50,11 +49,6 @@ class TokenizerPair:
     a_bytes: pa.BinaryArray
     b_bytes: pa.BinaryArray
 
-    @cached_property
-    def encoder(self) -> "PairEncoder":
-        """Built on first use. A broadcast pair keeps it, and its words, from task to task."""
-        return PairEncoder(self)
-
 
 def load_tokenizer_pair(
     byte_path: str | None = None, piece_path: str | None = None
@@ -82,7 +76,7 @@ class PairEncoder:
     """Encodes texts with both tokenizers, remembering a bounded number of words."""
 
     def __init__(self, pair: TokenizerPair):
-        self._spellings = pair.a_bytes, pair.b_bytes
+        self.spellings = pair.a_bytes, pair.b_bytes
         self._a = Tokenizer.from_str(pair.a_json)
         self._a.no_truncation()
         self._a.no_padding()
@@ -135,7 +129,7 @@ class PairEncoder:
         a_bounds = np.searchsorted(np.cumsum(self._a_sizes[a_ids]), utf8_bytes(words)[1], "right")
         a = pa.ListArray.from_arrays(a_bounds.astype(np.int32), a_ids.astype(np.int32))
         b = pa.array(self._b.encode(listed, num_threads=1), a.type)
-        spelled = (_spelled(*side) for side in zip((a, b), self._spellings))
+        spelled = (_spelled(*side) for side in zip((a, b), self.spellings))
         exact = pc.and_(*(pc.equal(one, words.cast(pa.binary())) for one in spelled))
         return pa.record_batch({"word": words, "a": a, "b": b, "exact": exact})
 

@@ -1,6 +1,9 @@
 """Settings that the corpus tests share."""
 
+import pickle
+
 import pytest
+from pyspark import SparkContext
 
 from shelfcast.llm import packets
 
@@ -11,3 +14,18 @@ def several_buckets():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(packets, "MIN_BUCKET_RECORDS", 1)
         yield
+
+
+@pytest.fixture(scope="package", autouse=True)
+def plain_broadcasts():
+    """Refuse a broadcast that an executor without this package could not load."""
+    broadcast = SparkContext.broadcast
+
+    def checked(context, value):
+        names_the_package = b"shelfcast" in pickle.dumps(value)
+        assert not names_the_package
+        return broadcast(context, value)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(SparkContext, "broadcast", checked)
+        yield
