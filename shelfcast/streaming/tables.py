@@ -72,6 +72,12 @@ class Totals(Log):
     def add(self, draft: Draft, rows: DataFrame) -> Addition:
         return super().add(draft, self.combine(rows))
 
+    def read(self, stored: Version, partitions: Collection[str] | None = None) -> DataFrame:
+        # A key is combined within each folder, so one folder per partition needs no shuffle.
+        if len(stored.paths(self.name)) == len(stored.partitions(self.name)):
+            return stored.read(self.name, partitions)
+        return super().read(stored, partitions)
+
 
 @dataclass(frozen=True)
 class Latest(Log):
