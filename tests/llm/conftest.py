@@ -22,7 +22,8 @@ def plain_broadcasts():
     broadcast = SparkContext.broadcast
 
     def checked(context, value):
-        names_the_package = b"shelfcast" in pickle.dumps(value)
+        # Spark itself broadcasts large task code as bytes, which carry their classes with them.
+        names_the_package = not isinstance(value, bytes) and b"shelfcast" in pickle.dumps(value)
         assert not names_the_package
         return broadcast(context, value)
 

@@ -10,6 +10,7 @@ from math import exp, log
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
