@@ -74,9 +74,10 @@ class Totals(Log):
 
     def read(self, stored: Version, partitions: Collection[str] | None = None) -> DataFrame:
         # A key is combined within each folder, so one folder per partition needs no shuffle.
-        if len(stored.paths(self.name)) == len(stored.partitions(self.name)):
-            return stored.read(self.name, partitions)
-        return super().read(stored, partitions)
+        rows = stored.read(self.name, partitions)
+        labels = stored.partitions(self.name) if partitions is None else partitions
+        scattered = any(len(stored.paths(self.name, [label])) > 1 for label in labels)
+        return self.combine(rows) if scattered else rows
 
 
 @dataclass(frozen=True)
