@@ -20,7 +20,7 @@ from shelfcast.forecasting.arima import MAX_ORDER, ORDER_PARTS, ROUNDING
 from shelfcast.forecasting.histories import MIN_HISTORY_DAYS, spread_series
 from shelfcast.forecasting.stationarity import with_differencing
 from shelfcast.functions.measures import is_finite
-from shelfcast.operators.joins import join_null_safe
+from shelfcast.operators.joins import stack
 from shelfcast.schema import SERIES
 from shelfcast.session import checkpoint
 
@@ -58,9 +58,10 @@ def with_chosen_orders(histories: DataFrame, wanted: Column) -> DataFrame:
         if not n_open:
             break
         searches = checkpoint(run_round(searches.where(is_open), n_open))
-    # The planner cannot size these arrays, and must not take them for small enough to broadcast.
-    outcomes = reduce(DataFrame.union, closed).hint("merge")
-    searched = join_null_safe(opened.drop("search"), outcomes, SERIES, "left")
+    # Adaptive execution would pack the result of a join into few tasks, and the slow fits with it.
+    halves = spread_series(stack(opened.drop("search"), reduce(DataFrame.union, closed)))
+    filled = (F.first(name, True).alias(name) for name in halves.columns if name not in SERIES)
+    searched = halves.groupBy(*SERIES).agg(*filled)
     return searched.select(*histories.columns, _choice(), _candidates())
 
 

@@ -9,6 +9,7 @@ from pytest import approx
 
 from shelfcast.forecasting import fitting, order_search, whittle
 from shelfcast.forecasting.arima import MAX_ORDER, ORDER_PARTS
+from shelfcast.forecasting.histories import spread_series
 from shelfcast.forecasting.stationarity import with_differencing
 from shelfcast.session import checkpoint
 from tests.simulation import WEEK, fit_all, histories, noise, simulate
@@ -96,6 +97,16 @@ def test_a_round_shuffles_once_and_only_the_open_searches(spark, monkeypatch, fi
         assert "min_by" in plan
 
 
+def test_the_final_fits_stay_spread_over_all_tasks(spark):
+    given = histories(spark, [np.full(60, float(level)) for level in range(40)])
+    fitted = fitting.fit_models(given, fitting.METHODS, horizon=1)
+    places = [
+        set(rows.select("store_nbr", F.spark_partition_id()).collect())
+        for rows in (fitted, spread_series(given))
+    ]
+    assert places[0] == places[1]
+
+
 @pytest.mark.parametrize("order", [(0, 0, 0, 0), (1, 0, 0, 1), (2, 2, 1, 1), (5, 1, 2, 0)])
 def test_a_fit_ends_at_a_minimum_of_the_whittle_likelihood(order):
     sales = simulate({1: 0.7}, {7: 0.5}, 500, 1)[0]
