@@ -163,8 +163,9 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(
                 "--multiline",
                 action=argparse.BooleanOptionalAction,
-                help="whether fields of the sales CSV hold line breaks; saying so saves a pass,"
-                " but all files must then have the same header",
+                default=True,
+                help="whether fields of the sales CSV may hold line breaks; ruling that out saves a"
+                " pass, but all files must then have the same header",
             )
         return command
 

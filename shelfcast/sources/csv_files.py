@@ -56,7 +56,7 @@ def load_sales(
     holidays_path: str,
     *,
     holiday_match: str = "first",
-    multiline: bool | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read the three CSV inputs and combine them into the typed analytic table.
 
@@ -79,12 +79,12 @@ def require_paths(spark: SparkSession, **paths: str) -> None:
             raise FileNotFoundError(f"{name} input not found: {path}")
 
 
-def read_sales_csv(spark: SparkSession, path: str, *, multiline: bool | None = None) -> DataFrame:
+def read_sales_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
     """Read sales from a file, folder or glob. Extra columns are kept as text.
 
-    By default a first pass finds each file's header and whether any of its fields holds a line
-    break. Setting ``multiline`` skips that pass: all files must then have the same header, and are
-    read by Spark's own parser in that mode, which gives a quoted line ending as LF.
+    A first pass finds each file's header and whether any of its fields holds a line break.
+    ``multiline=False`` skips that pass: every line is then a record, and all files must have the
+    same header.
     """
     require_paths(spark, sales=path)
     return type_sales_fields(_read_input(spark, path, SALES_COLUMNS, multiline))
@@ -121,7 +121,7 @@ def read_fields(
     paths: Sequence[str],
     required: Sequence[str],
     *,
-    multiline: bool | None = None,
+    multiline: bool = True,
     in_order: bool = False,
 ) -> list[DataFrame]:
     """Read headed CSV files as untrimmed text, failing if a file lacks a required column.
@@ -129,8 +129,8 @@ def read_fields(
     Spark binds CSV columns by position, so each distinct header gets a scan of its own.
     ``in_order`` keeps the order of multi-line files too, and is meant for small ones.
     """
-    if multiline is not None:
-        alike = spark.read.csv([*paths], **DIALECT, multiLine=multiline, enforceSchema=False)
+    if not multiline:
+        alike = spark.read.csv([*paths], **DIALECT, enforceSchema=False)
         header = [name.strip(PADDING) for name in alike.columns]
         require_columns(header or required, required, source=paths[0])
         return [alike.toDF(*header)] if header else []
@@ -161,7 +161,7 @@ def _read_input(
     spark: SparkSession,
     path: str,
     required: Iterable[str],
-    multiline: bool | None = None,
+    multiline: bool = True,
     in_order: bool = False,
 ) -> DataFrame:
     scans = read_fields(spark, [path], [*required], multiline=multiline, in_order=in_order)

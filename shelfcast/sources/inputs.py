@@ -30,7 +30,7 @@ def read_inputs(
     stores_path: str,
     holidays_path: str,
     file_format: str,
-    multiline: bool | None = None,
+    multiline: bool = True,
 ) -> Inputs:
     """Read all three inputs, after checking that all of them exist."""
     require_paths(spark, sales=sales_path, stores=stores_path, holidays=holidays_path)
@@ -40,7 +40,7 @@ def read_inputs(
 
 
 def read_sales(
-    spark: SparkSession, path: str, file_format: str, multiline: bool | None = None
+    spark: SparkSession, path: str, file_format: str, multiline: bool = True
 ) -> DataFrame:
     """Read sales for a job that scans them several times: CSV is parsed once, into Parquet."""
     if _is_csv(file_format):

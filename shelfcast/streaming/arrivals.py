@@ -40,7 +40,7 @@ def watch_folder(
 
 
 def read_arrived_files(
-    arrived: DataFrame, extras: Sequence[str] = KEPT_EXTRAS, *, multiline: bool | None = None
+    arrived: DataFrame, extras: Sequence[str] = KEPT_EXTRAS, *, multiline: bool = True
 ) -> DataFrame:
     """The typed sales of one micro-batch of ``watch_folder``, read as by ``read_sales_csv``.
 

@@ -53,6 +53,14 @@ def test_options_replace_the_featured_segment(run, monkeypatch, options, segment
     assert calls == [segment]
 
 
+@pytest.mark.parametrize(("option", "allowed"), [("", True), ("--no-multiline", False)])
+def test_fields_may_hold_line_breaks_unless_that_is_ruled_out(run, monkeypatch, option, allowed):
+    calls = []
+    monkeypatch.setattr(cli, "run_workflow", lambda *_, **given: calls.append(given["multiline"]))
+    run(f"workflow {option}", "sales stores holidays")
+    assert calls == [allowed]
+
+
 @pytest.mark.parametrize(
     ("command", "inputs", "message"),
     [

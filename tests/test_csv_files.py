@@ -216,15 +216,22 @@ def test_headers_are_found_without_opening_files_one_by_one(spark, write, tmp_pa
     assert read_sales_csv(spark, str(tmp_path / "in")).count() == 5
 
 
-@pytest.mark.parametrize(("multiline", "family"), [(False, "TEA"), (True, "two\nlines")])
-def test_a_known_layout_needs_no_first_pass(spark, write, tmp_path, monkeypatch, multiline, family):
+def test_asking_for_multiline_keeps_text_exact_and_files_split(spark, write):
+    path = write("sales.csv", thousand_rows({10: '"12,0,', 20: '1,0,"a\nb"'}).replace("\n", "\r\n"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        sales = read_sales_csv(spark, path, multiline=True)
+        assert column(sales.dropna(subset="note"), "note", "row_id") == ["a\r\nb"]
+        assert sales.count() == 1000 and sales.rdd.getNumPartitions() > 5
+
+
+def test_a_known_layout_needs_no_first_pass(spark, write, tmp_path, monkeypatch):
     monkeypatch.delattr(csv_files, "file_layouts")
-    write("in/a.csv", f'{HEADER}2017-01-01,1,"{family}",5,0\n')
-    assert read_sales_csv(spark, str(tmp_path / "in"), multiline=multiline).first().family == family
+    write("in/a.csv", f'{HEADER}2017-01-01,1,"TEA",5,0\n')
+    assert read_sales_csv(spark, str(tmp_path / "in"), multiline=False).first().family == "TEA"
 
     write("in/b.csv", "date,store_nbr,family,onpromotion,sales\n2017-01-01,1,TEA,0,5\n")
     with pytest.raises(Exception, match="header does not conform"):
-        read_sales_csv(spark, str(tmp_path / "in"), multiline=multiline).collect()
+        read_sales_csv(spark, str(tmp_path / "in"), multiline=False).collect()
 
 
 def test_stores(spark, write):
