@@ -1,7 +1,7 @@
 """Forecast every series in parallel, with a seasonal ARIMA and an additive model.
 
 Spark builds the histories, tests and differences them, searches the ARIMA orders, and derives every
-table from the fits. MLlib has neither model, so NumPy fits one given model to one row at a time.
+table from the fits. MLlib has neither model, so NumPy fits one given model to each row.
 """
 
 import sys

@@ -80,13 +80,14 @@ def stable(terms: Sequence[float], limit: float = _MAX_INVERSE_ROOT) -> np.ndarr
 
     Mirroring a root leaves the likelihood as it is, so an estimate itself needs no constraint.
     """
-    polynomial = np.append(1.0, terms)
-    inverse_roots = np.roots(polynomial)
+    polynomial, companion = np.append(1.0, terms), np.eye(len(terms), k=-1)
+    companion[:1] = -polynomial[1:]
+    inverse_roots = np.linalg.eigvals(companion) if len(terms) > 1 else companion.ravel()
     size = np.abs(inverse_roots)
     if (size <= limit).all():
         return polynomial
     wanted = np.minimum(size / np.maximum(size, 1) ** 2, limit)
-    return np.poly(wanted * np.exp(1j * np.angle(inverse_roots))).real
+    return _product(*([1, -root] for root in wanted * np.exp(1j * np.angle(inverse_roots)))).real
 
 
 def _equation(model: Mapping) -> tuple[np.ndarray, np.ndarray, float]:

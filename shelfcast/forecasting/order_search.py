@@ -6,8 +6,10 @@ when none is left. A closed search drops out, so every round shuffles only the p
 series that are still improving. Each round is checkpointed: a lost executor costs that round alone.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from functools import lru_cache, reduce
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,9 @@ MOVES = [[1, 0, 0, 0], [0, 1, 0, 0], [1, 1, 0, 0], [0, 0, 1, 0], [0, 0, 0, 1], [
 # What a single fit may raise without stopping any other.
 NUMERICAL_TROUBLE = (ArithmeticError, MemoryError, ValueError)
 
+# Bounds the memory of the candidates that a task fits together, however long their series are.
+_DAYS_PER_STACK = 1 << 20
+
 _RESULT_TYPES = {
     "choice": "struct<d int, seasonal_d int, terms array<array<double>>, converged boolean>",
     "candidates": """array<struct<step int, p int, q int, seasonal_p int, seasonal_q int,
@@ -106,10 +111,10 @@ def _round() -> Callable[[DataFrame, int], DataFrame]:
     # Rounded, so that where the next fits end does not hang on the leader's last digits.
     start = F.transform("leader.terms", lambda part: F.transform(part, lambda c: F.round(c, 2)))
     step = F.coalesce(F.array_max("tried.step") + 1, F.lit(0))
-    fit = F.arrow_udf(_fit_orders, from_arrow_type(_FIT))("power", "n", order, start)
+    fit = F.arrow_udf(_fit_orders, from_arrow_type(_FIT))("power", "n", order, "start")
     # Only the first candidate of a series carries the search's state across the shuffle.
     carried = F.when(F.col("place") == 0, F.struct("n", "power", "leader", "tried"))
-    fitted = [*SERIES, order, step.alias("step"), fit.alias("fit"), carried.alias("state")]
+    fitted = [*SERIES, order, "step", fit.alias("fit"), carried.alias("state")]
 
     rank = F.when(aicc.isNotNull(), F.struct(aicc, order))
     outcome = _tried(F.col("step"), order, aicc, F.col("fit.converged"))
@@ -123,7 +128,9 @@ def _round() -> Callable[[DataFrame, int], DataFrame]:
     power_if_open = F.when(F.size("untried") > 0, F.col("state.power")).alias("power")
 
     def run(searches: DataFrame, n_open: int) -> DataFrame:
-        candidates = searches.select("*", F.posexplode("untried").alias("place", "order"))
+        # Series of one length share their frequencies, and are fitted fastest in one batch.
+        by_length = searches.sortWithinPartitions("n").withColumns({"start": start, "step": step})
+        candidates = by_length.select("*", F.posexplode("untried").alias("place", "order"))
         return (
             spread_series(candidates.select(*fitted), n_open)
             .groupBy(*SERIES)
@@ -178,15 +185,33 @@ def _periodograms(series: pa.Array) -> pa.Array:
 
 
 def _fit_orders(powers: pa.Array, sizes: pa.Array, orders: pa.Array, starts: pa.Array) -> pa.Array:
-    waves = lru_cache(maxsize=8)(whittle.lag_waves)
+    """Fit the rows in stacks. Alone, a fit spends most of its time on calling NumPy."""
+    sizes, orders, starts = (column.to_pylist() for column in (sizes, orders, starts))
+    powers, waves = powers.to_numpy(zero_copy_only=False), lru_cache(maxsize=256)(whittle.lag_waves)
 
-    def fit(power: pa.ListScalar, n: int, order: list[int], start: list[list]) -> tuple:
+    def fit(rows: list[int]) -> list[tuple]:
         try:
-            with np.errstate(all="ignore"):
-                found = whittle.fit_order(np.float64(power.values), n, waves(n), order, start)
+            given = [(powers[i], sizes[i], waves(sizes[i]), orders[i], starts[i]) for i in rows]
+            if len(given) == 1:
+                return [whittle.fit_order(*given[0])]
+            power, n, *rest = zip(*given)
+            return whittle.fit_order(power, np.array(n), *rest)
         except NUMERICAL_TROUBLE:
-            return None, False, None
-        return found if np.isfinite(found[0]) else (None, False, None)
-
-    given = (column.to_pylist() for column in (sizes, orders, starts))
-    return pa.array(list(map(fit, powers, *given)), _FIT)
+            # Halving the stack finds the candidate at fault, and spares the others.
+            half = len(rows) // 2
+            return fit(rows[:half]) + fit(rows[half:]) if half else [(np.nan, False, None)]
+
+    fits = [None] * len(sizes)
+    with np.errstate(all="ignore"):
+        for rows in _stacks(sizes, orders):
+            for row, found in zip(rows, fit(rows)):
+                fits[row] = found if math.isfinite(found[0]) else (None, False, None)
+    return pa.array(fits, _FIT)
+
+
+def _stacks(sizes: list[int], orders: list[list[int]]) -> Iterator[list[int]]:
+    """The rows to fit together: those with one number of terms, longest series first."""
+    shapes = sorted(zip(map(sum, orders), sizes, range(len(sizes))), reverse=True)
+    for _, alike in groupby(shapes, lambda shape: shape[0]):
+        for _, longest, first in alike:
+            yield [first, *(row for *_, row in islice(alike, _DAYS_PER_STACK // longest))]

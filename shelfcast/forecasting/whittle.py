@@ -1,15 +1,18 @@
-"""Estimate one given seasonal ARMA order from one periodogram, by the Whittle likelihood.
+"""Estimate a given seasonal ARMA order from a periodogram, by the Whittle likelihood.
 
 An order counts the AR, MA, seasonal AR and seasonal MA terms. Each of these four parts is a
 polynomial 1 + c1 B + c2 B^2 + ..., in which B steps back a day or a week.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 
 from shelfcast.forecasting.arima import MAX_ORDER, PERIOD, stable
 
+Fit = tuple[float, bool, list[np.ndarray]]
+
 # A fit has converged when a full Newton step promises to lower its AICc by less than this.
 TOLERANCE = 1e-7
 # It has not if it runs out of steps, or if no step helps however strongly it is damped.
@@ -26,6 +29,11 @@ _FAR_OUT = 2.0
 # one of them is a singularity, into which a fit sinks without ever converging.
 _POWER_FLOOR = 1e-4
 
+# The lags that a term can have, which are also the distances between the terms of one part.
+_LAGS = np.union1d(range(max(MAX_ORDER[:2]) + 1), PERIOD * np.arange(max(MAX_ORDER[2:]) + 1))
+# Sums over frequencies take only as many fits at once as stay in the processor's cache.
+_BINS_AT_ONCE = 1 << 13
+
 
 def periodogram(stationary: np.ndarray) -> np.ndarray:
     """The power of a standardized series at each of its frequencies but 0."""
@@ -36,75 +44,134 @@ def periodogram(stationary: np.ndarray) -> np.ndarray:
 
 def lag_waves(n: int) -> np.ndarray:
     """For each lag that a term can have, its cosine at the frequencies of ``n`` values."""
-    lags = np.arange(PERIOD * MAX_ORDER[-1] + 1)
-    waves = np.cos(2 * np.pi / n * np.outer(lags, np.arange(1, n // 2 + 1)))
+    waves = np.cos(2 * np.pi / n * np.outer(_LAGS, np.arange(1, n // 2 + 1)))
     waves[0] += _POWER_FLOOR
     return waves
 
 
 def fit_order(
-    power: np.ndarray, n: int, waves: np.ndarray, order: Sequence[int], start: Sequence[list]
-) -> tuple[float, bool, list[np.ndarray]]:
+    power: Sequence, n: int | np.ndarray, waves: Sequence, order: Sequence, start: Sequence
+) -> Fit | list[Fit]:
     """The order's AICc, whether it converged, and its four lists of terms, by damped Newton steps.
 
-    The lists of ``start`` are cut or padded with zeros to the order.
+    The lists of ``start`` are cut or padded with zeros to the order. Like NumPy's solvers, this
+    also takes a stack: an array of ``n`` and as many of each other argument, all orders with one
+    number of terms. Each fit has the digits that it has alone. Equal ``n`` are best side by side.
     """
-    part = np.repeat(np.arange(len(order)), order)
-    terms = np.array([c for own, size in zip(start, order) for c in (own + [0.0] * size)[:size]])
-    evaluate = _likelihood(power, waves, part)
-    deviance, derivatives = evaluate(terms)
-    axes, curvature, descent = derivatives()
-    damping = _FIRST_DAMPING
+    if np.ndim(n):
+        return _newton(power, n, waves, order, start)
+    return _newton([power], np.array([n]), [waves], [order], [start])[0]
+
+
+def _newton(
+    powers: Sequence, n: np.ndarray, waves: Sequence, orders: Sequence, starts: Sequence
+) -> list[Fit]:
+    """Step all fits of a stack together, each with its own damping and until it alone is done."""
+    ends = np.cumsum(orders, axis=1)
+    part = (np.arange(ends[0, -1])[:, None] >= ends[:, None]).sum(axis=2)
+    given = (pair for start, order in zip(starts, orders) for pair in zip(start, order))
+    terms = np.reshape([c for own, size in given for c in (own + [0.0] * size)[:size]], part.shape)
+    evaluate = _likelihood(powers, n, waves, part)
+    deviance, gradient, hessian = evaluate(np.arange(len(n)), terms)
+    axes, curvature, descent = _principal_axes(gradient, hessian)
+    damping = np.full(len(n), _FIRST_DAMPING)
     for _ in range(MAX_ITERATIONS):
-        converged = bool(descent @ (descent / curvature) * n / 2 < TOLERANCE)
-        if converged or damping > MAX_DAMPING:
+        converged = np.vecdot(descent, descent / curvature) * n / 2 < TOLERANCE
+        (going,) = np.nonzero(~converged & (damping <= MAX_DAMPING))
+        if not len(going):
             break
-        trial = terms + axes @ (descent / (curvature + damping))
-        for far in set(part[np.abs(trial) > _FAR_OUT]):
-            trial[part == far] = stable(trial[part == far], limit=1.0)[1:]
-        reached, derivatives = evaluate(trial)
-        if reached < deviance:
-            terms, deviance, damping = trial, reached, damping / 5
-            axes, curvature, descent = derivatives()
-        else:
-            damping = max(8 * damping, _DAMPING_AFTER_FAILURE)
-    parameters = len(terms) + 2
+        along = descent[going] / (curvature[going] + damping[going, None])
+        trial = terms[going] + (axes[going] @ along[:, :, None])[:, :, 0]
+        fits, places = np.nonzero(np.abs(trial) > _FAR_OUT)
+        for fit, far in set(zip(fits, part[going[fits], places])):
+            own = part[going[fit]] == far
+            trial[fit, own] = stable(trial[fit, own], limit=1.0)[1:]
+        reached, gradient, hessian = evaluate(going, trial)
+        better = reached < deviance[going]
+        moved, stuck = going[better], going[~better]
+        terms[moved], deviance[moved] = trial[better], reached[better]
+        turned = _principal_axes(gradient[better], hessian[better])
+        axes[moved], curvature[moved], descent[moved] = turned
+        damping[moved] /= 5
+        damping[stuck] = np.maximum(8 * damping[stuck], _DAMPING_AFTER_FAILURE)
+    parameters = part.shape[1] + 2
     aicc = n * (deviance + 2 * parameters / (n - 1 - parameters))
-    return float(aicc), converged, [terms[part == one] for one in range(len(order))]
-
-
-def _likelihood(power: np.ndarray, waves: np.ndarray, part: np.ndarray) -> Callable:
-    """A function of the terms that gives the deviance per value, and a way to its derivatives.
-
-    Those are its principal axes, and along each the size of its curvature and its descent.
-    """
-    rows, bins = np.arange(len(part)), len(power)
-    lag = (rows + 1 - np.searchsorted(part, part)) * np.where(part < 2, 1, PERIOD)
-    same_part, distance = part == part[:, None], np.abs(lag - lag[:, None])
-    in_part, at_lag = part == np.arange(len(MAX_ORDER))[:, None], np.eye(len(waves))
-    alone, paired = at_lag[lag], at_lag[distance] * same_part[:, :, None]
+    in_parts = (
+        [own[first:end] for first, end in pairwise([0, *own_ends])]
+        for own, own_ends in zip(terms, ends.tolist())
+    )
+    return list(zip(aicc.tolist(), converged.tolist(), in_parts))
+
+
+def _principal_axes(gradient: np.ndarray, hessian: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each fit's principal axes, and along each the size of its curvature and its descent."""
+    curvature, axes = np.linalg.eigh(hessian)
+    descent = (-gradient[:, None] @ axes)[:, 0]
+    descent = np.copysign(np.maximum(np.abs(descent), -_OFF_SADDLE * curvature), descent)
+    return axes, np.abs(curvature) + _LEAST_CURVATURE, descent
+
+
+def _likelihood(powers: Sequence, n: np.ndarray, waves: Sequence, part: np.ndarray) -> Callable:
+    """A function of some fits and their terms: the deviance per value, its gradient and Hessian."""
+    power = np.zeros((len(n), n.max() // 2))
+    for row, own in zip(power, powers):
+        row[: len(own)] = own
+    same_part = part[:, None] == part[:, :, None]
+    lag = np.tril(same_part).sum(axis=2) * np.where(part < 2, 1, PERIOD)
+    distance = np.searchsorted(_LAGS, np.abs(lag[:, None] - lag[:, :, None]))
+    in_part, at_lag = part[:, None] == np.arange(len(MAX_ORDER))[:, None], np.eye(len(_LAGS))
+    alone = at_lag[np.searchsorted(_LAGS, lag)]
+    paired = (at_lag[distance] * same_part[..., None]).reshape(*part.shape, alone[0].size)
     # AR polynomials multiply the spectrum to whiten it, and MA polynomials divide it.
     effect = np.where(part % 2, -2.0, 2.0)
-    across_parts, within_part = np.outer(effect, effect), effect * same_part
-
-    def evaluate(terms: np.ndarray) -> tuple[float, Callable]:
-        slope_by_lag = alone + terms @ paired
-        gains = (at_lag[0] + (in_part * terms) @ (alone + slope_by_lag)) @ waves
-        whitening = gains[0] * gains[2] / (gains[1] * gains[3])
-        total = power @ whitening
-
-        def derivatives() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            inverse, share = 1 / gains, power * whitening / total
-            slopes, excess = (slope_by_lag @ waves) * inverse[part], share - 1 / bins
-            pull = slopes @ share
-            across = (slopes * share) @ slopes.T - pull * pull[:, None]
-            within = ((inverse * excess) @ waves.T)[part, distance]
-            within -= 2 * ((slopes * excess) @ slopes.T)
-            curvature, axes = np.linalg.eigh(across_parts * across + within_part * within)
-            descent = -(effect * (slopes @ excess)) @ axes
-            descent = np.copysign(np.maximum(np.abs(descent), -_OFF_SADDLE * curvature), descent)
-            return axes, np.abs(curvature) + _LEAST_CURVATURE, descent
-
-        return np.log(2 * np.pi * np.e / bins * total) - np.log(whitening).sum() / bins, derivatives
+    across_parts, within_part = effect[:, None] * effect[:, :, None], effect[:, None] * same_part
+
+    def evaluate(fits: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
+        own, parts, bins = alone[fits], part[fits], n[fits] // 2
+        slope_by_lag = own + (terms[:, None] @ paired[fits]).reshape(own.shape)
+        gain_by_lag = at_lag[0] + (in_part[fits] * terms[:, None]) @ (own + slope_by_lag)
+
+        def sums(some: slice) -> tuple[np.ndarray, ...]:
+            spectra = power[fits[some], : bins[some.start]], waves[fits[some.start]]
+            return _frequency_sums(*spectra, gain_by_lag[some], slope_by_lag[some], parts[some])
+
+        of_blocks = zip(*map(sums, _blocks(n[fits])))
+        total, logs, pull, gradient, across, within, by_wave = map(np.concatenate, of_blocks)
+        bends = by_wave[np.arange(len(fits))[:, None, None], parts[:, None], distance[fits]]
+        across, within = across - pull * pull.mT, bends - 2 * within
+        return (
+            np.log(2 * np.pi * np.e / bins * total) - logs / bins,
+            effect[fits] * gradient[:, :, 0],
+            across_parts[fits] * across + within_part[fits] * within,
+        )
 
     return evaluate
+
+
+def _blocks(n: np.ndarray) -> Iterator[slice]:
+    """Short runs of fits that have the same frequencies."""
+    changes = np.flatnonzero(n[1:] != n[:-1]) + 1
+    for first, end in pairwise([0, *changes.tolist(), len(n)]):
+        most = 2 * _BINS_AT_ONCE // int(n[first]) + 1
+        yield from (slice(start, min(start + most, end)) for start in range(first, end, most))
+
+
+def _frequency_sums(power, waves, gain_by_lag, slope_by_lag, part) -> tuple[np.ndarray, ...]:
+    """For a block of fits, the sums over frequencies that make the deviance and its derivatives."""
+    gains = gain_by_lag @ waves
+    whitening = gains[:, 0] * gains[:, 2]
+    whitening /= gains[:, 1] * gains[:, 3]
+    total, inverse = np.vecdot(power, whitening), np.divide(1, gains, out=gains)
+    share = (power * whitening / total[:, None])[:, None]
+    excess = share - 1 / power.shape[1]
+    slopes, spare = slope_by_lag @ waves, inverse[np.arange(len(part))[:, None], part]
+    slopes *= spare
+    return (
+        total,
+        np.log(whitening, out=whitening).sum(axis=1),
+        slopes @ share.mT,
+        slopes @ excess.mT,
+        np.multiply(slopes, share, out=spare) @ slopes.mT,
+        np.multiply(slopes, excess, out=spare) @ slopes.mT,
+        np.multiply(inverse, excess, out=inverse) @ waves.T,
+    )

@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -164,3 +165,41 @@ def test_a_series_is_differenced_by_week_first_and_then_until_it_is_level(spark)
     for row, sales in zip(rows, series):
         by_week = sales[7:] - sales[:-7] if row.seasonal_d else sales
         assert row.stationary == np.diff(by_week, row.d).tolist()
+
+
+def candidate_rows() -> list[tuple]:
+    """The power, length, order and start of many candidates, on series of three lengths."""
+    series = [np.diff(sales[: 420 - 101 * (seed % 3)]) for seed, sales in enumerate(SERIES)]
+    powers = [whittle.periodogram(days).astype(np.float32) for days in series]
+    orders, start = [*order_search.STARTING_ORDERS, [1, 3, 0, 2]], [[0.0], [-1.0], [-0.97], [-1.0]]
+    return [(p, len(days), order, start) for p, days in zip(powers, series) for order in orders]
+
+
+def fit_batch(rows: list[tuple]) -> list[dict]:
+    return order_search._fit_orders(*map(pa.array, zip(*rows))).to_pylist()
+
+
+def test_candidates_share_their_newton_steps_and_keep_their_digits(monkeypatch):
+    eigh, steps = np.linalg.eigh, []
+    monkeypatch.setattr(np.linalg, "eigh", lambda hessian: steps.append(1) or eigh(hessian))
+    together = fit_batch(candidate_rows())
+    shared_steps = len(steps)
+    alone = [fit_batch([row])[0] for row in candidate_rows()]
+
+    assert together == alone and all(fit["converged"] for fit in together)
+    assert 3 * shared_steps < len(steps) - shared_steps
+
+
+def test_a_broken_candidate_spoils_no_other_of_its_stack():
+    rows = candidate_rows()
+    power, *rest = rows[0]
+    broken, *others = fit_batch([(power * np.nan, *rest), *rows])
+    assert broken == {"aicc": None, "converged": False, "terms": None}
+    assert others == fit_batch(rows)
+
+
+def test_stacks_take_every_candidate_once_and_stay_small():
+    sizes = [60, 1000, 700_000] * 2000
+    stacks = list(order_search._stacks(sizes, [[1, 1, 0, 0], [2, 2, 1, 1]] * 3000))
+    assert sorted(row for rows in stacks for row in rows) == list(range(6000))
+    assert max(len(rows) * max(sizes[row] for row in rows) for rows in stacks) < 2_000_000
