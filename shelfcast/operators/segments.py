@@ -18,7 +18,7 @@ from shelfcast.operators.rollups import daily_rollup
 from shelfcast.operators.trends import trend_lines
 from shelfcast.operators.weeks import clip_weeks, gapless_weeks, unpack_days
 from shelfcast.schema import SALES_COLUMNS, SERIES, require_columns
-from shelfcast.session import fits_broadcast
+from shelfcast.session import fits_broadcast, shuffle_partitions, tasks_for_input
 
 # The lists of a saved segment and the column that each restricts, most selective first.
 SEGMENT_LISTS = {"cities": "city", "states": "state", "families": "family", "store_types": "type"}
@@ -133,11 +133,19 @@ def analyze_saved_segments(
     """
     required = ("segment_id", *SEGMENT_LISTS, "date_from", "date_to")
     require_columns(segments.columns, required, source="segments")
-    weeks = gapless_weeks(sales)
+    filed = _file_segments(segments.select(*required))
+    # A series looks up five entries, so it has at most five times the copies of the fullest one.
+    copies = filed.groupBy("entry").count().agg(F.max("count")).first()[0] or 1
+    weeks = gapless_weeks(sales, copies)
     # A series has one week row per week of its span, however many bookings it has.
     gathered = F.collect_list(F.struct(*weeks.drop(*SERIES).columns)).alias("weeks")
     series = join_stores(weeks.groupBy(*SERIES).agg(gathered), stores)
-    matched = _match_segments(series, segments.select(*required)).select("*", F.inline("weeks"))
+    matches = _match_segments(series, filed)
+    if not (fits_broadcast(filed) and fits_broadcast(stores)):
+        # After a shuffled join, series are dealt out again before they grow into days.
+        tasks = max(tasks_for_input(sales, copies), shuffle_partitions(sales.sparkSession))
+        matches = matches.repartition(tasks, *SERIES)
+    matched = matches.select("*", F.inline("weeks"))
     clipped = clip_weeks(matched.drop("weeks"), F.col("date_from"), F.col("date_to"))
     days = unpack_days(clipped.drop("date_from", "date_to")).drop("filled")
     return SavedSegments(days, ["segment_id"], segments)
@@ -149,35 +157,38 @@ def _analyze_alone(selected: DataFrame, description: str) -> SegmentAnalysis:
     return SegmentAnalysis(selected, within=())
 
 
-def _match_segments(rows: DataFrame, segments: DataFrame) -> DataFrame:
-    """Repeat each series for every segment whose lists accept it, without trying every pair.
+def _entry(column: str, *value: Column) -> Column:
+    return F.xxhash64(F.lit(column), *value)
 
-    A segment is filed under each entry of its most selective list, or under "anything" if it has
-    none. A series looks up its own values, and only the segments found there are tested in full.
-    """
 
-    def entry(column: str, value: Column) -> Column:
-        return F.xxhash64(F.lit(column), value)
+def _file_segments(segments: DataFrame) -> DataFrame:
+    """File a segment under each ``entry`` of its most selective list, or else under "anything"."""
 
     def entries(listed: str, column: str) -> Column:
-        return F.array_distinct(F.transform(listed, lambda value: entry(column, value)))
+        return F.array_distinct(F.transform(listed, lambda value: _entry(column, value)))
+
+    lists = (entries(*pair) for pair in SEGMENT_LISTS.items())
+    filed_under = F.coalesce(*lists, F.array(_entry("anything")))
+    null_entries = {f"null_in_{listed}": F.exists(listed, F.isnull) for listed in SEGMENT_LISTS}
+    return segments.withColumns(null_entries).withColumn("entry", F.explode(filed_under))
+
+
+def _match_segments(rows: DataFrame, filed: DataFrame) -> DataFrame:
+    """Repeat each series for every segment whose lists accept it, without trying every pair.
+
+    A series looks up its own values, and only the segments ``filed`` there are tested in full.
+    """
 
     def accepts(listed: str, column: str) -> Column:
         value, lists_null = F.col(column), F.col(f"null_in_{listed}")
         found = F.when(value.isNull(), lists_null).otherwise(F.array_contains(listed, value))
         return F.col(listed).isNull() | found
 
-    anything = F.xxhash64(F.lit("anything"))
-    filed_under = F.coalesce(*(entries(*pair) for pair in SEGMENT_LISTS.items()), F.array(anything))
-    own_entries = [entry(column, F.col(column)) for column in SEGMENT_LISTS.values()]
-    null_entries = {f"null_in_{listed}": F.exists(listed, F.isnull) for listed in SEGMENT_LISTS}
-    filed = segments.withColumns(null_entries).withColumn("entry", F.explode(filed_under))
-    matches = join_lookup(
-        rows.withColumn("entry", F.explode(F.array(*own_entries, anything))),
+    own_entries = [_entry(column, F.col(column)) for column in SEGMENT_LISTS.values()]
+    return join_lookup(
+        rows.withColumn("entry", F.explode(F.array(*own_entries, _entry("anything")))),
         filed,
         ["entry"],
         *(accepts(*pair) for pair in SEGMENT_LISTS.items()),
         how="inner",
     ).select("segment_id", *rows.columns, "date_from", "date_to")
-    # After a shuffled join, series are dealt out again before they grow into days.
-    return matches if fits_broadcast(filed) else matches.repartition(*SERIES)

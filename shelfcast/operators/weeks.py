@@ -15,6 +15,7 @@ from shelfcast.functions.calendar import WEEKDAYS, days_since_sunday, week_start
 from shelfcast.functions.measures import or_zero
 from shelfcast.operators.filters import dated
 from shelfcast.schema import MEASURES, SERIES, require_columns
+from shelfcast.session import shuffle_partitions, tasks_for_input
 
 
 def group_by_week(rows: DataFrame) -> GroupedData:
@@ -48,19 +49,26 @@ def pack_weeks(sales: DataFrame) -> DataFrame:
     )
 
 
-def gapless_weeks(sales: DataFrame) -> DataFrame:
+def gapless_weeks(sales: DataFrame, copies: int = 1) -> DataFrame:
     """The dated bookings as week rows that cover each series' span."""
-    return close_gaps(pack_weeks(dated(sales)))
+    return close_gaps(pack_weeks(dated(sales)), copies=copies)
 
 
-def close_gaps(weeks: DataFrame, *, in_key_order: bool = False) -> DataFrame:
+def close_gaps(weeks: DataFrame, *, in_key_order: bool = False, copies: int = 1) -> DataFrame:
     """Let each week row before a gap stand for the gap too.
 
     ``in_key_order`` partitions by key range instead of by hash. A later sort by series then
     needs no shuffle, and files written from the result can be skipped by their key statistics.
+
+    Later windows sort the days of these partitions, in as many ``copies`` as the caller makes.
+    Adaptive execution only merges partitions, so a large input gets more than the session's number.
     """
+    tasks = tasks_for_input(weeks, copies)
+    large = tasks > shuffle_partitions(weeks.sparkSession)
     if in_key_order:
         weeks = weeks.repartitionByRange(*(F.asc_nulls_last(key) for key in SERIES))
+    elif large:
+        weeks = weeks.repartition(tasks, *SERIES)
     resumes = F.lead("first_date").over(Window.partitionBy(*SERIES).orderBy("week"))
     return weeks.withColumn("last_date", F.coalesce(F.date_sub(resumes, 1), "last_date"))
 
