@@ -66,7 +66,8 @@ def close_gaps(weeks: DataFrame, *, in_key_order: bool = False, copies: int = 1)
     tasks = tasks_for_input(weeks, copies)
     large = tasks > shuffle_partitions(weeks.sparkSession)
     if in_key_order:
-        weeks = weeks.repartitionByRange(*(F.asc_nulls_last(key) for key in SERIES))
+        key = [F.asc_nulls_last(name) for name in SERIES]
+        weeks = weeks.repartitionByRange(tasks, *key) if large else weeks.repartitionByRange(*key)
     elif large:
         weeks = weeks.repartition(tasks, *SERIES)
     resumes = F.lead("first_date").over(Window.partitionBy(*SERIES).orderBy("week"))

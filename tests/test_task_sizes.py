@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import session
+from shelfcast.plans.dashboard import publish_dashboard
 from shelfcast.queries import segments
-from shelfcast.sources.parquet import read_table, table_path
+from shelfcast.sources.parquet import read_table, read_tables, table_path
 from tests.builders import settings, table
 from tests.comparison import assert_same_table
 
@@ -74,3 +75,17 @@ def test_inflated_and_unknown_sizes_add_no_tasks(spark, small):
     unknown = spark.createDataFrame(sales.rdd, sales.schema)
     for rows in (joined, session.checkpoint(joined), unknown):
         assert session.tasks_for_input(rows) == 1
+
+
+def test_a_larger_dashboard_has_more_files_of_like_size(
+    spark, small, large, tmp_path_factory, shrink_tasks
+):
+    def published(folder):
+        tables = read_tables(spark, folder, "daily_sales", "stores")
+        return publish_dashboard(*tables, str(tmp_path_factory.mktemp("dashboard")))
+
+    expected = published(large)
+    shrink_tasks()
+    few, many = published(small).read("trends"), published(large).read("trends")
+    assert most_rows(many, F.input_file_name) < 2 * most_rows(few, F.input_file_name)
+    assert_same_table(many, expected.read("trends"))
