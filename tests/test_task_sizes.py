@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import session
 from shelfcast.plans.dashboard import publish_dashboard
-from shelfcast.queries import segments
+from shelfcast.queries import metrics, segments
 from shelfcast.sources.parquet import read_table, read_tables, table_path
 from tests.builders import settings, table
 from tests.comparison import assert_same_table
@@ -89,3 +89,16 @@ def test_a_larger_dashboard_has_more_files_of_like_size(
     few, many = published(small).read("trends"), published(large).read("trends")
     assert most_rows(many, F.input_file_name) < 2 * most_rows(few, F.input_file_name)
     assert_same_table(many, expected.read("trends"))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        metrics.store_trends,
+    ],
+)
+def test_more_stores_add_tasks_rather_than_rows_per_task(spark, small, large, shrink_tasks, query):
+    expected = query(spark, large).toArrow()
+    shrink_tasks()
+    assert most_rows(query(spark, large)) < 2 * most_rows(query(spark, small))
+    assert_same_table(query(spark, large), expected)
