@@ -96,6 +96,7 @@ def test_a_larger_dashboard_has_more_files_of_like_size(
     [
         metrics.store_trends,
         metrics.peak_intervals,
+        metrics.sales_time_series,
     ],
 )
 def test_more_stores_add_tasks_rather_than_rows_per_task(spark, small, large, shrink_tasks, query):
