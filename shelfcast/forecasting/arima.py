@@ -75,19 +75,36 @@ def predict_arima(model: Mapping, horizon: int, chunk: int) -> Iterator[dict]:
         yield {"forecast": paths[lags:, 0].copy(), "variance": model["sigma2"] * squares}
 
 
-def stable(terms: Sequence[float], limit: float = _MAX_INVERSE_ROOT) -> np.ndarray:
+def stable(terms: Sequence, limit: float = _MAX_INVERSE_ROOT) -> np.ndarray:
     """The polynomial with its roots mirrored, and if need be pushed, outside the unit circle.
 
     Mirroring a root leaves the likelihood as it is, so an estimate itself needs no constraint.
+    Given a row of terms for each of many polynomials, this returns a row for each.
     """
-    polynomial, companion = np.append(1.0, terms), np.eye(len(terms), k=-1)
-    companion[:1] = -polynomial[1:]
-    inverse_roots = np.linalg.eigvals(companion) if len(terms) > 1 else companion.ravel()
+    terms = np.asarray(terms, float)
+    *stack, degree = terms.shape
+    polynomial, inverse_roots = np.concatenate([np.ones((*stack, 1)), terms], axis=-1), -terms
+    if degree > 1:
+        companion = np.zeros((*stack, 1, 1)) + np.eye(degree, k=-1)
+        companion[..., 0, :] = -terms
+        inverse_roots = np.linalg.eigvals(companion)
     size = np.abs(inverse_roots)
-    if (size <= limit).all():
+    kept = (size <= limit).all(axis=-1, keepdims=True)
+    if kept.all():
         return polynomial
     wanted = np.minimum(size / np.maximum(size, 1) ** 2, limit)
-    return _product(*([1, -root] for root in wanted * np.exp(1j * np.angle(inverse_roots)))).real
+    return np.where(kept, polynomial, _from_roots(wanted * np.exp(1j * np.angle(inverse_roots))))
+
+
+def _from_roots(inverse_roots: np.ndarray) -> np.ndarray:
+    """Along the last axis, the product of ``1 - root B`` over real and conjugate roots."""
+    *stack, degree = inverse_roots.shape
+    padded, factors = np.zeros((*stack, degree + 2), complex), np.ones((*stack, degree, 2), complex)
+    padded[..., 1], factors[..., 0] = 1, -inverse_roots.conj()
+    neighbours = np.arange(degree + 1)[:, None] + [0, 1]
+    for root in range(degree):
+        padded[..., 1:] = np.vecdot(factors[..., root, None, :], padded.take(neighbours, axis=-1))
+    return padded[..., 1:].real
 
 
 def _equation(model: Mapping) -> tuple[np.ndarray, np.ndarray, float]:

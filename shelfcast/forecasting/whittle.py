@@ -82,10 +82,7 @@ def _newton(
             break
         along = descent[going] / (curvature[going] + damping[going, None])
         trial = terms[going] + (axes[going] @ along[:, :, None])[:, :, 0]
-        fits, places = np.nonzero(np.abs(trial) > _FAR_OUT)
-        for fit, far in set(zip(fits, part[going[fits], places])):
-            own = part[going[fit]] == far
-            trial[fit, own] = stable(trial[fit, own], limit=1.0)[1:]
+        _mirror_far_parts(trial, part[going])
         reached, gradient, hessian = evaluate(going, trial)
         better = reached < deviance[going]
         moved, stuck = going[better], going[~better]
@@ -103,6 +100,17 @@ def _newton(
     return list(zip(aicc.tolist(), converged.tolist(), in_parts))
 
 
+def _mirror_far_parts(terms: np.ndarray, part: np.ndarray) -> None:
+    """Mirror, in place, the polynomials that have a term far out; all of one degree at once."""
+    fits, places = np.nonzero(np.abs(terms) > _FAR_OUT)
+    own = part[fits] == part[fits, places, None]
+    degrees = own.sum(axis=1)
+    for degree in set(degrees.tolist()):
+        alike = degrees == degree
+        at = fits[alike, None], own[alike].argmax(axis=1)[:, None] + np.arange(degree)
+        terms[at] = stable(terms[at], limit=1.0)[:, 1:]
+
+
 def _principal_axes(gradient: np.ndarray, hessian: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each fit's principal axes, and along each the size of its curvature and its descent."""
     curvature, axes = np.linalg.eigh(hessian)
@@ -116,33 +124,40 @@ def _likelihood(powers: Sequence, n: np.ndarray, waves: Sequence, part: np.ndarr
     power = np.zeros((len(n), n.max() // 2))
     for row, own in zip(power, powers):
         row[: len(own)] = own
+    # Many fits share an order, so what follows from the order alone is worked out once for each.
+    part, order_of = np.unique(part, axis=0, return_inverse=True)
     same_part = part[:, None] == part[:, :, None]
     lag = np.tril(same_part).sum(axis=2) * np.where(part < 2, 1, PERIOD)
     distance = np.searchsorted(_LAGS, np.abs(lag[:, None] - lag[:, :, None]))
     in_part, at_lag = part[:, None] == np.arange(len(MAX_ORDER))[:, None], np.eye(len(_LAGS))
     alone = at_lag[np.searchsorted(_LAGS, lag)]
     paired = (at_lag[distance] * same_part[..., None]).reshape(*part.shape, alone[0].size)
+    wave_of_pair = part[:, None] * len(_LAGS) + distance
     # AR polynomials multiply the spectrum to whiten it, and MA polynomials divide it.
     effect = np.where(part % 2, -2.0, 2.0)
     across_parts, within_part = effect[:, None] * effect[:, :, None], effect[:, None] * same_part
+    scratch = np.empty((7 + 2 * part.shape[1]) * (_BINS_AT_ONCE + power.shape[1]))
 
     def evaluate(fits: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
-        own, parts, bins = alone[fits], part[fits], n[fits] // 2
-        slope_by_lag = own + (terms[:, None] @ paired[fits]).reshape(own.shape)
-        gain_by_lag = at_lag[0] + (in_part[fits] * terms[:, None]) @ (own + slope_by_lag)
+        order, bins = order_of[fits], n[fits] // 2
+        own, parts = alone[order], part[order]
+        slope_by_lag = own + (terms[:, None] @ paired[order]).reshape(own.shape)
+        gain_by_lag = at_lag[0] + (in_part[order] * terms[:, None]) @ (own + slope_by_lag)
 
         def sums(some: slice) -> tuple[np.ndarray, ...]:
             spectra = power[fits[some], : bins[some.start]], waves[fits[some.start]]
-            return _frequency_sums(*spectra, gain_by_lag[some], slope_by_lag[some], parts[some])
+            by_lag = gain_by_lag[some], slope_by_lag[some]
+            return _frequency_sums(*spectra, *by_lag, parts[some], scratch)
 
         of_blocks = zip(*map(sums, _blocks(n[fits])))
         total, logs, pull, gradient, across, within, by_wave = map(np.concatenate, of_blocks)
-        bends = by_wave[np.arange(len(fits))[:, None, None], parts[:, None], distance[fits]]
+        firsts = np.arange(0, by_wave.size, by_wave[0].size)[:, None, None]
+        bends = by_wave.take(firsts + wave_of_pair[order])
         across, within = across - pull * pull.mT, bends - 2 * within
         return (
             np.log(2 * np.pi * np.e / bins * total) - logs / bins,
-            effect[fits] * gradient[:, :, 0],
-            across_parts[fits] * across + within_part[fits] * within,
+            effect[order] * gradient[:, :, 0],
+            across_parts[order] * across + within_part[order] * within,
         )
 
     return evaluate
@@ -156,22 +171,32 @@ def _blocks(n: np.ndarray) -> Iterator[slice]:
         yield from (slice(start, min(start + most, end)) for start in range(first, end, most))
 
 
-def _frequency_sums(power, waves, gain_by_lag, slope_by_lag, part) -> tuple[np.ndarray, ...]:
-    """For a block of fits, the sums over frequencies that make the deviance and its derivatives."""
-    gains = gain_by_lag @ waves
-    whitening = gains[:, 0] * gains[:, 2]
-    whitening /= gains[:, 1] * gains[:, 3]
+def _frequency_sums(power, waves, gain_by_lag, slope_by_lag, part, scratch) -> tuple:
+    """For a block of fits, the sums over frequencies that make the deviance and its derivatives.
+
+    All spectra are written into ``scratch``, which stays in the cache from one block to the next.
+    """
+    n_fits, n_terms = part.shape
+    spectra = scratch[: (7 + 2 * n_terms) * power.size].reshape(-1, *power.shape)
+    whitening, share, excess, gains = spectra[0], spectra[1], spectra[2], spectra[3:7]
+    slopes, spare = spectra[7 : 7 + n_terms], spectra[7 + n_terms :]
+
+    np.matmul(gain_by_lag, waves, out=gains.swapaxes(0, 1))
+    np.multiply(gains[0], gains[2], out=whitening)
+    whitening /= np.multiply(gains[1], gains[3], out=share)
     total, inverse = np.vecdot(power, whitening), np.divide(1, gains, out=gains)
-    share = (power * whitening / total[:, None])[:, None]
-    excess = share - 1 / power.shape[1]
-    slopes, spare = slope_by_lag @ waves, inverse[np.arange(len(part))[:, None], part]
-    slopes *= spare
+    np.divide(np.multiply(power, whitening, out=share), total[:, None], out=share)
+    np.subtract(share, 1 / power.shape[1], out=excess)
+
+    slopes_by_fit = np.matmul(slope_by_lag, waves, out=slopes.swapaxes(0, 1))
+    own_gain = part.T * n_fits + np.arange(n_fits)
+    slopes *= inverse.reshape(-1, power.shape[1]).take(own_gain, axis=0, out=spare, mode="clip")
     return (
         total,
         np.log(whitening, out=whitening).sum(axis=1),
-        slopes @ share.mT,
-        slopes @ excess.mT,
-        np.multiply(slopes, share, out=spare) @ slopes.mT,
-        np.multiply(slopes, excess, out=spare) @ slopes.mT,
-        np.multiply(inverse, excess, out=inverse) @ waves.T,
+        slopes_by_fit @ share[:, :, None],
+        slopes_by_fit @ excess[:, :, None],
+        np.multiply(slopes, share, out=spare).swapaxes(0, 1) @ slopes_by_fit.mT,
+        np.multiply(slopes, excess, out=spare).swapaxes(0, 1) @ slopes_by_fit.mT,
+        np.multiply(inverse, excess, out=inverse).swapaxes(0, 1) @ waves.T,
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from shelfcast.forecasting import fitting, order_search, whittle
-from shelfcast.forecasting.arima import MAX_ORDER, ORDER_PARTS
+from shelfcast.forecasting.arima import MAX_ORDER, ORDER_PARTS, stable
 from shelfcast.forecasting.histories import spread_series
 from shelfcast.forecasting.stationarity import with_differencing
 from shelfcast.session import checkpoint
@@ -203,3 +203,24 @@ def test_stacks_take_every_candidate_once_and_stay_small():
     stacks = list(order_search._stacks(sizes, [[1, 1, 0, 0], [2, 2, 1, 1]] * 3000))
     assert sorted(row for rows in stacks for row in rows) == list(range(6000))
     assert max(len(rows) * max(sizes[row] for row in rows) for rows in stacks) < 2_000_000
+
+
+def test_more_candidates_with_far_terms_need_no_more_root_searches(monkeypatch):
+    power, n, *_ = candidate_rows()[0]
+    far_out = (power, n, [2, 3, 1, 1], [[4.0, 3.0], [-5.0, 2.0, 3.0], [-0.5], [-4.0]])
+    eigvals, searches = np.linalg.eigvals, []
+    monkeypatch.setattr(np.linalg, "eigvals", lambda given: searches.append(1) or eigvals(given))
+    alone = fit_batch([far_out])
+    for_one = len(searches)
+
+    assert fit_batch([far_out] * 50) == alone * 50 and alone[0]["converged"]
+    assert len(searches) == 2 * for_one > 0
+
+
+@pytest.mark.parametrize("degree", range(1, max(MAX_ORDER) + 1))
+def test_each_polynomial_of_a_stack_has_its_own_roots_mirrored(degree):
+    terms = noise(40 * degree).reshape(40, degree) * np.linspace(0.01, 3, 40)[:, None]
+    for own, mirrored in zip(terms, stable(terms, limit=1.0), strict=True):
+        roots = np.roots([1, *own])
+        assert mirrored == approx(np.poly(np.where(abs(roots) > 1, 1 / roots.conj(), roots)).real)
+        assert mirrored.tolist() == stable(own, limit=1.0).tolist()
