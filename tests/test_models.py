@@ -153,3 +153,15 @@ def test_running_out_of_memory_becomes_a_status(monkeypatch):
     monkeypatch.setattr(np.linalg, "solve", exhausted)
     fit = fitting.fit_series(pa.array(noise(60)), fitting.ADDITIVE, 30)
     assert fit == {"status": "failed: Unable to allocate"}
+
+
+def test_seasonal_terms_are_looked_up_and_stay_right_over_many_years(monkeypatch):
+    vander, computed = np.vander, []
+    monkeypatch.setattr(np, "vander", lambda *a, **k: computed.append(1) or vander(*a, **k))
+    fit = fit_additive(np.resize(WEEK, 4000) + noise(4000), 1500)
+
+    ahead, weights = np.arange(4000, 5500), fit["coefficients"]
+    for name, period, own in [("weekly", 7, weights[-26:-20]), ("yearly", 365.25, weights[-20:])]:
+        angles = 2 * np.pi / period * np.outer(ahead, np.arange(len(own) // 2) + 1)
+        assert fit[name] == approx(np.hstack([np.sin(angles), np.cos(angles)]) @ own, abs=1e-9)
+    assert not computed
