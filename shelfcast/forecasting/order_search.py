@@ -9,7 +9,7 @@ series that are still improving. Each round is checkpointed: a lost executor cos
 import math
 from collections.abc import Callable, Iterator
 from functools import lru_cache, reduce
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -186,7 +186,7 @@ def _periodograms(series: pa.Array) -> pa.Array:
 
 def _fit_orders(powers: pa.Array, sizes: pa.Array, orders: pa.Array, starts: pa.Array) -> pa.Array:
     """Fit the rows in stacks. Alone, a fit spends most of its time on calling NumPy."""
-    sizes, orders, starts = (column.to_pylist() for column in (sizes, orders, starts))
+    sizes, orders, starts = map(_as_lists, (sizes, orders, starts))
     powers, waves = powers.to_numpy(zero_copy_only=False), lru_cache(maxsize=256)(whittle.lag_waves)
 
     def fit(rows: list[int]) -> list[tuple]:
@@ -209,6 +209,14 @@ def _fit_orders(powers: pa.Array, sizes: pa.Array, orders: pa.Array, starts: pa.
     return pa.array(fits, _FIT)
 
 
+def _as_lists(column: pa.Array) -> list:
+    """Numbers in lists of any depth. ``to_pylist`` would make an Arrow scalar of each first."""
+    if pa.types.is_primitive(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    inner, ends = _as_lists(column.flatten()), np.cumsum(column.value_lengths()).tolist()
+    return [inner[first:end] for first, end in pairwise([0, *ends])]
+
+
 def _stacks(sizes: list[int], orders: list[list[int]]) -> Iterator[list[int]]:
     """The rows to fit together: those with one number of terms, longest series first."""
     shapes = sorted(zip(map(sum, orders), sizes, range(len(sizes))), reverse=True)

@@ -72,7 +72,7 @@ def _newton(
     given = (pair for start, order in zip(starts, orders) for pair in zip(start, order))
     terms = np.reshape([c for own, size in given for c in (own + [0.0] * size)[:size]], part.shape)
     evaluate = _likelihood(powers, n, waves, part)
-    deviance, gradient, hessian = evaluate(np.arange(len(n)), terms)
+    _, deviance, gradient, hessian = evaluate(np.arange(len(n)), terms)
     axes, curvature, descent = _principal_axes(gradient, hessian)
     damping = np.full(len(n), _FIRST_DAMPING)
     for _ in range(MAX_ITERATIONS):
@@ -83,12 +83,10 @@ def _newton(
         along = descent[going] / (curvature[going] + damping[going, None])
         trial = terms[going] + (axes[going] @ along[:, :, None])[:, :, 0]
         _mirror_far_parts(trial, part[going])
-        reached, gradient, hessian = evaluate(going, trial)
-        better = reached < deviance[going]
+        better, reached, gradient, hessian = evaluate(going, trial, deviance[going])
         moved, stuck = going[better], going[~better]
-        terms[moved], deviance[moved] = trial[better], reached[better]
-        turned = _principal_axes(gradient[better], hessian[better])
-        axes[moved], curvature[moved], descent[moved] = turned
+        terms[moved], deviance[moved] = trial[better], reached
+        axes[moved], curvature[moved], descent[moved] = _principal_axes(gradient, hessian)
         damping[moved] /= 5
         damping[stuck] = np.maximum(8 * damping[stuck], _DAMPING_AFTER_FAILURE)
     parameters = part.shape[1] + 2
@@ -120,7 +118,10 @@ def _principal_axes(gradient: np.ndarray, hessian: np.ndarray) -> tuple[np.ndarr
 
 
 def _likelihood(powers: Sequence, n: np.ndarray, waves: Sequence, part: np.ndarray) -> Callable:
-    """A function of some fits and their terms: the deviance per value, its gradient and Hessian."""
+    """A function of some fits, their terms and, if any, the deviances per value ``to_beat``.
+
+    It tells which fits are better, and of these alone the deviance, its gradient and its Hessian.
+    """
     power = np.zeros((len(n), n.max() // 2))
     for row, own in zip(power, powers):
         row[: len(own)] = own
@@ -138,7 +139,7 @@ def _likelihood(powers: Sequence, n: np.ndarray, waves: Sequence, part: np.ndarr
     across_parts, within_part = effect[:, None] * effect[:, :, None], effect[:, None] * same_part
     scratch = np.empty((7 + 2 * part.shape[1]) * (_BINS_AT_ONCE + power.shape[1]))
 
-    def evaluate(fits: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
+    def evaluate(fits: np.ndarray, terms: np.ndarray, to_beat: np.ndarray | None = None) -> tuple:
         order, bins = order_of[fits], n[fits] // 2
         own, parts = alone[order], part[order]
         slope_by_lag = own + (terms[:, None] @ paired[order]).reshape(own.shape)
@@ -147,15 +148,18 @@ def _likelihood(powers: Sequence, n: np.ndarray, waves: Sequence, part: np.ndarr
         def sums(some: slice) -> tuple[np.ndarray, ...]:
             spectra = power[fits[some], : bins[some.start]], waves[fits[some.start]]
             by_lag = gain_by_lag[some], slope_by_lag[some]
-            return _frequency_sums(*spectra, *by_lag, parts[some], scratch)
+            bar = None if to_beat is None else to_beat[some]
+            return _frequency_sums(*spectra, *by_lag, parts[some], bar, scratch)
 
-        of_blocks = zip(*map(sums, _blocks(n[fits])))
-        total, logs, pull, gradient, across, within, by_wave = map(np.concatenate, of_blocks)
-        firsts = np.arange(0, by_wave.size, by_wave[0].size)[:, None, None]
+        of_blocks = map(np.concatenate, zip(*map(sums, _blocks(n[fits]))))
+        better, deviance, pull, gradient, across, within, by_wave = of_blocks
+        order = order[better]
+        firsts = np.arange(0, by_wave.size, gain_by_lag[0].size)[:, None, None]
         bends = by_wave.take(firsts + wave_of_pair[order])
         across, within = across - pull * pull.mT, bends - 2 * within
         return (
-            np.log(2 * np.pi * np.e / bins * total) - logs / bins,
+            better,
+            deviance[better],
             effect[order] * gradient[:, :, 0],
             across_parts[order] * across + within_part[order] * within,
         )
@@ -171,29 +175,44 @@ def _blocks(n: np.ndarray) -> Iterator[slice]:
         yield from (slice(start, min(start + most, end)) for start in range(first, end, most))
 
 
-def _frequency_sums(power, waves, gain_by_lag, slope_by_lag, part, scratch) -> tuple:
-    """For a block of fits, the sums over frequencies that make the deviance and its derivatives.
+def _frequency_sums(power, waves, gain_by_lag, slope_by_lag, part, to_beat, scratch) -> tuple:
+    """For a block of fits: which are better, all deviances, and the better ones' ``_slope_sums``.
 
     All spectra are written into ``scratch``, which stays in the cache from one block to the next.
     """
-    n_fits, n_terms = part.shape
-    spectra = scratch[: (7 + 2 * n_terms) * power.size].reshape(-1, *power.shape)
-    whitening, share, excess, gains = spectra[0], spectra[1], spectra[2], spectra[3:7]
-    slopes, spare = spectra[7 : 7 + n_terms], spectra[7 + n_terms :]
+    n_fits, bins = power.shape
+    spectra = scratch[: 6 * power.size].reshape(6, n_fits, bins)
+    whitening, share, gains = spectra[0], spectra[1], spectra[2:]
 
     np.matmul(gain_by_lag, waves, out=gains.swapaxes(0, 1))
     np.multiply(gains[0], gains[2], out=whitening)
     whitening /= np.multiply(gains[1], gains[3], out=share)
-    total, inverse = np.vecdot(power, whitening), np.divide(1, gains, out=gains)
-    np.divide(np.multiply(power, whitening, out=share), total[:, None], out=share)
-    np.subtract(share, 1 / power.shape[1], out=excess)
+    total = np.vecdot(power, whitening)
+    np.multiply(power, whitening, out=share)
+    logs = np.log(whitening, out=whitening).sum(axis=1)
+    deviance = np.log(2 * np.pi * np.e / bins * total) - logs / bins
+
+    better = np.ones(n_fits, bool) if to_beat is None else deviance < to_beat
+    (kept,), by_fit = better.nonzero(), (share, total, slope_by_lag, part)
+    if len(kept) < n_fits:
+        gains, by_fit = gains.take(kept, axis=1), [rows.take(kept, axis=0) for rows in by_fit]
+    return better, deviance, *_slope_sums(waves, gains, *by_fit, scratch[spectra.size :])
+
+
+def _slope_sums(waves, gains, share, total, slope_by_lag, part, scratch) -> tuple:
+    """The sums over frequencies that make the derivatives. They cost twice what a deviance does."""
+    n_fits, n_terms = part.shape
+    spectra = scratch[: (1 + 2 * n_terms) * share.size].reshape(1 + 2 * n_terms, *share.shape)
+    excess, slopes, spare = spectra[0], spectra[1 : 1 + n_terms], spectra[1 + n_terms :]
+
+    inverse = np.divide(1, gains, out=gains)
+    share /= total[:, None]
+    np.subtract(share, 1 / share.shape[1], out=excess)
 
     slopes_by_fit = np.matmul(slope_by_lag, waves, out=slopes.swapaxes(0, 1))
     own_gain = part.T * n_fits + np.arange(n_fits)
-    slopes *= inverse.reshape(-1, power.shape[1]).take(own_gain, axis=0, out=spare, mode="clip")
+    slopes *= inverse.reshape(-1, share.shape[1]).take(own_gain, axis=0, out=spare, mode="clip")
     return (
-        total,
-        np.log(whitening, out=whitening).sum(axis=1),
         slopes_by_fit @ share[:, :, None],
         slopes_by_fit @ excess[:, :, None],
         np.multiply(slopes, share, out=spare).swapaxes(0, 1) @ slopes_by_fit.mT,

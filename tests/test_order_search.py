@@ -224,3 +224,27 @@ def test_each_polynomial_of_a_stack_has_its_own_roots_mirrored(degree):
         roots = np.roots([1, *own])
         assert mirrored == approx(np.poly(np.where(abs(roots) > 1, 1 / roots.conj(), roots)).real)
         assert mirrored.tolist() == stable(own, limit=1.0).tolist()
+
+
+def test_no_derivatives_are_summed_for_a_step_that_is_turned_down(monkeypatch):
+    counts = dict.fromkeys(["_frequency_sums", "_slope_sums", "_principal_axes"], 0)
+
+    def counting(name, function):
+        def counted(*arguments):
+            by_fit = function(*arguments)
+            counts[name] += len(by_fit[0])
+            return by_fit
+
+        return counted
+
+    for name in counts:
+        monkeypatch.setattr(whittle, name, counting(name, getattr(whittle, name)))
+    assert all(fit["converged"] for fit in fit_batch(candidate_rows()))
+
+    tried, differentiated, taken = counts.values()
+    assert tried > differentiated == taken
+
+
+def test_nested_lists_are_read_whole_from_a_slice_of_a_batch():
+    starts = [[[9.0]], [[], [-0.8, 0.1], [], [0.5]], [], [[1.0], []]]
+    assert order_search._as_lists(pa.array(starts)[1:]) == starts[1:]
