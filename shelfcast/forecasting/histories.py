@@ -36,8 +36,10 @@ def series_histories(
     if date_from is None:
         weeks = gapless_weeks(bookings)
     elif repair:
-        # Earlier rows still matter: they tell whether the period opens inside a series' gap.
-        weeks = clip_weeks(gapless_weeks(bookings), date_from)
+        # Earlier rows still matter: they tell whether the period opens inside a series' gap. Booked
+        # on its eve they tell the same, and take one week row through the shuffles, not hundreds.
+        from_eve = F.greatest("date", F.date_sub(date_from, 1))
+        weeks = clip_weeks(gapless_weeks(dated(bookings).withColumn("date", from_eve)), date_from)
     else:
         weeks = gapless_weeks(bookings.where(F.col("date") >= date_from))
 
