@@ -8,6 +8,7 @@ from pytest import approx
 from shelfcast import ADDITIVE, ARIMA, diagnose_models, forecast_sales
 from shelfcast.forecasting import additive, arima, diagnostics
 from shelfcast.forecasting.histories import series_histories
+from shelfcast.plans.forecasts import publish_diagnostics
 from shelfcast.queries import forecasts
 from shelfcast.schema import SERIES
 from shelfcast.sources.parquet import read_table
@@ -119,3 +120,23 @@ def test_awkward_and_empty_tables_are_diagnosed(spark, awkward_dir, empty_dir):
     assert days.count() == 2 * sum(column(eligible, "clean_days", "family")) > 0
     assert days.where("NOT abs(fitted) < 1e6").isEmpty()
     assert forecasts.model_diagnostics(spark, empty_dir).isEmpty()
+
+
+def test_publishing_reads_the_sales_once(spark, sales, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    unfitted = forecast_sales(sales.mapInArrow(counted, sales.schema), methods=[ADDITIVE])
+    published = publish_diagnostics(unfitted, str(tmp_path))
+
+    assert rows_read.value == sales.count()
+    assert [published.read(name).count() for name in ("fitted_days", "skipped")] == [330, 1]
+
+
+def test_storing_the_histories_of_a_fitted_forecast_fits_nothing_again(forecast):
+    fits = forecast.fits
+    assert forecast.with_stored_histories().fits is fits
