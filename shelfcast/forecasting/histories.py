@@ -5,7 +5,9 @@ the number of rows. Ten years of a series take 29 KB.
 """
 
 from functools import partial
+from math import inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,14 @@ from shelfcast.operators.filters import dated, filter_trailing_days
 from shelfcast.operators.joins import join_null_safe
 from shelfcast.operators.weeks import clip_weeks, day_offsets, gapless_weeks
 from shelfcast.schema import SERIES, require_columns, require_positive
-from shelfcast.session import fits_broadcast, shuffle_partitions
+from shelfcast.session import checkpoint, fits_broadcast, shuffle_partitions
 
 MIN_HISTORY_DAYS = 60
 DEFAULT_HORIZON = 30
 
 _TASKS_PER_CORE = 2
 _LEAST_SERIES_PER_TASK = 8
+_LANES_PER_TASK = 8
 
 
 def series_histories(
@@ -68,16 +71,31 @@ def histories_of(
     return join_null_safe(histories(sales), listed, SERIES, "left_semi")
 
 
-def spread_series(rows: DataFrame, n_series: int | None = None) -> DataFrame:
-    """Deal series evenly to all cores, or to fewer if there are known to be only ``n_series``.
+def spread_series(rows: DataFrame) -> DataFrame:
+    """Deal series evenly to all cores.
 
     Fits are slow per byte; left to adaptive execution, they would be packed into few tasks.
     """
-    spark = rows.sparkSession
-    tasks = max(shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    if n_series is not None:
-        tasks = min(tasks, n_series // _LEAST_SERIES_PER_TASK + 1)
-    return rows.repartition(tasks, *SERIES)
+    return rows.repartition(_fit_tasks(rows), *SERIES)
+
+
+def deal_by_length(rows: DataFrame, length: Column) -> DataFrame:
+    """Checkpoint one row per series, dealt evenly, but with those of one ``length`` in few tasks.
+
+    The series are lined up by length, and each ``lane`` is an equal stretch of that line, so a
+    common length fills many. Tasks take the lanes in turn, which gives each short and long series.
+    """
+    placed = rows.withColumn("place", length + F.pmod(F.xxhash64(*SERIES), 1 << 30) / (1 << 30))
+    lanes = _LANES_PER_TASK * _fit_tasks(rows)
+    ends = set(placed.approxQuantile("place", [n / lanes for n in range(1, lanes)], 0.1 / lanes))
+    cut = Bucketizer(splits=sorted({-inf, 0.0, *ends, inf}), inputCol="place", outputCol="lane")
+    in_lanes = cut.transform(placed).select(*rows.columns, F.col("lane").cast("int"))
+    return checkpoint(spread_lanes(in_lanes, len(ends)))
+
+
+def spread_lanes(rows: DataFrame, n_series: int) -> DataFrame:
+    """Deal the lanes of ``deal_by_length`` to all cores, or to fewer if ``n_series`` is small."""
+    return rows.repartitionById(_fit_tasks(rows, n_series), F.col("lane"))
 
 
 def last_days(n: int) -> Column:
@@ -118,6 +136,12 @@ def forecast_eligibility(sales: DataFrame, horizon: int = DEFAULT_HORIZON) -> Da
     )
 
 
+def _fit_tasks(rows: DataFrame, n_series: int | None = None) -> int:
+    spark = rows.sparkSession
+    tasks = max(shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return tasks if n_series is None else min(tasks, n_series // _LEAST_SERIES_PER_TASK + 1)
+
+
 def _bookings(sales: DataFrame) -> DataFrame:
     columns = (*SERIES, "date", "sales")
     require_columns(sales.columns, columns)

@@ -19,7 +19,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfcast.forecasting import whittle
 from shelfcast.forecasting.arima import MAX_ORDER, ORDER_PARTS, ROUNDING
-from shelfcast.forecasting.histories import MIN_HISTORY_DAYS, spread_series
+from shelfcast.forecasting.histories import (
+    MIN_HISTORY_DAYS,
+    deal_by_length,
+    spread_lanes,
+    spread_series,
+)
 from shelfcast.forecasting.stationarity import with_differencing
 from shelfcast.functions.measures import is_finite
 from shelfcast.operators.joins import stack
@@ -55,7 +60,8 @@ def with_chosen_orders(histories: DataFrame, wanted: Column) -> DataFrame:
     get nulls.
     """
     opened = checkpoint(_open_searches(spread_series(histories), wanted))
-    searches, closed = opened.where(F.col("search").isNotNull()).select(*SERIES, "search.*"), []
+    searches = opened.where(F.col("search").isNotNull()).select(*SERIES, "search.*")
+    searches, closed = deal_by_length(searches, F.col("n")), []
     is_open, run_round = F.size("untried") > 0, _round()
     while True:
         closed.append(searches.where(~is_open).select(*SERIES, "leader", "tried"))
@@ -114,7 +120,7 @@ def _round() -> Callable[[DataFrame, int], DataFrame]:
     fit = F.arrow_udf(_fit_orders, from_arrow_type(_FIT))("power", "n", order, "start")
     # Only the first candidate of a series carries the search's state across the shuffle.
     carried = F.when(F.col("place") == 0, F.struct("n", "power", "leader", "tried"))
-    fitted = [*SERIES, order, "step", fit.alias("fit"), carried.alias("state")]
+    fitted = ["lane", *SERIES, order, "step", fit.alias("fit"), carried.alias("state")]
 
     rank = F.when(aicc.isNotNull(), F.struct(aicc, order))
     outcome = _tried(F.col("step"), order, aicc, F.col("fit.converged"))
@@ -132,12 +138,12 @@ def _round() -> Callable[[DataFrame, int], DataFrame]:
         by_length = searches.sortWithinPartitions("n").withColumns({"start": start, "step": step})
         candidates = by_length.select("*", F.posexplode("untried").alias("place", "order"))
         return (
-            spread_series(candidates.select(*fitted), n_open)
-            .groupBy(*SERIES)
+            spread_lanes(candidates.select(*fitted), n_open)
+            .groupBy("lane", *SERIES)
             .agg(*of_series)
             .withColumns({"leader": leader, "tried": tried})
             .withColumn("untried", untried)
-            .select(*SERIES, "state.n", power_if_open, "leader", "tried", "untried")
+            .select("lane", *SERIES, "state.n", power_if_open, "leader", "tried", "untried")
         )
 
     return run

@@ -13,6 +13,7 @@ from shelfcast.forecasting.arima import MAX_ORDER, ORDER_PARTS, stable
 from shelfcast.forecasting.histories import spread_series
 from shelfcast.forecasting.stationarity import with_differencing
 from shelfcast.session import checkpoint
+from tests.builders import settings
 from tests.simulation import WEEK, fit_all, histories, noise, simulate
 
 SERIES = [
@@ -248,3 +249,23 @@ def test_no_derivatives_are_summed_for_a_step_that_is_turned_down(monkeypatch):
 def test_nested_lists_are_read_whole_from_a_slice_of_a_batch():
     starts = [[[9.0]], [[], [-0.8, 0.1], [], [0.5]], [], [[1.0], []]]
     assert order_search._as_lists(pa.array(starts)[1:]) == starts[1:]
+
+
+def test_searches_of_one_length_share_a_task_unless_they_are_many(spark, monkeypatch):
+    rounds = []
+
+    def recorded(rows):
+        rounds.append(checkpoint(rows))
+        return rounds[-1]
+
+    monkeypatch.setattr(order_search, "checkpoint", recorded)
+    monkeypatch.setattr("shelfcast.forecasting.histories._TASKS_PER_CORE", 0)
+    lengths = [*range(60, 120)] * 4 + [150] * 240
+    given = histories(spark, [noise(n, seed) for seed, n in enumerate(lengths)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "4"}):
+        order_search.with_chosen_orders(given, F.lit(True))
+
+    places = rounds[1].select("n", F.spark_partition_id().alias("task")).toPandas()
+    tasks_of_length = places.groupby("n").task.nunique()
+    assert tasks_of_length[150] == 4 and tasks_of_length.drop(150).mean() < 1.5
+    assert places.task.value_counts().tolist() == approx([120] * 4, rel=0.1)
