@@ -59,7 +59,7 @@ def with_chosen_orders(histories: DataFrame, wanted: Column) -> DataFrame:
     differencing makes constant needs no search and no terms. Other histories, and too short ones,
     get nulls.
     """
-    opened = checkpoint(_open_searches(spread_series(histories), wanted))
+    opened = checkpoint(_open_searches(histories, wanted))
     searches = opened.where(F.col("search").isNotNull()).select(*SERIES, "search.*")
     searches, closed = deal_by_length(searches, F.col("n")), []
     is_open, run_round = F.size("untried") > 0, _round()

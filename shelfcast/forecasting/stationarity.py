@@ -1,12 +1,17 @@
-"""The two tests that decide how a series is differenced, as expressions on its array of sales.
+"""The two tests that decide how a series is differenced.
 
-The order search takes its series from ``with_differencing``, and two reports show each test alone.
+Two reports show each test alone, as an expression on the array of sales. Spark interprets such
+expressions element by element, so ``with_differencing``, from which the order search takes its
+series, does the same sums in the same order in NumPy.
 """
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfcast.forecasting.arima import PERIOD
 from shelfcast.forecasting.histories import MIN_HISTORY_DAYS
@@ -18,18 +23,19 @@ SEASONAL_THRESHOLD = 0.64
 KPSS_CRITICAL_VALUE = 0.463
 MAX_DIFFERENCES = 2
 
+_DIFFERENCED = pa.struct(
+    {"stationary": pa.list_(pa.float64()), "seasonal_d": pa.int32(), "d": pa.int32()}
+)
+
 
 def with_differencing(rows: DataFrame, values: Column) -> DataFrame:
     """Add ``seasonal_d`` and ``d``, and as ``stationary`` what so many differences leave.
 
     A strongly weekly array is first differenced by week. Null ``values`` need no differences.
     """
-    stationary, seasonal = F.col("stationary"), F.col("seasonal_d") == 1
-    is_weekly = _exceeds(seasonal_strength(stationary), SEASONAL_THRESHOLD)
-    by_week = F.when(seasonal, _differences(stationary, PERIOD)).otherwise(stationary)
-    tested = rows.withColumn("stationary", values).withColumn("seasonal_d", is_weekly.cast("int"))
-    levelled = _levelled(tested.withColumn("stationary", by_week))
-    return levelled.drop("first_statistic", "last_statistic")
+    differenced = F.arrow_udf(_difference_each, from_arrow_type(_DIFFERENCED))(values)
+    fields = {name: F.col("_differenced")[name] for name in _DIFFERENCED.names}
+    return rows.withColumn("_differenced", differenced).withColumns(fields).drop("_differenced")
 
 
 def weekly_seasonal_strength(histories: DataFrame) -> DataFrame:
@@ -153,3 +159,52 @@ def _varies(array: Column) -> Column:
 
 def _exceeds(statistic: Column, threshold: float) -> Column:
     return F.coalesce(statistic > threshold, F.lit(False))
+
+
+def _difference_each(series: pa.Array) -> pa.Array:
+    with np.errstate(all="ignore"):
+        return pa.array([_differenced(one) for one in series], _DIFFERENCED)
+
+
+def _differenced(series: pa.ListScalar) -> tuple:
+    if not series.is_valid or series.values.null_count:
+        return series.as_py(), 0, 0
+    values, d = series.values.to_numpy(), 0
+    if seasonal := _follows_the_week(values):
+        values = values[PERIOD:] - values[:-PERIOD]
+    while d < MAX_DIFFERENCES and _wanders(values):
+        values, d = np.diff(values), d + 1
+    return values, int(seasonal), d
+
+
+def _follows_the_week(values: np.ndarray) -> bool:
+    """Whether ``seasonal_strength`` exceeds its threshold. As in Spark, NaN does."""
+    n = len(values) - PERIOD + 1
+    week = [values[offset : offset + n] for offset in range(PERIOD)]
+    days = (PERIOD - 1) * week.pop(PERIOD // 2) - sum(week[1:], week[0])
+    weekday = np.arange(n) % PERIOD
+    means = np.bincount(weekday, days) / np.bincount(weekday)
+    unexplained = _sum_in_order(np.bincount(weekday, (days - means[weekday]) ** 2))
+    overall = _sum_in_order((days - _sum_in_order(days) / n) ** 2)
+    weak = abs(1 - unexplained / overall) <= SEASONAL_THRESHOLD
+    return not (weak or overall == 0 or _is_constant(days))
+
+
+def _wanders(values: np.ndarray) -> bool:
+    """Whether ``kpss_statistic`` exceeds its critical value. As in Spark, NaN does."""
+    n = len(values)
+    errors, width = values - _sum_in_order(values) / n, int(3 * np.sqrt(n) / 13) + 1
+    zeros = np.zeros(width)
+    changes = np.concatenate([errors, zeros]) - np.concatenate([zeros, errors])
+    running, moving = (_sum_in_order(steps[:-1].cumsum() ** 2) for steps in (errors, changes))
+    level = running * width / (n * moving) <= KPSS_CRITICAL_VALUE
+    return not (level or moving == 0 or _is_constant(values))
+
+
+def _sum_in_order(values: np.ndarray) -> np.float64:
+    """Added from first to last, like ``array_total``. NumPy's own sum adds in pairs."""
+    return values.cumsum()[-1]
+
+
+def _is_constant(values: np.ndarray) -> bool:
+    return (values == values[0]).all() or np.isnan(values).all()

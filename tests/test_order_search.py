@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from shelfcast.forecasting import fitting, order_search, whittle
+from shelfcast.forecasting import fitting, order_search, stationarity, whittle
 from shelfcast.forecasting.arima import MAX_ORDER, ORDER_PARTS, stable
 from shelfcast.forecasting.histories import spread_series
 from shelfcast.forecasting.stationarity import with_differencing
 from shelfcast.session import checkpoint
-from tests.builders import settings
+from tests.builders import column, settings
 from tests.simulation import WEEK, fit_all, histories, noise, simulate
 
 SERIES = [
@@ -269,3 +269,20 @@ def test_searches_of_one_length_share_a_task_unless_they_are_many(spark, monkeyp
     tasks_of_length = places.groupby("n").task.nunique()
     assert tasks_of_length[150] == 4 and tasks_of_length.drop(150).mean() < 1.5
     assert places.task.value_counts().tolist() == approx([120] * 4, rel=0.1)
+
+
+def test_the_search_differences_as_the_reports_do_but_interprets_no_element(spark):
+    week = np.resize(WEEK, 200)
+    series = [noise(200, seed) + (0.28 + seed / 1000) * week for seed in range(80)]
+    series += [noise(60 + n, n) + 0.06 * noise(60 + n, n + 80).cumsum() for n in range(80)]
+    series += [size * (week + noise(200).cumsum()) for size in (1e-200, 1e200, 1e306)]
+    series += [np.full(70, 0.1), np.full(70, 1e308), np.arange(61) / 10, np.arange(90.0) ** 3, week]
+    differenced = with_differencing(histories(spark, series), F.col("sales")).orderBy("store_nbr")
+
+    weekly = stationarity.weekly_seasonal_strength(histories(spark, series))
+    seasonal = column(weekly, "seasonal", "store_nbr")
+    by_week = [days[7:] - days[:-7] if strong else days for days, strong in zip(series, seasonal)]
+    d = column(stationarity.level_differencing(histories(spark, by_week)), "d", "store_nbr")
+    assert [(row.seasonal_d, row.d) for row in differenced.collect()] == list(zip(seasonal, d))
+    assert 10 < sum(seasonal[:80]) < 70 and 10 < sum(d[80:160]) < 70
+    assert "lambda" not in differenced._jdf.queryExecution().executedPlan().toString()
