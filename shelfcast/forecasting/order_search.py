@@ -6,7 +6,6 @@ when none is left. A closed search drops out, so every round shuffles only the p
 series that are still improving. Each round is checkpointed: a lost executor costs that round alone.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from functools import lru_cache, reduce
 from itertools import groupby, islice, pairwise
@@ -192,27 +191,47 @@ def _periodograms(series: pa.Array) -> pa.Array:
 
 def _fit_orders(powers: pa.Array, sizes: pa.Array, orders: pa.Array, starts: pa.Array) -> pa.Array:
     """Fit the rows in stacks. Alone, a fit spends most of its time on calling NumPy."""
-    sizes, orders, starts = map(_as_lists, (sizes, orders, starts))
+    sizes, orders, start = _as_lists(sizes), _as_lists(orders), _padded(starts)
+    n, order = np.array(sizes), np.array(orders, int).reshape(start.shape[:2])
     powers, waves = powers.to_numpy(zero_copy_only=False), lru_cache(maxsize=256)(whittle.lag_waves)
+    offsets = np.append(0, order.cumsum())
+    firsts = offsets[:: len(MAX_ORDER)]
+    aicc, converged, terms = np.full(len(n), np.nan), np.zeros(len(n), bool), np.zeros(offsets[-1])
 
-    def fit(rows: list[int]) -> list[tuple]:
+    def fit(rows: list[int]) -> None:
+        i, half = rows[0], len(rows) // 2
         try:
-            given = [(powers[i], sizes[i], waves(sizes[i]), orders[i], starts[i]) for i in rows]
-            if len(given) == 1:
-                return [whittle.fit_order(*given[0])]
-            power, n, *rest = zip(*given)
-            return whittle.fit_order(power, np.array(n), *rest)
+            if half:
+                cosines = [waves(sizes[row]) for row in rows]
+                found = whittle.fit_order(powers[rows], n[rows], cosines, order[rows], start[rows])
+            else:
+                found = whittle.fit_order(powers[i], sizes[i], waves(sizes[i]), orders[i], start[i])
         except NUMERICAL_TROUBLE:
             # Halving the stack finds the candidate at fault, and spares the others.
-            half = len(rows) // 2
-            return fit(rows[:half]) + fit(rows[half:]) if half else [(np.nan, False, None)]
+            if half:
+                fit(rows[:half])
+                fit(rows[half:])
+        else:
+            places = (firsts[rows, None] + np.arange(sum(orders[i]))).ravel()
+            aicc[rows], converged[rows], terms[places] = *found[:2], np.concatenate(found[2])
 
-    fits = [None] * len(sizes)
     with np.errstate(all="ignore"):
         for rows in _stacks(sizes, orders):
-            for row, found in zip(rows, fit(rows)):
-                fits[row] = found if math.isfinite(found[0]) else (None, False, None)
-    return pa.array(fits, _FIT)
+            fit(rows)
+    failed, parts = ~np.isfinite(aicc), pa.ListArray.from_arrays(offsets, terms)
+    by_row = np.arange(len(n) + 1) * len(MAX_ORDER)
+    in_parts = pa.ListArray.from_arrays(by_row, parts, mask=pa.array(failed))
+    columns = [pa.array(aicc, mask=failed), pa.array(converged & ~failed), in_parts]
+    return pa.StructArray.from_arrays(columns, _FIT.names)
+
+
+def _padded(starts: pa.Array) -> np.ndarray:
+    """Each row's four lists of terms, filled up with zeros to one length."""
+    parts = starts.flatten()
+    given = np.arange(whittle.MAX_TERMS) < parts.value_lengths().to_numpy()[:, None]
+    padded = np.zeros(given.shape)
+    padded[given] = parts.flatten().to_numpy()
+    return padded.reshape(len(starts), len(MAX_ORDER), whittle.MAX_TERMS)
 
 
 def _as_lists(column: pa.Array) -> list:

@@ -12,6 +12,10 @@ import numpy as np
 from shelfcast.forecasting.arima import MAX_ORDER, PERIOD, stable
 
 Fit = tuple[float, bool, list[np.ndarray]]
+Fits = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+# The most terms that one part can have.
+MAX_TERMS = max(MAX_ORDER)
 
 # A fit has converged when a full Newton step promises to lower its AICc by less than this.
 TOLERANCE = 1e-7
@@ -51,26 +55,27 @@ def lag_waves(n: int) -> np.ndarray:
 
 def fit_order(
     power: Sequence, n: int | np.ndarray, waves: Sequence, order: Sequence, start: Sequence
-) -> Fit | list[Fit]:
+) -> Fit | Fits:
     """The order's AICc, whether it converged, and its four lists of terms, by damped Newton steps.
 
     The lists of ``start`` are cut or padded with zeros to the order. Like NumPy's solvers, this
-    also takes a stack: an array of ``n`` and as many of each other argument, all orders with one
-    number of terms. Each fit has the digits that it has alone. Equal ``n`` are best side by side.
+    also takes a stack: arrays of ``n``, of orders with one number of terms, and of starts whose
+    lists are padded to ``MAX_TERMS``. It then returns three arrays, with a fit's terms in one row.
+    Each fit has the digits that it has alone. Equal ``n`` are best side by side.
     """
     if np.ndim(n):
         return _newton(power, n, waves, order, start)
-    return _newton([power], np.array([n]), [waves], [order], [start])[0]
+    padded = np.array([[[*own, *[0.0] * MAX_TERMS][:MAX_TERMS] for own in start]])
+    aicc, converged, terms = _newton([power], np.array([n]), [waves], np.array([order]), padded)
+    return aicc.item(), converged.item(), np.split(terms[0], np.cumsum(order)[:-1])
 
 
 def _newton(
-    powers: Sequence, n: np.ndarray, waves: Sequence, orders: Sequence, starts: Sequence
-) -> list[Fit]:
+    powers: Sequence, n: np.ndarray, waves: Sequence, orders: np.ndarray, starts: np.ndarray
+) -> Fits:
     """Step all fits of a stack together, each with its own damping and until it alone is done."""
-    ends = np.cumsum(orders, axis=1)
-    part = (np.arange(ends[0, -1])[:, None] >= ends[:, None]).sum(axis=2)
-    given = (pair for start, order in zip(starts, orders) for pair in zip(start, order))
-    terms = np.reshape([c for own, size in given for c in (own + [0.0] * size)[:size]], part.shape)
+    used = np.arange(MAX_TERMS) < orders[:, :, None]
+    part, terms = used.nonzero()[1].reshape(len(n), -1), starts[used].reshape(len(n), -1)
     evaluate = _likelihood(powers, n, waves, part)
     _, deviance, gradient, hessian = evaluate(np.arange(len(n)), terms)
     axes, curvature, descent = _principal_axes(gradient, hessian)
@@ -90,12 +95,7 @@ def _newton(
         damping[moved] /= 5
         damping[stuck] = np.maximum(8 * damping[stuck], _DAMPING_AFTER_FAILURE)
     parameters = part.shape[1] + 2
-    aicc = n * (deviance + 2 * parameters / (n - 1 - parameters))
-    in_parts = (
-        [own[first:end] for first, end in pairwise([0, *own_ends])]
-        for own, own_ends in zip(terms, ends.tolist())
-    )
-    return list(zip(aicc.tolist(), converged.tolist(), in_parts))
+    return n * (deviance + 2 * parameters / (n - 1 - parameters)), converged, terms
 
 
 def _mirror_far_parts(terms: np.ndarray, part: np.ndarray) -> None:

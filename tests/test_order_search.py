@@ -286,3 +286,20 @@ def test_the_search_differences_as_the_reports_do_but_interprets_no_element(spar
     assert [(row.seasonal_d, row.d) for row in differenced.collect()] == list(zip(seasonal, d))
     assert 10 < sum(seasonal[:80]) < 70 and 10 < sum(d[80:160]) < 70
     assert "lambda" not in differenced._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_stack_goes_in_and_out_as_arrays_and_each_row_gets_its_own_terms(monkeypatch):
+    rows, fit_order, passed = candidate_rows(), whittle.fit_order, []
+
+    def recorded(power, n, waves, order, start):
+        found = fit_order(power, n, waves, order, start)
+        passed.extend([order, start, *found])
+        return found
+
+    monkeypatch.setattr(whittle, "fit_order", recorded)
+    fits = order_search._fit_orders(*(pa.array(given)[3:] for given in zip(*rows))).to_pylist()
+
+    assert {type(value) for value in passed} == {np.ndarray}
+    for (power, n, order, start), fit in zip(rows[3:], fits, strict=True):
+        aicc, converged, terms = fit_order(power, n, whittle.lag_waves(n), order, start)
+        assert list(fit.values()) == [aicc, converged, [part.tolist() for part in terms]]
