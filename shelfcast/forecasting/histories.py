@@ -11,11 +11,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.calendar import WEEKDAYS
 from shelfcast.operators.cleaning import daily_totals
 from shelfcast.operators.coverage import expected_days, series_coverage
 from shelfcast.operators.filters import dated, filter_trailing_days
 from shelfcast.operators.joins import join_null_safe
-from shelfcast.operators.weeks import clip_weeks, day_offsets, gapless_weeks
+from shelfcast.operators.weeks import clip_weeks, gapless_weeks
 from shelfcast.schema import SERIES, require_columns, require_positive
 from shelfcast.session import checkpoint, fits_broadcast, shuffle_partitions
 
@@ -46,10 +47,10 @@ def series_histories(
     else:
         weeks = gapless_weeks(bookings.where(F.col("date") >= date_from))
 
-    unbooked = F.lit(0.0 if repair else None)
-    days = F.transform(day_offsets(), lambda day: F.coalesce(F.get("sales", day), unbooked))
-    in_order = F.sort_array(F.collect_list(F.struct("week", days.alias("days"))))
-    histories = weeks.groupBy(*SERIES).agg(
+    days = _days_of_week_row(unbooked=F.lit(0.0 if repair else None).cast("double"))
+    in_order = F.sort_array(F.collect_list(F.struct("week", "days")))
+    by_series = weeks.withColumn("days", days).groupBy(*SERIES)
+    histories = by_series.agg(
         F.max("last_date").alias("last_date"), F.flatten(in_order["days"]).alias("sales")
     )
     observed = F.col("sales") if repair else F.array_compact("sales")
@@ -136,6 +137,14 @@ def forecast_eligibility(sales: DataFrame, horizon: int = DEFAULT_HORIZON) -> Da
     )
 
 
+def _days_of_week_row(unbooked: Column) -> Column:
+    """The sales of the days that a week row stands for. Without a lambda, Spark compiles this."""
+    first, last = (F.datediff(end, "week") + 1 for end in ("first_date", "last_date"))
+    week = F.array(*(F.coalesce(F.get("sales", day), unbooked) for day in range(len(WEEKDAYS))))
+    gap = F.array_repeat(unbooked, last - len(WEEKDAYS))
+    return F.slice(F.concat(week, gap), first, last - first + 1)
+
+
 def _fit_tasks(rows: DataFrame, n_series: int | None = None) -> int:
     spark = rows.sparkSession
     tasks = max(shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)

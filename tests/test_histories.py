@@ -37,3 +37,16 @@ def test_the_years_before_the_period_take_one_week_row(spark, monkeypatch):
     monkeypatch.setattr(weeks, "close_gaps", recorded)
     series_histories(bookings(spark, series([1] * 714, start=-699)), date_from=F.lit(day(1)))
     assert shuffled == [3]
+
+
+@pytest.mark.parametrize(("repair", "unbooked"), [(True, 0), (False, None)])
+def test_days_and_gaps_are_laid_out_without_interpreting_each_one(spark, repair, unbooked):
+    booked = [{first: 1, first + gap: 2} for first in range(1, 8) for gap in (1, 2, 7, 8, 30)]
+    sales = bookings(spark, *(series(days, store) for store, days in enumerate(booked)))
+    histories = series_histories(sales, repair=repair).select("store_nbr", "sales")
+
+    assert dict(histories.collect()) == {
+        store: [days.get(n, unbooked) for n in range(min(days), max(days) + 1)]
+        for store, days in enumerate(booked)
+    }
+    assert "lambda" not in histories._jdf.queryExecution().executedPlan().toString()
