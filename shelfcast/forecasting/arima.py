@@ -84,6 +84,9 @@ def stable(terms: Sequence, limit: float = _MAX_INVERSE_ROOT) -> np.ndarray:
     terms = np.asarray(terms, float)
     *stack, degree = terms.shape
     polynomial, inverse_roots = np.concatenate([np.ones((*stack, 1)), terms], axis=-1), -terms
+    # By Rouché's theorem, terms this small leave every root well inside the limit.
+    if (np.abs(terms).sum(axis=-1) < 0.99 * min(limit, 1) ** degree).all():
+        return polynomial
     if degree > 1:
         companion = np.zeros((*stack, 1, 1)) + np.eye(degree, k=-1)
         companion[..., 0, :] = -terms
@@ -134,10 +137,10 @@ def _recover_shocks(
         residuals = target - columns @ solution
         return solution[lags:].sum(), residuals[lags:], residuals @ residuals / n
 
+    if keep_constant is not None:
+        return regress(design if keep_constant else design[:, :lags])
     with_constant, without = regress(design), regress(design[:, :lags])
-    if keep_constant is None:
-        keep_constant = with_constant[2] * np.exp(2 / n) < without[2]
-    return with_constant if keep_constant else without
+    return with_constant if with_constant[2] * np.exp(2 / n) < without[2] else without
 
 
 def _innovations(filtered: np.ndarray, ma: np.ndarray) -> Iterator[np.ndarray]:

@@ -127,7 +127,9 @@ def fit_series(
 def finite_sales(days: pa.Array) -> tuple[np.ndarray, bool]:
     """A history with NaN on unobserved days and 0 on infinite ones, and whether it had such."""
     sales = days.to_numpy(zero_copy_only=False, writable=True)
-    infinite = ~np.isfinite(sales) & days.is_valid().to_numpy(zero_copy_only=False)
+    infinite = ~np.isfinite(sales)
+    if days.null_count:
+        infinite &= days.is_valid().to_numpy(zero_copy_only=False)
     sales[infinite] = 0.0
     return sales, bool(infinite.any())
 

@@ -165,3 +165,14 @@ def test_seasonal_terms_are_looked_up_and_stay_right_over_many_years(monkeypatch
         angles = 2 * np.pi / period * np.outer(ahead, np.arange(len(own) // 2) + 1)
         assert fit[name] == approx(np.hstack([np.sin(angles), np.cos(angles)]) @ own, abs=1e-9)
     assert not computed
+
+
+@pytest.mark.parametrize(("d", "regressions"), [(0, 1), (1, 2), (2, 1)])
+def test_completing_an_arima_solves_only_what_is_undecided(monkeypatch, d, regressions):
+    solve, eigvals, calls = np.linalg.solve, np.linalg.eigvals, []
+    monkeypatch.setattr(np.linalg, "solve", lambda *a: calls.append("solve") or solve(*a))
+    monkeypatch.setattr(np.linalg, "eigvals", lambda *a: calls.append("roots") or eigvals(*a))
+    model = arima.arima_model(50 + noise(300), d, 0, [[0.3, -0.2], [-0.6, 0.1], [], []])
+
+    assert calls == ["solve"] * regressions
+    assert model["coefficients"] == approx([-0.3, 0.2, -0.6, 0.1, 0 if d else 50], rel=0.01)
