@@ -285,7 +285,7 @@ def test_the_search_differences_as_the_reports_do_but_interprets_no_element(spar
     d = column(stationarity.level_differencing(histories(spark, by_week)), "d", "store_nbr")
     assert [(row.seasonal_d, row.d) for row in differenced.collect()] == list(zip(seasonal, d))
     assert 10 < sum(seasonal[:80]) < 70 and 10 < sum(d[80:160]) < 70
-    assert "lambda" not in differenced._jdf.queryExecution().executedPlan().toString()
+    assert "lambda" not in differenced._jdf.queryExecution().analyzed().toString()
 
 
 def test_a_stack_goes_in_and_out_as_arrays_and_each_row_gets_its_own_terms(monkeypatch):
