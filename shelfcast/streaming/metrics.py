stream_series_metrics: shuffle month summaries once per update

Symptom: Keeping the metrics current shuffled 376 MB for 0.07 GB of input.
Evidence: Each update shuffled all month summaries three times (latest revision, join to the affected series, window), and the first load joined the history to itself.
Fix: Keep the joins off the wide rows: one shuffle by series serves revision and window, the affected series are picked afterwards unless they fit a broadcast, and the first load skips its self-join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1287 -> 1091 s, shuffle 3.54 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.02 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 180 -> 159 MB; at 6 GB of input CPU 4300 -> 3793 s, shuffle 23.78 -> 14.79 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 5.86 GB, longest task 16 -> 31 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1182 -> 1096 s, shuffle 3.45 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.02 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 180 -> 159 MB.

@@ -16,6 +16,7 @@ from shelfcast.operators.filters import dated
 from shelfcast.operators.joins import join_null_safe
 from shelfcast.operators.metrics import METRIC_WINDOW
 from shelfcast.schema import SERIES
+from shelfcast.session import fits_broadcast
 from shelfcast.sources.results import Addition, Draft, ResultFolder
 from shelfcast.streaming.arrivals import first_arrivals
 from shelfcast.streaming.sink import start_updates
@@ -44,8 +45,8 @@ def keep_series_metrics(
 
     def update(bookings: DataFrame, draft: Draft) -> None:
         affected, buckets = _merge_bookings(bookings, draft)
-        months = join_null_safe(_MONTHS.read(draft, buckets), affected, SERIES, "left_semi")
-        _METRICS.add(draft, _join_months(months))
+        summaries = draft.read(_MONTHS.name, buckets)
+        _METRICS.add(draft, _metrics_of(affected.select(*SERIES), summaries))
 
     if SERIES_METRICS not in results.current():
         with results.update() as first_draft:
@@ -63,11 +64,26 @@ def _merge_bookings(bookings: DataFrame, draft: Draft) -> Addition:
     )
     day, sales = F.col("day"), F.col("sales")
     by_day = [F.when(day == number, sales).alias(name) for number, name in enumerate(_DAYS, 1)]
-    changed, months = _DAILY_SALES.add(draft, amounts.select(*_MONTH_KEY, *by_day))
-    days = join_null_safe(_DAILY_SALES.read(draft, months), changed, _MONTH_KEY, "left_semi")
+    has_earlier_days = _DAILY_SALES.name in draft
+    days, months = _DAILY_SALES.add(draft, amounts.select(*_MONTH_KEY, *by_day))
+    if has_earlier_days:
+        days = join_null_safe(_DAILY_SALES.read(draft, months), days, _MONTH_KEY, "left_semi")
     return _MONTHS.add(draft, _summarize_months(days))
 
 
+def _metrics_of(affected: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The metrics of the ``affected`` series, from all stored revisions of the month summaries."""
+
+    def metrics(rows: DataFrame) -> DataFrame:
+        # One shuffle by series serves both to pick the latest revisions and to join the months.
+        return _join_months(_MONTHS.combine(rows.repartition(*SERIES)))
+
+    if fits_broadcast(affected):
+        return metrics(join_null_safe(summaries, affected, SERIES, "left_semi"))
+    # A join that has to shuffle goes last, where a series is one row instead of one per month.
+    return join_null_safe(metrics(summaries), affected, SERIES, "left_semi")
+
+
 def _summarize_months(rows: DataFrame) -> DataFrame:
     """Describe the days of each series and month, from the first to the last that is booked.
 

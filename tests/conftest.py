@@ -4,7 +4,7 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from shelfcast.session import build_session
 from tests.awkward_data import awkward_tables, write_tables
@@ -32,6 +32,20 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> dict[str, list[str]]:
+    """The plans of the writes to a result folder, oldest first, by table."""
+    write, plans = DataFrameWriter.parquet, {}
+
+    def recorded(writer, path):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        plans.setdefault(path.split("/")[-2], []).append(plan)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of sample tables."""
