@@ -36,7 +36,7 @@ def clean_sales(
     Days keep the store and holiday labels that ``sales`` carries: within a series a missing store
     attribute takes the nearest earlier value, else the nearest later one, and filled days have no
     holiday. Passing bare sales with ``stores`` and ``holidays`` gives the same table faster,
-    because labels are then joined to week rows, and no single day is ever shuffled.
+    because labels are then joined to week rows, and no single day is ever shuffled or sorted.
 
     Weeks and months carry no labels, unless ``stores`` is given. With ``repair=False`` nothing is
     dropped or filled: days stay as booked, and weeks and months are plain sums.
@@ -55,7 +55,7 @@ def clean_sales(
     elif _present(sales, _LABELS):
         clean = fill_store_attributes(complete_calendar(merge_duplicates(dated(sales))))
     else:
-        return sort_series(_labelled_days(sales, stores, holidays))
+        return _labelled_days(sales, stores, holidays)
 
     if stores is not None:
         clean = join_stores(clean, stores)
@@ -154,9 +154,9 @@ def totals_by_grain(sales: DataFrame, grains: Sequence[str]) -> DataFrame:
     )
 
 
-def sort_series(rows: DataFrame) -> DataFrame:
-    """Order by store, category and date, nulls last."""
-    return rows.orderBy(*ascending(*SERIES, "date"))
+def sort_series(rows: DataFrame, date: str = "date") -> DataFrame:
+    """Order by store, category and the column ``date``, nulls last."""
+    return rows.orderBy(*ascending(*SERIES, date))
 
 
 def _labelled_days(
@@ -175,7 +175,8 @@ def _labelled_days(
         weeks = join_lookup(weeks, calendar, ["week"])
         holiday = F.when(~F.col("filled"), F.try_element_at("holidays", "date"))
         labels += [holiday[name].alias(name) for name in HOLIDAY_LABELS]
-    days = unpack_days(close_gaps(weeks, in_key_order=True))
+    # Week rows do not overlap and unpack in date order, so sorting them orders the days too.
+    days = unpack_days(sort_series(close_gaps(weeks, in_key_order=True), "week"))
     return days.select(*SERIES, "date", *MEASURES, *labels)
 
 

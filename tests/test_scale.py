@@ -2,6 +2,8 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -119,6 +121,23 @@ def test_ordering_the_clean_table_costs_no_shuffle_of_its_own(plan_of):
     assert len(re.findall(r"Exchange \w+\(store_nbr", plan_of(cleaning.clean_sales_daily))) == 2
 
 
+def test_ordering_the_clean_table_sorts_no_single_day(plan_of):
+    above_unpacking, found, _ = plan_of(cleaning.clean_sales_daily).partition("Generate explode(")
+    assert found and "Sort" not in above_unpacking
+
+
+@pytest.mark.usefixtures("unmerged_partitions")
+@pytest.mark.parametrize("session_settings", [{}, NO_BROADCAST])
+def test_the_clean_table_is_written_in_key_order(spark, awkward_dir, tmp_path, session_settings):
+    with settings(spark, session_settings):
+        cleaning.clean_sales_daily(spark, awkward_dir).write.parquet(str(tmp_path / "clean"))
+    key = ["store_nbr", "family", "date"]
+    files = sorted((tmp_path / "clean").glob("*.parquet"))
+    written = pa.concat_tables(pq.read_table(file, columns=key) for file in files)
+    assert len(files) > 1 and written["store_nbr"].null_count and written["family"].null_count
+    assert written == written.sort_by([(name, "ascending") for name in key])
+
+
 @pytest.mark.parametrize("query", [cleaning.clean_sales_daily, segments.segment_metrics])
 def test_without_broadcasts_no_single_day_is_shuffled(spark, plan_of, query):
     with settings(spark, NO_BROADCAST):
