@@ -7,17 +7,17 @@ interrupted. A delivery rewrites only the months in which its messages are dated
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import month_label, month_start
-from shelfcast.functions.measures import total
+from shelfcast.functions.measures import or_zero, total
 from shelfcast.operators.cleaning import clean_days
 from shelfcast.operators.filters import dated
 from shelfcast.operators.joins import stack
 from shelfcast.operators.rollups import series_spans
 from shelfcast.schema import MEASURES, SALES_COLUMNS, SERIES, require_columns
-from shelfcast.session import checkpoint, run_together
+from shelfcast.session import checkpoint, run_together, shuffle_partitions, tasks_for_input
 from shelfcast.sources.results import Draft, ResultFolder, Version
 
 CLEAN_SALES = "clean_sales"
@@ -117,8 +117,25 @@ def _add_days(messages: DataFrame, enclosed: DataFrame, draft: Draft) -> None:
     """
     months = [month for (month,) in messages.select(month_label()).distinct().collect()]
     booked = messages.select(*SALES_COLUMNS, F.lit(False).alias("filled"))
-    days = _sum_days(stack(draft.read(CLEAN_SALES, months), booked, enclosed))
-    draft.append(CLEAN_SALES, days, month_label(), replacing=months)
+    # Summing first leaves one new row per day, however many messages a busy series sends.
+    changes = _sum_days(stack(booked, enclosed))
+    stored = draft.read(CLEAN_SALES, months).withColumns({name: or_zero(name) for name in MEASURES})
+    days = stack(stored, changes)
+    draft.append(CLEAN_SALES, days, month_label(), replacing=months, gather=_merge_by_month)
+
+
+def _merge_by_month(days: DataFrame, month: str) -> DataFrame:
+    """Merge each day's stored and new row, within the shuffle and the sort that the write needs."""
+    key = (month, *SERIES)
+    tasks = tasks_for_input(days, copies=2)
+    large = tasks > shuffle_partitions(days.sparkSession)
+    days = days.repartitionByRange(tasks, *key) if large else days.repartitionByRange(*key)
+    # A booked row comes first, so a day stays ``filled`` only if neither row is booked.
+    day = Window.partitionBy(*key, "date").orderBy("filled")
+    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {name: F.sum(name).over(whole_day) for name in MEASURES}
+    merged = days.withColumns({**sums, "_place": F.row_number().over(day)})
+    return merged.where(F.col("_place") == 1).drop("_place")
 
 
 def _sum_days(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ time may write to a folder.
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
@@ -27,6 +27,13 @@ from shelfcast.sources.files import Files
 _PARTITION = "_partition"
 _WHOLE_TABLE = "all"
 
+Gather = Callable[[DataFrame, str], DataFrame]
+
+
+def _rebalance(rows: DataFrame, label: str) -> DataFrame:
+    """Gather small partitions into few files, and share large ones out."""
+    return rows.hint("rebalance", label)
+
 
 class Addition(NamedTuple):
     """The stored rows of one write, and the partitions that they went to."""
@@ -100,23 +107,29 @@ class Draft(Version):
         partition: Column | None = None,
         *,
         replacing: Collection[str] = (),
+        gather: Gather = _rebalance,
     ) -> Addition:
-        """Add ``rows``, in place of the partitions ``replacing``."""
-        written = self._write(name, rows, partition)
+        """Add ``rows``, in place of the partitions ``replacing``.
+
+        ``gather`` gets the labelled rows and the name of the label column, and deals them to the
+        writing tasks. It may merge rows in the same shuffle, but must keep the columns.
+        """
+        written = self._write(name, rows, partition, gather)
         stored = self.tables[name]["partitions"] if name in self else {}
         kept = {label: folders for label, folders in stored.items() if label not in replacing}
         grown = {label: kept.get(label, []) + new for label, new in written["partitions"].items()}
         self.tables[name] = written | {"partitions": kept | grown}
         return Addition(Version(self.spark, self.folder, {name: written}).read(name), sorted(grown))
 
-    def _write(self, name: str, rows: DataFrame, partition: Column | None) -> dict:
+    def _write(
+        self, name: str, rows: DataFrame, partition: Column | None, gather: Gather = _rebalance
+    ) -> dict:
         write_id = ("" if self.batch_id < 0 else f"batch-{self.batch_id}-") + uuid.uuid4().hex
         target = f"{self.folder}/{name}/{write_id}"
         if partition is None:
             rows.write.parquet(target)
             return {"schema": rows.schema.jsonValue(), "partitions": {_WHOLE_TABLE: [write_id]}}
-        # Rebalancing gathers small partitions into few files and shares large ones out.
-        labelled = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        labelled = gather(rows.withColumn(_PARTITION, partition), _PARTITION)
         labelled.write.partitionBy(_PARTITION).parquet(target)
         partitions = {
             child.partition("=")[2]: [f"{write_id}/{child}"]

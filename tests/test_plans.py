@@ -150,6 +150,20 @@ def test_a_returning_series_rewrites_no_past_month(spark, tmp_path):
     assert results.read(late_sales.CLEAN_SALES).count() == 59 + 70
 
 
+def test_a_delivery_shuffles_the_stored_days_once(spark, tmp_path, written_plans):
+    results = ResultFolder(spark, str(tmp_path))
+    late_sales.start_clean_table(bookings(spark, series({1: 1, 4: 4}, None, None)), results)
+    late = series({1: 2, 2: float("nan"), 6: None, None: 9}, None, None) + series([5], None, None)
+    messages = [(number, 0, *row) for number, row in enumerate(late)]
+    late_sales.merge_delivery(table(spark, "sales_feed", messages * 2), results)
+
+    merged = results.read(late_sales.CLEAN_SALES)
+    assert column(merged, "sales") == [8, 0, 0, 4, 0, 0]
+    assert column(merged, "filled") == [False, False, True, False, True, False]
+    above_stored_days = written_plans[late_sales.CLEAN_SALES][-1].partition("FileScan")[0]
+    assert above_stored_days.count("Exchange") == 1
+
+
 def test_a_refresh_equals_forecasting_afresh(spark, tmp_path):
     history = [(n * n) % 11 for n in range(70)]
     booked = [series(history, 1), series(history, None), series(history[:59], 3)]
